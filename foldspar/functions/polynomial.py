@@ -3,7 +3,7 @@
 A term with a null input, a zero divisor, or a logarithm or root of a non-positive number is null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations, combinations_with_replacement, permutations, product
 
 from pyspark.sql import Column
@@ -89,6 +89,14 @@ def term_columns(terms: Terms) -> list[Column]:
     return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in terms.items()]
 
 
-def term_array(terms: Terms) -> Column:
-    """All terms in one array column."""
-    return F.expr(f"array({', '.join(terms.values())})")
+def term_arrays(families: Mapping[str, Terms]) -> list[Column]:
+    """One array column per family, to be selected together.
+
+    Whole-stage code generation would put hundreds of terms into one method, which the JVM then refuses
+    to compile. A lambda anywhere in a projection makes Spark generate many short methods instead, and
+    is some twenty times faster here; it is put on the smallest family.
+    """
+    arrays = {name: f"array({', '.join(terms.values())})" for name, terms in families.items()}
+    smallest = min(families, key=lambda name: len(families[name]))
+    arrays[smallest] = f"transform({arrays[smallest]}, term -> term)"
+    return [F.expr(sql).alias(name) for name, sql in arrays.items()]

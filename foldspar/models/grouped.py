@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldspar.functions.numeric import all_known
-from foldspar.functions.vectors import softmax, vector_dot
+from foldspar.functions.numeric import add_all, all_known
+from foldspar.functions.vectors import softmax
 from foldspar.models.softmax import Curvature, minimise
 from foldspar.operators.joins import lookup
 from foldspar.operators.materialize import pin, small_table
@@ -58,8 +58,8 @@ class GroupLogistic(Stage):
         return {"models": groups.join(weights, "_group").select(*by, F.struct("classes", "weights").alias("_model"))}
 
     def apply(self, rows: DataFrame, state: State, by: list[str]) -> DataFrame:
-        inputs = F.array(F.lit(1.0), *self.columns)
-        scores = F.transform("_model.weights", lambda weights: vector_dot(weights, inputs))
+        inputs = [F.lit(1.0), *map(F.col, self.columns)]
+        scores = F.transform("_model.weights", lambda weights: add_all(weights[at] * x for at, x in enumerate(inputs)))
         scored = lookup(rows, state["models"], by).withColumn("_scores", F.when(all_known(*self.columns), scores))
         return scored.withColumn(self.output, F.map_from_arrays("_model.classes", softmax("_scores"))).drop("_model", "_scores")
 

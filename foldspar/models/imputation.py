@@ -1,35 +1,68 @@
 """Filling several columns by models that feed on each other's results."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldspar.functions.statistics import accuracy, rmse
-from foldspar.functions.vectors import argmax
-from foldspar.models.inputs import Inputs
-from foldspar.models.learners import LeastSquares
+from foldspar.models.inputs import Design, Inputs
 from foldspar.operators.imputers import Impute
-from foldspar.operators.materialize import pin
+from foldspar.operators.materialize import pin, small_table
+from foldspar.operators.matrices import sum_batches, to_matrix
+from foldspar.operators.moments import Moments
 from foldspar.operators.splits import random_fold
-from foldspar.operators.stages import Fitted, Parallel, Stage, State, renamed
+from foldspar.operators.stages import Parallel, Stage, State, refuse_groups, renamed
 from foldspar.operators.target_encoding import Smoothed, TargetEncoder
-from foldspar.session import run_concurrently
+from foldspar.sources.saved import Saveable
 
 _ENCODING_FOLDS = 5
-_ERRORS = "array<struct<round_no: int, column_name: string, metric: string, error: double>>"
+
+# Beside each column travels a copy under this prefix, with its nulls as filled so far.
+_FILLED = "_filled_"
+
+
+@dataclass(frozen=True)
+class Refill(Saveable):
+    """One link of the chain: a ridge regression of a number, or of one indicator per class."""
+
+    column: str
+    classes: Sequence[str] | None
+    inputs: Sequence[int]
+    intercept: np.ndarray
+    weights: np.ndarray
+
+    def estimate(self, matrix: np.ndarray) -> pa.Array:
+        scores = self.intercept + matrix[:, self.inputs] @ self.weights
+        return pa.array(scores[:, 0]) if self.classes is None else pa.array(self.classes).take(scores.argmax(axis=1))
+
+
+def _replay(columns: dict[str, pa.Array], design: Design, chain: Sequence[Refill]) -> list[pa.Array]:
+    """Run the chain on a batch, updating its filled columns, and return the estimates of every link."""
+    estimates = []
+    for link in chain:
+        known = columns[link.column]
+        estimates.append(link.estimate(design.matrix(columns)).cast(known.type))
+        columns[_FILLED + link.column] = pc.coalesce(known, estimates[-1])
+    return estimates
+
+
+def _columns(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+    return dict(zip(batch.schema.names, batch.columns, strict=True))
 
 
 @dataclass(frozen=True)
 class ChainedImpute(Stage):
     """Start from means and modes, then re-estimate each column from the others, ``rounds`` times over.
 
-    The ``given`` categories are further inputs, through their mean of each numeric column. A
-    ``categorical`` column is estimated as the likeliest of its ``max_classes`` most frequent values. Rows
-    for which the SQL condition ``validate`` holds train nothing and give the ``errors`` in the state.
-    Known values never change, and ``<column>_imputed`` marks the estimates. Every round's models are
-    kept, so later rows are filled in the same way without refitting.
+    The ``given`` categories are further inputs, also through their mean of each ``numeric`` column, which
+    becomes double. A ``categorical`` column is text, estimated as the likeliest of its ``max_classes``
+    most frequent values. Rows for which the SQL condition ``validate`` holds train nothing and give the
+    ``errors`` in the state. Known values never change, and ``<column>_imputed`` marks the estimates. All
+    models are kept, so later rows are filled in the same way without refitting. Each model takes one pass.
     """
 
     numeric: Sequence[str]
@@ -38,76 +71,93 @@ class ChainedImpute(Stage):
     row_id: str
     validate: str = "false"
     rounds: int = 2
-    max_classes: int = 16
+    max_classes: int = 24
 
     def learn(self, rows: DataFrame, by: list[str]) -> State:
-        if by:
-            raise ValueError("chained imputation is fitted on all rows, not by group")
+        refuse_groups(self, by)
         fold = F.when(~F.expr(self.validate), random_fold([self.row_id], _ENCODING_FOLDS))
-        rows = pin(rows.select(*self._targets, *self.given, fold.alias("_fold")))
-        training = rows.where("_fold IS NOT NULL")
-        start, classes = run_concurrently(
-            rows.sparkSession,
-            lambda: self._starting_stage().fit(training),
-            lambda: {name: self._commonest(training, name) for name in self.categorical},
-        )
-        current, models, errors = pin(start.transform(rows)), [], []
-        for number in range(1, self.rounds + 1):
-            for name in self._targets:
-                labelled = current.where("_fold IS NOT NULL").withColumn("_label", self._label(name, classes))
-                models.append([name, self._learner(name).fit(labelled)])
-                estimate = f"_estimate{len(models)}"
-                current = pin(self._refill(current, *models[-1], classes).withColumnRenamed("_estimate", estimate))
-                metric, error = ("error_rate", 1 - accuracy(name, estimate)) if name in classes else ("rmse", rmse(name, estimate))
-                errors.append(F.struct(F.lit(number), F.lit(name), F.lit(metric), error))
-        report = current.where("_fold IS NULL").agg(F.array(*errors).cast(_ERRORS).alias("errors"))
-        return {"start": start, "classes": classes, "models": models, "errors": report.select(F.inline("errors"))}
+        rows = self._typed(rows).select(*self._types, *self.given, fold.alias("_fold"))
+        start = self._starting_stage().fit(rows.where("_fold IS NOT NULL"))
+        started = pin(start.transform(rows).select("_fold", *self._types, *self._inputs.columns()))
+        training = started.where("_fold IS NOT NULL")
+        design, chain = self._inputs.fit(training.withColumn("_all", F.lit(0)), "_all").get(0), []
+        for name in list(self._types) * self.rounds if design else []:
+            chain += self._next_link(training.where(F.isnotnull(name)), name, design, chain)
+        errors = self._errors(started.where("_fold IS NULL"), design, chain)
+        return {"start": start, "design": design, "chain": chain, "errors": errors}
 
     def apply(self, rows: DataFrame, state: State, by: list[str]) -> DataFrame:
-        current = state["start"].transform(rows)
-        for name, model in state["models"]:
-            current = self._refill(current, name, model, state["classes"])
-        flags = {f"{name}_imputed": F.isnull(name) & F.isnotnull(f"_now_{name}") for name in self._targets}
-        filled = current.withColumns({**flags, **{name: F.col(f"_now_{name}") for name in self._targets}})
-        return filled.select(*rows.columns, *flags)
+        design, chain, names = state["design"], state["chain"], list(self._types)
+
+        @F.arrow_udf(self._typed(rows).select(names).schema)
+        def fill(started: pa.Array) -> pa.Array:
+            columns = _columns(pa.RecordBatch.from_struct_array(started))
+            _replay(columns, design, chain)
+            return pa.StructArray.from_arrays([columns[_FILLED + name] for name in names], names)
+
+        started = state["start"].transform(self._typed(rows))
+        filled = started.withColumn("_result", fill(F.struct(*names, *self._inputs.columns())))
+        flags = {f"{name}_imputed": F.isnull(name) & F.col("_result")[name].isNotNull() for name in names}
+        return filled.withColumns({**flags, **{name: F.col("_result")[name] for name in names}}).select(*rows.columns, *flags)
 
     def lineage(self) -> dict[str, list[str]]:
-        return {name: [*self._targets, *self.given] for name in self._targets}
+        return {name: [*self._types, *self.given] for name in self._types}
+
+    @property
+    def _types(self) -> Mapping[str, str]:
+        return dict.fromkeys(self.numeric, "double") | dict.fromkeys(self.categorical, "string")
 
     @property
-    def _targets(self) -> list[str]:
-        return [*self.numeric, *self.categorical]
+    def _inputs(self) -> Inputs:
+        means = [encoding for name in self.numeric for encoding in self._encodings(name)]
+        numeric, categorical = (renamed(names, prefix=_FILLED) for names in (self.numeric, self.categorical))
+        return Inputs([*numeric, *means], [*categorical, *self.given], max_categories=self.max_classes, standardise=False)
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: F.col(name).cast(kind) for name, kind in self._types.items()})
 
     def _encodings(self, name: str) -> dict[str, list[str]]:
         return {f"_{name}_by_{key}": [key] for key in self.given}
 
     def _starting_stage(self) -> Stage:
         kinds = {"mean": self.numeric, "mode": self.categorical}
-        fills = [Impute(renamed(names, prefix="_now_"), strategy) for strategy, names in kinds.items() if names]
-        means = [TargetEncoder(self._encodings(name), name, Smoothed(1.0), _ENCODING_FOLDS, "_fold") for name in self.numeric]
-        return Parallel(fills + means if self.given else fills)
-
-    def _commonest(self, rows: DataFrame, name: str) -> list[str]:
-        counts = rows.where(F.isnotnull(name)).groupBy(name).count()
-        return [row[0] for row in counts.orderBy(F.desc("count"), name).take(self.max_classes)]
-
-    @staticmethod
-    def _label(name: str, classes: dict[str, list[str]]) -> Column:
-        """The number itself, or one indicator per class."""
-        if name not in classes:
-            return F.col(name)
-        indicators = F.array(*[F.col(name) == value for value in classes[name]]).cast("array<double>")
-        return F.when(F.isnotnull(name), indicators)
-
-    def _learner(self, name: str) -> LeastSquares:
-        means = [encoding for target in self.numeric for encoding in self._encodings(target)]
-        numeric, categorical = ([f"_now_{n}" for n in names if n != name] for names in (self.numeric, self.categorical))
-        inputs = Inputs([*numeric, *means], [*categorical, *self.given])
-        return LeastSquares(inputs=inputs, label="_label", output="_estimate", ridge=1.0)
+        stages: list[Stage] = [Impute(renamed(names, prefix=_FILLED), kind) for kind, names in kinds.items() if names]
+        for name in self.numeric if self.given else []:
+            stages.append(TargetEncoder(self._encodings(name), name, Smoothed(1.0), _ENCODING_FOLDS, "_fold"))
+        return Parallel(stages)
 
     @staticmethod
-    def _refill(rows: DataFrame, name: str, model: Fitted, classes: dict[str, list[str]]) -> DataFrame:
-        estimated = model.transform(rows)
-        if name in classes:
-            estimated = estimated.withColumn("_estimate", F.get(F.lit(classes[name]).cast("array<string>"), argmax("_estimate")))
-        return estimated.withColumn(f"_now_{name}", F.coalesce(name, "_estimate"))
+    def _next_link(known: DataFrame, name: str, design: Design, chain: Sequence[Refill]) -> list[Refill]:
+        """The model of a column from the others as the chain fills them; none if it is nowhere known."""
+        classes = design.categories.get(_FILLED + name)
+
+        def summarise(batch: pa.RecordBatch) -> dict[int, Moments]:
+            columns = _columns(batch)
+            _replay(columns, design, chain)
+            return {0: Moments.of(design.matrix(columns))}
+
+        summary = sum_batches(known, summarise).get(0)
+        if summary is None:
+            return []
+        # On these rows the filled column is the known one, so its own matrix columns are the targets.
+        own = np.array([source == _FILLED + name for _, source in design.features()])
+        fit = summary.least_squares(np.flatnonzero(~own).tolist(), np.flatnonzero(own).tolist(), ridge=1.0)
+        return [Refill(name, classes, fit.inputs, fit.intercept, fit.weights)]
+
+    def _errors(self, held_out: DataFrame, design: Design | None, chain: Sequence[Refill]) -> DataFrame:
+        """After every link, its RMSE or its share of wrong classes on the held-out rows that know the answer."""
+
+        def summarise(batch: pa.RecordBatch) -> dict[int, np.ndarray]:
+            sums = {}
+            for at, (link, estimate) in enumerate(zip(chain, _replay(_columns(batch), design, chain), strict=True)):
+                differ = pc.subtract if link.classes is None else pc.not_equal
+                misses = to_matrix(differ(batch[link.column], estimate).drop_null())
+                sums[at] = np.array([len(misses), (misses**2).sum()])
+            return sums
+
+        records = []
+        for at, (n, squares) in sorted(sum_batches(held_out, summarise).items()):
+            metric, power = ("rmse", 0.5) if chain[at].classes is None else ("error_rate", 1.0)
+            error = float((squares / n) ** power) if n else None
+            records.append((at * self.rounds // len(chain) + 1, chain[at].column, metric, error))
+        return small_table(held_out.sparkSession, records, "round_no int, column_name string, metric string, error double")

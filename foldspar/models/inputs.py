@@ -11,14 +11,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldspar.functions.numeric import quoted
+from foldspar.functions.statistics import population_std
 from foldspar.operators.aggregates import melt
 from foldspar.operators.materialize import collect_bounded
 from foldspar.operators.matrices import to_matrix
 from foldspar.session import run_concurrently
 from foldspar.sources.saved import Saveable
 
-# A spread this small against the mean is rounding noise on a constant column.
-_CONSTANT = 1e-12
+# Models times inputs, and models times indicator columns: both describe the problem, not its rows.
+_MAX_STATISTICS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -45,19 +46,29 @@ class Inputs(Saveable):
 
     def fit(self, examples: DataFrame, group: str) -> dict[Hashable, "Design"]:
         """One design per group of the examples, each from that group's rows only."""
-        stats = [F.expr(f"array(avg({name}), stddev_pop({name}))") for name in map(quoted, self.numeric)]
-        lengths = [F.expr(f"coalesce(max(array_size({name})), 0)") for name in map(quoted, self.vectors)]
-        summaries, categories = run_concurrently(
-            examples.sparkSession,
-            lambda: collect_bounded(examples.groupBy(group).agg(F.array(*stats), F.array(*lengths)), "groups to fit"),
-            lambda: self._frequent_values(examples, group),
+        stats, categories = run_concurrently(
+            examples.sparkSession, lambda: self._moments(examples, group), lambda: self._frequent_values(examples, group)
         )
-        designs = {}
-        for key, pairs, widths in summaries:
-            mean, std = np.nan_to_num(np.array(pairs, dtype=float).reshape(-1, 2).T)
-            scale = np.where(std > _CONSTANT * np.abs(mean), std, 1.0)
-            designs[key] = Design(self, mean, scale, {name: categories[key, name] for name in self.categorical}, widths)
-        return designs
+        return {
+            key: Design(
+                self,
+                mean=[found[name].mean or 0.0 for name in self.numeric],
+                scale=[found[name].std or 1.0 for name in self.numeric],
+                categories={name: categories[key, name] for name in self.categorical},
+                vector_widths=[round(found[name].mean or 0) for name in self.vectors],
+            )
+            for key, found in stats.items()
+        }
+
+    def _moments(self, examples: DataFrame, group: str) -> dict[Hashable, dict]:
+        """Mean and deviation of each number and of each vector's length. A constant keeps every group present."""
+        measured = {name: F.col(name) for name in self.numeric} | {name: F.array_size(name) for name in self.vectors}
+        cells = melt(examples, measured or {"constant": F.lit(0.0)}, [group]).groupBy(group, "column_name")
+        mean = F.expr("if(min(value) = max(value), min(value), avg(value)) AS mean")
+        found = defaultdict(dict)
+        for row in collect_bounded(cells.agg(mean, population_std("value").alias("std")), "means", _MAX_STATISTICS):
+            found[row[group]][row.column_name] = row
+        return found
 
     def _frequent_values(self, examples: DataFrame, group: str) -> dict[tuple[Hashable, str], list]:
         found = defaultdict(list)
@@ -65,7 +76,7 @@ class Inputs(Saveable):
             counts = melt(examples, self.categorical, [group]).groupBy(group, "column_name", "value").count()
             place = F.row_number().over(Window.partitionBy(group, "column_name").orderBy(F.desc("count"), "value"))
             top = counts.withColumn("place", place).where(F.col("place") <= self.max_categories)
-            for row in sorted(top.collect(), key=lambda row: row.place):
+            for row in sorted(collect_bounded(top, "indicator columns", _MAX_STATISTICS), key=lambda row: row.place):
                 found[row[group], row.column_name].append(row.value)
         return found
 
@@ -75,25 +86,29 @@ class Design(Saveable):
     """:class:`Inputs` with the statistics of one training set."""
 
     inputs: Inputs
-    mean: np.ndarray
-    scale: np.ndarray
+    mean: Sequence[float]
+    scale: Sequence[float]
     categories: Mapping[str, Sequence[str | None]]
     vector_widths: Sequence[int]
 
-    def matrix(self, batch: pa.RecordBatch) -> np.ndarray:
+    def scaled(self, at: int, values: np.ndarray) -> np.ndarray:
+        """Values of the numeric input at this position, as they appear in the matrix."""
+        filled = np.where(np.isfinite(values), values, self.mean[at])
+        return (filled - self.mean[at]) / self.scale[at] if self.inputs.standardise else filled
+
+    def matrix(self, batch: pa.RecordBatch | Mapping[str, pa.Array]) -> np.ndarray:
         """One row of finite numbers per row of the batch."""
-        numbers = {}
-        for name, mean, scale in zip(self.inputs.numeric, self.mean, self.scale, strict=True):
-            filled = np.nan_to_num(to_matrix(batch[name]), nan=mean, posinf=mean, neginf=mean)
-            numbers[name] = (filled - mean) / scale if self.inputs.standardise else filled
-        parts = list(numbers.values())
+        numbers = {
+            name: self.scaled(at, batch[name].to_numpy(zero_copy_only=False)) for at, name in enumerate(self.inputs.numeric)
+        }
+        columns = list(numbers.values())
         for name, values in self.categories.items():
             position = pc.index_in(batch[name], pa.array(values, batch[name].type)).fill_null(-1)
-            flags = position.to_numpy()[:, None] == np.arange(len(values))
-            parts += [flags, *(flags * numbers[other] for other in self.inputs.interactions.get(name, ()))]
+            flags = np.arange(len(values), dtype=np.int32)[:, None] == position.to_numpy()
+            columns += [flags, *(flags * numbers[other] for other in self.inputs.interactions.get(name, ()))]
         for name, width in zip(self.inputs.vectors, self.vector_widths, strict=True):
-            parts.append(np.nan_to_num(to_matrix(batch[name], width)))
-        return np.hstack(parts, dtype=float)
+            columns.append(np.nan_to_num(to_matrix(batch[name], width)).T)
+        return np.vstack(columns, dtype=float).T
 
     def features(self) -> list[tuple[str, str]]:
         """Name and source column of each matrix column."""

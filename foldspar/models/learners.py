@@ -1,7 +1,9 @@
 """Stages that learn to predict. Fitted ``by`` one column with few values, they learn one model per value.
 
 The learners here reduce the rows to sums of fixed size, so all those models share each pass over the
-data. :mod:`foldspar.models.mllib` adds trees and the other MLlib estimators behind the same interface.
+data. For fitting, that column may be an array of all the values that a row belongs to, so that the
+row is sent to Python only once. :mod:`foldspar.models.mllib` adds trees and the other MLlib estimators
+behind the same interface.
 """
 
 from collections.abc import Callable, Hashable, Iterator, Mapping
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from foldspar.models.inputs import Design, Inputs
-from foldspar.models.softmax import Curvature, class_probabilities, minimise, with_intercept
+from foldspar.models.softmax import Curvature, class_probabilities, minimise
 from foldspar.operators.materialize import small_table
 from foldspar.operators.matrices import from_matrix, row_groups, sum_batches, to_matrix
 from foldspar.operators.moments import Moments, pooled
@@ -49,7 +51,14 @@ def map_design(
     return per_batch(group, F.struct(*inputs.columns()))
 
 
-def _training_sets(batch: pa.RecordBatch, designs: Designs) -> Iterator[tuple[Hashable, np.ndarray, np.ndarray]]:
+def one_row_per_group(examples: DataFrame) -> DataFrame:
+    """Repeat the examples whose ``_group`` is an array for each of its elements."""
+    listed = isinstance(examples.schema["_group"].dataType, ArrayType)
+    return examples.withColumn("_group", F.explode("_group")) if listed else examples
+
+
+def training_sets(batch: pa.RecordBatch, designs: Designs) -> Iterator[tuple[Hashable, np.ndarray, np.ndarray]]:
+    """Each group in a batch of examples, with its design matrix and its labels."""
     for key, at in row_groups(batch["_group"]):
         if key in designs:
             rows = batch.take(at)
@@ -68,9 +77,8 @@ class Learner(Stage):
     output: str = "prediction"
 
     def learn(self, rows: DataFrame, by: list[str]) -> State:
-        labelled = rows.select(group_of(by).alias("_group"), F.expr(self.label).alias("_label"), *self.inputs.columns())
-        examples = labelled.where("_label IS NOT NULL")
-        designs = self.inputs.fit(examples, "_group")
+        examples = self.examples(rows, by)
+        designs = self.inputs.fit(one_row_per_group(examples), "_group")
         return {"designs": designs, "models": self.train(examples, designs) if designs else {}, **self.describe(examples)}
 
     def apply(self, rows: DataFrame, state: State, by: list[str]) -> DataFrame:
@@ -81,6 +89,11 @@ class Learner(Stage):
     def lineage(self) -> dict[str, list[str]]:
         return {self.output: [*self.inputs.numeric, *self.inputs.categorical, *self.inputs.vectors]}
 
+    def examples(self, rows: DataFrame, by: list[str], *extra: Column) -> DataFrame:
+        """The rows that have a label, as ``_group``, ``_label`` and the inputs."""
+        roles = [group_of(by).alias("_group"), F.expr(self.label).alias("_label")]
+        return rows.select(*roles, *self.inputs.columns(), *extra).where("_label IS NOT NULL")
+
     def describe(self, examples: DataFrame) -> State:
         """Further state; ``scalar`` asks for the only element of the predicted array."""
         return {}
@@ -125,7 +138,7 @@ class LeastSquares(LinearLearner):
 
     def train(self, examples: DataFrame, designs: Designs) -> dict[Hashable, np.ndarray]:
         def summarise(batch: pa.RecordBatch) -> dict[Hashable, Moments]:
-            return {(key, x.shape[1]): Moments.of(np.hstack([x, y])) for key, x, y in _training_sets(batch, designs)}
+            return {(key, x.shape[1]): Moments.of(np.hstack([x, y])) for key, x, y in training_sets(batch, designs)}
 
         models = {}
         for (key, width), summary in sum_batches(examples, summarise).items():
@@ -155,21 +168,17 @@ class Logistic(LinearLearner):
             pending = {key: designs[key] for key in trials}
 
             def summarise(batch: pa.RecordBatch) -> dict[Hashable, Curvature]:
-                sets = _training_sets(batch, pending)
+                sets = training_sets(batch, pending)
                 return {key: Curvature.of(x, y[:, 0].astype(int), trials[key]) for key, x, y in sets}
 
             return sum_batches(examples, summarise)
 
-        examples = examples.persist()
-        try:
-            shapes = {key: (self.classes, len(design.features())) for key, design in designs.items()}
-            return minimise(evaluate, shapes, self.penalty, self.tolerance)
-        finally:
-            examples.unpersist()
+        shapes = {key: (self.classes, len(design.features())) for key, design in designs.items()}
+        return minimise(evaluate, shapes, self.penalty, self.tolerance)
 
     @staticmethod
     def predict(model: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-        return class_probabilities(with_intercept(matrix) @ model.T)
+        return class_probabilities(model[:, :1] + model[:, 1:] @ matrix.T).T
 
 
 def gaussian_model(parts: Mapping[int, Moments], classes: int, covariance: str, shrinkage: float) -> dict[str, np.ndarray]:
@@ -203,7 +212,7 @@ class GaussianClassifier(Learner):
 
     def train(self, examples: DataFrame, designs: Designs) -> dict[Hashable, dict]:
         def summarise(batch: pa.RecordBatch) -> dict[Hashable, Moments]:
-            sets = _training_sets(batch, designs)
+            sets = training_sets(batch, designs)
             return {(key, int(label)): Moments.of(x[y[:, 0] == label]) for key, x, y in sets for label in np.unique(y)}
 
         parts: dict[Hashable, dict[int, Moments]] = {key: {} for key in designs}
@@ -213,10 +222,10 @@ class GaussianClassifier(Learner):
 
     @staticmethod
     def predict(model: dict[str, np.ndarray], matrix: np.ndarray) -> np.ndarray:
-        scores = np.full((len(matrix), len(model["shares"])), -np.inf)
+        scores = np.full((len(model["shares"]), len(matrix)), -np.inf)
         for label in np.flatnonzero(model["shares"]):
             root = np.linalg.cholesky(model["covariances"][label])
             distances = (matrix - model["means"][label]) @ np.linalg.inv(root).T
             log_height = np.log(model["shares"][label]) - np.log(np.diag(root)).sum()
-            scores[:, label] = log_height - np.einsum("ij,ij->i", distances, distances) / 2
-        return class_probabilities(scores)
+            scores[label] = log_height - np.einsum("ij,ij->i", distances, distances) / 2
+        return class_probabilities(scores).T

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldspar.functions.vectors import softmax
-from foldspar.models.learners import Designs, Learner, group_of, map_design
-from foldspar.operators.materialize import pin, small_table
+from foldspar.models.learners import Designs, Learner, group_of, map_design, one_row_per_group
+from foldspar.operators.materialize import collect_bounded, pin, small_table
 from foldspar.operators.splits import DEFAULT_SEED, in_sample
 from foldspar.operators.stages import State
 from foldspar.session import map_concurrently
@@ -36,7 +36,7 @@ class MllibLearner(Learner):
         return not hasattr(regression, self.estimator)
 
     def train(self, examples: DataFrame, designs: Designs) -> dict[Hashable, SparkModel]:
-        features = self.features(designs, F.col("_group")).alias("_features")
+        examples, features = one_row_per_group(examples), self.features(designs, F.col("_group")).alias("_features")
         table = pin(examples.select(F.col("_group").alias("group"), F.col("_label").cast("double"), features), ["group"])
 
         def fit(key: Hashable) -> SparkModel:
@@ -72,12 +72,13 @@ class MllibLearner(Learner):
 
     def error_by_round(self, rows: DataFrame, state: State, by: str, part: Column) -> DataFrame:
         """The ``rmse`` of each boosted regressor cut off after every ``round_no``, on each ``part`` of its rows."""
-        features = self.features(state["designs"], F.col(by)).alias("_features")
-        table = pin(rows.select(by, part.alias("part"), F.expr(self.label).alias("_label"), features), [by, "part"])
-        sets = [pair for pair in table.select(by, "part").distinct().collect() if pair[0] in state["models"]]
+        examples = self.examples(rows, [by], part.alias("part")).where(F.col("_group").isin(*state["models"]))
+        features = self.features(state["designs"], F.col("_group")).alias("_features")
+        table = pin(examples.select(F.col("_group").alias(by), "part", "_label", features), [by, "part"])
+        sets = collect_bounded(table.select(by, "part").distinct(), "models and parts")
 
         def curve(pair: tuple[Hashable, str]) -> list[tuple]:
-            subset = table.where((F.col(by) == pair[0]) & (F.col("part") == pair[1]) & F.isnotnull("_label"))
+            subset = table.where((F.col(by) == pair[0]) & (F.col("part") == pair[1]))
             subset = subset.withColumn("_features", array_to_vector("_features"))
             errors = state["models"][pair[0]].evaluateEachIteration(subset, "squared")
             return [(*pair, number, error**0.5) for number, error in enumerate(errors, 1)]

@@ -23,13 +23,9 @@ def contrasts(classes: int) -> np.ndarray:
 
 
 def class_probabilities(scores: np.ndarray) -> np.ndarray:
-    """Row-wise softmax."""
-    odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-    return odds / odds.sum(axis=1, keepdims=True)
-
-
-def with_intercept(matrix: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.ones(len(matrix)), matrix])
+    """The softmax of scores with one row per class and one column per example."""
+    odds = np.exp(scores - scores.max(axis=0))
+    return odds / odds.sum(axis=0)
 
 
 @dataclass(frozen=True)
@@ -43,16 +39,17 @@ class Curvature:
 
     @classmethod
     def of(cls, matrix: np.ndarray, labels: np.ndarray, coordinates: np.ndarray) -> "Curvature":
-        (free, width), x = coordinates.shape, with_intercept(matrix)
-        basis = contrasts(free + 1)
-        probabilities = class_probabilities(x @ coordinates.T @ basis.T)
-        expected = probabilities @ basis
+        (free, width), n = coordinates.shape, len(matrix)
+        x, basis = np.vstack([np.ones(n), matrix.T]), contrasts(free + 1)
+        probabilities = class_probabilities(basis @ coordinates @ x)
+        expected = basis.T @ probabilities
         hessian = np.empty((free, width, free, width))
         for a, b in combinations_with_replacement(range(free), 2):
-            covariance = probabilities @ (basis[:, a] * basis[:, b]) - expected[:, a] * expected[:, b]
-            hessian[a, :, b] = hessian[b, :, a] = x.T @ (x * covariance[:, None])
-        loss = -np.log(np.maximum(probabilities[np.arange(len(x)), labels], np.finfo(float).tiny)).sum()
-        return cls(len(x), loss, ((expected - basis[labels]).T @ x).ravel(), hessian.reshape(free * width, free * width))
+            covariance = (basis[:, a] * basis[:, b]) @ probabilities - expected[a] * expected[b]
+            hessian[a, :, b] = hessian[b, :, a] = (x * covariance) @ x.T
+        loss = -np.log(np.maximum(probabilities[labels, np.arange(n)], np.finfo(float).tiny)).sum()
+        gradient = (expected - basis.T.take(labels, axis=1)) @ x.T
+        return cls(n, loss, gradient.ravel(), hessian.reshape(free * width, free * width))
 
     def __add__(self, other: "Curvature") -> "Curvature":
         return Curvature(self.n + other.n, self.loss + other.loss, self.gradient + other.gradient, self.hessian + other.hessian)

@@ -6,7 +6,8 @@ the splits. Each row is repeated for the splits that train on it, and everything
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql.types import ArrayType
 
 from foldspar.functions.numeric import constant
 from foldspar.models.learners import Learner
-from foldspar.operators.materialize import is_stored, pin
+from foldspar.operators.materialize import is_stored, pin, spread
 from foldspar.operators.projections import Derive
 from foldspar.operators.stages import Chain, Fitted, Stage
 from foldspar.operators.target_encoding import TargetEncoder
@@ -31,13 +32,14 @@ FINAL = -1
 Hook = Callable[[DataFrame], DataFrame]
 
 
-def held_out(rows: DataFrame) -> Column:
-    """For rows repeated by split: whether the split holds the row out."""
+def held_out(rows: DataFrame, split: Column | None = None) -> Column:
+    """Whether a split, by default the one in the row's ``split`` column, holds the row out."""
+    split = F.col(SPLIT) if split is None else split
     if FOLD not in rows.columns:
         return F.lit(False)
     if isinstance(rows.schema[FOLD].dataType, ArrayType):
-        return F.coalesce(F.get(FOLD, F.col(SPLIT)), F.lit(False))
-    return F.col(FOLD).eqNullSafe(F.col(SPLIT))
+        return F.coalesce(F.get(FOLD, split), F.lit(False))
+    return F.col(FOLD).eqNullSafe(split)
 
 
 def for_splits(rows: DataFrame, splits: Sequence[int]) -> DataFrame:
@@ -75,28 +77,32 @@ class Model(Saveable):
             if encoder.fold != FOLD or max(splits, default=FINAL) >= encoder.folds:
                 raise ValueError(f"a target encoder must be cross-fitted over all the folds in the column {FOLD!r}")
         derived = Derive(self.derive).apply(rows, {}, [])
-        encoders = map_concurrently(rows.sparkSession, lambda encoder: encoder.fit(derived), self.encoders)
-        prepared = _attach(derived, encoders)
-        prepared = rows if is_stored(rows) and not (self.derive or encoders) else pin(prepared)
-
-        repeated = for_splits(prepared, splits)
-        training = _encode(repeated.where(~held_out(repeated)), encoders)
-        for hook in hooks:
-            training = hook(training)
+        encoders = map_concurrently(rows.sparkSession, lambda one: replace(one, nested=True).fit(derived), self.encoders)
+        ready = is_stored(rows) and not (self.derive or encoders)
+        prepared = rows if ready else pin(_prepare(spread(rows), self, encoders))
+
+        if encoders or hooks or self.stages:
+            repeated = for_splits(prepared, splits)
+            training = reduce(DataFrame.transform, hooks, _pick_encodings(repeated.where(~held_out(repeated)), self))
+        else:
+            # A row looks the same in every split, so the learner can repeat it within its tasks.
+            trains = F.filter(constant(list(splits), "array<int>"), lambda split: ~held_out(prepared, split))
+            training = prepared.withColumn(SPLIT, trains)
         steps = Chain([*self.stages, self.learner]).fit(training, [SPLIT])
         return Predictor(self, list(splits), encoders, steps), prepared
 
 
-def _attach(rows: DataFrame, encoders: Sequence[Fitted]) -> DataFrame:
+def _prepare(rows: DataFrame, model: Model, encoders: Sequence[Fitted]) -> DataFrame:
+    rows = Derive(model.derive).apply(rows, {}, [])
     for encoder in encoders:
-        rows = encoder.stage.attach(rows, encoder.state)
+        rows = encoder.transform(rows)
     return rows
 
 
-def _encode(rows: DataFrame, encoders: Sequence[Fitted]) -> DataFrame:
-    for encoder in encoders:
-        rows = encoder.stage.encode(rows, held_out=SPLIT)
-    return rows
+def _pick_encodings(rows: DataFrame, model: Model) -> DataFrame:
+    """Of each array of nested encodings, keep the one for the row's split."""
+    slots = {name: encoder.folds for encoder in model.encoders for name in encoder.keys}
+    return rows.withColumns({name: F.get(name, F.expr(f"if({SPLIT} = {FINAL}, {last}, {SPLIT})")) for name, last in slots.items()})
 
 
 @dataclass(frozen=True)
@@ -132,8 +138,8 @@ class Predictor(Saveable):
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         """The work that is the same for all splits: derived columns and the joins of the target encoders."""
-        return _attach(Derive(self.model.derive).apply(rows, {}, []), self.encoders)
+        return _prepare(rows, self.model, self.encoders)
 
     def predict_prepared(self, rows: DataFrame) -> DataFrame:
         """Predict prepared rows, each by the model that its ``split`` column names."""
-        return Derive(self.model.finish).apply(self.steps.transform(_encode(rows, self.encoders)), {}, [])
+        return Derive(self.model.finish).apply(self.steps.transform(_pick_encodings(rows, self.model)), {}, [])

@@ -13,7 +13,7 @@ from foldspar.operators.joins import lookup
 from foldspar.operators.materialize import pin, small_table
 from foldspar.operators.ordering import Ordering
 from foldspar.operators.ranks import distribution, quantile_arrays
-from foldspar.operators.stages import ColumnStage, Stage, State
+from foldspar.operators.stages import ColumnStage, Stage, State, refuse_groups
 
 # Edges are rounded so that those which differ only by floating-point noise merge.
 EDGE_DECIMALS = 9
@@ -90,8 +90,7 @@ class KMeansBins(Stage):
     center_output: str = "center"
 
     def learn(self, rows: DataFrame, by: list[str]) -> State:
-        if by:
-            raise ValueError("k-means bins are fitted on all rows, not by group")
+        refuse_groups(self, by)
         known = rows.select(F.col(self.column).cast("double").alias("x")).where("x IS NOT NULL")
         values = pin(known.groupBy("x").agg(F.count("*").alias("n")))
         distinct, low, high = values.agg(F.count("*"), F.min("x"), F.max("x")).first()

@@ -1,0 +1,199 @@
+"""Out-of-fold sums for every row under hundreds of keys at once.
+
+Repeating each row per key set and joining it to a table of sums moves a hundred Spark rows for every
+input row. Here rows stay in blocks instead, and only their keys travel, as arrays:
+
+1. Each block reduces itself to cells, one per key and fold, and deals them to buckets by key.
+2. Each bucket adds up the cells of a key and answers each with the sums of the key's other folds.
+3. Each block hands the answers to its rows.
+
+A key is one cell per block and fold however many rows have it, so a dominant key is no burden on its
+bucket. Keys are 96-bit fingerprints: long texts are hashed once and never shuffled, and among a
+trillion different keys the chance that any two are confused is below 1e-5.
+"""
+
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from foldspar.operators.materialize import checkpoint, spread
+
+BLOCK_ROWS = 32_768
+CELLS_PER_BUCKET = 2_000_000
+
+# The fold of rows whose label is never used. They are answered with the sums of all folds.
+HELD_OUT = -1
+
+Members = Sequence[Sequence[int]]
+
+
+@dataclass(frozen=True)
+class Block:
+    """The rows of one block. ``high`` and ``low`` hold the two parts of each column's fingerprints."""
+
+    ids: pa.ChunkedArray
+    fold: np.ndarray
+    target: np.ndarray
+    high: np.ndarray
+    low: np.ndarray
+
+    @classmethod
+    def unpack(cls, packed: pa.BinaryScalar) -> "Block":
+        ids, *columns = pa.ipc.open_stream(packed.as_buffer()).read_all().columns
+        fold, target, *hashes = (values.to_numpy() for values in columns)
+        return cls(ids, fold, target, np.array(hashes[::2]), np.array(hashes[1::2]))
+
+    def cells(self, members: Members) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Per key set: the two parts of each row's key, the number of each row's cell, and a row of each cell."""
+        for columns in members:
+            # Each column has hash functions of its own, so the sum of a key's hashes is a hash of the key.
+            high, low = sum(self.high[at] for at in columns), sum(self.low[at] for at in columns)
+            yield high, low, *_number(high + self.fold, low)
+
+
+class RowBlocks:
+    """Rows with a target, packed once and then asked about any key sets over ``columns``."""
+
+    def __init__(self, rows: DataFrame, row_id: str, columns: Sequence[str], target: str, fold: Column):
+        self.columns = list(columns)
+        # The hash functions skip nulls, so the flag is what makes null a value of its own.
+        hashes = [digest(F.lit(name), F.isnull(name), name) for name in columns for digest in (F.xxhash64, F.hash)]
+        fold = F.coalesce(fold, F.lit(HELD_OUT)).cast("tinyint")
+        hashed = spread(rows).select(row_id, fold, F.col(target).cast("double"), *hashes)
+        block_rows = BLOCK_ROWS
+        packed = hashed.toDF(*[f"_{at}" for at in range(len(hashed.columns))]).mapInArrow(
+            lambda batches: _pack(batches, block_rows), "packed binary"
+        )
+        self.blocks = checkpoint(packed.withColumn("block", F.monotonically_increasing_id()))
+        self.capacity = self.blocks.count() * block_rows
+
+    def other_folds(self, key_sets: Sequence[Sequence[str]], powers: int) -> "OtherFolds":
+        """Work out, for every row and key set, the sums of the target's first ``powers`` powers (from 0)."""
+        members = [[self.columns.index(name) for name in keys] for keys in key_sets]
+        tasks = self.blocks.sparkSession.sparkContext.defaultParallelism
+        buckets = max(math.ceil(self.capacity * len(members) / CELLS_PER_BUCKET), tasks)
+        cells = self.blocks.mapInArrow(
+            lambda batches: _deal_cells(batches, members, powers, buckets), "bucket int, block bigint, cells binary"
+        )
+        answers = (
+            cells.repartitionById(buckets, "bucket")
+            .groupBy("bucket")
+            .applyInArrow(lambda bucket: _answer_cells(bucket, powers), "block bigint, answers binary")
+        )
+        return OtherFolds(self.blocks, answers, members, powers)
+
+
+@dataclass(frozen=True)
+class OtherFolds:
+    """The blocks with their answers. Use :meth:`stored` before mapping over them more than once."""
+
+    blocks: DataFrame
+    answers: DataFrame
+    members: Members
+    powers: int
+
+    def stored(self) -> "OtherFolds":
+        return OtherFolds(self.blocks, checkpoint(self.answers), self.members, self.powers)
+
+    def map(self, use: Callable[[Block, Iterator[np.ndarray]], pa.Table], schema: str) -> DataFrame:
+        """Call ``use`` with each block and, key set by key set, its sums as an array of powers by rows."""
+        members, powers = self.members, self.powers
+
+        def hand_out(packed: pa.Table, answered: pa.Table) -> pa.Table:
+            block = Block.unpack(packed["packed"][0])
+            return use(block, _sums_per_row(block, members, _records(answered["answers"], _answer_type(powers))))
+
+        return self.blocks.groupBy("block").cogroup(self.answers.groupBy("block")).applyInArrow(hand_out, schema)
+
+
+def _answer_type(powers: int) -> np.dtype:
+    return np.dtype([("cell", "i4"), ("sums", "f8", (powers,))])
+
+
+def _cell_type(powers: int) -> np.dtype:
+    return np.dtype([("high", "i8"), ("low", "i4"), ("fold", "i1"), *_answer_type(powers).descr])
+
+
+def _records(blobs: pa.ChunkedArray, layout: np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(blob.as_buffer() for blob in blobs), layout)
+
+
+def _blobs(records: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Consecutive runs of records as one binary value each."""
+    offsets = np.concatenate([[0], np.cumsum(counts) * records.itemsize]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(records.view("u1"))])
+
+
+def _number(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number the distinct fingerprints in order of appearance, and give one position of each."""
+    numbers, distinct = pd.factorize(high)
+    example = np.empty(len(distinct), np.intp)
+    example[numbers] = np.arange(len(numbers))
+    if np.array_equal(low[example][numbers], low):
+        return numbers, example
+    return _number((numbers << 32) + low, low)
+
+
+def _pack(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.RecordBatch]:
+    def packed(table: pa.Table) -> pa.RecordBatch:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, table.schema) as writer:
+            writer.write_table(table.combine_chunks())
+        return pa.record_batch({"packed": [sink.getvalue().to_pybytes()]})
+
+    waiting = None
+    for batch in batches:
+        waiting = pa.Table.from_batches([*(waiting.to_batches() if waiting else []), batch])
+        while len(waiting) >= block_rows:
+            yield packed(waiting[:block_rows])
+            waiting = waiting[block_rows:]
+    if waiting:
+        yield packed(waiting)
+
+
+def _deal_cells(batches: Iterator[pa.RecordBatch], members: Members, powers: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for packed, block_id in zip(batch["packed"], batch["block"], strict=True):
+            block, used = Block.unpack(packed), 0
+            terms = [block.target**power * (block.fold != HELD_OUT) for power in range(powers)]
+            cells = np.empty(len(block.fold) * len(members), _cell_type(powers))
+            for high, low, cell_of_row, example in block.cells(members):
+                part = cells[used : used + len(example)]
+                part["high"], part["low"], part["fold"] = high[example], low[example], block.fold[example]
+                part["cell"] = np.arange(used, used + len(example))
+                for power, term in enumerate(terms):
+                    part["sums"][:, power] = np.bincount(cell_of_row, term)
+                used += len(example)
+            bucket = (cells["low"][:used].astype(np.uint32) % buckets).astype(np.min_scalar_type(buckets))
+            counts = np.bincount(bucket)
+            filled = np.flatnonzero(counts).astype(np.int32)
+            blobs = _blobs(cells.take(np.argsort(bucket, kind="stable")), counts[filled])
+            yield pa.record_batch({"bucket": filled, "block": pa.repeat(block_id, len(filled)), "cells": blobs})
+
+
+def _answer_cells(bucket: pa.Table, powers: int) -> pa.Table:
+    """Cells whose key is in no other fold get no answer, which stands for sums of zero."""
+    cells = _records(bucket["cells"], _cell_type(powers))
+    key, _ = _number(cells["high"], cells["low"])
+    key_and_fold = key * (int(cells["fold"].max()) + 2) + (cells["fold"] - HELD_OUT)
+    others = [np.bincount(key, sums)[key] - np.bincount(key_and_fold, sums)[key_and_fold] for sums in cells["sums"].T.copy()]
+    shared = np.flatnonzero(others[0])
+    answers = np.empty(len(shared), _answer_type(powers))
+    answers["cell"], answers["sums"] = cells["cell"][shared], np.transpose([sums[shared] for sums in others])
+    ends = np.cumsum([len(blob.as_buffer()) // cells.itemsize for blob in bucket["cells"]])
+    return pa.table({"block": bucket["block"], "answers": _blobs(answers, np.diff(np.searchsorted(shared, ends), prepend=0))})
+
+
+def _sums_per_row(block: Block, members: Members, answers: np.ndarray) -> Iterator[np.ndarray]:
+    answer_of_cell = np.zeros(len(block.fold) * len(members), np.int32)
+    answer_of_cell[answers["cell"]] = np.arange(1, len(answers) + 1)
+    sums = np.pad(answers["sums"], ((1, 0), (0, 0)))
+    for _, _, cell_of_row, example in block.cells(members):
+        yield sums.take(answer_of_cell[cell_of_row], axis=0).T
+        answer_of_cell = answer_of_cell[len(example) :]

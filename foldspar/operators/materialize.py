@@ -12,6 +12,9 @@ from foldspar.sources.folders import OwnFolder, shared_folder
 # Classes, folds, models and the like: lists that describe a problem and do not grow with its rows.
 MAX_LISTED = 10_000
 
+_SMALL_INPUT_BYTES = 32 << 20
+_LEAST_BYTES_PER_TASK = 48 << 10
+
 
 def pin(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once, into a Parquet table in the shared folder, and return them as read back.
@@ -26,13 +29,22 @@ def pin(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return pinned
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the files behind a table put it within ``spark.sql.autoBroadcastJoinThreshold``.
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """A reliable checkpoint in the shared folder, for rows of megabytes each, which Parquet buffers badly."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession).path)
+    return rows.checkpoint()
 
-    Spark's size estimate does not see rows that ``explode`` adds, so pin such a table before asking.
-    """
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate from the sizes of the files read. It does not see rows that ``explode`` adds."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(table) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def is_stored(table: DataFrame) -> bool:
@@ -43,10 +55,11 @@ def is_stored(table: DataFrame) -> bool:
     return node.children().isEmpty()
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that is about to be multiplied. Large scans are left alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+def spread(rows: DataFrame) -> DataFrame:
+    """Share a small input among the cores before heavy work per row. Spark would read it in one task."""
+    size = estimated_bytes(rows)
+    tasks = min(size // _LEAST_BYTES_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if tasks > 1 and size < _SMALL_INPUT_BYTES else rows
 
 
 def collect_bounded(rows: DataFrame, what: str, limit: int = MAX_LISTED) -> list[Row]:

@@ -18,9 +18,13 @@ from foldspar.operators.materialize import MAX_LISTED
 FAN_IN = 64
 
 
+def _holds_arrays(values: pa.Array) -> bool:
+    return pa.types.is_list(values.type) or pa.types.is_large_list(values.type)
+
+
 def to_matrix(values: pa.Array, width: int | None = None) -> np.ndarray:
     """A numeric column, or one of equally long arrays, as a matrix of doubles with NaN for null."""
-    if not (pa.types.is_list(values.type) or pa.types.is_large_list(values.type)):
+    if not _holds_arrays(values):
         return values.cast(pa.float64(), safe=False).to_numpy(zero_copy_only=False)[:, None]
     flat, filled = to_matrix(values.flatten()), len(values) - values.null_count
     width = flat.size // max(filled, 1) if width is None else width
@@ -47,12 +51,15 @@ def affine_map(vector: Column | str, matrix: np.ndarray, offset: np.ndarray | fl
     return multiply(vector)
 
 
-def row_groups(keys: pa.Array) -> Iterator[tuple[Hashable, np.ndarray]]:
-    """Each distinct key of a batch, null included, with the positions of its rows."""
+def row_groups(keys: pa.Array) -> list[tuple[Hashable, np.ndarray]]:
+    """Each distinct key of a batch, null included, with the positions of its rows. A row may list several."""
+    if _holds_arrays(keys):
+        owners = keys.value_parent_indices().to_numpy()
+        return [(key, owners[at]) for key, at in row_groups(keys.flatten())]
     encoded = keys.dictionary_encode(null_encoding="encode")
-    codes = encoded.indices.to_numpy()
+    codes = encoded.indices.to_numpy().astype(np.min_scalar_type(len(encoded.dictionary)))
     positions = np.split(np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes))[:-1])
-    return zip(encoded.dictionary.to_pylist(), positions, strict=False)
+    return list(zip(encoded.dictionary.to_pylist(), positions, strict=False))
 
 
 def _add_summaries(total: dict, more: dict) -> dict:

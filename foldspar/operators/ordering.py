@@ -117,20 +117,16 @@ class Ordering:
     def scan(self, rows: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
         """Add or replace columns by running sums, group sums and nearest known values."""
         if not self.split:
-            frames = _frames(self.by, self.order, Window.currentRow)
-            return rows.withColumns({name: s.accumulate(s.value).over(frames[s.reach]) for name, s in scans.items()})
+            return rows.withColumns(self._windowed(self.by, scans))
 
         # Range boundaries come from a sample, so the slabs are written down before they are read twice.
         ranged = rows.repartitionByRange(*self.by, *self.order)
         placed = pin(ranged.withColumns({_SLAB: F.spark_partition_id(), "_all": F.lit(0)}))
-        one_slab_per_task = placed.repartitionById(max(len(placed.inputFiles()), 2), _SLAB)
-        carried = lookup(one_slab_per_task, self._carries(placed, scans), [*self.by, _SLAB])
-        frames = _frames([_SLAB, *self.by], self.order, Window.currentRow)
-        results = {
-            name: s.resume(s.accumulate(s.value).over(frames[s.reach]), F.col("_carry")[name])
-            for name, s in scans.items()
-        }
-        return carried.withColumns(results).drop(_SLAB, "_carry", "_all")
+        results, slabs = self._windowed([_SLAB, *self.by], scans), len(placed.inputFiles())
+        if slabs > 1:
+            placed = lookup(placed.repartitionById(slabs, _SLAB), self._carries(placed, scans), [*self.by, _SLAB])
+            results = {name: scans[name].resume(own, F.col("_carry")[name]) for name, own in results.items()}
+        return placed.withColumns(results).drop(_SLAB, "_carry", "_all")
 
     def slide(
         self, rows: DataFrame, compute: Callable[[DataFrame, WindowSpec], DataFrame], before: int, after: int = 0
@@ -151,6 +147,10 @@ class Ordering:
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.by).orderBy(*self.order)
 
+    def _windowed(self, by: Sequence[str], scans: Mapping[str, Scan]) -> dict[str, Column]:
+        frames = _frames(by, self.order, Window.currentRow)
+        return {name: scan.accumulate(scan.value).over(frames[scan.reach]) for name, scan in scans.items()}
+
     def _carries(self, placed: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
         """What the other slabs add, for groups that cross a slab boundary: at most two rows per slab."""
         by, order = self.by or ["_all"], F.struct(*self.order)

@@ -14,24 +14,27 @@ from foldspar.operators.ranks import distribution, quantile
 from foldspar.operators.stages import ColumnStage, State
 
 
-def order_statistics(
-    rows: DataFrame, columns: Sequence[str], by: Sequence[str], statistic: Callable[[str], Column], name: str
+def column_statistics(
+    rows: DataFrame, columns: Sequence[str], by: Sequence[str], statistic: Column, name: str, ordered: bool = False
 ) -> DataFrame:
-    """One row per group with a struct ``name`` that has, for each column, a statistic of its distribution."""
-    cells = melt(rows, {source: F.col(source).cast("double") for source in columns}, keep=by)
-    values = distribution(cells, "value", [*by, "column_name"])
-    found = values.groupBy(*by, "column_name").agg(statistic("value").alias("value"))
-    fields = [F.max(F.when(F.col("column_name") == source, F.col("value"))).alias(source) for source in columns]
-    return found.groupBy(*by).agg(F.struct(*fields).alias(name))
+    """One row per group with a struct ``name`` that holds, for each column, an aggregate of ``value``.
+
+    If ``ordered``, the aggregate runs over the column's distribution and so may be a quantile. Columns
+    are stacked first, since Spark runs one narrow aggregate much faster than hundreds side by side.
+    """
+    cells, keys = melt(rows, {source: F.col(source).cast("double") for source in columns}, keep=by), [*by, "column_name"]
+    found = (distribution(cells, "value", keys) if ordered else cells).groupBy(*keys).agg(statistic.alias("value"))
+    entries = found.groupBy(*by).agg(F.expr("map_from_entries(collect_list(struct(column_name, value))) AS _entries"))
+    return entries.select(*by, F.struct(*[F.col("_entries")[source].alias(source) for source in columns]).alias(name))
 
 
 def _line(centre: Column, spread: Column) -> Column:
-    return F.struct(centre.cast("double").alias("centre"), spread.cast("double").alias("spread"))
+    return F.struct(centre.alias("centre"), spread.alias("spread"))
 
 
 _METHODS: dict[str, Callable[[str], Column]] = {
     "standard": lambda name: _line(F.avg(name), population_std(name)),
-    "minmax": lambda name: _line(F.min(name), F.max(name).cast("double") - F.min(name)),
+    "minmax": lambda name: _line(F.min(name), F.max(name) - F.min(name)),
     "robust": lambda name: _line(quantile(name, 0.5), quantile(name, 0.75) - quantile(name, 0.25)),
 }
 
@@ -49,16 +52,13 @@ class Scale(ColumnStage):
     zero_spread: float | None = 1.0
 
     def learn(self, rows: DataFrame, by: list[str]) -> State:
-        line = _METHODS[self.method]
-        if self.method == "robust":
-            return {"scales": order_statistics(rows, self.inputs, by, line, "_scale")}
-        lines = F.struct(*[line(name).alias(name) for name in self.inputs])
-        return {"scales": rows.groupBy(*by).agg(lines.alias("_scale"))}
+        line = _METHODS[self.method]("value")
+        return {"scales": column_statistics(rows, self.inputs, by, line, "_scale", ordered=self.method == "robust")}
 
     def apply(self, rows: DataFrame, state: State, by: list[str]) -> DataFrame:
         def scaled(name: str) -> Column:
-            spread = F.coalesce(F.expr(f"nullif(_scale.{quoted(name)}.spread, 0)"), F.lit(self.zero_spread))
-            return F.expr(f"{quoted(name)} - _scale.{quoted(name)}.centre") / spread
+            line, instead = f"_scale.{quoted(name)}", "null" if self.zero_spread is None else self.zero_spread
+            return F.expr(f"({quoted(name)} - {line}.centre) / if({line}.spread = 0, {instead}, {line}.spread)")
 
         lines = lookup(rows, state["scales"], by)
         return lines.withColumns({out: scaled(name) for out, name in self.outputs.items()}).drop("_scale")

@@ -1,7 +1,7 @@
 """Fit and transform: steps that learn statistics from some rows and apply them to any rows.
 
 A stage is an immutable description. Fitting gives a :class:`Fitted`, whose state is ordinary tables
-and can be saved with :mod:`foldspar.sources.saved`. Any stage can be fitted ``by`` groups, which
+and can be saved with :mod:`foldspar.sources.saved`. Most stages can be fitted ``by`` groups, which
 learns a separate state for each group in the same Spark jobs. Cross-validation relies on this to fit
 all its splits at once.
 """
@@ -49,6 +49,12 @@ class Stage(Saveable):
         return Fitted(self, {**state, **dict(zip(pending, pinned, strict=True))}, list(by))
 
 
+def refuse_groups(stage: Stage, by: Sequence[str]) -> None:
+    """For the stages that can only be fitted on all rows together."""
+    if by:
+        raise ValueError(f"{type(stage).__name__} cannot be fitted by {list(by)}")
+
+
 @dataclass(frozen=True)
 class Fitted(Saveable):
     """A stage together with what it has learned."""

@@ -1,12 +1,13 @@
 """Categories as the mean target of their rows, without letting a row see its own label.
 
 One aggregation keeps each key's count, sum and sum of squares *outside* each fold, and over all folds.
-Every cross-fitted encoding is then arithmetic on those sums, so the cost does not grow with the
-number of folds and nothing is refitted.
+Every cross-fitted encoding is then arithmetic on those sums, done once per key, so the rows are
+aggregated once and joined once whatever the number of folds.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 from typing import ClassVar, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -44,6 +45,9 @@ class Rule(Saveable):
     sums: ClassVar[tuple[str, ...]] = ("n", "total", "squares")
     null_is_a_value: ClassVar[bool] = True
 
+    # Keys with fewer rows are encoded like unseen ones, and need not be stored.
+    min_count = 1
+
     def encode(self, key: Pool, overall: Pool) -> Column:
         raise NotImplementedError
 
@@ -82,35 +86,19 @@ class Trusted(Rule):
         return F.when((key.n >= self.min_count) & (std <= self.max_std), key.mean)
 
 
-def sums_outside_folds(target: str, fold: str, folds: int, sums: Sequence[str]) -> Column:
-    """Aggregate: a struct of arrays whose entry ``f`` sums the rows outside fold ``f``, and the last all rows.
-
-    Rows with a null fold are outside every fold. Rows with a null target add nothing.
-    """
+def _sums_outside_folds(target: str, fold: str, folds: int, sums: Sequence[str], prefix: str) -> list[Column]:
+    """Aggregates over the rows outside each fold, and under the number ``folds`` over all rows."""
     y, fold = f"double({quoted(target)})", quoted(fold)
-    terms = {"n": (f"bigint({y} IS NOT NULL)", "0L"), "total": (y, "0D"), "squares": (f"{y} * {y}", "0D")}
-    fields = []
-    for name in sums:
-        term, zero = terms[name]
-        outside = [f"sum(if({fold} = {number}, {zero}, {term}))" for number in range(folds)]
-        fields.append(f"array({', '.join([*outside, f'sum({term})'])}) AS {name}")
-    return F.expr(f"struct({', '.join(fields)})")
+    terms = {"n": "1L", "total": y, "squares": f"{y} * {y}"}
+    inside = [*(f"{fold} = {number}" for number in range(folds)), "false"]
+    return [F.expr(f"sum(if({test}, 0, {terms[name]})) AS {prefix}{name}{at}") for name in sums for at, test in enumerate(inside)]
 
 
-def pool_without(sums: str, names: Sequence[str], folds: int, fold: str, also: str | None = None) -> Pool:
-    """Read a :func:`sums_outside_folds` column, leaving out one or two folds given as SQL.
-
-    A fold that is null or negative leaves out nothing. A null ``sums``, as of an unseen key, is empty.
-    """
-
-    def entry(name: str) -> Column:
-        values, first = f"{quoted(sums)}.{name}", f"if({fold} >= 0, {fold}, {folds})"
-        if also is None:
-            return F.expr(f"coalesce({values}[{first}], 0)")
-        within_second = f"if({also} >= 0 AND {also} != {first}, {values}[{folds}] - {values}[{also}], 0)"
-        return F.expr(f"coalesce({values}[{first}] - {within_second}, 0)")
-
-    return Pool(*map(entry, names))
+def _pool_without(left_out: Collection[int], folds: int, sums: Sequence[str], prefix: str) -> Pool:
+    """From :func:`_sums_outside_folds`: the sums over the rows that are in none of these folds."""
+    first, *others = sorted(left_out) or [folds]
+    inside = " ".join(f"- ({{0}}{folds} - {{0}}{other})" for other in others)
+    return Pool(*[F.expr(f"{prefix}{name}{first} {inside.format(prefix + name)}") for name in sums])
 
 
 @dataclass(frozen=True)
@@ -118,7 +106,12 @@ class TargetEncoder(Stage):
     """Add one encoding of ``target`` per entry of ``keys``, which maps its name to its key columns.
 
     A row whose ``fold`` column holds 0 to ``folds - 1`` is encoded from the other folds. A row with a
-    null fold, or in a table without that column, is encoded from all fitted rows.
+    null fold, or in a table without that column, is encoded from all fitted rows. The state lists, per
+    key, those encodings in that order.
+
+    With ``nested`` each encoding is an array whose entry ``s`` also leaves out fold ``s``, and whose last
+    entry leaves out nothing more. That is what a training row needs inside a cross-validation: neither
+    its own fold's labels nor those of the fold that its model will be scored on.
     """
 
     keys: Mapping[str, Sequence[str]]
@@ -126,45 +119,40 @@ class TargetEncoder(Stage):
     rule: Rule = VarianceRatio()
     folds: int = 0
     fold: str = "fold"
+    nested: bool = False
 
     def learn(self, rows: DataFrame, by: list[str]) -> State:
         labelled = rows.where(F.isnotnull(self.target))
-        sums = sums_outside_folds(self.target, self.fold, self.folds, self.rule.sums)
-        state = {"_overall": labelled.groupBy(*by).agg(sums.alias(self._overall))}
+        own, shared = (_sums_outside_folds(self.target, self.fold, self.folds, self.rule.sums, p) for p in ("_key_", "_all_"))
+        overall, encodings = pin(labelled.groupBy(*by).agg(*shared)), self._encodings()
+        nothing = {name.replace("_all_", "_key_"): F.lit(0.0) for name in overall.columns[len(by) :]}
+        state = {"_unseen": overall.withColumns(nothing).select(*by, encodings.alias("_unseen"))}
         for name, keys in self.keys.items():
             usable = labelled if self.rule.null_is_a_value else labelled.where(all_known(*keys))
-            state[name] = usable.groupBy(*by, *keys).agg(sums.alias(f"_sums_{name}"))
+            sums = usable.groupBy(*by, *keys).agg(*own).where(F.col(f"_key_n{self.folds}") >= self.rule.min_count)
+            state[name] = lookup(sums, overall, by).select(*by, *keys, encodings.alias(f"_encodings_{name}"))
         return state
 
     def apply(self, rows: DataFrame, state: State, by: list[str]) -> DataFrame:
-        return self.encode(self.attach(rows, state, by))
-
-    def attach(self, rows: DataFrame, state: State, by: Sequence[str] = ()) -> DataFrame:
-        """The first half of :meth:`apply`: join each row to the sums of its keys."""
+        own = F.coalesce(F.col(self.fold) if self.folds and self.fold in rows.columns else F.lit(None), F.lit(self.folds))
         tables = [(state[name], [*by, *keys]) for name, keys in self.keys.items()]
-        return lookup_all(rows, [*tables, (state["_overall"], by)])
-
-    def encode(self, rows: DataFrame, held_out: str | None = None) -> DataFrame:
-        """The second half of :meth:`apply`. The fold in the column ``held_out`` is left out as well.
-
-        That is what a training row needs inside cross-validation: neither its own fold's labels nor
-        those of the fold that its model will be scored on.
-        """
-        own = quoted(self.fold) if self.folds and self.fold in rows.columns else "-1"
-        without = (quoted(held_out), own) if held_out else (own,)
-        overall = pool_without(self._overall, self.rule.sums, self.folds, *without)
-        encodings = {
-            name: self.rule.encode(pool_without(f"_sums_{name}", self.rule.sums, self.folds, *without), overall)
-            for name in self.keys
-        }
-        return rows.withColumns(encodings).drop(self._overall, *[f"_sums_{name}" for name in self.keys])
+        matched = lookup_all(rows, [*tables, (state["_unseen"], by)])
+        encoded = matched.withColumns({name: F.coalesce(f"_encodings_{name}", "_unseen")[own] for name in self.keys})
+        return encoded.drop("_unseen", *[f"_encodings_{name}" for name in self.keys])
 
     def lineage(self) -> dict[str, list[str]]:
         return {name: list(keys) for name, keys in self.keys.items()}
 
-    @property
-    def _overall(self) -> str:
-        return f"_overall_{next(iter(self.keys))}"
+    def _encodings(self) -> Column:
+        @cache
+        def without(*left_out: int) -> Column:
+            pools = (_pool_without(set(left_out) - {self.folds}, self.folds, self.rule.sums, p) for p in ("_key_", "_all_"))
+            return self.rule.encode(*pools)
+
+        slots = range(self.folds + 1)
+        if self.nested:
+            return F.array(*[F.array(*[without(*sorted({own, other})) for other in slots]) for own in slots])
+        return F.array(*map(without, slots))
 
 
 def one_row_per_class(rows: DataFrame, label: str, classes: Sequence[str]) -> DataFrame:
@@ -182,11 +170,10 @@ def encode_quantile_bins(rows: DataFrame, value: str, target: str, bins: int, fo
     Null is bin -1. A bin that is empty in the other folds takes their overall mean. All work after the
     first aggregation is on distinct values, and the rows are joined once.
     """
-    sums = sums_outside_folds(target, fold, folds, Smoothed.sums)
-    per_value = rows.where(F.isnotnull(target)).groupBy(value).agg(sums.alias("_sums"))
-    per_fold = per_value.withColumn(fold, F.explode(F.sequence(F.lit(0), F.lit(folds - 1))))
-    pool = pool_without("_sums", Smoothed.sums, folds, quoted(fold))
-    fitting = pin(per_fold.select(fold, value, pool.n.alias("n"), pool.total.alias("total")))
+    sums = _sums_outside_folds(target, fold, folds, Smoothed.sums, "_")
+    pools = [_pool_without([number], folds, Smoothed.sums, "_") for number in range(folds)]
+    entries = [F.struct(F.lit(at).alias(fold), pool.n.alias("n"), pool.total.alias("total")) for at, pool in enumerate(pools)]
+    fitting = pin(rows.where(F.isnotnull(target)).groupBy(value).agg(*sums).select(value, F.inline(F.array(*entries))))
 
     counts = fitting.where(F.isnotnull(value) & (F.col("n") > 0)).drop("total")
     edges = quantile_edges(accumulate(counts, value, [fold], ["n"]), value, [i / bins for i in range(1, bins)], [fold])

@@ -6,3 +6,32 @@ write to a new folder below ``spark.checkpoint.dir``.
 
 A ``.sql`` file beside a job states the same result plainly for DuckDB, and the tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+Job = Callable[..., DataFrame]
+
+_JOBS: dict[str, Job] = {}
+
+
+def job(function: Job) -> Job:
+    """List a function as a job, so that the command line can run it by name."""
+    _JOBS[function.__name__] = function
+    return function
+
+
+def find_jobs() -> dict[str, Job]:
+    """Every job of every data set, by name."""
+    for module in pkgutil.walk_packages(__path__, f"{__name__}."):
+        importlib.import_module(module.name)
+    return dict(sorted(_JOBS.items(), key=lambda entry: (entry[1].__module__, entry[0])))
+
+
+def stores_outputs(function: Job) -> bool:
+    """Whether a job takes an ``out_dir``."""
+    return "out_dir" in inspect.signature(function).parameters

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldspar.plans import job
 from foldspar.functions.statistics import rmse, rmsle
 from foldspar.functions.text import parse_digits
 from foldspar.models.experiment import Experiment, per_fold
@@ -66,6 +67,7 @@ def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "car_listings")
 
 
+@job
 def car_listing_parse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse the adverts of every source, whose number formats differ, and store them in one typed layout."""
     listings = read_listings(spark, data_dir)
@@ -73,6 +75,7 @@ def car_listing_parse(spark: SparkSession, data_dir: str, out_dir: str | None =
     return stored.drop(*[name for name in listings.columns if name != "id"])
 
 
+@job
 def car_name_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Group model names by their shared first words, and correct each brand to the usual one of its group."""
     workspace, listings = Workspace(spark, out_dir), read_listings(spark, data_dir)
@@ -81,6 +84,7 @@ def car_name_repair(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return stored.selectExpr("id", "model_group", "brand_fixed", "NOT brand_fixed <=> brand AS changed")
 
 
+@job
 def modal_profile_anova(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether colour moves the price of otherwise equal cars: the commonest brand, model and fuel.
 
@@ -96,6 +100,7 @@ def modal_profile_anova(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def truncated_svd_categories(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compress six category columns with thousands of values to three numbers that any model can take."""
     listings, outputs = read_listings(spark, data_dir), ["svd1", "svd2", "svd3"]
@@ -104,6 +109,7 @@ def truncated_svd_categories(spark: SparkSession, data_dir: str, out_dir: str |
     return fitted.transform(listings).select("id", *outputs)
 
 
+@job
 def chained_model_impute(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate missing horsepower, displacement and fuel from each other and from model and gearbox.
 
@@ -120,6 +126,7 @@ def chained_model_impute(spark: SparkSession, data_dir: str, out_dir: str | None
     return filled.join(checks, "id", "left")
 
 
+@job
 def car_price_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cross-validate ``PRICE_MODEL`` on the parsed adverts, report what drives it, and price the test adverts."""
     workspace = Workspace(spark, out_dir)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from foldspar.plans import job
 from foldspar.functions.statistics import rmse
 from foldspar.operators import profile
 from foldspar.operators.aggregates import describe_groups
@@ -19,16 +20,19 @@ from foldspar.sources.tables import train_rows
 from foldspar.sources.workspace import Workspace
 
 
+@job
 def column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each numeric column per source, down to exact quartiles and a test of normality."""
     return profile.summarise_columns(read_episodes(spark, data_dir), [*NUMERIC, TARGET], by=["src"])
 
 
+@job
 def unseen_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the category values of train and test, since an encoder knows nothing of test-only ones."""
     return profile.compare_domains(read_episodes(spark, data_dir), CATEGORIES)
 
 
+@job
 def group_target_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the target per podcast and title with at least five rows: a tight spread makes a good key."""
     keys = ["podcast_name", "episode_title"]
@@ -43,6 +47,7 @@ def group_target_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def binned_target_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean target on a 20 x 20 quantile grid of length and host popularity, also net of each podcast's mean."""
     axes = {"length": "length_minutes", "host": "host_popularity"}
@@ -58,6 +63,7 @@ def binned_target_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.withColumn("length_bin_mean", F.expr("sum(n * mean_target)").over(strip) / F.sum("n").over(strip))
 
 
+@job
 def rolling_neighbor_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each row by its 299 nearest neighbours in length order, to see what length alone can tell."""
     rows = train_rows(read_episodes(spark, data_dir), TARGET)
@@ -67,6 +73,7 @@ def rolling_neighbor_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_group_stats(predicted, [], {"rmse": rmse(TARGET, "neighbor_mean")}).drop(TARGET)
 
 
+@job
 def group_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit listening time on length and host popularity for each podcast, to see whether their slopes differ."""
     rows = train_rows(read_episodes(spark, data_dir), "podcast_name")
@@ -74,6 +81,7 @@ def group_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return fits.selectExpr("podcast_name", "n", "intercept", "weights[0] AS length_coef", "weights[1] AS host_coef", "r2")
 
 
+@job
 def approx_key_cardinality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate the distinct keys of every input and pair of inputs, per source and overall, to size encodings."""
     sketches = profile.key_sketches(read_episodes(spark, data_dir), key_sets(INPUTS, [1, 2]), ["src"])
@@ -81,6 +89,7 @@ def approx_key_cardinality(spark: SparkSession, data_dir: str, out_dir: str | No
     return profile.estimate_distinct_keys(stored.withColumn("src", F.explode(F.array("src", F.lit("all")))), ["src"])
 
 
+@job
 def approx_quantile_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles 1 to 99 of the continuous train columns within a rank error of 0.001, from a single pass."""
     columns = ["length_minutes", "host_popularity", "guest_popularity", TARGET]

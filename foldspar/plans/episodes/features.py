@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldspar.plans import job
 from foldspar.functions.numeric import rescale, round_even
 from foldspar.operators import splits
 from foldspar.operators.binning import KMeansBins
@@ -24,6 +25,7 @@ NUMERIC_REPAIR = Chain(
 )
 
 
+@job
 def episode_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clip the numeric inputs of every source to 0..1, filling and flagging nulls by the means of train rows."""
     episodes = read_episodes(spark, data_dir)
@@ -41,6 +43,7 @@ def episode_features(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
 
 
+@job
 def nearest_frequent_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make length a category: round it, and move values with under five train rows to the nearest that has."""
     rows = read_episodes(spark, data_dir).select("id", "src", round_even("length_minutes").alias("whole_minutes"))
@@ -48,6 +51,7 @@ def nearest_frequent_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return moved.selectExpr("id", "whole_minutes", "nearest", "nearest != whole_minutes AS moved")
 
 
+@job
 def confident_mode_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a missing length where many episodes with the same host, or else guest, popularity share one."""
     rows = from_source(read_episodes(spark, data_dir), "train", "test")
@@ -62,6 +66,7 @@ def confident_mode_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def kmeans_bins(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cut length into 300 bins that follow where the train values cluster, and store the edges."""
     episodes = read_episodes(spark, data_dir)
@@ -70,6 +75,7 @@ def kmeans_bins(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return fitted.transform(episodes.select("id", "length_minutes"))
 
 
+@job
 def validation_splits(
     spark: SparkSession,
     data_dir: str,

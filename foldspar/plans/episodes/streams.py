@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foldspar.plans import job
 from foldspar.plans.episodes import CATEGORIES, NUMERIC, TARGET
 from foldspar.sources.tables import from_source
 from foldspar.sources.workspace import Workspace
@@ -13,6 +14,7 @@ EPISODE_SCHEMA = ", ".join(
 )
 
 
+@job
 def follow_profile(
     spark: SparkSession, inbox: str, out_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
@@ -21,6 +23,7 @@ def follow_profile(
     return maintain_profile(stream, [*NUMERIC, TARGET], ["src"], Workspace(spark, out_dir))
 
 
+@job
 def follow_podcast_encoder(
     spark: SparkSession, inbox: str, out_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldspar.plans import job
 from foldspar.functions.text import recode
 from foldspar.operators import association
 from foldspar.operators.aggregates import crosstab, melt
@@ -32,6 +33,7 @@ ENCODING = Parallel(
 )
 
 
+@job
 def class_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crops against fertilizers with empty cells, margins, three kinds of share and the mean temperature."""
     table = crosstab(train_rows(read_fields(spark, data_dir)), "crop_type", LABEL, {"mean_temperature": F.avg("temperature")})
@@ -47,6 +49,7 @@ def class_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def subgroup_anova(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test each measurement against the fertilizer within every soil and crop, where pooling could hide it."""
     cells = melt(train_rows(read_fields(spark, data_dir), *SUBGROUP), MEASUREMENTS, [*SUBGROUP, LABEL], "measure_column")
@@ -54,11 +57,13 @@ def subgroup_anova(spark: SparkSession, data_dir: str) -> DataFrame:
     return association.one_way_anova(association.class_moments(cells, "value", LABEL, by), by)
 
 
+@job
 def distribution_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each measurement is from a normal and from a Poisson distribution with its own moments."""
     return association.distances_to_fitted(train_rows(read_fields(spark, data_dir)), MEASUREMENTS)
 
 
+@job
 def configured_encoding(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the encoders and scalers of ``ENCODING`` on the train rows and apply the stored fit to every source."""
     workspace, fields = Workspace(spark, out_dir), read_fields(spark, data_dir)
@@ -67,6 +72,7 @@ def configured_encoding(spark: SparkSession, data_dir: str, out_dir: str | None
     return fitted.transform(fields).select("id", *ENCODING.lineage())
 
 
+@job
 def target_encode_multiclass(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode soil with crop by the shrunk rate of every fertilizer: train rows out of fold, test rows from all."""
     fields = read_fields(spark, data_dir)
@@ -78,6 +84,7 @@ def target_encode_multiclass(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitted.transform(one_row_per_class(wanted, LABEL, classes)).select("id", F.col("class").alias(LABEL), "encoding")
 
 
+@job
 def discriminant_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Project the six measurements onto the two directions that separate the fertilizers best."""
     fields, outputs = read_fields(spark, data_dir), ["ld1", "ld2"]

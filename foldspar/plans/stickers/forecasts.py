@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldspar.plans import job
 from foldspar.functions.statistics import mape, r_squared
 from foldspar.models.experiment import Experiment, per_fold
 from foldspar.models.inputs import Inputs
@@ -38,6 +39,7 @@ DEMAND_MODEL = Model(
 )
 
 
+@job
 def sticker_topdown_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Forecast the seasonal total of each test day, and split it by the shares of years of the same parity."""
     workspace, sales = Workspace(spark, out_dir), read_sales(spark, data_dir)
@@ -48,6 +50,7 @@ def sticker_topdown_forecast(spark: SparkSession, data_dir: str, out_dir: str |
     return forecast
 
 
+@job
 def sticker_share_backtest(spark: SparkSession, data_dir: str, *, cutoff: str = "2014-01-01") -> DataFrame:
     """Fit the year-parity shares before a date and score them from it on, per country and product."""
     sales, past = train_rows(read_sales(spark, data_dir)).where(F.col(UNITS) > 0), F.col(DATE) < F.lit(cutoff).cast("date")
@@ -60,6 +63,7 @@ def sticker_share_backtest(spark: SparkSession, data_dir: str, *, cutoff: str =
     )
 
 
+@job
 def sticker_demand_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate ``DEMAND_MODEL`` by leaving out one year at a time, and forecast the test period."""
     workspace, sales = Workspace(spark, out_dir), read_sales(spark, data_dir)

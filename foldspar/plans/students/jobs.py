@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
+from foldspar.plans import job
 from foldspar.functions.statistics import accuracy
 from foldspar.functions.text import parse_digits
 from foldspar.functions.vectors import argmax, label_position, mean_vector, top_labels
@@ -14,7 +15,7 @@ from foldspar.models.experiment import Experiment, per_fold
 from foldspar.models.inputs import Inputs
 from foldspar.models.learners import GaussianClassifier, Logistic
 from foldspar.models.validation import Model
-from foldspar.operators.materialize import pin, spread
+from foldspar.operators.materialize import pin
 from foldspar.operators.splits import modulo_fold
 from foldspar.session import map_concurrently
 from foldspar.sources import csv_files
@@ -32,6 +33,7 @@ OUTCOMES = ["Finished", "Left", "Studying"]
 CODED_COLUMNS = ["Marital_status", "Application_mode", "Course", "Daytime_attendance"]
 
 
+@job
 def profile_folder(
     spark: SparkSession, paths: str | Sequence[str], out_dir: str | None = None, types: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -39,29 +41,34 @@ def profile_folder(
     return csv_files.fit_schema(csv_files.read_lines(spark, paths), Workspace(spark, out_dir), types)
 
 
+@job
 def ingest_folder(spark: SparkSession, paths: str | Sequence[str], out_dir: str | None = None) -> DataFrame:
     """Convert a folder or list of register files to typed Parquet, keeping bad lines aside with their reason."""
     lines = csv_files.read_lines(spark, paths)
     return csv_files.convert_to_parquet(lines, StructType.fromDDL(REGISTER_SCHEMA), Workspace(spark, out_dir))
 
 
+@job
 def csv_family_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Profile the files in the table ``csv_lines`` and choose the narrowest type of each column."""
     return csv_files.fit_schema(read_table(spark, data_dir, "csv_lines"), Workspace(spark, out_dir))
 
 
+@job
 def csv_typed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Convert the files in the table ``csv_lines`` to one typed table, whatever their layouts."""
     lines = read_table(spark, data_dir, "csv_lines")
     return csv_files.convert_to_parquet(lines, StructType.fromDDL(REGISTER_SCHEMA), Workspace(spark, out_dir))
 
 
+@job
 def codebook_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each coded variable's codes with label and use, to reveal undocumented and unused ones."""
     lines = read_table(spark, data_dir, "csv_lines")
     return csv_files.check_codes(lines, csv_files.read_codebook(lines))
 
 
+@job
 def student_outcome_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predict whether a student finishes, leaves or studies on, by the mean of two classifiers.
 
@@ -80,9 +87,9 @@ def student_outcome_model(spark: SparkSession, data_dir: str, out_dir: str | Non
     records = csv_files.read_typed(lines, schema).drop("line_text", "absent")
     fold = modulo_fold(parse_digits("id", data_type="decimal(38, 0)"), 5)
     records = pin(records.withColumns({"fold": fold, "outcome": label_position("Target", OUTCOMES)}))
-    records = spread(records.where("problem IS NULL"))
-    labelled = records.where("startswith(file_name, 'train_') AND fold IS NOT NULL AND outcome IS NOT NULL")
-    test = records.where("startswith(file_name, 'test_')")
+    sound = records.where("problem IS NULL")
+    labelled = pin(sound.where("startswith(file_name, 'train_') AND fold IS NOT NULL AND outcome IS NOT NULL"))
+    test = sound.where("startswith(file_name, 'test_')")
 
     learners = {
         "logistic": Logistic(inputs=inputs, label="outcome", classes=len(OUTCOMES), penalty=10.0),

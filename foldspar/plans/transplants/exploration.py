@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldspar.plans import job
 from foldspar.operators import association, profile
 from foldspar.plans.transplants import CATEGORIES, CONDITIONS, EVENT, MEASURES, TIME, read_patients
 from foldspar.sources.tables import train_rows
@@ -12,23 +13,27 @@ def _train_in_lower_case(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_rows(read_patients(spark, data_dir)).withColumns({n: F.lower(n) for n in [*CATEGORIES, *CONDITIONS]})
 
 
+@job
 def null_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which patient columns are missing together, how often, and the event rate of those patients."""
     patients = train_rows(read_patients(spark, data_dir))
     return profile.null_patterns(patients, [*CATEGORIES, *CONDITIONS, *MEASURES], {"event_rate": F.avg(EVENT)})
 
 
+@job
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson and Spearman correlations among the numeric columns and the survival time."""
     return association.correlations(train_rows(read_patients(spark, data_dir)), [*MEASURES, TIME])
 
 
+@job
 def chi_square_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Independence tests among the categories, the event and whether the tissue match is missing."""
     patients = _train_in_lower_case(spark, data_dir).withColumn("hla_missing", F.isnull("hla_match"))
     return association.chi_square_tests(patients, [*CATEGORIES, *CONDITIONS, EVENT, "hla_missing"])
 
 
+@job
 def kruskal_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank tests of whether ages, scores and survival time differ between the values of each category."""
     measures = ["age_at_hct", "donor_age", "comorbidity_score", "karnofsky_score", TIME]

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foldspar.plans import job
 from foldspar.operators import survival
 from foldspar.operators.categories import MergeRare, UnseenToFirst
 from foldspar.operators.imputers import Impute
@@ -36,6 +37,7 @@ PREPARATION = Chain(
 )
 
 
+@job
 def transplant_prepare(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Code, flag and fill every patient's record, and conform its categories to those of the train rows."""
     patients = read_patients(spark, data_dir)
@@ -45,12 +47,14 @@ def transplant_prepare(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
+@job
 def survival_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the survival curves at each patient's time, so that a plain regressor can learn censored outcomes."""
     patients = train_rows(read_patients(spark, data_dir), TIME, EVENT)
     return survival.with_survival_targets(patients, TIME, EVENT).select("id", "at_risk", "survival", "neg_hazard")
 
 
+@job
 def horizon_training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each patient for an event before four horizons, leaving out those censored too early to tell."""
     patients = train_rows(read_patients(spark, data_dir), TIME, EVENT)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldspar.plans import job
 from foldspar.functions.numeric import weighted_sum
 from foldspar.functions.text import ternary
 from foldspar.models.experiment import Experiment, per_fold
@@ -46,6 +47,7 @@ def _concordance_per_fold(predictions: DataFrame) -> DataFrame:
     return groups.groupBy("fold", "target").agg(survival.equity_score().alias("score"))
 
 
+@job
 def transplant_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Regress on Kaplan-Meier survival and on the negated Nelson-Aalen hazard, and average the two ranks.
 
@@ -65,6 +67,7 @@ def transplant_risk_model(spark: SparkSession, data_dir: str, out_dir: str | Non
     return risks
 
 
+@job
 def transplant_horizon_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Classify events before four horizons, and weigh the four probabilities into one risk.
 

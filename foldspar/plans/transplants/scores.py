@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foldspar.plans import job
 from foldspar.operators import survival
 from foldspar.operators.blending import blend_ranks
 from foldspar.operators.joins import with_group_stats
@@ -16,6 +17,7 @@ def _risks_with_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_runs(spark, data_dir, "transplants").join(read_patients(spark, data_dir), "id")
 
 
+@job
 def stratified_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's concordance in each race group, and a score that penalises differences between groups."""
     risks = _risks_with_outcomes(spark, data_dir).dropna(subset=STRATUM)
@@ -23,11 +25,13 @@ def stratified_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_group_stats(groups, ["model_name"], {"model_score": survival.equity_score()})
 
 
+@job
 def pairwise_ranking_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's margin ranking loss over all comparable pairs of patients."""
     return survival.margin_ranking_loss(_risks_with_outcomes(spark, data_dir), TIME, EVENT, "prediction", ["model_name"])
 
 
+@job
 def risk_rank_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blend three risk models by their ranks, since only the order of risks counts and their scales differ."""
     risks = pin(latest_side_by_side(spark, data_dir, "transplants", list(BLEND_WEIGHTS)).dropna())

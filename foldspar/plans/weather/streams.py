@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldspar.plans import job
 from foldspar.sources.workspace import Workspace
 from foldspar.streaming.upsert import FILES_PER_BATCH, arriving_files
 from foldspar.streaming.windows import maintain_day_windows
@@ -18,6 +19,7 @@ MEANS = {"mean_temperature": "temperature", "mean_humidity": "humidity", "mean_c
 LATE = "datediff(date(received_at), date'2015-01-01') - day_no >= 2"
 
 
+@job
 def follow_station_windows(
     spark: SparkSession, inbox: str, out_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:

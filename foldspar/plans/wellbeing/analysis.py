@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldspar.plans import job
 from foldspar.functions.numeric import add_all, all_known, round_even
 from foldspar.functions.statistics import accuracy
 from foldspar.models.inputs import Inputs
@@ -35,27 +36,32 @@ def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.where(all_known("prediction", LABEL))
 
 
+@job
 def category_purity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate each category by the accuracy of predicting the commonest outcome of each of its values."""
     return association.purity(train_rows(read_answers(spark, data_dir)), CATEGORIES, LABEL)
 
 
+@job
 def threshold_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every age cut from 20 to 40, to find where a single flag separates the outcome best."""
     return association.scan_thresholds(train_rows(read_answers(spark, data_dir)), "age", LABEL, range(20, 41))
 
 
+@job
 def binary_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts, accuracy, Matthews correlation, log loss and AUC of each stored classifier."""
     return metrics.binary_report(_predictions(spark, data_dir), "prediction", LABEL, ["model_name"])
 
 
+@job
 def prefix_ensemble_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The AUC of averaging the best one, two and more stored classifiers, to see where adding stops helping."""
     predictions = _predictions(spark, data_dir)
     return growing_ensemble(predictions, "id", "model_name", model_names(spark, data_dir, TABLE), LABEL)
 
 
+@job
 def error_feature_tests(spark: SparkSession, data_dir: str, *, model: str = "boost") -> DataFrame:
     """Test which numeric answers set a classifier's false positives and false negatives apart."""
     errors = {"fp": F.expr(f"prediction > 0.5 AND {LABEL} = 0"), "fn": F.expr(f"prediction < 0.5 AND {LABEL} = 1")}
@@ -64,6 +70,7 @@ def error_feature_tests(spark: SparkSession, data_dir: str, *, model: str = "boo
     return association.mann_whitney_tests(rows, errors, features).withColumnRenamed("flag", "error_kind")
 
 
+@job
 def uncertain_band_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show in which professions the mean of the stored classifiers stays between 0.4 and 0.6."""
     profession = F.coalesce("profession", F.lit("Unknown")).alias("profession")
@@ -72,6 +79,7 @@ def uncertain_band_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.uncertainty_profile(ensemble, "probability", LABEL, "profession")
 
 
+@job
 def depression_stack_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cross-validate a logistic blend of four stored classifiers, beside their plain mean for comparison."""
     workspace = Workspace(spark, out_dir)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldspar.plans import job
 from foldspar.functions.numeric import bin_index
 from foldspar.functions.text import numbers_in
 from foldspar.functions.vectors import vector_sum
@@ -66,6 +67,7 @@ SUBGROUP_IMPUTER = Parallel(
 )
 
 
+@job
 def repair_categories(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reduce four free-text answers to their common values, counted over train and test together.
 
@@ -79,6 +81,7 @@ def repair_categories(spark: SparkSession, data_dir: str, out_dir: str | None =
     return repaired.select("id", *columns)
 
 
+@job
 def repair_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide who is a student by the questions that they skipped, and make the profession agree."""
     answers = read_answers(spark, data_dir)
@@ -89,6 +92,7 @@ def repair_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.selectExpr("id", "log_odds", "log_odds >= 0 AS is_student", profession)
 
 
+@job
 def impute_answers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fill open questions from respondents of the same kind who answered the related one alike.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldspar.plans import job
 from foldspar.functions import polynomial
 from foldspar.functions.numeric import all_of, clip, round_even
 from foldspar.operators import aggregates, selection
@@ -44,6 +45,7 @@ STEPS = [
 RETIRED_STEPS = ["heat"]
 
 
+@job
 def feature_registry_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the stored registry up to date, run it, and return the catalog of its columns.
 
@@ -62,21 +64,23 @@ def feature_registry_run(spark: SparkSession, data_dir: str, out_dir: str | None
     return workspace.write("catalog", stored.catalog(features)).drop("source_step", "expression")
 
 
+@job
 def polynomial_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """353 products, ratios and roots of the six inputs, as one array per family; their names are stored."""
     names = [(family, at, *term) for family, terms in FAMILIES.items() for at, term in enumerate(terms.items())]
     listing = small_table(spark, names, "family string, position int, feature string, expression string")
     Workspace(spark, out_dir).write("feature_names", listing)
-    arrays = [polynomial.term_array(terms).alias(family) for family, terms in FAMILIES.items()]
-    return read_workouts(spark, data_dir).select("id", *arrays)
+    return read_workouts(spark, data_dir).select("id", *polynomial.term_arrays(FAMILIES))
 
 
+@job
 def duplicate_input_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of train sessions with identical inputs keep those with the fewest calories; the rest is noise."""
     kept = aggregates.keep_group_minimum(train_rows(read_workouts(spark, data_dir), "calories"), ["sex", *INPUTS], "calories")
     return kept.select("id", "calories", "group_size", "dropped")
 
 
+@job
 def rolling_outlier_clip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pull in calories that lie far from those of the 300 sessions nearest in duration times heart rate."""
     sessions = from_source(measured_workouts(spark, data_dir), "train", "org")
@@ -86,6 +90,7 @@ def rolling_outlier_clip(spark: SparkSession, data_dir: str) -> DataFrame:
     return banded.select("id", "lower_bound", "upper_bound", "clipped", calories)
 
 
+@job
 def group_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardise the log target by duration, then also age, then also sex, to see what those leave open."""
     sessions = train_rows(measured_workouts(spark, data_dir)).withColumn("age", clip("age", 0.0, 65.0))
@@ -93,6 +98,7 @@ def group_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.group_zscores(sessions, LOG_TARGET, groupings).select("id", *groupings)
 
 
+@job
 def stepwise_selection(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Choose among inputs, logarithms and products by a floating search on a held-out fifth; one row per move."""
     candidates = PAIRWISE | polynomial.logs(INPUTS)
@@ -104,12 +110,14 @@ def stepwise_selection(spark: SparkSession, data_dir: str, out_dir: str | None =
     return small_table(spark, records, "step int, action string, feature string, rmse double")
 
 
+@job
 def collinearity_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thin out the inputs and their products until none is 99 percent explained by the others."""
     rows = train_rows(read_workouts(spark, data_dir), *INPUTS).select(*polynomial.term_columns(PAIRWISE))
     return selection.eliminate_collinear(rows, list(PAIRWISE), max_r2=0.99)
 
 
+@job
 def coefficient_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark the eight standardised inputs or products whose weights change most from fold to fold."""
     sessions = train_rows(measured_workouts(spark, data_dir), *INPUTS)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldspar.plans import job
 from foldspar.functions import polynomial
 from foldspar.functions.numeric import bin_index
 from foldspar.functions.statistics import rmse
@@ -11,6 +12,7 @@ from foldspar.models.experiment import Experiment, per_fold
 from foldspar.models.inputs import Inputs
 from foldspar.models.learners import LeastSquares
 from foldspar.models.mllib import MllibLearner
+from foldspar.models.stumps import BoostedStumps
 from foldspar.models.validation import Model
 from foldspar.operators.ranks import exact_quantiles
 from foldspar.operators.splits import modulo_fold, with_stratified_folds
@@ -35,11 +37,11 @@ CALORIE_MODEL = Model(
     derive={**_LOGS, "gaps": "concat(nvl2(ln(duration), '', 'duration'), nvl2(ln(heart_rate), '', 'pulse'))"},
 )
 
-BOOSTED_TREES = MllibLearner(
-    inputs=PLAIN_INPUTS, label=LOG_TARGET, estimator="GBTRegressor", params={"maxIter": 100, "maxDepth": 3, "maxBins": 64}
-)
+# On the log scale the inputs act nearly additively, which is what trees with one split can learn.
+BOOSTED_TREES = BoostedStumps(inputs=PLAIN_INPUTS, label=LOG_TARGET, trees=100)
 
 
+@job
 def calorie_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cross-validate ``CALORIE_MODEL`` on folds stratified by duration decile; test rows get the folds' mean."""
     workspace, labelled = Workspace(spark, out_dir), train_rows(measured_workouts(spark, data_dir))
@@ -58,18 +60,26 @@ def calorie_model(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return every.select("id", "stratum", "fold", "log_prediction", calories)
 
 
-def boosting_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training and validation error of boosted trees after each of 100 trees, and the best place to stop."""
+@job
+def boosting_learning_curve(spark: SparkSession, data_dir: str, *, depth: int = 1) -> DataFrame:
+    """Training and validation error of boosted trees after each of 100 trees, and the best place to stop.
+
+    Trees of depth 1 are all grown from one pass. Deeper ones are left to MLlib, at a pass per level.
+    """
+    settings = {"maxIter": BOOSTED_TREES.trees, "maxDepth": depth}
+    deeper = MllibLearner(inputs=PLAIN_INPUTS, label=LOG_TARGET, estimator="GBTRegressor", params=settings)
     rows = train_rows(measured_workouts(spark, data_dir)).withColumn("fold", modulo_fold("id", 5))
-    return learning_curve(BOOSTED_TREES, rows)
+    return learning_curve(BOOSTED_TREES if depth == 1 else deeper, rows)
 
 
+@job
 def adversarial_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try to tell train rows from test rows and from org rows; an AUC near 0.5 means that they are alike."""
     report = detect_shift(read_workouts(spark, data_dir), PLAIN_INPUTS, "src", "train", modulo_fold("id", 5) < 3)
     return report.withColumnRenamed("src", "other_src")
 
 
+@job
 def noisy_row_detection(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flag sessions whose large error has a direction that their inputs do not explain, and store the rest."""
     workspace = Workspace(spark, out_dir)

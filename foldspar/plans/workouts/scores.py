@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from foldspar.plans import job
 from foldspar.functions.numeric import all_known
 from foldspar.functions.statistics import mape, r_squared, rmse
 from foldspar.operators import metrics
@@ -23,6 +24,7 @@ def _out_of_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     return pin(predictions.join(measured_workouts(spark, data_dir).select("id", "calories", LOG_TARGET), "id"))
 
 
+@job
 def experiment_store_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Offer all stored runs to an experiment store, and list the run that it keeps of each model."""
     store = ExperimentStore(Workspace(spark, out_dir))
@@ -30,6 +32,7 @@ def experiment_store_merge(spark: SparkSession, data_dir: str, out_dir: str | No
     return store.summary()
 
 
+@job
 def regression_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every run per fold, also without the outer percent of residuals, with the spread over its folds."""
     scored, fold = _out_of_fold(spark, data_dir), ["model_name", "run_no", "fold"]
@@ -46,6 +49,7 @@ def regression_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def residual_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the sexes, age decades and five-minute durations by how far the mean of all models errs on them."""
     ensemble = latest_runs(spark, data_dir, TABLE).groupBy("id").agg(F.avg("prediction").alias("prediction"))
@@ -54,6 +58,7 @@ def residual_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.residuals_by(scored.withColumn("residual", F.col(LOG_TARGET) - F.col("prediction")), "residual", groupings)
 
 
+@job
 def stack_submission(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Weigh four models by least squares on their out-of-fold predictions, and apply that to the test rows."""
     workspace = Workspace(spark, out_dir)

@@ -18,6 +18,9 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM does not compile longer methods, and wide feature tables easily generate them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

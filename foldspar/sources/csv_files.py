@@ -16,7 +16,7 @@ from pyspark.sql.types import DataType, DoubleType, FloatType, StructType
 from foldspar.functions.numeric import quoted
 from foldspar.functions.text import DECIMAL, INTEGER, clean_name, code_labels, parse_digits, recode, strip
 from foldspar.operators.joins import lookup
-from foldspar.operators.materialize import collect_bounded, pin
+from foldspar.operators.materialize import collect_bounded, pin, spread
 from foldspar.operators.ordering import Ordering
 from foldspar.operators.profile import narrowest_type
 from foldspar.session import run_concurrently
@@ -70,7 +70,7 @@ def parse_records(lines: DataFrame, from_header: Callable[[Column], Column]) ->
     headers = firsts.withColumn("_names", _fields(text, F.col("_semicolons"))).select(
         "file_name", "_semicolons", F.array_size("_names").alias("_width"), from_header(F.col("_names")).alias("header")
     )
-    records = lookup(lines.where("line_no > 1"), headers, ["file_name"])
+    records = lookup(spread(lines.where("line_no > 1")), headers, ["file_name"])
     problem = (
         F.when(F.isnull("_width"), "file has no header")
         .when(F.trim(text) == "", "blank line")
@@ -149,15 +149,15 @@ def read_typed(lines: DataFrame, schema: StructType) -> DataFrame:
     """
     wanted = F.lit([name.lower() for name in schema.names]).cast("array<string>")
 
-    def positions(names: Column) -> Column:
+    def layout(names: Column) -> Column:
         cleaned = F.transform(names, lambda name: F.lower(clean_name(name)))
-        return F.transform(wanted, lambda name: F.array_position(cleaned, name).cast("int") - 1)
+        positions = F.transform(wanted, lambda name: F.array_position(cleaned, name).cast("int") - 1)
+        return F.struct(positions.alias("positions"), F.array_except(wanted, cleaned).alias("absent"))
 
-    texts = {f"_text{at}": F.expr(f"nullif(get(fields, header[{at}]), '')") for at in range(len(schema))}
-    records = parse_records(lines, positions).withColumns(texts)
-    absent = F.filter(wanted, lambda _, at: F.col("header")[at] < 0)
+    texts = {f"_text{at}": F.expr(f"nullif(get(fields, header.positions[{at}]), '')") for at in range(len(schema))}
+    records = parse_records(lines, layout).withColumns(texts)
     values = [_typed(F.col(text), field.dataType).alias(field.name) for text, field in zip(texts, schema, strict=True)]
-    typed = records.select("file_name", "line_no", "line_text", "problem", absent.alias("absent"), *values, *texts)
+    typed = records.select("file_name", "line_no", "line_text", "problem", "header.absent", *values, *texts)
     misfits = [
         F.when(F.isnotnull(text) & F.isnull(quoted(field.name)), f"{field.name} is no {field.dataType.simpleString()}")
         for text, field in zip(texts, schema, strict=True)
