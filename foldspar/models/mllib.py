@@ -101,7 +101,9 @@ class MllibLearner(Learner):
             settings["validationIndicatorCol"] = "_validate"
         if self.layers:
             settings["layers"] = [width, *self.layers]
-        return estimator.setParams(**{**settings, **self.params})
+        for name, value in {**settings, **self.params}.items():
+            estimator.set(estimator.getParam(name), value)
+        return estimator
 
     def _result(self, model: SparkModel) -> Column:
         if not self.classifies:

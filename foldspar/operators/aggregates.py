@@ -118,10 +118,14 @@ def crosstab(
     )
 
 
-def pivot_shares(rows: DataFrame, index: Sequence[str], across: str, value: Column) -> DataFrame:
-    """A wide table of the aggregate ``value``, each row divided by its total. ``across`` must have few values."""
-    headings = distinct_values(rows, across)
-    wide = rows.groupBy(*index).pivot(across, headings).agg(value)
+def pivot_shares(
+    rows: DataFrame, index: Sequence[str], across: str, value: Column, headings: Sequence | None = None
+) -> DataFrame:
+    """A wide table of the aggregate ``value``, each row divided by its total.
+
+    The ``headings`` default to the values of ``across``, of which there must be few.
+    """
+    wide = rows.groupBy(*index).pivot(across, list(headings or distinct_values(rows, across))).agg(value)
     cells = {name: F.coalesce(quoted(name), F.lit(0)) for name in wide.columns[len(index) :]}
     total = add_all([F.lit(0), *cells.values()])
     return wide.select(*index, *[F.try_divide(cell, total).alias(name) for name, cell in cells.items()])

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldspar.functions.numeric import bin_index, constant
+from foldspar.functions.numeric import bin_index
 from foldspar.operators.aggregates import melt
 from foldspar.operators.joins import lookup
 from foldspar.operators.materialize import pin, small_table
@@ -36,7 +36,7 @@ class Cut(ColumnStage):
     def apply(self, rows: DataFrame, state: State, by: list[str]) -> DataFrame:
         bins = {out: bin_index(name, self.edges, self.closed) for out, name in self.outputs.items()}
         if self.labels is not None:
-            bins = {out: F.lit(list(self.labels))[number] for out, number in bins.items()}
+            bins = {out: F.get(F.lit(list(self.labels)), number) for out, number in bins.items()}
         return rows.withColumns(bins)
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from foldspar.functions.numeric import clip
@@ -54,34 +54,36 @@ def interpolate(rows: DataFrame, ordering: Ordering, value: str, output: str, po
 def with_rolling_moments(rows: DataFrame, ordering: Ordering, value: str, before: int, after: int) -> DataFrame:
     """Add ``window_n``, ``window_mean`` and the sample ``window_std`` of the non-null values around each row.
 
-    The window is the row with ``before`` rows before it and ``after`` rows after it, fewer at the ends.
+    The window is the row with ``before`` rows before it and ``after`` rows after it, fewer at the ends;
+    an ``after`` of -1 ends it just before the row. Filter on ``window_n`` to require a least number of values.
     It is the difference of two running sums, so a wide window costs no more than a narrow one.
     """
-    sums = {"_n": "bigint(_x IS NOT NULL)", "_sum": "_x", "_squares": "_x * _x"}
 
     def roll(block: DataFrame, window: WindowSpec) -> DataFrame:
         def upto(last_row: int) -> WindowSpec:
             return window.rowsBetween(Window.unboundedPreceding, last_row)
 
-        # Centring keeps the running sums small. Counting changes tells a constant window from rounding noise.
-        centre = F.avg(value).over(upto(Window.unboundedFollowing))
-        changed = ~F.col(value).eqNullSafe(F.lag(value).over(window))
-        marked = block.withColumns({"_centre": centre, "_x": F.col(value) - centre, "_changed": changed})
-        terms = {name: F.expr(f"sum({term})") for name, term in sums.items()}
-        rolled = {name: t.over(upto(after)) - F.coalesce(t.over(upto(-before - 1)), F.lit(0)) for name, t in terms.items()}
-        changes = F.count_if("_changed")
-        varied = changes.over(upto(after)) > F.greatest(changes.over(upto(-before)), F.lit(1))
-        return marked.withColumns({**rolled, "_varied": varied})
-
-    variance = "try_divide(greatest(_squares - try_divide(_sum * _sum, _n), 0), _n - 1)"
-    rolled = ordering.slide(rows, roll, before, after).withColumns(
+        def in_window(total: Column) -> Column:
+            return total.over(upto(after)) - F.coalesce(total.over(upto(-before - 1)), F.lit(0))
+
+        # Centring keeps the running sums small. Where the last run of equal values began tells a
+        # constant window from the rounding noise that they still leave.
+        centre, seen = F.avg(value).over(upto(Window.unboundedFollowing)), F.count(value)
+        changed = F.col(value) != F.last(value, ignorenulls=True).over(upto(-1))
+        marked = block.withColumns({"_centre": centre, "_run": F.when(changed, seen.over(upto(-1)))})
+        x = F.col(value) - F.col("_centre")
+        varied = F.max("_run").over(upto(after)) > seen.over(upto(-before - 1))
+        sums = {"window_n": in_window(seen), "_sum": in_window(F.sum(x)), "_squares": in_window(F.sum(x * x))}
+        return marked.withColumns({**sums, "_varied": varied})
+
+    variance = "try_divide(greatest(_squares - try_divide(_sum * _sum, window_n), 0), window_n - 1)"
+    rolled = ordering.slide(rows, roll, before, max(after, 0)).withColumns(
         {
-            "window_n": F.col("_n"),
-            "window_mean": F.expr("_centre + try_divide(_sum, _n)"),
-            "window_std": F.expr(f"CASE WHEN _n < 2 THEN null WHEN _varied THEN sqrt({variance}) ELSE 0 END"),
+            "window_mean": F.expr("_centre + try_divide(_sum, window_n)"),
+            "window_std": F.expr(f"CASE WHEN window_n < 2 THEN null WHEN _varied THEN sqrt({variance}) ELSE 0 END"),
         }
     )
-    return rolled.drop("_centre", "_x", "_changed", "_varied", *sums)
+    return rolled.drop("_centre", "_run", "_sum", "_squares", "_varied")
 
 
 def with_neighbor_mean(rows: DataFrame, ordering: Ordering, value: str, before: int, after: int) -> DataFrame:

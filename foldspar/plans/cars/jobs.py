@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldspar.plans import job
 from foldspar.functions.statistics import rmse, rmsle
 from foldspar.functions.text import parse_digits
 from foldspar.models.experiment import Experiment, per_fold
@@ -11,7 +10,7 @@ from foldspar.models.imputation import ChainedImpute
 from foldspar.models.inputs import Inputs
 from foldspar.models.learners import LeastSquares
 from foldspar.models.validation import Model
-from foldspar.operators.aggregates import keep_most_frequent, melt
+from foldspar.operators.aggregates import describe_groups, keep_most_frequent, melt, value_counts
 from foldspar.operators.association import class_moments, one_way_anova
 from foldspar.operators.categories import PrefixGroups, UsualParent
 from foldspar.operators.decomposition import OneHotSvd
@@ -20,6 +19,7 @@ from foldspar.operators.materialize import pin, spread
 from foldspar.operators.splits import modulo_fold
 from foldspar.operators.stages import Chain
 from foldspar.operators.target_encoding import Smoothed, TargetEncoder
+from foldspar.plans import job
 from foldspar.plans.cars.parsing import parse_listings
 from foldspar.sources.saved import load_or_build
 from foldspar.sources.tables import from_source, read_table, train_rows
@@ -139,3 +139,13 @@ def car_price_model(spark: SparkSession, data_dir: str, out_dir: str | None = No
     workspace.write("importances", PRICE_MODEL.learner.importances(spark, outcome.predictor.learned))
     workspace.write_csv("submission", outcome.test_predictions.select("id", "prediction"))
     return outcome.predictions.select("id", "fold", "price_value", "prediction")
+
+
+@job
+def top_brand_prices(spark: SparkSession, data_dir: str, *, brands: int = 10) -> DataFrame:
+    """The price quartiles of the brands with the most train adverts, and each one's share of all of them."""
+    listings = read_listings(spark, data_dir).withColumn("price", parse_digits("price"))
+    priced = train_rows(listings, "brand", "price")
+    described = describe_groups(keep_most_frequent(priced, ["brand"], brands), "price", ["brand"])
+    shares = lookup(described, value_counts(priced, ["brand"]).drop("n"), ["brand"])
+    return shares.select("brand", "n", "share", "q25", "median", "q75").orderBy(F.desc("n"), "brand")

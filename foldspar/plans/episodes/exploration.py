@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foldspar.plans import job
 from foldspar.functions.statistics import rmse
 from foldspar.operators import profile
 from foldspar.operators.aggregates import describe_groups
+from foldspar.operators.association import correlations
 from foldspar.operators.binning import QuantileBins
 from foldspar.operators.encoding_search import key_sets
 from foldspar.operators.joins import with_group_stats
@@ -15,6 +15,7 @@ from foldspar.operators.moments import group_least_squares
 from foldspar.operators.ordering import Ordering, group_sum, running_sum
 from foldspar.operators.ranks import approximate_quantiles
 from foldspar.operators.series import with_neighbor_mean
+from foldspar.plans import job
 from foldspar.plans.episodes import CATEGORIES, INPUTS, NUMERIC, TARGET, read_episodes
 from foldspar.sources.tables import train_rows
 from foldspar.sources.workspace import Workspace
@@ -95,3 +96,16 @@ def approx_quantile_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ["length_minutes", "host_popularity", "guest_popularity", TARGET]
     found = approximate_quantiles(train_rows(read_episodes(spark, data_dir)), columns, [p / 100 for p in range(1, 100)])
     return found.select("*", F.posexplode("quantiles")).selectExpr("column_name", "pos + 1 AS pct", "n", "col AS edge")
+
+
+@job
+def episode_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, distinct values and range of every column, with the narrowest type that the table could use."""
+    return profile.type_profile(read_episodes(spark, data_dir)).drop("description")
+
+
+@job
+def correlations_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate length, host popularity and listening time within each genre, to see whether genres differ."""
+    columns = ["length_minutes", "host_popularity", TARGET]
+    return correlations(train_rows(read_episodes(spark, data_dir), "genre"), columns, by=["genre"]).where("n > 0")

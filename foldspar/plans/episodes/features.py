@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldspar.plans import job
 from foldspar.functions.numeric import rescale, round_even
+from foldspar.functions.statistics import rmse
 from foldspar.operators import splits
+from foldspar.operators.aggregates import melt
 from foldspar.operators.binning import KMeansBins
 from foldspar.operators.categories import NearestFrequent
-from foldspar.operators.imputers import ConfidentModeImpute, Impute
+from foldspar.operators.imputers import ConditionalImpute, ConfidentModeImpute, Impute
 from foldspar.operators.projections import Derive, MissingFlags
-from foldspar.operators.stages import Chain
+from foldspar.operators.stages import Chain, Parallel
+from foldspar.plans import job
 from foldspar.plans.episodes import REPAIRED, read_episodes
 from foldspar.sources.saved import load_or_build
 from foldspar.sources.tables import from_source, train_rows
@@ -94,3 +96,28 @@ def validation_splits(
         "stratified_fold",
         splits.holdout_flags(["id"], repeats, holdout_fraction, seed).alias("held_out"),
     )
+
+
+@job
+def imputer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hide every fifth known length, and measure how many of them each imputer fills and how closely."""
+    known = train_rows(read_episodes(spark, data_dir), "length_minutes")
+    imputers = {
+        "mean": Impute(["mean"], "mean"),
+        "median": Impute(["median"], "median"),
+        "podcast_mean": ConditionalImpute({"podcast_mean": ["podcast_name"]}, "mean"),
+        "host_mode": ConfidentModeImpute("host_mode", {"host": ("host_popularity", 100)}, min_share=0.3),
+    }
+    hidden = splits.modulo_fold("id", 5) == 0
+    fitted = Parallel(list(imputers.values())).fit(known.where(~hidden).withColumns(dict.fromkeys(imputers, F.col("length_minutes"))))
+    filled = fitted.transform(known.where(hidden).withColumns(dict.fromkeys(imputers, F.lit(None).cast("double"))))
+    return melt(filled, list(imputers), ["length_minutes"], "imputer").groupBy("imputer").agg(
+        F.count("*").alias("hidden"), F.count("value").alias("filled"), rmse("length_minutes", "value").alias("rmse")
+    )
+
+
+@job
+def exploration_sample(spark: SparkSession, data_dir: str, *, fraction: float = 0.1) -> DataFrame:
+    """Flag exactly this fraction of each genre's train rows, for analyses too slow to try on all of them."""
+    rows = train_rows(read_episodes(spark, data_dir)).select("id", "genre")
+    return splits.with_exact_sample(rows, ["id"], fraction, strata=["genre"])

@@ -1,20 +1,27 @@
 """Forecasts of every series, and their backtests."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldspar.plans import job
+from foldspar.functions.numeric import expit, logit
 from foldspar.functions.statistics import mape, r_squared
+from foldspar.functions.vectors import vector_dot
 from foldspar.models.experiment import Experiment, per_fold
 from foldspar.models.inputs import Inputs
 from foldspar.models.learners import LeastSquares
 from foldspar.models.validation import Model
 from foldspar.operators.encoders import GroupStatistic
-from foldspar.operators.materialize import distinct_values, spread
+from foldspar.operators.joins import lookup
+from foldspar.operators.materialize import distinct_values, pin, spread
+from foldspar.operators.moments import group_least_squares
 from foldspar.operators.projections import Derive
 from foldspar.operators.seasonal import RecurringShare, SeasonalTotal, with_share
+from foldspar.operators.splits import cutoff_fold
 from foldspar.operators.stages import Parallel
-from foldspar.plans.stickers.panel import DATE, ORIGIN, SERIES, UNITS, enrich, read_sales
+from foldspar.plans import job
+from foldspar.plans.stickers.panel import DATE, ORIGIN, SERIES, UNITS, calendar_of, enrich, read_sales
 from foldspar.sources.saved import load_or_build
 from foldspar.sources.tables import from_source, read_table, train_rows
 from foldspar.sources.workspace import Workspace
@@ -74,3 +81,21 @@ def sticker_demand_model(spark: SparkSession, data_dir: str, out_dir: str | None
     outcome = experiment.run(workspace, enrich(spread(labelled), countries), enrich(from_source(sales, "test"), countries))
     workspace.write_csv("submission", outcome.test_predictions.select("id", "prediction"))
     return outcome.predictions.select("id", "fold", "level", "prediction")
+
+
+@job
+def sticker_product_share_model(spark: SparkSession, data_dir: str, *, cutoff: str = "2015-01-01") -> DataFrame:
+    """Fit each product's daily share by waves on the logit scale before a date, and score it from that date on.
+
+    The logit keeps every forecast share between 0 and 1.
+    """
+    sales = train_rows(read_sales(spark, data_dir)).where(F.col(UNITS) > 0)
+    daily = pin(sales.groupBy(DATE, "product").agg(F.sum(UNITS).alias(UNITS)))
+    shares = lookup(with_share(daily, UNITS, [DATE]), calendar_of(daily), [DATE]).withColumn("log_odds", logit("share"))
+    held_out = cutoff_fold(DATE, date.fromisoformat(cutoff)).isNotNull()
+    fits = group_least_squares(shares.where(~held_out), _SLOW_WAVES, "log_odds", ["product"]).drop("n")
+    estimate = expit(F.col("intercept") + vector_dot("weights", F.array(*_SLOW_WAVES)))
+    scored = lookup(shares.where(held_out), fits, ["product"]).withColumn("estimate", estimate)
+    return scored.groupBy("product").agg(
+        F.count("estimate").alias("n"), mape("share", "estimate").alias("mape"), r_squared("share", "estimate").alias("r2")
+    )

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
-from foldspar.plans import job
 from foldspar.functions.statistics import accuracy
 from foldspar.functions.text import parse_digits
 from foldspar.functions.vectors import argmax, label_position, mean_vector, top_labels
@@ -17,6 +16,7 @@ from foldspar.models.learners import GaussianClassifier, Logistic
 from foldspar.models.validation import Model
 from foldspar.operators.materialize import pin
 from foldspar.operators.splits import modulo_fold
+from foldspar.plans import job
 from foldspar.session import map_concurrently
 from foldspar.sources import csv_files
 from foldspar.sources.tables import read_table
@@ -35,7 +35,7 @@ CODED_COLUMNS = ["Marital_status", "Application_mode", "Course", "Daytime_attend
 
 @job
 def profile_folder(
-    spark: SparkSession, paths: str | Sequence[str], out_dir: str | None = None, types: Mapping[str, str] | None = None
+    spark: SparkSession, paths: str | Sequence[str], out_dir: str | None = None, *, types: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Profile a folder or list of CSV files and store the narrowest type of each column; ``types`` override."""
     return csv_files.fit_schema(csv_files.read_lines(spark, paths), Workspace(spark, out_dir), types)

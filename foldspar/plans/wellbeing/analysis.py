@@ -3,23 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldspar.plans import job
 from foldspar.functions.numeric import add_all, all_known, round_even
 from foldspar.functions.statistics import accuracy
+from foldspar.models.experiment import Experiment
 from foldspar.models.inputs import Inputs
 from foldspar.models.learners import Logistic
+from foldspar.models.mllib import MllibLearner
 from foldspar.models.validation import Model
 from foldspar.operators import association, metrics
+from foldspar.operators.aggregates import melt
+from foldspar.operators.binning import QuantileBins
 from foldspar.operators.blending import BLEND_DECIMALS, growing_ensemble
 from foldspar.operators.encoders import GroupStatistic
 from foldspar.operators.materialize import pin
-from foldspar.operators.splits import modulo_fold
+from foldspar.operators.splits import modulo_fold, with_stratified_folds
+from foldspar.operators.target_encoding import TargetEncoder
+from foldspar.plans import job
 from foldspar.plans.wellbeing import LABEL, TABLE, read_answers
 from foldspar.sources.predictions import latest_runs, latest_side_by_side, model_names
-from foldspar.sources.tables import train_rows
+from foldspar.sources.tables import from_source, train_rows
 from foldspar.sources.workspace import Workspace
 
 CATEGORIES = ["gender", "city", "occupation", "profession", "sleep_duration", "dietary_habits", "family_history"]
+NUMERIC = ["age", "cgpa", "work_hours", "financial_stress", "academic_pressure", "work_pressure"]
 STACKED = ["boost", "forest", "net", "ridge"]
 
 # A penalty of 0.2 on both classes' weights is 0.1 on the log odds: ten times the loss against half their squares.
@@ -29,6 +35,20 @@ META_MODEL = Model(
     finish={"probability": "if(both_classes, prediction[1], null)"},
 )
 
+NETWORK_FOLDS = 3
+_RATES = {"city_rate": ["city"], "profession_rate": ["profession"]}
+NETWORK = Model(
+    MllibLearner(
+        inputs=Inputs([*NUMERIC, *_RATES], [name for name in CATEGORIES if [name] not in _RATES.values()], max_categories=4),
+        label=LABEL,
+        estimator="MultilayerPerceptronClassifier",
+        layers=[8, 2],
+        params={"maxIter": 20},
+    ),
+    encoders=[TargetEncoder(_RATES, LABEL, folds=NETWORK_FOLDS)],
+    finish={"probability": "prediction[1]"},
+)
+
 
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's latest non-null probabilities beside the labelled answers."""
@@ -65,9 +85,8 @@ def prefix_ensemble_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_feature_tests(spark: SparkSession, data_dir: str, *, model: str = "boost") -> DataFrame:
     """Test which numeric answers set a classifier's false positives and false negatives apart."""
     errors = {"fp": F.expr(f"prediction > 0.5 AND {LABEL} = 0"), "fn": F.expr(f"prediction < 0.5 AND {LABEL} = 1")}
-    features = ["age", "cgpa", "work_hours", "financial_stress", "academic_pressure", "work_pressure"]
     rows = _predictions(spark, data_dir).where(F.col("model_name") == model)
-    return association.mann_whitney_tests(rows, errors, features).withColumnRenamed("flag", "error_kind")
+    return association.mann_whitney_tests(rows, errors, NUMERIC).withColumnRenamed("flag", "error_kind")
 
 
 @job
@@ -94,3 +113,36 @@ def depression_stack_model(spark: SparkSession, data_dir: str, out_dir: str | No
     per_class = META_MODEL.learner.coefficients(spark, predictor.learned).groupBy(F.col("split").alias("fold"), "feature")
     workspace.write("fold_weights", per_class.agg(F.expr("sum(if(output = 1, weight, -weight)) AS weight")))
     return stored.drop(LABEL)
+
+
+@job
+def rate_by_quantile_bin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rate of the outcome in each decile of three numeric answers, to see whether it moves in a straight line."""
+    answers, columns = train_rows(read_answers(spark, data_dir), LABEL), ["age", "cgpa", "work_hours"]
+    cells = melt(QuantileBins(columns, 10).fit(answers).transform(answers), columns, [LABEL])
+    bins = cells.where("value.number IS NOT NULL").groupBy("column_name", F.col("value.number").alias("bin"), "value.midpoint")
+    return bins.agg(F.count("*").alias("n"), F.avg(LABEL).alias("rate"))
+
+
+@job
+def row_loss_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test for each stored classifier whether its log loss per row depends on a category that it could use better."""
+    losses = _predictions(spark, data_dir).withColumn("log_loss", metrics.cross_entropy(LABEL, "prediction"))
+    tests = association.kruskal_tests(pin(losses.select("model_name", *CATEGORIES, "log_loss")), CATEGORIES, ["log_loss"], ["model_name"])
+    return tests.where("n > 0").select("model_name", "category_column", "n", "n_groups", "h_stat", "p_value")
+
+
+@job
+def depression_network_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Cross-validate a small neural network on the answers, with city and profession target-encoded."""
+    workspace, answers = Workspace(spark, out_dir), read_answers(spark, data_dir)
+    labelled = with_stratified_folds(train_rows(answers, LABEL), ["id"], [LABEL], NETWORK_FOLDS)
+    experiment = Experiment(
+        NETWORK,
+        range(NETWORK_FOLDS),
+        ["id", LABEL, "probability"],
+        lambda predictions: metrics.binary_report(predictions, "probability", LABEL, ["fold"]),
+    )
+    outcome = experiment.run(workspace, labelled, from_source(answers, "test"))
+    workspace.write_csv("submission", outcome.test_predictions.select("id", "probability"))
+    return outcome.predictions.select("id", "fold", "probability")

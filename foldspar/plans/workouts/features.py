@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldspar.plans import job
 from foldspar.functions import polynomial
 from foldspar.functions.numeric import all_of, clip, round_even
 from foldspar.operators import aggregates, selection
 from foldspar.operators.materialize import small_table
 from foldspar.operators.ordering import Ordering
+from foldspar.operators.profile import duplicate_census
 from foldspar.operators.registry import FeatureRegistry, Step
 from foldspar.operators.scalers import Scale
 from foldspar.operators.series import clip_to_rolling_band
 from foldspar.operators.splits import modulo_fold
+from foldspar.plans import job
 from foldspar.plans.workouts import INPUTS, LOG_TARGET, measured_workouts, read_workouts
 from foldspar.sources.tables import from_source, train_rows
 from foldspar.sources.workspace import Workspace
@@ -124,3 +125,9 @@ def coefficient_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     scaled = Scale(INPUTS).fit(sessions).transform(sessions)
     rows = scaled.select(modulo_fold("id", 5).alias("fold"), LOG_TARGET, *polynomial.term_columns(PAIRWISE))
     return selection.prune_unstable(rows, list(PAIRWISE), LOG_TARGET, "fold", folds=5, drop=8)
+
+
+@job
+def duplicate_input_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often train sessions repeat their inputs and still differ in calories, an error that no model can avoid."""
+    return duplicate_census(train_rows(read_workouts(spark, data_dir), "calories"), ["sex", *INPUTS], "calories")

@@ -1,22 +1,28 @@
 """Predictors of calories, and classifiers that check the data they are trained on."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldspar.plans import job
 from foldspar.functions import polynomial
 from foldspar.functions.numeric import bin_index
 from foldspar.functions.statistics import rmse
+from foldspar.models import hooks
 from foldspar.models.diagnostics import detect_shift, flag_unexplained_errors, learning_curve
 from foldspar.models.experiment import Experiment, per_fold
 from foldspar.models.inputs import Inputs
 from foldspar.models.learners import LeastSquares
 from foldspar.models.mllib import MllibLearner
 from foldspar.models.stumps import BoostedStumps
-from foldspar.models.validation import Model
+from foldspar.models.validation import SPLIT, Model
+from foldspar.operators.materialize import pin, spread
 from foldspar.operators.ranks import exact_quantiles
-from foldspar.operators.splits import modulo_fold, with_stratified_folds
+from foldspar.operators.splits import holdout_flags, modulo_fold, with_stratified_folds
+from foldspar.plans import job
 from foldspar.plans.workouts import INPUTS, LOG_TARGET, TABLE, measured_workouts, read_workouts, to_calories
+from foldspar.session import map_concurrently
+from foldspar.sources.experiments import ExperimentStore
 from foldspar.sources.predictions import latest_side_by_side
 from foldspar.sources.tables import from_source, train_rows
 from foldspar.sources.workspace import Workspace
@@ -89,3 +95,51 @@ def noisy_row_detection(spark: SparkSession, data_dir: str, out_dir: str | None
     verdicts = workspace.write("verdicts", judged.select("id", "error", "side", "fold", "predicted_side", "noisy"))
     workspace.write("training_set", train_rows(read_workouts(spark, data_dir)).join(verdicts.where("noisy"), "id", "left_anti"))
     return verdicts
+
+
+@job
+def training_recipe_comparison(spark: SparkSession, data_dir: str, *, repeats: int = 5) -> DataFrame:
+    """Does it help to add org rows, clip the target or thin out duplicates? One row per recipe and repeat.
+
+    Each recipe changes only the training side, and all are scored on the same repeated hold-out fifths.
+    """
+    measured = from_source(measured_workouts(spark, data_dir), "train", "org")
+    sessions = measured.withColumn("fold", F.when(F.col("src") == "train", holdout_flags(["id"], repeats, 0.2)))
+    recipes = {
+        "as_given": [train_rows],
+        "with_org_rows": [],
+        "clipped_target": [train_rows, hooks.clip_to_quantiles(LOG_TARGET, 0.01, 0.99)],
+        "smallest_of_duplicates": [train_rows, hooks.keep_smallest_of_duplicates(["sex", *INPUTS], LOG_TARGET)],
+    }
+
+    def score(recipe: str) -> DataFrame:
+        predictor, prepared = CALORIE_MODEL.fit_splits(sessions, range(repeats), recipes[recipe])
+        repeat = predictor.predict_out_of_fold(prepared).groupBy(F.lit(recipe).alias("recipe"), F.col(SPLIT).alias("repeat"))
+        return repeat.agg(F.count("*").alias("n"), rmse(LOG_TARGET, "log_prediction").alias("rmse"))
+
+    return reduce(DataFrame.union, map_concurrently(spark, score, recipes))
+
+
+@job
+def calorie_model_families(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Cross-validate a linear model, boosted stumps and a random forest, and keep them in an experiment store.
+
+    The store's out-of-fold predictions are then ready to be blended or stacked.
+    """
+    forest = {"numTrees": 16, "maxDepth": 7, "featureSubsetStrategy": "0.6"}
+    learners = {
+        "linear": LeastSquares(inputs=PLAIN_INPUTS, label=LOG_TARGET),
+        "stumps": BOOSTED_TREES,
+        "forest": MllibLearner(inputs=PLAIN_INPUTS, label=LOG_TARGET, estimator="RandomForestRegressor", params=forest),
+    }
+    store = ExperimentStore(Workspace(spark, out_dir))
+    if untried := sorted(learners.keys() - store.models()):
+        rows = pin(spread(train_rows(measured_workouts(spark, data_dir))).withColumn("fold", modulo_fold("id", 3)))
+
+        def out_of_fold(name: str) -> DataFrame:
+            predictor, prepared = Model(learners[name]).fit_splits(rows, range(3))
+            run = [F.lit(name).alias("model_name"), F.lit(1).alias("run_no")]
+            return pin(predictor.predict_out_of_fold(prepared).select(*run, "id", "fold", LOG_TARGET, "prediction"))
+
+        store.offer(reduce(DataFrame.union, map_concurrently(spark, out_of_fold, untried)), rmse(LOG_TARGET, "prediction"))
+    return store.summary()

@@ -41,6 +41,17 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return numbered.selectExpr("file_name", "at + shift AS line_no", "value AS line_text")
 
 
+def read_uniform(
+    spark: SparkSession, paths: str | list[str], schema: str, delimiter: str = ",", header: bool = True
+) -> DataFrame:
+    """Files that share one known layout, such as headerless or tab-separated ones, through Spark's own reader.
+
+    A line that does not fit the schema has its text in ``rejected_line``.
+    """
+    options = {"sep": delimiter, "header": header, "escape": '"', "columnNameOfCorruptRecord": "rejected_line"}
+    return spark.read.csv(paths, f"{schema}, rejected_line string", **options)
+
+
 def split_fields(line: Column, delimiter: str) -> Column:
     """The fields of a CSV line, unquoted; null if its quoting is broken."""
     field = f'"[^"]*+(?:""[^"]*+)*+"|[^"{delimiter}]*+'

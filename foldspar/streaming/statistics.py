@@ -19,7 +19,15 @@ from foldspar.streaming.upsert import UpsertTable, catch_up
 def maintain(aggregate: DataFrame, keys: Sequence[str], workspace: Workspace, name: str) -> DataFrame:
     """Keep a streaming aggregate in the table ``name``."""
     table = UpsertTable(workspace, name, keys, aggregate.schema)
-    catch_up(aggregate, workspace / name, table.upsert)
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        if table.has_batch(batch_id):
+            # A replayed batch must still be computed, since that is what commits Spark's own state.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.upsert(changed, batch_id)
+
+    catch_up(aggregate, workspace / name, publish)
     return table.read()
 
 

@@ -1,15 +1,20 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
+import hypothesis
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from foldspar.operators.materialize import small_table
 from foldspar.session import build_session
 from foldspar.sources.workspace import Workspace
 from tests.odd_tables import write_odd_tables
 from tests.support import AS_IF_LARGE, settings
 
+hypothesis.settings.register_profile("repeatable", derandomize=True, deadline=None, database=None)
+hypothesis.settings.load_profile("repeatable")
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -47,3 +52,13 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
 @pytest.fixture
 def workspace(spark: SparkSession, tmp_path: Path) -> Workspace:
     return Workspace(spark, str(tmp_path / "workspace"))
+
+
+@pytest.fixture(scope="session")
+def make(spark: SparkSession) -> Callable[..., DataFrame]:
+    """Builds a table from its schema and one list per column, with ``id`` counting the rows from 0."""
+
+    def table(schema: str, *columns: Sequence) -> DataFrame:
+        return small_table(spark, list(zip(range(len(columns[0])), *columns, strict=True)), f"id bigint, {schema}")
+
+    return table

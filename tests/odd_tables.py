@@ -28,13 +28,17 @@ HOT_VALUES = {
     "stored_predictions": {},
     "csv_lines": {},
 }
-MAY_REPEAT = ("weather_days", "stored_predictions")
+
+# In these tables rows may repeat, but those that agree in these columns must stay exact copies.
+MAY_REPEAT = {"weather_days": ["station_id", "day_no"], "stored_predictions": ["row_id", "task", "model_name", "run_no"]}
 
 
 def write_odd_tables(source_dir: str, folder: Path) -> str:
     random = np.random.default_rng(7)
     for name, hot_values in HOT_VALUES.items():
         table = pq.read_table(f"{source_dir}/{name}.parquet")
+        if name in MAY_REPEAT:
+            table = table.filter(~table.select(MAY_REPEAT[name]).to_pandas().duplicated().to_numpy())
         hot, columns = random.random(len(table)) < 1 / 3, {}
         for column, values in zip(table.column_names, table.columns, strict=True):
             if column in hot_values:

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +59,13 @@ def column_of(rows: DataFrame, name: str, order: str = "id") -> list:
     return [row[name] for row in sorted(rows.collect(), key=lambda row: row[order])]
 
 
+def assert_same_values(rows: DataFrame, **expected: Sequence[float]) -> None:
+    """In the order of ``id``, each named column holds these numbers, with NaN standing for null."""
+    found = to_frame(rows, "id")
+    for name, values in expected.items():
+        np.testing.assert_allclose(found[name].astype(float), np.asarray(values, float), 1e-9, 1e-9, err_msg=name)
+
+
 def statement_of(job: Callable) -> Path:
     """The .sql file beside a job."""
     return Path(job.__code__.co_filename).with_name(f"{job.__name__}.sql")
