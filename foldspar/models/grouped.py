@@ -84,7 +84,7 @@ class GroupLogistic(Stage):
                 members = ((key, at) for key, at in row_groups(batch["_group"]) if key in trials)
                 return {key: Curvature.of(matrix[at], labels[at], trials[key]) for key, at in members}
 
-            return sum_batches(examples, summarise)
+            return sum_batches(examples, summarise, Curvature)
 
         shapes = {key: (count, len(self.columns)) for key, count in classes.items()}
         fitted = minimise(evaluate, shapes, self.penalty, self.tolerance)

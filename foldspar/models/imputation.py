@@ -15,7 +15,7 @@ from foldspar.operators.materialize import pin, small_table
 from foldspar.operators.matrices import sum_batches, to_matrix
 from foldspar.operators.moments import Moments
 from foldspar.operators.splits import random_fold
-from foldspar.operators.stages import Parallel, Stage, State, refuse_groups, renamed
+from foldspar.operators.stages import Parallel, Stage, State, renamed
 from foldspar.operators.target_encoding import Smoothed, TargetEncoder
 from foldspar.sources.saved import Saveable
 
@@ -73,8 +73,9 @@ class ChainedImpute(Stage):
     rounds: int = 2
     max_classes: int = 24
 
+    handles_groups = False
+
     def learn(self, rows: DataFrame, by: list[str]) -> State:
-        refuse_groups(self, by)
         fold = F.when(~F.expr(self.validate), random_fold([self.row_id], _ENCODING_FOLDS))
         rows = self._typed(rows).select(*self._types, *self.given, fold.alias("_fold"))
         start = self._starting_stage().fit(rows.where("_fold IS NOT NULL"))
@@ -136,7 +137,7 @@ class ChainedImpute(Stage):
             _replay(columns, design, chain)
             return {0: Moments.of(design.matrix(columns))}
 
-        summary = sum_batches(known, summarise).get(0)
+        summary = sum_batches(known, summarise, Moments).get(0)
         if summary is None:
             return []
         # On these rows the filled column is the known one, so its own matrix columns are the targets.

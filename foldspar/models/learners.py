@@ -141,7 +141,7 @@ class LeastSquares(LinearLearner):
             return {(key, x.shape[1]): Moments.of(np.hstack([x, y])) for key, x, y in training_sets(batch, designs)}
 
         models = {}
-        for (key, width), summary in sum_batches(examples, summarise).items():
+        for (key, width), summary in sum_batches(examples, summarise, Moments).items():
             fit = summary.least_squares(range(width), list(range(width, len(summary.mean))), self.ridge)
             models[key] = np.column_stack([fit.intercept, fit.weights.T])
         return models
@@ -171,7 +171,7 @@ class Logistic(LinearLearner):
                 sets = training_sets(batch, pending)
                 return {key: Curvature.of(x, y[:, 0].astype(int), trials[key]) for key, x, y in sets}
 
-            return sum_batches(examples, summarise)
+            return sum_batches(examples, summarise, Curvature)
 
         shapes = {key: (self.classes, len(design.features())) for key, design in designs.items()}
         return minimise(evaluate, shapes, self.penalty, self.tolerance)
@@ -216,7 +216,7 @@ class GaussianClassifier(Learner):
             return {(key, int(label)): Moments.of(x[y[:, 0] == label]) for key, x, y in sets for label in np.unique(y)}
 
         parts: dict[Hashable, dict[int, Moments]] = {key: {} for key in designs}
-        for (key, label), summary in sum_batches(examples, summarise).items():
+        for (key, label), summary in sum_batches(examples, summarise, Moments).items():
             parts[key][label] = summary
         return {key: gaussian_model(parts[key], self.classes, self.covariance, self.shrinkage) for key in designs}
 

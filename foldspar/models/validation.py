@@ -125,7 +125,7 @@ class Predictor(Saveable):
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the predictions of the model that was fitted on all rows."""
-        return self.predict_prepared(self.prepare(rows).withColumn(SPLIT, F.lit(FINAL))).drop(SPLIT)
+        return self.predict_prepared(for_splits(self.prepare(rows), [FINAL])).drop(SPLIT)
 
     def predict_per_fold(self, prepared: DataFrame) -> DataFrame:
         """Every fold model's prediction for every row."""

@@ -13,7 +13,7 @@ from foldspar.operators.joins import lookup
 from foldspar.operators.materialize import pin, small_table
 from foldspar.operators.ordering import Ordering
 from foldspar.operators.ranks import distribution, quantile_arrays
-from foldspar.operators.stages import ColumnStage, Stage, State, refuse_groups
+from foldspar.operators.stages import ColumnStage, Stage, State
 
 # Edges are rounded so that those which differ only by floating-point noise merge.
 EDGE_DECIMALS = 9
@@ -89,8 +89,9 @@ class KMeansBins(Stage):
     output: str = "bin"
     center_output: str = "center"
 
+    handles_groups = False
+
     def learn(self, rows: DataFrame, by: list[str]) -> State:
-        refuse_groups(self, by)
         known = rows.select(F.col(self.column).cast("double").alias("x")).where("x IS NOT NULL")
         values = pin(known.groupBy("x").agg(F.count("*").alias("n")))
         distinct, low, high = values.agg(F.count("*"), F.min("x"), F.max("x")).first()
@@ -123,7 +124,7 @@ class KMeansBins(Stage):
             found = bins.agg(F.expr(_WEIGHTED_MEAN), F.max("x").alias("top")).toArrow().sort_by("mean")
             means, tops = found["mean"].to_numpy(), found["top"].to_numpy()
             lost = len(centres) - len(means)
-            if not lost and np.abs(means - centres).max() <= self.tolerance:
+            if not lost and np.allclose(means, centres, rtol=1e-12, atol=self.tolerance):
                 return centres
             # A centre that attracted no value starts again at the far end of a wide bin.
             centres = np.sort(np.concatenate([means, tops[np.argsort(means - tops)[:lost]]]))

@@ -7,8 +7,8 @@ input row. Here rows stay in blocks instead, and only their keys travel, as arra
 2. Each bucket adds up the cells of a key and answers each with the sums of the key's other folds.
 3. Each block hands the answers to its rows.
 
-A key is one cell per block and fold however many rows have it, so a dominant key is no burden on its
-bucket. Keys are 96-bit fingerprints: long texts are hashed once and never shuffled, and among a
+A key is one cell per block and fold however many rows have it, so a dominant key reaches its bucket
+thousands of times smaller. Keys are 96-bit fingerprints: long texts are hashed once and never shuffled, and among a
 trillion different keys the chance that any two are confused is below 1e-5.
 """
 
@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldspar.operators.materialize import checkpoint, spread
+from foldspar.session import shuffle_partitions
 
 BLOCK_ROWS = 32_768
 CELLS_PER_BUCKET = 2_000_000
@@ -76,13 +77,13 @@ class RowBlocks:
     def other_folds(self, key_sets: Sequence[Sequence[str]], powers: int) -> "OtherFolds":
         """Work out, for every row and key set, the sums of the target's first ``powers`` powers (from 0)."""
         members = [[self.columns.index(name) for name in keys] for keys in key_sets]
-        tasks = self.blocks.sparkSession.sparkContext.defaultParallelism
+        tasks = shuffle_partitions(self.blocks.sparkSession)
         buckets = max(math.ceil(self.capacity * len(members) / CELLS_PER_BUCKET), tasks)
         cells = self.blocks.mapInArrow(
             lambda batches: _deal_cells(batches, members, powers, buckets), "bucket int, block bigint, cells binary"
         )
         answers = (
-            cells.repartitionById(buckets, "bucket")
+            cells.repartitionById(tasks, "bucket")
             .groupBy("bucket")
             .applyInArrow(lambda bucket: _answer_cells(bucket, powers), "block bigint, answers binary")
         )

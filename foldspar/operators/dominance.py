@@ -39,16 +39,17 @@ def sum_right_and_below(points: DataFrame, queries: DataFrame, weights: Sequence
     size, cores = items.count(), items.sparkSession.sparkContext.defaultParallelism
     slabs = max(math.ceil(size / MAX_SLAB_ROWS), min(size // MIN_SLAB_ROWS, cores), 1)
     count_in_slab = _slab_counter(list(by), list(weights))
-    along_x = items.repartitionByRange(slabs, *by, "_turn", F.pmod("_kind", F.lit(2)), "y")
-    along_x = along_x.withColumn("_x_slab", F.spark_partition_id())
-    counted = along_x.mapInArrow(count_in_slab, along_x.schema)
-    if slabs > 1:
-        along_y = pin(counted).repartitionByRange(slabs, *by, "y", "_kind", "x")
+    if slabs == 1:
+        placed = items.repartition(cores, *by) if by else items.repartition(1)
+    else:
+        along_x = items.repartitionByRange(slabs, *by, "_turn", F.pmod("_kind", F.lit(2)), "y")
+        along_x = along_x.withColumn("_x_slab", F.spark_partition_id())
+        counted = pin(along_x.mapInArrow(count_in_slab, along_x.schema))
+        along_y = counted.repartitionByRange(slabs, *by, "y", "_kind", "x")
         along_y = pin(along_y.withColumn("_y_slab", F.spark_partition_id()))
-        both = along_y.unionByName(_lower_slabs(along_y, weights, by), allowMissingColumns=True)
-        both = both.withColumn("_turn", F.col("_x_slab").cast("double")).repartitionById(slabs, "_y_slab")
-        counted = both.mapInArrow(count_in_slab, both.schema)
-    return counted.where("_kind % 2 = 0").select(*queries.columns, *weights)
+        placed = along_y.unionByName(_lower_slabs(along_y, weights, by), allowMissingColumns=True)
+        placed = placed.withColumn("_turn", F.col("_x_slab").cast("double")).repartitionById(slabs, "_y_slab")
+    return placed.mapInArrow(count_in_slab, placed.schema).where("_kind % 2 = 0").select(*queries.columns, *weights)
 
 
 def _lower_slabs(items: DataFrame, weights: Sequence[str], by: Sequence[str]) -> DataFrame:

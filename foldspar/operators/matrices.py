@@ -8,7 +8,6 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,23 +69,31 @@ def _add_summaries(total: dict, more: dict) -> dict:
     return total
 
 
-def sum_batches(rows: DataFrame, summarise: Callable[[pa.RecordBatch], dict[Hashable, Any]]) -> dict[Hashable, Any]:
+def sum_batches(
+    rows: DataFrame, summarise: Callable[[pa.RecordBatch], dict[Hashable, Any]], kind: type | None = None
+) -> dict[Hashable, Any]:
     """Summarise every batch of rows and add the summaries up, key by key.
 
-    A summary is anything of fixed size that supports ``+``. Tasks hold one batch at a time and emit one
-    summary per key, so no rows are shuffled and a dominant key costs nothing extra.
+    A summary is an array of fixed size, or an instance of the dataclass ``kind`` that supports ``+``. Tasks
+    hold one batch at a time and emit one summary per key, so no rows are shuffled and a dominant key
+    costs nothing extra.
     """
 
+    def pack(summaries: dict) -> bytes:
+        return pickle.dumps({key: vars(summary) if kind else summary for key, summary in summaries.items()})
+
+    def unpack(packed: bytes) -> dict:
+        return {key: kind(**fields) if kind else fields for key, fields in pickle.loads(packed).items()}
+
     def summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = reduce(_add_summaries, (summarise(batch) for batch in batches if batch.num_rows), {})
-        yield pa.record_batch({"summary": [cloudpickle.dumps(total)]})
+        yield pa.record_batch({"summary": [pack(total)]})
+
+    def merge(left: bytes, right: bytes) -> bytes:
+        return pack(_add_summaries(unpack(left), unpack(right)))
 
     partials = rows.mapInArrow(summarise_partition, "summary binary").rdd
     tasks = partials.getNumPartitions()
     if tasks <= FAN_IN:
-        return reduce(_add_summaries, (pickle.loads(row.summary) for row in partials.collect()), {})
-
-    def merge(left: bytes, right: bytes) -> bytes:
-        return cloudpickle.dumps(_add_summaries(pickle.loads(left), pickle.loads(right)))
-
-    return pickle.loads(partials.map(lambda row: row.summary).treeReduce(merge, math.ceil(math.log(tasks, FAN_IN))))
+        return reduce(_add_summaries, (unpack(row.summary) for row in partials.collect()), {})
+    return unpack(partials.map(lambda row: row.summary).treeReduce(merge, math.ceil(math.log(tasks, FAN_IN))))

@@ -99,7 +99,7 @@ def moments_by(rows: DataFrame, columns: Sequence[Column | str], group: Column |
         return {key: Moments.of(matrix[at]) for key, at in groups if len(at)}
 
     selected = rows.select(group, *columns)
-    return sum_batches(selected.toDF(*[f"_{at}" for at in range(len(selected.columns))]), summarise)
+    return sum_batches(selected.toDF(*[f"_{at}" for at in range(len(selected.columns))]), summarise, Moments)
 
 
 def moments(rows: DataFrame, columns: Sequence[Column | str]) -> Moments | None:

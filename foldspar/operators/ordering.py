@@ -107,6 +107,8 @@ class Ordering:
         in_order = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
         placed = pin(in_order.withColumns({name: F.monotonically_increasing_id(), "_all": F.lit(0)}))
         placed = placed.withColumn(_SLAB, F.shiftright(name, _COUNTER_BITS))
+        if len(placed.inputFiles()) == 1:
+            return replace(self, by=[_SLAB, *self.by], split=False).number(placed, name).drop(_SLAB, "_all")
         by = self.by or ["_all"]
         pieces = placed.groupBy(*by, _SLAB).agg(F.min(name).alias("_first"), F.count("*").alias("_n"))
         earlier = F.sum("_n").over(_frames(by, [_SLAB], Window.currentRow)["before"]) - F.col("_n")

@@ -19,7 +19,7 @@ from foldspar.operators.joins import lookup, lookup_all, with_group_stats
 from foldspar.operators.materialize import pin
 from foldspar.operators.moments import moments
 from foldspar.operators.ordering import Ordering
-from foldspar.operators.stages import Stage, State, refuse_groups
+from foldspar.operators.stages import Stage, State
 from foldspar.session import run_concurrently
 
 
@@ -87,8 +87,9 @@ class SeasonalTotal(Stage):
     wave_origin: str = "1970-01-01"
     output: str = "day_total"
 
+    handles_groups = False
+
     def learn(self, rows: DataFrame, by: list[str]) -> State:
-        refuse_groups(self, by)
         daily = rows.where(F.isnotnull(self.value)).groupBy(self.date).agg(F.sum(self.value).alias("_total"))
         daily = remove_effect(daily, "_total", F.year(self.date), "_rest").withColumns(self._periods())
         for name in self._periods():

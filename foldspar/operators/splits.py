@@ -10,7 +10,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldspar.functions.numeric import constant
+from foldspar.functions.numeric import constant, quoted
 from foldspar.operators.joins import lookup, with_group_stats
 from foldspar.operators.materialize import pin, small_table
 from foldspar.operators.ordering import Ordering
@@ -18,9 +18,10 @@ from foldspar.operators.ordering import Ordering
 DEFAULT_SEED = 123
 
 
-def _draw(keys: Sequence[str | Column], seed: int, purpose: str) -> Column:
+def _draw(keys: Sequence[str], seed: int, purpose: str) -> Column:
     """A pseudo-random number from 0 up to 1. Draws for different purposes are independent."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(f"{purpose} {seed}"), *keys), 11) / 2.0**53
+    hashed = ", ".join([f"xxhash64('{purpose} {int(seed)}')", *map(quoted, keys)])
+    return F.expr(f"shiftrightunsigned(xxhash64({hashed}), 11) / {2**53}D")
 
 
 def modulo_fold(row_id: str | Column, folds: int) -> Column:
@@ -40,9 +41,7 @@ def in_sample(keys: Sequence[str], fraction: float, seed: int = DEFAULT_SEED) ->
 
 def holdout_flags(keys: Sequence[str], repeats: int, fraction: float, seed: int = DEFAULT_SEED) -> Column:
     """One flag per independent repeat, true for about ``fraction`` of the rows, and of every stratum."""
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(repeats - 1)), lambda repeat: _draw([*keys, repeat], seed, "holdout") < fraction
-    )
+    return F.array(*[_draw(keys, seed, f"holdout {repeat}") < fraction for repeat in range(repeats)])
 
 
 def cutoff_fold(time: str, cutoff: object) -> Column:

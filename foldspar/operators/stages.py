@@ -1,29 +1,36 @@
 """Fit and transform: steps that learn statistics from some rows and apply them to any rows.
 
 A stage is an immutable description. Fitting gives a :class:`Fitted`, whose state is ordinary tables
-and can be saved with :mod:`foldspar.sources.saved`. Most stages can be fitted ``by`` groups, which
-learns a separate state for each group in the same Spark jobs. Cross-validation relies on this to fit
+and can be saved with :mod:`foldspar.sources.saved`. Any stage can be fitted ``by`` groups, which
+learns a separate state for each group, mostly in the same Spark jobs. Cross-validation relies on this to fit
 all its splits at once.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from foldspar.operators.materialize import is_stored, pin, small_table
+from foldspar.functions.numeric import all_of
+from foldspar.operators.materialize import collect_bounded, is_stored, pin, small_table
 from foldspar.session import map_concurrently
 from foldspar.sources.saved import Saveable
 
 State = dict[str, Any]
 
+_MAX_SEPARATE_FITS = 100
+
 CATALOG_SCHEMA = "feature string, output_column string, position int, stage string, sources array<string>"
 
 
 class Stage(Saveable):
     """Subclasses are frozen dataclasses that implement :meth:`apply` and, if they have state, :meth:`learn`."""
 
+    # False for a stage that ignores ``by``. It is then fitted once for each group, of which there must be few.
+    handles_groups: ClassVar[bool] = True
+
     def learn(self, rows: DataFrame, by: list[str]) -> State:
         """The state to apply later. Tables in it have the ``by`` columns and may be left unevaluated."""
         return {}
@@ -43,18 +50,14 @@ class Stage(Saveable):
 
     def fit(self, rows: DataFrame, by: Sequence[str] = ()) -> "Fitted":
         """Learn from these rows only. The result no longer depends on them."""
+        if by and not self.handles_groups:
+            return EachGroup(self).fit(rows, by)
         state = self.learn(rows, list(by))
         pending = [name for name, part in state.items() if isinstance(part, DataFrame) and not is_stored(part)]
         pinned = map_concurrently(rows.sparkSession, lambda name: pin(state[name]), pending)
         return Fitted(self, {**state, **dict(zip(pending, pinned, strict=True))}, list(by))
 
 
-def refuse_groups(stage: Stage, by: Sequence[str]) -> None:
-    """For the stages that can only be fitted on all rows together."""
-    if by:
-        raise ValueError(f"{type(stage).__name__} cannot be fitted by {list(by)}")
-
-
 @dataclass(frozen=True)
 class Fitted(Saveable):
     """A stage together with what it has learned."""
@@ -135,3 +138,29 @@ class Parallel(Chain):
 
     def learn(self, rows: DataFrame, by: list[str]) -> State:
         return {"parts": map_concurrently(rows.sparkSession, lambda stage: stage.fit(rows, by), self.stages)}
+
+
+@dataclass(frozen=True)
+class EachGroup(Stage):
+    """Separate fits of a stage for a few groups, such as the splits of a cross-validation, run side by side."""
+
+    stage: Stage
+
+    def learn(self, rows: DataFrame, by: list[str]) -> State:
+        groups = collect_bounded(rows.select(*by).distinct(), "groups to fit separately", _MAX_SEPARATE_FITS)
+        fits = map_concurrently(rows.sparkSession, lambda key: self.stage.fit(rows.where(_in_group(by, key))), groups)
+        return {"groups": [list(key) for key in groups], "fits": fits}
+
+    def apply(self, rows: DataFrame, state: State, by: list[str]) -> DataFrame:
+        members = [_in_group(by, key) for key in state["groups"]]
+        result = rows.where(all_of(~member for member in members))
+        for member, fitted in zip(members, state["fits"], strict=True):
+            result = result.unionByName(fitted.transform(rows.where(member)), allowMissingColumns=True)
+        return result
+
+    def lineage(self) -> dict[str, list[str]]:
+        return self.stage.lineage()
+
+
+def _in_group(by: Sequence[str], key: Sequence) -> Column:
+    return all_of(F.col(name).eqNullSafe(value) for name, value in zip(by, key, strict=True))

@@ -88,7 +88,7 @@ class Trusted(Rule):
 
 def _sums_outside_folds(target: str, fold: str, folds: int, sums: Sequence[str], prefix: str) -> list[Column]:
     """Aggregates over the rows outside each fold, and under the number ``folds`` over all rows."""
-    y, fold = f"double({quoted(target)})", quoted(fold)
+    y, fold = f"double({target})", quoted(fold)
     terms = {"n": "1L", "total": y, "squares": f"{y} * {y}"}
     inside = [*(f"{fold} = {number}" for number in range(folds)), "false"]
     return [F.expr(f"sum(if({test}, 0, {terms[name]})) AS {prefix}{name}{at}") for name in sums for at, test in enumerate(inside)]
@@ -103,7 +103,7 @@ def _pool_without(left_out: Collection[int], folds: int, sums: Sequence[str], pr
 
 @dataclass(frozen=True)
 class TargetEncoder(Stage):
-    """Add one encoding of ``target`` per entry of ``keys``, which maps its name to its key columns.
+    """Add one encoding of the SQL expression ``target`` per entry of ``keys``: its name and its key columns.
 
     A row whose ``fold`` column holds 0 to ``folds - 1`` is encoded from the other folds. A row with a
     null fold, or in a table without that column, is encoded from all fitted rows. The state lists, per
@@ -122,7 +122,7 @@ class TargetEncoder(Stage):
     nested: bool = False
 
     def learn(self, rows: DataFrame, by: list[str]) -> State:
-        labelled = rows.where(F.isnotnull(self.target))
+        labelled = rows.where(F.expr(self.target).isNotNull())
         own, shared = (_sums_outside_folds(self.target, self.fold, self.folds, self.rule.sums, p) for p in ("_key_", "_all_"))
         overall, encodings = pin(labelled.groupBy(*by).agg(*shared)), self._encodings()
         nothing = {name.replace("_all_", "_key_"): F.lit(0.0) for name in overall.columns[len(by) :]}
@@ -155,6 +155,16 @@ class TargetEncoder(Stage):
         return F.array(*map(without, slots))
 
 
+def class_rate_encoders(
+    keys: Mapping[str, Sequence[str]], label: str, classes: int, rule: Rule, folds: int
+) -> list[TargetEncoder]:
+    """Encoders of the rate of each class of a label that counts from 0, as columns ``<name>_<class>``."""
+    return [
+        TargetEncoder({f"{name}_{at}": parts for name, parts in keys.items()}, f"({label}) = {at}", rule, folds)
+        for at in range(classes)
+    ]
+
+
 def one_row_per_class(rows: DataFrame, label: str, classes: Sequence[str]) -> DataFrame:
     """Repeat rows for each ``class``, with ``is_class`` 1 or 0, or null if the row has no label.
 
@@ -173,7 +183,7 @@ def encode_quantile_bins(rows: DataFrame, value: str, target: str, bins: int, fo
     sums = _sums_outside_folds(target, fold, folds, Smoothed.sums, "_")
     pools = [_pool_without([number], folds, Smoothed.sums, "_") for number in range(folds)]
     entries = [F.struct(F.lit(at).alias(fold), pool.n.alias("n"), pool.total.alias("total")) for at, pool in enumerate(pools)]
-    fitting = pin(rows.where(F.isnotnull(target)).groupBy(value).agg(*sums).select(value, F.inline(F.array(*entries))))
+    fitting = pin(rows.where(F.expr(target).isNotNull()).groupBy(value).agg(*sums).select(value, F.inline(F.array(*entries))))
 
     counts = fitting.where(F.isnotnull(value) & (F.col("n") > 0)).drop("total")
     edges = quantile_edges(accumulate(counts, value, [fold], ["n"]), value, [i / bins for i in range(1, bins)], [fold])

@@ -19,10 +19,11 @@ from foldspar.models.mllib import MllibLearner
 from foldspar.models.stumps import BoostedStumps
 from foldspar.models.validation import Model
 from foldspar.models.wrappers import SubsetScorer, refitting_scorer
+from foldspar.operators.decomposition import DiscriminantProjection
 from foldspar.operators.encoders import GroupStatistic
 from foldspar.operators.materialize import pin
 from foldspar.operators.metrics import cross_entropy
-from foldspar.operators.target_encoding import Smoothed, TargetEncoder
+from foldspar.operators.target_encoding import Smoothed, TargetEncoder, class_rate_encoders
 from foldspar.sources.saved import load_or_build
 from tests import brute_force
 from tests.support import assert_same_values, column_of, to_frame
@@ -89,6 +90,19 @@ def test_no_label_reaches_its_own_fold_through_any_preprocessing(rows):
     assert np.allclose(before[0], after[0], atol=1e-8) and not np.allclose(before[1], after[1])
 
 
+def test_decompositions_and_class_rates_are_fitted_inside_each_split(rows, data):
+    model = Model(
+        GaussianClassifier(inputs=Inputs(["ld", "g_rate_0", "g_rate_2"]), label="band", classes=3),
+        encoders=class_rate_encoders({"g_rate": ["g"]}, "band", 3, Smoothed(1.0), folds=3),
+        stages=[DiscriminantProjection(NUMBERS, "band", ["ld"])],
+    )
+    found = to_frame(out_of_fold(model, rows), "id")
+    alone = to_frame(model.stages[0].fit(rows.where("fold != 1")).transform(rows), "id")
+    assert np.allclose(found.ld[data.fold == 1], alone.ld[data.fold == 1])
+    assert np.allclose(found.g_rate_0 + found.g_rate_1 + found.g_rate_2, 1)
+    assert (np.stack(found.prediction).argmax(axis=1) == data.band).mean() > 0.7
+
+
 def test_an_encoder_must_cover_the_folds(rows):
     with pytest.raises(ValueError, match="cross-fitted"):
         out_of_fold(Model(LINEAR.learner, encoders=[TargetEncoder({"e": ["g"]}, "y")]), rows)
