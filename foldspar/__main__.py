@@ -48,7 +48,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if request.data_dir is None:
         parser.error("the folder of the input is missing")
 
-    job, options = jobs[request.job], {name: _json_or_text(value) for name, value in request.set}
+    job = jobs[request.job]
+    options = {name: _json_or_text(value) for name, value in request.set}
     settable = [name for name, p in inspect.signature(job).parameters.items() if p.kind is p.KEYWORD_ONLY]
     if unknown := sorted(options.keys() - settable):
         parser.error(f"{request.job} has no parameter {unknown[0]!r}; it takes {', '.join(settable) or 'none'}")

@@ -89,4 +89,6 @@ class Experiment:
 
     def _predict_test(self, workspace: Workspace, test: DataFrame) -> DataFrame:
         predictor = load(workspace, "predictor")
-        return self._kept(predictor.predict_per_fold(predictor.prepare(test)) if self.bagged else predictor.predict(test))
+        return self._kept(
+            predictor.predict_per_fold(predictor.prepare(test)) if self.bagged else predictor.predict(test)
+        )

@@ -39,7 +39,9 @@ class GroupLogistic(Stage):
 
     def learn(self, rows: DataFrame, by: list[str]) -> State:
         complete = rows.where(all_known(self.label, *self.columns))
-        groups = complete.groupBy(*by).agg(F.count("*").alias("_size"), F.sort_array(F.collect_set(self.label)).alias("classes"))
+        groups = complete.groupBy(*by).agg(
+            F.count("*").alias("_size"), F.sort_array(F.collect_set(self.label)).alias("classes")
+        )
         groups = pin(groups.withColumn("_group", F.to_json(F.struct(*by))))
         examples = lookup(complete, groups, by).select(
             "_group",
@@ -61,7 +63,8 @@ class GroupLogistic(Stage):
         inputs = [F.lit(1.0), *map(F.col, self.columns)]
         scores = F.transform("_model.weights", lambda weights: add_all(weights[at] * x for at, x in enumerate(inputs)))
         scored = lookup(rows, state["models"], by).withColumn("_scores", F.when(all_known(*self.columns), scores))
-        return scored.withColumn(self.output, F.map_from_arrays("_model.classes", softmax("_scores"))).drop("_model", "_scores")
+        probabilities = F.map_from_arrays("_model.classes", softmax("_scores"))
+        return scored.withColumn(self.output, probabilities).drop("_model", "_scores")
 
     def lineage(self) -> dict[str, list[str]]:
         return {self.output: list(self.columns)}
@@ -70,7 +73,8 @@ class GroupLogistic(Stage):
         penalty, tolerance = self.penalty, self.tolerance
 
         def fit(group: pa.Table) -> pa.Table:
-            matrix, labels = to_matrix(group["_inputs"].combine_chunks()), group["_label"].to_numpy()
+            matrix = to_matrix(group["_inputs"].combine_chunks())
+            labels = group["_label"].to_numpy()
             shape = {0: (group["_classes"][0].as_py(), matrix.shape[1])}
             weights = minimise(lambda trials: {0: Curvature.of(matrix, labels, trials[0])}, shape, penalty, tolerance)
             return pa.table({"_group": group["_group"][:1], "weights": [weights[0].tolist()]})
@@ -80,7 +84,8 @@ class GroupLogistic(Stage):
     def _fit_across_tasks(self, examples: DataFrame, classes: dict[str, int]) -> DataFrame:
         def evaluate(trials: dict[Hashable, np.ndarray]) -> dict[Hashable, Curvature]:
             def summarise(batch: pa.RecordBatch) -> dict[Hashable, Curvature]:
-                matrix, labels = to_matrix(batch["_inputs"]), batch["_label"].to_numpy()
+                matrix = to_matrix(batch["_inputs"])
+                labels = batch["_label"].to_numpy()
                 members = ((key, at) for key, at in row_groups(batch["_group"]) if key in trials)
                 return {key: Curvature.of(matrix[at], labels[at], trials[key]) for key, at in members}
 
@@ -88,4 +93,6 @@ class GroupLogistic(Stage):
 
         shapes = {key: (count, len(self.columns)) for key, count in classes.items()}
         fitted = minimise(evaluate, shapes, self.penalty, self.tolerance)
-        return small_table(examples.sparkSession, [(key, weights.tolist()) for key, weights in fitted.items()], _WEIGHTS)
+        return small_table(
+            examples.sparkSession, [(key, weights.tolist()) for key, weights in fitted.items()], _WEIGHTS
+        )

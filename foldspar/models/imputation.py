@@ -81,14 +81,17 @@ class ChainedImpute(Stage):
         start = self._starting_stage().fit(rows.where("_fold IS NOT NULL"))
         started = pin(start.transform(rows).select("_fold", *self._types, *self._inputs.columns()))
         training = started.where("_fold IS NOT NULL")
-        design, chain = self._inputs.fit(training.withColumn("_all", F.lit(0)), "_all").get(0), []
+        design = self._inputs.fit(training.withColumn("_all", F.lit(0)), "_all").get(0)
+        chain = []
         for name in list(self._types) * self.rounds if design else []:
             chain += self._next_link(training.where(F.isnotnull(name)), name, design, chain)
         errors = self._errors(started.where("_fold IS NULL"), design, chain)
         return {"start": start, "design": design, "chain": chain, "errors": errors}
 
     def apply(self, rows: DataFrame, state: State, by: list[str]) -> DataFrame:
-        design, chain, names = state["design"], state["chain"], list(self._types)
+        design = state["design"]
+        chain = state["chain"]
+        names = list(self._types)
 
         @F.arrow_udf(self._typed(rows).select(names).schema)
         def fill(started: pa.Array) -> pa.Array:
@@ -98,8 +101,9 @@ class ChainedImpute(Stage):
 
         started = state["start"].transform(self._typed(rows))
         filled = started.withColumn("_result", fill(F.struct(*names, *self._inputs.columns())))
-        flags = {f"{name}_imputed": F.isnull(name) & F.col("_result")[name].isNotNull() for name in names}
-        return filled.withColumns({**flags, **{name: F.col("_result")[name] for name in names}}).select(*rows.columns, *flags)
+        values = {name: F.col("_result")[name] for name in names}
+        flags = {f"{name}_imputed": F.isnull(name) & value.isNotNull() for name, value in values.items()}
+        return filled.withColumns(flags | values).select(*rows.columns, *flags)
 
     def lineage(self) -> dict[str, list[str]]:
         return {name: [*self._types, *self.given] for name in self._types}
@@ -112,7 +116,9 @@ class ChainedImpute(Stage):
     def _inputs(self) -> Inputs:
         means = [encoding for name in self.numeric for encoding in self._encodings(name)]
         numeric, categorical = (renamed(names, prefix=_FILLED) for names in (self.numeric, self.categorical))
-        return Inputs([*numeric, *means], [*categorical, *self.given], max_categories=self.max_classes, standardise=False)
+        return Inputs(
+            [*numeric, *means], [*categorical, *self.given], max_categories=self.max_classes, standardise=False
+        )
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({name: F.col(name).cast(kind) for name, kind in self._types.items()})
@@ -161,4 +167,6 @@ class ChainedImpute(Stage):
             metric, power = ("rmse", 0.5) if chain[at].classes is None else ("error_rate", 1.0)
             error = float((squares / n) ** power) if n else None
             records.append((at * self.rounds // len(chain) + 1, chain[at].column, metric, error))
-        return small_table(held_out.sparkSession, records, "round_no int, column_name string, metric string, error double")
+        return small_table(
+            held_out.sparkSession, records, "round_no int, column_name string, metric string, error double"
+        )

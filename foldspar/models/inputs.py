@@ -47,7 +47,9 @@ class Inputs(Saveable):
     def fit(self, examples: DataFrame, group: str) -> dict[Hashable, "Design"]:
         """One design per group of the examples, each from that group's rows only."""
         stats, categories = run_concurrently(
-            examples.sparkSession, lambda: self._moments(examples, group), lambda: self._frequent_values(examples, group)
+            examples.sparkSession,
+            lambda: self._moments(examples, group),
+            lambda: self._frequent_values(examples, group),
         )
         return {
             key: Design(
@@ -74,6 +76,7 @@ class Inputs(Saveable):
         found = defaultdict(list)
         if self.categorical:
             counts = melt(examples, self.categorical, [group]).groupBy(group, "column_name", "value").count()
+            # Spark applies a limit on row_number() before the shuffle too, so no task gets a whole column.
             place = F.row_number().over(Window.partitionBy(group, "column_name").orderBy(F.desc("count"), "value"))
             top = counts.withColumn("place", place).where(F.col("place") <= self.max_categories)
             for row in sorted(collect_bounded(top, "indicator columns", _MAX_STATISTICS), key=lambda row: row.place):
@@ -99,7 +102,8 @@ class Design(Saveable):
     def matrix(self, batch: pa.RecordBatch | Mapping[str, pa.Array]) -> np.ndarray:
         """One row of finite numbers per row of the batch."""
         numbers = {
-            name: self.scaled(at, batch[name].to_numpy(zero_copy_only=False)) for at, name in enumerate(self.inputs.numeric)
+            name: self.scaled(at, batch[name].to_numpy(zero_copy_only=False))
+            for at, name in enumerate(self.inputs.numeric)
         }
         columns = list(numbers.values())
         for name, values in self.categories.items():

@@ -40,7 +40,9 @@ def map_design(
 
     @F.arrow_udf("array<double>")
     def per_batch(keys: pa.Array, columns: pa.Array) -> pa.Array:
-        batch, positions, parts = pa.RecordBatch.from_struct_array(columns), [], []
+        batch = pa.RecordBatch.from_struct_array(columns)
+        positions = []
+        parts = []
         for key, at in row_groups(keys):
             known = key in designs
             result = compute(key, designs[key].matrix(batch.take(at))) if known else np.full((len(at), 1), np.nan)
@@ -79,11 +81,15 @@ class Learner(Stage):
     def learn(self, rows: DataFrame, by: list[str]) -> State:
         examples = self.examples(rows, by)
         designs = self.inputs.fit(one_row_per_group(examples), "_group")
-        return {"designs": designs, "models": self.train(examples, designs) if designs else {}, **self.describe(examples)}
+        return {
+            "designs": designs, "models": self.train(examples, designs) if designs else {}, **self.describe(examples)
+        }
 
     def apply(self, rows: DataFrame, state: State, by: list[str]) -> DataFrame:
         models, predict = state["models"], self.predict
-        result = map_design(self.inputs, state["designs"], group_of(by), lambda key, matrix: predict(models[key], matrix))
+        result = map_design(
+            self.inputs, state["designs"], group_of(by), lambda key, matrix: predict(models[key], matrix)
+        )
         return rows.withColumn(self.output, result[0] if state.get("scalar") else result)
 
     def lineage(self) -> dict[str, list[str]]:
@@ -117,14 +123,18 @@ class LinearLearner(Learner):
             (key, output, feature, source, float(weight))
             for key, model in state["models"].items()
             for output, weights in enumerate(model)
-            for (feature, source), weight in zip([("intercept", None), *state["designs"][key].features()], weights, strict=False)
+            for (feature, source), weight in zip(
+                [("intercept", None), *state["designs"][key].features()], weights, strict=False
+            )
         ]
         return small_table(spark, records, "split int, output int, feature string, source string, weight double")
 
     def importances(self, spark: SparkSession, state: State) -> DataFrame:
         """Per model and input column, the root mean square of its weights."""
         weights = self.coefficients(spark, state).where("source IS NOT NULL")
-        return weights.groupBy("split", F.col("source").alias("feature")).agg(F.expr("sqrt(avg(weight * weight)) AS importance"))
+        return weights.groupBy("split", F.col("source").alias("feature")).agg(
+            F.expr("sqrt(avg(weight * weight)) AS importance")
+        )
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -181,7 +191,9 @@ class Logistic(LinearLearner):
         return class_probabilities(model[:, :1] + model[:, 1:] @ matrix.T).T
 
 
-def gaussian_model(parts: Mapping[int, Moments], classes: int, covariance: str, shrinkage: float) -> dict[str, np.ndarray]:
+def gaussian_model(
+    parts: Mapping[int, Moments], classes: int, covariance: str, shrinkage: float
+) -> dict[str, np.ndarray]:
     """Class shares, means and covariance matrices from the moments of each class."""
     overall = pooled(parts)
     shared = sum(part.scatter for part in parts.values()) / overall.n

@@ -36,13 +36,18 @@ class MllibLearner(Learner):
         return not hasattr(regression, self.estimator)
 
     def train(self, examples: DataFrame, designs: Designs) -> dict[Hashable, SparkModel]:
-        examples, features = one_row_per_group(examples), self.features(designs, F.col("_group")).alias("_features")
-        table = pin(examples.select(F.col("_group").alias("group"), F.col("_label").cast("double"), features), ["group"])
+        examples = one_row_per_group(examples)
+        features = self.features(designs, F.col("_group")).alias("_features")
+        table = pin(
+            examples.select(F.col("_group").alias("group"), F.col("_label").cast("double"), features), ["group"]
+        )
 
         def fit(key: Hashable) -> SparkModel:
             rows = table.where(F.col("group") == key)
             rows = rows.withColumn("_validate", in_sample(["_features"], self.validation_fraction))
-            return self._estimator(len(designs[key].features())).fit(rows.withColumn("_features", array_to_vector("_features")))
+            return self._estimator(len(designs[key].features())).fit(
+                rows.withColumn("_features", array_to_vector("_features"))
+            )
 
         return dict(zip(designs, map_concurrently(examples.sparkSession, fit, designs), strict=True))
 
@@ -65,7 +70,9 @@ class MllibLearner(Learner):
         records = [
             (key, source, float(share))
             for key, model in state["models"].items()
-            for (_, source), share in zip(state["designs"][key].features(), model.featureImportances.toArray(), strict=True)
+            for (_, source), share in zip(
+                state["designs"][key].features(), model.featureImportances.toArray(), strict=True
+            )
         ]
         shares = small_table(spark, records, "split int, feature string, share double")
         return shares.groupBy("split", "feature").agg(F.sum("share").alias("importance"))

@@ -40,7 +40,8 @@ class Curvature:
     @classmethod
     def of(cls, matrix: np.ndarray, labels: np.ndarray, coordinates: np.ndarray) -> "Curvature":
         (free, width), n = coordinates.shape, len(matrix)
-        x, basis = np.vstack([np.ones(n), matrix.T]), contrasts(free + 1)
+        x = np.vstack([np.ones(n), matrix.T])
+        basis = contrasts(free + 1)
         probabilities = class_probabilities(basis @ coordinates @ x)
         expected = basis.T @ probabilities
         hessian = np.empty((free, width, free, width))
@@ -52,7 +53,9 @@ class Curvature:
         return cls(n, loss, gradient.ravel(), hessian.reshape(free * width, free * width))
 
     def __add__(self, other: "Curvature") -> "Curvature":
-        return Curvature(self.n + other.n, self.loss + other.loss, self.gradient + other.gradient, self.hessian + other.hessian)
+        return Curvature(
+            self.n + other.n, self.loss + other.loss, self.gradient + other.gradient, self.hessian + other.hessian
+        )
 
 
 def minimise(

@@ -77,7 +77,9 @@ class Model(Saveable):
             if encoder.fold != FOLD or max(splits, default=FINAL) >= encoder.folds:
                 raise ValueError(f"a target encoder must be cross-fitted over all the folds in the column {FOLD!r}")
         derived = Derive(self.derive).apply(rows, {}, [])
-        encoders = map_concurrently(rows.sparkSession, lambda one: replace(one, nested=True).fit(derived), self.encoders)
+        encoders = map_concurrently(
+            rows.sparkSession, lambda one: replace(one, nested=True).fit(derived), self.encoders
+        )
         ready = is_stored(rows) and not (self.derive or encoders)
         prepared = rows if ready else pin(_prepare(spread(rows), self, encoders))
 
@@ -102,7 +104,9 @@ def _prepare(rows: DataFrame, model: Model, encoders: Sequence[Fitted]) -> DataF
 def _pick_encodings(rows: DataFrame, model: Model) -> DataFrame:
     """Of each array of nested encodings, keep the one for the row's split."""
     slots = {name: encoder.folds for encoder in model.encoders for name in encoder.keys}
-    return rows.withColumns({name: F.get(name, F.expr(f"if({SPLIT} = {FINAL}, {last}, {SPLIT})")) for name, last in slots.items()})
+    return rows.withColumns(
+        {name: F.get(name, F.expr(f"if({SPLIT} = {FINAL}, {last}, {SPLIT})")) for name, last in slots.items()}
+    )
 
 
 @dataclass(frozen=True)

@@ -42,7 +42,9 @@ def _name_pairs(results: DataFrame, pairs: Sequence[tuple[str, str]], left: str,
     return names.join(results, "_pair", "left").drop("_pair")
 
 
-def _with_paired_ranks(rows: DataFrame, measures: Sequence[str], partners: Sequence[str], by: Sequence[str]) -> DataFrame:
+def _with_paired_ranks(
+    rows: DataFrame, measures: Sequence[str], partners: Sequence[str], by: Sequence[str]
+) -> DataFrame:
     """Add ``_ranks<i>`` for measure ``i``: per partner, its rank among the rows that have that partner too.
 
     Ranks are centred on zero. They are found on distinct values, with one count per partner, so the
@@ -82,12 +84,16 @@ def chi_square_tests(rows: DataFrame, columns: Sequence[str], by: Sequence[str]
     Only occupied cells are ever listed: the empty ones contribute their expected counts, which is
     what the occupied ones leave of the total.
     """
-    pairs, table = list(combinations(sorted(columns), 2)), [*by, "_pair"]
-    combos = rows.groupBy(*by, *[F.col(name).cast("string").alias(name) for name in columns]).agg(F.count("*").alias("_n"))
+    pairs = list(combinations(sorted(columns), 2))
+    table = [*by, "_pair"]
+    texts = [F.col(name).cast("string").alias(name) for name in columns]
+    combos = rows.groupBy(*by, *texts).agg(F.count("*").alias("_n"))
     stacked = _stack(combos, [*by, "_n"], [(quoted(a), quoted(b)) for a, b in pairs], ["_a", "_b"])
     cells = pin(stacked.where(all_known("_a", "_b")).groupBy(*table, "_a", "_b").agg(F.sum("_n").alias("_seen")))
     margins = {"_row": [*table, "_a"], "_column": [*table, "_b"], "_all": table}
-    totals = [(cells.groupBy(*keys).agg(F.expr(f"double(sum(_seen)) AS {name}")), keys) for name, keys in margins.items()]
+    totals = [
+        (cells.groupBy(*keys).agg(F.expr(f"double(sum(_seen)) AS {name}")), keys) for name, keys in margins.items()
+    ]
     expected = lookup_all(cells, totals).withColumn("_expected", F.expr("_row * _column / _all"))
     # In a 2 x 2 table all cells are equally far from their expectation, so any one gives the statistic.
     corrected = """try_divide(
@@ -123,7 +129,9 @@ def kruskal_tests(
         F.expr("if(count(*) > 1, (sum(_n) - 1) * try_divide(sum(_sum * _sum / _n), sum(_squares)), null) AS h_stat"),
     )
     named = _name_pairs(results, list(product(categories, measures)), "category_column", "measure_column")
-    return named.fillna({"n": 0, "n_groups": 0}).withColumn("p_value", chi_square_p_value("h_stat", F.col("n_groups") - 1))
+    return named.fillna({"n": 0, "n_groups": 0}).withColumn(
+        "p_value", chi_square_p_value("h_stat", F.col("n_groups") - 1)
+    )
 
 
 def class_moments(rows: DataFrame, value: str, group: str, by: Sequence[str] = ()) -> DataFrame:
@@ -157,7 +165,9 @@ def mann_whitney_tests(rows: DataFrame, flags: Mapping[str, Column], features: S
     cells = _stack(rows.withColumns(marks), list(marks), [(f"double({quoted(name)})",) for name in features], ["value"])
     weights = {f"{name}_n": F.count_if(name) for name in marks}
     values = distribution(cells.withColumnRenamed("_pair", "_feature"), "value", ["_feature"], weights)
-    per_flag = _stack(values, ["_feature", "n", "n_upto"], [(name, f"{name}_upto") for name in weights], ["_a", "_a_upto"])
+    per_flag = _stack(
+        values, ["_feature", "n", "n_upto"], [(name, f"{name}_upto") for name in weights], ["_a", "_a_upto"]
+    )
     results = per_flag.groupBy(F.expr(f"_pair * {len(features)} + _feature AS _pair")).agg(
         F.expr("sum(_a) AS n_flagged"),
         F.expr("sum(n - _a) AS n_other"),

@@ -122,7 +122,8 @@ class KMeansBins(Stage):
         for _ in range(_MAX_EXACT_PASSES):
             bins = values.groupBy(bin_index("x", _midpoints(centres).tolist()))
             found = bins.agg(F.expr(_WEIGHTED_MEAN), F.max("x").alias("top")).toArrow().sort_by("mean")
-            means, tops = found["mean"].to_numpy(), found["top"].to_numpy()
+            means = found["mean"].to_numpy()
+            tops = found["top"].to_numpy()
             lost = len(centres) - len(means)
             if not lost and np.allclose(means, centres, rtol=1e-12, atol=self.tolerance):
                 return centres

@@ -62,7 +62,8 @@ def growing_ensemble(predictions: DataFrame, key: str, model: str, models: Seque
     ``predictions`` has one row per key and model, with ``fold``, ``prediction`` and the label. Only keys
     that every model predicted are used, so that all sizes are scored on the same rows.
     """
-    spark, schema = predictions.sparkSession, f"{model} string, ensemble_size int, mean_fold_auc double"
+    spark = predictions.sparkSession
+    schema = f"{model} string, ensemble_size int, mean_fold_auc double"
     if not models:
         return small_table(spark, [], f"{schema}, ensemble_auc double")
     parts = [

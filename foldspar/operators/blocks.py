@@ -54,7 +54,8 @@ class Block:
         """Per key set: the two parts of each row's key, the number of each row's cell, and a row of each cell."""
         for columns in members:
             # Each column has hash functions of its own, so the sum of a key's hashes is a hash of the key.
-            high, low = sum(self.high[at] for at in columns), sum(self.low[at] for at in columns)
+            high = sum(self.high[at] for at in columns)
+            low = sum(self.low[at] for at in columns)
             yield high, low, *_number(high + self.fold, low)
 
 
@@ -128,7 +129,9 @@ def _records(blobs: pa.ChunkedArray, layout: np.dtype) -> np.ndarray:
 def _blobs(records: np.ndarray, counts: np.ndarray) -> pa.Array:
     """Consecutive runs of records as one binary value each."""
     offsets = np.concatenate([[0], np.cumsum(counts) * records.itemsize]).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(records.view("u1"))])
+    return pa.Array.from_buffers(
+        pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(records.view("u1"))]
+    )
 
 
 def _number(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -158,7 +161,9 @@ def _pack(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.Rec
         yield packed(waiting)
 
 
-def _deal_cells(batches: Iterator[pa.RecordBatch], members: Members, powers: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _deal_cells(
+    batches: Iterator[pa.RecordBatch], members: Members, powers: int, buckets: int
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for packed, block_id in zip(batch["packed"], batch["block"], strict=True):
             block, used = Block.unpack(packed), 0
@@ -166,7 +171,9 @@ def _deal_cells(batches: Iterator[pa.RecordBatch], members: Members, powers: int
             cells = np.empty(len(block.fold) * len(members), _cell_type(powers))
             for high, low, cell_of_row, example in block.cells(members):
                 part = cells[used : used + len(example)]
-                part["high"], part["low"], part["fold"] = high[example], low[example], block.fold[example]
+                part["high"] = high[example]
+                part["low"] = low[example]
+                part["fold"] = block.fold[example]
                 part["cell"] = np.arange(used, used + len(example))
                 for power, term in enumerate(terms):
                     part["sums"][:, power] = np.bincount(cell_of_row, term)
@@ -183,12 +190,17 @@ def _answer_cells(bucket: pa.Table, powers: int) -> pa.Table:
     cells = _records(bucket["cells"], _cell_type(powers))
     key, _ = _number(cells["high"], cells["low"])
     key_and_fold = key * (int(cells["fold"].max()) + 2) + (cells["fold"] - HELD_OUT)
-    others = [np.bincount(key, sums)[key] - np.bincount(key_and_fold, sums)[key_and_fold] for sums in cells["sums"].T.copy()]
+    others = [
+        np.bincount(key, sums)[key] - np.bincount(key_and_fold, sums)[key_and_fold] for sums in cells["sums"].T.copy()
+    ]
     shared = np.flatnonzero(others[0])
     answers = np.empty(len(shared), _answer_type(powers))
-    answers["cell"], answers["sums"] = cells["cell"][shared], np.transpose([sums[shared] for sums in others])
+    answers["cell"] = cells["cell"][shared]
+    answers["sums"] = np.transpose([sums[shared] for sums in others])
     ends = np.cumsum([len(blob.as_buffer()) // cells.itemsize for blob in bucket["cells"]])
-    return pa.table({"block": bucket["block"], "answers": _blobs(answers, np.diff(np.searchsorted(shared, ends), prepend=0))})
+    return pa.table(
+        {"block": bucket["block"], "answers": _blobs(answers, np.diff(np.searchsorted(shared, ends), prepend=0))}
+    )
 
 
 def _sums_per_row(block: Block, members: Members, answers: np.ndarray) -> Iterator[np.ndarray]:

@@ -15,7 +15,9 @@ from foldspar.operators.ordering import Ordering, last_known, next_known
 from foldspar.operators.stages import ColumnStage, Stage, State
 
 
-def map_distinct(rows: DataFrame, source: str, output: str, rule: Callable[[object], object], data_type: str) -> DataFrame:
+def map_distinct(
+    rows: DataFrame, source: str, output: str, rule: Callable[[object], object], data_type: str
+) -> DataFrame:
     """Add the result of a Python rule, calling it once per distinct non-null value instead of once per row."""
 
     @F.pandas_udf(data_type)
@@ -83,7 +85,9 @@ class MergeRare(ColumnStage):
 
     def apply(self, rows: DataFrame, state: State, by: list[str]) -> DataFrame:
         def merged(name: str) -> Column:
-            unknown = F.when(F.isnull(name), F.lit(self.missing)).when(F.isnull(f"_count_{name}"), self.replacement(name))
+            unknown = F.when(F.isnull(name), F.lit(self.missing)).when(
+                F.isnull(f"_count_{name}"), self.replacement(name)
+            )
             return recode(name, self.aliases, unknown.otherwise(F.col(name)))
 
         counted = lookup_all(rows, [(state[name], [*by, name]) for name in self.inputs])
@@ -132,11 +136,15 @@ class NearestFrequent(ColumnStage):
 
     @staticmethod
     def _nearest(rows: DataFrame, frequent: DataFrame, name: str, by: list[str]) -> DataFrame:
-        value, below, above = F.col(name), F.col("_below"), F.col("_above")
+        value = F.col(name)
+        below = F.col("_below")
+        above = F.col("_above")
         asked = rows.where(value.isNotNull()).select(*by, name)
         merged = frequent.select(*by, name, value.alias("_frequent")).unionByName(asked, allowMissingColumns=True)
         values = merged.groupBy(*by, name).agg(F.max("_frequent").alias("_frequent"))
-        around = Ordering([name], by).scan(values, {"_below": last_known("_frequent"), "_above": next_known("_frequent")})
+        around = Ordering([name], by).scan(
+            values, {"_below": last_known("_frequent"), "_above": next_known("_frequent")}
+        )
         nearest = F.when(above - value < value - below, above).otherwise(F.coalesce(below, above))
         return around.select(*by, name, nearest.alias(f"_nearest_{name}"))
 

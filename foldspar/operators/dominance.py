@@ -22,10 +22,15 @@ MAX_SLAB_ROWS = 1_000_000
 MIN_SLAB_ROWS = 150_000
 
 # At equal y, items sort by kind. Points are the odd kinds.
-_LOWER_SLABS, _STRICT_QUERY, _POINT, _INCLUSIVE_QUERY = -1, 0, 1, 2
+_LOWER_SLABS = -1
+_STRICT_QUERY = 0
+_POINT = 1
+_INCLUSIVE_QUERY = 2
 
 
-def sum_right_and_below(points: DataFrame, queries: DataFrame, weights: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def sum_right_and_below(
+    points: DataFrame, queries: DataFrame, weights: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
     """Give every query the summed ``weights`` of its group's points with a greater ``x`` and a smaller ``y``.
 
     Both tables have the non-null columns ``x`` and ``y``. A query whose column ``inclusive`` is true also
@@ -36,7 +41,8 @@ def sum_right_and_below(points: DataFrame, queries: DataFrame, weights: Sequence
     offered = points.select(*by, "x", "y", *weights, F.lit(_POINT).alias("_kind"))
     items = asked.unionByName(offered, allowMissingColumns=True).withColumn("_turn", -F.col("x").cast("double"))
 
-    size, cores = items.count(), items.sparkSession.sparkContext.defaultParallelism
+    size = items.count()
+    cores = items.sparkSession.sparkContext.defaultParallelism
     slabs = max(math.ceil(size / MAX_SLAB_ROWS), min(size // MIN_SLAB_ROWS, cores), 1)
     count_in_slab = _slab_counter(list(by), list(weights))
     if slabs == 1:
@@ -80,7 +86,8 @@ def _slab_counter(by: list[str], weights: list[str]) -> Callable[[Iterator[pa.Re
         slab = pa.Table.from_batches(batches)
         turn, y, kind = (slab[name].to_numpy() for name in ("_turn", "y", "_kind"))
         group = slab.select(by).to_pandas().groupby(by, dropna=False).ngroup().to_numpy() if by else np.zeros(len(y))
-        sums, is_point = np.column_stack([slab[name].to_numpy() for name in weights]), kind % 2 == 1
+        sums = np.column_stack([slab[name].to_numpy() for name in weights])
+        is_point = kind % 2 == 1
         # Groups are visited upwards but ranked downwards, so no item has a lower rank in an earlier group.
         order = np.lexsort((is_point, turn, group))
         rank = np.empty(len(y), dtype=np.int64)
@@ -102,11 +109,15 @@ def _sum_earlier_and_lower(rank: np.ndarray, weights: np.ndarray) -> np.ndarray:
     place = np.arange(len(rank))
     item, found = place, np.zeros_like(weights)
     for bit in reversed(range(len(rank).bit_length())):
-        higher_bits, is_set = rank >> (bit + 1), (rank >> bit) & 1 == 1
+        higher_bits = rank >> (bit + 1)
+        is_set = (rank >> bit) & 1 == 1
         offered = weights * ~is_set[:, None]
         before = np.cumsum(offered, axis=0) - offered
         run_start = np.maximum.accumulate(np.where(np.diff(higher_bits, prepend=-1) != 0, place, 0))
         found += (before - before[run_start]) * is_set[:, None]
         regroup = np.argsort(is_set, kind="stable")
-        item, rank, weights, found = item[regroup], rank[regroup], weights[regroup], found[regroup]
+        item = item[regroup]
+        rank = rank[regroup]
+        weights = weights[regroup]
+        found = found[regroup]
     return found[np.argsort(item)]

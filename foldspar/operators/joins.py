@@ -39,7 +39,8 @@ def lookup_all(rows: DataFrame, tables: Iterable[KeyedTable], how: str = "left")
         return table, keys, None if fits_broadcast(table) else _hot_hashes(rows, keys)
 
     # Shuffled joins go first, so that the columns of the broadcast ones are not shuffled along.
-    joined, prepared = rows, map_concurrently(rows.sparkSession, prepare, tables)
+    joined = rows
+    prepared = map_concurrently(rows.sparkSession, prepare, tables)
     for table, keys, hot in sorted(prepared, key=lambda entry: entry[2] is None):
         joined = _join(joined, table, keys, hot, how) if keys else _attach_single_row(joined, table)
     return joined

@@ -25,7 +25,8 @@ def to_matrix(values: pa.Array, width: int | None = None) -> np.ndarray:
     """A numeric column, or one of equally long arrays, as a matrix of doubles with NaN for null."""
     if not _holds_arrays(values):
         return values.cast(pa.float64(), safe=False).to_numpy(zero_copy_only=False)[:, None]
-    flat, filled = to_matrix(values.flatten()), len(values) - values.null_count
+    flat = to_matrix(values.flatten())
+    filled = len(values) - values.null_count
     width = flat.size // max(filled, 1) if width is None else width
     if not values.null_count:
         return flat.reshape(filled, width)

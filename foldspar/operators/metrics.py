@@ -43,7 +43,9 @@ def binary_report(
     rows: DataFrame, probability: str, label: str, by: Sequence[str] = (), threshold: float = 0.5
 ) -> DataFrame:
     """Confusion counts, accuracy and Matthews correlation above a threshold, with log loss and AUC."""
-    p, positives, negatives = F.col(probability), F.col("pos"), F.expr("n - pos")
+    p = F.col(probability)
+    positives = F.col("pos")
+    negatives = F.expr("n - pos")
     called = (p > threshold).cast("int")
     counts = _score_distribution(rows, probability, label, by).groupBy(*by).agg(
         F.sum(positives * called).alias("tp"),
@@ -65,7 +67,9 @@ def confusion_report(
 
     Every cell of a group also carries the group's ``accuracy`` and its mean average precision ``map<k>``.
     """
-    ranked = rows.where(all_known(scores, label)).select(*by, F.col(label).alias("actual"), top_labels(scores, classes, k).alias("_top"))
+    ranked = rows.where(all_known(scores, label)).select(
+        *by, F.col(label).alias("actual"), top_labels(scores, classes, k).alias("_top")
+    )
     cells = ranked.groupBy(*by, F.col("_top")[0].alias("predicted"), "actual").agg(
         F.count("*").alias("n"), F.sum(reciprocal_rank("_top", "actual")).alias("_points")
     )

@@ -80,7 +80,8 @@ class Moments:
     def rmse(self, fit: LinearFit) -> float:
         """The error on these rows of a single-target fit, wherever it was made."""
         residual = np.zeros(len(self.mean))
-        residual[fit.inputs], residual[fit.target] = -fit.weights, 1.0
+        residual[fit.inputs] = -fit.weights
+        residual[fit.target] = 1.0
         bias = residual @ self.mean - fit.intercept
         return float(np.sqrt(max(residual @ self.scatter @ residual, 0.0) / self.n + bias**2))
 
@@ -118,7 +119,8 @@ def with_out_of_fold_fit(rows: DataFrame, inputs: Sequence[str], target: str, fo
 
     The estimate is a plain column expression, so it suits the first stage of a residual model.
     """
-    parts, estimate = moments_by(rows, [*inputs, target], fold), F.lit(None).cast("double")
+    parts = moments_by(rows, [*inputs, target], fold)
+    estimate = F.lit(None).cast("double")
     for number in parts:
         if others := pooled(parts, [number]):
             fit = others.least_squares(range(len(inputs)), len(inputs))
@@ -152,7 +154,9 @@ def group_least_squares(
         eliminated = {"_solvable": f"_solvable AND _a{k}_{k} >= {tolerance!r}D * _variance{k}"}
         for j in range(k + 1, last + 1):
             ratio = f"try_divide(_a{k}_{j}, _a{k}_{k})"
-            eliminated |= {f"_a{i}_{j}": ratio if i == k else f"_a{i}_{j} - _a{i}_{k} * {ratio}" for i in range(last + 1)}
+            eliminated |= {
+                f"_a{i}_{j}": ratio if i == k else f"_a{i}_{j} - _a{i}_{k} * {ratio}" for i in range(last + 1)
+            }
         system = system.withColumns({name: F.expr(sql) for name, sql in eliminated.items()})
     weights = [f"_a{i}_{last}" for i in range(last)]
     explained = " + ".join(f"{weight} * _mean{i}" for i, weight in enumerate(weights))

@@ -74,7 +74,8 @@ def next_known(value: ColumnOrName) -> Scan:
 def _frames(by: Sequence[str], order: Sequence[str], last_row: int) -> dict[str, WindowSpec]:
     """Window frames by reach. Looking ahead uses the reverse order, as a frame that shrinks is quadratic."""
     group = Window.partitionBy(*by)
-    forward, backward = group.orderBy(*order), group.orderBy(*map(F.desc, order))
+    forward = group.orderBy(*order)
+    backward = group.orderBy(*map(F.desc, order))
     return {
         "before": forward.rowsBetween(Window.unboundedPreceding, last_row),
         "after": backward.rowsBetween(Window.unboundedPreceding, last_row),
@@ -94,9 +95,13 @@ class Ordering:
     by: Sequence[str] = ()
     split: bool = True
 
-    def sized_for(self, rows: DataFrame) -> "Ordering":
-        """This ordering, splitting groups only if ``rows`` has one that is too long for a task."""
-        longest = rows.groupBy(*self.by).agg(F.count("*").alias("_n")).agg(F.max("_n")).first()[0]
+    def sized_for(self, rows: DataFrame, length: Column | None = None) -> "Ordering":
+        """This ordering, splitting groups only if ``rows`` has one that is too long for a task.
+
+        ``length`` is an aggregate that bounds a group's rows, where one is cheaper than counting them.
+        """
+        lengths = rows.groupBy(*self.by).agg((F.count("*") if length is None else length).alias("_n"))
+        longest = lengths.agg(F.max("_n")).first()[0]
         return replace(self, split=not self.by or (longest or 0) > MAX_UNSPLIT_ROWS)
 
     def number(self, rows: DataFrame, name: str) -> DataFrame:
@@ -124,7 +129,8 @@ class Ordering:
         # Range boundaries come from a sample, so the slabs are written down before they are read twice.
         ranged = rows.repartitionByRange(*self.by, *self.order)
         placed = pin(ranged.withColumns({_SLAB: F.spark_partition_id(), "_all": F.lit(0)}))
-        results, slabs = self._windowed([_SLAB, *self.by], scans), len(placed.inputFiles())
+        results = self._windowed([_SLAB, *self.by], scans)
+        slabs = len(placed.inputFiles())
         if slabs > 1:
             placed = lookup(placed.repartitionById(slabs, _SLAB), self._carries(placed, scans), [*self.by, _SLAB])
             results = {name: scans[name].resume(own, F.col("_carry")[name]) for name, own in results.items()}

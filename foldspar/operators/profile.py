@@ -84,7 +84,9 @@ def summarise_columns(rows: DataFrame, columns: Sequence[str], by: Sequence[str]
     """:func:`describe_groups` of every column, with adjusted skewness and kurtosis and the Jarque-Bera test."""
     cells = melt(rows, {name: F.col(name).cast("double") for name in columns}, keep=by)
     described = describe_groups(cells, "value", [*by, "column_name"])
-    n, g1, g2 = F.col("n").cast("double"), F.expr("try_divide(m3, pow(m2, 1.5))"), F.expr("try_divide(m4, m2 * m2) - 3")
+    n = F.col("n").cast("double")
+    g1 = F.expr("try_divide(m3, pow(m2, 1.5))")
+    g2 = F.expr("try_divide(m4, m2 * m2) - 3")
     shaped = described.withColumns(
         {
             "skewness": F.try_divide(g1 * F.sqrt(n * (n - 1)), n - 2),
@@ -115,7 +117,9 @@ def null_patterns(rows: DataFrame, columns: Sequence[str], stats: Mapping[str, C
     pattern = F.concat_ws(",", *[F.when(F.isnull(name), name) for name in sorted(columns)])
     size = add_all(F.isnull(name).cast("int") for name in columns)
     further = [stat.alias(name) for name, stat in (stats or {}).items()]
-    counts = pin(rows.groupBy(pattern.alias("pattern"), size.alias("null_columns")).agg(F.count("*").alias("n"), *further))
+    counts = pin(
+        rows.groupBy(pattern.alias("pattern"), size.alias("null_columns")).agg(F.count("*").alias("n"), *further)
+    )
     same_size = counts.groupBy("null_columns").agg(F.sum("n").alias("n_same_count"))
     totals = lookup_all(counts, [(counts.agg(F.sum("n").alias("_total")), []), (same_size, ["null_columns"])])
     return totals.select("pattern", "null_columns", "n", F.expr("n / _total AS share"), "n_same_count", *(stats or {}))

@@ -79,7 +79,8 @@ def quantile(value: str, probability: float) -> Column:
 
 def within_quantiles(low: float, high: float) -> Column:
     """On a distribution: whether the value lies between two of its group's quantiles, inclusive."""
-    (a, b), (c, d) = _fraction(low).as_integer_ratio(), _fraction(high).as_integer_ratio()
+    a, b = _fraction(low).as_integer_ratio()
+    c, d = _fraction(high).as_integer_ratio()
     return F.expr(f"(n_upto - 1) * {b} >= (n_total - 1) * {a} AND (n_upto - n) * {d} <= (n_total - 1) * {c}")
 
 
@@ -94,11 +95,14 @@ def quantile_arrays(values: DataFrame, value: str, probabilities: Sequence[float
         raise ValueError(f"the probabilities have no common denominator up to {_FINEST_PROBABILITY}")
     wanted = constant([int(fraction * steps) for fraction in fractions], "array<bigint>")
     # Positions are in units of 1/steps. A value takes part in the quantiles strictly between these two.
-    start, end, gap = F.expr(f"(n_upto - n - 1) * {steps}"), F.expr(f"n_upto * {steps}"), F.expr("n_total - 1")
+    start = F.expr(f"(n_upto - n - 1) * {steps}")
+    end = F.expr(f"n_upto * {steps}")
+    gap = F.expr("n_total - 1")
     near_a_step = F.pmod(end, F.greatest(gap, F.lit(1))) < end - start
     touched = F.filter(wanted, lambda step: (start < step * gap) & (step * gap < end))
     offers = values.where(near_a_step).withColumn("_step", F.explode(touched))
-    low, high = F.min(value).cast("double"), F.max(value).cast("double")
+    low = F.min(value).cast("double")
+    high = F.max(value).cast("double")
     found = offers.groupBy(*by, "_step").agg(_interpolated(low, high, F.col("_step"), steps).alias("_quantile"))
     return found.groupBy(*by).agg(F.sort_array(F.collect_list("_quantile")).alias("quantiles"))
 

@@ -70,7 +70,8 @@ class FeatureRegistry:
     def catalog(self, features: DataFrame) -> DataFrame:
         """Describe the result of :meth:`run`: every step, and every original column that a step reads."""
         original = [name for name in features.columns if name not in self.steps]
-        depth, read = self.depths(original), {name for step in self.steps.values() for name in step.inputs}
+        depth = self.depths(original)
+        read = {name for step in self.steps.values() for name in step.inputs}
         records = [(name, "original", 0, None, None) for name in original if name in read]
         records += [
             (name, "built" if name in depth else "unresolved", depth.get(name), name, step.expression)

@@ -22,7 +22,8 @@ def column_statistics(
     If ``ordered``, the aggregate runs over the column's distribution and so may be a quantile. Columns
     are stacked first, since Spark runs one narrow aggregate much faster than hundreds side by side.
     """
-    cells, keys = melt(rows, {source: F.col(source).cast("double") for source in columns}, keep=by), [*by, "column_name"]
+    cells = melt(rows, {source: F.col(source).cast("double") for source in columns}, keep=by)
+    keys = [*by, "column_name"]
     found = (distribution(cells, "value", keys) if ordered else cells).groupBy(*keys).agg(statistic.alias("value"))
     entries = found.groupBy(*by).agg(F.expr("map_from_entries(collect_list(struct(column_name, value))) AS _entries"))
     return entries.select(*by, F.struct(*[F.col("_entries")[source].alias(source) for source in columns]).alias(name))
@@ -57,7 +58,8 @@ class Scale(ColumnStage):
 
     def apply(self, rows: DataFrame, state: State, by: list[str]) -> DataFrame:
         def scaled(name: str) -> Column:
-            line, instead = f"_scale.{quoted(name)}", "null" if self.zero_spread is None else self.zero_spread
+            line = f"_scale.{quoted(name)}"
+            instead = "null" if self.zero_spread is None else self.zero_spread
             return F.expr(f"({quoted(name)} - {line}.centre) / if({line}.spread = 0, {instead}, {line}.spread)")
 
         lines = lookup(rows, state["scales"], by)

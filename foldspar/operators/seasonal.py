@@ -39,7 +39,9 @@ def reconstruct_gaps(
     """
     dimensions = [*gappy, *complete]
     gaps = rows.where(F.isnull(value))
-    flagged = lookup_all(rows, [(gaps.groupBy(date, d).agg(F.count("*").alias(f"_gaps_{d}")), [date, d]) for d in gappy])
+    flagged = lookup_all(
+        rows, [(gaps.groupBy(date, d).agg(F.count("*").alias(f"_gaps_{d}")), [date, d]) for d in gappy]
+    )
 
     def measured(dimension: str) -> Column:
         clean = all_of(F.isnull(f"_gaps_{other}") for other in gappy if other != dimension)
@@ -98,14 +100,18 @@ class SeasonalTotal(Stage):
         daily = pin(daily)
         years = daily.groupBy(F.year(self.date)).agg(F.avg("_total").alias("_mean"))
         level, rest = run_concurrently(
-            rows.sparkSession, lambda: years.agg(F.avg("_mean")).first()[0], lambda: moments(daily, [*self._wave(), "_rest"])
+            rows.sparkSession,
+            lambda: years.agg(F.avg("_mean")).first()[0],
+            lambda: moments(daily, [*self._wave(), "_rest"]),
         )
         fit = rest and rest.least_squares([0, 1], 2)
         effects = {name: daily.select(name, f"{name}_effect").distinct() for name in self._periods()}
         return {**effects, "level": level, "wave": [float(fit.intercept), *fit.weights.tolist()] if fit else [0.0] * 3}
 
     def apply(self, rows: DataFrame, state: State, by: list[str]) -> DataFrame:
-        periods, (offset, cos_weight, sin_weight), (cos, sin) = self._periods(), state["wave"], self._wave()
+        periods = self._periods()
+        offset, cos_weight, sin_weight = state["wave"]
+        cos, sin = self._wave()
         total = F.lit(state["level"]) + offset + cos_weight * cos + sin_weight * sin
         for name in periods:
             total += F.coalesce(f"{name}_effect", F.lit(0.0))
@@ -138,14 +144,16 @@ class RecurringShare(Stage):
         return {"shares": slots.agg(F.avg("_share").alias(self.output))}
 
     def apply(self, rows: DataFrame, state: State, by: list[str]) -> DataFrame:
-        return lookup(rows.withColumn("_slot", self._slot()), state["shares"], [*by, *self.series, "_slot"]).drop("_slot")
+        slotted = rows.withColumn("_slot", self._slot())
+        return lookup(slotted, state["shares"], [*by, *self.series, "_slot"]).drop("_slot")
 
     def lineage(self) -> dict[str, list[str]]:
         return {self.output: [self.date, *self.series]}
 
     def _slot(self) -> Column:
         """The date as the number YMMDD, with the year counted within its cycle."""
-        return F.pmod(F.year(self.date), F.lit(self.years)) * 10_000 + F.month(self.date) * 100 + F.dayofmonth(self.date)
+        year = F.pmod(F.year(self.date), F.lit(self.years))
+        return year * 10_000 + F.month(self.date) * 100 + F.dayofmonth(self.date)
 
 
 def strongest_cycles(rows: DataFrame, date: str, value: str, dimensions: Sequence[str], peaks: int = 3) -> DataFrame:
@@ -159,9 +167,13 @@ def strongest_cycles(rows: DataFrame, date: str, value: str, dimensions: Sequenc
     days = pin(Ordering([date]).number(totals, "_day"))
     length = days.count()
 
-    members = melt(known, {name: F.col(name).cast("string") for name in dimensions}, [date, value], "dimension", "member")
+    members = melt(
+        known, {name: F.col(name).cast("string") for name in dimensions}, [date, value], "dimension", "member"
+    )
     daily = lookup(members.groupBy("dimension", "member", date).agg(F.sum(value).alias("_part")), days, [date], "inner")
-    series = daily.groupBy("dimension", "member").agg(F.expr("collect_list(struct(_day - 1, _part / _total)) AS _points"))
+    series = daily.groupBy("dimension", "member").agg(
+        F.expr("collect_list(struct(_day - 1, _part / _total)) AS _points")
+    )
 
     @F.arrow_udf("array<struct<k: int, magnitude: double>>")
     def spectrum_peaks(batch: pa.Array) -> pa.Array:

@@ -68,7 +68,8 @@ def with_rolling_moments(rows: DataFrame, ordering: Ordering, value: str, before
 
         # Centring keeps the running sums small. Where the last run of equal values began tells a
         # constant window from the rounding noise that they still leave.
-        centre, seen = F.avg(value).over(upto(Window.unboundedFollowing)), F.count(value)
+        centre = F.avg(value).over(upto(Window.unboundedFollowing))
+        seen = F.count(value)
         changed = F.col(value) != F.last(value, ignorenulls=True).over(upto(-1))
         marked = block.withColumns({"_centre": centre, "_run": F.when(changed, seen.over(upto(-1)))})
         x = F.col(value) - F.col("_centre")
@@ -99,7 +100,8 @@ def clip_to_rolling_band(
     rows: DataFrame, ordering: Ordering, value: str, before: int, after: int, deviations: float
 ) -> DataFrame:
     """Add ``lower_bound`` and ``upper_bound`` around the rolling mean, and the value ``clipped`` to them."""
-    mean, width = F.col("window_mean"), deviations * F.col("window_std")
+    mean = F.col("window_mean")
+    width = deviations * F.col("window_std")
     rolled = with_rolling_moments(rows, ordering, value, before, after)
     banded = rolled.withColumns({"lower_bound": mean - width, "upper_bound": mean + width})
     clipped = banded.withColumn("clipped", clip(value, F.col("lower_bound"), F.col("upper_bound")))

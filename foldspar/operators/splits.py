@@ -56,7 +56,12 @@ def _shuffled(rows: DataFrame, keys: Sequence[str], strata: Sequence[str], seed:
 
 
 def with_stratified_folds(
-    rows: DataFrame, keys: Sequence[str], strata: Sequence[str], folds: int, seed: int = DEFAULT_SEED, name: str = "fold"
+    rows: DataFrame,
+    keys: Sequence[str],
+    strata: Sequence[str],
+    folds: int,
+    seed: int = DEFAULT_SEED,
+    name: str = "fold",
 ) -> DataFrame:
     """Deal the rows of each stratum to the folds in turn, so its fold sizes differ by at most one."""
     # Each stratum starts at a fold of its own, or the first folds would get every stratum's spare rows.
@@ -90,8 +95,12 @@ def with_group_folds(rows: DataFrame, group: str, folds: int, name: str = "fold"
     groups = pin(rows.groupBy(group).agg(F.count("*").alias("_size")))
     sizes = groups.groupBy("_size").count().toArrow().sort_by([("_size", "descending")]).to_pydict()
     loads = [0] * folds
-    patterns = [(size, list(_deal(loads, size, count))) for size, count in zip(sizes["_size"], sizes["count"], strict=True)]
-    table = small_table(rows.sparkSession, patterns, "_size bigint, _runs array<struct<start: bigint, cycle: array<int>>>")
+    patterns = [
+        (size, list(_deal(loads, size, count))) for size, count in zip(sizes["_size"], sizes["count"], strict=True)
+    ]
+    table = small_table(
+        rows.sparkSession, patterns, "_size bigint, _runs array<struct<start: bigint, cycle: array<int>>>"
+    )
     placed = lookup(Ordering([group], ["_size"]).number(groups, "_place"), table, ["_size"])
     placed = placed.withColumn("_run", F.expr("element_at(filter(_runs, run -> run.start <= _place), -1)"))
     dealt = placed.select(group, F.expr("_run.cycle[int((_place - _run.start) % size(_run.cycle))]").alias(name))

@@ -26,7 +26,9 @@ def survival_curve(rows: DataFrame, time: str, event: str, by: Sequence[str] = (
     times = distribution(rows.where(F.isnotnull(event)), time, by, {"events": F.count_if(F.col(event) == 1)})
     at_risk = F.expr("n_total - n_upto + n")
     rates = times.select(*by, time, at_risk.alias("at_risk"), (F.col("events") / at_risk).alias("_rate"))
-    summed = Ordering([time], by).scan(rates, {"hazard": running_sum("_rate"), "_log": running_sum(F.expr("log1p(-_rate)"))})
+    summed = Ordering([time], by).scan(
+        rates, {"hazard": running_sum("_rate"), "_log": running_sum(F.expr("log1p(-_rate)"))}
+    )
     # A rate of 1 has no logarithm. It leaves nobody at risk, so it can only be the last.
     return summed.select(*by, time, "at_risk", F.expr("if(_rate = 1, 0, exp(_log)) AS survival"), "hazard")
 
@@ -87,9 +89,8 @@ def concordance(rows: DataFrame, time: str, event: str, risk: str, by: Sequence[
     counts = _against_later_rows(rows, time, event, risk, by, limits).groupBy(*by).agg(
         *[F.expr(f"sum(if(`limit` = '{name}', events * bigint(n), 0)) AS _{name}") for name in ("all", "below", "upto")]
     )
-    return counts.select(*by, F.expr("_all AS pairs"), F.expr("_below AS concordant"), F.expr("_upto - _below AS tied")).withColumn(
-        "c_index", F.expr("try_divide(concordant + tied / 2, pairs)")
-    )
+    named = counts.selectExpr(*by, "_all AS pairs", "_below AS concordant", "_upto - _below AS tied")
+    return named.withColumn("c_index", F.expr("try_divide(concordant + tied / 2, pairs)"))
 
 
 def equity_score(c_index: str = "c_index") -> Column:

@@ -91,7 +91,11 @@ def _sums_outside_folds(target: str, fold: str, folds: int, sums: Sequence[str],
     y, fold = f"double({target})", quoted(fold)
     terms = {"n": "1L", "total": y, "squares": f"{y} * {y}"}
     inside = [*(f"{fold} = {number}" for number in range(folds)), "false"]
-    return [F.expr(f"sum(if({test}, 0, {terms[name]})) AS {prefix}{name}{at}") for name in sums for at, test in enumerate(inside)]
+    return [
+        F.expr(f"sum(if({test}, 0, {terms[name]})) AS {prefix}{name}{at}")
+        for name in sums
+        for at, test in enumerate(inside)
+    ]
 
 
 def _pool_without(left_out: Collection[int], folds: int, sums: Sequence[str], prefix: str) -> Pool:
@@ -123,8 +127,11 @@ class TargetEncoder(Stage):
 
     def learn(self, rows: DataFrame, by: list[str]) -> State:
         labelled = rows.where(F.expr(self.target).isNotNull())
-        own, shared = (_sums_outside_folds(self.target, self.fold, self.folds, self.rule.sums, p) for p in ("_key_", "_all_"))
-        overall, encodings = pin(labelled.groupBy(*by).agg(*shared)), self._encodings()
+        own, shared = (
+            _sums_outside_folds(self.target, self.fold, self.folds, self.rule.sums, p) for p in ("_key_", "_all_")
+        )
+        overall = pin(labelled.groupBy(*by).agg(*shared))
+        encodings = self._encodings()
         nothing = {name.replace("_all_", "_key_"): F.lit(0.0) for name in overall.columns[len(by) :]}
         state = {"_unseen": overall.withColumns(nothing).select(*by, encodings.alias("_unseen"))}
         for name, keys in self.keys.items():
@@ -134,7 +141,9 @@ class TargetEncoder(Stage):
         return state
 
     def apply(self, rows: DataFrame, state: State, by: list[str]) -> DataFrame:
-        own = F.coalesce(F.col(self.fold) if self.folds and self.fold in rows.columns else F.lit(None), F.lit(self.folds))
+        own = F.coalesce(
+            F.col(self.fold) if self.folds and self.fold in rows.columns else F.lit(None), F.lit(self.folds)
+        )
         tables = [(state[name], [*by, *keys]) for name, keys in self.keys.items()]
         matched = lookup_all(rows, [*tables, (state["_unseen"], by)])
         encoded = matched.withColumns({name: F.coalesce(f"_encodings_{name}", "_unseen")[own] for name in self.keys})
@@ -146,7 +155,9 @@ class TargetEncoder(Stage):
     def _encodings(self) -> Column:
         @cache
         def without(*left_out: int) -> Column:
-            pools = (_pool_without(set(left_out) - {self.folds}, self.folds, self.rule.sums, p) for p in ("_key_", "_all_"))
+            pools = (
+                _pool_without(set(left_out) - {self.folds}, self.folds, self.rule.sums, p) for p in ("_key_", "_all_")
+            )
             return self.rule.encode(*pools)
 
         slots = range(self.folds + 1)
@@ -174,7 +185,9 @@ def one_row_per_class(rows: DataFrame, label: str, classes: Sequence[str]) -> Da
     return repeated.withColumn("is_class", (F.col(label) == F.col("class")).cast("int"))
 
 
-def encode_quantile_bins(rows: DataFrame, value: str, target: str, bins: int, folds: int, fold: str = "fold") -> DataFrame:
+def encode_quantile_bins(
+    rows: DataFrame, value: str, target: str, bins: int, folds: int, fold: str = "fold"
+) -> DataFrame:
     """Add the quantile ``bin`` of a number and its mean target ``encoding``, both fitted on the other folds.
 
     Null is bin -1. A bin that is empty in the other folds takes their overall mean. All work after the
@@ -182,8 +195,12 @@ def encode_quantile_bins(rows: DataFrame, value: str, target: str, bins: int, fo
     """
     sums = _sums_outside_folds(target, fold, folds, Smoothed.sums, "_")
     pools = [_pool_without([number], folds, Smoothed.sums, "_") for number in range(folds)]
-    entries = [F.struct(F.lit(at).alias(fold), pool.n.alias("n"), pool.total.alias("total")) for at, pool in enumerate(pools)]
-    fitting = pin(rows.where(F.expr(target).isNotNull()).groupBy(value).agg(*sums).select(value, F.inline(F.array(*entries))))
+    entries = [
+        F.struct(F.lit(at).alias(fold), pool.n.alias("n"), pool.total.alias("total")) for at, pool in enumerate(pools)
+    ]
+    fitting = pin(
+        rows.where(F.expr(target).isNotNull()).groupBy(value).agg(*sums).select(value, F.inline(F.array(*entries)))
+    )
 
     counts = fitting.where(F.isnotnull(value) & (F.col("n") > 0)).drop("total")
     edges = quantile_edges(accumulate(counts, value, [fold], ["n"]), value, [i / bins for i in range(1, bins)], [fold])
@@ -191,6 +208,7 @@ def encode_quantile_bins(rows: DataFrame, value: str, target: str, bins: int, fo
     binned = pin(lookup(fitting, pin(edges), [fold]).withColumn("bin", number).drop("edges"))
 
     mean = F.try_divide(F.sum("total"), F.sum("n"))
-    bin_means, fold_means = binned.groupBy(fold, "bin").agg(mean.alias("_bin")), binned.groupBy(fold).agg(mean.alias("_all"))
+    bin_means = binned.groupBy(fold, "bin").agg(mean.alias("_bin"))
+    fold_means = binned.groupBy(fold).agg(mean.alias("_all"))
     means = lookup_all(binned, [(bin_means, [fold, "bin"]), (fold_means, [fold])])
     return lookup(rows, means.select(fold, value, "bin", F.coalesce("_bin", "_all").alias("encoding")), [fold, value])

@@ -12,5 +12,6 @@ WITH names AS (
     SELECT model_group, first(brand ORDER BY n DESC, brand) AS usual
     FROM (SELECT model_group, brand, count(*) AS n FROM grouped WHERE brand IS NOT NULL GROUP BY ALL) GROUP BY 1
 )
-SELECT id, model_group, if(model_group IS NULL, brand, usual) AS brand_fixed, brand_fixed IS DISTINCT FROM brand AS changed
+SELECT id, model_group, if(model_group IS NULL, brand, usual) AS brand_fixed, brand_fixed IS DISTINCT
+    FROM brand AS changed
 FROM grouped LEFT JOIN brands USING (model_group)

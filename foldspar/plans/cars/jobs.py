@@ -78,7 +78,8 @@ def car_listing_parse(spark: SparkSession, data_dir: str, out_dir: str | None =
 @job
 def car_name_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Group model names by their shared first words, and correct each brand to the usual one of its group."""
-    workspace, listings = Workspace(spark, out_dir), read_listings(spark, data_dir)
+    workspace = Workspace(spark, out_dir)
+    listings = read_listings(spark, data_dir)
     repair = load_or_build(workspace, "name_repair", lambda: NAME_REPAIR.fit(listings))
     stored = workspace.write("repaired", repair.transform(listings))
     return stored.selectExpr("id", "model_group", "brand_fixed", "NOT brand_fixed <=> brand AS changed")
@@ -103,7 +104,8 @@ def modal_profile_anova(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def truncated_svd_categories(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compress six category columns with thousands of values to three numbers that any model can take."""
-    listings, outputs = read_listings(spark, data_dir), ["svd1", "svd2", "svd3"]
+    listings = read_listings(spark, data_dir)
+    outputs = ["svd1", "svd2", "svd3"]
     svd = OneHotSvd(["brand", "model_name", "fuel_type", "transmission", "ext_col", "int_col"], outputs)
     fitted = load_or_build(Workspace(spark, out_dir), "singular_vectors", lambda: svd.fit(train_rows(listings)))
     return fitted.transform(listings).select("id", *outputs)
@@ -116,7 +118,8 @@ def chained_model_impute(spark: SparkSession, data_dir: str, out_dir: str | None
     Every tenth advert trains nothing. ``hp_check`` is what the imputer makes of such an advert once its
     known horsepower is hidden, which shows how good the real estimates are.
     """
-    workspace, used = Workspace(spark, out_dir), ENGINE_IMPUTER.lineage()["hp"]
+    workspace = Workspace(spark, out_dir)
+    used = ENGINE_IMPUTER.lineage()["hp"]
     cars = pin(parse_listings(spread(read_listings(spark, data_dir))).select("id", *used))
     imputer = load_or_build(workspace, "imputer", lambda: ENGINE_IMPUTER.fit(cars))
     workspace.write("validation_errors", imputer.state["errors"])
@@ -131,7 +134,9 @@ def car_price_model(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Cross-validate ``PRICE_MODEL`` on the parsed adverts, report what drives it, and price the test adverts."""
     workspace = Workspace(spark, out_dir)
     price = F.when(F.col("src") == "train", parse_digits("price", ["$", ","]))
-    cars = pin(parse_listings(spread(read_listings(spark, data_dir))).withColumn("price_value", price).drop("engine_text"))
+    cars = pin(
+        parse_listings(spread(read_listings(spark, data_dir))).withColumn("price_value", price).drop("engine_text")
+    )
     labelled = train_rows(cars, "price_value").withColumn("fold", modulo_fold("id", PRICE_FOLDS))
     score = per_fold(rmse=rmse("price_value", "prediction"), rmsle=rmsle("price_value", "prediction"))
     experiment = Experiment(PRICE_MODEL, range(PRICE_FOLDS), ["id", "price_value", "prediction"], score)

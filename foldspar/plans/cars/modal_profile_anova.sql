@@ -1,5 +1,6 @@
 WITH used AS (
-    SELECT ext_col, int_col, try_cast(price AS INT) AS y, count(*) OVER (PARTITION BY brand, model_name, fuel_type) AS size
+    SELECT ext_col, int_col, try_cast(price AS INT) AS y,
+        count(*) OVER (PARTITION BY brand, model_name, fuel_type) AS size
     FROM car_listings
     WHERE src = 'train' AND brand || model_name || fuel_type IS NOT NULL
         AND regexp_full_match(price, '[0-9]+') AND try_cast(price AS INT) IS NOT NULL

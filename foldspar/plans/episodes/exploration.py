@@ -44,7 +44,10 @@ def group_target_spread(spark: SparkSession, data_dir: str) -> DataFrame:
         {"_rank": running_sum(F.lit(1)), "_groups": group_sum(F.lit(1)), "_std": group_sum("std")},
     )
     return ranked.selectExpr(
-        *described.columns, "try_divide(std, mean) AS cv", "_std / _groups AS podcast_mean_std", "int(_rank) AS size_rank"
+        *described.columns,
+        "try_divide(std, mean) AS cv",
+        "_std / _groups AS podcast_mean_std",
+        "int(_rank) AS size_rank",
     )
 
 
@@ -53,8 +56,14 @@ def binned_target_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean target on a 20 x 20 quantile grid of length and host popularity, also net of each podcast's mean."""
     axes = {"length": "length_minutes", "host": "host_popularity"}
     rows = train_rows(read_episodes(spark, data_dir), *axes.values(), TARGET)
-    binned = QuantileBins(axes, 20).fit(rows).transform(with_group_stats(rows, ["podcast_name"], {"_usual": F.avg(TARGET)}))
-    cell = [F.col(axis)[field].alias(f"{axis}_{name}") for field, name in (("number", "bin"), ("midpoint", "mid")) for axis in axes]
+    binned = QuantileBins(axes, 20).fit(rows).transform(
+        with_group_stats(rows, ["podcast_name"], {"_usual": F.avg(TARGET)})
+    )
+    cell = [
+        F.col(axis)[field].alias(f"{axis}_{name}")
+        for field, name in (("number", "bin"), ("midpoint", "mid"))
+        for axis in axes
+    ]
     cells = binned.groupBy(*cell).agg(
         F.count("*").alias("n"),
         F.avg(TARGET).alias("mean_target"),
@@ -79,7 +88,9 @@ def group_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit listening time on length and host popularity for each podcast, to see whether their slopes differ."""
     rows = train_rows(read_episodes(spark, data_dir), "podcast_name")
     fits = group_least_squares(rows, ["length_minutes", "host_popularity"], TARGET, ["podcast_name"], min_rows=5)
-    return fits.selectExpr("podcast_name", "n", "intercept", "weights[0] AS length_coef", "weights[1] AS host_coef", "r2")
+    return fits.selectExpr(
+        "podcast_name", "n", "intercept", "weights[0] AS length_coef", "weights[1] AS host_coef", "r2"
+    )
 
 
 @job

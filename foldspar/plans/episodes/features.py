@@ -31,7 +31,9 @@ NUMERIC_REPAIR = Chain(
 def episode_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clip the numeric inputs of every source to 0..1, filling and flagging nulls by the means of train rows."""
     episodes = read_episodes(spark, data_dir)
-    repair = load_or_build(Workspace(spark, out_dir), "numeric_repair", lambda: NUMERIC_REPAIR.fit(train_rows(episodes)))
+    repair = load_or_build(
+        Workspace(spark, out_dir), "numeric_repair", lambda: NUMERIC_REPAIR.fit(train_rows(episodes))
+    )
     return repair.transform(episodes).select(
         "id",
         "src",
@@ -109,7 +111,9 @@ def imputer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         "host_mode": ConfidentModeImpute("host_mode", {"host": ("host_popularity", 100)}, min_share=0.3),
     }
     hidden = splits.modulo_fold("id", 5) == 0
-    fitted = Parallel(list(imputers.values())).fit(known.where(~hidden).withColumns(dict.fromkeys(imputers, F.col("length_minutes"))))
+    fitted = Parallel(list(imputers.values())).fit(
+        known.where(~hidden).withColumns(dict.fromkeys(imputers, F.col("length_minutes")))
+    )
     filled = fitted.transform(known.where(hidden).withColumns(dict.fromkeys(imputers, F.lit(None).cast("double"))))
     return melt(filled, list(imputers), ["length_minutes"], "imputer").groupBy("imputer").agg(
         F.count("*").alias("hidden"), F.count("value").alias("filled"), rmse("length_minutes", "value").alias("rmse")

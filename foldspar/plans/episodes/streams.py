@@ -10,7 +10,11 @@ from foldspar.streaming.statistics import maintain_encoder, maintain_profile
 from foldspar.streaming.upsert import FILES_PER_BATCH, arriving_files
 
 EPISODE_SCHEMA = ", ".join(
-    ["id bigint", *(f"{name} string" for name in ["src", *CATEGORIES]), *(f"{name} double" for name in [*NUMERIC, TARGET])]
+    [
+        "id bigint",
+        *(f"{name} string" for name in ["src", *CATEGORIES]),
+        *(f"{name} double" for name in [*NUMERIC, TARGET]),
+    ]
 )
 
 

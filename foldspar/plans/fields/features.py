@@ -36,7 +36,9 @@ ENCODING = Parallel(
 @job
 def class_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crops against fertilizers with empty cells, margins, three kinds of share and the mean temperature."""
-    table = crosstab(train_rows(read_fields(spark, data_dir)), "crop_type", LABEL, {"mean_temperature": F.avg("temperature")})
+    table = crosstab(
+        train_rows(read_fields(spark, data_dir)), "crop_type", LABEL, {"mean_temperature": F.avg("temperature")}
+    )
     return table.select(
         recode("level", {"row": "crop", "column": LABEL}, F.col("level")).alias("level"),
         "crop_type",
@@ -52,7 +54,9 @@ def class_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def subgroup_anova(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test each measurement against the fertilizer within every soil and crop, where pooling could hide it."""
-    cells = melt(train_rows(read_fields(spark, data_dir), *SUBGROUP), MEASUREMENTS, [*SUBGROUP, LABEL], "measure_column")
+    cells = melt(
+        train_rows(read_fields(spark, data_dir), *SUBGROUP), MEASUREMENTS, [*SUBGROUP, LABEL], "measure_column"
+    )
     by = [*SUBGROUP, "measure_column"]
     return association.one_way_anova(association.class_moments(cells, "value", LABEL, by), by)
 
@@ -66,7 +70,8 @@ def distribution_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def configured_encoding(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the encoders and scalers of ``ENCODING`` on the train rows and apply the stored fit to every source."""
-    workspace, fields = Workspace(spark, out_dir), read_fields(spark, data_dir)
+    workspace = Workspace(spark, out_dir)
+    fields = read_fields(spark, data_dir)
     fitted = load_or_build(workspace, "encoding", lambda: ENCODING.fit(train_rows(fields)))
     workspace.write("feature_names", fitted.catalog(spark))
     return fitted.transform(fields).select("id", *ENCODING.lineage())
@@ -81,12 +86,15 @@ def target_encode_multiclass(spark: SparkSession, data_dir: str) -> DataFrame:
     classes = distinct_values(labelled, LABEL)
     encoder = TargetEncoder({"encoding": SUBGROUP}, "is_class", VarianceRatio(), folds=5)
     fitted = encoder.fit(one_row_per_class(labelled, LABEL, classes), by=["class"])
-    return fitted.transform(one_row_per_class(wanted, LABEL, classes)).select("id", F.col("class").alias(LABEL), "encoding")
+    return fitted.transform(one_row_per_class(wanted, LABEL, classes)).select(
+        "id", F.col("class").alias(LABEL), "encoding"
+    )
 
 
 @job
 def discriminant_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Project the six measurements onto the two directions that separate the fertilizers best."""
-    fields, outputs = read_fields(spark, data_dir), ["ld1", "ld2"]
+    fields = read_fields(spark, data_dir)
+    outputs = ["ld1", "ld2"]
     projection = DiscriminantProjection(MEASUREMENTS, LABEL, outputs).fit(train_rows(fields))
     return projection.transform(fields).select("id", *outputs)

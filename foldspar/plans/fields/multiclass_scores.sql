@@ -14,5 +14,6 @@ WITH latest AS (
     FROM ranked WINDOW w AS (PARTITION BY model_name)
 )
 SELECT model_name, predicted, actual, count(*) AS n,
-    count(*) / sum(count(*)) OVER (PARTITION BY model_name, predicted) AS share, max(accuracy) AS accuracy, max(map3) AS map3
+    count(*) / sum(count(*)) OVER (PARTITION BY model_name, predicted) AS share, max(accuracy) AS accuracy,
+        max(map3) AS map3
 FROM scored GROUP BY model_name, predicted, actual

@@ -13,7 +13,8 @@ WITH latest AS (
     WINDOW wa AS (PARTITION BY id ORDER BY a), wn AS (PARTITION BY id ORDER BY n), wr AS (PARTITION BY id ORDER BY r)
 ), spots AS (
     SELECT predictor, slide_id, if(min(v) < max(v) AND min(truth) < max(truth), corr(v, truth), NULL) AS rho
-    FROM (SELECT *, rank() OVER w + count(*) OVER w AS blend FROM ranked WINDOW w AS (PARTITION BY id ORDER BY net + ridge))
+    FROM (SELECT *, rank() OVER w + count(*) OVER w AS blend
+        FROM ranked WINDOW w AS (PARTITION BY id ORDER BY net + ridge))
         UNPIVOT (v FOR predictor IN (net, ridge, blend))
     GROUP BY predictor, slide_id, id
 )

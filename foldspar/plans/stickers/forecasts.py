@@ -34,12 +34,16 @@ _SLOW_WAVES = ["c1", "s1", "c2", "s2"]
 # The effects multiply, so the logarithm of a day's ratio to its series' level is close to linear.
 DEMAND_MODEL = Model(
     LeastSquares(
-        inputs=Inputs([*_SLOW_WAVES, "relative_gdp"], [*SERIES, "weekday", "holiday"], interactions={"product": _SLOW_WAVES}),
+        inputs=Inputs(
+            [*_SLOW_WAVES, "relative_gdp"], [*SERIES, "weekday", "holiday"], interactions={"product": _SLOW_WAVES}
+        ),
         label=f"ln({UNITS} / level)",
         ridge=1.0,
     ),
     stages=[
-        Parallel([GroupStatistic("level", f"avg({UNITS})", SERIES), GroupStatistic("usual_gdp", "avg(gdp)", ["country"])]),
+        Parallel(
+            [GroupStatistic("level", f"avg({UNITS})", SERIES), GroupStatistic("usual_gdp", "avg(gdp)", ["country"])]
+        ),
         Derive({"relative_gdp": "ln(try_divide(gdp, usual_gdp))"}),
     ],
     finish={"prediction": "exp(prediction) * level"},
@@ -49,7 +53,8 @@ DEMAND_MODEL = Model(
 @job
 def sticker_topdown_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Forecast the seasonal total of each test day, and split it by the shares of years of the same parity."""
-    workspace, sales = Workspace(spark, out_dir), read_sales(spark, data_dir)
+    workspace = Workspace(spark, out_dir)
+    sales = read_sales(spark, data_dir)
     fitted = load_or_build(workspace, "effects_and_shares", lambda: TOP_DOWN.fit(train_rows(sales)))
     forecast = fitted.transform(from_source(sales, "test"))
     forecast = forecast.selectExpr("id", "day_total", "share", "share * day_total AS forecast")
@@ -60,7 +65,8 @@ def sticker_topdown_forecast(spark: SparkSession, data_dir: str, out_dir: str |
 @job
 def sticker_share_backtest(spark: SparkSession, data_dir: str, *, cutoff: str = "2014-01-01") -> DataFrame:
     """Fit the year-parity shares before a date and score them from it on, per country and product."""
-    sales, past = train_rows(read_sales(spark, data_dir)).where(F.col(UNITS) > 0), F.col(DATE) < F.lit(cutoff).cast("date")
+    sales = train_rows(read_sales(spark, data_dir)).where(F.col(UNITS) > 0)
+    past = F.col(DATE) < F.lit(cutoff).cast("date")
     estimated = PARITY_SHARE.fit(sales.where(past)).transform(with_share(sales.where(~past), UNITS, [DATE], "actual"))
     return estimated.groupBy("country", "product").agg(
         F.count("share").alias("n"),
@@ -73,12 +79,17 @@ def sticker_share_backtest(spark: SparkSession, data_dir: str, *, cutoff: str =
 @job
 def sticker_demand_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate ``DEMAND_MODEL`` by leaving out one year at a time, and forecast the test period."""
-    workspace, sales = Workspace(spark, out_dir), read_sales(spark, data_dir)
+    workspace = Workspace(spark, out_dir)
+    sales = read_sales(spark, data_dir)
     countries = read_table(spark, data_dir, "countries")
     labelled = train_rows(sales).where(F.col(UNITS) > 0).withColumn("fold", F.year(DATE))
     score = per_fold(mape=mape(UNITS, "prediction"), level_mape=mape(UNITS, "level"))
-    experiment = Experiment(DEMAND_MODEL, distinct_values(labelled, "fold"), ["id", UNITS, "level", "prediction"], score)
-    outcome = experiment.run(workspace, enrich(spread(labelled), countries), enrich(from_source(sales, "test"), countries))
+    experiment = Experiment(
+        DEMAND_MODEL, distinct_values(labelled, "fold"), ["id", UNITS, "level", "prediction"], score
+    )
+    outcome = experiment.run(
+        workspace, enrich(spread(labelled), countries), enrich(from_source(sales, "test"), countries)
+    )
     workspace.write_csv("submission", outcome.test_predictions.select("id", "prediction"))
     return outcome.predictions.select("id", "fold", "level", "prediction")
 
@@ -97,5 +108,7 @@ def sticker_product_share_model(spark: SparkSession, data_dir: str, *, cutoff: s
     estimate = expit(F.col("intercept") + vector_dot("weights", F.array(*_SLOW_WAVES)))
     scored = lookup(shares.where(held_out), fits, ["product"]).withColumn("estimate", estimate)
     return scored.groupBy("product").agg(
-        F.count("estimate").alias("n"), mape("share", "estimate").alias("mape"), r_squared("share", "estimate").alias("r2")
+        F.count("estimate").alias("n"),
+        mape("share", "estimate").alias("mape"),
+        r_squared("share", "estimate").alias("r2"),
     )

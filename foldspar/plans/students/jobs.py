@@ -35,7 +35,11 @@ CODED_COLUMNS = ["Marital_status", "Application_mode", "Course", "Daytime_attend
 
 @job
 def profile_folder(
-    spark: SparkSession, paths: str | Sequence[str], out_dir: str | None = None, *, types: Mapping[str, str] | None = None
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    out_dir: str | None = None,
+    *,
+    types: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Profile a folder or list of CSV files and store the narrowest type of each column; ``types`` override."""
     return csv_files.fit_schema(csv_files.read_lines(spark, paths), Workspace(spark, out_dir), types)
@@ -75,7 +79,8 @@ def student_outcome_model(spark: SparkSession, data_dir: str, out_dir: str | Non
     Train lines are predicted out of fold, with the id modulo 5 as the fold, and test lines after a refit.
     Both are read with the schema fitted for the whole family.
     """
-    workspace, line = Workspace(spark, out_dir), ["file_name", "line_no"]
+    workspace = Workspace(spark, out_dir)
+    line = ["file_name", "line_no"]
     lines = read_table(spark, data_dir, "csv_lines").where(F.col("file_name").rlike("^(train|test)_"))
     if not workspace.latest("csv_profile"):
         csv_files.fit_schema(lines, workspace)

@@ -42,7 +42,9 @@ def _model_rows(spark: SparkSession, data_dir: str, folds: int) -> tuple[DataFra
 
 
 def _concordance_per_fold(predictions: DataFrame) -> DataFrame:
-    scores = melt(predictions.dropna(subset=STRATUM), ["survival_score", "hazard_score"], ["fold", STRATUM, TIME, EVENT], "target")
+    scores = melt(
+        predictions.dropna(subset=STRATUM), ["survival_score", "hazard_score"], ["fold", STRATUM, TIME, EVENT], "target"
+    )
     groups = survival.concordance(scores, TIME, EVENT, "value", ["fold", "target", STRATUM])
     return groups.groupBy("fold", "target").agg(survival.equity_score().alias("score"))
 
@@ -53,7 +55,8 @@ def transplant_risk_model(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     Both curves are refitted on each of the ten training sets, so no outcome reaches its own fold.
     """
-    workspace, scores = Workspace(spark, out_dir), {"survival_score": "prediction[0]", "hazard_score": "prediction[1]"}
+    workspace = Workspace(spark, out_dir)
+    scores = {"survival_score": "prediction[0]", "hazard_score": "prediction[1]"}
     experiment = Experiment(
         Model(LeastSquares(inputs=PATIENT_INPUTS, label="array(survival, -hazard)", ridge=30.0), finish=scores),
         range(10),
@@ -62,7 +65,9 @@ def transplant_risk_model(spark: SparkSession, data_dir: str, out_dir: str | Non
         hooks=[add_survival_targets(TIME, EVENT)],
     )
     predictions = experiment.run(workspace, *_model_rows(spark, data_dir, 10)).predictions
-    risks = blend_ranks(predictions, dict.fromkeys(scores, 0.5), "risk", ["src"]).select("id", "src", "fold", *scores, "risk")
+    risks = blend_ranks(predictions, dict.fromkeys(scores, 0.5), "risk", ["src"]).select(
+        "id", "src", "fold", *scores, "risk"
+    )
     workspace.write_csv("submission", from_source(risks, "test").select("id", "risk"))
     return risks
 
@@ -73,13 +78,19 @@ def transplant_horizon_model(spark: SparkSession, data_dir: str, out_dir: str |
 
     Each horizon is an experiment of its own, so a restart only runs those that are not finished.
     """
-    workspace, (labelled, test) = Workspace(spark, out_dir), _model_rows(spark, data_dir, 5)
-    horizons = load_or_build(workspace, "horizons", lambda: survival.event_horizons(labelled, TIME, EVENT, HORIZON_WEIGHTS))
+    workspace = Workspace(spark, out_dir)
+    labelled, test = _model_rows(spark, data_dir, 5)
+    horizons = load_or_build(
+        workspace, "horizons", lambda: survival.event_horizons(labelled, TIME, EVENT, HORIZON_WEIGHTS)
+    )
 
     def classify(percent: int) -> DataFrame:
-        name, label = f"p{percent}", survival.happened_before(TIME, EVENT, horizons.get(percent))
+        name = f"p{percent}"
+        label = survival.happened_before(TIME, EVENT, horizons.get(percent))
         model = Model(Logistic(inputs=PATIENT_INPUTS, label="label", penalty=20.0), finish={name: "prediction[1]"})
-        experiment = Experiment(model, range(5), ["id", "label", name], per_fold(log_loss=F.avg(cross_entropy("label", name))))
+        experiment = Experiment(
+            model, range(5), ["id", "label", name], per_fold(log_loss=F.avg(cross_entropy("label", name)))
+        )
         store = workspace / f"horizon_{percent}"
         predictions = experiment.run(store, labelled.withColumn("label", label), test).predictions
         store.write_facts("horizon", percent=percent, months=horizons.get(percent))

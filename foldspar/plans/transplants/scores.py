@@ -28,7 +28,9 @@ def stratified_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def pairwise_ranking_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's margin ranking loss over all comparable pairs of patients."""
-    return survival.margin_ranking_loss(_risks_with_outcomes(spark, data_dir), TIME, EVENT, "prediction", ["model_name"])
+    return survival.margin_ranking_loss(
+        _risks_with_outcomes(spark, data_dir), TIME, EVENT, "prediction", ["model_name"]
+    )
 
 
 @job

@@ -1,7 +1,9 @@
 WITH filled AS (
     SELECT station_id, day_no, sunshine, cloud, dewpoint,
-        last_value(windspeed IGNORE NULLS) OVER w * cos(radians(last_value(winddirection IGNORE NULLS) OVER w)) AS cos_wd,
-        last_value(windspeed IGNORE NULLS) OVER w * sin(radians(last_value(winddirection IGNORE NULLS) OVER w)) AS sin_wd,
+        last_value(windspeed IGNORE NULLS) OVER w
+            * cos(radians(last_value(winddirection IGNORE NULLS) OVER w)) AS cos_wd,
+        last_value(windspeed IGNORE NULLS) OVER w
+            * sin(radians(last_value(winddirection IGNORE NULLS) OVER w)) AS sin_wd,
         cloud * humidity / nullif(pressure, 0) AS chp, sunshine / nullif(humidity, 0) / nullif(pressure, 0) AS shp
     FROM (SELECT DISTINCT * FROM weather_days) WINDOW w AS (PARTITION BY station_id ORDER BY day_no)
 ), lagged AS (

@@ -39,7 +39,9 @@ NETWORK_FOLDS = 3
 _RATES = {"city_rate": ["city"], "profession_rate": ["profession"]}
 NETWORK = Model(
     MllibLearner(
-        inputs=Inputs([*NUMERIC, *_RATES], [name for name in CATEGORIES if [name] not in _RATES.values()], max_categories=4),
+        inputs=Inputs(
+            [*NUMERIC, *_RATES], [name for name in CATEGORIES if [name] not in _RATES.values()], max_categories=4
+        ),
         label=LABEL,
         estimator="MultilayerPerceptronClassifier",
         layers=[8, 2],
@@ -110,7 +112,9 @@ def depression_stack_model(spark: SparkSession, data_dir: str, out_dir: str | No
     blended = predictor.predict_out_of_fold(prepared).select("id", "fold", "probability", mean, predicted, LABEL)
     stored = workspace.write("out_of_fold", blended)
     workspace.write("fold_scores", stored.groupBy("fold").agg(accuracy(LABEL, "predicted").alias("accuracy")))
-    per_class = META_MODEL.learner.coefficients(spark, predictor.learned).groupBy(F.col("split").alias("fold"), "feature")
+    per_class = META_MODEL.learner.coefficients(spark, predictor.learned).groupBy(
+        F.col("split").alias("fold"), "feature"
+    )
     workspace.write("fold_weights", per_class.agg(F.expr("sum(if(output = 1, weight, -weight)) AS weight")))
     return stored.drop(LABEL)
 
@@ -118,9 +122,12 @@ def depression_stack_model(spark: SparkSession, data_dir: str, out_dir: str | No
 @job
 def rate_by_quantile_bin(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate of the outcome in each decile of three numeric answers, to see whether it moves in a straight line."""
-    answers, columns = train_rows(read_answers(spark, data_dir), LABEL), ["age", "cgpa", "work_hours"]
+    answers = train_rows(read_answers(spark, data_dir), LABEL)
+    columns = ["age", "cgpa", "work_hours"]
     cells = melt(QuantileBins(columns, 10).fit(answers).transform(answers), columns, [LABEL])
-    bins = cells.where("value.number IS NOT NULL").groupBy("column_name", F.col("value.number").alias("bin"), "value.midpoint")
+    bins = cells.where("value.number IS NOT NULL").groupBy(
+        "column_name", F.col("value.number").alias("bin"), "value.midpoint"
+    )
     return bins.agg(F.count("*").alias("n"), F.avg(LABEL).alias("rate"))
 
 
@@ -128,14 +135,17 @@ def rate_by_quantile_bin(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_loss_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test for each stored classifier whether its log loss per row depends on a category that it could use better."""
     losses = _predictions(spark, data_dir).withColumn("log_loss", metrics.cross_entropy(LABEL, "prediction"))
-    tests = association.kruskal_tests(pin(losses.select("model_name", *CATEGORIES, "log_loss")), CATEGORIES, ["log_loss"], ["model_name"])
+    tests = association.kruskal_tests(
+        pin(losses.select("model_name", *CATEGORIES, "log_loss")), CATEGORIES, ["log_loss"], ["model_name"]
+    )
     return tests.where("n > 0").select("model_name", "category_column", "n", "n_groups", "h_stat", "p_value")
 
 
 @job
 def depression_network_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cross-validate a small neural network on the answers, with city and profession target-encoded."""
-    workspace, answers = Workspace(spark, out_dir), read_answers(spark, data_dir)
+    workspace = Workspace(spark, out_dir)
+    answers = read_answers(spark, data_dir)
     labelled = with_stratified_folds(train_rows(answers, LABEL), ["id"], [LABEL], NETWORK_FOLDS)
     experiment = Experiment(
         NETWORK,

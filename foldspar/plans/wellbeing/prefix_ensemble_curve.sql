@@ -21,7 +21,8 @@ WITH latest AS (
     FROM used JOIN ordered USING (model_name)
 ), curve AS (
     SELECT model_name, (sum(r * y) - sum(y) * (sum(y) + 1) / 2) / nullif(sum(y) * sum(1 - y), 0) AS ensemble_auc
-    FROM (SELECT *, (rank() OVER w + count(*) OVER w) / 2 AS r FROM blends WINDOW w AS (PARTITION BY model_name ORDER BY p))
+    FROM (SELECT *, (rank() OVER w + count(*) OVER w) / 2 AS r
+        FROM blends WINDOW w AS (PARTITION BY model_name ORDER BY p))
     GROUP BY model_name
 )
 SELECT * FROM ordered LEFT JOIN curve USING (model_name)

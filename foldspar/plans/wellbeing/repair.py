@@ -73,11 +73,17 @@ def repair_categories(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Stores the mappings, the repaired table, and the values that only test has before and after.
     """
-    workspace, answers, columns = Workspace(spark, out_dir), read_answers(spark, data_dir), list(CATEGORY_REPAIR.lineage())
+    workspace = Workspace(spark, out_dir)
+    answers = read_answers(spark, data_dir)
+    columns = list(CATEGORY_REPAIR.lineage())
     repair = load_or_build(workspace, "category_repair", lambda: CATEGORY_REPAIR.fit(answers))
     repaired = workspace.write("repaired", repair.transform(answers))
-    domains = union_sources({"before": compare_domains(answers, columns), "after": compare_domains(repaired, columns)}, "stage")
-    workspace.write("test_only_values", domains.where("side = 'test_only'").select("stage", "column_name", "value", "test_n"))
+    domains = union_sources(
+        {"before": compare_domains(answers, columns), "after": compare_domains(repaired, columns)}, "stage"
+    )
+    workspace.write(
+        "test_only_values", domains.where("side = 'test_only'").select("stage", "column_name", "value", "test_n")
+    )
     return repaired.select("id", *columns)
 
 
@@ -103,7 +109,9 @@ def impute_answers(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     def fit() -> list:
         stress = Impute(["financial_stress"], "mode")
-        return run_concurrently(spark, lambda: SUBGROUP_IMPUTER.fit(train, by=["is_student"]), lambda: stress.fit(train))
+        return run_concurrently(
+            spark, lambda: SUBGROUP_IMPUTER.fit(train, by=["is_student"]), lambda: stress.fit(train)
+        )
 
     for imputer in load_or_build(Workspace(spark, out_dir), "imputers", fit):
         answers = imputer.transform(answers)

@@ -8,7 +8,8 @@ WITH flags AS (
     FROM flags WHERE src = 'train' AND occupation IN ('Student', 'Worker') GROUP BY occupation, name
 ), odds AS (
     SELECT id, max(score) FILTER (class = 'Student') - max(score) FILTER (class = 'Worker') AS log_odds
-    FROM (SELECT id, class, ln(max(n)) + sum(missing * ln(p)) AS score FROM flags JOIN model USING (name) GROUP BY id, class)
+    FROM (SELECT id, class, ln(max(n)) + sum(missing * ln(p)) AS score
+        FROM flags JOIN model USING (name) GROUP BY id, class)
     GROUP BY id
 )
 SELECT id, log_odds, log_odds >= 0 AS is_student,

@@ -77,7 +77,9 @@ def polynomial_features(spark: SparkSession, data_dir: str, out_dir: str | None
 @job
 def duplicate_input_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of train sessions with identical inputs keep those with the fewest calories; the rest is noise."""
-    kept = aggregates.keep_group_minimum(train_rows(read_workouts(spark, data_dir), "calories"), ["sex", *INPUTS], "calories")
+    kept = aggregates.keep_group_minimum(
+        train_rows(read_workouts(spark, data_dir), "calories"), ["sex", *INPUTS], "calories"
+    )
     return kept.select("id", "calories", "group_size", "dropped")
 
 

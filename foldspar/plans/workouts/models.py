@@ -50,14 +50,17 @@ BOOSTED_TREES = BoostedStumps(inputs=PLAIN_INPUTS, label=LOG_TARGET, trees=100)
 @job
 def calorie_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cross-validate ``CALORIE_MODEL`` on folds stratified by duration decile; test rows get the folds' mean."""
-    workspace, labelled = Workspace(spark, out_dir), train_rows(measured_workouts(spark, data_dir))
+    workspace = Workspace(spark, out_dir)
+    labelled = train_rows(measured_workouts(spark, data_dir))
     deciles = exact_quantiles(labelled, "duration", [tenth / 10 for tenth in range(1, 10)])
     stratum = F.coalesce(bin_index("duration", deciles), F.lit(0))
     labelled = with_stratified_folds(labelled.withColumn("stratum", stratum), ["id"], ["stratum"], folds=5)
     test = from_source(read_workouts(spark, data_dir), "test").withColumn("stratum", stratum)
 
     score = per_fold(rmse=rmse(LOG_TARGET, "log_prediction"))
-    experiment = Experiment(CALORIE_MODEL, range(5), ["id", "stratum", LOG_TARGET, "log_prediction"], score, bagged=True)
+    experiment = Experiment(
+        CALORIE_MODEL, range(5), ["id", "stratum", LOG_TARGET, "log_prediction"], score, bagged=True
+    )
     outcome = experiment.run(workspace, labelled, test)
     bagged = outcome.test_predictions.groupBy("id", "stratum").agg(F.avg("log_prediction").alias("log_prediction"))
     calories = to_calories("log_prediction").alias("calories")
@@ -89,11 +92,15 @@ def adversarial_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def noisy_row_detection(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flag sessions whose large error has a direction that their inputs do not explain, and store the rest."""
     workspace = Workspace(spark, out_dir)
-    predicted = train_rows(measured_workouts(spark, data_dir)).join(latest_side_by_side(spark, data_dir, TABLE, ["boost"]), "id")
+    predicted = train_rows(measured_workouts(spark, data_dir)).join(
+        latest_side_by_side(spark, data_dir, TABLE, ["boost"]), "id"
+    )
     errors = predicted.withColumns({"error": F.col("boost") - F.col(LOG_TARGET), "fold": modulo_fold("id", 10)})
     judged = flag_unexplained_errors(errors, "error", PLAIN_INPUTS, folds=10, tail=0.18)
     verdicts = workspace.write("verdicts", judged.select("id", "error", "side", "fold", "predicted_side", "noisy"))
-    workspace.write("training_set", train_rows(read_workouts(spark, data_dir)).join(verdicts.where("noisy"), "id", "left_anti"))
+    workspace.write(
+        "training_set", train_rows(read_workouts(spark, data_dir)).join(verdicts.where("noisy"), "id", "left_anti")
+    )
     return verdicts
 
 
@@ -114,7 +121,9 @@ def training_recipe_comparison(spark: SparkSession, data_dir: str, *, repeats: i
 
     def score(recipe: str) -> DataFrame:
         predictor, prepared = CALORIE_MODEL.fit_splits(sessions, range(repeats), recipes[recipe])
-        repeat = predictor.predict_out_of_fold(prepared).groupBy(F.lit(recipe).alias("recipe"), F.col(SPLIT).alias("repeat"))
+        repeat = predictor.predict_out_of_fold(prepared).groupBy(
+            F.lit(recipe).alias("recipe"), F.col(SPLIT).alias("repeat")
+        )
         return repeat.agg(F.count("*").alias("n"), rmse(LOG_TARGET, "log_prediction").alias("rmse"))
 
     return reduce(DataFrame.union, map_concurrently(spark, score, recipes))
@@ -141,5 +150,7 @@ def calorie_model_families(spark: SparkSession, data_dir: str, out_dir: str | No
             run = [F.lit(name).alias("model_name"), F.lit(1).alias("run_no")]
             return pin(predictor.predict_out_of_fold(prepared).select(*run, "id", "fold", LOG_TARGET, "prediction"))
 
-        store.offer(reduce(DataFrame.union, map_concurrently(spark, out_of_fold, untried)), rmse(LOG_TARGET, "prediction"))
+        store.offer(
+            reduce(DataFrame.union, map_concurrently(spark, out_of_fold, untried)), rmse(LOG_TARGET, "prediction")
+        )
     return store.summary()

@@ -35,14 +35,17 @@ def experiment_store_merge(spark: SparkSession, data_dir: str, out_dir: str | No
 @job
 def regression_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every run per fold, also without the outer percent of residuals, with the spread over its folds."""
-    scored, fold = _out_of_fold(spark, data_dir), ["model_name", "run_no", "fold"]
+    scored = _out_of_fold(spark, data_dir)
+    fold = ["model_name", "run_no", "fold"]
     plain = scored.groupBy(*fold).agg(
         F.count("*").alias("n"),
         rmse(LOG_TARGET, "prediction").alias("rmse"),
         r_squared(LOG_TARGET, "prediction").alias("r2"),
         mape("calories", to_calories("prediction")).alias("mape"),
     )
-    trimmed = metrics.trimmed_rmse(scored.withColumn("residual", F.col(LOG_TARGET) - F.col("prediction")), "residual", fold)
+    trimmed = metrics.trimmed_rmse(
+        scored.withColumn("residual", F.col(LOG_TARGET) - F.col("prediction")), "residual", fold
+    )
     run = Window.partitionBy("model_name", "run_no")
     return plain.join(trimmed, fold).withColumns(
         {"run_mean": F.avg("rmse").over(run), "run_std": F.stddev_pop("rmse").over(run)}
@@ -55,7 +58,9 @@ def residual_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     ensemble = latest_runs(spark, data_dir, TABLE).groupBy("id").agg(F.avg("prediction").alias("prediction"))
     scored = train_rows(measured_workouts(spark, data_dir)).join(ensemble, "id")
     groupings = {"sex": F.col("sex"), "age": F.expr("floor(age / 10)"), "duration": F.expr("floor(duration / 5)")}
-    return metrics.residuals_by(scored.withColumn("residual", F.col(LOG_TARGET) - F.col("prediction")), "residual", groupings)
+    return metrics.residuals_by(
+        scored.withColumn("residual", F.col(LOG_TARGET) - F.col("prediction")), "residual", groupings
+    )
 
 
 @job
@@ -63,13 +68,17 @@ def stack_submission(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Weigh four models by least squares on their out-of-fold predictions, and apply that to the test rows."""
     workspace = Workspace(spark, out_dir)
     sessions = from_source(read_workouts(spark, data_dir), "train", "test").select("id", "src", "calories")
-    table = workspace.write("stack_inputs", sessions.join(latest_side_by_side(spark, data_dir, TABLE, STACKED), "id", "left"))
+    table = workspace.write(
+        "stack_inputs", sessions.join(latest_side_by_side(spark, data_dir, TABLE, STACKED), "id", "left")
+    )
     stacked = F.lit(None).cast("double")
     if summary := moments(train_rows(table).where("calories > 0"), [*STACKED, F.log1p("calories")]):
         fit = summary.least_squares(range(len(STACKED)), len(STACKED))
         weights = zip(["intercept", *STACKED], [float(fit.intercept), *fit.weights.tolist()], strict=True)
         workspace.write("coefficients", small_table(spark, list(weights), "term string, weight double"))
         stacked = fit.expression(STACKED)
-    test = from_source(table, "test").select("id", stacked.alias("log_prediction"), to_calories(stacked).alias("calories"))
+    test = from_source(table, "test").select(
+        "id", stacked.alias("log_prediction"), to_calories(stacked).alias("calories")
+    )
     workspace.write_csv("submission", test.select("id", "calories"))
     return test

@@ -33,7 +33,9 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     names = Counter(path.rpartition("/")[2] for path in text.inputFiles())
     if repeated := sorted(name for name, count in names.items() if count > 1):
         raise ValueError(f"files of one family need different names, but {repeated} repeat")
-    lines = text.select("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id().alias("at"), "value")
+    lines = text.select(
+        "_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id().alias("at"), "value"
+    )
     blocks = lines.groupBy("file_name", "file_block_start").agg(F.max("at").alias("last"), F.count("*").alias("n"))
     lines_upto = F.sum("n").over(Window.partitionBy("file_name").orderBy("file_block_start"))
     shifts = pin(blocks.select("file_name", "file_block_start", (lines_upto - F.col("last")).alias("shift")))
@@ -76,7 +78,8 @@ def parse_records(lines: DataFrame, from_header: Callable[[Column], Column]) ->
     ``from_header`` is worked out once per file from the array of header names, and given to each of the
     file's lines as ``header``.
     """
-    lines, text = lines.where(F.col("file_name").endswith(".csv")), F.col("line_text")
+    lines = lines.where(F.col("file_name").endswith(".csv"))
+    text = F.col("line_text")
     firsts = lines.where("line_no = 1 AND line_text != ''").withColumn("_semicolons", text.contains(";"))
     headers = firsts.withColumn("_names", _fields(text, F.col("_semicolons"))).select(
         "file_name", "_semicolons", F.array_size("_names").alias("_width"), from_header(F.col("_names")).alias("header")
@@ -187,7 +190,9 @@ def convert_to_parquet(
     if rerun or not (workspace.latest("accepted") and workspace.latest("rejected")):
         read = read_typed(lines, schema).withColumn("src", F.substring_index("file_name", "_", 1))
         kind = F.when(F.isnotnull("problem"), "rejected").when(F.array_contains("absent", row_id.lower()), "unnumbered")
-        read = read.withColumns({"_kind": kind.otherwise("complete"), "line_text": F.expr("nvl2(problem, line_text, null)")})
+        read = read.withColumns(
+            {"_kind": kind.otherwise("complete"), "line_text": F.expr("nvl2(problem, line_text, null)")}
+        )
         read = pin(read.drop("absent"))
         numbered = Ordering(["file_name", "line_no"]).number(read.where("_kind = 'unnumbered'"), "_number")
         numbered = numbered.withColumn(row_id, -F.col("_number")).drop("_number")

@@ -31,7 +31,8 @@ class ExperimentStore:
     """
 
     def __init__(self, workspace: Workspace, greater_is_better: bool = False):
-        self.workspace, self.greater_is_better = workspace, greater_is_better
+        self.workspace = workspace
+        self.greater_is_better = greater_is_better
         self._written: dict[str, OwnFolder] = {}
 
     def offer(self, predictions: DataFrame, score: Column, rerun: bool = False) -> None:
@@ -73,7 +74,9 @@ class ExperimentStore:
 
     def summary(self) -> DataFrame:
         """Per model, from the stored tables: its run, number of ``folds``, mean ``score`` and rows ``n``."""
-        scores = self.scores().groupBy(*_RUN).agg(F.count("*").cast("int").alias("folds"), F.avg("score").alias("score"))
+        scores = self.scores().groupBy(*_RUN).agg(
+            F.count("*").cast("int").alias("folds"), F.avg("score").alias("score")
+        )
         return scores.join(self.predictions().groupBy(*_RUN).agg(F.count("*").alias("n")), _RUN)
 
     def delete(self, model: str) -> None:
@@ -124,7 +127,9 @@ class ExperimentStore:
 
     def _read(self, table: str, model: str | None) -> DataFrame:
         entries = self._complete().values() if model is None else [self._complete()[model]]
-        parts = [self._folder(entry, table).read_table(StructType.fromJson(entry["schemas"][table])) for entry in entries]
+        parts = [
+            self._folder(entry, table).read_table(StructType.fromJson(entry["schemas"][table])) for entry in entries
+        ]
         if not parts:
             return small_table(self.workspace.spark, [], _EMPTY[table])
         return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)

@@ -43,7 +43,8 @@ class Folder:
 
     def write_json(self, name: str, value: object) -> None:
         """Create a small file that readers see either whole or not at all."""
-        draft, final = self / f"_draft-{uuid.uuid4().hex}", self / name
+        draft = self / f"_draft-{uuid.uuid4().hex}"
+        final = self / name
         stream = self._file_system.create(draft._hadoop_path, False)
         try:
             stream.write(json.dumps(value).encode())

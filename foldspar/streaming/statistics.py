@@ -46,6 +46,11 @@ def maintain_encoder(
     """
     labelled = stream.where(F.isnotnull(target))
     sums = labelled.groupBy(*keys).agg(F.count("*").alias("n"), F.sum(target).alias("total"))
-    stored = with_group_stats(maintain(sums, keys, workspace, "encoder"), [], {"_n": F.sum("n"), "_total": F.sum("total")})
-    own, overall = Pool(F.col("n"), F.col("total")), Pool(F.col("_n"), F.col("_total"))
-    return stored.select(*keys, "n", own.mean.alias("mean_target"), Smoothed(strength).encode(own, overall).alias("encoding"))
+    stored = with_group_stats(
+        maintain(sums, keys, workspace, "encoder"), [], {"_n": F.sum("n"), "_total": F.sum("total")}
+    )
+    own = Pool(F.col("n"), F.col("total"))
+    overall = Pool(F.col("_n"), F.col("_total"))
+    return stored.select(
+        *keys, "n", own.mean.alias("mean_target"), Smoothed(strength).encode(own, overall).alias("encoding")
+    )

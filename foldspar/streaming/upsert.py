@@ -34,7 +34,10 @@ class UpsertTable:
     """
 
     def __init__(self, workspace: Workspace, name: str, keys: Sequence[str], schema: StructType):
-        self.workspace, self.name, self.keys, self.schema = workspace, name, list(keys), schema
+        self.workspace = workspace
+        self.name = name
+        self.keys = list(keys)
+        self.schema = schema
 
     def has_batch(self, batch_id: int) -> bool:
         return self._facts()["batch_id"] >= batch_id
@@ -43,9 +46,11 @@ class UpsertTable:
         """Insert or replace rows, at most one per key."""
         if self.has_batch(batch_id):
             return
-        parts, rows = self._facts()["parts"], changed.select(*self.schema.names, F.lit(batch_id).cast("bigint").alias("_batch"))
+        parts = self._facts()["parts"]
+        rows = changed.select(*self.schema.names, F.lit(batch_id).cast("bigint").alias("_batch"))
         if len(parts) >= MAX_PARTS:
-            parts, rows = [], self._newest(rows.union(self._history()))
+            parts = []
+            rows = self._newest(rows.union(self._history()))
         with self.workspace.new_version(self.name) as version:
             version.write_table(rows)
             version.facts.update(batch_id=batch_id, parts=[*parts, version.folder.name])
@@ -61,7 +66,8 @@ class UpsertTable:
 
     def _history(self) -> DataFrame:
         paths = [(self.workspace.root / self.name / part).path for part in self._facts()["parts"]]
-        return self.workspace.spark.read.schema(StructType(self.schema.fields.copy()).add("_batch", "long")).parquet(*paths)
+        schema = StructType(self.schema.fields.copy()).add("_batch", "long")
+        return self.workspace.spark.read.schema(schema).parquet(*paths)
 
     def _newest(self, history: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_batch")))

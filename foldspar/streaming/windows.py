@@ -14,7 +14,12 @@ _MAX_WINDOW_DAYS = 63
 
 
 def maintain_day_windows(
-    stream: DataFrame, series: Sequence[str], day: str, length: int, measures: Mapping[str, Column], workspace: Workspace
+    stream: DataFrame,
+    series: Sequence[str],
+    day: str,
+    length: int,
+    measures: Mapping[str, Column],
+    workspace: Workspace,
 ) -> DataFrame:
     """Per series and window of ``length`` day numbers: its distinct ``days``, and each measure's sum and count.
 
@@ -24,11 +29,14 @@ def maintain_day_windows(
     """
     if length > _MAX_WINDOW_DAYS:
         raise ValueError(f"a window can have at most {_MAX_WINDOW_DAYS} days")
-    keys, offset = [*series, "window_start"], F.pmod(day, F.lit(length))
+    keys = [*series, "window_start"]
+    offset = F.pmod(day, F.lit(length))
     parts = {"seen": F.call_function("shiftleft", F.lit(1).cast("bigint"), offset.cast("int"))}
     for name, measure in measures.items():
         parts |= {f"{name}_sum": measure.cast("double"), f"{name}_count": measure.isNotNull().cast("bigint")}
-    readings = stream.select(*series, (F.col(day) - offset).alias("window_start"), *[p.alias(n) for n, p in parts.items()])
+    readings = stream.select(
+        *series, (F.col(day) - offset).alias("window_start"), *[p.alias(n) for n, p in parts.items()]
+    )
     table = UpsertTable(workspace, "windows", keys, readings.schema)
 
     def merge(batch: DataFrame, batch_id: int) -> None:

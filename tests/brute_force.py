@@ -20,7 +20,9 @@ def rmse(actual: np.ndarray, predicted: np.ndarray) -> float:
 
 
 def held_out_rmse(x: np.ndarray, y: np.ndarray, held: np.ndarray) -> float:
-    x, y, held = np.asarray(x, float), np.asarray(y), np.asarray(held)
+    x = np.asarray(x, float)
+    y = np.asarray(y)
+    held = np.asarray(held)
     return rmse(y[held], with_ones(x[held]) @ least_squares(x[~held], y[~held]))
 
 
@@ -68,8 +70,12 @@ def f_tail(statistic: float, dof_between: float, dof_within: float) -> float:
     """From the power series of the incomplete beta function, on whichever side converges faster."""
 
     def incomplete_beta(x: float, a: float, b: float) -> float:
-        logs = (math.lgamma(a + b + k) - math.lgamma(a + 1 + k) + (a + k) * math.log(x) for k in range(int(3 * b) + 300))
+        logs = (
+            math.lgamma(a + b + k) - math.lgamma(a + 1 + k) + (a + k) * math.log(x) for k in range(int(3 * b) + 300)
+        )
         return math.fsum(math.exp(log + b * math.log1p(-x) - math.lgamma(b)) for log in logs) if x > 0 else 0.0
 
-    x, a, b = dof_between * statistic / (dof_between * statistic + dof_within), dof_between / 2, dof_within / 2
+    x = dof_between * statistic / (dof_between * statistic + dof_within)
+    a = dof_between / 2
+    b = dof_within / 2
     return 1 - incomplete_beta(x, a, b) if x < 0.5 else incomplete_beta(1 - x, b, a)

@@ -30,7 +30,9 @@ HOT_VALUES = {
 }
 
 # In these tables rows may repeat, but those that agree in these columns must stay exact copies.
-MAY_REPEAT = {"weather_days": ["station_id", "day_no"], "stored_predictions": ["row_id", "task", "model_name", "run_no"]}
+MAY_REPEAT = {
+    "weather_days": ["station_id", "day_no"], "stored_predictions": ["row_id", "task", "model_name", "run_no"]
+}
 
 
 def write_odd_tables(source_dir: str, folder: Path) -> str:

@@ -101,7 +101,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 
 class JobResults:
-    """Runs jobs side by side, which is much faster on small tables. A failure is raised when its result is asked for."""
+    """Runs jobs side by side, as suits small tables. A failure is raised when its result is asked for."""
 
     def __init__(self, spark: SparkSession, jobs: Iterable[Callable], data_dir: str):
         self.data_dir, self.outputs = data_dir, Workspace(spark)

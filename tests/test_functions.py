@@ -15,7 +15,9 @@ from tests.support import column_of
 @pytest.fixture
 def evaluate(make):
     """The values of an expression of the column ``v``."""
-    return lambda expression, values, kind="double": column_of(make(f"v {kind}", values).withColumn("v", expression), "v")
+    return lambda expression, values, kind="double": column_of(
+        make(f"v {kind}", values).withColumn("v", expression), "v"
+    )
 
 
 def test_clip_keeps_nulls_and_ignores_missing_bounds(evaluate):
@@ -34,7 +36,8 @@ def test_logit_is_inverted_by_expit_and_null_outside_its_domain(evaluate):
 
 @pytest.mark.parametrize("count", [0, 1, 5, 32, 33, 64, 299])
 def test_bin_index_is_searchsorted(make, count):
-    edges, values = [float(edge // 2) for edge in range(count)], np.arange(-1, 151, 0.5)
+    edges = [float(edge // 2) for edge in range(count)]
+    values = np.arange(-1, 151, 0.5)
     bins = [numeric.bin_index("v", edges, closed) for closed in ("right", "left")]
     bins.append(numeric.bin_index("v", numeric.constant(edges, "array<double>")))
     found = column_of(make("v double", [*values, None]).withColumn("bins", F.array(*bins)), "bins")
@@ -44,8 +47,8 @@ def test_bin_index_is_searchsorted(make, count):
 
 def test_aggregates_of_a_constant_are_exact_or_null(make):
     rows = make("a double, b double", [0.1] * 30, range(30)).repartition(7)
-    found = rows.agg(statistics.sample_std("a"), statistics.correlation("a", "b"), statistics.r_squared("a", "b")).first()
-    assert list(found) == [0.0, None, None]
+    found = rows.agg(statistics.sample_std("a"), statistics.correlation("a", "b"), statistics.r_squared("a", "b"))
+    assert list(found.first()) == [0.0, None, None]
     assert rows.agg(statistics.correlation("b", F.col("b") * -0.3)).first()[0] == -1.0
 
 
@@ -66,7 +69,8 @@ def test_tail_probabilities_at_tabulated_points(evaluate):
 
 def test_tail_probabilities_hold_for_a_trillion_rows(evaluate):
     n = 10**12
-    assert evaluate(distributions.correlation_p_value("v", F.lit(n)), [1.959964 / math.sqrt(n)]) == [approx(0.05, rel=0.01)]
+    found = evaluate(distributions.correlation_p_value("v", F.lit(n)), [1.959964 / math.sqrt(n)])
+    assert found == [approx(0.05, rel=0.01)]
 
 
 def test_parse_digits(evaluate):
@@ -98,7 +102,9 @@ def test_calendar_fields(evaluate):
 def test_row_statistics_equal_pandas(evaluate):
     rows = pd.DataFrame([[3, 1, 3, 0.5], [2, 2, 2, 2], [-1, 0, 9, 0]])
     arrays = [*rows.to_numpy().tolist(), None]
-    assert evaluate(vectors.vector_ranks("v"), arrays, "array<double>") == [*rows.rank(axis=1).to_numpy().tolist(), None]
+    assert evaluate(vectors.vector_ranks("v"), arrays, "array<double>") == [
+        *rows.rank(axis=1).to_numpy().tolist(), None
+    ]
     assert evaluate(vectors.vector_std("v"), arrays, "array<double>") == approx([*rows.std(axis=1), None])
     assert evaluate(vectors.vector_skewness("v"), arrays, "array<double>") == approx([*rows.skew(axis=1), None])
     assert evaluate(vectors.vector_spearman("v", "v"), arrays, "array<double>") == [1, None, 1, None]

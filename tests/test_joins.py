@@ -11,7 +11,10 @@ from tests.support import AS_IF_LARGE, column_of, settings
 
 
 @pytest.mark.parametrize("changes", [{}, AS_IF_LARGE], ids=["broadcast", "salted"])
-@pytest.mark.parametrize(("how", "kept"), [("left", {None, 0, 1, 2}), ("inner", {None, 0, 1}), ("left_semi", {None, 0, 1}), ("left_anti", {2})])
+@pytest.mark.parametrize(
+    ("how", "kept"),
+    [("left", {None, 0, 1, 2}), ("inner", {None, 0, 1}), ("left_semi", {None, 0, 1}), ("left_anti", {2})],
+)
 def test_lookup_matches_nulls_and_keeps_each_row_once(spark, make, changes, how, kept):
     rows = spark.range(0, 8000, 1, 8).selectExpr("id", "nullif(id % 4, 3) AS k")
     table = make("k int, label string", [None, 0, 1], ["none", "zero", "one"]).drop("id")
@@ -45,13 +48,15 @@ def test_group_stats_with_and_without_keys(make):
 
 
 def test_tables_side_by_side_and_stacked(make):
-    old, new = make("a int, b int", [1, 2], [3, 4]), make("b int, c int", [30], [50])
+    old = make("a int, b int", [1, 2], [3, 4])
+    new = make("b int, c int", [30], [50])
     assert [row.asDict() for row in merge_columns(new, old, ["id"]).orderBy("id").collect()] == [
         {"id": 0, "a": 1, "b": 30, "c": 50},
         {"id": 1, "a": 2, "b": None, "c": None},
     ]
     assert column_of(align([new.drop("b"), old], ["id"]), "c") == [50, None]
-    assert {(row.src, row.c) for row in union_sources({"old": old, "new": new}).collect()} == {("old", None), ("new", 50)}
+    stacked = union_sources({"old": old, "new": new})
+    assert {(row.src, row.c) for row in stacked.collect()} == {("old", None), ("new", 50)}
 
 
 def test_pinned_rows_lie_in_the_shared_folder(spark):

@@ -36,7 +36,8 @@ LINEAR = Model(LeastSquares(inputs=Inputs(NUMBERS), label="y"))
 def data():
     random, n = np.random.default_rng(9), 300
     frame = pd.DataFrame(random.normal(size=(n, 3)), columns=NUMBERS).rename_axis("id")
-    frame["g"], frame["fold"] = random.choice(np.array(["p", "q", None]), n), np.arange(n) % 3
+    frame["g"] = random.choice(np.array(["p", "q", None]), n)
+    frame["fold"] = np.arange(n) % 3
     frame["y"] = 2 * frame.a - frame.b + (frame.g == "p") + random.normal(size=n) / 2
     frame["band"], frame["high"] = np.digitize(frame.y, [-1, 1]), (frame.y > 0).astype(int)
     return frame
@@ -158,7 +159,9 @@ def test_stumps_from_one_pass_equal_boosting_on_residuals(rows, data):
     ids=["stumps", "mllib"],
 )
 def test_a_learning_curve_ends_at_the_error_of_the_whole_model(rows, learner):
-    errors = to_frame(out_of_fold(Model(learner), rows).groupBy("fold").agg(rmse("y", "prediction").alias("e")), "fold").e
+    errors = to_frame(
+        out_of_fold(Model(learner), rows).groupBy("fold").agg(rmse("y", "prediction").alias("e")), "fold"
+    ).e
     assert to_frame(learning_curve(learner, rows), "round_no", "fold").valid_rmse[3].tolist() == approx(errors.tolist())
 
 
@@ -181,7 +184,9 @@ def test_shapley_values_of_a_leaf_equal_their_definition():
     x = np.array([-0.5, -2.0, 0.0])
 
     def worth(known):
-        return 7 * math.prod((x[at] <= cut) == left if player in known else share for player, at, cut, left, share in tests)
+        return 7 * math.prod(
+            (x[at] <= cut) == left if player in known else share for player, at, cut, left, share in tests
+        )
 
     def jointly(i, j, known):
         return worth({*known, i, j}) - worth({*known, i}) - worth({*known, j}) + worth(known)
@@ -193,28 +198,43 @@ def test_shapley_values_of_a_leaf_equal_their_definition():
 
 
 def test_attributions_sum_to_the_prediction_and_find_the_interaction(rows):
-    learner = MllibLearner(inputs=Inputs(NUMBERS, ["g"]), label="if(g = 'p', 3 * b, 0) + a", estimator="GBTRegressor", params={"maxIter": 3})
+    learner = MllibLearner(
+        inputs=Inputs(NUMBERS, ["g"]),
+        label="if(g = 'p', 3 * b, 0) + a",
+        estimator="GBTRegressor",
+        params={"maxIter": 3},
+    )
     predictor = Model(learner).fit(rows)
     found = to_frame(explain(predictor, rows), "id")
-    assert_same_values(predictor.predict(rows), prediction=found.base_value + pd.DataFrame(list(found.attributions)).sum(axis=1))
+    assert_same_values(
+        predictor.predict(rows), prediction=found.base_value + pd.DataFrame(list(found.attributions)).sum(axis=1)
+    )
     assert pd.DataFrame(list(found.interactions)).abs().mean().idxmax() == "b__g"
 
 
 def test_subset_scores_agree_with_refitting(rows):
     def model_for(run, names):
         shared = {"inputs": Inputs(names, standardise=False), "label": "high"}
-        return Model(Logistic(**shared) if run == ("logistic",) else GaussianClassifier(**shared, covariance="class", shrinkage=1e-3))
+        return Model(
+            Logistic(**shared) if run == ("logistic",) else GaussianClassifier(
+                **shared, covariance="class", shrinkage=1e-3
+            )
+        )
 
     trials = [(("quadratic_discriminant",), frozenset("ac")), (("logistic",), frozenset("ab"))]
-    gaussian, logistic = refitting_scorer(rows, range(3), model_for, F.avg(cross_entropy("high", F.expr("prediction[1]"))))(trials)
+    log_loss = F.avg(cross_entropy("high", F.expr("prediction[1]")))
+    gaussian, logistic = refitting_scorer(rows, range(3), model_for, log_loss)(trials)
     assert SubsetScorer(rows, NUMBERS, "high")(trials) == [approx(gaussian), approx(logistic, rel=0.05)]
 
 
 def test_chained_imputation_recovers_related_columns(rows, data):
     sign = F.expr("if(id % 7 = 0, null, if(a > 0, 'plus', 'minus'))")
-    gappy = rows.withColumns({"twice": F.expr("if(id % 5 = 0, null, 2 * a)"), "sign": sign, "void": F.lit(None).cast("double")})
+    gappy = rows.withColumns(
+        {"twice": F.expr("if(id % 5 = 0, null, 2 * a)"), "sign": sign, "void": F.lit(None).cast("double")}
+    )
     found = to_frame(ChainedImpute(["twice", "a", "void"], ["sign"], ["g"], "id").fit(gappy).transform(gappy), "id")
-    assert found.twice.to_numpy() == approx(2 * data.a, abs=0.1) and (found.twice_imputed == (data.index % 5 == 0)).all()
+    assert found.twice.to_numpy() == approx(2 * data.a, abs=0.1)
+    assert (found.twice_imputed == (data.index % 5 == 0)).all()
     assert ((found.sign == "plus") == (data.a > 0))[found.sign_imputed].mean() > 0.85
     assert found.void.isna().all() and not found.void_imputed.any()
 

@@ -90,13 +90,17 @@ def test_more_quantiles_than_values_and_no_values(make):
 
 
 def test_history(rows, timeline, values, data):
-    trailing = [data.v[data.g.isin([g]) & data.t.between(t - 9, t - 1)].mean() for g, t in zip(data.g, data.t, strict=True)]
+    trailing = [
+        data.v[data.g.isin([g]) & data.t.between(t - 9, t - 1)].mean() for g, t in zip(data.g, data.t, strict=True)
+    ]
     found = series.with_history(rows, timeline, ["v"], lags=[1, 6], spans=[9])
     assert_same_values(found, v_lag_1=values.shift(1), v_lag_6=values.shift(6), v_mean_9=trailing)
 
 
 def test_interpolation(rows, timeline, values):
-    assert_same_values(series.interpolate(rows, timeline, "v", "filled", "n"), filled=values.transform(pd.Series.interpolate))
+    assert_same_values(
+        series.interpolate(rows, timeline, "v", "filled", "n"), filled=values.transform(pd.Series.interpolate)
+    )
 
 
 def test_centred_rolling_moments(rows, timeline, values):
@@ -104,7 +108,9 @@ def test_centred_rolling_moments(rows, timeline, values):
         return values.transform(lambda v: v.rolling(20, min_periods=0, center=True).apply(statistic))
 
     found = series.with_rolling_moments(rows, timeline, "v", before=10, after=9)
-    assert_same_values(found, window_n=rolled(pd.Series.count), window_mean=rolled(pd.Series.mean), window_std=rolled(pd.Series.std))
+    assert_same_values(
+        found, window_n=rolled(pd.Series.count), window_mean=rolled(pd.Series.mean), window_std=rolled(pd.Series.std)
+    )
 
 
 def test_trailing_rolling_mean_leaves_the_row_out(rows, timeline, values):
@@ -114,7 +120,8 @@ def test_trailing_rolling_mean_leaves_the_row_out(rows, timeline, values):
 
 def test_trend_and_seasonality(rows, timeline, data):
     hot = data[data.g == "hot"].dropna().set_index("t").v
-    means, pairs = hot.rolling(12).mean().dropna(), pd.concat([hot, hot.set_axis(hot.index + 12)], axis=1).dropna()
+    means = hot.rolling(12).mean().dropna()
+    pairs = pd.concat([hot, hot.set_axis(hot.index + 12)], axis=1).dropna()
     found = to_frame(series.trend_and_seasonality(rows, timeline, "v", 12), "g")
     expected = [len(means), np.corrcoef(means, means.index)[0, 1], len(pairs), pairs.rank().corr().iloc[0, 1]]
     assert found.loc["hot"].tolist() == approx(expected)

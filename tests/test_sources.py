@@ -17,7 +17,10 @@ from tests.support import column_of, settings
 
 # Made up for the tests, with deliberately broken lines.
 FAMILY = {
-    "train_a.csv": 'id,Course,Admission grade,Home town\n1,7,1.5,NA\n\n2,7\n3,40000,1,x\n4,,1e39,x\n5,7,NaN,x\n6,7,2,"open\n7,7,2,""\n',
+    "train_a.csv": (
+        "id,Course,Admission grade,Home town\n"
+        '1,7,1.5,NA\n\n2,7\n3,40000,1,x\n4,,1e39,x\n5,7,NaN,x\n6,7,2,"open\n7,7,2,""\n'
+    ),
     "org_b.csv": '" Home town\t";Course\r\n"A; ""B""";300\r\nbad;x\r\nC, D;1\r\n',
     "org_a.csv": "Course;Unknown\n9;z\n",
     "org_headless.csv": "\n1;2\n",
@@ -65,7 +68,9 @@ def test_ingest_accepts_or_rejects_every_line_and_is_not_repeated(spark, family,
 
 
 def test_the_fitted_schema_is_narrow_unless_overridden(spark, family, workspace):
-    profile_folder(spark, [f"{family}/train_a.csv", f"{family}/org_a.csv"], workspace.root.path, types={"Unknown": "binary"})
+    profile_folder(
+        spark, [f"{family}/train_a.csv", f"{family}/org_a.csv"], workspace.root.path, types={"Unknown": "binary"}
+    )
     assert {field.name: field.dataType.simpleString() for field in csv_files.fitted_schema(workspace)} == {
         "id": "tinyint",
         "Course": "float",
@@ -124,7 +129,8 @@ def test_the_store_keeps_the_better_run(spark, workspace):
 
 
 def test_an_offer_that_stops_changes_nothing(spark, workspace):
-    store, score = ExperimentStore(workspace, greater_is_better=True), F.avg("error")
+    store = ExperimentStore(workspace, greater_is_better=True)
+    score = F.avg("error")
     store.offer(runs(spark, ("a", 1, 2, 0.5)), score)
     with pytest.raises(PySparkException):
         store.offer(runs(spark, ("a", 2, 2, 0.9)).withColumn("extra", F.raise_error("stopped").cast("int")), score)
@@ -148,8 +154,11 @@ def test_patches_equal_slices_of_the_padded_image(spark, make, tmp_path, monkeyp
     image = random.integers(0, 255, (300, 520, 3), dtype=np.uint8)
     (tmp_path / "slides").mkdir()
     (tmp_path / "slides" / "slide_4.png").write_bytes(png(image))
-    xs, ys = [0, 520, 255, 256, -5, *random.integers(0, 200, 40)], [0, 300, 256, 255, 310, *random.integers(0, 200, 40)]
-    make("slide_id bigint, x int, y int", [4] * 45 + [9], [*xs, 1], [*ys, 1]).write.parquet(f"{tmp_path}/tissue_spots.parquet")
+    xs = [0, 520, 255, 256, -5, *random.integers(0, 200, 40)]
+    ys = [0, 300, 256, 255, 310, *random.integers(0, 200, 40)]
+    make("slide_id bigint, x int, y int", [4] * 45 + [9], [*xs, 1], [*ys, 1]).write.parquet(
+        f"{tmp_path}/tissue_spots.parquet"
+    )
     padded = np.pad(image[:, :, ::-1], ((30, 30), (30, 30), (0, 0)), constant_values=255)
     expected = [padded[y + 20 :][:size, x + 20 :][:, :size].tobytes() for x, y in zip(xs, ys, strict=True)]
     assert column_of(patches_from_folder(spark, str(tmp_path), size=size), "patch") == [*expected, None]

@@ -28,17 +28,24 @@ def test_patterns_equal_dealing_one_group_at_a_time(loads, size, count):
 
 def test_group_folds_balance_whole_groups(make, as_if_large):
     groups = np.random.default_rng(3).zipf(1.4, 1500) % 200
-    order, loads = sorted(Counter(groups.tolist()).items(), key=lambda entry: (-entry[1], entry[0])), [0] * 4
-    expected = dict(zip((group for group, _ in order), deal_one_by_one(loads, [size for _, size in order]), strict=True))
+    order = sorted(Counter(groups.tolist()).items(), key=lambda entry: (-entry[1], entry[0]))
+    loads = [0] * 4
+    expected = dict(
+        zip((group for group, _ in order), deal_one_by_one(loads, [size for _, size in order]), strict=True)
+    )
     found = splits.with_group_folds(make("g bigint", groups), "g", 4).collect()
     assert len(found) == 1500
-    assert {(row.g, row.fold, row.fold_size) for row in found} == {(g, fold, loads[fold]) for g, fold in expected.items()}
+    assert {(row.g, row.fold, row.fold_size) for row in found} == {
+        (g, fold, loads[fold]) for g, fold in expected.items()
+    }
 
 
 def test_assignments_depend_on_key_and_seed_only(spark, as_if_large):
     def assign(rows, seed):
         folded = splits.with_stratified_folds(rows, ["id"], ["stratum"], 3, seed)
-        drawn = folded.withColumns({"plain": splits.random_fold(["id"], 3, seed), "held": splits.holdout_flags(["id"], 2, 0.5, seed)})
+        drawn = folded.withColumns(
+            {"plain": splits.random_fold(["id"], 3, seed), "held": splits.holdout_flags(["id"], 2, 0.5, seed)}
+        )
         return drawn.orderBy("id").collect()
 
     rows = spark.range(300).selectExpr("id", "nullif(id % 7, 0) AS stratum")

@@ -82,7 +82,8 @@ def test_each_group_gets_its_own_statistics(make, as_if_large):
 
 
 def test_a_chain_fits_on_earlier_results_and_parallel_stages_do_not(make):
-    rows, stages = make("v double", [0, 2, None]), [projections.Derive({"v": "v * 10"}), imputers.Impute(["v"])]
+    rows = make("v double", [0, 2, None])
+    stages = [projections.Derive({"v": "v * 10"}), imputers.Impute(["v"])]
     assert column_of(Chain(stages).fit(rows).transform(rows), "v") == [0, 20, 10]
     assert column_of(Parallel(stages).fit(rows).transform(rows), "v") == [0, 20, 1]
 
@@ -91,11 +92,13 @@ def test_derived_columns_see_the_input_row_and_parameters(make):
     rows = make("a int, b int", [1], [2])
     swap = projections.Derive({"a": "b * k", "b": "a"}, {"k": 10}, keep_input=False)
     assert swap.fit(rows).transform(rows).first().asDict() == {"a": 20, "b": 1}
-    assert projections.CleanNames().fit(rows).transform(rows.toDF("id", " a b", "c\td\t")).columns == ["id", "a_b", "c_d"]
+    untidy = rows.toDF("id", " a b", "c\td\t")
+    assert projections.CleanNames().fit(untidy).transform(untidy).columns == ["id", "a_b", "c_d"]
 
 
 def test_a_saved_fit_transforms_alike_and_is_not_fitted_again(spark, make, workspace):
-    rows, prices = make("v string, x double", LETTERS, NUMBERS), make("v string, price int", ["a"], [5]).drop("id")
+    rows = make("v string, x double", LETTERS, NUMBERS)
+    prices = make("v string, price int", ["a"], [5]).drop("id")
     stages = [
         encoders.Enrich(prices, ["v"]),
         imputers.Impute(renamed(["x"], suffix="_filled")),
@@ -149,7 +152,8 @@ def test_registry_runs_what_it_can_in_any_order(make, workspace):
     registry = FeatureRegistry(steps)
     registry.reorder(["b"])
     registry.save(workspace)
-    loaded, rows = FeatureRegistry.load_or_create(workspace), make("a int", [3])
+    loaded = FeatureRegistry.load_or_create(workspace)
+    rows = make("a int", [3])
     assert list(loaded.run(rows).first().asDict().items()) == [("id", 0), ("a", 3), ("b", 6), ("c", 7)]
     assert loaded.unresolved(rows.columns) == ["x", "y"]
     with pytest.raises(ValueError, match="would replace"):

@@ -23,7 +23,9 @@ def test_correlations_of_constant_perfect_and_disjoint_columns(make):
 
 def test_chi_square_of_degenerate_tables(make):
     rows = make("a string, b string, c string, d string", list("xxxyyy"), list("pppqqq"), ["k"] * 6, [None] * 6)
-    found = {(row.column_a, row.column_b): row[2:] for row in association.chi_square_tests(rows, list("abcd")).collect()}
+    found = {
+        (row.column_a, row.column_b): row[2:] for row in association.chi_square_tests(rows, list("abcd")).collect()
+    }
     assert found["a", "b"] == (6, 1, approx(8 / 3), approx(brute_force.chi_square_tail(8 / 3, 1)))
     assert found["a", "c"] == (6, 0, 0, 1)
     assert found["a", "d"] == (0, None, None, None)
@@ -35,18 +37,27 @@ def test_rank_tests_need_two_sides_and_two_values(make):
     assert kruskal == {("one", "v"): None, ("one", "flat"): None, ("two", "v"): approx(1.5), ("two", "flat"): None}
     tests = association.mann_whitney_tests(rows, {"b": F.expr("two = 'b'"), "never": F.lit(False)}, ["v", "flat"])
     found = {row[:2]: (row.u_stat, row.p_value is None) for row in tests.collect()}
-    assert found == {("b", "v"): (3.5, False), ("b", "flat"): (2, True), ("never", "v"): (0, True), ("never", "flat"): (0, True)}
+    assert found == {
+        ("b", "v"): (3.5, False), ("b", "flat"): (2, True), ("never", "v"): (0, True), ("never", "flat"): (0, True)
+    }
 
 
 def test_strata_are_tested_apart(make, as_if_large):
     random = np.random.default_rng(6)
-    rows = make("g string, a double, b double, c string", ["x", None] * 40, *random.integers(0, 9, (2, 80)), random.choice(list("pqr"), 80))
+    rows = make(
+        "g string, a double, b double, c string",
+        ["x", None] * 40,
+        *random.integers(0, 9, (2, 80)),
+        random.choice(list("pqr"), 80),
+    )
     for run in (
         lambda part, by: association.correlations(part, ["a", "b"], by),
         lambda part, by: association.kruskal_tests(part, ["c"], ["a"], by),
         lambda part, by: association.chi_square_tests(part, ["a", "c"], by),
     ):
-        assert list(run(rows, ["g"]).where("g IS NULL").drop("g").first()) == approx(list(run(rows.where("g IS NULL"), []).first()))
+        assert list(run(rows, ["g"]).where("g IS NULL").drop("g").first()) == approx(
+            list(run(rows.where("g IS NULL"), []).first())
+        )
 
 
 def test_binary_report_with_one_class_and_sure_mistakes(make):
@@ -62,14 +73,17 @@ def test_trimming_two_residuals_leaves_none(make):
 def test_counts_modes_and_ties(make):
     rows = make("g string, v string", list("aaaab"), ["y", "x", None, None, None])
     assert list(aggregates.group_modes(rows, "v", ["g"]).first()) == ["a", "x", 2, 0.5]
-    assert {row.v: row.share for row in aggregates.value_counts(rows, ["v"]).collect()} == {"x": 0.2, "y": 0.2, None: 0.6}
+    counts = aggregates.value_counts(rows, ["v"]).collect()
+    assert {row.v: row.share for row in counts} == {"x": 0.2, "y": 0.2, None: 0.6}
     assert aggregates.keep_most_frequent(rows, ["v"]).count() == 3
     assert aggregates.keep_most_frequent(rows, ["v"], k=2).count() == 5
     assert {row[0]: row.nulls for row in profile.null_counts(rows).collect()} == {"id": 0, "g": 0, "v": 3}
 
 
 def test_a_category_called_like_the_margin_stays_a_cell(make):
-    table = to_frame(aggregates.crosstab(make("a string, b int", ["All", "x", "x"], [1, 2, 2]), "a", "b"), "level", "a", "b")
+    table = to_frame(
+        aggregates.crosstab(make("a string, b int", ["All", "x", "x"], [1, 2, 2]), "a", "b"), "level", "a", "b"
+    )
     assert table.n["cell"].to_dict() == {("All", "1"): 1, ("All", "2"): 0, ("x", "1"): 0, ("x", "2"): 2}
     assert table.n["total", "All", "All"] == 3
 
@@ -86,14 +100,24 @@ def test_per_group_regressions_with_three_inputs(make):
     x[2, 20:] = x[0, 20:] - x[1, 20:]
     rows = make("g string, a double, b double, c double, y double", ["fine"] * 20 + ["collinear"] * 20, *x)
     found = {row.g: row for row in group_least_squares(rows, list("abc"), "y", ["g"]).collect()}
-    assert [found["fine"].intercept, *found["fine"].weights] == approx(brute_force.least_squares(x[:3, :20].T, x[3, :20]))
+    assert [found["fine"].intercept, *found["fine"].weights] == approx(
+        brute_force.least_squares(x[:3, :20].T, x[3, :20])
+    )
     assert list(found["collinear"]) == ["collinear", 20, None, None, None]
 
 
 @pytest.fixture
 def redundant(make):
     a, b, noise, other = np.random.default_rng(8).normal(size=(4, 60))
-    return make("a double, b double, flat double, other double, total double, y double", a, b, [0.1] * 60, other, a + b, 2 * a - b + noise / 50)
+    return make(
+        "a double, b double, flat double, other double, total double, y double",
+        a,
+        b,
+        [0.1] * 60,
+        other,
+        a + b,
+        2 * a - b + noise / 50,
+    )
 
 
 def test_constant_and_determined_features_are_eliminated_first(redundant):
@@ -105,7 +129,8 @@ def test_constant_and_determined_features_are_eliminated_first(redundant):
 def test_sets_without_a_unique_fit_are_never_selected(redundant):
     moves = selection.select_stepwise(redundant, ["a", "b", "flat", "total"], "y", F.expr("id % 3"), [0, 1, 2])
     assert len(moves[-1].selected) == 2 and "flat" not in moves[-1].selected
-    assert selection.prune_unstable(redundant.withColumn("f", F.expr("id % 3")), ["a", "b", "total"], "y", "f", 3, 1).isEmpty()
+    folded = redundant.withColumn("f", F.expr("id % 3"))
+    assert selection.prune_unstable(folded, ["a", "b", "total"], "y", "f", 3, 1).isEmpty()
 
 
 def test_floating_searches_take_back_a_move_that_stopped_paying():

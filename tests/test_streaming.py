@@ -18,7 +18,8 @@ def follow_with_a_crash(spark, tiny_dir, tmp_path):
     """Deliver parts of a table one by one. Before the last, lose Spark's record that the latest batch was done."""
 
     def run(job, table, parts):
-        rows, inbox = pq.read_table(f"{tiny_dir}/{table}.parquet"), tmp_path / "inbox"
+        rows = pq.read_table(f"{tiny_dir}/{table}.parquet")
+        inbox = tmp_path / "inbox"
         inbox.mkdir()
         *early, last = parts(np.random.default_rng(11).permutation(len(rows)))
         for number, part in enumerate(early):
@@ -34,7 +35,9 @@ def follow_with_a_crash(spark, tiny_dir, tmp_path):
 
 
 def test_profile(follow_with_a_crash, tiny_dir):
-    found = to_frame(follow_with_a_crash(follow_profile, "episodes", lambda at: np.array_split(at, 3)), "column_name", "src")
+    found = to_frame(
+        follow_with_a_crash(follow_profile, "episodes", lambda at: np.array_split(at, 3)), "column_name", "src"
+    )
     guests = read_frame(tiny_dir, "episodes").groupby("src").guest_popularity
     assert found.non_nulls["guest_popularity"].tolist() == guests.count().tolist()
     assert found["mean"]["guest_popularity"].tolist() == approx(guests.mean().tolist())
@@ -42,9 +45,12 @@ def test_profile(follow_with_a_crash, tiny_dir):
 
 
 def test_encoder(follow_with_a_crash, tiny_dir):
-    found = to_frame(follow_with_a_crash(follow_podcast_encoder, "episodes", lambda at: np.split(at, [2000, 3190])), "podcast_name")
+    found = to_frame(
+        follow_with_a_crash(follow_podcast_encoder, "episodes", lambda at: np.split(at, [2000, 3190])), "podcast_name"
+    )
     labelled = read_frame(tiny_dir, "episodes").query("src != 'test' and listening_minutes.notna()")
-    groups, overall = labelled.groupby("podcast_name").listening_minutes, labelled.listening_minutes.mean()
+    groups = labelled.groupby("podcast_name").listening_minutes
+    overall = labelled.listening_minutes.mean()
     assert found.n.to_dict() == groups.size().to_dict()
     assert found.encoding.to_dict() == approx(((groups.sum() + 35 * overall) / (groups.size() + 35)).to_dict())
 
@@ -52,7 +58,8 @@ def test_encoder(follow_with_a_crash, tiny_dir):
 def test_windows_count_late_and_repeated_days_once(follow_with_a_crash, tiny_dir):
     found = follow_with_a_crash(follow_station_windows, "weather_days", lambda at: [at[:300], [*at[200:450]] * 2, at])
     days = read_frame(tiny_dir, "weather_days").drop_duplicates()
-    found, windows = to_frame(found, "station_id", "window_start"), days.groupby(["station_id", days.day_no // 24 * 24])
+    found = to_frame(found, "station_id", "window_start")
+    windows = days.groupby(["station_id", days.day_no // 24 * 24])
     assert found.days.to_dict() == windows.size().to_dict()
     assert found.rain_rate.to_dict() == approx(windows.rainfall.mean().to_dict(), nan_ok=True)
 

@@ -38,11 +38,16 @@ def pairs_of(group):
 
 
 def test_concordance_counts_every_pair(spark, patients, slab_size):
-    found = {row.g: row for row in survival.concordance(spark.createDataFrame(patients), "time", "event", "risk", ["g"]).collect()}
+    found = {
+        row.g: row
+        for row in survival.concordance(spark.createDataFrame(patients), "time", "event", "risk", ["g"]).collect()
+    }
     assert len(found) == 5 and found["censored"].c_index is found["same time"].c_index is None
     for name, row in found.items():
         comparable, gap = pairs_of(patients[patients.g.isin([name])])
-        assert (row.pairs, row.concordant, row.tied) == (comparable.sum(), (gap[comparable] > 0).sum(), (gap[comparable] == 0).sum())
+        assert (row.pairs, row.concordant, row.tied) == (
+            comparable.sum(), (gap[comparable] > 0).sum(), (gap[comparable] == 0).sum()
+        )
 
 
 def test_ranking_loss_covers_every_pair(spark, patients, slab_size):
@@ -54,7 +59,8 @@ def test_ranking_loss_covers_every_pair(spark, patients, slab_size):
 
 @given(st.integers(1, 70).flatmap(lambda n: st.permutations(range(n))))
 def test_counting_within_a_slab(permutation):
-    rank, weights = np.array(permutation), np.arange(len(permutation), dtype=float)[:, None]
+    rank = np.array(permutation)
+    weights = np.arange(len(permutation), dtype=float)[:, None]
     expected = np.tril(rank[:, None] > rank) @ weights
     assert np.array_equal(dominance._sum_earlier_and_lower(rank, weights), expected)
 

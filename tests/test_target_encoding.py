@@ -27,7 +27,10 @@ def rows(spark, data):
 def refit_per_row(data, keys, rule, also_without=None):
     key = data.groupby(list(keys), dropna=False).ngroup()
     others = {fold: ~data.fold.isin([fold, also_without]) for fold in range(3)}
-    return [rule(data.y[others[fold] & (key == own)], data.y[others[fold]]) for fold, own in zip(data.fold, key, strict=True)]
+    return [
+        rule(data.y[others[fold] & (key == own)], data.y[others[fold]])
+        for fold, own in zip(data.fold, key, strict=True)
+    ]
 
 
 def smoothed(own, everyone, strength=4.0):
@@ -68,14 +71,17 @@ def test_no_label_reaches_its_own_fold(rows):
 
 def test_later_rows_use_all_labels_and_unseen_keys_the_overall_mean(rows, data, make):
     fitted = TargetEncoder({"e": ["a"]}, "y", Smoothed(0.0), folds=3).fit(rows)
-    assert_same_values(fitted.transform(make("a string", ["x", "new"])), e=[data.y[data.a == "x"].mean(), data.y.mean()])
+    assert_same_values(
+        fitted.transform(make("a string", ["x", "new"])), e=[data.y[data.a == "x"].mean(), data.y.mean()]
+    )
 
 
 def test_search_over_many_blocks_and_buckets(rows, data, monkeypatch, as_if_large):
     monkeypatch.setattr(blocks, "BLOCK_ROWS", 17)
     monkeypatch.setattr(blocks, "CELLS_PER_BUCKET", 100)
     candidates = key_sets(["a", "b", "c"], [1, 2, 3])
-    scores, predictions = EncodingSearch(rows, "id", ["a", "b", "c"], "y", F.col("fold"), 3).tune_smoothing(candidates, [4.0])
+    search = EncodingSearch(rows, "id", ["a", "b", "c"], "y", F.col("fold"), 3)
+    scores, predictions = search.tune_smoothing(candidates, [4.0])
     expected = {name: refit_per_row(data, keys, smoothed) for name, keys in candidates.items()}
     assert_same_values(predictions, **expected)
     errors = {name: np.sqrt(((data.y - e) ** 2).groupby(data.fold).mean()).mean() for name, e in expected.items()}
