@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldspar.models.validation import FINAL, FOLD, SPLIT, Hook, Model, Predictor, for_splits, held_out
+from foldspar.models.validation import FINAL, FOLD, SPLIT, Hook, Model, Predictor
 from foldspar.session import run_concurrently
 from foldspar.sources.saved import load, save
 from foldspar.sources.workspace import Workspace
@@ -59,36 +59,40 @@ class Experiment:
 
     def run(self, workspace: Workspace, labelled: DataFrame, test: DataFrame, rerun: bool = False) -> Outcome:
         """Store ``predictor``, ``out_of_fold``, ``fold_scores`` and ``test_predictions``, reusing what is finished."""
-        if rerun or not all(workspace.latest(name) for name in ("predictor", "out_of_fold", "fold_scores")):
+        status = workspace.latest("status")
+        if rerun or not (status and status.facts["validated"]):
+            # Until this is set again, the stored tables may stem from different fits and are not reused.
+            workspace.write_facts("status", validated=False)
             self.progress(f"fitting {len(self.folds)} folds for {workspace.root.path}")
             splits = list(self.folds) if self.bagged else [*self.folds, FINAL]
             predictor, prepared = self.model.fit_splits(labelled, splits, self.hooks)
-
-            def publish() -> None:
-                save(workspace, "predictor", predictor)
-                workspace.write("test_predictions", self._predict_test(workspace, test))
-
-            run_concurrently(workspace.spark, lambda: self._validate(workspace, predictor, prepared), publish)
-        test_predictions = workspace.cached("test_predictions", lambda: self._predict_test(workspace, test))
+            run_concurrently(
+                workspace.spark,
+                lambda: self._score_folds(workspace, predictor, prepared),
+                lambda: self._predict_test(workspace, predictor, test),
+            )
+            workspace.write_facts("status", validated=True)
         self.progress(f"finished {workspace.root.path}")
-        stored = [workspace.read(name) for name in ("out_of_fold", "fold_scores")]
-        return Outcome(load(workspace, "predictor"), *stored, test_predictions)
-
-    def _kept(self, predictions: DataFrame) -> DataFrame:
-        fold = F.col(SPLIT) if SPLIT in predictions.columns else F.lit(None).cast("int")
-        return predictions.select(fold.alias(FOLD), *[name for name in self.columns if name in predictions.columns])
+        tables = [workspace.read(name) for name in ("out_of_fold", "fold_scores", "test_predictions")]
+        return Outcome(load(workspace, "predictor"), *tables)
 
-    def _validate(self, workspace: Workspace, predictor: Predictor, prepared: DataFrame) -> None:
+    def _score_folds(self, workspace: Workspace, predictor: Predictor, prepared: DataFrame) -> None:
         self.progress(f"scoring the folds for {workspace.root.path}")
-        scores = self.score(workspace.write("out_of_fold", self._kept(predictor.predict_out_of_fold(prepared))))
+        columns = [F.col(SPLIT).alias(FOLD), *self.columns]
+        scores = self.score(workspace.write("out_of_fold", predictor.predict_out_of_fold(prepared).select(columns)))
         if self.train_scores:
-            repeated = for_splits(prepared, predictor.folds)
-            own = self.score(self._kept(predictor.predict_prepared(repeated.where(~held_out(repeated)))))
-            scores = scores.join(own.toDF(*[name if name == FOLD else f"train_{name}" for name in own.columns]), FOLD)
+            own = self.score(predictor.predict_in_fold(prepared).select(columns))
+            names = {name: f"train_{name}" for name in own.columns if name != FOLD}
+            scores = scores.join(own.withColumnsRenamed(names), FOLD)
         workspace.write("fold_scores", scores)
 
-    def _predict_test(self, workspace: Workspace, test: DataFrame) -> DataFrame:
+    def _predict_test(self, workspace: Workspace, fitted: Predictor, test: DataFrame) -> None:
+        """Test rows are scored from the saved files, which shows that those are all that later rows need."""
+        save(workspace, "predictor", fitted)
         predictor = load(workspace, "predictor")
-        return self._kept(
-            predictor.predict_per_fold(predictor.prepare(test)) if self.bagged else predictor.predict(test)
-        )
+        if self.bagged:
+            predicted = predictor.predict_per_fold(predictor.prepare(test)).withColumn(FOLD, F.col(SPLIT))
+        else:
+            predicted = predictor.predict(test).withColumn(FOLD, F.lit(None).cast("int"))
+        present = [name for name in self.columns if name in predicted.columns]
+        workspace.write("test_predictions", predicted.select(FOLD, *present))

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from foldspar.functions.numeric import quoted
 from foldspar.functions.statistics import population_std
-from foldspar.operators.aggregates import melt
 from foldspar.operators.materialize import collect_bounded
 from foldspar.operators.matrices import to_matrix
+from foldspar.operators.reshape import melt
 from foldspar.session import run_concurrently
 from foldspar.sources.saved import Saveable
 

@@ -36,18 +36,14 @@ class MllibLearner(Learner):
         return not hasattr(regression, self.estimator)
 
     def train(self, examples: DataFrame, designs: Designs) -> dict[Hashable, SparkModel]:
-        examples = one_row_per_group(examples)
         features = self.features(designs, F.col("_group")).alias("_features")
-        table = pin(
-            examples.select(F.col("_group").alias("group"), F.col("_label").cast("double"), features), ["group"]
-        )
+        columns = [F.col("_group").alias("group"), F.col("_label").cast("double"), features]
+        table = pin(one_row_per_group(examples).select(columns), partition_by=["group"])
+        validate = in_sample(["_features"], self.validation_fraction)
+        table = table.withColumns({"_validate": validate, "_features": array_to_vector("_features")})
 
         def fit(key: Hashable) -> SparkModel:
-            rows = table.where(F.col("group") == key)
-            rows = rows.withColumn("_validate", in_sample(["_features"], self.validation_fraction))
-            return self._estimator(len(designs[key].features())).fit(
-                rows.withColumn("_features", array_to_vector("_features"))
-            )
+            return self._estimator(len(designs[key].features())).fit(table.where(F.col("group") == key))
 
         return dict(zip(designs, map_concurrently(examples.sparkSession, fit, designs), strict=True))
 

@@ -16,8 +16,8 @@ from pyspark.sql.types import ArrayType
 from foldspar.functions.numeric import constant
 from foldspar.models.learners import Learner
 from foldspar.operators.materialize import is_stored, pin, spread
-from foldspar.operators.projections import Derive
-from foldspar.operators.stages import Chain, Fitted, Stage
+from foldspar.operators.projections import derive
+from foldspar.operators.stages import Chain, Fitted, Stage, State
 from foldspar.operators.target_encoding import TargetEncoder
 from foldspar.session import map_concurrently
 from foldspar.sources.saved import Saveable
@@ -76,10 +76,9 @@ class Model(Saveable):
         for encoder in self.encoders:
             if encoder.fold != FOLD or max(splits, default=FINAL) >= encoder.folds:
                 raise ValueError(f"a target encoder must be cross-fitted over all the folds in the column {FOLD!r}")
-        derived = Derive(self.derive).apply(rows, {}, [])
-        encoders = map_concurrently(
-            rows.sparkSession, lambda one: replace(one, nested=True).fit(derived), self.encoders
-        )
+        derived = derive(rows, self.derive)
+        nested = [replace(encoder, nested=True) for encoder in self.encoders]
+        encoders = map_concurrently(rows.sparkSession, lambda encoder: encoder.fit(derived), nested)
         ready = is_stored(rows) and not (self.derive or encoders)
         prepared = rows if ready else pin(_prepare(spread(rows), self, encoders))
 
@@ -95,7 +94,7 @@ class Model(Saveable):
 
 
 def _prepare(rows: DataFrame, model: Model, encoders: Sequence[Fitted]) -> DataFrame:
-    rows = Derive(model.derive).apply(rows, {}, [])
+    rows = derive(rows, model.derive)
     for encoder in encoders:
         rows = encoder.transform(rows)
     return rows
@@ -123,8 +122,8 @@ class Predictor(Saveable):
         return [split for split in self.splits if split != FINAL]
 
     @property
-    def learned(self) -> dict:
-        """The learner's state, as its reports of coefficients and importances take it."""
+    def learned(self) -> State:
+        """The learner's state, which its reports of coefficients and importances are made from."""
         return self.steps.state["parts"][-1].state
 
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -140,10 +139,15 @@ class Predictor(Saveable):
         repeated = for_splits(prepared, self.folds)
         return self.predict_prepared(repeated.where(held_out(repeated)))
 
+    def predict_in_fold(self, prepared: DataFrame) -> DataFrame:
+        """Each row's prediction by every fold model that was trained on it."""
+        repeated = for_splits(prepared, self.folds)
+        return self.predict_prepared(repeated.where(~held_out(repeated)))
+
     def prepare(self, rows: DataFrame) -> DataFrame:
         """The work that is the same for all splits: derived columns and the joins of the target encoders."""
         return _prepare(rows, self.model, self.encoders)
 
     def predict_prepared(self, rows: DataFrame) -> DataFrame:
         """Predict prepared rows, each by the model that its ``split`` column names."""
-        return Derive(self.model.finish).apply(self.steps.transform(_pick_encodings(rows, self.model)), {}, [])
+        return derive(self.steps.transform(_pick_encodings(rows, self.model)), self.model.finish)

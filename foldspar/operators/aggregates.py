@@ -12,18 +12,6 @@ from foldspar.operators.materialize import distinct_values, pin
 from foldspar.operators.ranks import accumulate, quantile
 
 
-def melt(
-    rows: DataFrame,
-    columns: Sequence[str] | Mapping[str, Column],
-    keep: Sequence[str | Column] = (),
-    name: str = "column_name",
-    value: str = "value",
-) -> DataFrame:
-    """One row per input row and column, so that one plan can treat any number of columns alike."""
-    values = [item.alias(label) for label, item in columns.items()] if isinstance(columns, Mapping) else columns
-    return rows.unpivot(list(keep), list(values), name, value)
-
-
 def value_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Each combination of values with its count ``n`` and its ``share`` of the group. Null is a value."""
     counts = rows.groupBy(*by, *columns).agg(F.count("*").alias("n"))

@@ -9,30 +9,13 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldspar.functions.distributions import (
-    chi_square_p_value,
-    correlation_p_value,
-    f_p_value,
-    normal_cdf,
-    normal_p_value,
-    poisson_cdf,
-)
-from foldspar.functions.numeric import all_known, bin_index, quoted
-from foldspar.functions.statistics import correlation, sample_std, varies
-from foldspar.operators.aggregates import melt
-from foldspar.operators.joins import lookup, lookup_all, with_group_stats
+from foldspar.functions.distributions import chi_square_p_value, correlation_p_value, f_p_value, normal_p_value
+from foldspar.functions.numeric import all_known, quoted
+from foldspar.functions.statistics import correlation, varies
+from foldspar.operators.joins import lookup_all, with_group_stats
 from foldspar.operators.materialize import pin, small_table
-from foldspar.operators.ranks import distribution, mid_rank
-
-
-def _as_doubles(columns: Sequence[str]) -> dict[str, Column]:
-    return {name: F.col(name).cast("double") for name in columns}
-
-
-def _stack(rows: DataFrame, keep: Sequence[str], records: Sequence[Sequence[str]], names: Sequence[str]) -> DataFrame:
-    """One row per input row and record of SQL expressions, with the record's number as ``_pair``."""
-    cells = ", ".join(", ".join([str(number), *record]) for number, record in enumerate(records))
-    return rows.select(*keep, F.expr(f"stack({len(records)}, {cells}) AS (_pair, {', '.join(names)})"))
+from foldspar.operators.ranks import distribution, mid_rank, with_column_ranks
+from foldspar.operators.reshape import stack
 
 
 def _name_pairs(results: DataFrame, pairs: Sequence[tuple[str, str]], left: str, right: str) -> DataFrame:
@@ -50,16 +33,10 @@ def _with_paired_ranks(
     Ranks are centred on zero. They are found on distinct values, with one count per partner, so the
     number of pairs multiplies neither the sorting nor the joins.
     """
-    present = [F.isnotnull(name).alias(f"_has{at}") for at, name in enumerate(partners)]
-    weights = {f"_with{at}": F.count_if(f"_has{at}") for at in range(len(partners))}
-    values = distribution(melt(rows, _as_doubles(measures), [*by, *present]), "value", [*by, "column_name"], weights)
-    centred = F.array(*[mid_rank(name) - (F.col(f"{name}_total") + 1) / 2 for name in weights])
-    ranks = pin(values.select(*by, "column_name", "value", centred.alias("_ranks")))
-    tables = [
-        (ranks.where(F.col("column_name") == name).drop("column_name").toDF(*by, name, f"_ranks{at}"), [*by, name])
-        for at, name in enumerate(measures)
-    ]
-    return lookup_all(rows.withColumns(_as_doubles(measures)), tables)
+    present = {f"_with{at}": F.isnotnull(name) for at, name in enumerate(partners)}
+    centred = F.array(*[mid_rank(name) - (F.col(f"{name}_total") + 1) / 2 for name in present])
+    numbers = rows.withColumns({name: F.col(name).cast("double") for name in measures})
+    return with_column_ranks(numbers, {f"_ranks{at}": name for at, name in enumerate(measures)}, by, present, centred)
 
 
 def correlations(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -67,7 +44,8 @@ def correlations(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
     columns = sorted(columns)
     pairs = list(combinations(range(len(columns)), 2))
     records = [(quoted(columns[a]), quoted(columns[b]), f"_ranks{a}[{b}]", f"_ranks{b}[{a}]") for a, b in pairs]
-    stacked = _stack(_with_paired_ranks(rows, columns, columns, by), by, records, ["_a", "_b", "_rank_a", "_rank_b"])
+    ranked = _with_paired_ranks(rows, columns, columns, by)
+    stacked = stack(ranked, records, ["_a", "_b", "_rank_a", "_rank_b"], "_pair", by)
     results = stacked.where(all_known("_a", "_b")).groupBy(*by, "_pair").agg(
         F.count("*").alias("n"),
         correlation("_a", "_b").alias("pearson"),
@@ -88,7 +66,7 @@ def chi_square_tests(rows: DataFrame, columns: Sequence[str], by: Sequence[str]
     table = [*by, "_pair"]
     texts = [F.col(name).cast("string").alias(name) for name in columns]
     combos = rows.groupBy(*by, *texts).agg(F.count("*").alias("_n"))
-    stacked = _stack(combos, [*by, "_n"], [(quoted(a), quoted(b)) for a, b in pairs], ["_a", "_b"])
+    stacked = stack(combos, [(quoted(a), quoted(b)) for a, b in pairs], ["_a", "_b"], "_pair", [*by, "_n"])
     cells = pin(stacked.where(all_known("_a", "_b")).groupBy(*table, "_a", "_b").agg(F.sum("_n").alias("_seen")))
     margins = {"_row": [*table, "_a"], "_column": [*table, "_b"], "_all": table}
     totals = [
@@ -118,7 +96,7 @@ def kruskal_tests(
     ranked = _with_paired_ranks(rows, measures, categories, by)
     pairs = product(enumerate(categories), range(len(measures)))
     records = [(f"string({quoted(category)})", f"_ranks{m}[{c}]") for (c, category), m in pairs]
-    groups = _stack(ranked, by, records, ["_group", "_rank"]).where(all_known("_group", "_rank"))
+    groups = stack(ranked, records, ["_group", "_rank"], "_pair", by).where(all_known("_group", "_rank"))
     sums = groups.groupBy(*by, "_pair", "_group").agg(
         F.expr("count(*) AS _n"), F.expr("sum(_rank) AS _sum"), F.expr("sum(_rank * _rank) AS _squares")
     )
@@ -129,9 +107,8 @@ def kruskal_tests(
         F.expr("if(count(*) > 1, (sum(_n) - 1) * try_divide(sum(_sum * _sum / _n), sum(_squares)), null) AS h_stat"),
     )
     named = _name_pairs(results, list(product(categories, measures)), "category_column", "measure_column")
-    return named.fillna({"n": 0, "n_groups": 0}).withColumn(
-        "p_value", chi_square_p_value("h_stat", F.col("n_groups") - 1)
-    )
+    p_value = chi_square_p_value("h_stat", F.col("n_groups") - 1)
+    return named.fillna({"n": 0, "n_groups": 0}).withColumn("p_value", p_value)
 
 
 def class_moments(rows: DataFrame, value: str, group: str, by: Sequence[str] = ()) -> DataFrame:
@@ -142,7 +119,10 @@ def class_moments(rows: DataFrame, value: str, group: str, by: Sequence[str] = (
 
 
 def one_way_anova(classes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The F test of equal means from :func:`class_moments`; null for one class or no variation within any."""
+    """The F test of equal means from :func:`class_moments`; null for one class or no variation within any.
+
+    ``classes`` is read twice, so pin it if it is costly.
+    """
     centred = with_group_stats(classes, by, {"_grand": F.expr("try_divide(sum(n * mean), sum(n))")})
     sums = centred.groupBy(*by).agg(
         F.expr("sum(n) AS n"),
@@ -162,13 +142,12 @@ def mann_whitney_tests(rows: DataFrame, flags: Mapping[str, Column], features: S
     two-sided normal approximation with tie and continuity corrections.
     """
     marks = {f"_flag{at}": flag for at, flag in enumerate(flags.values())}
-    cells = _stack(rows.withColumns(marks), list(marks), [(f"double({quoted(name)})",) for name in features], ["value"])
-    weights = {f"{name}_n": F.count_if(name) for name in marks}
-    values = distribution(cells.withColumnRenamed("_pair", "_feature"), "value", ["_feature"], weights)
-    per_flag = _stack(
-        values, ["_feature", "n", "n_upto"], [(name, f"{name}_upto") for name in weights], ["_a", "_a_upto"]
-    )
-    results = per_flag.groupBy(F.expr(f"_pair * {len(features)} + _feature AS _pair")).agg(
+    numbers = [[f"double({quoted(name)})"] for name in features]
+    cells = stack(rows.withColumns(marks), numbers, ["value"], "_feature", list(marks))
+    values = distribution(cells, "value", ["_feature"], {name: F.count_if(name) for name in marks})
+    flagged = [(name, f"{name}_upto") for name in marks]
+    per_flag = stack(values, flagged, ["_a", "_a_upto"], "_flag", ["_feature", "n", "n_upto"])
+    results = per_flag.groupBy(F.expr(f"_flag * {len(features)} + _feature AS _pair")).agg(
         F.expr("sum(_a) AS n_flagged"),
         F.expr("sum(n - _a) AS n_other"),
         F.expr("sum(_a * (n_upto - _a_upto - (n - _a) / 2)) AS u_stat"),
@@ -178,92 +157,3 @@ def mann_whitney_tests(rows: DataFrame, flags: Mapping[str, Column], features: S
     pairs = "double(n_flagged) * n_other"
     z = F.expr(f"try_divide(abs(u_stat - {pairs} / 2) - 0.5, sqrt({pairs} / 12 * _untied))")
     return named.withColumn("p_value", normal_p_value(z)).drop("_untied")
-
-
-def distances_to_fitted(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column, the Kolmogorov-Smirnov distance to the normal and the Poisson distribution fitted to it."""
-    cells = melt(rows, _as_doubles(columns))
-    fits = cells.groupBy("column_name").agg(
-        F.count("value").alias("n"), F.avg("value").alias("mean"), sample_std("value").alias("std")
-    )
-    values = lookup(distribution(cells, "value", ["column_name"]), fits.drop("n"), ["column_name"])
-
-    # Both curves only rise, so the widest gap is at a value or just below one.
-    def gap(below: str, upto: str) -> Column:
-        return F.expr(f"max(greatest(abs((n_upto - n) / n_total - {below}), abs(n_upto / n_total - {upto})))")
-
-    curves = values.withColumns(
-        {
-            "_normal": normal_cdf(F.expr("try_divide(value - mean, std)")),
-            "_poisson_below": poisson_cdf(F.ceil("value") - 1, "mean"),
-            "_poisson": poisson_cdf("value", "mean"),
-        }
-    )
-    gaps = curves.groupBy("column_name").agg(
-        gap("_normal", "_normal").alias("ks_normal"), gap("_poisson_below", "_poisson").alias("ks_poisson")
-    )
-    return fits.join(gaps, "column_name", "left")
-
-
-def two_sample_distances(
-    rows: DataFrame, columns: Sequence[str], sample: str, base: str, others: Sequence[str]
-) -> DataFrame:
-    """Per column and other sample, the Kolmogorov-Smirnov distance ``ks`` to the ``base`` sample."""
-    weights = {f"_in{at}": F.count_if(F.col(sample) == name) for at, name in enumerate([base, *others])}
-    values = distribution(melt(rows, _as_doubles(columns), [sample]), "value", ["column_name"], weights)
-    base_share, *shares = [F.try_divide(f"{name}_upto", f"{name}_total") for name in weights]
-    gaps = {name: F.abs(share - base_share) for name, share in zip(others, shares, strict=True)}
-    return melt(values, gaps, ["column_name"], sample, "ks").groupBy(sample, "column_name").agg(F.max("ks").alias("ks"))
-
-
-def purity(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
-    """Per column: how well the commonest label of each of its values, null included, predicts the label.
-
-    ``mean_purity`` weighs the values equally and ``accuracy`` the rows; ``gain`` is what accuracy adds to
-    always predicting the commonest label.
-    """
-    labelled = rows.where(F.isnotnull(label))
-    cells = melt(labelled, {name: F.col(name).cast("string") for name in columns}, [label])
-    counts = cells.groupBy("column_name", "value", label).count()
-    groups = counts.groupBy("column_name", "value").agg(F.expr("max(count) AS _right"), F.expr("sum(count) AS _n"))
-    scores = groups.groupBy("column_name").agg(
-        F.count("*").alias("n_groups"),
-        F.expr("avg(_right / _n) AS mean_purity"),
-        F.expr("sum(_right) AS _right"),
-        F.expr("sum(_n) AS _n"),
-    )
-    commonest = labelled.groupBy(label).count().agg(F.max("count").alias("_commonest"))
-    return lookup(scores, commonest, []).selectExpr(
-        "column_name", "n_groups", "mean_purity", "_right / _n AS accuracy", "(_right - _commonest) / _n AS gain"
-    )
-
-
-def scan_thresholds(rows: DataFrame, value: str, label: str, thresholds: Sequence[float]) -> DataFrame:
-    """Score every cut of a numeric column by the AUC of predicting each side's rate of a 0/1 label.
-
-    The low side has the values up to the threshold; null is high. The rows are counted once, between
-    neighbouring thresholds.
-    """
-    thresholds = sorted(thresholds)
-    band = F.coalesce(bin_index(value, thresholds), F.lit(len(thresholds))).alias("band")
-    bands = rows.where(F.isnotnull(label)).groupBy(band).agg(F.count("*").alias("n"), F.sum(label).alias("hits"))
-    cuts = bands.agg(F.collect_list(F.struct("*")).alias("_bands"))
-    cuts = cuts.select("_bands", F.posexplode(F.lit(thresholds)).alias("_cut", "threshold"))
-    sides = cuts.selectExpr(
-        "threshold",
-        *[
-            f"aggregate(_bands, 0L, (sum, b) -> sum + if(b.band {test} _cut, b.{count}, 0)) AS {count}_{side}"
-            for count in ("n", "hits")
-            for side, test in (("low", "<="), ("high", ">"))
-        ],
-    )
-    hits_low = "try_divide(hits_low, hits_low + hits_high)"
-    misses_low = "try_divide(n_low - hits_low, n_low + n_high - hits_low - hits_high)"
-    return sides.selectExpr(
-        "threshold",
-        "n_low",
-        "n_high",
-        "try_divide(hits_low, n_low) AS rate_low",
-        "try_divide(hits_high, n_high) AS rate_high",
-        f"(1 + abs({hits_low} - {misses_low})) / 2 AS auc",
-    )

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldspar.functions.numeric import bin_index
-from foldspar.operators.aggregates import melt
 from foldspar.operators.joins import lookup
 from foldspar.operators.materialize import pin, small_table
 from foldspar.operators.ordering import Ordering
 from foldspar.operators.ranks import distribution, quantile_arrays
+from foldspar.operators.reshape import melt
 from foldspar.operators.stages import ColumnStage, Stage, State
 
 # Edges are rounded so that those which differ only by floating-point noise merge.
@@ -58,7 +58,7 @@ class QuantileBins(ColumnStage):
 
     def learn(self, rows: DataFrame, by: list[str]) -> State:
         keys = [*by, "column_name"]
-        values = distribution(melt(rows, {n: F.col(n).cast("double") for n in self.inputs}, keep=by), "value", keys)
+        values = distribution(melt(rows, self.inputs, keep=by, cast="double"), "value", keys)
         edges = quantile_edges(values, "value", [step / self.bins for step in range(self.bins + 1)], keys)
         fields = [F.max(F.when(F.col("column_name") == name, F.col("edges"))).alias(name) for name in self.inputs]
         return {"edges": edges.groupBy(*by).agg(F.struct(*fields).alias("_edges"))}

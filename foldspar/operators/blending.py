@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from foldspar.functions.numeric import add_all, round_even, weighted_sum
 from foldspar.functions.vectors import mean_vector
-from foldspar.operators.aggregates import melt
-from foldspar.operators.joins import lookup_all
 from foldspar.operators.materialize import collect_bounded, pin, small_table
 from foldspar.operators.metrics import roc_auc
-from foldspar.operators.ranks import distribution, mid_rank
+from foldspar.operators.ranks import with_column_ranks
+from foldspar.operators.reshape import melt
 
 # Means are rounded before they are compared, so that the order of summation cannot break a tie.
 BLEND_DECIMALS = 9
@@ -45,15 +44,8 @@ def blend_ranks(rows: DataFrame, weights: Mapping[str, float], output: str, by:
 
     Ranks put models with different scales on the same footing. ``rows`` is read twice.
     """
-    cells = melt(rows, {name: F.col(name).cast("double") for name in weights}, by)
-    values = distribution(cells, "value", [*by, "column_name"])
-    ranks = pin(values.select("column_name", *by, "value", mid_rank().alias("rank")))
-    tables = [
-        (ranks.where(F.col("column_name") == name).drop("column_name").toDF(*by, name, f"{name}_rank"), [*by, name])
-        for name in weights
-    ]
-    blend = weighted_sum({f"{name}_rank": weight for name, weight in weights.items()})
-    return lookup_all(rows, tables).withColumn(output, blend)
+    ranked = with_column_ranks(rows, {f"{name}_rank": name for name in weights}, by)
+    return ranked.withColumn(output, weighted_sum({f"{name}_rank": weight for name, weight in weights.items()}))
 
 
 def growing_ensemble(predictions: DataFrame, key: str, model: str, models: Sequence[str], label: str) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from foldspar.functions.numeric import ColumnOrName, all_known, clip, column
 from foldspar.functions.vectors import reciprocal_rank, top_labels
-from foldspar.operators.aggregates import melt
 from foldspar.operators.joins import lookup
 from foldspar.operators.ordering import Ordering
 from foldspar.operators.ranks import distribution, within_quantiles
+from foldspar.operators.reshape import melt
 
 # A prediction that is sure and wrong costs the logarithm of this instead of infinity.
 SMALLEST_PROBABILITY = 1e-15
@@ -95,9 +95,8 @@ def trimmed_rmse(rows: DataFrame, residual: str, by: Sequence[str] = (), tail: f
 
 def residuals_by(rows: DataFrame, residual: str, groupings: Mapping[str, Column]) -> DataFrame:
     """Bias and squared error for each non-null value of each grouping, ranked from the worst within it."""
-    values = {name: grouping.cast("string") for name, grouping in groupings.items()}
-    cells = melt(rows, values, [residual], "grouped_by", "group_value").where(all_known("group_value", residual))
-    groups = cells.groupBy("grouped_by", "group_value").agg(
+    cells = melt(rows, groupings, [residual], "grouped_by", "group_value", cast="string")
+    groups = cells.where(all_known("group_value", residual)).groupBy("grouped_by", "group_value").agg(
         F.count("*").alias("n"),
         F.avg(residual).alias("mean_residual"),
         F.avg(F.col(residual) * F.col(residual)).alias("mean_squared"),

@@ -9,9 +9,10 @@ from pyspark.sql.types import IntegralType, NumericType
 from foldspar.functions.distributions import chi_square_p_value
 from foldspar.functions.numeric import add_all
 from foldspar.functions.text import recode
-from foldspar.operators.aggregates import describe_groups, melt
+from foldspar.operators.aggregates import describe_groups
 from foldspar.operators.joins import lookup_all, with_group_stats
 from foldspar.operators.materialize import pin
+from foldspar.operators.reshape import melt
 
 INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32}
 LARGEST_FLOAT = 3.4028234663852886e38
@@ -47,7 +48,7 @@ def type_profile(rows: DataFrame, descriptions: Mapping[str, str] | None = None)
         for name, data_type in types.items()
         if isinstance(data_type, NumericType)
     }
-    cells = melt(rows, {name: F.col(name).cast("string") for name in types})
+    cells = melt(rows, rows.columns, cast="string")
     counts = cells.groupBy("column_name", "value").agg(F.count("*").alias("n"))
     number = F.when(F.col("column_name").isin(*kinds), F.col("value").try_cast("double"))
     profile = counts.groupBy("column_name").agg(
@@ -68,7 +69,7 @@ def type_profile(rows: DataFrame, descriptions: Mapping[str, str] | None = None)
 
 def range_profile(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Counts, range, mean and integer fit of numeric columns. It is one aggregation, so a stream can run it."""
-    cells = melt(rows, {name: F.col(name).cast("double") for name in columns}, keep=by)
+    cells = melt(rows, columns, keep=by, cast="double")
     profile = cells.groupBy(*by, "column_name").agg(
         F.count_if(F.isnull("value")).alias("nulls"),
         F.count("value").alias("non_nulls"),
@@ -82,7 +83,7 @@ def range_profile(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (
 
 def summarise_columns(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """:func:`describe_groups` of every column, with adjusted skewness and kurtosis and the Jarque-Bera test."""
-    cells = melt(rows, {name: F.col(name).cast("double") for name in columns}, keep=by)
+    cells = melt(rows, columns, keep=by, cast="double")
     described = describe_groups(cells, "value", [*by, "column_name"])
     n = F.col("n").cast("double")
     g1 = F.expr("try_divide(m3, pow(m2, 1.5))")
@@ -133,7 +134,7 @@ def compare_domains(rows: DataFrame, columns: Sequence[str], source: str = "src"
     """
     sides = rows.where(F.col(source).isin("train", "test"))
     in_test = (F.col(source) == "test").alias("_test")
-    cells = melt(sides, {name: F.col(name).cast("string") for name in columns}, keep=[in_test])
+    cells = melt(sides, columns, keep=[in_test], cast="string")
     counts = cells.where(F.isnotnull("value")).groupBy("column_name", "value").agg(
         F.expr("count_if(NOT _test) AS train_n"), F.expr("count_if(_test) AS test_n")
     )

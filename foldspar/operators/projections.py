@@ -11,6 +11,11 @@ from foldspar.functions.text import ternary
 from foldspar.operators.stages import ColumnStage, Stage, State
 
 
+def derive(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """Add or replace columns by named SQL expressions, in one projection."""
+    return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
+
+
 @dataclass(frozen=True)
 class Derive(Stage):
     """Named SQL expressions. All of them see the input row, not each other's results.
@@ -28,7 +33,7 @@ class Derive(Stage):
             if clashes := set(self.parameters) & {*rows.columns, *self.expressions}:
                 raise ValueError(f"parameters {sorted(clashes)} are also column names")
             rows = rows.withColumns({name: F.lit(value) for name, value in self.parameters.items()})
-        derived = rows.withColumns({name: F.expr(sql) for name, sql in self.expressions.items()})
+        derived = derive(rows, self.expressions)
         return derived.drop(*self.parameters) if self.keep_input else derived.select(*by, *self.expressions)
 
     def lineage(self) -> dict[str, list[str]]:

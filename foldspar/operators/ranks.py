@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldspar.functions.numeric import constant
-from foldspar.operators.joins import lookup
+from foldspar.operators.joins import lookup, lookup_all
+from foldspar.operators.materialize import pin
 from foldspar.operators.ordering import Ordering, group_sum, running_sum
+from foldspar.operators.reshape import melt
 
 # Probabilities are handled as fractions, so a quantile that falls on a value is exactly that value.
 _FINEST_PROBABILITY = 10**6
@@ -57,6 +59,29 @@ def with_average_rank(
     return rows.withColumn(name, F.when(F.isnotnull(value), (F.rank().over(window) + F.count("*").over(window)) / 2))
 
 
+def with_column_ranks(
+    rows: DataFrame,
+    outputs: Mapping[str, str],
+    by: Sequence[str] = (),
+    flags: Mapping[str, Column] | None = None,
+    rank: Column | None = None,
+) -> DataFrame:
+    """Rank several numeric columns with one sort. ``outputs`` maps each new column to the one that it ranks.
+
+    ``rank`` may be any expression on the distribution instead of the average rank. For its sake, each of
+    the ``flags`` becomes a weight that counts the rows for which it holds.
+    """
+    flags, keys = flags or {}, [*by, "column_name"]
+    cells = melt(rows.withColumns(flags), list(outputs.values()), [*by, *flags], cast="double")
+    values = distribution(cells, "value", keys, {name: F.count_if(name) for name in flags})
+    ranks = pin(values.select(*keys, "value", (mid_rank() if rank is None else rank).alias("_rank")))
+    tables = [
+        (ranks.where(F.col("column_name") == name).drop("column_name").toDF(*by, name, output), [*by, name])
+        for output, name in outputs.items()
+    ]
+    return lookup_all(rows, tables)
+
+
 def _fraction(probability: float) -> Fraction:
     if not 0 <= probability <= 1:
         raise ValueError(f"probability {probability} is not between 0 and 1")

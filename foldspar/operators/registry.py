@@ -5,8 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from foldspar.operators.materialize import small_table
+from foldspar.operators.projections import derive
 from foldspar.sources.saved import Saveable, load, save
 from foldspar.sources.workspace import Workspace
 
@@ -64,7 +66,7 @@ class FeatureRegistry:
         original, depth = rows.columns, self.depths(rows.columns)
         built = [step for step in self.steps.values() if step.name in depth]
         for level in sorted({depth[step.name] for step in built}):
-            rows = rows.withColumns({step.name: F.expr(step.expression) for step in built if depth[step.name] == level})
+            rows = derive(rows, {step.name: step.expression for step in built if depth[step.name] == level})
         return rows.select(*original, *[step.name for step in built])
 
     def catalog(self, features: DataFrame) -> DataFrame:
@@ -78,16 +80,16 @@ class FeatureRegistry:
             for name, step in self.steps.items()
         ]
         schema = "feature string, status string, depth int, source_step string, expression string"
+        numbers = {field.name for field in features.schema if isinstance(field.dataType, NumericType)}
         entries = [
             F.struct(
                 F.lit(name).alias("feature"),
                 F.count_if(F.isnull(name)).alias("nulls"),
                 F.count(name).alias("non_nulls"),
-                F.min(name).cast("string").try_cast("double").alias("min_value"),
-                F.max(name).cast("string").try_cast("double").alias("max_value"),
+                (F.min(name) if name in numbers else F.lit(None)).cast("double").alias("min_value"),
+                (F.max(name) if name in numbers else F.lit(None)).cast("double").alias("max_value"),
             )
             for name in features.columns
-            if name in read or name in self.steps or not read
         ]
         stats = features.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
         return small_table(features.sparkSession, records, schema).join(stats, "feature", "left")

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from foldspar.functions.numeric import quoted
 from foldspar.functions.statistics import population_std
-from foldspar.operators.aggregates import melt
 from foldspar.operators.joins import lookup
 from foldspar.operators.ranks import distribution, quantile
+from foldspar.operators.reshape import melt
 from foldspar.operators.stages import ColumnStage, State
 
 
@@ -22,7 +22,7 @@ def column_statistics(
     If ``ordered``, the aggregate runs over the column's distribution and so may be a quantile. Columns
     are stacked first, since Spark runs one narrow aggregate much faster than hundreds side by side.
     """
-    cells = melt(rows, {source: F.col(source).cast("double") for source in columns}, keep=by)
+    cells = melt(rows, columns, keep=by, cast="double")
     keys = [*by, "column_name"]
     found = (distribution(cells, "value", keys) if ordered else cells).groupBy(*keys).agg(statistic.alias("value"))
     entries = found.groupBy(*by).agg(F.expr("map_from_entries(collect_list(struct(column_name, value))) AS _entries"))

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from foldspar.functions.calendar import days_since, iso_weekday, month_day, wave
 from foldspar.functions.numeric import all_of, clip
-from foldspar.operators.aggregates import melt
 from foldspar.operators.joins import lookup, lookup_all, with_group_stats
 from foldspar.operators.materialize import pin
 from foldspar.operators.moments import moments
 from foldspar.operators.ordering import Ordering
+from foldspar.operators.reshape import melt
 from foldspar.operators.stages import Stage, State
 from foldspar.session import run_concurrently
 
@@ -167,9 +167,7 @@ def strongest_cycles(rows: DataFrame, date: str, value: str, dimensions: Sequenc
     days = pin(Ordering([date]).number(totals, "_day"))
     length = days.count()
 
-    members = melt(
-        known, {name: F.col(name).cast("string") for name in dimensions}, [date, value], "dimension", "member"
-    )
+    members = melt(known, dimensions, [date, value], "dimension", "member", cast="string")
     daily = lookup(members.groupBy("dimension", "member", date).agg(F.sum(value).alias("_part")), days, [date], "inner")
     series = daily.groupBy("dimension", "member").agg(
         F.expr("collect_list(struct(_day - 1, _part / _total)) AS _points")

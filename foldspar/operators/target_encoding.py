@@ -5,7 +5,7 @@ Every cross-fitted encoding is then arithmetic on those sums, done once per key,
 aggregated once and joined once whatever the number of folds.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
 from typing import ClassVar, NamedTuple
@@ -86,23 +86,39 @@ class Trusted(Rule):
         return F.when((key.n >= self.min_count) & (std <= self.max_std), key.mean)
 
 
-def _sums_outside_folds(target: str, fold: str, folds: int, sums: Sequence[str], prefix: str) -> list[Column]:
-    """Aggregates over the rows outside each fold, and under the number ``folds`` over all rows."""
-    y, fold = f"double({target})", quoted(fold)
-    terms = {"n": "1L", "total": y, "squares": f"{y} * {y}"}
-    inside = [*(f"{fold} = {number}" for number in range(folds)), "false"]
-    return [
-        F.expr(f"sum(if({test}, 0, {terms[name]})) AS {prefix}{name}{at}")
-        for name in sums
-        for at, test in enumerate(inside)
-    ]
+@dataclass(frozen=True)
+class FoldSums:
+    """The columns ``<prefix><sum><f>``: sums over the rows outside fold ``f``, and for ``f = folds`` over all."""
+
+    prefix: str
+    folds: int
+    sums: Sequence[str]
+
+    def aggregates(self, target: str, fold: str) -> list[Column]:
+        terms = {"n": "1L", "total": f"double({target})", "squares": f"pow(double({target}), 2)"}
+        excluded = [*(f"{quoted(fold)} = {number}" for number in range(self.folds)), "false"]
+        return [
+            F.expr(f"sum(if({condition}, 0, {terms[name]})) AS {self._column(name, number)}")
+            for name in self.sums
+            for number, condition in enumerate(excluded)
+        ]
 
+    def zeros(self) -> dict[str, Column]:
+        """The sums of a key that no row has."""
+        return {self._column(name, number): F.lit(0.0) for name in self.sums for number in range(self.folds + 1)}
 
-def _pool_without(left_out: Collection[int], folds: int, sums: Sequence[str], prefix: str) -> Pool:
-    """From :func:`_sums_outside_folds`: the sums over the rows that are in none of these folds."""
-    first, *others = sorted(left_out) or [folds]
-    inside = " ".join(f"- ({{0}}{folds} - {{0}}{other})" for other in others)
-    return Pool(*[F.expr(f"{prefix}{name}{first} {inside.format(prefix + name)}") for name in sums])
+    def without(self, *left_out: int) -> Pool:
+        """The sums over the rows that are in none of these folds."""
+        first, *others = sorted(set(left_out) - {self.folds}) or [self.folds]
+
+        def remainder(name: str) -> Column:
+            inside = [f"({self._column(name, self.folds)} - {self._column(name, other)})" for other in others]
+            return F.expr(" - ".join([self._column(name, first), *inside]))
+
+        return Pool(*map(remainder, self.sums))
+
+    def _column(self, name: str, number: int) -> str:
+        return f"{self.prefix}{name}{number}"
 
 
 @dataclass(frozen=True)
@@ -127,23 +143,22 @@ class TargetEncoder(Stage):
 
     def learn(self, rows: DataFrame, by: list[str]) -> State:
         labelled = rows.where(F.expr(self.target).isNotNull())
-        own, shared = (
-            _sums_outside_folds(self.target, self.fold, self.folds, self.rule.sums, p) for p in ("_key_", "_all_")
-        )
-        overall = pin(labelled.groupBy(*by).agg(*shared))
-        encodings = self._encodings()
-        nothing = {name.replace("_all_", "_key_"): F.lit(0.0) for name in overall.columns[len(by) :]}
-        state = {"_unseen": overall.withColumns(nothing).select(*by, encodings.alias("_unseen"))}
+        per_key = FoldSums("_key_", self.folds, self.rule.sums)
+        overall = FoldSums("_all_", self.folds, self.rule.sums)
+        encodings = self._encodings(per_key, overall)
+        totals = pin(labelled.groupBy(*by).agg(*overall.aggregates(self.target, self.fold)))
+        state = {"_unseen": totals.withColumns(per_key.zeros()).select(*by, encodings.alias("_unseen"))}
         for name, keys in self.keys.items():
             usable = labelled if self.rule.null_is_a_value else labelled.where(all_known(*keys))
-            sums = usable.groupBy(*by, *keys).agg(*own).where(F.col(f"_key_n{self.folds}") >= self.rule.min_count)
-            state[name] = lookup(sums, overall, by).select(*by, *keys, encodings.alias(f"_encodings_{name}"))
+            sums = usable.groupBy(*by, *keys).agg(*per_key.aggregates(self.target, self.fold))
+            frequent = sums.where(per_key.without().n >= self.rule.min_count)
+            state[name] = lookup(frequent, totals, by).select(*by, *keys, encodings.alias(f"_encodings_{name}"))
         return state
 
     def apply(self, rows: DataFrame, state: State, by: list[str]) -> DataFrame:
-        own = F.coalesce(
-            F.col(self.fold) if self.folds and self.fold in rows.columns else F.lit(None), F.lit(self.folds)
-        )
+        own = F.lit(self.folds)
+        if self.folds and self.fold in rows.columns:
+            own = F.coalesce(self.fold, own)
         tables = [(state[name], [*by, *keys]) for name, keys in self.keys.items()]
         matched = lookup_all(rows, [*tables, (state["_unseen"], by)])
         encoded = matched.withColumns({name: F.coalesce(f"_encodings_{name}", "_unseen")[own] for name in self.keys})
@@ -152,13 +167,10 @@ class TargetEncoder(Stage):
     def lineage(self) -> dict[str, list[str]]:
         return {name: list(keys) for name, keys in self.keys.items()}
 
-    def _encodings(self) -> Column:
+    def _encodings(self, per_key: FoldSums, overall: FoldSums) -> Column:
         @cache
         def without(*left_out: int) -> Column:
-            pools = (
-                _pool_without(set(left_out) - {self.folds}, self.folds, self.rule.sums, p) for p in ("_key_", "_all_")
-            )
-            return self.rule.encode(*pools)
+            return self.rule.encode(per_key.without(*left_out), overall.without(*left_out))
 
         slots = range(self.folds + 1)
         if self.nested:
@@ -193,14 +205,11 @@ def encode_quantile_bins(
     Null is bin -1. A bin that is empty in the other folds takes their overall mean. All work after the
     first aggregation is on distinct values, and the rows are joined once.
     """
-    sums = _sums_outside_folds(target, fold, folds, Smoothed.sums, "_")
-    pools = [_pool_without([number], folds, Smoothed.sums, "_") for number in range(folds)]
-    entries = [
-        F.struct(F.lit(at).alias(fold), pool.n.alias("n"), pool.total.alias("total")) for at, pool in enumerate(pools)
-    ]
-    fitting = pin(
-        rows.where(F.expr(target).isNotNull()).groupBy(value).agg(*sums).select(value, F.inline(F.array(*entries)))
-    )
+    sums = FoldSums("_", folds, Smoothed.sums)
+    per_value = rows.where(F.expr(target).isNotNull()).groupBy(value).agg(*sums.aggregates(target, fold))
+    pools = {number: sums.without(number) for number in range(folds)}
+    entries = [F.struct(F.lit(at).alias(fold), p.n.alias("n"), p.total.alias("total")) for at, p in pools.items()]
+    fitting = pin(per_value.select(value, F.inline(F.array(*entries))))
 
     counts = fitting.where(F.isnotnull(value) & (F.col("n") > 0)).drop("total")
     edges = quantile_edges(accumulate(counts, value, [fold], ["n"]), value, [i / bins for i in range(1, bins)], [fold])

@@ -10,12 +10,13 @@ from foldspar.models.imputation import ChainedImpute
 from foldspar.models.inputs import Inputs
 from foldspar.models.learners import LeastSquares
 from foldspar.models.validation import Model
-from foldspar.operators.aggregates import describe_groups, keep_most_frequent, melt, value_counts
+from foldspar.operators.aggregates import describe_groups, keep_most_frequent, value_counts
 from foldspar.operators.association import class_moments, one_way_anova
 from foldspar.operators.categories import PrefixGroups, UsualParent
 from foldspar.operators.decomposition import OneHotSvd
 from foldspar.operators.joins import lookup
 from foldspar.operators.materialize import pin, spread
+from foldspar.operators.reshape import melt
 from foldspar.operators.splits import modulo_fold
 from foldspar.operators.stages import Chain
 from foldspar.operators.target_encoding import Smoothed, TargetEncoder
@@ -39,7 +40,9 @@ ENGINE_IMPUTER = ChainedImpute(
 
 _PRICE_BY = {"by_brand": ["make"], "by_family": ["family"], "by_model": ["model_name"]}
 
-# Prices are learned as logarithms, so that a few extreme adverts do not steer the fit.
+# Prices are learned as logarithms, so that a few extreme or token ones do not steer the fit.
+_LOG_PRICE = "ln(if(price_value < 100, 100, price_value))"
+
 PRICE_MODEL = Model(
     LeastSquares(
         inputs=Inputs(
@@ -47,18 +50,18 @@ PRICE_MODEL = Model(
             ["fuel_type", "engine_type", "gearbox", "accident", "ext_col", "int_col"],
             max_categories=8,
         ),
-        label="log_price",
+        label=_LOG_PRICE,
         ridge=10.0,
     ),
     derive={
-        "log_price": "ln(greatest(price_value, 100))",
         "log_miles": "log1p(miles)",
         "capped_miles": "if(miles > 400000, 400000, miles)",
         "log_hp": "ln(hp)",
         "make": "lower(trim(brand))",
         "family": "substring_index(lower(trim(model_name)), ' ', 1)",
     },
-    encoders=[TargetEncoder(_PRICE_BY, "log_price", Smoothed(5.0), PRICE_FOLDS)],
+    encoders=[TargetEncoder(_PRICE_BY, _LOG_PRICE, Smoothed(5.0), PRICE_FOLDS)],
+    # The largest valid price is about e**21; the limit keeps absurd inputs from overflowing.
     finish={"prediction": "exp(if(prediction > 21, 21, prediction))"},
 )
 

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from foldspar.functions.numeric import rescale, round_even
 from foldspar.functions.statistics import rmse
 from foldspar.operators import splits
-from foldspar.operators.aggregates import melt
 from foldspar.operators.binning import KMeansBins
 from foldspar.operators.categories import NearestFrequent
 from foldspar.operators.imputers import ConditionalImpute, ConfidentModeImpute, Impute
 from foldspar.operators.projections import Derive, MissingFlags
+from foldspar.operators.reshape import melt
 from foldspar.operators.stages import Chain, Parallel
 from foldspar.plans import job
 from foldspar.plans.episodes import REPAIRED, read_episodes

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from foldspar.functions.text import recode
 from foldspar.operators import association
-from foldspar.operators.aggregates import crosstab, melt
+from foldspar.operators.aggregates import crosstab
 from foldspar.operators.categories import Cross
 from foldspar.operators.decomposition import DiscriminantProjection
+from foldspar.operators.distances import distances_to_fitted
 from foldspar.operators.encoders import FrequencyEncoder, OneHotEncoder, OrdinalEncoder
-from foldspar.operators.materialize import distinct_values
+from foldspar.operators.materialize import distinct_values, pin
+from foldspar.operators.reshape import melt
 from foldspar.operators.scalers import Scale
 from foldspar.operators.splits import modulo_fold
 from foldspar.operators.stages import Parallel
@@ -58,13 +60,13 @@ def subgroup_anova(spark: SparkSession, data_dir: str) -> DataFrame:
         train_rows(read_fields(spark, data_dir), *SUBGROUP), MEASUREMENTS, [*SUBGROUP, LABEL], "measure_column"
     )
     by = [*SUBGROUP, "measure_column"]
-    return association.one_way_anova(association.class_moments(cells, "value", LABEL, by), by)
+    return association.one_way_anova(pin(association.class_moments(cells, "value", LABEL, by)), by)
 
 
 @job
 def distribution_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each measurement is from a normal and from a Poisson distribution with its own moments."""
-    return association.distances_to_fitted(train_rows(read_fields(spark, data_dir)), MEASUREMENTS)
+    return distances_to_fitted(train_rows(read_fields(spark, data_dir)), MEASUREMENTS)
 
 
 @job

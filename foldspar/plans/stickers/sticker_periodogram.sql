@@ -15,7 +15,7 @@ WITH used AS (
         sqrt(sum(x * cos(2 * pi() * (k * t % n) / n)) ** 2 + sum(x * sin(2 * pi() * (k * t % n) / n)) ** 2) AS magnitude
     FROM series, frequencies GROUP BY dimension, member, k, n
 )
-SELECT dimension, member, row_number() OVER (PARTITION BY dimension, member ORDER BY magnitude DESC, k)::INT AS peak_rank
-    SELECT dimension, member, row_number() OVER (PARTITION BY dimension, member ORDER BY magnitude DESC, k)::INT AS peak_rank,
+SELECT dimension, member,
+    row_number() OVER (PARTITION BY dimension, member ORDER BY magnitude DESC, k)::INT AS peak_rank,
     k, period, magnitude
 FROM spectrum QUALIFY peak_rank <= 3

@@ -72,30 +72,34 @@ def codebook_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.check_codes(lines, csv_files.read_codebook(lines))
 
 
+def _read_students(lines: DataFrame, workspace: Workspace) -> tuple[DataFrame, Inputs]:
+    """The sound lines as typed by the schema fitted for the whole family, and their columns as model inputs."""
+    if not workspace.latest("csv_profile"):
+        csv_files.fit_schema(lines, workspace)
+    texts = ("id", "Target")
+    features = [field for field in csv_files.fitted_schema(workspace) if field.name not in texts]
+    schema = StructType([*features, *(StructField(name, StringType()) for name in texts)])
+    students = pin(csv_files.read_typed(lines, schema).drop("line_text", "absent")).where("problem IS NULL")
+    numeric = [f.name for f in features if isinstance(f.dataType, NumericType) and f.name not in CODED_COLUMNS]
+    return students, Inputs(numeric, [field.name for field in features if field.name not in numeric])
+
+
 @job
 def student_outcome_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predict whether a student finishes, leaves or studies on, by the mean of two classifiers.
 
     Train lines are predicted out of fold, with the id modulo 5 as the fold, and test lines after a refit.
-    Both are read with the schema fitted for the whole family.
+    Each classifier stores its own probabilities, so a restart only runs the one that is not finished.
     """
     workspace = Workspace(spark, out_dir)
-    line = ["file_name", "line_no"]
     lines = read_table(spark, data_dir, "csv_lines").where(F.col("file_name").rlike("^(train|test)_"))
-    if not workspace.latest("csv_profile"):
-        csv_files.fit_schema(lines, workspace)
-    features = [field for field in csv_files.fitted_schema(workspace) if field.name not in ("id", "Target")]
-    numeric = [f.name for f in features if isinstance(f.dataType, NumericType) and f.name not in CODED_COLUMNS]
-    inputs = Inputs(numeric, [field.name for field in features if field.name not in numeric])
-
-    schema = StructType([*features, *(StructField(name, StringType()) for name in ("id", "Target"))])
-    records = csv_files.read_typed(lines, schema).drop("line_text", "absent")
+    students, inputs = _read_students(lines, workspace)
     fold = modulo_fold(parse_digits("id", data_type="decimal(38, 0)"), 5)
-    records = pin(records.withColumns({"fold": fold, "outcome": label_position("Target", OUTCOMES)}))
-    sound = records.where("problem IS NULL")
-    labelled = pin(sound.where("startswith(file_name, 'train_') AND fold IS NOT NULL AND outcome IS NOT NULL"))
-    test = sound.where("startswith(file_name, 'test_')")
+    labelled = students.withColumns({"fold": fold, "outcome": label_position("Target", OUTCOMES)})
+    labelled = pin(labelled.where("startswith(file_name, 'train_') AND fold IS NOT NULL AND outcome IS NOT NULL"))
+    test = students.where("startswith(file_name, 'test_')")
 
+    line = ["file_name", "line_no", "id"]
     learners = {
         "logistic": Logistic(inputs=inputs, label="outcome", classes=len(OUTCOMES), penalty=10.0),
         "discriminant": GaussianClassifier(inputs=inputs, label="outcome", classes=len(OUTCOMES), shrinkage=0.05),
@@ -103,11 +107,11 @@ def student_outcome_model(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     def validate(name: str) -> DataFrame:
         score = per_fold(accuracy=accuracy("outcome", argmax("prediction")))
-        experiment = Experiment(Model(learners[name]), range(5), [*line, "id", "outcome", "prediction"], score)
+        experiment = Experiment(Model(learners[name]), range(5), [*line, "outcome", "prediction"], score)
         return experiment.run(workspace / name, labelled, test).predictions
 
     every = reduce(DataFrame.unionByName, map_concurrently(spark, validate, learners))
-    blend = every.groupBy(*line, "id", "fold").agg(mean_vector("prediction", len(OUTCOMES)).alias("probabilities"))
+    blend = every.groupBy(*line, "fold").agg(mean_vector("prediction", len(OUTCOMES)).alias("probabilities"))
     blend = blend.withColumn("predicted", top_labels("probabilities", OUTCOMES, 1)[0])
     workspace.write_csv("submission", blend.where("fold IS NULL").select("id", "predicted"))
     return blend.drop("id")

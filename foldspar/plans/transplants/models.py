@@ -4,18 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldspar.functions.numeric import weighted_sum
-from foldspar.functions.text import ternary
 from foldspar.models.experiment import Experiment, per_fold
 from foldspar.models.hooks import add_survival_targets
 from foldspar.models.inputs import Inputs
 from foldspar.models.learners import LeastSquares, Logistic
 from foldspar.models.validation import Model
 from foldspar.operators import survival
-from foldspar.operators.aggregates import melt
 from foldspar.operators.blending import blend_ranks
 from foldspar.operators.joins import align
-from foldspar.operators.materialize import pin, spread
 from foldspar.operators.metrics import cross_entropy
+from foldspar.operators.reshape import melt
 from foldspar.operators.splits import modulo_fold
 from foldspar.plans import job
 from foldspar.plans.transplants import CATEGORIES, CONDITIONS, EVENT, MEASURES, STRATUM, TIME, read_patients
@@ -26,25 +24,28 @@ from foldspar.sources.workspace import Workspace
 
 HORIZON_WEIGHTS = {25: 0.2, 50: 0.2, 75: 0.3, 95: 0.3}
 
-_CLEANED = [f"{name}_cleaned" for name in CATEGORIES]
-_MISSING = ["hla_match_missing", "donor_age_missing"]
-PATIENT_INPUTS = Inputs([*MEASURES, *CONDITIONS, *_MISSING], _CLEANED, max_categories=16)
+# The categories without their stray case and spaces, and whether the two often missing values are.
+_TEXTS = {f"{name}_text": f"lower(trim({name}))" for name in [*CATEGORIES, *CONDITIONS]}
+_GAPS = {f"{name}_missing": f"{name} IS NULL" for name in ("hla_match", "donor_age")}
+PATIENT_COLUMNS = _TEXTS | _GAPS
+PATIENT_INPUTS = Inputs([*MEASURES, *_GAPS], list(_TEXTS), max_categories=16)
 
+# One regression per survival-curve target, fitted in the same pass.
+RISK_MODEL = Model(
+    LeastSquares(inputs=PATIENT_INPUTS, label="array(survival, -hazard)", ridge=30.0),
+    derive=PATIENT_COLUMNS,
+    finish={"survival_score": "prediction[0]", "hazard_score": "prediction[1]"},
+)
+SCORES = list(RISK_MODEL.finish)
 
-def _model_rows(spark: SparkSession, data_dir: str, folds: int) -> tuple[DataFrame, DataFrame]:
-    """The labelled rows with their fold, and the test rows, both with the columns of ``PATIENT_INPUTS``."""
-    columns = {cleaned: F.lower(F.trim(name)) for cleaned, name in zip(_CLEANED, CATEGORIES, strict=True)}
-    columns |= {name: ternary(F.trim(name)) for name in CONDITIONS}
-    columns |= {flag: F.isnull(flag.removesuffix("_missing")) for flag in _MISSING}
-    patients = read_patients(spark, data_dir).withColumns(columns)
-    labelled = spread(train_rows(patients, TIME, EVENT)).withColumn("fold", modulo_fold("id", folds))
-    return pin(labelled), from_source(patients, "test")
+
+def _labelled_and_test(spark: SparkSession, data_dir: str, folds: int) -> tuple[DataFrame, DataFrame]:
+    patients = read_patients(spark, data_dir)
+    return train_rows(patients, TIME, EVENT).withColumn("fold", modulo_fold("id", folds)), from_source(patients, "test")
 
 
 def _concordance_per_fold(predictions: DataFrame) -> DataFrame:
-    scores = melt(
-        predictions.dropna(subset=STRATUM), ["survival_score", "hazard_score"], ["fold", STRATUM, TIME, EVENT], "target"
-    )
+    scores = melt(predictions.dropna(subset=STRATUM), SCORES, ["fold", STRATUM, TIME, EVENT], "target")
     groups = survival.concordance(scores, TIME, EVENT, "value", ["fold", "target", STRATUM])
     return groups.groupBy("fold", "target").agg(survival.equity_score().alias("score"))
 
@@ -56,18 +57,11 @@ def transplant_risk_model(spark: SparkSession, data_dir: str, out_dir: str | Non
     Both curves are refitted on each of the ten training sets, so no outcome reaches its own fold.
     """
     workspace = Workspace(spark, out_dir)
-    scores = {"survival_score": "prediction[0]", "hazard_score": "prediction[1]"}
-    experiment = Experiment(
-        Model(LeastSquares(inputs=PATIENT_INPUTS, label="array(survival, -hazard)", ridge=30.0), finish=scores),
-        range(10),
-        ["id", "src", STRATUM, TIME, EVENT, *scores],
-        _concordance_per_fold,
-        hooks=[add_survival_targets(TIME, EVENT)],
-    )
-    predictions = experiment.run(workspace, *_model_rows(spark, data_dir, 10)).predictions
-    risks = blend_ranks(predictions, dict.fromkeys(scores, 0.5), "risk", ["src"]).select(
-        "id", "src", "fold", *scores, "risk"
-    )
+    columns = ["id", "src", STRATUM, TIME, EVENT, *SCORES]
+    experiment = Experiment(RISK_MODEL, range(10), columns, _concordance_per_fold, [add_survival_targets(TIME, EVENT)])
+    outcome = experiment.run(workspace, *_labelled_and_test(spark, data_dir, 10))
+    blended = blend_ranks(outcome.predictions, dict.fromkeys(SCORES, 0.5), "risk", by=["src"])
+    risks = blended.select("id", "src", "fold", *SCORES, "risk")
     workspace.write_csv("submission", from_source(risks, "test").select("id", "risk"))
     return risks
 
@@ -79,7 +73,7 @@ def transplant_horizon_model(spark: SparkSession, data_dir: str, out_dir: str |
     Each horizon is an experiment of its own, so a restart only runs those that are not finished.
     """
     workspace = Workspace(spark, out_dir)
-    labelled, test = _model_rows(spark, data_dir, 5)
+    labelled, test = _labelled_and_test(spark, data_dir, 5)
     horizons = load_or_build(
         workspace, "horizons", lambda: survival.event_horizons(labelled, TIME, EVENT, HORIZON_WEIGHTS)
     )
@@ -87,10 +81,10 @@ def transplant_horizon_model(spark: SparkSession, data_dir: str, out_dir: str |
     def classify(percent: int) -> DataFrame:
         name = f"p{percent}"
         label = survival.happened_before(TIME, EVENT, horizons.get(percent))
-        model = Model(Logistic(inputs=PATIENT_INPUTS, label="label", penalty=20.0), finish={name: "prediction[1]"})
-        experiment = Experiment(
-            model, range(5), ["id", "label", name], per_fold(log_loss=F.avg(cross_entropy("label", name)))
-        )
+        learner = Logistic(inputs=PATIENT_INPUTS, label="label", penalty=20.0)
+        model = Model(learner, derive=PATIENT_COLUMNS, finish={name: "prediction[1]"})
+        score = per_fold(log_loss=F.avg(cross_entropy("label", name)))
+        experiment = Experiment(model, range(5), ["id", "label", name], score)
         store = workspace / f"horizon_{percent}"
         predictions = experiment.run(store, labelled.withColumn("label", label), test).predictions
         store.write_facts("horizon", percent=percent, months=horizons.get(percent))

@@ -37,4 +37,5 @@ def pairwise_ranking_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_rank_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blend three risk models by their ranks, since only the order of risks counts and their scales differ."""
     risks = pin(latest_side_by_side(spark, data_dir, "transplants", list(BLEND_WEIGHTS)).dropna())
-    return blend_ranks(risks, BLEND_WEIGHTS, "blend").drop(*BLEND_WEIGHTS).withColumnRenamed("id", "row_id")
+    ranks = [f"{model}_rank" for model in BLEND_WEIGHTS]
+    return blend_ranks(risks, BLEND_WEIGHTS, "blend").selectExpr("id AS row_id", *ranks, "blend")

@@ -10,12 +10,12 @@ from foldspar.models.inputs import Inputs
 from foldspar.models.learners import Logistic
 from foldspar.models.mllib import MllibLearner
 from foldspar.models.validation import Model
-from foldspar.operators import association, metrics
-from foldspar.operators.aggregates import melt
+from foldspar.operators import association, metrics, screening
 from foldspar.operators.binning import QuantileBins
 from foldspar.operators.blending import BLEND_DECIMALS, growing_ensemble
 from foldspar.operators.encoders import GroupStatistic
 from foldspar.operators.materialize import pin
+from foldspar.operators.reshape import melt
 from foldspar.operators.splits import modulo_fold, with_stratified_folds
 from foldspar.operators.target_encoding import TargetEncoder
 from foldspar.plans import job
@@ -61,13 +61,13 @@ def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def category_purity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate each category by the accuracy of predicting the commonest outcome of each of its values."""
-    return association.purity(train_rows(read_answers(spark, data_dir)), CATEGORIES, LABEL)
+    return screening.purity(train_rows(read_answers(spark, data_dir)), CATEGORIES, LABEL)
 
 
 @job
 def threshold_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every age cut from 20 to 40, to find where a single flag separates the outcome best."""
-    return association.scan_thresholds(train_rows(read_answers(spark, data_dir)), "age", LABEL, range(20, 41))
+    return screening.scan_thresholds(train_rows(read_answers(spark, data_dir)), "age", LABEL, range(20, 41))
 
 
 @job
