@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Sequence
 
 from foldspar.plans import find_jobs, stores_outputs
@@ -58,6 +59,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     elif request.out:
         parser.error(f"{request.job} stores nothing of its own; use --result to keep its rows")
 
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("foldspar").setLevel(logging.INFO)
     rows = job(build_session(request.master, dict(request.conf)), request.data_dir, **options)
     if request.result:
         rows.write.parquet(request.result)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from foldspar.models.validation import FINAL, FOLD, SPLIT, Hook, Model, Predictor
 from foldspar.session import run_concurrently
-from foldspar.sources.saved import load, save
+from foldspar.sources.saved import describe, load, save
 from foldspar.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -58,11 +58,16 @@ class Experiment:
     progress: Callable[[str], None] = log.info
 
     def run(self, workspace: Workspace, labelled: DataFrame, test: DataFrame, rerun: bool = False) -> Outcome:
-        """Store ``predictor``, ``out_of_fold``, ``fold_scores`` and ``test_predictions``, reusing what is finished."""
+        """Store ``predictor``, ``out_of_fold``, ``fold_scores`` and ``test_predictions``.
+
+        A finished run of the same model on the same folds is reused. Set ``rerun`` after changing the rows,
+        the hooks or the scorer, which cannot be compared.
+        """
         status = workspace.latest("status")
-        if rerun or not (status and status.facts["validated"]):
+        recipe = describe([self.model, self.folds, self.columns, self.bagged, self.train_scores])
+        if rerun or status is None or status.facts["finished"] != recipe:
             # Until this is set again, the stored tables may stem from different fits and are not reused.
-            workspace.write_facts("status", validated=False)
+            workspace.write_facts("status", finished=None)
             self.progress(f"fitting {len(self.folds)} folds for {workspace.root.path}")
             splits = list(self.folds) if self.bagged else [*self.folds, FINAL]
             predictor, prepared = self.model.fit_splits(labelled, splits, self.hooks)
@@ -71,7 +76,7 @@ class Experiment:
                 lambda: self._score_folds(workspace, predictor, prepared),
                 lambda: self._predict_test(workspace, predictor, test),
             )
-            workspace.write_facts("status", validated=True)
+            workspace.write_facts("status", finished=recipe)
         self.progress(f"finished {workspace.root.path}")
         tables = [workspace.read(name) for name in ("out_of_fold", "fold_scores", "test_predictions")]
         return Outcome(load(workspace, "predictor"), *tables)

@@ -20,7 +20,8 @@ from foldspar.operators.projections import derive
 from foldspar.operators.stages import Chain, Fitted, Stage, State
 from foldspar.operators.target_encoding import TargetEncoder
 from foldspar.session import map_concurrently
-from foldspar.sources.saved import Saveable
+from foldspar.sources.saved import Saveable, load_or_build
+from foldspar.sources.workspace import Workspace
 
 FOLD = "fold"
 SPLIT = "split"
@@ -66,6 +67,10 @@ class Model(Saveable):
         """Fit on all rows."""
         return self.fit_splits(rows, [FINAL], hooks)[0]
 
+    def fit_stored(self, rows: DataFrame, workspace: Workspace, name: str, refit: bool = False) -> "Predictor":
+        """The predictor as read from the workspace. It is fitted first unless one with the same settings is there."""
+        return load_or_build(workspace, name, lambda: self.fit(rows), recipe=self, rebuild=refit)
+
     def fit_splits(
         self, rows: DataFrame, splits: Sequence[int], hooks: Sequence[Hook] = ()
     ) -> tuple["Predictor", DataFrame]:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from foldspar.functions.numeric import all_of
 from foldspar.operators.materialize import collect_bounded, is_stored, pin, small_table
 from foldspar.session import map_concurrently
-from foldspar.sources.saved import Saveable
+from foldspar.sources.saved import Saveable, load_or_build
+from foldspar.sources.workspace import Workspace
 
 State = dict[str, Any]
 
@@ -57,6 +58,10 @@ class Stage(Saveable):
         pinned = map_concurrently(rows.sparkSession, lambda name: pin(state[name]), pending)
         return Fitted(self, {**state, **dict(zip(pending, pinned, strict=True))}, list(by))
 
+    def fit_stored(self, rows: DataFrame, workspace: Workspace, name: str, by: Sequence[str] = ()) -> "Fitted":
+        """The fit as read from the workspace. It is made first unless one with the same settings is there."""
+        return load_or_build(workspace, name, lambda: self.fit(rows, by), recipe=[self, by])
+
 
 @dataclass(frozen=True)
 class Fitted(Saveable):

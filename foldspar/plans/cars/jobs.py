@@ -22,7 +22,6 @@ from foldspar.operators.stages import Chain
 from foldspar.operators.target_encoding import Smoothed, TargetEncoder
 from foldspar.plans import job
 from foldspar.plans.cars.parsing import parse_listings
-from foldspar.sources.saved import load_or_build
 from foldspar.sources.tables import from_source, read_table, train_rows
 from foldspar.sources.workspace import Workspace
 
@@ -83,7 +82,7 @@ def car_name_repair(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Group model names by their shared first words, and correct each brand to the usual one of its group."""
     workspace = Workspace(spark, out_dir)
     listings = read_listings(spark, data_dir)
-    repair = load_or_build(workspace, "name_repair", lambda: NAME_REPAIR.fit(listings))
+    repair = NAME_REPAIR.fit_stored(listings, workspace, "name_repair")
     stored = workspace.write("repaired", repair.transform(listings))
     return stored.selectExpr("id", "model_group", "brand_fixed", "NOT brand_fixed <=> brand AS changed")
 
@@ -110,7 +109,7 @@ def truncated_svd_categories(spark: SparkSession, data_dir: str, out_dir: str |
     listings = read_listings(spark, data_dir)
     outputs = ["svd1", "svd2", "svd3"]
     svd = OneHotSvd(["brand", "model_name", "fuel_type", "transmission", "ext_col", "int_col"], outputs)
-    fitted = load_or_build(Workspace(spark, out_dir), "singular_vectors", lambda: svd.fit(train_rows(listings)))
+    fitted = svd.fit_stored(train_rows(listings), Workspace(spark, out_dir), "singular_vectors")
     return fitted.transform(listings).select("id", *outputs)
 
 
@@ -124,7 +123,7 @@ def chained_model_impute(spark: SparkSession, data_dir: str, out_dir: str | None
     workspace = Workspace(spark, out_dir)
     used = ENGINE_IMPUTER.lineage()["hp"]
     cars = pin(parse_listings(spread(read_listings(spark, data_dir))).select("id", *used))
-    imputer = load_or_build(workspace, "imputer", lambda: ENGINE_IMPUTER.fit(cars))
+    imputer = ENGINE_IMPUTER.fit_stored(cars, workspace, "imputer")
     workspace.write("validation_errors", imputer.state["errors"])
     hidden = cars.where(f"{ENGINE_IMPUTER.validate} AND hp IS NOT NULL").withColumn("hp", F.lit(None).cast("double"))
     checks = imputer.transform(hidden).selectExpr("id", "hp AS hp_check")

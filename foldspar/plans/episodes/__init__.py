@@ -23,6 +23,9 @@ NUMERIC = ["length_minutes", "host_popularity", "guest_popularity", "number_of_a
 CATEGORIES = [name for name in INPUTS if name not in NUMERIC]
 FOLDS = 5
 
+# A key's mean target counts as much as the overall mean once it has this many rows.
+SMOOTHING = 35.0
+
 # The numeric inputs within their plausible ranges. Lengths and popularities keep their nulls.
 REPAIRED = {
     "length": "CASE WHEN length_minutes < 5 THEN 5 WHEN length_minutes > 120 THEN 120 ELSE length_minutes END",

@@ -34,11 +34,13 @@ def unseen_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def group_target_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe the target per podcast and title with at least five rows: a tight spread makes a good key."""
+def group_target_spread(spark: SparkSession, data_dir: str, *, min_rows: int = 5) -> DataFrame:
+    """Describe the target per podcast and title with enough rows: a tight spread makes a good key."""
     keys = ["podcast_name", "episode_title"]
-    groups = describe_groups(train_rows(read_episodes(spark, data_dir), *keys, TARGET), TARGET, keys).where("n >= 5")
-    described = groups.select(*keys, "n", "mean", "std", "median", "min_value", "max_value")
+    groups = describe_groups(train_rows(read_episodes(spark, data_dir), *keys, TARGET), TARGET, keys)
+    described = groups.where(F.col("n") >= min_rows).select(
+        *keys, "n", "mean", "std", "median", "min_value", "max_value"
+    )
     ranked = Ordering(["_fewest", "episode_title"], ["podcast_name"]).scan(
         described.withColumn("_fewest", -F.col("n")),
         {"_rank": running_sum(F.lit(1)), "_groups": group_sum(F.lit(1)), "_std": group_sum("std")},
@@ -52,11 +54,11 @@ def group_target_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def binned_target_surface(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean target on a 20 x 20 quantile grid of length and host popularity, also net of each podcast's mean."""
+def binned_target_surface(spark: SparkSession, data_dir: str, *, bins: int = 20) -> DataFrame:
+    """The mean target on a quantile grid of length and host popularity, also net of each podcast's mean."""
     axes = {"length": "length_minutes", "host": "host_popularity"}
     rows = train_rows(read_episodes(spark, data_dir), *axes.values(), TARGET)
-    binned = QuantileBins(axes, 20).fit(rows).transform(
+    binned = QuantileBins(axes, bins).fit(rows).transform(
         with_group_stats(rows, ["podcast_name"], {"_usual": F.avg(TARGET)})
     )
     cell = [

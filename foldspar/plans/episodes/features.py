@@ -14,7 +14,6 @@ from foldspar.operators.reshape import melt
 from foldspar.operators.stages import Chain, Parallel
 from foldspar.plans import job
 from foldspar.plans.episodes import REPAIRED, read_episodes
-from foldspar.sources.saved import load_or_build
 from foldspar.sources.tables import from_source, train_rows
 from foldspar.sources.workspace import Workspace
 
@@ -31,9 +30,7 @@ NUMERIC_REPAIR = Chain(
 def episode_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clip the numeric inputs of every source to 0..1, filling and flagging nulls by the means of train rows."""
     episodes = read_episodes(spark, data_dir)
-    repair = load_or_build(
-        Workspace(spark, out_dir), "numeric_repair", lambda: NUMERIC_REPAIR.fit(train_rows(episodes))
-    )
+    repair = NUMERIC_REPAIR.fit_stored(train_rows(episodes), Workspace(spark, out_dir), "numeric_repair")
     return repair.transform(episodes).select(
         "id",
         "src",
@@ -48,10 +45,10 @@ def episode_features(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 @job
-def nearest_frequent_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make length a category: round it, and move values with under five train rows to the nearest that has."""
+def nearest_frequent_value(spark: SparkSession, data_dir: str, *, min_count: int = 5) -> DataFrame:
+    """Make length a category: round it, and move values with too few train rows to the nearest that has enough."""
     rows = read_episodes(spark, data_dir).select("id", "src", round_even("length_minutes").alias("whole_minutes"))
-    moved = NearestFrequent({"nearest": "whole_minutes"}, min_count=5).fit(train_rows(rows)).transform(rows)
+    moved = NearestFrequent({"nearest": "whole_minutes"}, min_count).fit(train_rows(rows)).transform(rows)
     return moved.selectExpr("id", "whole_minutes", "nearest", "nearest != whole_minutes AS moved")
 
 
@@ -71,11 +68,11 @@ def confident_mode_impute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def kmeans_bins(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Cut length into 300 bins that follow where the train values cluster, and store the edges."""
+def kmeans_bins(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, k: int = 300) -> DataFrame:
+    """Cut length into ``k`` bins that follow where the train values cluster, and store the edges."""
     episodes = read_episodes(spark, data_dir)
-    bins = KMeansBins("length_minutes", k=300)
-    fitted = load_or_build(Workspace(spark, out_dir), "length_bins", lambda: bins.fit(train_rows(episodes)))
+    bins = KMeansBins("length_minutes", k)
+    fitted = bins.fit_stored(train_rows(episodes), Workspace(spark, out_dir), "length_bins")
     return fitted.transform(episodes.select("id", "length_minutes"))
 
 

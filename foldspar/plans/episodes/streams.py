@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from foldspar.plans import job
-from foldspar.plans.episodes import CATEGORIES, NUMERIC, TARGET
+from foldspar.plans.episodes import CATEGORIES, NUMERIC, SMOOTHING, TARGET
 from foldspar.sources.tables import from_source
 from foldspar.sources.workspace import Workspace
 from foldspar.streaming.statistics import maintain_encoder, maintain_profile
@@ -33,5 +33,5 @@ def follow_podcast_encoder(
 ) -> DataFrame:
     """Keep each podcast's row count and smoothed mean listening time current as labelled rows arrive."""
     stream = from_source(arriving_files(spark, inbox, EPISODE_SCHEMA, files_per_batch), "train", "org")
-    encoder = maintain_encoder(stream, ["podcast_name"], TARGET, 35.0, Workspace(spark, out_dir))
+    encoder = maintain_encoder(stream, ["podcast_name"], TARGET, SMOOTHING, Workspace(spark, out_dir))
     return encoder.where("podcast_name IS NOT NULL")

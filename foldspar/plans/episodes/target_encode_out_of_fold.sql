@@ -1,7 +1,8 @@
+-- Adding 0.0 turns a negative zero into zero, so that equal numbers have equal text.
 WITH keyed AS (
     SELECT id, if(src = 'train', id % 5, -1) AS f, listening_minutes AS y, unnest(range(4)) AS encoder,
-        unnest([[podcast_name], [length_minutes::VARCHAR], [podcast_name, episode_title],
-                [host_popularity::VARCHAR, guest_popularity::VARCHAR]]) AS k
+        unnest([[podcast_name], [(length_minutes + 0.0)::VARCHAR], [podcast_name, episode_title],
+                [(host_popularity + 0.0)::VARCHAR, (guest_popularity + 0.0)::VARCHAR]]) AS k
     FROM episodes WHERE src = 'test' OR src = 'train' AND listening_minutes IS NOT NULL
 ), fitting AS (
     SELECT held AS f, encoder, k, y FROM keyed, range(-1, 5) folds(held) WHERE keyed.f NOT IN (held, -1)

@@ -18,7 +18,6 @@ from foldspar.operators.stages import Parallel
 from foldspar.operators.target_encoding import TargetEncoder, VarianceRatio, one_row_per_class
 from foldspar.plans import job
 from foldspar.plans.fields import LABEL, MEASUREMENTS, SUBGROUP, read_fields
-from foldspar.sources.saved import load_or_build
 from foldspar.sources.tables import from_source, train_rows
 from foldspar.sources.workspace import Workspace
 
@@ -74,7 +73,7 @@ def configured_encoding(spark: SparkSession, data_dir: str, out_dir: str | None
     """Fit the encoders and scalers of ``ENCODING`` on the train rows and apply the stored fit to every source."""
     workspace = Workspace(spark, out_dir)
     fields = read_fields(spark, data_dir)
-    fitted = load_or_build(workspace, "encoding", lambda: ENCODING.fit(train_rows(fields)))
+    fitted = ENCODING.fit_stored(train_rows(fields), workspace, "encoding")
     workspace.write("feature_names", fitted.catalog(spark))
     return fitted.transform(fields).select("id", *ENCODING.lineage())
 

@@ -22,7 +22,6 @@ from foldspar.operators.splits import cutoff_fold
 from foldspar.operators.stages import Parallel
 from foldspar.plans import job
 from foldspar.plans.stickers.panel import DATE, ORIGIN, SERIES, UNITS, calendar_of, enrich, read_sales
-from foldspar.sources.saved import load_or_build
 from foldspar.sources.tables import from_source, read_table, train_rows
 from foldspar.sources.workspace import Workspace
 
@@ -55,7 +54,7 @@ def sticker_topdown_forecast(spark: SparkSession, data_dir: str, out_dir: str |
     """Forecast the seasonal total of each test day, and split it by the shares of years of the same parity."""
     workspace = Workspace(spark, out_dir)
     sales = read_sales(spark, data_dir)
-    fitted = load_or_build(workspace, "effects_and_shares", lambda: TOP_DOWN.fit(train_rows(sales)))
+    fitted = TOP_DOWN.fit_stored(train_rows(sales), workspace, "effects_and_shares")
     forecast = fitted.transform(from_source(sales, "test"))
     forecast = forecast.selectExpr("id", "day_total", "share", "share * day_total AS forecast")
     workspace.write_csv("submission", forecast.select("id", "forecast"))

@@ -14,7 +14,7 @@ WITH gdp AS (
 )
 SELECT id, sale_year, isodow(sale_date)::INT AS weekday, (sale_date - DATE '2010-01-01')::INT AS days,
     strftime(sale_date, '%m-%d') AS month_day, gdp,
-    if(count(*) FILTER (src = 'train') OVER (PARTITION BY holiday) < 120, 'etc', holiday) AS holiday,
+    if(sum((src = 'train')::INT) OVER (PARTITION BY holiday) < 120, 'etc', holiday) AS holiday,
     round(cos(a), 10) AS c1, round(sin(a), 10) AS s1, round(cos(b), 10) AS c2, round(sin(b), 10) AS s2,
     round(cos(2 * a), 10) AS c3, round(sin(2 * a), 10) AS s3, round(cos(4 * a), 10) AS c4, round(sin(4 * a), 10) AS s4
 FROM joined

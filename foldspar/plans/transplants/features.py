@@ -9,7 +9,6 @@ from foldspar.operators.projections import Derive, LowerCase, MissingFlags, Tern
 from foldspar.operators.stages import Chain, Parallel, renamed
 from foldspar.plans import job
 from foldspar.plans.transplants import CATEGORIES, CONDITIONS, EVENT, TIME, read_patients
-from foldspar.sources.saved import load_or_build
 from foldspar.sources.tables import train_rows
 from foldspar.sources.workspace import Workspace
 
@@ -41,7 +40,7 @@ PREPARATION = Chain(
 def transplant_prepare(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Code, flag and fill every patient's record, and conform its categories to those of the train rows."""
     patients = read_patients(spark, data_dir)
-    fitted = load_or_build(Workspace(spark, out_dir), "preparation", lambda: PREPARATION.fit(train_rows(patients)))
+    fitted = PREPARATION.fit_stored(train_rows(patients), Workspace(spark, out_dir), "preparation")
     return fitted.transform(patients).select(
         "id", *CONDITIONS, *_FLAGS, "graft_type", *_SCORES, "donor_age", *_CONFORMED, "prim_disease"
     )

@@ -65,9 +65,10 @@ def category_purity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def threshold_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every age cut from 20 to 40, to find where a single flag separates the outcome best."""
-    return screening.scan_thresholds(train_rows(read_answers(spark, data_dir)), "age", LABEL, range(20, 41))
+def threshold_scan(spark: SparkSession, data_dir: str, *, lowest: int = 20, highest: int = 40) -> DataFrame:
+    """Score every age cut in a range, to find where a single flag separates the outcome best."""
+    answers = train_rows(read_answers(spark, data_dir))
+    return screening.scan_thresholds(answers, "age", LABEL, range(lowest, highest + 1))
 
 
 @job

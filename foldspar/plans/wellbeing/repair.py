@@ -15,7 +15,6 @@ from foldspar.operators.stages import Parallel
 from foldspar.plans import job
 from foldspar.plans.wellbeing import read_answers
 from foldspar.session import run_concurrently
-from foldspar.sources.saved import load_or_build
 from foldspar.sources.tables import train_rows, union_sources
 from foldspar.sources.workspace import Workspace
 
@@ -76,7 +75,7 @@ def repair_categories(spark: SparkSession, data_dir: str, out_dir: str | None =
     workspace = Workspace(spark, out_dir)
     answers = read_answers(spark, data_dir)
     columns = list(CATEGORY_REPAIR.lineage())
-    repair = load_or_build(workspace, "category_repair", lambda: CATEGORY_REPAIR.fit(answers))
+    repair = CATEGORY_REPAIR.fit_stored(answers, workspace, "category_repair")
     repaired = workspace.write("repaired", repair.transform(answers))
     domains = union_sources(
         {"before": compare_domains(answers, columns), "after": compare_domains(repaired, columns)}, "stage"
@@ -105,17 +104,13 @@ def impute_answers(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     The questions that are meant for the other kind of respondent become 0.
     """
     answers = read_answers(spark, data_dir).withColumn("is_student", F.col("occupation").eqNullSafe("Student"))
-    train = train_rows(answers)
-
-    def fit() -> list:
-        stress = Impute(["financial_stress"], "mode")
-        return run_concurrently(
-            spark, lambda: SUBGROUP_IMPUTER.fit(train, by=["is_student"]), lambda: stress.fit(train)
-        )
-
-    for imputer in load_or_build(Workspace(spark, out_dir), "imputers", fit):
-        answers = imputer.transform(answers)
-    return answers.selectExpr(
+    workspace = Workspace(spark, out_dir)
+    by_kind, overall = run_concurrently(
+        spark,
+        lambda: SUBGROUP_IMPUTER.fit_stored(train_rows(answers), workspace, "subgroup_fills", by=["is_student"]),
+        lambda: Impute(["financial_stress"], "mode").fit_stored(train_rows(answers), workspace, "overall_fills"),
+    )
+    return overall.transform(by_kind.transform(answers)).selectExpr(
         "id",
         *[f"if(is_student, {name}, 0) AS {name}" for name in STUDY_QUESTIONS],
         *[f"if(is_student, 0, {name}) AS {name}" for name in WORK_QUESTIONS],

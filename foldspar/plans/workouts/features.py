@@ -114,19 +114,19 @@ def stepwise_selection(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 @job
-def collinearity_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Thin out the inputs and their products until none is 99 percent explained by the others."""
+def collinearity_elimination(spark: SparkSession, data_dir: str, *, max_r2: float = 0.99) -> DataFrame:
+    """Thin out the inputs and their products until none is almost wholly explained by the others."""
     rows = train_rows(read_workouts(spark, data_dir), *INPUTS).select(*polynomial.term_columns(PAIRWISE))
-    return selection.eliminate_collinear(rows, list(PAIRWISE), max_r2=0.99)
+    return selection.eliminate_collinear(rows, list(PAIRWISE), max_r2)
 
 
 @job
-def coefficient_stability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mark the eight standardised inputs or products whose weights change most from fold to fold."""
+def coefficient_stability(spark: SparkSession, data_dir: str, *, drop: int = 8) -> DataFrame:
+    """Mark the ``drop`` standardised inputs or products whose weights change most from fold to fold."""
     sessions = train_rows(measured_workouts(spark, data_dir), *INPUTS)
     scaled = Scale(INPUTS).fit(sessions).transform(sessions)
     rows = scaled.select(modulo_fold("id", 5).alias("fold"), LOG_TARGET, *polynomial.term_columns(PAIRWISE))
-    return selection.prune_unstable(rows, list(PAIRWISE), LOG_TARGET, "fold", folds=5, drop=8)
+    return selection.prune_unstable(rows, list(PAIRWISE), LOG_TARGET, "fold", folds=5, drop=drop)
 
 
 @job

@@ -89,14 +89,16 @@ def adversarial_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def noisy_row_detection(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def noisy_row_detection(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, tail: float = 0.18
+) -> DataFrame:
     """Flag sessions whose large error has a direction that their inputs do not explain, and store the rest."""
     workspace = Workspace(spark, out_dir)
     predicted = train_rows(measured_workouts(spark, data_dir)).join(
         latest_side_by_side(spark, data_dir, TABLE, ["boost"]), "id"
     )
     errors = predicted.withColumns({"error": F.col("boost") - F.col(LOG_TARGET), "fold": modulo_fold("id", 10)})
-    judged = flag_unexplained_errors(errors, "error", PLAIN_INPUTS, folds=10, tail=0.18)
+    judged = flag_unexplained_errors(errors, "error", PLAIN_INPUTS, folds=10, tail=tail)
     verdicts = workspace.write("verdicts", judged.select("id", "error", "side", "fold", "predicted_side", "noisy"))
     workspace.write(
         "training_set", train_rows(read_workouts(spark, data_dir)).join(verdicts.where("noisy"), "id", "left_anti")

@@ -2,6 +2,7 @@
 
 import dataclasses
 import importlib
+import logging
 import sys
 from collections.abc import Callable, Mapping
 from typing import Any
@@ -15,6 +16,8 @@ from foldspar.session import run_concurrently
 from foldspar.sources.folders import Folder
 from foldspar.sources.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 # A saved file may make the loader import these; any other class must already be imported by the caller.
 _IMPORTABLE = ("foldspar.", "pyspark.ml.")
 
@@ -23,11 +26,11 @@ class Saveable:
     """Base of the dataclasses that :func:`save` accepts and :func:`load` may create."""
 
 
-def save(workspace: Workspace, name: str, value: Any) -> None:
+def save(workspace: Workspace, name: str, value: Any, recipe: Any = None) -> None:
     """Store a value with all the tables and models inside it, as one version."""
     with workspace.new_version(name) as version:
         writes: list[Callable[[], object]] = []
-        version.facts["value"] = _encode(value, version.folder, "value", writes)
+        version.facts.update(value=_encode(value, version.folder, "value", writes), recipe=describe(recipe))
         run_concurrently(workspace.spark, *writes)
 
 
@@ -37,13 +40,23 @@ def load(workspace: Workspace, name: str) -> Any:
     return _decode(version.facts["value"], version.folder)
 
 
-def load_or_build(workspace: Workspace, name: str, build: Callable[[], Any], rebuild: bool = False) -> Any:
-    """The stored value, after building and storing it if none is finished or ``rebuild`` is set."""
-    if rebuild or workspace.latest(name) is None:
-        save(workspace, name, build())
+def load_or_build(
+    workspace: Workspace, name: str, build: Callable[[], Any], recipe: Any = None, rebuild: bool = False
+) -> Any:
+    """The stored value, which is built and stored first unless one with the same ``recipe`` is finished."""
+    stored = workspace.latest(name)
+    if rebuild or stored is None or stored.facts["recipe"] != describe(recipe):
+        save(workspace, name, build(), recipe)
+    else:
+        log.info("reusing %s", stored.folder.path)
     return load(workspace, name)
 
 
+def describe(settings: Any) -> Any:
+    """The JSON form of a stage, a model or other settings, by which a later run can tell that they changed."""
+    return _encode(settings, None, "value", [])
+
+
 def _class_name(value: object) -> str:
     return f"{type(value).__module__}:{type(value).__qualname__}"
 
@@ -58,7 +71,7 @@ def _find_class(name: str, base: type) -> type:
     return found
 
 
-def _encode(value: Any, folder: Folder, label: str, writes: list[Callable[[], object]]) -> Any:
+def _encode(value: Any, folder: Folder | None, label: str, writes: list[Callable[[], object]]) -> Any:
     """The JSON form of a value. Writing its tables and models is left to the callables added to ``writes``."""
     entry = f"{len(writes)}-{label if label.isidentifier() else 'part'}"
     match value:

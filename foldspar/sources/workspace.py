@@ -6,6 +6,7 @@ readable, and a rerun can neither double rows nor pick up partial ones. One job
 workspace at a time.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from foldspar.sources.folders import Folder, shared_folder
 
+log = logging.getLogger(__name__)
+
 _MARKER = "_FINISHED.json"
 
 
@@ -73,6 +76,7 @@ class Workspace:
         version = Version(self.root / name / f"v{max(self._attempts(name), default=0) + 1}")
         yield version
         version.folder.write_json(_MARKER, version.facts)
+        log.info("stored %s", version.folder.path)
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store rows as Parquet and return them as read back."""

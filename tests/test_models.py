@@ -210,6 +210,8 @@ def test_attributions_sum_to_the_prediction_and_find_the_interaction(rows):
         predictor.predict(rows), prediction=found.base_value + pd.DataFrame(list(found.attributions)).sum(axis=1)
     )
     assert pd.DataFrame(list(found.interactions)).abs().mean().idxmax() == "b__g"
+    shares = to_frame(learner.importances(rows.sparkSession, predictor.learned), "feature").importance
+    assert shares.sum() == approx(1) and shares.idxmin() == "c"
 
 
 def test_subset_scores_agree_with_refitting(rows):

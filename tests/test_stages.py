@@ -115,6 +115,14 @@ def test_a_saved_fit_transforms_alike_and_is_not_fitted_again(spark, make, works
     assert listed == {("price", None), ("x_filled", None), ("scaled", None), ("v=b", 0), ("v=c", 1)}
 
 
+def test_a_stored_fit_is_redone_only_when_its_settings_change(make, workspace):
+    def fill(strategy, values):
+        fitted = imputers.Impute(["v"], strategy).fit_stored(make("v double", values), workspace, "fill")
+        return fitted.transform(make("v double", [None])).first().v
+
+    assert [fill("mean", [1, 1, 4]), fill("mean", [7, 7, 10]), fill("mode", [7, 7, 10])] == [2, 2, 7]
+
+
 def test_a_saved_file_cannot_name_an_arbitrary_class(workspace):
     # Made up for the test: a tampered file.
     workspace.write_facts("fit", value={"class": "subprocess:Popen", "fields": {"args": "true"}})
