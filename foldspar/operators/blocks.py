@@ -78,13 +78,14 @@ class RowBlocks:
     def other_folds(self, key_sets: Sequence[Sequence[str]], powers: int) -> "OtherFolds":
         """Work out, for every row and key set, the sums of the target's first ``powers`` powers (from 0)."""
         members = [[self.columns.index(name) for name in keys] for keys in key_sets]
-        tasks = shuffle_partitions(self.blocks.sparkSession)
-        buckets = max(math.ceil(self.capacity * len(members) / CELLS_PER_BUCKET), tasks)
+        spark = self.blocks.sparkSession
+        needed = math.ceil(self.capacity * len(members) / CELLS_PER_BUCKET)
+        buckets = max(needed, spark.sparkContext.defaultParallelism)
         cells = self.blocks.mapInArrow(
             lambda batches: _deal_cells(batches, members, powers, buckets), "bucket int, block bigint, cells binary"
         )
         answers = (
-            cells.repartitionById(tasks, "bucket")
+            cells.repartitionById(min(buckets, shuffle_partitions(spark)), "bucket")
             .groupBy("bucket")
             .applyInArrow(lambda bucket: _answer_cells(bucket, powers), "block bigint, answers binary")
         )

@@ -67,20 +67,6 @@ def type_profile(rows: DataFrame, descriptions: Mapping[str, str] | None = None)
     )
 
 
-def range_profile(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Counts, range, mean and integer fit of numeric columns. It is one aggregation, so a stream can run it."""
-    cells = melt(rows, columns, keep=by, cast="double")
-    profile = cells.groupBy(*by, "column_name").agg(
-        F.count_if(F.isnull("value")).alias("nulls"),
-        F.count("value").alias("non_nulls"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        F.avg("value").alias("mean"),
-        F.bool_and(F.rint("value") == F.col("value")).alias("all_whole"),
-    )
-    return profile.withColumns({"fits_int8": fits_bits(8), "fits_int16": fits_bits(16)})
-
-
 def summarise_columns(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """:func:`describe_groups` of every column, with adjusted skewness and kurtosis and the Jarque-Bera test."""
     cells = melt(rows, columns, keep=by, cast="double")

@@ -1,39 +1,65 @@
 """Profiles and encodings that follow a stream. Each call catches up and returns the stored result.
 
-Spark's state store merges every batch's partial aggregates exactly once, and the groups that a batch
-changes are upserted into a table that other jobs can read.
+Every batch is reduced to counts, sums and extremes, which merge with the stored ones in any order. The
+stored table is the only state, so other jobs can read it and the stream needs no state store.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldspar.operators.joins import with_group_stats
-from foldspar.operators.profile import range_profile
+from foldspar.operators.materialize import pin
+from foldspar.operators.profile import fits_bits
+from foldspar.operators.reshape import melt
 from foldspar.operators.target_encoding import Pool, Smoothed
 from foldspar.sources.workspace import Workspace
 from foldspar.streaming.upsert import UpsertTable, catch_up
 
+# A value per row, and an aggregate that can be applied again to its own results, such as a sum or a minimum.
+Mergeable = tuple[Column, Callable[[str], Column]]
 
-def maintain(aggregate: DataFrame, keys: Sequence[str], workspace: Workspace, name: str) -> DataFrame:
-    """Keep a streaming aggregate in the table ``name``."""
-    table = UpsertTable(workspace, name, keys, aggregate.schema)
 
-    def publish(changed: DataFrame, batch_id: int) -> None:
-        if table.has_batch(batch_id):
-            # A replayed batch must still be computed, since that is what commits Spark's own state.
-            changed.write.format("noop").mode("append").save()
-        else:
-            table.upsert(changed, batch_id)
+def maintain(
+    stream: DataFrame, keys: Sequence[str], stats: Mapping[str, Mergeable], workspace: Workspace, name: str
+) -> DataFrame:
+    """Keep statistics per key in the table ``name``. A batch rewrites only the keys that it has."""
+    values = stream.select(*keys, *[value.alias(stat) for stat, (value, _) in stats.items()])
+    merged = [merge(stat).alias(stat) for stat, (_, merge) in stats.items()]
+    table = UpsertTable(workspace, name, keys, values.schema)
+
+    def merge_batch(batch: DataFrame) -> DataFrame:
+        partial = pin(batch.groupBy(*keys).agg(*merged))
+        return partial.unionByName(table.read(partial.select(*keys))).groupBy(*keys).agg(*merged)
 
-    catch_up(aggregate, workspace / name, publish)
+    catch_up(values, table, merge_batch)
     return table.read()
 
 
 def maintain_profile(stream: DataFrame, columns: Sequence[str], by: Sequence[str], workspace: Workspace) -> DataFrame:
-    """The ``range_profile`` of everything that has arrived."""
-    return maintain(range_profile(stream, columns, by), [*by, "column_name"], workspace, "profile")
+    """Counts, range, mean and integer fit of numeric columns, over everything that has arrived."""
+    keys, value = [*by, "column_name"], F.col("value")
+    stats = {
+        "nulls": (value.isNull().cast("bigint"), F.sum),
+        "non_nulls": (value.isNotNull().cast("bigint"), F.sum),
+        "min_value": (value, F.min),
+        "max_value": (value, F.max),
+        "total": (value, F.sum),
+        "all_whole": (F.rint(value) == value, F.bool_and),
+    }
+    stored = maintain(melt(stream, columns, by, cast="double"), keys, stats, workspace, "profile")
+    return stored.select(
+        *keys,
+        "nulls",
+        "non_nulls",
+        "min_value",
+        "max_value",
+        F.try_divide("total", "non_nulls").alias("mean"),
+        "all_whole",
+        fits_bits(8).alias("fits_int8"),
+        fits_bits(16).alias("fits_int16"),
+    )
 
 
 def maintain_encoder(
@@ -44,13 +70,9 @@ def maintain_encoder(
     Only counts and sums are stored. The overall mean moves with every batch, so it is applied on reading;
     otherwise each batch would have to rewrite every key.
     """
-    labelled = stream.where(F.isnotnull(target))
-    sums = labelled.groupBy(*keys).agg(F.count("*").alias("n"), F.sum(target).alias("total"))
-    stored = with_group_stats(
-        maintain(sums, keys, workspace, "encoder"), [], {"_n": F.sum("n"), "_total": F.sum("total")}
-    )
+    stats = {"n": (F.lit(1).cast("bigint"), F.sum), "total": (F.col(target).cast("double"), F.sum)}
+    stored = maintain(stream.where(F.isnotnull(target)), keys, stats, workspace, "encoder")
+    pools = with_group_stats(stored, [], {"_n": F.sum("n"), "_total": F.sum("total")})
     own = Pool(F.col("n"), F.col("total"))
-    overall = Pool(F.col("_n"), F.col("_total"))
-    return stored.select(
-        *keys, "n", own.mean.alias("mean_target"), Smoothed(strength).encode(own, overall).alias("encoding")
-    )
+    encoding = Smoothed(strength).encode(own, Pool(F.col("_n"), F.col("_total")))
+    return pools.select(*keys, "n", own.mean.alias("mean_target"), encoding.alias("encoding"))

@@ -20,12 +20,6 @@ def arriving_files(spark: SparkSession, folder: str, schema: str, files_per_batc
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def catch_up(stream: DataFrame, workspace: Workspace, handle: Callable[[DataFrame, int], None]) -> None:
-    """Hand over every batch that has arrived since the last call with this workspace, then stop."""
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", (workspace.root / "progress").path)
-    writer.foreachBatch(handle).trigger(availableNow=True).start().awaitTermination()
-
-
 class UpsertTable:
     """A batch writes only the rows that it changes, and a reader takes each key's newest row.
 
@@ -72,3 +66,15 @@ class UpsertTable:
     def _newest(self, history: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_batch")))
         return history.withColumn("_age", age).where("_age = 1").drop("_age")
+
+
+def catch_up(stream: DataFrame, table: UpsertTable, changes: Callable[[DataFrame], DataFrame]) -> None:
+    """Upsert the ``changes`` of every batch that has arrived since the last call for this table, then stop."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if not table.has_batch(batch_id):
+            table.upsert(changes(batch), batch_id)
+
+    progress = table.workspace.root / table.name / "progress"
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", progress.path)
+    writer.trigger(availableNow=True).start().awaitTermination()

@@ -39,14 +39,13 @@ def maintain_day_windows(
     )
     table = UpsertTable(workspace, "windows", keys, readings.schema)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if table.has_batch(batch_id):
-            return
+    def merge_batch(batch: DataFrame) -> DataFrame:
         days = pin(batch.dropDuplicates([*keys, "seen"]))
         stored = table.read(days.select(*keys).distinct())
         checked = lookup(days, stored.select(*keys, F.col("seen").alias("_counted")), keys)
         new = checked.where("coalesce(_counted, 0) & seen = 0").drop("_counted")
-        table.upsert(new.unionByName(stored).groupBy(*keys).agg(*[F.sum(name).alias(name) for name in parts]), batch_id)
+        # The new days' bits are not set yet, so summing them sets them.
+        return new.unionByName(stored).groupBy(*keys).agg(*[F.sum(name).alias(name) for name in parts])
 
-    catch_up(readings, workspace / "windows", merge)
+    catch_up(readings, table, merge_batch)
     return table.read().withColumn("days", F.bit_count("seen").cast("bigint")).drop("seen")
