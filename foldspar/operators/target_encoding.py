@@ -57,6 +57,7 @@ class Smoothed(Rule):
     """The key's mean, as if it had ``strength`` further rows at the overall mean."""
 
     strength: float
+    min_count: int = 1
     sums: ClassVar[tuple[str, ...]] = ("n", "total")
 
     def encode(self, key: Pool, overall: Pool) -> Column:

@@ -93,8 +93,8 @@ def repair_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
     odds = NullPatternOdds([*STUDY_QUESTIONS, *WORK_QUESTIONS], "occupation", "Student", "Worker")
     profession = """CASE WHEN log_odds >= 0 THEN 'Student'
         WHEN log_odds < 0 THEN coalesce(nullif(profession, 'Student'), 'Unknown') END AS profession_fixed"""
-    judged = odds.fit(train_rows(answers)).transform(answers)
-    return judged.selectExpr("id", "log_odds", "log_odds >= 0 AS is_student", profession)
+    decided = odds.fit(train_rows(answers)).transform(answers)
+    return decided.selectExpr("id", "log_odds", "log_odds >= 0 AS is_student", profession)
 
 
 @job

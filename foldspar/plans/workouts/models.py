@@ -98,8 +98,8 @@ def noisy_row_detection(
         latest_side_by_side(spark, data_dir, TABLE, ["boost"]), "id"
     )
     errors = predicted.withColumns({"error": F.col("boost") - F.col(LOG_TARGET), "fold": modulo_fold("id", 10)})
-    judged = flag_unexplained_errors(errors, "error", PLAIN_INPUTS, folds=10, tail=tail)
-    verdicts = workspace.write("verdicts", judged.select("id", "error", "side", "fold", "predicted_side", "noisy"))
+    flagged = flag_unexplained_errors(errors, "error", PLAIN_INPUTS, folds=10, tail=tail)
+    verdicts = workspace.write("verdicts", flagged.select("id", "error", "side", "fold", "predicted_side", "noisy"))
     workspace.write(
         "training_set", train_rows(read_workouts(spark, data_dir)).join(verdicts.where("noisy"), "id", "left_anti")
     )
