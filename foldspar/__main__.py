@@ -61,7 +61,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("foldspar").setLevel(logging.INFO)
-    rows = job(build_session(request.master, dict(request.conf)), request.data_dir, **options)
+    spark = build_session(request.master, {"spark.log.level": "WARN", **dict(request.conf)})
+    rows = job(spark, request.data_dir, **options)
     if request.result:
         rows.write.parquet(request.result)
     else:
