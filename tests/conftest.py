@@ -21,6 +21,7 @@ def spark() -> SparkSession:
     options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     session = build_session("local[*]", options)
