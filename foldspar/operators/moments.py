@@ -150,6 +150,7 @@ def group_least_squares(
     system = system.withColumns(
         {f"_a{j}_{i}" if i < j else f"_variance{i}": F.col(f"_a{i}_{j}") for i, j in pairs}
     )
+    # Gauss-Jordan elimination on the covariances _a<row>_<column>, whose last column is the target's.
     for k in range(last):
         eliminated = {"_solvable": f"_solvable AND _a{k}_{k} >= {tolerance!r}D * _variance{k}"}
         for j in range(k + 1, last + 1):

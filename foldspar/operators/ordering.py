@@ -27,10 +27,18 @@ _COUNTER_BITS = 33
 
 _SLAB = "_slab"
 
+# A constant that stands in for the group where there is none. It only groups rows that each sum up a slab.
+_ALL = "_all"
+
 
 @dataclass(frozen=True)
 class Scan:
-    """A value accumulated along an order, described so that it can be resumed from slab to slab."""
+    """A value accumulated along an order, described so that it can be resumed from slab to slab.
+
+    ``accumulate`` is the window aggregate over the rows ``before``, ``after`` or ``all`` around a row, as ``reach``
+    says. ``summarise`` reduces a slab to one value, given its order, and ``resume`` combines a row's result
+    within its slab with the result over the other slabs.
+    """
 
     value: ColumnOrName
     accumulate: Callable[[ColumnOrName], Column]
@@ -110,16 +118,16 @@ class Ordering:
             return rows.withColumn(name, F.row_number().over(self._window()).cast("bigint"))
         keys = [*self.by, *self.order]
         in_order = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-        placed = pin(in_order.withColumns({name: F.monotonically_increasing_id(), "_all": F.lit(0)}))
+        placed = pin(in_order.withColumns({name: F.monotonically_increasing_id(), _ALL: F.lit(0)}))
         placed = placed.withColumn(_SLAB, F.shiftright(name, _COUNTER_BITS))
         if len(placed.inputFiles()) == 1:
-            return replace(self, by=[_SLAB, *self.by], split=False).number(placed, name).drop(_SLAB, "_all")
-        by = self.by or ["_all"]
+            return replace(self, by=[_SLAB, *self.by], split=False).number(placed, name).drop(_SLAB, _ALL)
+        by = self.by or [_ALL]
         pieces = placed.groupBy(*by, _SLAB).agg(F.min(name).alias("_first"), F.count("*").alias("_n"))
         earlier = F.sum("_n").over(_frames(by, [_SLAB], Window.currentRow)["before"]) - F.col("_n")
         shifts = pieces.select(*self.by, _SLAB, (earlier + 1 - F.col("_first")).alias("_shift"))
         shifted = lookup(placed, shifts, [*self.by, _SLAB])
-        return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop(_SLAB, "_shift", "_all")
+        return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop(_SLAB, "_shift", _ALL)
 
     def scan(self, rows: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
         """Add or replace columns by running sums, group sums and nearest known values."""
@@ -128,13 +136,13 @@ class Ordering:
 
         # Range boundaries come from a sample, so the slabs are written down before they are read twice.
         ranged = rows.repartitionByRange(*self.by, *self.order)
-        placed = pin(ranged.withColumns({_SLAB: F.spark_partition_id(), "_all": F.lit(0)}))
+        placed = pin(ranged.withColumns({_SLAB: F.spark_partition_id(), _ALL: F.lit(0)}))
         results = self._windowed([_SLAB, *self.by], scans)
         slabs = len(placed.inputFiles())
         if slabs > 1:
             placed = lookup(placed.repartitionById(slabs, _SLAB), self._carries(placed, scans), [*self.by, _SLAB])
             results = {name: scans[name].resume(own, F.col("_carry")[name]) for name, own in results.items()}
-        return placed.withColumns(results).drop(_SLAB, "_carry", "_all")
+        return placed.withColumns(results).drop(_SLAB, "_carry", _ALL)
 
     def slide(
         self, rows: DataFrame, compute: Callable[[DataFrame, WindowSpec], DataFrame], before: int, after: int = 0
@@ -161,7 +169,7 @@ class Ordering:
 
     def _carries(self, placed: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
         """What the other slabs add, for groups that cross a slab boundary: at most two rows per slab."""
-        by, order = self.by or ["_all"], F.struct(*self.order)
+        by, order = self.by or [_ALL], F.struct(*self.order)
         summary = F.struct(*[s.summarise(s.value, order).alias(name) for name, s in scans.items()])
         pieces = placed.groupBy(*by, _SLAB).agg(summary.alias("_piece"))
         frames = _frames(by, [_SLAB], -1)

@@ -39,14 +39,14 @@ def reconstruct_gaps(
     """
     dimensions = [*gappy, *complete]
     gaps = rows.where(F.isnull(value))
-    flagged = lookup_all(
-        rows, [(gaps.groupBy(date, d).agg(F.count("*").alias(f"_gaps_{d}")), [date, d]) for d in gappy]
-    )
+    gap_counts = [(gaps.groupBy(date, d).agg(F.count("*").alias(f"_gaps_{d}")), [date, d]) for d in gappy]
+    flagged = lookup_all(rows, gap_counts)
 
     def measured(dimension: str) -> Column:
         clean = all_of(F.isnull(f"_gaps_{other}") for other in gappy if other != dimension)
         return F.sum(F.when(clean, F.col(value))).alias(f"_part_{dimension}")
 
+    # One pass sums each day as a whole and by each dimension; the level names that dimension.
     level = F.concat_ws("", *[F.when(F.grouping(d) == 0, d) for d in dimensions]).alias("_level")
     sets = flagged.groupingSets([[date], *[[date, d] for d in dimensions]], date, *dimensions)
     sums = pin(sets.agg(level, *map(measured, dimensions)))

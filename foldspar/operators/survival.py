@@ -26,9 +26,8 @@ def survival_curve(rows: DataFrame, time: str, event: str, by: Sequence[str] = (
     times = distribution(rows.where(F.isnotnull(event)), time, by, {"events": F.count_if(F.col(event) == 1)})
     at_risk = F.expr("n_total - n_upto + n")
     rates = times.select(*by, time, at_risk.alias("at_risk"), (F.col("events") / at_risk).alias("_rate"))
-    summed = Ordering([time], by).scan(
-        rates, {"hazard": running_sum("_rate"), "_log": running_sum(F.expr("log1p(-_rate)"))}
-    )
+    scans = {"hazard": running_sum("_rate"), "_log": running_sum(F.expr("log1p(-_rate)"))}
+    summed = Ordering([time], by).scan(rates, scans)
     # A rate of 1 has no logarithm. It leaves nobody at risk, so it can only be the last.
     return summed.select(*by, time, "at_risk", F.expr("if(_rate = 1, 0, exp(_log)) AS survival"), "hazard")
 
@@ -107,6 +106,7 @@ def margin_ranking_loss(
     An event without later rows costs nothing.
     """
     answers = _against_later_rows(rows, time, event, risk, by, {"safe": (F.col("risk") - margin, True)})
+    # The loss is linear in the later risk, so it is its sum over all later rows minus that over the safe ones.
     sign = "if(`limit` = 'all', 1, -1)"
     per_cell = answers.groupBy(*by, "x", "risk", "events").agg(
         F.expr("max(n) AS _later"), F.expr(f"sum({sign} * (risk_sum + n * ({margin!r}D - risk))) AS _loss")

@@ -73,7 +73,7 @@ def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def car_listing_parse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse the adverts of every source, whose number formats differ, and store them in one typed layout."""
     listings = read_listings(spark, data_dir)
-    stored = Workspace(spark, out_dir).write("parsed", parse_listings(listings), partition_by=["src"])
+    stored = Workspace(spark, out_dir).write("parsed", parse_listings(spread(listings)), partition_by=["src"])
     return stored.drop(*[name for name in listings.columns if name != "id"])
 
 
@@ -136,9 +136,8 @@ def car_price_model(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Cross-validate ``PRICE_MODEL`` on the parsed adverts, report what drives it, and price the test adverts."""
     workspace = Workspace(spark, out_dir)
     price = F.when(F.col("src") == "train", parse_digits("price", ["$", ","]))
-    cars = pin(
-        parse_listings(spread(read_listings(spark, data_dir))).withColumn("price_value", price).drop("engine_text")
-    )
+    parsed = parse_listings(spread(read_listings(spark, data_dir)))
+    cars = pin(parsed.withColumn("price_value", price).drop("engine_text"))
     labelled = train_rows(cars, "price_value").withColumn("fold", modulo_fold("id", PRICE_FOLDS))
     score = per_fold(rmse=rmse("price_value", "prediction"), rmsle=rmsle("price_value", "prediction"))
     experiment = Experiment(PRICE_MODEL, range(PRICE_FOLDS), ["id", "price_value", "prediction"], score)

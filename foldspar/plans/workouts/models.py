@@ -16,6 +16,7 @@ from foldspar.models.learners import LeastSquares
 from foldspar.models.mllib import MllibLearner
 from foldspar.models.stumps import BoostedStumps
 from foldspar.models.validation import SPLIT, Model
+from foldspar.operators.imputers import ConditionalImpute
 from foldspar.operators.materialize import pin, spread
 from foldspar.operators.ranks import exact_quantiles
 from foldspar.operators.splits import holdout_flags, modulo_fold, with_stratified_folds
@@ -32,15 +33,16 @@ PLAIN_INPUTS = Inputs(INPUTS, ["sex"])
 # Calories are a product of their causes. A pulse of 0 has no logarithm, and so counts as missing.
 _LOGS = polynomial.logs(INPUTS)
 
-# Where duration or pulse is missing, the inputs that rise with them get slopes of their own.
+# Duration and pulse matter too much to be filled by their means, so they are told by what rises with them.
 CALORIE_MODEL = Model(
     LeastSquares(
-        inputs=Inputs(list(_LOGS), ["sex", "gaps"], interactions={"sex": list(_LOGS), "gaps": list(_LOGS)}),
+        inputs=Inputs(list(_LOGS), ["sex"]),
         label=LOG_TARGET,
         output="log_prediction",
         ridge=1.0,
     ),
-    derive={**_LOGS, "gaps": "concat(nvl2(ln(duration), '', 'duration'), nvl2(ln(heart_rate), '', 'pulse'))"},
+    derive={**_LOGS, "warmth": "rint(body_temp * 5)", "minutes": "rint(duration)"},
+    stages=[ConditionalImpute({"duration_log": ["warmth"], "heart_rate_log": ["minutes"]}, "mean")],
 )
 
 # On the log scale the inputs act nearly additively, which is what trees with one split can learn.
@@ -58,9 +60,8 @@ def calorie_model(spark: SparkSession, data_dir: str, out_dir: str | None = None
     test = from_source(read_workouts(spark, data_dir), "test").withColumn("stratum", stratum)
 
     score = per_fold(rmse=rmse(LOG_TARGET, "log_prediction"))
-    experiment = Experiment(
-        CALORIE_MODEL, range(5), ["id", "stratum", LOG_TARGET, "log_prediction"], score, bagged=True
-    )
+    columns = ["id", "stratum", LOG_TARGET, "log_prediction"]
+    experiment = Experiment(CALORIE_MODEL, range(5), columns, score, bagged=True)
     outcome = experiment.run(workspace, labelled, test)
     bagged = outcome.test_predictions.groupBy("id", "stratum").agg(F.avg("log_prediction").alias("log_prediction"))
     calories = to_calories("log_prediction").alias("calories")
@@ -94,15 +95,13 @@ def noisy_row_detection(
 ) -> DataFrame:
     """Flag sessions whose large error has a direction that their inputs do not explain, and store the rest."""
     workspace = Workspace(spark, out_dir)
-    predicted = train_rows(measured_workouts(spark, data_dir)).join(
-        latest_side_by_side(spark, data_dir, TABLE, ["boost"]), "id"
-    )
+    stored = latest_side_by_side(spark, data_dir, TABLE, ["boost"])
+    predicted = train_rows(measured_workouts(spark, data_dir)).join(stored, "id")
     errors = predicted.withColumns({"error": F.col("boost") - F.col(LOG_TARGET), "fold": modulo_fold("id", 10)})
     flagged = flag_unexplained_errors(errors, "error", PLAIN_INPUTS, folds=10, tail=tail)
     verdicts = workspace.write("verdicts", flagged.select("id", "error", "side", "fold", "predicted_side", "noisy"))
-    workspace.write(
-        "training_set", train_rows(read_workouts(spark, data_dir)).join(verdicts.where("noisy"), "id", "left_anti")
-    )
+    kept = train_rows(read_workouts(spark, data_dir)).join(verdicts.where("noisy"), "id", "left_anti")
+    workspace.write("training_set", kept)
     return verdicts
 
 
@@ -123,9 +122,8 @@ def training_recipe_comparison(spark: SparkSession, data_dir: str, *, repeats: i
 
     def score(recipe: str) -> DataFrame:
         predictor, prepared = CALORIE_MODEL.fit_splits(sessions, range(repeats), recipes[recipe])
-        repeat = predictor.predict_out_of_fold(prepared).groupBy(
-            F.lit(recipe).alias("recipe"), F.col(SPLIT).alias("repeat")
-        )
+        predictions = predictor.predict_out_of_fold(prepared)
+        repeat = predictions.groupBy(F.lit(recipe).alias("recipe"), F.col(SPLIT).alias("repeat"))
         return repeat.agg(F.count("*").alias("n"), rmse(LOG_TARGET, "log_prediction").alias("rmse"))
 
     return reduce(DataFrame.union, map_concurrently(spark, score, recipes))
@@ -152,7 +150,6 @@ def calorie_model_families(spark: SparkSession, data_dir: str, out_dir: str | No
             run = [F.lit(name).alias("model_name"), F.lit(1).alias("run_no")]
             return pin(predictor.predict_out_of_fold(prepared).select(*run, "id", "fold", LOG_TARGET, "prediction"))
 
-        store.offer(
-            reduce(DataFrame.union, map_concurrently(spark, out_of_fold, untried)), rmse(LOG_TARGET, "prediction")
-        )
+        runs = reduce(DataFrame.union, map_concurrently(spark, out_of_fold, untried))
+        store.offer(runs, rmse(LOG_TARGET, "prediction"))
     return store.summary()
