@@ -93,8 +93,8 @@ def term_arrays(families: Mapping[str, Terms]) -> list[Column]:
     """One array column per family, to be selected together.
 
     Whole-stage code generation would put hundreds of terms into one method, which the JVM then refuses
-    to compile. A lambda anywhere in a projection makes Spark generate many short methods instead, and
-    is some twenty times faster here; it is put on the smallest family.
+    to compile. A lambda anywhere in a projection makes Spark generate many short methods instead, which
+    run faster; it is put on the smallest family.
     """
     arrays = {name: f"array({', '.join(terms.values())})" for name, terms in families.items()}
     smallest = min(families, key=lambda name: len(families[name]))

@@ -1,3 +1,5 @@
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,6 +67,12 @@ def test_pinned_rows_lie_in_the_shared_folder(spark):
     assert shared_folder(spark).path.removeprefix("file:") in pinned.inputFiles()[0]
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_an_overlong_list_fails_instead_of_being_cut(spark):
     with pytest.raises(ValueError, match="at most 5 classes"):
         collect_bounded(spark.range(6), "classes", 5)
