@@ -12,17 +12,25 @@ from foldspar.session import map_concurrently, shuffle_partitions
 
 # A sample finds the keys worth salting. It decides only where rows are joined, never which rows.
 _SAMPLE_FRACTION = 0.01
+_LEAST_SAMPLED_ROWS = 8
 _MAX_SALTED_KEYS = 1000
 
 KeyedTable = tuple[DataFrame, Sequence[str]]
 
 
+def unused_name(rows: DataFrame, wanted: str) -> str:
+    """A name for a working column that no column of ``rows`` has or starts with."""
+    while any(name.lower().startswith(wanted) for name in rows.columns):
+        wanted = f"_{wanted}"
+    return wanted
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to ``table`` on equal keys, where null equals null.
 
-    The table is broadcast if its size allows. Otherwise both sides are shuffled, with the rows of the
-    most frequent keys spread over all tasks. Without keys the table must have at most one row, which
-    every row gets. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    The table is broadcast if its measured size allows. Otherwise both sides are shuffled, with the rows
+    of hot keys spread over all tasks. Without keys the table must have at most one row, which every
+    row gets. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
     return lookup_all(rows, [(table, keys)], how)
 
@@ -30,22 +38,40 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 def lookup_all(rows: DataFrame, tables: Iterable[KeyedTable], how: str = "left") -> DataFrame:
     """:func:`lookup` in several tables, whose keys must all be columns of ``rows``."""
 
-    def prepare(entry: KeyedTable) -> tuple[DataFrame, Sequence[str], list[int] | None]:
+    def measure(entry: KeyedTable) -> tuple[KeyedTable, bool]:
         table, keys = entry
-        if not keys or fits_broadcast(table):
-            return table, keys, None
-        if not is_stored(table):
-            table = pin(table)
-        return table, keys, None if fits_broadcast(table) else _hot_hashes(rows, keys)
+        if not keys:
+            return entry, True
+        table = table if is_stored(table) else pin(table)
+        return (table, keys), fits_broadcast(table)
+
+    measured = map_concurrently(rows.sparkSession, measure, tables)
+    small = [entry for entry, fits in measured if fits]
+    large = [entry for entry, fits in measured if not fits]
 
     # Shuffled joins go first, so that the columns of the broadcast ones are not shuffled along.
     joined = rows
-    prepared = map_concurrently(rows.sparkSession, prepare, tables)
-    for table, keys, hot in sorted(prepared, key=lambda entry: entry[2] is None):
-        joined = _join(joined, table, keys, hot, how) if keys else _attach_single_row(joined, table)
+    for (table, keys), hot in zip(large, hot_key_hashes(rows, [keys for _, keys in large]), strict=True):
+        joined = _join(joined, table, keys, hot, how)
+    for table, keys in small:
+        joined = _join(joined, table, keys, None, how) if keys else _attach_single_row(joined, table)
     return joined
 
 
+def hot_key_hashes(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[list[int]]:
+    """For each key set, the hashes of the keys with over half a task's share of the rows. One sample serves all."""
+    if not key_sets:
+        return []
+    half_shares = 2 * shuffle_partitions(rows.sparkSession)
+    # The constant at the end is a key that all rows have, so its count is the size of the sample.
+    hashes = F.array(*[F.xxhash64(*map(quoted, keys)) for keys in key_sets], F.lit(0))
+    sample = rows.sample(_SAMPLE_FRACTION, seed=0).select(F.posexplode(hashes).alias("key_set", "hash"))
+    counts = sample.groupBy("key_set", "hash").agg(F.count("*").alias("n")).where(F.col("n") >= _LEAST_SAMPLED_ROWS)
+    top = counts.orderBy(F.desc("n")).take(len(key_sets) * min(half_shares, _MAX_SALTED_KEYS) + 1)
+    hot = [row for row in top if row.n * half_shares > top[0].n]
+    return [[row.hash for row in hot if row.key_set == position] for position in range(len(key_sets))]
+
+
 def with_group_stats(rows: DataFrame, by: Sequence[str], stats: Mapping[str, Column]) -> DataFrame:
     """Give each row aggregates of its group.
 
@@ -69,27 +95,20 @@ def _attach_single_row(rows: DataFrame, table: DataFrame) -> DataFrame:
     return rows.withColumn("_only", table.select(F.struct("*")).scalar()).select("*", "_only.*").drop("_only")
 
 
-def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the most frequent keys: enough to include any key with half a task's share of the rows."""
-    wanted = min(2 * shuffle_partitions(rows.sparkSession), _MAX_SALTED_KEYS)
-    sample = rows.sample(_SAMPLE_FRACTION, seed=0).select(F.xxhash64(*map(quoted, keys)).alias("hash"))
-    return [row.hash for row in sample.groupBy("hash").count().orderBy(F.desc("count")).take(wanted)]
-
-
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: list[int] | None, how: str) -> DataFrame:
     """Broadcast the table if ``hot`` is None, else copy its hot rows once for every salt."""
-    twins = {key: f"_key_{position}" for position, key in enumerate(keys)}
+    prefix, salt = unused_name(rows, "_key"), unused_name(rows, "_salt")
+    twins = {key: f"{prefix}_{position}" for position, key in enumerate(keys)}
     table = table.withColumnsRenamed(twins)
-    if hot is None:
-        table = F.broadcast(table)
-    elif hot:
-        salts = shuffle_partitions(rows.sparkSession)
+    if hot:
+        salts, twins[salt] = shuffle_partitions(rows.sparkSession), f"{prefix}_salt"
         table_hash = F.xxhash64(*[F.col(twins[key]).try_cast(rows.schema[key].dataType) for key in keys])
         last_salt = F.when(table_hash.isin(hot), salts - 1).otherwise(0)
-        table = table.withColumn("_key_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+        table = table.withColumn(twins[salt], F.explode(F.sequence(F.lit(0), last_salt)))
         # The partition a row comes from is the same when its task is retried; a random salt would not be.
         is_hot = F.xxhash64(*map(quoted, keys)).isin(hot)
-        rows = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-        twins["_salt"] = "_key_salt"
+        rows = rows.withColumn(salt, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    # Without a hint, Spark would go by the size of the files and might broadcast a large table after all.
+    table = table.hint("broadcast" if hot is None else "merge")
     same_key = F.expr(" AND ".join(f"{quoted(key)} <=> {twin}" for key, twin in twins.items()))
-    return rows.join(table, same_key, how).drop("_salt", *twins.values())
+    return rows.join(table, same_key, how).drop(salt, *twins.values())

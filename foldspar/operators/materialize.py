@@ -1,12 +1,14 @@
 """Intermediate results, and the size checks that decide what may be broadcast or collected."""
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from foldspar.functions.numeric import quoted
 from foldspar.sources.folders import OwnFolder, shared_folder
 
 # Classes, folds, models and the like: lists that describe a problem and do not grow with its rows.
@@ -15,20 +17,29 @@ MAX_LISTED = 10_000
 _SMALL_INPUT_BYTES = 32 << 20
 _LEAST_BYTES_PER_TASK = 48 << 10
 
+_PINNED: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+
 
 def pin(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once, into a Parquet table in the shared folder, and return them as read back.
 
     This cuts the lineage in a way that survives lost executors. Unlike ``checkpoint()`` it also
-    gives later plans column pruning and the table's true size. The table lasts as long as the
-    application.
+    gives later plans column pruning. The table lasts until it is released or the application ends.
     """
     folder = OwnFolder(shared_folder(rows.sparkSession), "pinned")
     pinned = folder.write_table(rows, partition_by)
     folder.remove_on_exit()
+    _PINNED[pinned] = folder
     return pinned
 
 
+def release(*tables: DataFrame | None) -> None:
+    """Remove the files of results of :func:`pin` that nothing will read again. Other tables are left alone."""
+    for table in tables:
+        if table is not None and table in _PINNED:
+            _PINNED.pop(table).remove()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """A reliable checkpoint in the shared folder, for rows of megabytes each, which Parquet buffers badly."""
     context = rows.sparkSession.sparkContext
@@ -42,10 +53,29 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _decoded_width(value: str, kind: DataType) -> str:
+    """SQL for about the bytes that a value takes in a row in memory."""
+    if isinstance(kind, StructType):
+        return " + ".join(["8", *(_decoded_width(f"{value}.{quoted(f.name)}", f.dataType) for f in kind)])
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _decoded_width(f"map_entries({value})", ArrayType(entry))
+    if isinstance(kind, ArrayType):
+        return f"coalesce(aggregate({value}, 16L, (n, item) -> n + {_decoded_width('item', kind.elementType)}), 8)"
+    return f"8 + coalesce(octet_length({value}), 0)" if isinstance(kind, StringType | BinaryType) else "8"
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether a stored table, once decoded, is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    File sizes can only rule a table out: long values that repeat compress to almost nothing. A table
+    with small files is therefore read and measured.
+    """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
+    if estimated_bytes(table) > limit:
+        return False
+    width = " + ".join(["8L", *(_decoded_width(quoted(field.name), field.dataType) for field in table.schema)])
+    return (table.coalesce(1).selectExpr(f"sum({width})").collect()[0][0] or 0) <= limit
 
 
 def is_stored(table: DataFrame) -> bool:

@@ -93,9 +93,9 @@ class OwnFolder(Folder):
     def __init__(self, parent: Folder, prefix: str):
         super().__init__(parent.spark, (parent / f"{prefix}-{uuid.uuid4().hex}").path)
 
-    def remove(self, child: str) -> None:
-        """Remove something that this run wrote into the folder."""
-        self._file_system.delete((self / child)._hadoop_path, True)
+    def remove(self, child: str | None = None) -> None:
+        """Remove the folder, or something that this run wrote into it."""
+        self._file_system.delete((self / child if child else self)._hadoop_path, True)
 
     def remove_on_exit(self) -> None:
         """Have the folder, which must exist by now, removed when the application ends."""

@@ -4,10 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from foldspar.operators import matrices
-from foldspar.operators.joins import align, lookup, merge_columns, with_group_stats
-from foldspar.operators.materialize import collect_bounded, fits_broadcast, is_stored, pin
+from foldspar.operators.joins import align, hot_key_hashes, lookup, merge_columns, with_group_stats
+from foldspar.operators.materialize import collect_bounded, fits_broadcast, is_stored, pin, release
 from foldspar.operators.moments import moments
-from foldspar.sources.folders import shared_folder
+from foldspar.sources.folders import Folder, shared_folder
 from foldspar.sources.tables import union_sources
 from tests.support import AS_IF_LARGE, column_of, settings
 
@@ -43,6 +43,33 @@ def test_a_table_over_the_threshold_is_not_broadcast(spark):
     assert fits_broadcast(table)
 
 
+@pytest.mark.parametrize("value", ["{}", "array({})", "named_struct('a', map(1, {}))"])
+def test_a_table_that_is_only_small_when_compressed_is_not_broadcast(spark, value):
+    table = pin(spark.range(33_000).selectExpr("id AS k", value.format("repeat('long title', 1000)") + " AS v"))
+    assert not fits_broadcast(table)
+    joined = lookup(spark.range(10).selectExpr("id AS k"), table, ["k"])
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_keys_with_a_large_share_are_hot(spark):
+    rows = spark.range(0, 200_000, 1, 8).selectExpr("id % 100 AS even", "if(id % 3 = 0, -1, id) AS skewed")
+    wanted = spark.sql("SELECT xxhash64(-1L)").first()[0]
+    assert hot_key_hashes(rows, [["even"], ["skewed"], ["even", "skewed"]]) == [[], [wanted], []]
+
+
+def test_lookup_keeps_columns_named_like_its_own(spark, as_if_large):
+    rows = spark.range(4000).selectExpr("id % 2 AS k", "'a' AS _salt", "'b' AS _key_0", "'c' AS _KEY_salt")
+    joined = lookup(rows, spark.range(2).selectExpr("id AS k", "id + 5 AS v"), ["k"])
+    assert sorted(map(tuple, joined.distinct().collect())) == [(0, "a", "b", "c", 5), (1, "a", "b", "c", 6)]
+
+
+def test_release_removes_pinned_tables_and_no_others(spark, workspace):
+    pinned, stored = pin(spark.range(3)), workspace.write("kept", spark.range(3))
+    files = [Folder(spark, table.inputFiles()[0]) for table in (pinned, stored)]
+    release(pinned, stored, None)
+    assert [file.exists() for file in files] == [False, True]
+
+
 def test_group_stats_with_and_without_keys(make):
     rows = make("k string, v int", ["a", None, "a", None], [1, 2, 3, 10])
     assert column_of(with_group_stats(rows, ["k"], {"total": F.sum("v")}), "total") == [4, 12, 4, 12]
