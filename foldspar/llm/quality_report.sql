@@ -1,0 +1,28 @@
+-- The counts of each document, and whether it is too short or mostly repeated.
+WITH texts AS (
+    SELECT doc_id, coalesce(text, '') AS text FROM documents
+), parts AS (
+    SELECT doc_id, text,
+           regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words,
+           list_filter(string_split(text, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+    FROM texts
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM parts
+), triples AS (
+    SELECT doc_id, place, word || ' ' || lead(word, 1) OVER along || ' ' || lead(word, 2) OVER along AS triple
+    FROM placed
+    WINDOW along AS (PARTITION BY doc_id ORDER BY place)
+), covered AS (
+    SELECT doc_id, unnest([place, place + 1, place + 2]) AS place
+    FROM (SELECT * FROM triples WHERE triple IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, triple) > 1)
+), repeated AS (
+    SELECT doc_id, count(DISTINCT place) AS n FROM covered GROUP BY doc_id
+)
+SELECT doc_id,
+       len(words) AS n_words,
+       length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+       len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols,
+       len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+       coalesce(n, 0) AS n_repeat_words,
+       n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+FROM parts LEFT JOIN repeated USING (doc_id)
