@@ -5,18 +5,18 @@ labelled samples. A token is a secret if the first explains it better than the s
 log-likelihood ratios has a fixed size and becomes a literal, so a scan is one projection of built-in functions.
 """
 
-import math
 import string
-from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldspar.llm.text import ascii_lower, ascii_upper, column, let, matches, whole_text
 
-ALPHABET = string.ascii_letters + string.digits + "+/_=-"
+_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_=-")
+ALPHABET = "".join(_CLASSES)
 _SYMBOL = "[A-Za-z0-9+/_=-]"
 
 # Words common in program text, so that code is not mistaken for secrets when the corpus is prose.
@@ -59,25 +59,27 @@ class RandomnessModel:
     log_ratios: tuple[float, ...]
 
     @classmethod
-    def fit(cls, samples: DataFrame, smoothing: float = 20.0) -> "RandomnessModel":
-        """Count the transitions of (sample, is_random) rows. Nulls and other characters are ignored.
+    def fit(cls, samples: DataFrame, backoff: float = 0.1) -> "RandomnessModel":
+        """Count the transitions of (sample, is_random) rows, plus one of each. Nulls and other characters are ignored.
 
-        Each character gets ``smoothing`` imagined transitions, spread evenly. Without samples all scores are 0.
+        A share of ``backoff`` of each probability follows only from whether the characters are small letters,
+        capitals, digits or signs, so that an unknown word does not look random. Without samples all scores are 0.
         """
         pair = F.explode(F.regexp_extract_all("sample", F.lit(f"(?=({_SYMBOL}{{2}}))"), 1)).alias("pair")
-        counted = samples.select("is_random", pair).groupBy("is_random", "pair").count()
-        # At most one row for each label and pair of the alphabet.
-        counts = Counter({(label, pair): n for label, pair, n in counted.collect()})
+        counted = samples.select("is_random", pair).dropna().groupBy("is_random", "pair").count()
+        counts = np.ones((2, len(ALPHABET), len(ALPHABET)))
+        for is_random, (first, second), n in counted.collect():
+            counts[int(is_random), ALPHABET.index(first), ALPHABET.index(second)] += n
 
-        def log_chain(label: bool) -> list[float]:
-            rows = [[counts[label, a + b] + smoothing / len(ALPHABET) for b in ALPHABET] for a in ALPHABET]
-            return [math.log(n / total) for row, total in zip(rows, map(sum, rows)) for n in row]
-
-        return cls(tuple(round(random - usual, 3) for random, usual in zip(log_chain(True), log_chain(False))))
+        classes = np.repeat(range(len(_CLASSES)), list(map(len, _CLASSES)))
+        alike = (classes[:, None] == classes) / np.bincount(classes)[classes]
+        exact, coarse = (own / own.sum(axis=2, keepdims=True) for own in (counts, alike @ counts @ alike))
+        ordinary, random = np.log((1 - backoff) * exact + backoff * coarse)
+        return cls(tuple((random - ordinary).round(4).ravel().tolist()))
 
     def score(self, token: Column) -> Column:
         """The log-likelihood ratio per transition of a token of the alphabet. It is positive for random ones."""
-        table = F.split(F.lit(" ".join(map(str, self.log_ratios))), " ").cast("array<double>")
+        table = F.lit(np.array(self.log_ratios))
 
         def mean_ratio(codes: Column) -> Column:
             ratios = F.transform(codes, lambda code, at: table[F.get(codes, at - 1) * len(ALPHABET) + code])
@@ -121,6 +123,7 @@ def _identifier() -> Column:
         F.concat(*capitalised),
         F.concat(*capitalised, number % 100),
         F.concat_ws("_", *words),
+        F.concat_ws("_", F.concat(words[0], number % 100), *words[1:]),
         ascii_upper(F.concat_ws("_", *words)),
         F.concat_ws("-", *words, date),
         F.concat_ws("/", words[0], capitalised[1], words[2], F.abs(F.hash("id", "seed") % 10**9)),

@@ -48,7 +48,7 @@ def test_known_patterns_equal_a_plain_search_on_odd_random_and_very_long_texts(s
 
 def test_the_score_is_the_mean_log_ratio_of_the_two_chains(spark):
     samples = [("ab ab", True), ("aa", False), (None, True), ("ab", None)]
-    fitted = RandomnessModel.fit(small_table(spark, samples, "sample string, is_random boolean"), len(ALPHABET))
+    fitted = RandomnessModel.fit(small_table(spark, samples, "sample string, is_random boolean"), backoff=0)
     a_to_b = math.log(3 / (len(ALPHABET) + 2)) - math.log(1 / (len(ALPHABET) + 1))
     assert spark.range(1).select(fitted.score(F.lit("abb"))).first()[0] == pytest.approx(a_to_b / 2, abs=1e-3)
 
