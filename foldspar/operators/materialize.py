@@ -1,6 +1,8 @@
 """Intermediate results, and the size checks that decide what may be broadcast or collected."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
@@ -18,6 +20,7 @@ _SMALL_INPUT_BYTES = 32 << 20
 _LEAST_BYTES_PER_TASK = 48 << 10
 
 _PINNED: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+_TEMPORARY: ContextVar[list[DataFrame]] = ContextVar("temporary_pins")
 
 
 def pin(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -30,6 +33,7 @@ def pin(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     pinned = folder.write_table(rows, partition_by)
     folder.remove_on_exit()
     _PINNED[pinned] = folder
+    _TEMPORARY.get([]).append(pinned)
     return pinned
 
 
@@ -40,12 +44,15 @@ def release(*tables: DataFrame | None) -> None:
             _PINNED.pop(table).remove()
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """A reliable checkpoint in the shared folder, for rows of megabytes each, which Parquet buffers badly."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession).path)
-    return rows.checkpoint()
+@contextmanager
+def temporary_pins() -> Iterator[None]:
+    """At the end of the block, release all that this thread has pinned in it, as after one batch of a stream."""
+    token = _TEMPORARY.set([])
+    try:
+        yield
+    finally:
+        release(*_TEMPORARY.get())
+        _TEMPORARY.reset(token)
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -45,8 +45,9 @@ class Rule(Saveable):
     sums: ClassVar[tuple[str, ...]] = ("n", "total", "squares")
     null_is_a_value: ClassVar[bool] = True
 
-    # Keys with fewer rows are encoded like unseen ones, and need not be stored.
-    min_count = 1
+    def matters(self, key: Pool) -> Column:
+        """False if no subset of a key's rows can encode it differently from an unseen key. It then needs no row."""
+        return F.lit(True)
 
     def encode(self, key: Pool, overall: Pool) -> Column:
         raise NotImplementedError
@@ -57,7 +58,6 @@ class Smoothed(Rule):
     """The key's mean, as if it had ``strength`` further rows at the overall mean."""
 
     strength: float
-    min_count: int = 1
     sums: ClassVar[tuple[str, ...]] = ("n", "total")
 
     def encode(self, key: Pool, overall: Pool) -> Column:
@@ -82,6 +82,9 @@ class Trusted(Rule):
     max_std: float = 1.0
     null_is_a_value: ClassVar[bool] = False
 
+    def matters(self, key: Pool) -> Column:
+        return key.n >= self.min_count
+
     def encode(self, key: Pool, overall: Pool) -> Column:
         std = round_even(F.sqrt(F.try_divide(key.scatter, key.n - 1)), 6)
         return F.when((key.n >= self.min_count) & (std <= self.max_std), key.mean)
@@ -152,8 +155,8 @@ class TargetEncoder(Stage):
         for name, keys in self.keys.items():
             usable = labelled if self.rule.null_is_a_value else labelled.where(all_known(*keys))
             sums = usable.groupBy(*by, *keys).agg(*per_key.aggregates(self.target, self.fold))
-            frequent = sums.where(per_key.without().n >= self.rule.min_count)
-            state[name] = lookup(frequent, totals, by).select(*by, *keys, encodings.alias(f"_encodings_{name}"))
+            needed = sums.where(self.rule.matters(per_key.without()))
+            state[name] = lookup(needed, totals, by).select(*by, *keys, encodings.alias(f"_encodings_{name}"))
         return state
 
     def apply(self, rows: DataFrame, state: State, by: list[str]) -> DataFrame:

@@ -60,9 +60,9 @@ class Folder:
         finally:
             stream.close()
 
-    def write_table(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write_table(self, rows: DataFrame, partition_by: Sequence[str] = (), **options: object) -> DataFrame:
         """Write Parquet into this folder, which must not exist yet, and return the rows as read back."""
-        rows.write.parquet(self.path, partitionBy=list(partition_by) or None)
+        rows.write.options(**options).parquet(self.path, partitionBy=list(partition_by) or None)
         return self.read_table(rows.schema)
 
     def read_table(self, schema: StructType) -> DataFrame:

@@ -6,6 +6,7 @@ readable, and a rerun can neither double rows nor pick up partial ones. One job
 workspace at a time.
 """
 
+import json
 import logging
 import re
 import uuid
@@ -30,9 +31,9 @@ class Version:
     folder: Folder
     facts: dict = field(default_factory=dict)
 
-    def write_table(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write_table(self, rows: DataFrame, partition_by: Sequence[str] = (), **options: object) -> DataFrame:
         self.facts["schema"] = rows.schema.jsonValue()
-        return self.folder.write_table(rows, partition_by)
+        return self.folder.write_table(rows, partition_by, **options)
 
     def read_table(self) -> DataFrame:
         return self.folder.read_table(StructType.fromJson(self.facts["schema"]))
@@ -78,21 +79,29 @@ class Workspace:
         version.folder.write_json(_MARKER, version.facts)
         log.info("stored %s", version.folder.path)
 
-    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Store rows as Parquet and return them as read back."""
+    def finished(self, name: str, recipe: object = None) -> Version | None:
+        """The newest finished version, if it was written with this ``recipe``."""
+        version = self.latest(name)
+        return version if version and version.facts.get("recipe") == json.loads(json.dumps(recipe)) else None
+
+    def write(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), recipe: object = None, **options: object
+    ) -> DataFrame:
+        """Store rows as Parquet and return them as read back. ``recipe`` is JSON of the settings that made them."""
         with self.new_version(name) as version:
-            return version.write_table(rows, partition_by)
+            version.facts["recipe"] = recipe
+            return version.write_table(rows, partition_by, **options)
 
     def read(self, name: str) -> DataFrame:
         """The rows last stored under this name."""
         return self.require(name).read_table()
 
     def cached(
-        self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = (), rerun: bool = False
+        self, name: str, build: Callable[[], DataFrame], recipe: object = None, rerun: bool = False, **options: object
     ) -> DataFrame:
-        """The stored rows if they are finished, else those that ``build`` returns, stored first."""
-        finished = None if rerun else self.latest(name)
-        return finished.read_table() if finished else self.write(name, build(), partition_by)
+        """The stored rows if they were finished with this recipe, else those that ``build`` returns, stored first."""
+        finished = None if rerun else self.finished(name, recipe)
+        return finished.read_table() if finished else self.write(name, build(), recipe=recipe, **options)
 
     def write_csv(self, name: str, rows: DataFrame) -> str:
         """Store rows as CSV parts, each with a header, and return their folder."""

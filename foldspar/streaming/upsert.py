@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foldspar.operators.joins import lookup
+from foldspar.operators.materialize import temporary_pins
 from foldspar.sources.workspace import Workspace
 
 # After this many batches their changes are folded into one full copy, which keeps reads cheap.
@@ -73,7 +74,8 @@ def catch_up(stream: DataFrame, table: UpsertTable, changes: Callable[[DataFrame
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if not table.has_batch(batch_id):
-            table.upsert(changes(batch), batch_id)
+            with temporary_pins():
+                table.upsert(changes(batch), batch_id)
 
     progress = table.workspace.root / table.name / "progress"
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", progress.path)

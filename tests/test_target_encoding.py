@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from foldspar.operators import blocks
 from foldspar.operators.encoding_search import EncodingSearch, key_sets, widen
 from foldspar.operators.target_encoding import Smoothed, TargetEncoder, Trusted, VarianceRatio
 from tests.support import assert_same_values, column_of, to_frame
@@ -76,9 +75,7 @@ def test_later_rows_use_all_labels_and_unseen_keys_the_overall_mean(rows, data,
     )
 
 
-def test_search_over_many_blocks_and_buckets(rows, data, monkeypatch, as_if_large):
-    monkeypatch.setattr(blocks, "BLOCK_ROWS", 17)
-    monkeypatch.setattr(blocks, "CELLS_PER_BUCKET", 100)
+def test_a_search_equals_refitting_every_key_set_for_every_row(rows, data, as_if_large):
     candidates = key_sets(["a", "b", "c"], [1, 2, 3])
     search = EncodingSearch(rows, "id", ["a", "b", "c"], "y", F.col("fold"), 3)
     scores, predictions = search.tune_smoothing(candidates, [4.0])
@@ -88,9 +85,11 @@ def test_search_over_many_blocks_and_buckets(rows, data, monkeypatch, as_if_larg
     assert to_frame(scores, "key_set").rmse.to_dict() == approx(errors)
 
 
-def test_fingerprints_that_agree_in_one_part_are_still_told_apart():
-    numbers, example = blocks._number(np.array([5, 5, 9, 5]), np.array([1, -2, 1, 1], np.int32))
-    assert numbers.tolist() == [0, 1, 2, 0] and numbers[example].tolist() == [0, 1, 2]
+def test_a_search_tells_apart_keys_whose_values_only_join_to_the_same_text(make):
+    first, second = ["x y", "x", None, "x y"], ["z", "y z", "x y", None]
+    rows = make("a string, b string, y double", first * 2, second * 2, [1, 2, 3, 4] * 2)
+    search = EncodingSearch(rows, "id", ["a", "b"], "y", F.expr("int(id DIV 4)"), 2)
+    assert_same_values(search.tune_smoothing({"both": ["a", "b"]}, [1.0])[1], both=[1.75, 2.25, 2.75, 3.25] * 2)
 
 
 def test_widening_adds_one_column_in_table_order():
