@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foldspar.models.learners import Callback
 from foldspar.models.validation import FINAL, FOLD, SPLIT, Hook, Model, Predictor
 from foldspar.session import run_concurrently
 from foldspar.sources.saved import describe, load, save
@@ -45,7 +46,8 @@ class Experiment:
     ``columns`` are stored with the fold for every prediction, and must include what ``score`` reads. Test
     rows are predicted by a model refitted on all rows, with a null fold. If ``bagged`` they are
     predicted by every fold's model instead, for the caller to average. ``train_scores`` also scores each
-    model on its own training rows, to show overfitting.
+    model on its own training rows, to show overfitting. ``progress`` hears of each phase of the run, and
+    ``callback`` of each split and round of training.
     """
 
     model: Model
@@ -56,6 +58,7 @@ class Experiment:
     bagged: bool = False
     train_scores: bool = False
     progress: Callable[[str], None] = log.info
+    callback: Callback | None = None
 
     def run(self, workspace: Workspace, labelled: DataFrame, test: DataFrame, rerun: bool = False) -> Outcome:
         """Store ``predictor``, ``out_of_fold``, ``fold_scores`` and ``test_predictions``.
@@ -70,7 +73,7 @@ class Experiment:
             workspace.write_facts("status", finished=None)
             self.progress(f"fitting {len(self.folds)} folds for {workspace.root.path}")
             splits = list(self.folds) if self.bagged else [*self.folds, FINAL]
-            predictor, prepared = self.model.fit_splits(labelled, splits, self.hooks)
+            predictor, prepared = self.model.fit_splits(labelled, splits, self.hooks, self.callback)
             run_concurrently(
                 workspace.spark,
                 lambda: self._score_folds(workspace, predictor, prepared),

@@ -1,7 +1,7 @@
 """Filling several columns by models that feed on each other's results."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -9,14 +9,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldspar.functions.numeric import quoted
 from foldspar.models.inputs import Design, Inputs
-from foldspar.operators.imputers import Impute
-from foldspar.operators.materialize import pin, small_table
+from foldspar.operators.imputers import Impute, typical_values
+from foldspar.operators.joins import lookup_all
+from foldspar.operators.materialize import pin, release, small_table
 from foldspar.operators.matrices import sum_batches, to_matrix
 from foldspar.operators.moments import Moments
 from foldspar.operators.splits import random_fold
-from foldspar.operators.stages import Parallel, Stage, State, renamed
+from foldspar.operators.stages import Fitted, Parallel, Stage, State, renamed
 from foldspar.operators.target_encoding import Smoothed, TargetEncoder
+from foldspar.session import map_concurrently
 from foldspar.sources.saved import Saveable
 
 _ENCODING_FOLDS = 5
@@ -54,56 +57,85 @@ def _columns(batch: pa.RecordBatch) -> dict[str, pa.Array]:
     return dict(zip(batch.schema.names, batch.columns, strict=True))
 
 
+@dataclass(frozen=True)
+class UsualClass(Stage):
+    """Add the commonest value of a column among the fitted rows with the same key, for each entry of ``keys``."""
+
+    keys: Mapping[str, Sequence[str]]
+    column: str
+
+    def learn(self, rows: DataFrame, by: list[str]) -> State:
+        return {out: typical_values(rows, [self.column], [*by, *keys], "mode", out) for out, keys in self.keys.items()}
+
+    def apply(self, rows: DataFrame, state: State, by: list[str]) -> DataFrame:
+        matched = lookup_all(rows, [(state[name], [*by, *keys]) for name, keys in self.keys.items()])
+        return matched.withColumns({name: F.col(name)[self.column] for name in self.keys})
+
+
 @dataclass(frozen=True)
 class ChainedImpute(Stage):
     """Start from means and modes, then re-estimate each column from the others, ``rounds`` times over.
 
-    The ``given`` categories are further inputs, also through their mean of each ``numeric`` column, which
-    becomes double. A ``categorical`` column is text, estimated as the likeliest of its ``max_classes``
-    most frequent values. Rows for which the SQL condition ``validate`` holds train nothing and give the
-    ``errors`` in the state. Known values never change, and ``<column>_imputed`` marks the estimates. All
-    models are kept, so later rows are filled in the same way without refitting. Each model takes one pass.
+    A ``numeric`` column becomes double. A ``categorical`` column is text, estimated as the likeliest of all its
+    known values. The ``given`` categories may have any number of values, which stay in tables: they are inputs
+    through their mean of each numeric column and their commonest value of each categorical one.
+
+    ``validate`` gives some columns a SQL condition. Rows for which it holds never train that column's models, and
+    give its ``errors`` in the state. Known values never change; ``<column>_estimate`` is the last model's answer for
+    every row, and ``<column>_imputed`` marks where it was used. All models are kept, so later rows are filled in the
+    same way without refitting. Each model takes one pass.
     """
 
     numeric: Sequence[str]
     categorical: Sequence[str]
     given: Sequence[str]
     row_id: str
-    validate: str = "false"
+    validate: Mapping[str, str] = field(default_factory=dict)
     rounds: int = 2
-    max_classes: int = 24
 
     handles_groups = False
 
     def learn(self, rows: DataFrame, by: list[str]) -> State:
-        fold = F.when(~F.expr(self.validate), random_fold([self.row_id], _ENCODING_FOLDS))
-        rows = self._typed(rows).select(*self._types, *self.given, fold.alias("_fold"))
-        start = self._starting_stage().fit(rows.where("_fold IS NOT NULL"))
-        started = pin(start.transform(rows).select("_fold", *self._types, *self._inputs.columns()))
-        training = started.where("_fold IS NOT NULL")
-        design = self._inputs.fit(training.withColumn("_all", F.lit(0)), "_all").get(0)
+        fold = random_fold([self.row_id], _ENCODING_FOLDS)
+        folds = {f"_fold_{name}": F.when(~F.expr(self.validate.get(name, "false")), fold) for name in self._types}
+        rows = self._typed(rows).withColumns(folds).select(*self._types, *self.given, *folds)
+        trains = {name: F.isnotnull(f"_fold_{name}") & F.isnotnull(name) for name in self._types}
+
+        def fit_start(name: str) -> Fitted:
+            return self._starting_stage(name).fit(rows.where(trains[name]))
+
+        parts = map_concurrently(rows.sparkSession, fit_start, self._types)
+        start = Fitted(Parallel([part.stage for part in parts]), {"parts": parts}, [])
+        started = pin(start.transform(rows).select(*folds, *self._types, *self._inputs.columns()))
+        design = self._inputs.fit(started.withColumn("_all", F.lit(0)), "_all").get(0)
         chain = []
         for name in list(self._types) * self.rounds if design else []:
-            chain += self._next_link(training.where(F.isnotnull(name)), name, design, chain)
-        errors = self._errors(started.where("_fold IS NULL"), design, chain)
-        return {"start": start, "design": design, "chain": chain, "errors": errors}
+            chain += self._next_link(started.where(trains[name]), name, design, chain)
+        release(started)
+
+        # Without their folds the rows are filled exactly as apply() fills them.
+        checks = {f"_checks_{name}": F.isnull(f"_fold_{name}") for name in self._types}
+        held_out = rows.withColumns(checks).drop(*folds).where(" OR ".join(map(quoted, checks)))
+        checked = start.transform(held_out).select(*checks, *self._types, *self._inputs.columns())
+        return {"start": start, "design": design, "chain": chain, "errors": self._errors(checked, design, chain)}
 
     def apply(self, rows: DataFrame, state: State, by: list[str]) -> DataFrame:
-        design = state["design"]
-        chain = state["chain"]
-        names = list(self._types)
+        design, chain, names = state["design"], state["chain"], list(self._types)
 
-        @F.arrow_udf(self._typed(rows).select(names).schema)
-        def fill(started: pa.Array) -> pa.Array:
+        @F.arrow_udf(self._typed(rows).select(names).schema.toNullable())
+        def estimate(started: pa.Array) -> pa.Array:
             columns = _columns(pa.RecordBatch.from_struct_array(started))
-            _replay(columns, design, chain)
-            return pa.StructArray.from_arrays([columns[_FILLED + name] for name in names], names)
+            last = {name: pa.nulls(len(started), columns[name].type) for name in names}
+            last |= {link.column: values for link, values in zip(chain, _replay(columns, design, chain), strict=True)}
+            return pa.StructArray.from_arrays(list(last.values()), names)
 
         started = state["start"].transform(self._typed(rows))
-        filled = started.withColumn("_result", fill(F.struct(*names, *self._inputs.columns())))
-        values = {name: F.col("_result")[name] for name in names}
-        flags = {f"{name}_imputed": F.isnull(name) & value.isNotNull() for name, value in values.items()}
-        return filled.withColumns(flags | values).select(*rows.columns, *flags)
+        estimated = started.withColumn("_result", estimate(F.struct(*names, *self._inputs.columns())))
+        estimates = {name: F.col("_result")[name] for name in names}
+        added = {f"{name}_imputed": F.isnull(name) & value.isNotNull() for name, value in estimates.items()}
+        added |= {f"{name}_estimate": value for name, value in estimates.items()}
+        filled = {name: F.coalesce(name, value) for name, value in estimates.items()}
+        return estimated.withColumns(added | filled).select(*rows.columns, *added)
 
     def lineage(self) -> dict[str, list[str]]:
         return {name: [*self._types, *self.given] for name in self._types}
@@ -115,10 +147,9 @@ class ChainedImpute(Stage):
     @property
     def _inputs(self) -> Inputs:
         means = [encoding for name in self.numeric for encoding in self._encodings(name)]
+        modes = [encoding for name in self.categorical for encoding in self._encodings(name)]
         numeric, categorical = (renamed(names, prefix=_FILLED) for names in (self.numeric, self.categorical))
-        return Inputs(
-            [*numeric, *means], [*categorical, *self.given], max_categories=self.max_classes, standardise=False
-        )
+        return Inputs([*numeric, *means], [*categorical, *modes], standardise=False)
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({name: F.col(name).cast(kind) for name, kind in self._types.items()})
@@ -126,12 +157,11 @@ class ChainedImpute(Stage):
     def _encodings(self, name: str) -> dict[str, list[str]]:
         return {f"_{name}_by_{key}": [key] for key in self.given}
 
-    def _starting_stage(self) -> Stage:
-        kinds = {"mean": self.numeric, "mode": self.categorical}
-        stages: list[Stage] = [Impute(renamed(names, prefix=_FILLED), kind) for kind, names in kinds.items() if names]
-        for name in self.numeric if self.given else []:
-            stages.append(TargetEncoder(self._encodings(name), name, Smoothed(1.0), _ENCODING_FOLDS, "_fold"))
-        return Parallel(stages)
+    def _starting_stage(self, name: str) -> Stage:
+        keys, copy = self._encodings(name), renamed([name], prefix=_FILLED)
+        if name in self.categorical:
+            return Parallel([Impute(copy, "mode"), UsualClass(keys, name)])
+        return Parallel([Impute(copy), TargetEncoder(keys, name, Smoothed(1.0), _ENCODING_FOLDS, f"_fold_{name}")])
 
     @staticmethod
     def _next_link(known: DataFrame, name: str, design: Design, chain: Sequence[Refill]) -> list[Refill]:
@@ -158,7 +188,8 @@ class ChainedImpute(Stage):
             sums = {}
             for at, (link, estimate) in enumerate(zip(chain, _replay(_columns(batch), design, chain), strict=True)):
                 differ = pc.subtract if link.classes is None else pc.not_equal
-                misses = to_matrix(differ(batch[link.column], estimate).drop_null())
+                checked = differ(batch[link.column], estimate).filter(batch[f"_checks_{link.column}"])
+                misses = to_matrix(checked.drop_null())
                 sums[at] = np.array([len(misses), (misses**2).sum()])
             return sums
 

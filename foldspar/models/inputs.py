@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldspar.functions.numeric import quoted
@@ -21,23 +21,26 @@ from foldspar.sources.saved import Saveable
 # Models times inputs, and models times indicator columns: both describe the problem, not its rows.
 _MAX_STATISTICS = 1_000_000
 
+MAX_INDICATORS = 2000
+
 
 @dataclass(frozen=True)
 class Inputs(Saveable):
     """A learner's input columns.
 
-    ``numeric`` nulls take the training mean, and the columns are standardised unless that is turned off.
-    ``categorical`` columns get an indicator for each of their ``max_categories`` most frequent training
-    values; the remaining values share the baseline. ``interactions`` gives a categorical column's values
-    their own slopes on some numeric columns. ``vectors`` are array columns, used as they are.
+    ``numeric`` nulls take the training mean unless ``fill`` is off, and the columns are standardised unless that
+    is off. ``categorical`` columns get an indicator for every training value, so they are for short, fixed lists
+    such as weekdays; over ``MAX_INDICATORS`` values raise an error. A column whose values grow with the data goes
+    through a ``TargetEncoder``, which keeps them all in a table. ``interactions`` gives a categorical column's
+    values their own slopes on some numeric columns. ``vectors`` are array columns, used as they are.
     """
 
     numeric: Sequence[str] = ()
     categorical: Sequence[str] = ()
     vectors: Sequence[str] = ()
     interactions: Mapping[str, Sequence[str]] = field(default_factory=dict)
-    max_categories: int = 24
     standardise: bool = True
+    fill: bool = True
 
     def columns(self) -> list[Column]:
         """The columns, cast to what :meth:`Design.matrix` expects."""
@@ -49,7 +52,7 @@ class Inputs(Saveable):
         stats, categories = run_concurrently(
             examples.sparkSession,
             lambda: self._moments(examples, group),
-            lambda: self._frequent_values(examples, group),
+            lambda: self._values(examples, group),
         )
         return {
             key: Design(
@@ -72,15 +75,14 @@ class Inputs(Saveable):
             found[row[group]][row.column_name] = row
         return found
 
-    def _frequent_values(self, examples: DataFrame, group: str) -> dict[tuple[Hashable, str], list]:
+    def _values(self, examples: DataFrame, group: str) -> dict[tuple[Hashable, str], list]:
         found = defaultdict(list)
         if self.categorical:
-            counts = melt(examples, self.categorical, [group]).groupBy(group, "column_name", "value").count()
-            # Spark applies a limit on row_number() before the shuffle too, so no task gets a whole column.
-            place = F.row_number().over(Window.partitionBy(group, "column_name").orderBy(F.desc("count"), "value"))
-            top = counts.withColumn("place", place).where(F.col("place") <= self.max_categories)
-            for row in sorted(collect_bounded(top, "indicator columns", _MAX_STATISTICS), key=lambda row: row.place):
-                found[row[group], row.column_name].append(row.value)
+            distinct = melt(examples, self.categorical, [group]).distinct()
+            for key, name, value in sorted(collect_bounded(distinct, "indicator columns", _MAX_STATISTICS), key=repr):
+                found[key, name].append(value)
+                if len(found[key, name]) > MAX_INDICATORS:
+                    raise ValueError(f"{name} has over {MAX_INDICATORS} values; use a TargetEncoder for it")
         return found
 
 
@@ -96,11 +98,11 @@ class Design(Saveable):
 
     def scaled(self, at: int, values: np.ndarray) -> np.ndarray:
         """Values of the numeric input at this position, as they appear in the matrix."""
-        filled = np.where(np.isfinite(values), values, self.mean[at])
+        filled = np.where(np.isfinite(values), values, self.mean[at] if self.inputs.fill else np.nan)
         return (filled - self.mean[at]) / self.scale[at] if self.inputs.standardise else filled
 
     def matrix(self, batch: pa.RecordBatch | Mapping[str, pa.Array]) -> np.ndarray:
-        """One row of finite numbers per row of the batch."""
+        """One row of numbers per row of the batch. They are finite, or NaN where nulls are not filled."""
         numbers = {
             name: self.scaled(at, batch[name].to_numpy(zero_copy_only=False))
             for at, name in enumerate(self.inputs.numeric)

@@ -6,9 +6,9 @@ row is sent to Python only once. :mod:`foldspar.models.mllib` adds trees and the
 behind the same interface.
 """
 
-from collections.abc import Callable, Hashable, Iterator, Mapping
+from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +21,22 @@ from foldspar.models.softmax import Curvature, class_probabilities, minimise
 from foldspar.operators.materialize import small_table
 from foldspar.operators.matrices import from_matrix, row_groups, sum_batches, to_matrix
 from foldspar.operators.moments import Moments, pooled
-from foldspar.operators.stages import Stage, State
+from foldspar.operators.stages import Fitted, Stage, State
 
 Designs = Mapping[Hashable, Design]
 
 
+class Progress(NamedTuple):
+    """What a callback is told: the ``start`` or ``end`` of a split's training, or that it has finished a ``round``."""
+
+    event: str
+    split: Hashable
+    round_no: int | None = None
+
+
+Callback = Callable[[Progress], None]
+
+
 def group_of(by: list[str]) -> Column:
     """The column that tells which of a learner's models a row belongs to."""
     if len(by) > 1:
@@ -78,12 +89,21 @@ class Learner(Stage):
     label: str
     output: str = "prediction"
 
-    def learn(self, rows: DataFrame, by: list[str]) -> State:
-        examples = self.examples(rows, by)
-        designs = self.inputs.fit(one_row_per_group(examples), "_group")
-        return {
-            "designs": designs, "models": self.train(examples, designs) if designs else {}, **self.describe(examples)
-        }
+    @property
+    def watches_held_out(self) -> bool:
+        """Whether a cross-validation must also pass each split's held-out rows, for the learner to measure on."""
+        return False
+
+    def fit(self, rows: DataFrame, by: Sequence[str] = (), callback: Callback | None = None) -> Fitted:
+        return Fitted(self, self.learn(rows, list(by), callback), list(by))
+
+    def learn(self, rows: DataFrame, by: list[str], callback: Callback | None = None) -> State:
+        examples, callback = self.examples(rows, by), callback or (lambda _: None)
+        designs = self.inputs.fit(one_row_per_group(self.teaching(examples)), "_group")
+        for key in designs:
+            callback(Progress("start", key))
+        models = self.train_reporting(examples, designs, callback) if designs else {}
+        return {"designs": designs, "models": models, **self.describe(examples)}
 
     def apply(self, rows: DataFrame, state: State, by: list[str]) -> DataFrame:
         models, predict = state["models"], self.predict
@@ -100,6 +120,17 @@ class Learner(Stage):
         roles = [group_of(by).alias("_group"), F.expr(self.label).alias("_label")]
         return rows.select(*roles, *self.inputs.columns(), *extra).where("_label IS NOT NULL")
 
+    def teaching(self, examples: DataFrame) -> DataFrame:
+        """The examples that are learned from, where others only tell when to stop."""
+        return examples
+
+    def train_reporting(self, examples: DataFrame, designs: Designs, callback: Callback) -> dict[Hashable, Any]:
+        """:meth:`train`, telling the callback. A learner that works in rounds overrides this instead."""
+        models = self.train(examples, designs)
+        for key in models:
+            callback(Progress("end", key))
+        return models
+
     def describe(self, examples: DataFrame) -> State:
         """Further state; ``scalar`` asks for the only element of the predicted array."""
         return {}

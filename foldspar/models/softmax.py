@@ -63,14 +63,15 @@ def minimise(
     shapes: Mapping[Hashable, tuple[int, int]],
     penalty: float,
     tolerance: float,
+    start: Mapping[Hashable, np.ndarray] | None = None,
 ) -> dict[Hashable, np.ndarray]:
     """Minimise summed log loss + ``penalty`` / 2 * squared weights, for several models in step.
 
     ``shapes`` gives each model's number of classes and of inputs. A model is done when a step is
     expected to gain less than ``tolerance`` per row; that step is still taken. The result has one row
-    per class, with the unpenalised intercept first.
+    per class, with the unpenalised intercept first. ``start`` may give better first coordinates than zeros.
     """
-    trials = {key: np.zeros((classes - 1, inputs + 1)) for key, (classes, inputs) in shapes.items()}
+    trials = {key: np.zeros((classes - 1, inputs + 1)) for key, (classes, inputs) in shapes.items()} | (start or {})
     accepted: dict[Hashable, tuple[float, np.ndarray]] = {}
     done = {}
     for _ in range(MAX_STEPS):

@@ -9,12 +9,12 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from foldspar.functions.numeric import constant
-from foldspar.models.learners import Learner
+from foldspar.models.learners import Callback, Learner
 from foldspar.operators.materialize import is_stored, pin, spread
 from foldspar.operators.projections import derive
 from foldspar.operators.stages import Chain, Fitted, Stage, State
@@ -26,6 +26,9 @@ from foldspar.sources.workspace import Workspace
 FOLD = "fold"
 SPLIT = "split"
 
+# For a learner that watches them, this column marks the rows that a split holds out.
+HELD_OUT = "_held_out"
+
 # The split that holds nothing out, whose model predicts new rows.
 FINAL = -1
 
@@ -72,7 +75,7 @@ class Model(Saveable):
         return load_or_build(workspace, name, lambda: self.fit(rows), recipe=self, rebuild=refit)
 
     def fit_splits(
-        self, rows: DataFrame, splits: Sequence[int], hooks: Sequence[Hook] = ()
+        self, rows: DataFrame, splits: Sequence[int], hooks: Sequence[Hook] = (), callback: Callback | None = None
     ) -> tuple["Predictor", DataFrame]:
         """Fit for each split on the rows that it does not hold out.
 
@@ -87,16 +90,26 @@ class Model(Saveable):
         ready = is_stored(rows) and not (self.derive or encoders)
         prepared = rows if ready else pin(_prepare(spread(rows), self, encoders))
 
-        if encoders or hooks or self.stages:
-            repeated = for_splits(prepared, splits)
+        repeated = for_splits(prepared, splits)
+        if encoders or hooks or self.stages or self.learner.watches_held_out:
             training = reduce(DataFrame.transform, hooks, _pick_encodings(repeated.where(~held_out(repeated)), self))
         else:
             # A row looks the same in every split, so the learner can repeat it within its tasks.
             trains = F.filter(constant(list(splits), "array<int>"), lambda split: ~held_out(prepared, split))
             training = prepared.withColumn(SPLIT, trains)
-        steps = Chain([*self.stages, self.learner]).fit(training, [SPLIT])
+        stages = Chain(self.stages).fit(training, [SPLIT])
+        if self.learner.watches_held_out:
+            watched = _pick_encodings(repeated.where(held_out(repeated)), self).withColumn(HELD_OUT, F.lit(True))
+            training = training.unionByName(watched, allowMissingColumns=True)
+        parts = [*stages.state["parts"], self.learner.fit(stages.transform(training), [SPLIT], callback)]
+        steps = Fitted(Chain([*self.stages, self.learner]), {"parts": parts}, [SPLIT])
         return Predictor(self, list(splits), encoders, steps), prepared
 
+    def input_names(self) -> dict[str, str]:
+        """For reports, what each input of the learner stands for: an encoding for its key, any other for itself."""
+        keys = {name: "__".join(columns) for encoder in self.encoders for name, columns in encoder.keys.items()}
+        return {name: keys.get(name, name) for name in self.learner.lineage()[self.learner.output]}
+
 
 def _prepare(rows: DataFrame, model: Model, encoders: Sequence[Fitted]) -> DataFrame:
     rows = derive(rows, model.derive)
@@ -131,6 +144,11 @@ class Predictor(Saveable):
         """The learner's state, which its reports of coefficients and importances are made from."""
         return self.steps.state["parts"][-1].state
 
+    def importances(self, spark: SparkSession) -> DataFrame:
+        """The learner's ``importance`` per ``split`` and ``feature``, with those of a column's encodings added up."""
+        named = self.model.learner.importances(spark, self.learned).replace(self.model.input_names(), subset="feature")
+        return named.groupBy(SPLIT, "feature").agg(F.sum("importance").alias("importance"))
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the predictions of the model that was fitted on all rows."""
         return self.predict_prepared(for_splits(self.prepare(rows), [FINAL])).drop(SPLIT)
@@ -153,6 +171,11 @@ class Predictor(Saveable):
         """The work that is the same for all splits: derived columns and the joins of the target encoders."""
         return _prepare(rows, self.model, self.encoders)
 
+    def learner_inputs(self, rows: DataFrame) -> DataFrame:
+        """The rows as the learner that was fitted on all rows gets them."""
+        encoded = _pick_encodings(for_splits(self.prepare(rows), [FINAL]), self.model)
+        return reduce(lambda done, stage: stage.transform(done), self.steps.state["parts"][:-1], encoded).drop(SPLIT)
+
     def predict_prepared(self, rows: DataFrame) -> DataFrame:
         """Predict prepared rows, each by the model that its ``split`` column names."""
         return derive(self.steps.transform(_pick_encodings(rows, self.model)), self.model.finish)

@@ -1,5 +1,7 @@
 """Repair of category columns. Rules are worked out on distinct values and joined back to the rows."""
 
+import re
+import unicodedata
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -8,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldspar.functions.text import cross_key, recode
-from foldspar.operators.aggregates import group_modes
+from foldspar.operators.aggregates import group_modes, most_frequent
 from foldspar.operators.joins import lookup, lookup_all, with_group_stats
 from foldspar.operators.materialize import pin
 from foldspar.operators.ordering import Ordering, last_known, next_known
@@ -29,6 +31,19 @@ def map_distinct(
     return mapped.withColumn(output, F.col("_mapped")).drop("_mapped")
 
 
+def fingerprint(text: str) -> str:
+    """A text's distinct words in sorted order, without case, accents or punctuation. Spark cannot strip accents."""
+    plain = "".join(c for c in unicodedata.normalize("NFKD", text.casefold()) if not unicodedata.combining(c))
+    return " ".join(sorted(set(re.findall(r"[^\W_]+", plain))))
+
+
+def spelling_clusters(rows: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
+    """Each distinct non-null text with its count ``n``, its ``fingerprint``, and the commonest that shares it."""
+    counts = rows.where(F.isnotnull(name)).groupBy(*by, name).agg(F.count("*").alias("n"))
+    keyed = map_distinct(pin(counts), name, "fingerprint", fingerprint, "string")
+    return with_group_stats(keyed, [*by, "fingerprint"], {"usual_spelling": most_frequent(name, "n")})
+
+
 def _frequent(rows: DataFrame, name: str, by: Sequence[str], min_count: int) -> DataFrame:
     counts = rows.where(F.isnotnull(name)).groupBy(*by, name).agg(F.count("*").alias(f"_count_{name}"))
     return counts.where(F.col(f"_count_{name}") >= min_count)

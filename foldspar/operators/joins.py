@@ -86,9 +86,22 @@ def merge_columns(preferred: DataFrame, rows: DataFrame, keys: Sequence[str]) ->
     return lookup(rows.drop(*shadowed), preferred, keys)
 
 
-def align(tables: Sequence[DataFrame], keys: Sequence[str], how: str = "full") -> DataFrame:
-    """Put tables with one row per key side by side."""
-    return reduce(lambda left, right: left.join(right, list(keys), how), tables)
+def align(tables: Sequence[DataFrame], keys: Sequence[str] | None = None, how: str = "full") -> DataFrame:
+    """Put tables with one row per key side by side, by default on the columns that all of them have.
+
+    Any other column that several have takes its first non-null value, in the order of the tables.
+    """
+    keys = list(keys or (name for name in tables[0].columns if all(name in table.columns for table in tables)))
+    if not keys:
+        raise ValueError("the tables have no column in common")
+
+    def beside(left: DataFrame, right: DataFrame) -> DataFrame:
+        both = [name for name in right.columns if name in left.columns and name not in keys]
+        twins = {name: unused_name(left, f"_twin{at}") for at, name in enumerate(both)}
+        joined = left.join(right.withColumnsRenamed(twins), keys, how)
+        return joined.withColumns({name: F.coalesce(name, twin) for name, twin in twins.items()}).drop(*twins.values())
+
+    return reduce(beside, tables)
 
 
 def _attach_single_row(rows: DataFrame, table: DataFrame) -> DataFrame:

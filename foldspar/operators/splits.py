@@ -18,10 +18,19 @@ from foldspar.operators.ordering import Ordering
 DEFAULT_SEED = 123
 
 
+def _draw_sql(keys: Sequence[str], seed: int, purpose: str) -> str:
+    hashed = ", ".join([f"xxhash64('{purpose} {int(seed)}')", *map(quoted, keys)])
+    return f"shiftrightunsigned(xxhash64({hashed}), 11) / {2**53}D"
+
+
 def _draw(keys: Sequence[str], seed: int, purpose: str) -> Column:
     """A pseudo-random number from 0 up to 1. Draws for different purposes are independent."""
-    hashed = ", ".join([f"xxhash64('{purpose} {int(seed)}')", *map(quoted, keys)])
-    return F.expr(f"shiftrightunsigned(xxhash64({hashed}), 11) / {2**53}D")
+    return F.expr(_draw_sql(keys, seed, purpose))
+
+
+def stopping_rows(keys: Sequence[str], fraction: float = 0.1, seed: int = DEFAULT_SEED) -> str:
+    """A SQL condition, as a saved model needs it, that sets a repeatable fraction of rows aside for early stopping."""
+    return f"{_draw_sql(keys, seed, 'stopping')} < {fraction}D"
 
 
 def modulo_fold(row_id: str | Column, folds: int) -> Column:

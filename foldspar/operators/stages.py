@@ -154,10 +154,11 @@ class EachGroup(Stage):
     def learn(self, rows: DataFrame, by: list[str]) -> State:
         groups = collect_bounded(rows.select(*by).distinct(), "groups to fit separately", _MAX_SEPARATE_FITS)
         fits = map_concurrently(rows.sparkSession, lambda key: self.stage.fit(rows.where(_in_group(by, key))), groups)
-        return {"groups": [list(key) for key in groups], "fits": fits}
+        return {"groups": [list(key) for key in groups], "fits": fits or [self.stage.fit(rows)]}
 
     def apply(self, rows: DataFrame, state: State, by: list[str]) -> DataFrame:
-        members = [_in_group(by, key) for key in state["groups"]]
+        # Without any group there is one fit of no rows, which still gives the stage's columns.
+        members = [_in_group(by, key) for key in state["groups"]] or [F.lit(True)]
         result = rows.where(all_of(~member for member in members))
         for member, fitted in zip(members, state["fits"], strict=True):
             result = result.unionByName(fitted.transform(rows.where(member)), allowMissingColumns=True)

@@ -12,7 +12,7 @@ from foldspar.models.learners import LeastSquares
 from foldspar.models.validation import Model
 from foldspar.operators.aggregates import describe_groups, keep_most_frequent, value_counts
 from foldspar.operators.association import class_moments, one_way_anova
-from foldspar.operators.categories import PrefixGroups, UsualParent
+from foldspar.operators.categories import PrefixGroups, UsualParent, spelling_clusters
 from foldspar.operators.decomposition import OneHotSvd
 from foldspar.operators.joins import lookup
 from foldspar.operators.materialize import pin, spread
@@ -34,10 +34,10 @@ ENGINE_IMPUTER = ChainedImpute(
     categorical=["fuel_type"],
     given=["model_name", "transmission"],
     row_id="id",
-    validate="id % 10 = 0",
+    validate={"hp": "id % 10 = 0"},
 )
 
-_PRICE_BY = {"by_brand": ["make"], "by_family": ["family"], "by_model": ["model_name"]}
+_PRICE_BY = {f"by_{name}": [name] for name in ("make", "family", "model_name", "engine_type", "ext_col", "int_col")}
 
 # Prices are learned as logarithms, so that a few extreme or token ones do not steer the fit.
 _LOG_PRICE = "ln(if(price_value < 100, 100, price_value))"
@@ -46,8 +46,7 @@ PRICE_MODEL = Model(
     LeastSquares(
         inputs=Inputs(
             ["model_year", "log_miles", "capped_miles", "log_hp", "displacement", "speed", "has_title", *_PRICE_BY],
-            ["fuel_type", "engine_type", "gearbox", "accident", "ext_col", "int_col"],
-            max_categories=8,
+            ["fuel_type", "gearbox", "accident"],
         ),
         label=_LOG_PRICE,
         ridge=10.0,
@@ -87,6 +86,13 @@ def car_name_repair(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return stored.selectExpr("id", "model_group", "brand_fixed", "NOT brand_fixed <=> brand AS changed")
 
 
+@job
+def car_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every spelling of a name, gearbox or colour, the commonest one with the same words in any order or case."""
+    cells = melt(read_listings(spark, data_dir), ["brand", "model_name", "transmission", "ext_col", "int_col"])
+    return spelling_clusters(cells, "value", ["column_name"])
+
+
 @job
 def modal_profile_anova(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether colour moves the price of otherwise equal cars: the commonest brand, model and fuel.
@@ -117,18 +123,17 @@ def truncated_svd_categories(spark: SparkSession, data_dir: str, out_dir: str |
 def chained_model_impute(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate missing horsepower, displacement and fuel from each other and from model and gearbox.
 
-    Every tenth advert trains nothing. ``hp_check`` is what the imputer makes of such an advert once its
-    known horsepower is hidden, which shows how good the real estimates are.
+    Every tenth advert stays out of the horsepower models. ``hp_check`` is their last estimate for such an advert
+    with known horsepower, and the stored error of each round is measured on the same estimates.
     """
     workspace = Workspace(spark, out_dir)
     used = ENGINE_IMPUTER.lineage()["hp"]
     cars = pin(parse_listings(spread(read_listings(spark, data_dir))).select("id", *used))
     imputer = ENGINE_IMPUTER.fit_stored(cars, workspace, "imputer")
     workspace.write("validation_errors", imputer.state["errors"])
-    hidden = cars.where(f"{ENGINE_IMPUTER.validate} AND hp IS NOT NULL").withColumn("hp", F.lit(None).cast("double"))
-    checks = imputer.transform(hidden).selectExpr("id", "hp AS hp_check")
-    filled = imputer.transform(cars).drop(*ENGINE_IMPUTER.given).withColumnRenamed("fuel_type_imputed", "fuel_imputed")
-    return filled.join(checks, "id", "left")
+    check = f"if({ENGINE_IMPUTER.validate['hp']} AND NOT hp_imputed, hp_estimate, null) AS hp_check"
+    flags = ["hp_imputed", "displacement_imputed", "fuel_type_imputed AS fuel_imputed"]
+    return imputer.transform(cars).selectExpr("id", "hp", "displacement", "fuel_type", *flags, check)
 
 
 @job
@@ -142,7 +147,7 @@ def car_price_model(spark: SparkSession, data_dir: str, out_dir: str | None = No
     score = per_fold(rmse=rmse("price_value", "prediction"), rmsle=rmsle("price_value", "prediction"))
     experiment = Experiment(PRICE_MODEL, range(PRICE_FOLDS), ["id", "price_value", "prediction"], score)
     outcome = experiment.run(workspace, labelled, from_source(cars, "test"))
-    workspace.write("importances", PRICE_MODEL.learner.importances(spark, outcome.predictor.learned))
+    workspace.write("importances", outcome.predictor.importances(spark))
     workspace.write_csv("submission", outcome.test_predictions.select("id", "prediction"))
     return outcome.predictions.select("id", "fold", "price_value", "prediction")
 

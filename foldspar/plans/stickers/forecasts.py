@@ -31,10 +31,13 @@ TOP_DOWN = Parallel([SeasonalTotal(DATE, UNITS, wave_days=2 * 365.25, wave_origi
 _SLOW_WAVES = ["c1", "s1", "c2", "s2"]
 
 # The effects multiply, so the logarithm of a day's ratio to its series' level is close to linear.
+# Stores grow with the data, so their effects are a table and not indicators.
 DEMAND_MODEL = Model(
     LeastSquares(
         inputs=Inputs(
-            [*_SLOW_WAVES, "relative_gdp"], [*SERIES, "weekday", "holiday"], interactions={"product": _SLOW_WAVES}
+            [*_SLOW_WAVES, "relative_gdp", "store_effect"],
+            ["country", "product", "weekday", "holiday"],
+            interactions={"product": _SLOW_WAVES},
         ),
         label=f"ln({UNITS} / level)",
         ridge=1.0,
@@ -44,6 +47,7 @@ DEMAND_MODEL = Model(
             [GroupStatistic("level", f"avg({UNITS})", SERIES), GroupStatistic("usual_gdp", "avg(gdp)", ["country"])]
         ),
         Derive({"relative_gdp": "ln(try_divide(gdp, usual_gdp))"}),
+        GroupStatistic("store_effect", f"avg(ln({UNITS} / level))", ["store"]),
     ],
     finish={"prediction": "exp(prediction) * level"},
 )

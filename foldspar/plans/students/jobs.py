@@ -14,11 +14,14 @@ from foldspar.models.experiment import Experiment, per_fold
 from foldspar.models.inputs import Inputs
 from foldspar.models.learners import GaussianClassifier, Logistic
 from foldspar.models.validation import Model
+from foldspar.operators.joins import lookup
 from foldspar.operators.materialize import pin
 from foldspar.operators.splits import modulo_fold
+from foldspar.operators.target_encoding import Smoothed, class_rate_encoders
 from foldspar.plans import job
 from foldspar.session import map_concurrently
 from foldspar.sources import csv_files
+from foldspar.sources.catalog import catalog_schema, catalog_variables, lend_header
 from foldspar.sources.tables import read_table
 from foldspar.sources.workspace import Workspace
 
@@ -29,7 +32,7 @@ REGISTER_SCHEMA = """
 
 OUTCOMES = ["Finished", "Left", "Studying"]
 
-# Numbers that name a category and measure nothing.
+# Numbers that name one of the few categories in the codebook, and measure nothing.
 CODED_COLUMNS = ["Marital_status", "Application_mode", "Course", "Daytime_attendance"]
 
 
@@ -72,16 +75,51 @@ def codebook_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.check_codes(lines, csv_files.read_codebook(lines))
 
 
-def _read_students(lines: DataFrame, workspace: Workspace) -> tuple[DataFrame, Inputs]:
-    """The sound lines as typed by the schema fitted for the whole family, and their columns as model inputs."""
+def _store_catalog(lines: DataFrame, workspace: Workspace, limit: int, text_columns: Sequence[str]) -> DataFrame:
+    catalog = workspace.write("catalog", catalog_variables(lend_header(lines), limit, text_columns))
+    workspace.write_facts("schema", **catalog_schema(catalog).jsonValue())
+    return catalog
+
+
+@job
+def variable_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    category_limit: int = 20,
+    text_columns: Sequence[str] = (),
+) -> DataFrame:
+    """Describe and classify each variable of the files in ``csv_lines``, and store a schema for later reads."""
+    lines = read_table(spark, data_dir, "csv_lines")
+    return _store_catalog(lines, Workspace(spark, out_dir), category_limit, text_columns)
+
+
+@job
+def catalog_folder(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    out_dir: str | None = None,
+    *,
+    headerless: Sequence[str] = (),
+    category_limit: int = 20,
+    text_columns: Sequence[str] = (),
+) -> DataFrame:
+    """Describe and classify each variable of a folder's files. Those named ``headerless`` are laid out like train."""
+    lines = csv_files.read_lines(spark, paths)
+    lines = lines.withColumn("line_no", F.col("line_no") + F.col("file_name").isin(*headerless).cast("int"))
+    return _store_catalog(lines, Workspace(spark, out_dir), category_limit, text_columns)
+
+
+def _read_students(lines: DataFrame, workspace: Workspace) -> tuple[DataFrame, list[StructField]]:
+    """The sound lines as typed by the schema fitted for the whole family, and the columns to learn from."""
     if not workspace.latest("csv_profile"):
         csv_files.fit_schema(lines, workspace)
     texts = ("id", "Target")
     features = [field for field in csv_files.fitted_schema(workspace) if field.name not in texts]
     schema = StructType([*features, *(StructField(name, StringType()) for name in texts)])
     students = pin(csv_files.read_typed(lines, schema).drop("line_text", "absent")).where("problem IS NULL")
-    numeric = [f.name for f in features if isinstance(f.dataType, NumericType) and f.name not in CODED_COLUMNS]
-    return students, Inputs(numeric, [field.name for field in features if field.name not in numeric])
+    return students, features
 
 
 @job
@@ -93,12 +131,20 @@ def student_outcome_model(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     workspace = Workspace(spark, out_dir)
     lines = read_table(spark, data_dir, "csv_lines").where(F.col("file_name").rlike("^(train|test)_"))
-    students, inputs = _read_students(lines, workspace)
+    with_commas = lines.where("line_no = 1 AND NOT contains(line_text, ';')").select("file_name")
+    students, features = _read_students(lookup(lines, with_commas, ["file_name"], "left_semi"), workspace)
     fold = modulo_fold(parse_digits("id", data_type="decimal(38, 0)"), 5)
     labelled = students.withColumns({"fold": fold, "outcome": label_position("Target", OUTCOMES)})
     labelled = pin(labelled.where("startswith(file_name, 'train_') AND fold IS NOT NULL AND outcome IS NOT NULL"))
     test = students.where("startswith(file_name, 'test_')")
 
+    coded = [field.name for field in features if field.name in CODED_COLUMNS]
+    numeric = [field.name for field in features if isinstance(field.dataType, NumericType) and field.name not in coded]
+    texts = {f"{field.name}_rate": [field.name] for field in features if field.name not in (*numeric, *coded)}
+    # The rate of the last outcome follows from the others.
+    encoders = class_rate_encoders(texts, "outcome", len(OUTCOMES) - 1, Smoothed(20.0), 5)
+    inputs = Inputs([*numeric, *(name for encoder in encoders for name in encoder.keys)], coded)
+
     line = ["file_name", "line_no", "id"]
     learners = {
         "logistic": Logistic(inputs=inputs, label="outcome", classes=len(OUTCOMES), penalty=10.0),
@@ -107,7 +153,8 @@ def student_outcome_model(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     def validate(name: str) -> DataFrame:
         score = per_fold(accuracy=accuracy("outcome", argmax("prediction")))
-        experiment = Experiment(Model(learners[name]), range(5), [*line, "outcome", "prediction"], score)
+        model = Model(learners[name], encoders=encoders)
+        experiment = Experiment(model, range(5), [*line, "outcome", "prediction"], score)
         return experiment.run(workspace / name, labelled, test).predictions
 
     every = reduce(DataFrame.unionByName, map_concurrently(spark, validate, learners))

@@ -1,4 +1,4 @@
-"""Risk models. Both are scored per fold by their concordance across race groups."""
+"""Risk models, scored by their concordance across race groups."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from foldspar.models.experiment import Experiment, per_fold
 from foldspar.models.hooks import add_survival_targets
 from foldspar.models.inputs import Inputs
 from foldspar.models.learners import LeastSquares, Logistic
+from foldspar.models.ranking import RankingNetwork
 from foldspar.models.validation import Model
 from foldspar.operators import survival
 from foldspar.operators.blending import blend_ranks
@@ -28,7 +29,7 @@ HORIZON_WEIGHTS = {25: 0.2, 50: 0.2, 75: 0.3, 95: 0.3}
 _TEXTS = {f"{name}_text": f"lower(trim({name}))" for name in [*CATEGORIES, *CONDITIONS]}
 _GAPS = {f"{name}_missing": f"{name} IS NULL" for name in ("hla_match", "donor_age")}
 PATIENT_COLUMNS = _TEXTS | _GAPS
-PATIENT_INPUTS = Inputs([*MEASURES, *_GAPS], list(_TEXTS), max_categories=16)
+PATIENT_INPUTS = Inputs([*MEASURES, *_GAPS], list(_TEXTS))
 
 # One regression per survival-curve target, fitted in the same pass.
 RISK_MODEL = Model(
@@ -38,6 +39,16 @@ RISK_MODEL = Model(
 )
 SCORES = list(RISK_MODEL.finish)
 
+RANKING_MODEL = Model(
+    RankingNetwork(
+        inputs=PATIENT_INPUTS,
+        label=f"array({TIME}, {EVENT})",
+        output="risk",
+        embedded=[f"{name}_text" for name in CATEGORIES if name != "graft_type"],
+    ),
+    derive=PATIENT_COLUMNS,
+)
+
 
 def _labelled_and_test(spark: SparkSession, data_dir: str, folds: int) -> tuple[DataFrame, DataFrame]:
     patients = read_patients(spark, data_dir)
@@ -95,3 +106,19 @@ def transplant_horizon_model(spark: SparkSession, data_dir: str, out_dir: str |
     risks = every.withColumns({"fold": F.nullif("fold", F.lit(-1)), "risk": risk})
     workspace.write_csv("submission", risks.where("fold IS NULL").select("id", "risk"))
     return risks
+
+
+@job
+def transplant_ranking_network(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Order patients by risk with a network trained on pairs of them, holding every tenth out.
+
+    The concordance of each race group, and its mean less its spread, are stored for both sets of patients.
+    """
+    workspace = Workspace(spark, out_dir)
+    rows = train_rows(read_patients(spark, data_dir), TIME, EVENT).withColumn("held_out", modulo_fold("id", 10) == 0)
+    predictor = RANKING_MODEL.fit_stored(rows.where("NOT held_out"), workspace, "predictor")
+    risks = workspace.write("risks", predictor.predict(rows).select("id", "held_out", "risk", STRATUM, TIME, EVENT))
+    groups = survival.concordance(risks.dropna(subset=STRATUM), TIME, EVENT, "risk", ["held_out", STRATUM])
+    groups = workspace.write("concordance", groups)
+    workspace.write("scores", groups.groupBy("held_out").agg(survival.equity_score().alias("score")))
+    return risks.select("id", "held_out", "risk")

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from foldspar.functions.numeric import add_all, all_known, round_even
 from foldspar.functions.statistics import accuracy
+from foldspar.models.boosting import BoostedTrees
+from foldspar.models.diagnostics import store_boosting_report
 from foldspar.models.experiment import Experiment
 from foldspar.models.inputs import Inputs
 from foldspar.models.learners import Logistic
@@ -14,10 +16,12 @@ from foldspar.operators import association, metrics, screening
 from foldspar.operators.binning import QuantileBins
 from foldspar.operators.blending import BLEND_DECIMALS, growing_ensemble
 from foldspar.operators.encoders import GroupStatistic
-from foldspar.operators.materialize import pin
+from foldspar.operators.joins import lookup_all
+from foldspar.operators.materialize import distinct_values, pin
+from foldspar.operators.ordering import Ordering
 from foldspar.operators.reshape import melt
-from foldspar.operators.splits import modulo_fold, with_stratified_folds
-from foldspar.operators.target_encoding import TargetEncoder
+from foldspar.operators.splits import modulo_fold, stopping_rows, with_stratified_folds
+from foldspar.operators.target_encoding import Smoothed, TargetEncoder
 from foldspar.plans import job
 from foldspar.plans.wellbeing import LABEL, TABLE, read_answers
 from foldspar.sources.predictions import latest_runs, latest_side_by_side, model_names
@@ -35,19 +39,35 @@ META_MODEL = Model(
     finish={"probability": "if(both_classes, prediction[1], null)"},
 )
 
+# Any answer may be typed freely, so every category is encoded by its rate of the label.
+_RATES = {f"{name}_rate": [name] for name in CATEGORIES}
+
+# The network stops when its loss has settled to the tolerance; the iterations are only a safeguard.
 NETWORK_FOLDS = 3
-_RATES = {"city_rate": ["city"], "profession_rate": ["profession"]}
 NETWORK = Model(
     MllibLearner(
-        inputs=Inputs(
-            [*NUMERIC, *_RATES], [name for name in CATEGORIES if [name] not in _RATES.values()], max_categories=4
-        ),
+        inputs=Inputs([*NUMERIC, *_RATES]),
         label=LABEL,
         estimator="MultilayerPerceptronClassifier",
         layers=[8, 2],
-        params={"maxIter": 20},
+        params={"maxIter": 1000, "tol": 0.01},
+    ),
+    encoders=[TargetEncoder(_RATES, LABEL, Smoothed(20.0), NETWORK_FOLDS)],
+    finish={"probability": "prediction[1]"},
+)
+
+TREE_FOLDS = 5
+_STOPS = stopping_rows(["id"])
+TREES = Model(
+    BoostedTrees(
+        inputs=Inputs([*NUMERIC, "study_satisfaction", "job_satisfaction", *_RATES], standardise=False, fill=False),
+        label=LABEL,
+        classes=2,
+        depth=3,
+        stop_on=_STOPS,
+        patience=10,
     ),
-    encoders=[TargetEncoder(_RATES, LABEL, folds=NETWORK_FOLDS)],
+    encoders=[TargetEncoder(_RATES, f"if({_STOPS}, null, {LABEL})", Smoothed(20.0), TREE_FOLDS)],
     finish={"probability": "prediction[1]"},
 )
 
@@ -144,7 +164,7 @@ def row_loss_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def depression_network_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Cross-validate a small neural network on the answers, with city and profession target-encoded."""
+    """Cross-validate a small neural network on the answers, with their categories target-encoded."""
     workspace = Workspace(spark, out_dir)
     answers = read_answers(spark, data_dir)
     labelled = with_stratified_folds(train_rows(answers, LABEL), ["id"], [LABEL], NETWORK_FOLDS)
@@ -157,3 +177,26 @@ def depression_network_model(spark: SparkSession, data_dir: str, out_dir: str |
     outcome = experiment.run(workspace, labelled, from_source(answers, "test"))
     workspace.write_csv("submission", outcome.test_predictions.select("id", "probability"))
     return outcome.predictions.select("id", "fold", "probability")
+
+
+@job
+def boosted_fold_importances(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Cross-validate early-stopped trees, and show each input's share of their gain per fold and overall."""
+    workspace = Workspace(spark, out_dir)
+    answers = read_answers(spark, data_dir)
+    labelled = train_rows(answers, LABEL).withColumn("fold", modulo_fold("id", TREE_FOLDS))
+    experiment = Experiment(
+        TREES,
+        distinct_values(labelled, "fold"),
+        ["id", LABEL, "probability"],
+        lambda predictions: metrics.roc_auc(predictions, "probability", LABEL, ["fold"]),
+        bagged=True,
+    )
+    outcome = experiment.run(workspace, labelled, from_source(answers, "test"))
+    rounds, shares = store_boosting_report(outcome.predictor, workspace), workspace.read("importances")
+    means = pin(shares.groupBy("feature").agg(F.avg("importance").alias("mean_importance")))
+    ranked = Ordering(["negated", "feature"]).number(means.withColumn("negated", -F.col("mean_importance")), "position")
+    report = lookup_all(shares, [(ranked, ["feature"]), (rounds, ["fold"]), (outcome.fold_scores, ["fold"])])
+    return report.selectExpr(
+        "fold", "feature", "importance", "mean_importance", "int(position) AS position", "best_round AS rounds", "auc"
+    )

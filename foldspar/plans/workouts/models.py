@@ -1,5 +1,6 @@
 """Predictors of calories, and classifiers that check the data they are trained on."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,16 +10,20 @@ from foldspar.functions import polynomial
 from foldspar.functions.numeric import bin_index
 from foldspar.functions.statistics import rmse
 from foldspar.models import hooks
+from foldspar.models.boosting import BoostedTrees
 from foldspar.models.diagnostics import detect_shift, flag_unexplained_errors, learning_curve
 from foldspar.models.experiment import Experiment, per_fold
 from foldspar.models.inputs import Inputs
 from foldspar.models.learners import LeastSquares
 from foldspar.models.mllib import MllibLearner
+from foldspar.models.neighbors import nearest_means
 from foldspar.models.stumps import BoostedStumps
-from foldspar.models.validation import SPLIT, Model
+from foldspar.models.validation import FINAL, SPLIT, Model, for_splits, held_out
 from foldspar.operators.imputers import ConditionalImpute
+from foldspar.operators.joins import lookup
 from foldspar.operators.materialize import pin, spread
-from foldspar.operators.ranks import exact_quantiles
+from foldspar.operators.ranks import exact_quantiles, quantile
+from foldspar.operators.scalers import column_statistics
 from foldspar.operators.splits import holdout_flags, modulo_fold, with_stratified_folds
 from foldspar.plans import job
 from foldspar.plans.workouts import INPUTS, LOG_TARGET, TABLE, measured_workouts, read_workouts, to_calories
@@ -45,9 +50,6 @@ CALORIE_MODEL = Model(
     stages=[ConditionalImpute({"duration_log": ["warmth"], "heart_rate_log": ["minutes"]}, "mean")],
 )
 
-# On the log scale the inputs act nearly additively, which is what trees with one split can learn.
-BOOSTED_TREES = BoostedStumps(inputs=PLAIN_INPUTS, label=LOG_TARGET, trees=100)
-
 
 @job
 def calorie_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -71,15 +73,44 @@ def calorie_model(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 @job
-def boosting_learning_curve(spark: SparkSession, data_dir: str, *, depth: int = 1) -> DataFrame:
-    """Training and validation error of boosted trees after each of 100 trees, and the best place to stop.
+def boosting_learning_curve(spark: SparkSession, data_dir: str, *, depth: int = 3) -> DataFrame:
+    """Training and validation error of boosted trees after each of 100 trees, and the best place to stop."""
+    trees = BoostedTrees(inputs=Inputs(INPUTS, ["sex"], fill=False), label=LOG_TARGET, depth=depth, max_rounds=100)
+    rows = train_rows(measured_workouts(spark, data_dir)).withColumn("fold", modulo_fold("id", 5))
+    return learning_curve(trees, rows)
+
+
+@job
+def nearest_neighbor_prediction(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    neighbors: int = 40,
+    inputs: Sequence[str] = tuple(INPUTS),
+) -> DataFrame:
+    """Predict log calories by the mean of the most similar sessions: of other folds, or for test rows of all.
 
-    Trees of depth 1 are all grown from one pass. Deeper ones are left to MLlib, at a pass per level.
+    Each input counts in units of the range of its middle 98 percent among those candidates.
     """
-    settings = {"maxIter": BOOSTED_TREES.trees, "maxDepth": depth}
-    deeper = MllibLearner(inputs=PLAIN_INPUTS, label=LOG_TARGET, estimator="GBTRegressor", params=settings)
-    rows = train_rows(measured_workouts(spark, data_dir)).withColumn("fold", modulo_fold("id", 5))
-    return learning_curve(BOOSTED_TREES if depth == 1 else deeper, rows)
+    workspace = Workspace(spark, out_dir)
+    labelled = train_rows(measured_workouts(spark, data_dir), *inputs).withColumn("fold", modulo_fold("id", 5))
+    test = from_source(read_workouts(spark, data_dir), "test").dropna(subset=list(inputs))
+    repeated = for_splits(labelled, [*range(5), FINAL])
+    candidates = repeated.where(~held_out(repeated))
+    gap = quantile("value", 0.99) - quantile("value", 0.01)
+    units = pin(column_statistics(candidates, inputs, [SPLIT], F.when(gap != 0, gap), "unit", ordered=True))
+
+    def placed(rows: DataFrame) -> DataFrame:
+        point = F.array(*[F.col(name) / F.coalesce(F.col("unit")[name], F.lit(1.0)) for name in inputs])
+        columns = [F.col(SPLIT).alias("space"), point.alias("point"), F.col(LOG_TARGET).alias("value")]
+        return lookup(rows, units, [SPLIT]).select("id", "fold", *columns)
+
+    queries = labelled.unionByName(test, allowMissingColumns=True).withColumn(SPLIT, F.nvl("fold", F.lit(FINAL)))
+    found = nearest_means(placed(candidates), placed(queries), neighbors)
+    stored = workspace.write("predictions", found.selectExpr("id", "fold", "mean AS log_prediction", "radius", "value"))
+    workspace.write("fold_scores", per_fold(rmse=rmse("value", "log_prediction"))(stored.dropna(subset="fold")))
+    return stored.drop("value")
 
 
 @job
@@ -107,7 +138,7 @@ def noisy_row_detection(
 
 @job
 def training_recipe_comparison(spark: SparkSession, data_dir: str, *, repeats: int = 5) -> DataFrame:
-    """Does it help to add org rows, clip the target or thin out duplicates? One row per recipe and repeat.
+    """Does it help to add org rows, clip the target, or drop duplicates or faulty rows? Scores by recipe and repeat.
 
     Each recipe changes only the training side, and all are scored on the same repeated hold-out fifths.
     """
@@ -118,6 +149,7 @@ def training_recipe_comparison(spark: SparkSession, data_dir: str, *, repeats: i
         "with_org_rows": [],
         "clipped_target": [train_rows, hooks.clip_to_quantiles(LOG_TARGET, 0.01, 0.99)],
         "smallest_of_duplicates": [train_rows, hooks.keep_smallest_of_duplicates(["sex", *INPUTS], LOG_TARGET)],
+        "without_faulty_pulse": [train_rows, hooks.drop_rows(measured.where("nvl(heart_rate, 0) = 0").select("id"))],
     }
 
     def score(recipe: str) -> DataFrame:
@@ -138,7 +170,7 @@ def calorie_model_families(spark: SparkSession, data_dir: str, out_dir: str | No
     forest = {"numTrees": 16, "maxDepth": 7, "featureSubsetStrategy": "0.6"}
     learners = {
         "linear": LeastSquares(inputs=PLAIN_INPUTS, label=LOG_TARGET),
-        "stumps": BOOSTED_TREES,
+        "stumps": BoostedStumps(inputs=PLAIN_INPUTS, label=LOG_TARGET, trees=100),
         "forest": MllibLearner(inputs=PLAIN_INPUTS, label=LOG_TARGET, estimator="RandomForestRegressor", params=forest),
     }
     store = ExperimentStore(Workspace(spark, out_dir))

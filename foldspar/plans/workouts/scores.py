@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foldspar.functions.numeric import all_known
+from foldspar.functions.numeric import add_all, all_known
 from foldspar.functions.statistics import mape, r_squared, rmse
 from foldspar.operators import metrics
+from foldspar.operators.joins import align, merge_columns
 from foldspar.operators.materialize import pin, small_table
 from foldspar.operators.moments import moments
 from foldspar.plans import job
 from foldspar.plans.workouts import LOG_TARGET, TABLE, measured_workouts, read_workouts, to_calories
 from foldspar.sources.experiments import ExperimentStore
-from foldspar.sources.predictions import all_runs, latest_runs, latest_side_by_side
+from foldspar.sources.predictions import all_runs, first_runs, latest_runs, latest_side_by_side
 from foldspar.sources.tables import from_source, train_rows
 from foldspar.sources.workspace import Workspace
 
@@ -82,3 +83,18 @@ def stack_submission(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
     workspace.write_csv("submission", test.select("id", "calories"))
     return test
+
+
+@job
+def aligned_prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The targets and each model's first run side by side, with a model's column then replaced by its last run.
+
+    There is a row for every id that the sessions or a first run holds, and ``sources`` counts those that do.
+    """
+    first = pin(first_runs(spark, data_dir, TABLE).select("id", "model_name", "prediction"))
+    tables = [read_workouts(spark, data_dir).select("id", "src", "calories")]
+    tables += [first.where(F.col("model_name") == name).selectExpr("id", f"prediction AS {name}") for name in STACKED]
+    aligned = align([table.withColumn(f"_in_{at}", F.lit(1)) for at, table in enumerate(tables)])
+    sources = add_all(F.zeroifnull(f"_in_{at}") for at in range(len(tables))).alias("sources")
+    updated = merge_columns(latest_side_by_side(spark, data_dir, TABLE, STACKED), aligned, ["id"])
+    return updated.select("id", sources, "src", "calories", *STACKED)

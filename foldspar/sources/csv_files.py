@@ -33,9 +33,9 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     names = Counter(path.rpartition("/")[2] for path in text.inputFiles())
     if repeated := sorted(name for name, count in names.items() if count > 1):
         raise ValueError(f"files of one family need different names, but {repeated} repeat")
-    lines = text.select(
-        "_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id().alias("at"), "value"
-    )
+    # These ids depend on how the files are dealt to tasks, which may differ from one scan to the next.
+    at = F.monotonically_increasing_id().alias("at")
+    lines = pin(text.select("_metadata.file_name", "_metadata.file_block_start", at, "value"))
     blocks = lines.groupBy("file_name", "file_block_start").agg(F.max("at").alias("last"), F.count("*").alias("n"))
     lines_upto = F.sum("n").over(Window.partitionBy("file_name").orderBy("file_block_start"))
     shifts = pin(blocks.select("file_name", "file_block_start", (lines_upto - F.col("last")).alias("shift")))
@@ -95,7 +95,7 @@ def parse_records(lines: DataFrame, from_header: Callable[[Column], Column]) ->
     return split.withColumn("problem", problem).drop("_semicolons", "_width")
 
 
-def _value_counts(lines: DataFrame, name_rule: Callable[[Column], Column]) -> DataFrame:
+def count_values(lines: DataFrame, name_rule: Callable[[Column], Column]) -> DataFrame:
     """Per file, column and distinct text (null if empty), the number ``n`` of sound lines that hold it."""
     records = parse_records(lines, lambda names: F.transform(names, name_rule))
     cells = records.select("file_name", "header", F.posexplode(F.when(F.isnull("problem"), F.col("fields"))))
@@ -107,7 +107,7 @@ def profile_files(lines: DataFrame) -> DataFrame:
     """One row per file and column: counts, the numeric range, and whether all values are integers or numbers."""
     value = F.col("value")
     number = F.when(value.rlike(DECIMAL), value.try_cast("double"))
-    return _value_counts(lines, clean_name).groupBy("file_name", "column_name").agg(
+    return count_values(lines, clean_name).groupBy("file_name", "column_name").agg(
         F.min("position").alias("position"),
         F.expr("sum(if(value IS NULL, n, 0)) AS nulls"),
         F.expr("sum(if(value IS NULL, 0, n)) AS non_nulls"),
@@ -185,15 +185,16 @@ def convert_to_parquet(
     """Store the sound lines as the typed table ``accepted``, by source, and the others as ``rejected``.
 
     ``src`` is the file name up to its first underscore. Rows of files without the id column get the ids
-    -1, -2 and so on, which cannot collide with real ones. A finished conversion is not repeated.
+    -1, -2 and so on, which cannot collide with real ones. A finished conversion to the same schema is not repeated.
     """
-    if rerun or not (workspace.latest("accepted") and workspace.latest("rejected")):
+    recipe = [schema.jsonValue(), row_id]
+    if rerun or not (workspace.finished("accepted", recipe) and workspace.finished("rejected", recipe)):
         read = read_typed(lines, schema).withColumn("src", F.substring_index("file_name", "_", 1))
         kind = F.when(F.isnotnull("problem"), "rejected").when(F.array_contains("absent", row_id.lower()), "unnumbered")
         read = read.withColumns(
             {"_kind": kind.otherwise("complete"), "line_text": F.expr("nvl2(problem, line_text, null)")}
         )
-        read = pin(read.drop("absent"))
+        read = pin(read.drop("absent"), partition_by=["_kind"])
         numbered = Ordering(["file_name", "line_no"]).number(read.where("_kind = 'unnumbered'"), "_number")
         numbered = numbered.withColumn(row_id, -F.col("_number")).drop("_number")
         accepted = read.where("_kind = 'complete'").unionByName(numbered)
@@ -201,27 +202,28 @@ def convert_to_parquet(
         rejected = read.where("_kind = 'rejected'").selectExpr("file_name", "line_no", "line_text", "problem AS reason")
         run_concurrently(
             workspace.spark,
-            lambda: workspace.write("accepted", accepted, partition_by=["src"]),
-            lambda: workspace.write("rejected", rejected),
+            lambda: workspace.write("accepted", accepted, ["src"], recipe),
+            lambda: workspace.write("rejected", rejected, recipe=recipe),
         )
     return workspace.read("accepted")
 
 
-def read_codebook(lines: DataFrame) -> DataFrame:
-    """The ``code`` and ``label`` pairs in the descriptions of the ``.tsv`` files, per ``variable_name``.
-
-    Their lines have three tab-separated fields: name, role and description. Of several labels for one
-    code the smallest wins.
-    """
+def codebook_entries(lines: DataFrame) -> DataFrame:
+    """``variable_name`` and ``description`` from the ``.tsv`` files, whose lines hold name, role and description."""
     entries = lines.where(F.col("file_name").endswith(".tsv") & (F.col("line_no") > 1))
     fields = entries.select(F.split("line_text", "\t").alias("fields")).where("array_size(fields) = 3")
-    codes = fields.select(strip(F.get("fields", 0)).alias("variable_name"), F.inline(code_labels(F.get("fields", 2))))
+    return fields.select(strip(F.get("fields", 0)).alias("variable_name"), F.get("fields", 2).alias("description"))
+
+
+def read_codebook(lines: DataFrame) -> DataFrame:
+    """The ``code`` and ``label`` pairs in each variable's description. Of several labels the smallest wins."""
+    codes = codebook_entries(lines).select("variable_name", F.inline(code_labels(F.col("description"))))
     return codes.groupBy("variable_name", "code").agg(F.min("label").alias("label"))
 
 
 def check_codes(lines: DataFrame, codebook: DataFrame) -> DataFrame:
     """For each coded variable, every documented or used code with the number ``n`` of data lines that hold it."""
-    values = _value_counts(lines, strip).withColumnRenamed("column_name", "variable_name")
+    values = count_values(lines, strip).withColumnRenamed("column_name", "variable_name")
     coded = lookup(values, codebook.select("variable_name").distinct(), ["variable_name"], "left_semi")
     codes = coded.withColumn("code", parse_digits("value", data_type="bigint")).where("code IS NOT NULL")
     used = codes.groupBy("variable_name", "code").agg(F.sum("n").alias("n"))

@@ -21,19 +21,21 @@ _EMPTY = {
     "predictions": "model_name string, run_no int, fold int",
 }
 
+# The batches that this application has written, by their unique names.
+_WRITTEN: dict[str, OwnFolder] = {}
+
 
 class ExperimentStore:
     """Tables are written first and then named in a small catalog, which changes in one step.
 
     A model's scores and predictions are therefore replaced together, and an offer that stops halfway
-    changes nothing. Replaced files are removed if this object wrote them; those of earlier
-    applications are only no longer read.
+    changes nothing. Replaced and deleted runs are removed if this application wrote them, through whichever
+    store object. Those of earlier applications are never read again, and :meth:`obsolete` lists them.
     """
 
     def __init__(self, workspace: Workspace, greater_is_better: bool = False):
         self.workspace = workspace
         self.greater_is_better = greater_is_better
-        self._written: dict[str, OwnFolder] = {}
 
     def offer(self, predictions: DataFrame, score: Column, rerun: bool = False) -> None:
         """Offer runs in the order of their ``run_no``, judging each by the mean of ``score`` over its folds.
@@ -85,6 +87,13 @@ class ExperimentStore:
         others = {name: entry for name, entry in catalog["models"].items() if name != model}
         self._commit(catalog, others, [run for run in catalog["offered"] if run[0] != model])
 
+    def obsolete(self) -> list[str]:
+        """The folders of runs that the catalog no longer names, for whoever manages the storage to remove."""
+        root, entries = self.workspace.root, self._catalog()["models"].values()
+        tables = [root / batch / table for batch in root.children() if batch.startswith("runs-") for table in _EMPTY]
+        stored = {(table / name).path for table in tables for name in table.children() if name.startswith("slot=")}
+        return sorted(stored - {self._folder(entry, table).path for entry in entries for table in _EMPTY})
+
     def _replaces(self, new: dict, old: dict | None) -> bool:
         if old is None or old["folds"] != new["folds"]:
             return True
@@ -99,7 +108,7 @@ class ExperimentStore:
     def _write(self, winners: dict[str, dict], tables: dict[str, DataFrame]) -> None:
         """Write all winning runs in one pass, each to a partition of its own, and note where in its entry."""
         batch = OwnFolder(self.workspace.root, "runs")
-        self._written[batch.name] = batch
+        _WRITTEN[batch.name] = batch
         schemas = {key: table.schema.jsonValue() for key, table in tables.items()}
         for slot, entry in enumerate(winners.values()):
             entry.update(batch=batch.name, slot=slot, schemas=schemas)
@@ -114,9 +123,9 @@ class ExperimentStore:
     def _commit(self, before: dict, models: dict[str, dict], offered: list) -> None:
         self.workspace.write_facts("catalog", models=models, offered=offered)
         for model, entry in before["models"].items():
-            if models.get(model) != entry and entry["batch"] in self._written:
+            if models.get(model) != entry and entry["batch"] in _WRITTEN:
                 for table in _EMPTY:
-                    self._written[entry["batch"]].remove(f"{table}/slot={int(entry['slot'])}")
+                    _WRITTEN[entry["batch"]].remove(f"{table}/slot={int(entry['slot'])}")
 
     def _folder(self, entry: dict, table: str) -> Folder:
         return self.workspace.root / entry["batch"] / table / f"slot={entry['slot']}"

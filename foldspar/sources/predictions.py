@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldspar.operators.blending import side_by_side
@@ -16,9 +16,12 @@ def _logged(spark: SparkSession, data_dir: str, task: str) -> DataFrame:
     return log.select(F.col("row_id").alias("id"), "model_name", "run_no", "fold", "prediction", "scores")
 
 
+def _one_run(log: DataFrame, run_no: Column) -> DataFrame:
+    return lookup(log, log.groupBy("model_name").agg(run_no.alias("run_no")), ["model_name", "run_no"], "left_semi")
+
+
 def _latest(log: DataFrame) -> DataFrame:
-    last_runs = log.groupBy("model_name").agg(F.max("run_no").alias("run_no"))
-    return lookup(log, last_runs, ["model_name", "run_no"], "left_semi")
+    return _one_run(log, F.max("run_no"))
 
 
 def all_runs(spark: SparkSession, data_dir: str, task: str) -> DataFrame:
@@ -26,6 +29,11 @@ def all_runs(spark: SparkSession, data_dir: str, task: str) -> DataFrame:
     return _logged(spark, data_dir, task).dropDuplicates(["id", "model_name", "run_no"])
 
 
+def first_runs(spark: SparkSession, data_dir: str, task: str) -> DataFrame:
+    """Like :func:`all_runs`, but only each model's lowest run."""
+    return _one_run(_logged(spark, data_dir, task), F.min("run_no")).dropDuplicates(["id", "model_name"])
+
+
 def latest_runs(spark: SparkSession, data_dir: str, task: str) -> DataFrame:
     """Like :func:`all_runs`, but only each model's highest run."""
     return _latest(_logged(spark, data_dir, task)).dropDuplicates(["id", "model_name"])

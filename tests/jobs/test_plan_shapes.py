@@ -8,13 +8,18 @@ from foldspar.plans import find_jobs
 from foldspar.sources.folders import Folder
 
 JOBS = [
+    "calorie_model",
     "class_crosstab",
+    "csv_typed_ingest",
+    "nearest_neighbor_prediction",
     "rolling_neighbor_mean",
     "saved_model_scoring",
     "sticker_deseasonalize",
     "stratified_concordance",
     "survival_targets",
     "target_encode_out_of_fold",
+    "target_encode_search",
+    "weather_features",
 ]
 
 

@@ -27,6 +27,7 @@ HOT_VALUES = {
     "tissue_spots": {"slide_id": 0},
     "stored_predictions": {},
     "csv_lines": {},
+    "slide_images": {},
 }
 
 # In these tables rows may repeat, but those that agree in these columns must stay exact copies.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from foldspar.operators import matrices
 from foldspar.operators.joins import align, hot_key_hashes, lookup, merge_columns, with_group_stats
-from foldspar.operators.materialize import collect_bounded, fits_broadcast, is_stored, pin, release
+from foldspar.operators.materialize import collect_bounded, fits_broadcast, is_stored, pin, release, temporary_pins
 from foldspar.operators.moments import moments
 from foldspar.sources.folders import Folder, shared_folder
 from foldspar.sources.tables import union_sources
@@ -88,6 +88,18 @@ def test_tables_side_by_side_and_stacked(make):
     assert {(row.src, row.c) for row in stacked.collect()} == {("old", None), ("new", 50)}
 
 
+def test_aligned_tables_fill_each_other_where_they_overlap(make):
+    tables = [make("a int", [None, 2]), make("a int, b int", [10, 20, 30], [1, 1, 1]), make("c int", [7])]
+    assert sorted(map(tuple, align(tables).collect())) == [(0, 10, 1, 7), (1, 2, 1, None), (2, 30, 1, None)]
+
+
+def test_pins_made_for_one_batch_end_with_it(spark):
+    lasting = pin(spark.range(3))
+    with temporary_pins():
+        file = Folder(spark, pin(lasting.distinct()).inputFiles()[0])
+    assert not file.exists() and lasting.count() == 3
+
+
 def test_pinned_rows_lie_in_the_shared_folder(spark):
     pinned = pin(spark.range(3).groupBy().count())
     assert is_stored(pinned) and not is_stored(pinned.distinct())

@@ -9,6 +9,7 @@ from pytest import approx
 
 from foldspar.functions.statistics import rmse
 from foldspar.models import grouped, hooks
+from foldspar.models.boosting import BoostedTrees
 from foldspar.models.diagnostics import learning_curve
 from foldspar.models.experiment import Experiment, per_fold
 from foldspar.models.explain import Leaf, TreeExplainer, explain
@@ -16,13 +17,13 @@ from foldspar.models.imputation import ChainedImpute
 from foldspar.models.inputs import Inputs
 from foldspar.models.learners import GaussianClassifier, LeastSquares, Logistic
 from foldspar.models.mllib import MllibLearner
+from foldspar.models.ranking import loss_gradients
 from foldspar.models.stumps import BoostedStumps
 from foldspar.models.validation import Model
-from foldspar.models.wrappers import SubsetScorer, refitting_scorer
+from foldspar.models.wrappers import SubsetScorer, refitting_scorer, select_by_wrappers
 from foldspar.operators.decomposition import DiscriminantProjection
 from foldspar.operators.encoders import GroupStatistic
 from foldspar.operators.materialize import pin
-from foldspar.operators.metrics import cross_entropy
 from foldspar.operators.target_encoding import Smoothed, TargetEncoder, class_rate_encoders
 from foldspar.sources.saved import load_or_build
 from tests import brute_force
@@ -155,8 +156,9 @@ def test_stumps_from_one_pass_equal_boosting_on_residuals(rows, data):
     [
         BoostedStumps(inputs=Inputs(NUMBERS), label="y", trees=3),
         MllibLearner(inputs=Inputs(NUMBERS), label="y", estimator="GBTRegressor", params={"maxIter": 3, "maxDepth": 2}),
+        BoostedTrees(inputs=Inputs(NUMBERS), label="y", max_rounds=3),
     ],
-    ids=["stumps", "mllib"],
+    ids=["stumps", "mllib", "trees"],
 )
 def test_a_learning_curve_ends_at_the_error_of_the_whole_model(rows, learner):
     errors = to_frame(
@@ -214,19 +216,66 @@ def test_attributions_sum_to_the_prediction_and_find_the_interaction(rows):
     assert shares.sum() == approx(1) and shares.idxmin() == "c"
 
 
-def test_subset_scores_agree_with_refitting(rows):
-    def model_for(run, names):
-        shared = {"inputs": Inputs(names, standardise=False), "label": "high"}
-        return Model(
-            Logistic(**shared) if run == ("logistic",) else GaussianClassifier(
-                **shared, covariance="class", shrinkage=1e-3
-            )
-        )
+def test_subset_scores_are_the_auc_of_a_refit(rows, data):
+    shared = {"inputs": Inputs(["a", "c"], standardise=False), "label": "high"}
+    learners = {
+        "logistic": Logistic(**shared, tolerance=1e-10),
+        "quadratic_discriminant": GaussianClassifier(**shared, covariance="class", shrinkage=1e-3),
+    }
+    refitted = [np.array(column_of(out_of_fold(Model(own), rows), "prediction"))[:, 1] for own in learners.values()]
+    errors = SubsetScorer(rows, NUMBERS, "high")([((family,), frozenset("ac")) for family in learners])
+    assert errors == approx([1 - brute_force.auc(data.high, own) for own in refitted], abs=3e-4)
+
+
+def test_a_search_can_refit_any_model(rows, data):
+    def model_for(_run, names):
+        return Model(LeastSquares(inputs=Inputs(names), label="y"))
+
+    errors = refitting_scorer(rows, range(3), model_for, rmse("y", "prediction"))([("only", frozenset(NUMBERS))])
+    assert errors == approx([brute_force.rmse(data.y, refit_per_fold(data))])
+
+
+def test_wrappers_find_planted_features_among_noise(spark):
+    random, names = np.random.default_rng(2), ["slope", "bowl", "noise_1", "noise_2", "noise_3"]
+    frame = pd.DataFrame(random.normal(size=(4000, 5)), columns=names).assign(fold=np.arange(4000) % 3)
+    frame["y"] = (frame.slope + frame.bowl**2 + random.normal(size=4000) > 1).astype(int)
+    found = select_by_wrappers(pin(spark.createDataFrame(frame).coalesce(2)), names, "y", min_gain=0.01)
+    for family, _, features, _ in found.collect():
+        assert features == (["slope"] if family == "logistic" else ["bowl", "slope"])
+
+
+@pytest.mark.parametrize("encoded", [False, True], ids=["indicators", "encoded"])
+def test_a_signal_in_the_rarest_of_two_hundred_values_is_learned(spark, encoded):
+    rows = spark.range(4010).selectExpr("id", "int(id % 3) AS fold", "string(if(id < 4000, id % 199, 199)) AS g")
+    encoders = [TargetEncoder({"by_g": ["g"]}, "int(g = '199')", Smoothed(0.1), folds=3)] * encoded
+    learner = LeastSquares(inputs=Inputs(["by_g"]) if encoded else Inputs([], ["g"]), label="int(g = '199')")
+    found = to_frame(out_of_fold(Model(learner, encoders=encoders), rows), "id")
+    assert found.prediction.to_numpy() == approx((found.g == "199").astype(float), abs=0.05)
+
+
+def test_too_many_values_for_indicators_are_refused_and_not_cut(spark):
+    with pytest.raises(ValueError, match="TargetEncoder"):
+        LeastSquares(inputs=Inputs([], ["id"]), label="id").fit(spark.range(3000))
+
+
+def test_the_ranking_gradient_equals_finite_differences():
+    random = np.random.default_rng(0)
+    weights = [random.normal(size=shape) for shape in [(3, 4), (5, 6), (7, 2), (3, 1)]]
+    rows = random.normal(size=(30, 3)), np.c_[random.integers(0, 9, 30), random.integers(0, 2, 30)]
+    loss, gradients = loss_gradients(weights, *rows)
+    nudges = [1e-7 * random.normal(size=layer.shape) for layer in weights]
+    moved, _ = loss_gradients([layer + nudge for layer, nudge in zip(weights, nudges)], *rows)
+    assert moved - loss == approx(sum((own * nudge).sum() for own, nudge in zip(gradients, nudges)), rel=1e-3)
+
 
-    trials = [(("quadratic_discriminant",), frozenset("ac")), (("logistic",), frozenset("ab"))]
-    log_loss = F.avg(cross_entropy("high", F.expr("prediction[1]")))
-    gaussian, logistic = refitting_scorer(rows, range(3), model_for, log_loss)(trials)
-    assert SubsetScorer(rows, NUMBERS, "high")(trials) == [approx(gaussian), approx(logistic, rel=0.05)]
+def test_the_thirtieth_class_is_imputed_from_rows_that_only_another_column_holds_out(spark):
+    rows = spark.range(3000).selectExpr("id", "string(id DIV 100) AS model", "double(id) AS hp")
+    rows = rows.withColumn("fuel", F.expr("if(id % 10 = 0 AND id < 2950, concat('fuel ', model), null)"))
+    fitted = ChainedImpute(["hp"], ["fuel"], ["model"], "id", {"hp": "id % 10 = 0"}).fit(rows)
+    found = to_frame(fitted.transform(rows), "id")
+    assert (found.fuel == "fuel " + found.model).all()
+    errors = to_frame(fitted.state["errors"], "column_name", "round_no").error
+    assert errors["hp", 2] == approx(brute_force.rmse(found.hp[::10], found.hp_estimate[::10]))
 
 
 def test_chained_imputation_recovers_related_columns(rows, data):
