@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldspar.llm.entities import GIVEN_NAMES, find_mentions
-from foldspar.llm.rows import map_rows, map_values
+from foldspar.llm.rows import map_rows, map_values, sparse_lookup
 from foldspar.llm.surrogates import draw_surrogate, entity_digest, written_like
 from foldspar.llm.text import column, whole_text
 from foldspar.operators.joins import lookup, unused_name
@@ -71,7 +71,7 @@ def replace_personal_data(
     redrawn = lookup(mentions, _settle(mentions, secret).where("attempt > 0"), _ENTITY, "inner")
     by_text = redrawn.groupBy(text_hash).agg(F.collect_set(F.struct("shape", "entity", "attempt")).alias(redraws))
     outcome = map_values(rewrite, _REWRITTEN)(column(text).cast("string"), redraws)
-    rewritten = lookup(hashed, by_text, [text_hash]).withColumn(result, outcome)
+    rewritten = sparse_lookup(hashed, by_text, [text_hash]).withColumn(result, outcome)
     fields = {text: F.col(result)["text"], "entities": F.col(result)["entities"]}
     return rewritten.withColumns(fields).drop(text_hash, redraws, result)
 

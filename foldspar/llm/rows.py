@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
+from foldspar.functions.numeric import quoted
 from foldspar.llm.text import column, whole_text
 from foldspar.operators.joins import lookup, unused_name
-from foldspar.operators.materialize import pin
+from foldspar.operators.materialize import fits_broadcast, is_stored, pin
 
 # Documents are turned into Python objects, and back into Arrow, this many at a time.
 _ROWS_AT_ONCE = 512
 
+# A Bloom filter has one 64-bit word for every four keys, and at most this many: 16 MB.
+MAX_FILTER_WORDS = 1 << 21
+
 
 def _tuples(columns: Sequence[pa.Array]) -> Iterator[tuple]:
     for start in range(0, len(columns[0]), _ROWS_AT_ONCE):
@@ -56,14 +60,34 @@ def row_identity(key: str, text: str) -> Column:
     return F.struct(column(key).alias("id"), F.xxhash64(whole_text(text)).alias("text_hash"))
 
 
+def sparse_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """``lookup`` for many or heavy rows of which few have a match. The keys must have the same types on both sides.
+
+    If the table is too large to broadcast, a Bloom filter of its keys lets the other rows skip the shuffle. If it
+    is too large even for that, all rows are shuffled. The result is the same in every case.
+    """
+    table = table if is_stored(table) else pin(table)
+    if fits_broadcast(table) or (size := table.count() // 4 + 1) > MAX_FILTER_WORDS:
+        return lookup(rows, table, keys, how)
+    hashed = f"xxhash64({', '.join(map(quoted, keys))})"
+    word = F.expr(f"int(pmod({hashed}, {size}))")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (40, 46, 52, 58)))
+    marks = rows.sparkSession.range(size).selectExpr("id", "0L AS bits").union(table.select(word, bits))
+    words = marks.groupBy("id").agg(F.bit_or("bits").alias("bits"))
+    bloom = pin(words.agg(F.sort_array(F.collect_list(F.struct("id", "bits")))["bits"].alias("words")))
+    passes = bloom.scalar()[word].bitwiseAND(bits) == bits
+    joined = lookup(rows.where(passes), table, keys, how)
+    return joined if how in ("inner", "left_semi") else joined.unionByName(rows.where(~passes), True)
+
+
 def keep_rows(docs: DataFrame, verdicts: DataFrame, key: str, text: str) -> DataFrame:
     """The documents that ``verdicts`` (identity, kept; one for each row) keep. Of a repeated row one stays."""
     tally = verdicts.groupBy("identity").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n"))
     identity = unused_name(docs, "_identity")
     contested = pin(tally.where("NOT kept OR n > 1").select(F.col("identity").alias(identity), "kept"))
     known = docs.withColumn(identity, row_identity(key, text))
-    kept = lookup(known, contested.select(identity), [identity], "left_anti")
+    kept = sparse_lookup(known, contested.select(identity), [identity], "left_anti")
     repeated = contested.where("kept").select(identity)
     if not repeated.isEmpty():
-        kept = kept.union(lookup(known, repeated, [identity], "left_semi").dropDuplicates([identity]))
+        kept = kept.union(sparse_lookup(known, repeated, [identity], "left_semi").dropDuplicates([identity]))
     return kept.drop(identity)
