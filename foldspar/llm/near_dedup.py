@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from foldspar.llm.components import connected_components
 from foldspar.llm.minhash import Similarity, first_reachable
-from foldspar.llm.rows import keep_rows, map_rows, row_identity
+from foldspar.llm.rows import keep_rows, map_rows, row_identity, sparse_lookup
 from foldspar.llm.text import whole_text
 from foldspar.operators.joins import lookup
 from foldspar.operators.materialize import pin, release
@@ -118,7 +118,8 @@ def _link(texts: DataFrame, nodes: DataFrame, similarity: Similarity, block: Blo
     """The components of the graph of verified links between nodes."""
     members = _neighbourhoods(nodes)
     wanted = nodes.join(members, "node", "left_semi").select("first.id", "first.text_hash", "node")
-    bodies = pin(lookup(texts, wanted, ["id", "text_hash"], "inner").select("node", "text").dropDuplicates(["node"]))
+    fetched = sparse_lookup(texts, wanted, ["id", "text_hash"], "inner")
+    bodies = pin(fetched.select("node", "text").dropDuplicates(["node"]))
 
     sizes = pin(members.groupBy("pivot").agg(block.blocks(F.lit(True)).alias("blocks")))
     own, every = F.array(F.pmod(F.xxhash64("node"), "blocks")), F.expr("sequence(0, blocks - 1)")
@@ -140,7 +141,7 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
     crowds = pin(bands.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1"))
     # The original of a group of edited copies lies in the fullest bucket of every band.
     company = [F.sum("crowd").alias("company"), F.collect_list("bucket").alias("buckets")]
-    candidates = pin(lookup(bands, crowds, ["bucket"], "inner").groupBy("node").agg(*company))
+    candidates = pin(sparse_lookup(bands, crowds, ["bucket"], "inner").groupBy("node").agg(*company))
     seats = candidates.select("node", "company", F.explode("buckets").alias("bucket"))
     pivots = pin(seats.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("pivot")))
     pairs = lookup(seats, pivots, ["bucket"]).select("pivot", "node").distinct()
