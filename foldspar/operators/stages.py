@@ -60,7 +60,13 @@ class Stage(Saveable):
 
     def fit_stored(self, rows: DataFrame, workspace: Workspace, name: str, by: Sequence[str] = ()) -> "Fitted":
         """The fit as read from the workspace. It is made first unless one with the same settings is there."""
-        return load_or_build(workspace, name, lambda: self.fit(rows, by), recipe=[self, by])
+
+        def build() -> Fitted:
+            # Saving computes the state's tables, so they are not pinned first.
+            stage = EachGroup(self) if by and not self.handles_groups else self
+            return Fitted(stage, stage.learn(rows, list(by)), list(by))
+
+        return load_or_build(workspace, name, build, recipe=[self, by])
 
 
 @dataclass(frozen=True)
