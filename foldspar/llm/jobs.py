@@ -23,7 +23,6 @@ from foldspar.operators.materialize import pin, spread
 from foldspar.sources.tables import read_table
 from foldspar.sources.workspace import Workspace
 
-NEAR_COPIES = Similarity(percent=85, shingle_words=5)
 SOURCE_WEIGHTS = (1, 2, 3)
 MAX_EPOCHS = 3
 SEQUENCE_WORDS = 2048
@@ -123,7 +122,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies: chains of texts that share 85 percent of their five-word shingles."""
-    found = find_near_duplicates(_documents(spark, data_dir), NEAR_COPIES)
+def near_duplicates(spark: SparkSession, data_dir: str, *, percent: int = 85) -> DataFrame:
+    """Each document's group of near copies: chains of texts that share ``percent`` of their five-word shingles."""
+    found = find_near_duplicates(_documents(spark, data_dir), Similarity(percent))
     return found.select("doc_id", "n_shingles", "component_id", "kept", "component_size")

@@ -4,6 +4,7 @@ Circulant MinHash (Li and Li, 2022) needs two permutations for a signature of an
 the shingles once. Coordinate k is the least value that the second, shifted circularly by k, gives them.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -36,18 +37,24 @@ def _words(text: bytes) -> list[bytes]:
 class Similarity:
     """Texts are linked if their sets of word shingles have a Jaccard similarity of at least ``percent`` / 100.
 
-    A text with fewer words than a shingle is one shingle. Two texts are compared if they agree in one of ``bands``
-    runs of ``band_rows`` coordinates. The defaults miss one pair in 17,000 at 0.8, and one in 4 million at 0.85.
+    A text with fewer words than a shingle is one shingle. Two texts are compared if they agree in a band of
+    ``band_rows`` coordinates. There are so many bands that a pair right at the threshold is missed with a
+    probability of at most ``max_miss``, and a more similar pair far less often. Low thresholds need fewer rows.
     """
 
     percent: int = 80
     shingle_words: int = 5
-    bands: int = 32
     band_rows: int = 6
+    max_miss: float = 3e-7
 
     def __post_init__(self) -> None:
-        if not 0 < self.percent <= 100 or min(self.shingle_words, self.bands, self.band_rows) < 1:
-            raise ValueError("percent must be within 1..100, and the other settings positive")
+        if not (0 < self.percent <= 100 and 0 < self.max_miss < 1) or min(self.shingle_words, self.band_rows) < 1:
+            raise ValueError("percent must be within 1..100, max_miss a probability, and the sizes positive")
+
+    @property
+    def bands(self) -> int:
+        differs = 1 - (self.percent / 100) ** self.band_rows
+        return math.ceil(math.log(self.max_miss, differs)) if differs else 1
 
     def shingle_hashes(self, text: bytes) -> np.ndarray:
         """The distinct 64-bit hashes of a text's shingles, sorted."""

@@ -1,5 +1,6 @@
 """Streaming rows through Python in bounded batches, and finding rows again after a verdict on them."""
 
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import islice, starmap
 
@@ -14,8 +15,9 @@ from foldspar.llm.text import column, whole_text
 from foldspar.operators.joins import lookup, unused_name
 from foldspar.operators.materialize import fits_broadcast, is_stored, pin
 
-# Documents are turned into Python objects, and back into Arrow, this many at a time.
+# So many rows of a batch become Python objects at a time, and results of about this size go back as one batch.
 _ROWS_AT_ONCE = 512
+_BYTES_AT_ONCE = 2 << 20
 
 # A Bloom filter has one 64-bit word for every four keys, and at most this many: 16 MB.
 MAX_FILTER_WORDS = 1 << 21
@@ -26,9 +28,16 @@ def _tuples(columns: Sequence[pa.Array]) -> Iterator[tuple]:
         yield from zip(*[values.slice(start, _ROWS_AT_ONCE).to_pylist() for values in columns])
 
 
-def _some_at_a_time(items: Iterable) -> Iterator[list]:
-    items = iter(items)
-    return iter(lambda: list(islice(items, _ROWS_AT_ONCE)), [])
+def _some_at_a_time(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+    some, size = [], 0
+    for row in rows:
+        some.append(row)
+        size += sum(map(sys.getsizeof, row))
+        if size > _BYTES_AT_ONCE:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some
 
 
 def map_rows(rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
@@ -49,7 +58,8 @@ def map_values(function: Callable, returns: str) -> Callable[..., Column]:
     layout = to_arrow_type(kind)
 
     def run(*columns: pa.Array) -> pa.Array:
-        parts = [pa.array(some, layout) for some in _some_at_a_time(starmap(function, _tuples(columns)))]
+        results = starmap(function, _tuples(columns))
+        parts = [pa.array(some, layout) for some in iter(lambda: list(islice(results, _ROWS_AT_ONCE)), [])]
         return pa.chunked_array(parts, layout).combine_chunks()
 
     return F.arrow_udf(run, kind)

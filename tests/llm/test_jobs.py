@@ -97,7 +97,7 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_kept(results, do
     ranked = good.assign(chars=-good.text.str.len(), content=good.text.map(lambda text: "".join(words_of(text))))
     assert sorted(distinct.doc_id) == sorted(ranked.sort_values(["chars", "doc_id"]).drop_duplicates("content").doc_id)
     ids = sorted(distinct.doc_id)
-    assert sorted(unlike.doc_id) == [ids[n] for n in sorted(set(components_by_all_pairs(docs.text[ids].tolist(), 85)))]
+    assert sorted(unlike.doc_id) == [ids[n] for n in sorted(set(components_by_all_pairs(docs.text[ids].tolist(), 80)))]
 
     assert set(mixed.doc_id) < set(unlike.doc_id) and mixed.doc_id.value_counts().max() in (2, 3)
     placed = Counter(word for texts in packed.texts for text in texts for word in words_of(text))

@@ -34,6 +34,10 @@ def test_coordinates_agree_as_often_and_as_independently_as_jaccard_similarity_s
     assert agreements.reshape(-1, STRICT.band_rows).all(axis=1).mean() == pytest.approx(0.8**6, abs=0.015)
 
 
+def test_a_lower_threshold_gets_the_bands_that_it_needs():
+    assert [Similarity(percent).bands for percent in (100, 85, 80)] == [1, 32, 50]
+
+
 def test_components_of_a_long_shuffled_path_and_a_star(spark):
     path = random.Random(0).sample(range(100), 100)
     links = [*zip(path, path[1:]), *((999, leaf) for leaf in range(200, 260)), (500, 500)]
