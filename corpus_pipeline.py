@@ -11,7 +11,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from foldspar.llm.exact_dedup import drop_exact_duplicates
-from foldspar.llm.jobs import NEAR_COPIES, SEQUENCE_CONFLICTS, SEQUENCE_WORDS, plan_source_mix
+from foldspar.llm.jobs import SEQUENCE_CONFLICTS, SEQUENCE_WORDS, plan_source_mix
+from foldspar.llm.minhash import Similarity
 from foldspar.llm.near_dedup import drop_near_duplicates
 from foldspar.llm.packing import assemble_sequences, pack_documents
 from foldspar.llm.quality import drop_low_quality
@@ -33,7 +34,7 @@ def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies, and every text without words."""
-    return drop_near_duplicates(spread(docs), NEAR_COPIES)
+    return drop_near_duplicates(spread(docs), Similarity(percent=80, shingle_words=5))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
