@@ -4,9 +4,9 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from foldspar.plans import find_jobs, stores_outputs
+from foldspar.plans import Job, find_jobs, stores_outputs
 from foldspar.session import build_session
 
 
@@ -37,8 +37,8 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser, jobs = _parser(), find_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    parser, jobs = _parser(), jobs or find_jobs()
     request = parser.parse_args(arguments)
     if request.job is None:
         for name, job in jobs.items():

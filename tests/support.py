@@ -1,6 +1,7 @@
 """Comparing Spark results with DuckDB statements and with pandas."""
 
 import math
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -35,6 +36,25 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def losing_shuffle_output(spark: SparkSession, losses: int, interval: float) -> Iterator[None]:
+    """Drop all shuffle output again and again, as lost executors would, so that stages must run anew."""
+    environment, done = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
+
+    def keep_losing() -> None:
+        for _ in range(losses):
+            if not done.wait(interval):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    saboteur = threading.Thread(target=keep_losing)
+    saboteur.start()
+    try:
+        yield
+    finally:
+        done.set()
+        saboteur.join()
+
+
 def read_frame(data_dir: str, table: str) -> pd.DataFrame:
     return pd.read_parquet(f"{data_dir}/{table}.parquet")
 
@@ -71,11 +91,12 @@ def statement_of(job: Callable) -> Path:
     return Path(job.__code__.co_filename).with_name(f"{job.__name__}.sql")
 
 
-def run_statement(job: Callable, data_dir: str) -> pa.Table:
+def run_statement(job: Callable, data_dir: str, name: str | None = None) -> pa.Table:
+    """The result of the job's own statement, or of the one beside it that has this name."""
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
             database.read_parquet(str(path)).create_view(path.stem)
-        return pa.table(database.sql(statement_of(job).read_text(encoding="utf-8")))
+        return pa.table(database.sql(statement_of(job).with_stem(name or job.__name__).read_text(encoding="utf-8")))
 
 
 def _close(left: object, right: object) -> bool:
