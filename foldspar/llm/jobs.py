@@ -1,6 +1,6 @@
 """The corpus operators with production settings, each applied to the whole ``documents`` table of a folder.
 
-A ``.sql`` file with a job's name states for DuckDB the columns of its result that SQL can state.
+The ``.sql`` files beside this module state for DuckDB those leading columns of a result that SQL can state.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -126,3 +126,17 @@ def near_duplicates(spark: SparkSession, data_dir: str, *, percent: int = 85) ->
     """Each document's group of near copies: chains of texts that share ``percent`` of their five-word shingles."""
     found = find_near_duplicates(_documents(spark, data_dir), Similarity(percent))
     return found.select("doc_id", "n_shingles", "component_id", "kept", "component_size")
+
+
+JOBS = (
+    document_shards,
+    quality_report,
+    surrogate_texts,
+    license_report,
+    source_mix,
+    exact_duplicates,
+    document_languages,
+    sequence_placements,
+    secret_report,
+    near_duplicates,
+)

@@ -7,27 +7,29 @@ import pytest
 import corpus_pipeline
 from foldspar.llm import jobs
 from tests.llm.corpus import CLASHING, ODD_TEXTS, components_by_all_pairs, words_of
-from tests.support import JobResults, assert_same_table, read_frame, run_statement, statement_of
-
-JOBS = [
-    jobs.document_shards,
-    jobs.quality_report,
-    jobs.surrogate_texts,
-    jobs.license_report,
-    jobs.source_mix,
-    jobs.exact_duplicates,
-    jobs.document_languages,
-    jobs.sequence_placements,
-    jobs.secret_report,
-    jobs.near_duplicates,
-]
+from tests.support import (
+    AS_IF_LARGE,
+    JobResults,
+    assert_same_table,
+    losing_shuffle_output,
+    read_frame,
+    run_statement,
+    settings,
+)
+
+STATEMENTS = {
+    "quality_counts": jobs.quality_report,
+    "license_names": jobs.license_report,
+    "mix_targets": jobs.source_mix,
+    "exact_duplicates": jobs.exact_duplicates,
+}
 
 
 def run_all(spark, table: pa.Table, folder) -> JobResults:
     for name in CLASHING:
         table = table.append_column(name, pa.repeat("mine", table.num_rows))
     pq.write_table(table, folder / "documents.parquet")
-    return JobResults(spark, [corpus_pipeline.run, *JOBS], str(folder))
+    return JobResults(spark, [corpus_pipeline.run, *jobs.JOBS], str(folder))
 
 
 @pytest.fixture(scope="module")
@@ -43,17 +45,25 @@ def docs(results):
     return read_frame(results.data_dir, "documents").set_index("doc_id").sort_index().fillna({"text": ""})
 
 
-@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("job", jobs.JOBS)
 def test_every_document_is_in_the_result(results, docs, job):
     assert set(results.frame(job).doc_id) == set(docs.index)
 
 
-@pytest.mark.parametrize("job", [job for job in JOBS if statement_of(job).exists()])
-def test_a_job_matches_its_statement(results, job):
-    expected = run_statement(job, results.data_dir)
+@pytest.mark.parametrize(("name", "job"), STATEMENTS.items())
+def test_a_job_matches_its_statement(results, name, job):
+    expected = run_statement(job, results.data_dir, name)
     assert_same_table(results.table(job).select(range(expected.num_columns)), expected)
 
 
+def test_a_rerun_without_broadcasts_and_with_lost_shuffle_output_agrees(spark, results):
+    every = [corpus_pipeline.run, *jobs.JOBS]
+    with losing_shuffle_output(spark, 25, 1.0), settings(spark, AS_IF_LARGE):
+        again = JobResults(spark, every, results.data_dir)
+    for job in every:
+        assert_same_table(again.table(job), results.table(job))
+
+
 def test_quality_verdicts_agree_with_the_labels(results, small_dir):
     judged = results.frame(jobs.quality_report).merge(read_frame(small_dir, "labels"))
     assert not judged.kept[judged.base_failed].any()
@@ -108,5 +118,5 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_kept(results, do
 
 def test_an_empty_table_gives_empty_results_with_the_usual_columns(spark, results, small_dir, tmp_path):
     empty = run_all(spark, pq.read_schema(f"{small_dir}/documents.parquet").empty_table(), tmp_path)
-    for job in [*JOBS, corpus_pipeline.run]:
+    for job in [*jobs.JOBS, corpus_pipeline.run]:
         assert (empty.table(job).num_rows, empty.table(job).column_names) == (0, results.table(job).column_names)
