@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from foldspar.llm.components import connected_components
 from foldspar.llm.minhash import Similarity, first_reachable
-from foldspar.llm.rows import keep_rows, map_rows, row_identity, sparse_lookup
+from foldspar.llm.rows import keep_rows, map_rows, might_match, row_identity, sparse_lookup
 from foldspar.llm.text import whole_text
 from foldspar.operators.joins import lookup
 from foldspar.operators.materialize import pin, release
@@ -34,7 +34,7 @@ from foldspar.operators.materialize import pin, release
 class BlockSize:
     """About how many texts, and shingles in all, make a block. It bounds a task's memory and changes no link."""
 
-    texts: int = 1000
+    texts: int = 500
     shingles: int = 200_000
 
     def blocks(self, counted: Column) -> Column:
@@ -117,24 +117,32 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
 def _link(texts: DataFrame, nodes: DataFrame, similarity: Similarity, block: BlockSize) -> DataFrame:
     """The components of the graph of verified links between nodes."""
     members = _neighbourhoods(nodes)
-    wanted = nodes.join(members, "node", "left_semi").select("first.id", "first.text_hash", "node")
-    fetched = sparse_lookup(texts, wanted, ["id", "text_hash"], "inner")
-    bodies = pin(fetched.select("node", "text").dropDuplicates(["node"]))
-
     sizes = pin(members.groupBy("pivot").agg(block.blocks(F.lit(True)).alias("blocks")))
     own, every = F.array(F.pmod(F.xxhash64("node"), "blocks")), F.expr("sequence(0, blocks - 1)")
-    tile = F.explode(F.when(F.col("node") == F.col("pivot"), every).otherwise(own)).alias("tile")
-    components = connected_components(_verify(lookup(members, sizes, ["pivot"]).select("*", tile), bodies, similarity))
+    seat = F.struct("pivot", F.when(F.col("node") == F.col("pivot"), every).otherwise(own).alias("tile"))
+    seats = lookup(members, sizes, ["pivot"]).groupBy("node").agg(F.collect_list(seat).alias("seats"))
+    bodies = pin(_with_texts(seats, nodes, texts))
+    tiles = bodies.select("node", "text", F.inline("seats")).withColumn("tile", F.explode("tile"))
+    components = connected_components(_verify(tiles, similarity))
 
     split = sizes.where("blocks > 1")
     if not split.isEmpty():
         undecided = _with_component(lookup(members, split, ["pivot"], "left_semi"), components)
-        tiles = _tiles_across(_may_link_across(undecided, bodies, similarity), components, block)
-        components = connected_components(components.union(_verify(tiles, bodies, similarity)))
+        tiles = _tiles_across(_may_link_across(undecided, bodies.drop("seats"), similarity), components, block)
+        links = _verify(sparse_lookup(bodies.drop("seats"), tiles, ["node"], "inner"), similarity)
+        components = connected_components(components.union(links))
     release(members, bodies, sizes)
     return components
 
 
+def _with_texts(wanted: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add each node's ``text``. Repeats of a row are merged before the one shuffle that this takes."""
+    identity = F.struct("first.id", "first.text_hash").alias("identity")
+    named = pin(wanted.join(nodes.select("node", identity), "node"))
+    known = texts.select(F.struct("id", "text_hash").alias("identity"), "text").where(might_match(named, ["identity"]))
+    return known.dropDuplicates(["identity"]).join(named.hint("merge"), "identity").drop("identity")
+
+
 def _neighbourhoods(nodes: DataFrame) -> DataFrame:
     """A pinned table of (pivot, node, n_shingles) in which any two nodes that share a bucket share a pivot."""
     bands = nodes.select("node", F.explode("bands").alias("bucket"))
@@ -150,7 +158,7 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
     return members
 
 
-def _verify(tiles: DataFrame, bodies: DataFrame, similarity: Similarity) -> DataFrame:
+def _verify(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare the texts within each (pivot, tile). The links returned span the same components as all true ones."""
 
     def verify(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -159,9 +167,8 @@ def _verify(tiles: DataFrame, bodies: DataFrame, similarity: Similarity) -> Data
             roots = first_reachable(similarity.links(texts))
             yield from ((node, nodes[root]) for node, root in zip(nodes, roots) if node != nodes[root])
 
-    filled = tiles.join(bodies.hint("merge"), "node").select("pivot", "tile", "node", "text")
-    in_order = filled.repartition("pivot", "tile").sortWithinPartitions("pivot", "tile", "node")
-    return map_rows(in_order, verify, "node bigint, other bigint")
+    dealt = tiles.select("pivot", "tile", "node", "text").repartition("pivot", "tile")
+    return map_rows(dealt.sortWithinPartitions("pivot", "tile", "node"), verify, "node bigint, other bigint")
 
 
 def _in_several_components(members: DataFrame) -> DataFrame:
@@ -183,7 +190,7 @@ def _may_link_across(members: DataFrame, bodies: DataFrame, similarity: Similari
             yield *member, similarity.shingle_hashes(text).view(np.int64)
 
     members = pin(_in_several_components(members))
-    filled = members.join(bodies.hint("merge"), "node").select("pivot", "node", "component", "text")
+    filled = sparse_lookup(bodies, members, ["node"], "inner").select("pivot", "node", "component", "text")
     hashed = map_rows(filled, hash_shingles, "pivot bigint, node bigint, component bigint, shingle array<bigint>")
     shingles = hashed.withColumn("shingle", F.explode("shingle"))
     bridges = shingles.groupBy("pivot", "shingle").agg(F.expr("min(component) < max(component) AS bridges"))

@@ -70,22 +70,29 @@ def row_identity(key: str, text: str) -> Column:
     return F.struct(column(key).alias("id"), F.xxhash64(whole_text(text)).alias("text_hash"))
 
 
-def sparse_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """``lookup`` for many or heavy rows of which few have a match. The keys must have the same types on both sides.
+def might_match(table: DataFrame, keys: Sequence[str]) -> Column:
+    """A Bloom filter of a stored table's keys, as a condition on rows whose keys have the same names and types.
 
-    If the table is too large to broadcast, a Bloom filter of its keys lets the other rows skip the shuffle. If it
-    is too large even for that, all rows are shuffled. The result is the same in every case.
+    It holds for every row with a match and for few others, or for all rows if the filter would be too large.
     """
-    table = table if is_stored(table) else pin(table)
-    if fits_broadcast(table) or (size := table.count() // 4 + 1) > MAX_FILTER_WORDS:
-        return lookup(rows, table, keys, how)
+    size = table.count() // 4 + 1
+    if size > MAX_FILTER_WORDS:
+        return F.lit(True)
     hashed = f"xxhash64({', '.join(map(quoted, keys))})"
     word = F.expr(f"int(pmod({hashed}, {size}))")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (40, 46, 52, 58)))
-    marks = rows.sparkSession.range(size).selectExpr("id", "0L AS bits").union(table.select(word, bits))
+    marks = table.sparkSession.range(size).selectExpr("id", "0L AS bits").union(table.select(word, bits))
     words = marks.groupBy("id").agg(F.bit_or("bits").alias("bits"))
     bloom = pin(words.agg(F.sort_array(F.collect_list(F.struct("id", "bits")))["bits"].alias("words")))
-    passes = bloom.scalar()[word].bitwiseAND(bits) == bits
+    return bloom.scalar()[word].bitwiseAND(bits) == bits
+
+
+def sparse_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """``lookup`` for many or heavy rows of which few have a match. Those that cannot match skip the shuffle."""
+    table = table if is_stored(table) else pin(table)
+    if fits_broadcast(table):
+        return lookup(rows, table, keys, how)
+    passes = might_match(table, keys)
     joined = lookup(rows.where(passes), table, keys, how)
     return joined if how in ("inner", "left_semi") else joined.unionByName(rows.where(~passes), True)
 
