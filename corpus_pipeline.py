@@ -16,7 +16,7 @@ from foldspar.llm.minhash import Similarity
 from foldspar.llm.near_dedup import drop_near_duplicates
 from foldspar.llm.packing import assemble_sequences, pack_documents
 from foldspar.llm.quality import drop_low_quality
-from foldspar.operators.materialize import spread
+from foldspar.operators.materialize import pin, spread
 from foldspar.session import build_session
 from foldspar.sources.tables import read_table
 from foldspar.sources.workspace import Workspace
@@ -29,12 +29,12 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts equal but for white space keep the longest, then the smallest id. Of a repeated row keep one."""
-    return drop_exact_duplicates(spread(docs))
+    return drop_exact_duplicates(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies, and every text without words."""
-    return drop_near_duplicates(spread(docs), Similarity(percent=80, shingle_words=5))
+    return drop_near_duplicates(docs, Similarity(percent=80, shingle_words=5))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,6 +59,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the stages on ``documents``, storing each result. With the same ``out_dir`` a rerun resumes."""
     workspace, docs = Workspace(spark, out_dir), read_table(spark, sf_dir, "documents")
+    if (shared_out := spread(docs)) is not docs:
+        docs = pin(shared_out)
     for name, stage in STAGES:
         docs = workspace.cached(name, partial(stage, spark, docs, sf_dir))
     return docs

@@ -9,7 +9,7 @@ leading bits of their SHA-256. A bucket has a cuckoo filter, and stores each of
 - Deleting a text takes its fingerprint out of the filter, so that it counts as new again.
 
 Buckets split as the index grows, so a task holds a bounded amount of text. Copies are merged before the
-shuffle, so a text that fills a third of the corpus reaches its bucket about once per input partition.
+shuffle, so a text that fills a third of the corpus reaches its bucket only once per 16 MB of other text.
 """
 
 from collections.abc import Iterable, Iterator
@@ -25,7 +25,7 @@ from foldspar.llm.cuckoo import CuckooFilter
 from foldspar.llm.rows import keep_rows, map_rows, row_identity
 from foldspar.llm.text import ascii_lower, whole_text, without_white_space
 from foldspar.operators.joins import lookup
-from foldspar.operators.materialize import pin, small_table
+from foldspar.operators.materialize import pin, pin_result, small_table
 from foldspar.sources.workspace import Workspace
 
 # What a record is to its bucket, in the order in which the bucket reads them: the filter, the key of a stored
@@ -230,7 +230,8 @@ def find_exact_duplicates(
     Of equal texts the row with the most code points stays, then the one with the smallest key, null last.
     Null, empty and blank texts are all equal. Repeats of one row count in ``group_size`` and share a verdict.
     """
-    return DigestIndex.empty(docs.sparkSession, compare_text).insert(docs, key, text).match(docs, key, text)
+    index = DigestIndex.empty(docs.sparkSession, compare_text)
+    return pin_result(lambda: index.insert(docs, key, text).match(docs, key, text))
 
 
 def drop_exact_duplicates(

@@ -13,7 +13,7 @@ No list of candidate pairs is ever made, and no bucket is capped:
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 from operator import itemgetter
 
@@ -28,6 +28,9 @@ from foldspar.llm.rows import keep_rows, map_rows, might_match, row_identity, sp
 from foldspar.llm.text import whole_text
 from foldspar.operators.joins import lookup
 from foldspar.operators.materialize import pin, release
+from foldspar.session import shuffle_partitions
+
+_LEAST_BLOCK_TEXTS = 64
 
 
 @dataclass(frozen=True)
@@ -37,6 +40,11 @@ class BlockSize:
     texts: int = 500
     shingles: int = 200_000
 
+    def for_members(self, members: DataFrame) -> "BlockSize":
+        """Smaller blocks, if one of this size would be more than a task's even share of the members."""
+        share = members.count() // shuffle_partitions(members.sparkSession)
+        return replace(self, texts=min(self.texts, max(share, _LEAST_BLOCK_TEXTS)))
+
     def blocks(self, counted: Column) -> Column:
         """An aggregate: the number of blocks that the counted nodes fill."""
         shingles = F.zeroifnull(F.sum(F.when(counted, F.col("n_shingles"))))
@@ -117,6 +125,7 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
 def _link(texts: DataFrame, nodes: DataFrame, similarity: Similarity, block: BlockSize) -> DataFrame:
     """The components of the graph of verified links between nodes."""
     members = _neighbourhoods(nodes)
+    block = block.for_members(members)
     sizes = pin(members.groupBy("pivot").agg(block.blocks(F.lit(True)).alias("blocks")))
     own, every = F.array(F.pmod(F.xxhash64("node"), "blocks")), F.expr("sequence(0, blocks - 1)")
     seat = F.struct("pivot", F.when(F.col("node") == F.col("pivot"), every).otherwise(own).alias("tile"))

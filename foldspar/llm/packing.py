@@ -152,15 +152,22 @@ def assemble_sequences(docs: DataFrame, placements: DataFrame, key: str = "doc_i
     document is unchanged, and the pieces of a cut one give it back when they are joined.
     """
     identity = row_identity(key, text)
-    names = [identity["id"].cast("bigint").alias("id"), identity["text_hash"].alias("text_hash")]
-    bodies = docs.select(*names, whole_text(text).alias("text")).dropDuplicates(["id", "text_hash"])
-    placed = placements.withColumnRenamed(key, "id").where("sequence_id IS NOT NULL")
+    name = F.struct(identity["id"].cast("bigint").alias("id"), identity["text_hash"].alias("text_hash"))
+    bodies = docs.select(name.alias("identity"), whole_text(text).alias("text")).dropDuplicates(["identity"])
+    placed = pin(placements.withColumnRenamed(key, "id").where("sequence_id IS NOT NULL"))
+    placed = placed.withColumn("identity", F.struct("id", "text_hash"))
+    # Pieces meet their text where its repeats were merged. Those of a row with very many copies are salted instead.
+    filled = placed.where(F.col("copy") < _COPIES_AT_ONCE).join(bodies.hint("merge"), "identity")
+    excess = placed.where(F.col("copy") >= _COPIES_AT_ONCE)
+    if not excess.isEmpty():
+        crowded = bodies.join(excess.select("identity").distinct(), "identity", "left_semi")
+        filled = filled.unionByName(lookup(excess, crowded, ["identity"]))
 
     words = matches(F.col("text"), rf"\s*+{WORD}\s*+")
     part = F.array_join(F.slice(words, (F.col("start") + 1).cast("int"), F.col("length").cast("int")), "")
     piece = F.struct("offset", "id", "source", "start", "length", part.alias("text"))
     # A sequence has at most as many pieces as tokens, so the list is bounded by the capacity.
-    sequences = lookup(placed, bodies, ["id", "text_hash"]).groupBy("sequence_id")
+    sequences = filled.groupBy("sequence_id")
     packed = sequences.agg(F.sum("length").alias("n_words"), F.sort_array(F.collect_list(piece)).alias("pieces"))
     lists = {"doc_ids": "id", "sources": "source", "starts": "start", "lengths": "length", "texts": "text"}
     return packed.withColumns({name: F.col("pieces")[field] for name, field in lists.items()}).drop("pieces")

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from foldspar.llm.text import ascii_lower, ascii_upper, column, let, matches, whole_text
 
-_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_=-")
+_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-")
 ALPHABET = "".join(_CLASSES)
-_SYMBOL = "[A-Za-z0-9+/_=-]"
+_SYMBOL = "[A-Za-z0-9+/_-]"
 
 # Words common in program text, so that code is not mistaken for secrets when the corpus is prose.
 CODE_WORDS = """
@@ -114,7 +114,7 @@ def _identifier() -> Column:
     capitalised = [F.overlay(word, ascii_upper(F.left(word, F.lit(1))), 1) for word in words]
     number = F.pmod(F.xxhash64("id", "seed"), F.lit(20_000)).cast("int")
     date = F.date_from_unix_date(number).cast("string")
-    ruler = F.repeat(_pick(F.lit(list("+/_=-0"))), 4)
+    ruler = F.repeat(_pick(F.lit(list("+/_-0"))), 4)
     styles = [
         F.concat(ruler, words[0], ruler),
         F.concat(*words),
@@ -127,7 +127,7 @@ def _identifier() -> Column:
         ascii_upper(F.concat_ws("_", *words)),
         F.concat_ws("-", *words, date),
         F.concat_ws("/", words[0], capitalised[1], words[2], F.abs(F.hash("id", "seed") % 10**9)),
-        F.concat(words[0], F.lit("="), words[1], F.lit("+"), capitalised[2]),
+        F.concat_ws("+", words[0], words[1], capitalised[2]),
     ]
     return _pick(F.array(*styles), "seed")
 

@@ -1,6 +1,6 @@
 """Intermediate results, and the size checks that decide what may be broadcast or collected."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -55,6 +55,13 @@ def temporary_pins() -> Iterator[None]:
         _TEMPORARY.reset(token)
 
 
+def pin_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """Pin what ``build`` returns, and release all that it pinned on the way."""
+    with temporary_pins():
+        pin(build())
+        return _TEMPORARY.get().pop()
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate from the sizes of the files read. It does not see rows that ``explode`` adds."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

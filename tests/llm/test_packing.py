@@ -43,7 +43,9 @@ def test_every_token_is_placed_once_tightly_without_conflicts_and_whatever_the_p
 
 def test_a_row_repeated_very_often_is_spread_over_lots_and_never_meets_itself(spark):
     docs = spark.range(10_000).selectExpr("7L AS doc_id", "'a b' AS text", "'web' AS source")
-    placed = to_frame(pack_documents(docs, 100, lot_pieces=500), "copy")
+    placements = pack_documents(docs, 100, lot_pieces=500)
+    placed = to_frame(placements, "copy")
+    assert assemble_sequences(docs, placements).where("texts = array('a b')").count() == 10_000
     assert placed.index.tolist() == list(range(10_000)) and placed.sequence_id.is_unique
     assert (placed.sequence_id // (1 << 24)).value_counts().max() < 700
 

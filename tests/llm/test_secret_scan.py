@@ -67,6 +67,11 @@ def test_unseen_random_keys_are_found_and_real_identifiers_are_not(spark, model)
     assert len(names) > 100 and flagged([*names, "12345678901234567890123", "-" * 40, "=" * 40, "_" * 40]) == []
 
 
+def test_a_value_is_scored_without_the_name_that_it_is_assigned_to(spark, model):
+    scanned = scan_secrets(documents(spark, ["application_session_identifier=x7Kq2Zp9Vb4Lw8Rt1Yc6=="]), model)
+    assert list(map(tuple, scanned.first().secrets)) == [("random", 31, 51)]
+
+
 def test_redaction_masks_each_run_of_overlapping_spans_once(spark, model):
     texts = [f'😀 token = "{"3fa9c1" * 6}" and AKIA{"Q7" * 8}.', "nothing here", None]
     redacted = redact_secrets(scan_secrets(documents(spark, texts), model), "*")
