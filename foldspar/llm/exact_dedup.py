@@ -1,18 +1,19 @@
 """Exact deduplication through an index of cuckoo filters over the digests of the live texts.
 
-Two texts are equal if they are identical without their white space. The index is cut into buckets by the
-leading bits of their SHA-256. A bucket has a cuckoo filter, and stores each of its distinct texts once.
+Two texts are equal if their content, the text without its white space, is identical. The index is cut into
+buckets by the leading bits of the content's SHA-256, and each bucket has a cuckoo filter.
 
 - A text that misses the filter is new for certain, and is inserted without a look at the store.
-- A text that hits it is compared with the bucket's stored content, which sorts out false hits.
-- A filter that overflows is rebuilt at twice the size from the bucket's stored keys.
+- A text that hits it is looked up among the bucket's stored keys, which sorts out false hits, and is then
+  compared with the content under that key. The texts of misses stay where they are.
+- A filter that overflows is rebuilt at a larger size from the bucket's stored keys.
 - Deleting a text takes its fingerprint out of the filter, so that it counts as new again.
 
-Buckets split as the index grows, so a task holds a bounded amount of text. Copies are merged before the
-shuffle, so a text that fills a third of the corpus reaches its bucket only once per 16 MB of other text.
+Buckets split as the index grows, so a task holds a bounded number of keys. Copies are merged before each
+shuffle, so a text that fills a third of the corpus reaches its bucket about once per input partition.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 from itertools import groupby
 from operator import itemgetter
@@ -22,220 +23,260 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldspar.llm.cuckoo import CuckooFilter
-from foldspar.llm.rows import keep_rows, map_rows, row_identity
-from foldspar.llm.text import ascii_lower, whole_text, without_white_space
+from foldspar.llm.rows import keep_rows, map_rows, might_match, row_identity
+from foldspar.llm.text import ascii_lower, column, whole_text, without_white_space
 from foldspar.operators.joins import lookup
-from foldspar.operators.materialize import pin, pin_result, small_table
+from foldspar.operators.materialize import pin, small_table
 from foldspar.sources.workspace import Workspace
 
-# What a record is to its bucket, in the order in which the bucket reads them: the filter, the key of a stored
-# text, a stored text with its content, a text to insert, and the key of a text to delete.
-_FILTER, _KEY, _STORED, _INSERT, _DELETE = range(5)
+# What a record is to its bucket, in the order in which the bucket reads them.
+_FILTER, _STORED, _ARRIVAL, _DELETION = range(4)
 
-_ENTRY = "digest binary, content binary, length int, keep_id bigint, text_hash bigint, group_size bigint"
-_RECORD = f"bucket bigint, role int, {_ENTRY}"
-_BYTES_PER_ENTRY = 400
-_MERGE_BUFFER_BYTES = 16 << 20
+_ENTRY = "digest binary, length int, keep_id bigint, text_hash bigint, group_size bigint"
+_RECORD = f"bucket bigint, role int, slots binary, {_ENTRY}"
+_TABLES = {"entries": _ENTRY, "filters": "bucket bigint, slots binary", "contents": "digest binary, content string"}
+_MERGE_BUFFER_KEYS = 100_000
 
 
 class _Entry(NamedTuple):
-    """A distinct text, the row that stands for it with that row's length, and the number of its rows."""
+    """A distinct text: its digest, the row that stands for it with that row's length, and the number of its rows."""
 
-    digest: bytes | None
-    content: bytes
+    digest: bytes | None = None
     length: int | None = None
     keep_id: int | None = None
     text_hash: int | None = None
     group_size: int | None = None
 
     def merged(self, other: "_Entry") -> "_Entry":
-        if self.content != other.content:
-            raise ValueError(f"different contents share the digest {self.digest.hex()}; the index is damaged")
         best = min(self, other, key=lambda own: (-own.length, own.keep_id is None, own.keep_id, own.text_hash))
         return best._replace(group_size=self.group_size + other.group_size)
 
 
 class _Bucket:
-    """One bucket while a task changes it. Of the stored texts it holds only those that an arrival may equal."""
+    """One bucket while a task changes it. Of the stored entries it holds only those that an arrival has hit.
+
+    That is enough to go on after an overflow, but a restored filter is then ``incomplete``.
+    """
 
     def __init__(self) -> None:
-        self.filter, self.restored = CuckooFilter(), False
-        self.keys: dict[bytes, None] = {}
+        self.filter, self.restored, self.incomplete = CuckooFilter(), False, False
         self.entries: dict[bytes, _Entry] = {}
 
-    def apply(self, role: int, entry: _Entry) -> None:
+    def apply(self, role: int, slots: bytes | None, entry: _Entry) -> None:
         digest = entry.digest
         if role == _FILTER:
-            self.filter, self.restored = CuckooFilter(entry.content), True
-        elif role == _DELETE:
-            if digest in self.filter and digest in self.keys:
-                self.filter.remove(digest)
-                del self.keys[digest]
-        elif role == _INSERT and digest in self.filter and digest in self.entries:
+            self.filter, self.restored = CuckooFilter(slots), True
+        elif role == _STORED:
+            self.entries[digest] = entry
+        elif role == _DELETION:
+            self.filter.remove(digest)
+        elif digest in self.filter and digest in self.entries:
             self.entries[digest] = self.entries[digest].merged(entry)
         else:
-            self.keys[digest] = None
-            if role != _KEY:
-                self.entries[digest] = entry
-            if (role == _INSERT or not self.restored) and not self.filter.add(digest):
-                self.filter = self.filter.resized(self.keys)
+            self.entries[digest] = entry
+            if not self.filter.add(digest):
+                self.filter, self.incomplete = self.filter.resized(self.entries), self.restored
 
 
 def _merge_nearby_copies(rows: Iterator[tuple]) -> Iterator[_Entry]:
     held: dict[bytes, _Entry] = {}
-    size = 0
     for entry in map(_Entry._make, rows):
         earlier = held.get(entry.digest)
         held[entry.digest] = earlier.merged(entry) if earlier else entry
-        size += 0 if earlier else len(entry.content) + _BYTES_PER_ENTRY
-        if size > _MERGE_BUFFER_BYTES:
+        if len(held) == _MERGE_BUFFER_KEYS:
             yield from held.values()
-            held, size = {}, 0
+            held = {}
     yield from held.values()
 
 
 def _update_buckets(records: Iterator[tuple]) -> Iterator[tuple]:
     for number, own in groupby(records, itemgetter(0)):
         bucket = _Bucket()
-        for _, role, *entry in own:
-            bucket.apply(role, _Entry(*entry))
-        yield number, _FILTER, *_Entry(None, bucket.filter.to_bytes())
-        yield from ((number, _STORED, *entry) for entry in bucket.entries.values())
+        for _, role, slots, *entry in own:
+            bucket.apply(role, slots, _Entry(*entry))
+        yield number, _FILTER, None if bucket.incomplete else bucket.filter.to_bytes(), *_Entry()
+        yield from ((number, _STORED, None, *entry) for entry in bucket.entries.values())
 
 
 def _probe_buckets(records: Iterator[tuple]) -> Iterator[tuple]:
     for _, own in groupby(records, itemgetter(0)):
         live = CuckooFilter()
-        for _, role, digest, content, *_ in own:
+        for _, role, slots, digest, *_ in own:
             if role == _FILTER:
-                live = CuckooFilter(content)
+                live = CuckooFilter(slots)
             elif digest in live:
                 yield (digest,)
 
 
-def _digest(text: str) -> Column:
-    return F.unhex(F.sha2(without_white_space(whole_text(text)), 256)).alias("digest")
+def _with_content(docs: DataFrame, text: str, *carried: Column) -> DataFrame:
+    """Each row's ``digest`` and ``content``. A generator computes them once, however often a filter names them."""
+
+    def digested(content: Column) -> Column:
+        return F.struct(F.unhex(F.sha2(content, 256)).alias("digest"), content.alias("content"))
+
+    return docs.select(F.inline(F.transform(F.array(without_white_space(whole_text(text))), digested)), *carried)
+
+
+def _digests(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """A pinned table of each row's ``digest``, ``length`` and ``identity``."""
+    facts = [F.length(whole_text(text)).alias("length"), row_identity(key, text).alias("identity")]
+    return pin(_with_content(docs, text, *facts).drop("content"))
+
+
+def _verdicts(digests: DataFrame, entries: DataFrame, key: str) -> DataFrame:
+    is_keeper = F.expr("identity.id <=> keep_id AND identity.text_hash = text_hash")
+    return lookup(digests, entries.drop("length"), ["digest"]).select(
+        F.col("identity.id").alias(key),
+        "keep_id",
+        F.zeroifnull("group_size").alias("group_size"),
+        (F.isnull("group_size") | is_keeper).alias("kept"),
+        ascii_lower(F.hex("digest")).alias("text_sha256"),
+        "identity",
+    )
 
 
 @dataclass(frozen=True)
 class DigestIndex:
     """The distinct texts seen so far. Every change returns a new index and leaves this one valid.
 
-    ``entries`` has a row for each live text and ``filters`` one for each of the ``2 ** bits`` buckets in use.
-    A bucket holds about ``bucket_bytes`` at most. With ``compare_text`` off, no content is stored or shuffled,
-    and a hit is confirmed by the whole SHA-256 alone.
+    ``entries`` has a row for each live text, and ``filters`` one for each of the ``2 ** bits`` buckets in use. A
+    bucket has about ``bucket_keys`` at most. ``contents`` reads the inserted documents until the index is saved.
+    With ``compare_text`` off it stays empty, and a hit is confirmed by the whole SHA-256 alone.
     """
 
     entries: DataFrame
     filters: DataFrame
+    contents: DataFrame
     compare_text: bool
-    bucket_bytes: int
+    bucket_keys: int
     bits: int = 0
-    inserted_bytes: int = 0
+    inserted_rows: int = 0
 
     @classmethod
-    def empty(cls, spark: SparkSession, compare_text: bool = True, bucket_bytes: int = 1 << 20) -> "DigestIndex":
-        filters = small_table(spark, [], "bucket bigint, content binary")
-        return cls(small_table(spark, [], _ENTRY), filters, compare_text, bucket_bytes)
+    def empty(cls, spark: SparkSession, compare_text: bool = True, bucket_keys: int = 1024) -> "DigestIndex":
+        return cls(*[small_table(spark, [], schema) for schema in _TABLES.values()], compare_text, bucket_keys)
 
     @classmethod
     def load(cls, workspace: Workspace, name: str = "digest_index") -> "DigestIndex":
         """The index last saved under this name."""
         version = workspace.require(name)
-        tables = [workspace.spark.read.parquet((version.folder / part).path) for part in ("entries", "filters")]
-        return cls(*tables, **version.facts)
+        return cls(*[workspace.spark.read.parquet((version.folder / part).path) for part in _TABLES], **version.facts)
 
     def save(self, workspace: Workspace, name: str = "digest_index") -> "DigestIndex":
-        """Store the index in one piece, and return it as read back."""
+        """Store the index in one piece, with the content of each live text once, and return it as read back."""
+        live = self.contents.dropDuplicates(["digest"]).join(self.entries.hint("merge"), "digest", "left_semi")
+        settings = vars(self) | {"contents": live}
         with workspace.new_version(name) as version:
-            settings = dict(vars(self))
-            for part in ("entries", "filters"):
+            for part in _TABLES:
                 (version.folder / part).write_table(settings.pop(part))
             version.facts.update(settings)
         return self.load(workspace, name)
 
     def insert(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> "DigestIndex":
         """Add documents with integer keys. Each row counts, also one that was inserted before."""
-        identity, original = row_identity(key, text), whole_text(text)
-        stored = original if self.compare_text else F.lit("")
-        content = without_white_space(stored).cast("binary")
-        facts = [F.length(original), identity["id"].cast("bigint"), identity["text_hash"], F.lit(1).cast("bigint")]
-        arrivals = map_rows(docs.select(_digest(text), content, *facts), _merge_nearby_copies, _ENTRY)
-
-        size = docs.agg(F.zeroifnull(F.sum(F.octet_length(stored) + _BYTES_PER_ENTRY))).first()[0]
-        grown = self._with_room_for(size)
-        if not self.inserted_bytes:
-            return grown._updated(self.entries, {_INSERT: arrivals})
-        arrivals = pin(arrivals)
-        hits = self._probe(arrivals.select("digest"))
-        hit, rest = (lookup(self.entries, hits, ["digest"], how) for how in ("left_semi", "left_anti"))
-        return grown._updated(rest, {_KEY: rest.select("digest"), _STORED: hit, _INSERT: arrivals})
+        return self._insert(_digests(docs, key, text), _with_content(docs, text))
 
     def delete(self, docs: DataFrame, text: str = "text") -> "DigestIndex":
         """Forget these texts with all their copies. Texts that are not live are ignored."""
-        hits = self._probe(docs.select(_digest(text)).distinct())
-        rest = lookup(self.entries, hits, ["digest"], "left_anti")
-        return self._updated(rest, {_KEY: self.entries.select("digest"), _DELETE: hits})
+        hit, rest = self._split_by_hits(_with_content(docs, text).select("digest").distinct())
+        _, filters = self._apply({_FILTER: self.filters, _DELETION: hit})
+        return replace(self, entries=rest, filters=filters)
 
     def match(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         """For each row: its key, ``keep_id``, ``group_size``, ``kept``, ``text_sha256`` and its ``identity``.
 
         A text that is not in the index has a null ``keep_id`` and a ``group_size`` of 0, and is kept.
         """
-        digests = pin(docs.select(row_identity(key, text).alias("identity"), _digest(text)))
-        found = lookup(digests, self.entries.drop("content", "length"), ["digest"])
-        is_keeper = F.expr("identity.id <=> keep_id AND identity.text_hash = text_hash")
-        return found.select(
-            F.col("identity.id").alias(key),
-            "keep_id",
-            F.zeroifnull("group_size").alias("group_size"),
-            (F.isnull("group_size") | is_keeper).alias("kept"),
-            ascii_lower(F.hex("digest")).alias("text_sha256"),
-            "identity",
-        )
-
-    def _with_room_for(self, size: int) -> "DigestIndex":
-        """If the buckets must split, their filters are left out, to be rebuilt from the stored keys."""
-        total = self.inserted_bytes + size
-        bits = (total // self.bucket_bytes).bit_length()
-        filters = self.filters if bits == self.bits else self.filters.where(F.lit(False))
-        return replace(self, filters=filters, bits=bits, inserted_bytes=total)
-
-    def _by_bucket(self, parts: Iterable[tuple[int, DataFrame]]) -> DataFrame:
-        """The filters and the given records, with each bucket's together and in the order of their roles."""
-        leading = F.conv(F.hex(F.substring("digest", 1, 7)), 16, 10).cast("bigint")
-        bucket = F.shiftright(leading, 56 - self.bits)
+        digests = _digests(docs, key, text)
+        hit, _ = self._split_by_hits(digests.select("digest").distinct())
+        return _verdicts(digests, hit, key)
+
+    def _insert(self, digests: DataFrame, contents: DataFrame) -> "DigestIndex":
+        rows = digests.selectExpr("digest", "length", "bigint(identity.id)", "identity.text_hash", "1L")
+        arrivals = map_rows(rows, _merge_nearby_copies, _ENTRY)
+        index = self._with_room_for(digests.count())
+        if self.inserted_rows:
+            hit, rest = index._split_by_hits(digests.select("digest").distinct())
+            changed, filters = index._apply({_FILTER: index.filters, _STORED: hit, _ARRIVAL: arrivals})
+            index = replace(index, entries=rest.unionByName(changed), filters=filters)._with_complete_filters()
+        else:
+            changed, filters = index._apply({_ARRIVAL: arrivals})
+            index = replace(index, entries=changed, filters=filters)
+        if self.compare_text:
+            index = replace(index, contents=self.contents.unionByName(contents))
+            index._compare_contents(changed.where("group_size > 1"))
+        return index
+
+    def _with_room_for(self, rows: int) -> "DigestIndex":
+        """If the buckets must split, their filters are rebuilt from the stored keys."""
+        total = self.inserted_rows + rows
+        grown = replace(self, bits=(total // self.bucket_keys).bit_length(), inserted_rows=total)
+        if grown.bits == self.bits or not self.inserted_rows:
+            return grown
+        return replace(grown, filters=grown._filters_of(self.entries))
+
+    def _with_complete_filters(self) -> "DigestIndex":
+        """Rebuild the filters that overflowed. The keys of the other buckets are not moved."""
+        overflowed = self.filters.where("slots IS NULL").select("bucket")
+        if overflowed.isEmpty():
+            return self
+        keys = lookup(self._with_bucket(self.entries), overflowed, ["bucket"], "left_semi")
+        return replace(self, filters=self.filters.dropna().union(self._filters_of(keys)))
+
+    def _compare_contents(self, hits: DataFrame) -> None:
+        """Gather the contents under each digest that was hit, and raise if they are not all identical."""
+        gathered = self.contents.where(might_match(hits, ["digest"])).groupBy("digest")
+        differing = gathered.agg(F.expr("min(content) != max(content) AS differ")).where("differ")
+        if digest := differing.agg(F.min("digest")).first()[0]:
+            raise ValueError(f"different contents share the digest {digest.hex()}; the index is damaged")
+
+    def _split_by_hits(self, digests: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The entries that have one of these digests, and the others. Only what hits a filter is looked up."""
+        records = self._by_bucket({_FILTER: self.filters, _ARRIVAL: digests})
+        hits = pin(map_rows(records, _probe_buckets, "digest binary"))
+        return lookup(self.entries, hits, ["digest"], "left_semi"), lookup(self.entries, hits, ["digest"], "left_anti")
+
+    def _filters_of(self, entries: DataFrame) -> DataFrame:
+        return self._apply({_ARRIVAL: entries.select("digest")})[1]
+
+    def _apply(self, parts: Mapping[int, DataFrame]) -> tuple[DataFrame, DataFrame]:
+        """Let every bucket work through its records. Returns the entries that the buckets held, and their filters."""
+        results = pin(map_rows(self._by_bucket(parts), _update_buckets, _RECORD))
+        entries, filters = (results.where(F.col("role") == role) for role in (_STORED, _FILTER))
+        return entries.select(*_Entry._fields), filters.select("bucket", "slots")
+
+    def _by_bucket(self, parts: Mapping[int, DataFrame]) -> DataFrame:
+        """The records of all roles, with each bucket's together and in the order of their roles."""
         records = small_table(self.entries.sparkSession, [], _RECORD)
-        records = records.unionByName(self.filters.withColumn("role", F.lit(_FILTER)), allowMissingColumns=True)
-        for role, rows in parts:
-            records = records.unionByName(rows.withColumns({"bucket": bucket, "role": F.lit(role)}), True)
+        for role, rows in parts.items():
+            placed = rows if role == _FILTER else self._with_bucket(rows)
+            records = records.unionByName(placed.withColumn("role", F.lit(role)), allowMissingColumns=True)
         return records.repartition("bucket").sortWithinPartitions("bucket", "role", "digest")
 
-    def _probe(self, digests: DataFrame) -> DataFrame:
-        """The digests that hit the filters. No stored text is read."""
-        return pin(map_rows(self._by_bucket([(_KEY, digests)]), _probe_buckets, "digest binary"))
-
-    def _updated(self, untouched: DataFrame, parts: dict[int, DataFrame]) -> "DigestIndex":
-        results = pin(map_rows(self._by_bucket(parts.items()), _update_buckets, _RECORD), ["role"])
-        entries = untouched.unionByName(results.where(F.col("role") == _STORED).select(*_Entry._fields))
-        filters = results.where(F.col("role") == _FILTER).select("bucket", "content")
-        return replace(self, entries=entries, filters=filters)
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        leading = F.conv(F.hex(F.substring("digest", 1, 7)), 16, 10).cast("bigint")
+        return rows.withColumn("bucket", F.shiftright(leading, 56 - self.bits))
 
 
 def find_exact_duplicates(
     docs: DataFrame, key: str = "doc_id", text: str = "text", compare_text: bool = True
 ) -> DataFrame:
-    """Index a corpus and give each row its verdict, as :meth:`DigestIndex.match` describes it.
+    """Index a corpus and give each row its verdict, with the columns of :meth:`DigestIndex.match`.
 
     Of equal texts the row with the most code points stays, then the one with the smallest key, null last.
     Null, empty and blank texts are all equal. Repeats of one row count in ``group_size`` and share a verdict.
+    Other columns are not read, and no rows give no rows.
     """
-    index = DigestIndex.empty(docs.sparkSession, compare_text)
-    return pin_result(lambda: index.insert(docs, key, text).match(docs, key, text))
+    digests = _digests(docs, key, text)
+    index = DigestIndex.empty(docs.sparkSession, compare_text)._insert(digests, _with_content(docs, text))
+    # A text without a copy stands for itself, so only the entries of the others are joined back.
+    found = _verdicts(digests, index.entries.where("group_size > 1"), key)
+    keep_id = F.when(F.col("group_size") == 0, column(key).cast("bigint")).otherwise(F.col("keep_id"))
+    return found.withColumns({"keep_id": keep_id, "group_size": F.greatest("group_size", F.lit(1))})
 
 
 def drop_exact_duplicates(
     docs: DataFrame, key: str = "doc_id", text: str = "text", compare_text: bool = True
 ) -> DataFrame:
     """One unchanged row for each distinct text: the one that :func:`find_exact_duplicates` keeps."""
-    return keep_rows(docs, find_exact_duplicates(docs, key, text, compare_text), key, text)
+    return keep_rows(docs, find_exact_duplicates(docs, key, text, compare_text).where("group_size > 1"), key, text)

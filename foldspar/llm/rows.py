@@ -19,6 +19,8 @@ from foldspar.operators.materialize import fits_broadcast, is_stored, pin
 _ROWS_AT_ONCE = 512
 _BYTES_AT_ONCE = 2 << 20
 
+_REPEATS_AT_ONCE = 4096
+
 # A Bloom filter has one 64-bit word for every four keys, and at most this many: 16 MB.
 MAX_FILTER_WORDS = 1 << 21
 
@@ -28,11 +30,15 @@ def _tuples(columns: Sequence[pa.Array]) -> Iterator[tuple]:
         yield from zip(*[values.slice(start, _ROWS_AT_ONCE).to_pylist() for values in columns])
 
 
+def _size_of(value: object) -> int:
+    return sum(map(_size_of, value)) if isinstance(value, list) else sys.getsizeof(value)
+
+
 def _some_at_a_time(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
     some, size = [], 0
     for row in rows:
         some.append(row)
-        size += sum(map(sys.getsizeof, row))
+        size += sum(map(_size_of, row))
         if size > _BYTES_AT_ONCE:
             yield some
             some, size = [], 0
@@ -65,6 +71,16 @@ def map_values(function: Callable, returns: str) -> Callable[..., Column]:
     return F.arrow_udf(run, kind)
 
 
+def repeated(rows: DataFrame, times: str, number: str) -> DataFrame:
+    """Each row as often as its positive column ``times`` says, with a ``number`` from 0 instead of that column.
+
+    It takes two steps, so that a row with very many repeats is expanded by many tasks.
+    """
+    runs = rows.withColumn(number, F.expr(f"explode(sequence(0, {times} - 1, {_REPEATS_AT_ONCE}))"))
+    within_run = F.expr(f"explode(sequence({number}, least({number} + {_REPEATS_AT_ONCE}, {times}) - 1))")
+    return runs.repartition(*runs.columns).withColumn(number, within_run).drop(times)
+
+
 def row_identity(key: str, text: str) -> Column:
     """What tells documents apart: the key, and a hash of the text in case keys are null or used twice."""
     return F.struct(column(key).alias("id"), F.xxhash64(whole_text(text)).alias("text_hash"))
@@ -98,7 +114,7 @@ def sparse_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: s
 
 
 def keep_rows(docs: DataFrame, verdicts: DataFrame, key: str, text: str) -> DataFrame:
-    """The documents that ``verdicts`` (identity, kept; one for each row) keep. Of a repeated row one stays."""
+    """The documents that have no verdict (identity, kept) or are kept by it. Of a row judged twice, one stays."""
     tally = verdicts.groupBy("identity").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n"))
     identity = unused_name(docs, "_identity")
     contested = pin(tally.where("NOT kept OR n > 1").select(F.col("identity").alias(identity), "kept"))
