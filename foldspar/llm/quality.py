@@ -4,7 +4,7 @@ The table is compiled into one expression of built-in functions, so that judging
 with no shuffle and no Python. Most default rules follow Rae et al. (2021).
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, fields
 
 from pyspark.sql import Column, DataFrame
@@ -45,9 +45,11 @@ STOP_WORDS = frozenset(
 )
 
 _SYMBOL = r"[#*$%&|<>]"
+_WORD_WITHOUT_LETTER = r"\s[^\s\p{L}]++(?!\S)"
 _BULLET_LINE = r"^\s*+[-*•·]\s"
-_ELLIPSIS_LINE = r"(?:\.\.\.|…)\s*+\z"
+_ELLIPSIS_AT_LINE_END = r"[.…](?<=\.\.\.|…)[^\S\n]*+(?:\n|\z)"
 _WINDOW_WORDS = 3
+_START_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -126,41 +128,49 @@ def _counts(text: Column, words: Column, lines: Column, stop_words: Collection[s
     def total_length(pieces: Column) -> Column:
         return F.length(F.array_join(pieces, ""))
 
-    def matching(pieces: Column, pattern: str) -> Column:
-        return F.size(F.filter(pieces, lambda piece: piece.rlike(pattern)))
-
     spellings = sorted({spelling for word in stop_words for spelling in (word.lower(), word.capitalize())})
     counts = {
         "n_words": F.size(words),
         "word_chars": total_length(words),
         "n_symbols": F.size(matches(text, _SYMBOL)),
         "n_capitals": total_length(matches(text, r"\p{Lu}+")),
-        "n_letter_words": matching(words, r"\p{L}"),
+        "n_letter_words": F.size(words) - F.size(matches(F.concat(F.lit(" "), text), _WORD_WITHOUT_LETTER)),
         "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
         "n_repeat_words": F.when(F.size(words) > _WINDOW_WORDS, _repeated_words(words)).otherwise(0),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "line_chars": total_length(lines),
         "dup_line_chars": total_length(lines) - total_length(F.array_distinct(lines)),
-        "n_bullet_lines": matching(lines, _BULLET_LINE),
-        "n_ellipsis_lines": matching(lines, _ELLIPSIS_LINE),
+        "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(_BULLET_LINE))),
+        "n_ellipsis_lines": F.size(matches(text, _ELLIPSIS_AT_LINE_END)),
     }
     return F.struct(*[counts[name].cast("bigint").alias(name) for name in COUNTS])
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting the windows by their text makes equal ones neighbours."""
+    """Windows are first sorted as numbers, a hash above their start. Only those of equal hash are compared as text."""
+
+    def window(start: Column) -> list[Column]:
+        return [words[start], *(words[start + offset] for offset in range(1, _WINDOW_WORDS))]
+
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), _START_BITS).bitwiseOR(start)
+
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND((1 << _START_BITS) - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
+
+    numbers = F.transform(F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS), hashed)
+    suspects = _with_twin(numbers, lambda number: F.shiftright(number, _START_BITS))
+    starts = _with_twin(F.transform(suspects, spelled), lambda own: own["text"])["start"]
+    places = F.transform(starts, lambda start: F.sequence(start, start + _WINDOW_WORDS - 1))
+    return F.size(F.array_distinct(F.flatten(places)))
 
-    def window(start: Column) -> Column:
-        text = F.concat_ws(" ", *[words[start + offset] for offset in range(_WINDOW_WORDS)])
-        return F.struct(text.alias("text"), start.alias("start"))
 
-    def covered(windows: Column) -> Column:
-        def has_twin(own: Column, place: Column) -> Column:
-            return own["text"].isin(F.get(windows, place - 1)["text"], F.get(windows, place + 1)["text"])
+def _with_twin(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose key another one has too. Sorting must make such items neighbours."""
 
-        starts = F.filter(windows, has_twin)["start"]
-        places = F.transform(starts, lambda start: F.sequence(start, start + _WINDOW_WORDS - 1))
-        return F.size(F.array_distinct(F.flatten(places)))
+    def among(ordered: Column) -> Column:
+        return F.filter(ordered, lambda own, at: key(own).isin(*[key(F.get(ordered, at + step)) for step in (-1, 1)]))
 
-    return let(F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS), window)), covered)
+    return let(F.sort_array(items), among)

@@ -28,6 +28,15 @@ def test_counts_equal_a_plain_version_on_odd_random_and_very_long_texts(spark):
     assert list(map(tuple, found)) == list(map(plain_counts, texts))
 
 
+def test_words_with_a_letter_and_lines_with_an_ellipsis_equal_a_plain_count(spark):
+    rng = random.Random(1)
+    texts = ["".join(rng.choices([*"aé𝐀1😀.…  \n\r\t", "..."], k=length)) for length in range(300)]
+    found = judge_quality(documents(spark, texts)).orderBy("doc_id").collect()
+    for row, text in zip(found, texts, strict=True):
+        assert row.n_letter_words == sum(any(map(str.isalpha, word)) for word in words_of(text))
+        assert row.n_ellipsis_lines == sum(line.rstrip().endswith(("...", "…")) for line in text.split("\n"))
+
+
 def test_each_default_rule_catches_its_kind_of_junk_and_prose_passes(spark):
     clean, lines = prose(0, 120), [prose(seed, 12) for seed in range(10)]
     junk = {
