@@ -8,23 +8,33 @@ allow it in.
 """
 
 from bisect import bisect_left, insort
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, zip_longest
 from operator import itemgetter
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldspar.llm.rows import map_rows, row_identity
-from foldspar.llm.text import WORD, column, let, matches, whole_text, without_white_space, word_count
+from foldspar.llm.rows import map_rows, repeated, row_identity
+from foldspar.llm.text import column, let, matches, whole_text, without_white_space, word_count
 from foldspar.operators.joins import lookup
 from foldspar.operators.materialize import pin
+from foldspar.session import shuffle_partitions
 
 _PIECE = "id bigint, text_hash bigint, source string, cluster bigint, copy bigint, start bigint, length bigint"
+_SEQUENCE = """sequence_id bigint, n_words bigint, doc_ids array<bigint>, sources array<string>,
+    starts array<bigint>, lengths array<bigint>, texts array<string>"""
 _BINS_PER_LOT = 1 << 24
-_COPIES_AT_ONCE = 4096
+_MAX_LOT_PIECES = _BINS_PER_LOT // 4
+
+# Texts are dealt as if a word took this many bytes. As it takes two at least, a lot's pieces and bytes are bounded.
+_BYTES_PER_WORD = 4
+
+# Up to this many repeats of a row can share a lot. They need as many bins, and a lot has far more.
+_REPEATS_PER_LOT = 16
 
 
 @dataclass(frozen=True)
@@ -39,6 +49,17 @@ class Conflicts:
     apart: Collection[tuple[str | None, str | None]] = ()
 
 
+class _Piece(NamedTuple):
+    id: int | None
+    text_hash: int
+    source: str | None
+    cluster: int | None
+    copy: int
+    start: int
+    length: int
+    text: str | None = None
+
+
 @dataclass(slots=True)
 class _Bin:
     used: int = 0
@@ -54,8 +75,8 @@ def best_fit(
     Of equally tight bins the oldest is taken.
     """
     source_bits = {source: 1 << bit for bit, source in enumerate({source for _, source, _ in pieces})}
-    repeated = [name for name, n in Counter(cluster for *_, cluster in pieces).items() if n > 1 and name is not None]
-    cluster_bits = {cluster: 1 << bit for bit, cluster in enumerate(repeated)}
+    shared = [name for name, n in Counter(cluster for *_, cluster in pieces).items() if n > 1 and name is not None]
+    cluster_bits = {cluster: 1 << bit for bit, cluster in enumerate(shared)}
     shunned: Counter = Counter()
     for one, other in conflicts.apart:
         shunned[one] |= source_bits.get(other, 0)
@@ -103,71 +124,107 @@ def pack_documents(
 
     ``size`` counts a row's tokens, by default its words. By default the texts that are equal but for white
     space form a cluster. A null cluster conflicts with nothing, and the null source is a source like any other.
-    A document without tokens gets one row of length 0 and no sequence.
+    A document without tokens gets one row of length 0 and no sequence. No rows give no rows.
     """
-    if capacity < 1 or not 0 < lot_pieces < _BINS_PER_LOT // 2:
-        raise ValueError(f"capacity must be positive, and lot_pieces within 1..{_BINS_PER_LOT // 2 - 1}")
+    _check_sizes(capacity, lot_pieces)
     size = word_count(whole_text(text)) if size is None else size
+    described = _described(docs, cluster, key, text, source, F.greatest(size.cast("bigint"), F.lit(0)).alias("size"))
+    items = pin(described.groupBy(*described.columns).agg(F.count("*").alias("copies")))
+    count = items.selectExpr(f"sum(copies * greatest(ceil(size / {capacity}), 1))").first()[0] or 0
+    start = F.expr(f"explode(sequence(0, greatest(size - 1, 0), {capacity}))")
+    cut = repeated(items, "copies", "copy").withColumn("start", start)
+    pieces = cut.withColumn("length", F.expr(f"least(size - start, {capacity})")).drop("size")
+
+    def list_places(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for lot in _packed_lots(rows, capacity, conflicts):
+            yield from ((sequence_id, offset, *piece[:-1]) for (sequence_id, offset), piece in lot)
+
+    lots = _in_lots(pieces, count // lot_pieces + 1)
+    return map_rows(lots, list_places, f"sequence_id bigint, offset bigint, {_PIECE}").withColumnRenamed("id", key)
+
+
+def pack_texts(
+    docs: DataFrame,
+    capacity: int = 2048,
+    conflicts: Conflicts = Conflicts(),
+    *,
+    cluster: Column | None = None,
+    key: str = "doc_id",
+    text: str = "text",
+    source: str = "source",
+    lot_pieces: int = 4096,
+) -> DataFrame:
+    """Pack by words like :func:`pack_documents`, and return the sequences themselves. The texts are shuffled once.
+
+    A row has ``sequence_id``, ``n_words``, and its pieces in order as the arrays ``doc_ids``, ``sources``,
+    ``starts``, ``lengths`` and ``texts``. A whole document is unchanged, and the pieces of a cut one give it back
+    when they are joined. A text that is null or has no word is in no sequence, and a repeated row is packed as
+    often as it comes.
+    """
+    _check_sizes(capacity, lot_pieces)
+    described = _described(docs, cluster, key, text, source, whole_text(text).alias("text"))
+    load = F.sum(1 + F.octet_length("text") / (_BYTES_PER_WORD * capacity)).alias("load")
+    tally = described.groupBy("id", "text_hash").agg(F.count("*").alias("copies"), load)
+    count, most_copies = tally.agg(*map(F.zeroifnull, [F.sum(F.floor("load")), F.max("copies")])).first()
+    if most_copies > _REPEATS_PER_LOT:
+        numbered = _number_copies(described, pin(tally.where(F.col("copies") > _REPEATS_PER_LOT)))
+    else:
+        numbered = described.withColumn("copy", F.lit(0))
+    parts = F.posexplode(matches(F.col("text"), rf"\G\s*+(?:\S++\s*+){{1,{capacity}}}+")).alias("start", "text")
+    cut = numbered.select(*numbered.drop("text").columns, parts)
+    pieces = cut.withColumns({"start": F.col("start").cast("bigint") * capacity, "length": word_count(F.col("text"))})
+
+    def list_sequences(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for lot in _packed_lots(rows, capacity, conflicts):
+            sequences = defaultdict(list)
+            for (sequence_id, _), piece in lot:
+                sequences[sequence_id].append((piece.id, piece.source, piece.start, piece.length, piece.text))
+            for sequence_id, held in sequences.items():
+                ids, sources, starts, lengths, texts = map(list, zip(*held))
+                yield sequence_id, sum(lengths), ids, sources, starts, lengths, texts
+
+    return map_rows(_in_lots(pieces, count // lot_pieces + 1), list_sequences, _SEQUENCE)
+
+
+def _check_sizes(capacity: int, lot_pieces: int) -> None:
+    if capacity < 1 or not 0 < lot_pieces <= _MAX_LOT_PIECES:
+        raise ValueError(f"capacity must be positive, and lot_pieces within 1..{_MAX_LOT_PIECES}")
+
+
+def _described(docs: DataFrame, cluster: Column | None, key: str, text: str, source: str, extra: Column) -> DataFrame:
     cluster = without_white_space(whole_text(text)) if cluster is None else cluster
     identity = row_identity(key, text)
-    described = docs.select(
+    return docs.select(
         identity["id"].cast("bigint").alias("id"),
         identity["text_hash"].alias("text_hash"),
         column(source).cast("string").alias("source"),
         let(cluster, lambda name: F.when(name.isNotNull(), F.xxhash64(name))).alias("cluster"),
-        F.greatest(size.cast("bigint"), F.lit(0)).alias("size"),
+        extra,
     )
-    items = pin(described.groupBy(*described.columns).agg(F.count("*").alias("copies")))
-    count = items.selectExpr(f"sum(copies * greatest(ceil(size / {capacity}), 1))").first()[0] or 0
-    lot = F.pmod(F.xxhash64("id", "text_hash", "source", "cluster", "copy", "start"), F.lit(count // lot_pieces + 1))
-    pieces = _pieces(items, capacity)
-
-    def pack(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for number, own in groupby(rows, itemgetter(0)):
-            own = [row[1:] for row in own]
-            wanted = [(length, name, group) for _, _, name, group, _, _, length in own if length]
-            for (local, offset), piece in zip(best_fit(wanted, capacity, conflicts), own):
-                yield number * _BINS_PER_LOT + local, offset, *piece
-            yield from ((None, None, *piece) for piece in own[len(wanted) :])
-
-    dealt = pieces.select(lot.alias("lot"), "*").repartition("lot")
-    in_order = dealt.sortWithinPartitions("lot", F.desc("length"), *pieces.columns)
-    return map_rows(in_order, pack, f"sequence_id bigint, offset bigint, {_PIECE}").withColumnRenamed("id", key)
-
-
-def _pieces(items: DataFrame, capacity: int) -> DataFrame:
-    """Number the copies in two steps, so that a row with very many is expanded by many tasks."""
-    runs = items.withColumn("run", F.expr(f"explode(sequence(0, copies - 1, {_COPIES_AT_ONCE}))"))
-    copy = F.expr(f"explode(sequence(run, least(run + {_COPIES_AT_ONCE}, copies) - 1))")
-    start = F.expr(f"explode(sequence(0, greatest(size - 1, 0), {capacity}))")
-    cut = runs.repartition("id", "text_hash", "run").withColumn("copy", copy).withColumn("start", start)
-    length = f"least(size - start, {capacity}) AS length"
-    return cut.selectExpr("id", "text_hash", "source", "cluster", "copy", "start", length)
 
 
-def assemble_sequences(docs: DataFrame, placements: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Fill a packing by words with text: a row for each sequence, with ``n_words`` and its pieces in order.
+def _number_copies(described: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Number the repeats of the crowded rows, which spreads them over the lots. All other rows are ``copy`` 0."""
+    many, few = (lookup(described, crowded, ["id", "text_hash"], how) for how in ("left_semi", "left_anti"))
+    counted = many.groupBy(*many.columns).agg(F.count("*").alias("copies"))
+    return repeated(counted, "copies", "copy").unionByName(few.withColumn("copy", F.lit(0)))
 
-    The pieces come as the arrays ``doc_ids``, ``sources``, ``starts``, ``lengths`` and ``texts``. A whole
-    document is unchanged, and the pieces of a cut one give it back when they are joined.
-    """
-    identity = row_identity(key, text)
-    name = F.struct(identity["id"].cast("bigint").alias("id"), identity["text_hash"].alias("text_hash"))
-    bodies = docs.select(name.alias("identity"), whole_text(text).alias("text")).dropDuplicates(["identity"])
-    placed = pin(placements.withColumnRenamed(key, "id").where("sequence_id IS NOT NULL"))
-    placed = placed.withColumn("identity", F.struct("id", "text_hash"))
-    # Pieces meet their text where its repeats were merged. Those of a row with very many copies are salted instead.
-    filled = placed.where(F.col("copy") < _COPIES_AT_ONCE).join(bodies.hint("merge"), "identity")
-    excess = placed.where(F.col("copy") >= _COPIES_AT_ONCE)
-    if not excess.isEmpty():
-        crowded = bodies.join(excess.select("identity").distinct(), "identity", "left_semi")
-        filled = filled.unionByName(lookup(excess, crowded, ["identity"]))
-
-    words = matches(F.col("text"), rf"\s*+{WORD}\s*+")
-    part = F.array_join(F.slice(words, (F.col("start") + 1).cast("int"), F.col("length").cast("int")), "")
-    piece = F.struct("offset", "id", "source", "start", "length", part.alias("text"))
-    # A sequence has at most as many pieces as tokens, so the list is bounded by the capacity.
-    sequences = filled.groupBy("sequence_id")
-    packed = sequences.agg(F.sum("length").alias("n_words"), F.sort_array(F.collect_list(piece)).alias("pieces"))
-    lists = {"doc_ids": "id", "sources": "source", "starts": "start", "lengths": "length", "texts": "text"}
-    return packed.withColumns({name: F.col("pieces")[field] for name, field in lists.items()}).drop("pieces")
+
+def _in_lots(pieces: DataFrame, lots: int) -> DataFrame:
+    """The pieces after their lot's number, with each lot's together and the longest first."""
+    names = ["id", "text_hash", "source", "cluster", "copy", "start"]
+    fields = [name for name in _Piece._fields if name in pieces.columns]
+    dealt = pieces.select(F.pmod(F.xxhash64(*names), F.lit(lots)).alias("lot"), *fields)
+    # Lots are equally large, so the tasks take them in turn. A hash would give some tasks several and others none.
+    tasks = min(lots, shuffle_partitions(pieces.sparkSession))
+    in_turn = dealt.repartitionById(tasks, (F.col("lot") % tasks).cast("int"))
+    return in_turn.sortWithinPartitions("lot", F.desc("length"), *names)
+
+
+def _packed_lots(rows: Iterator[tuple], capacity: int, conflicts: Conflicts) -> Iterator[Iterator[tuple]]:
+    """For each lot, the ((sequence_id, offset), piece) of its pieces. Empty pieces come last and get no place."""
+    for lot, own in groupby(rows, itemgetter(0)):
+        pieces = [_Piece(*row[1:]) for row in own]
+        wanted = [(piece.length, piece.source, piece.cluster) for piece in pieces if piece.length]
+        places = [(lot * _BINS_PER_LOT + number, offset) for number, offset in best_fit(wanted, capacity, conflicts)]
+        yield zip_longest(places, pieces, fillvalue=(None, None))

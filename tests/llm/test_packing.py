@@ -4,7 +4,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from foldspar.llm.packing import Conflicts, assemble_sequences, best_fit, pack_documents
+from foldspar.llm.packing import Conflicts, best_fit, pack_documents, pack_texts
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 from tests.support import to_frame
 
@@ -43,11 +43,21 @@ def test_every_token_is_placed_once_tightly_without_conflicts_and_whatever_the_p
 
 def test_a_row_repeated_very_often_is_spread_over_lots_and_never_meets_itself(spark):
     docs = spark.range(10_000).selectExpr("7L AS doc_id", "'a b' AS text", "'web' AS source")
-    placements = pack_documents(docs, 100, lot_pieces=500)
-    placed = to_frame(placements, "copy")
-    assert assemble_sequences(docs, placements).where("texts = array('a b')").count() == 10_000
-    assert placed.index.tolist() == list(range(10_000)) and placed.sequence_id.is_unique
-    assert (placed.sequence_id // (1 << 24)).value_counts().max() < 700
+    placed = to_frame(pack_documents(docs, 100, lot_pieces=500), "copy")
+    filled = to_frame(pack_texts(docs.union(spark.sql("SELECT 8L, 'c', 'web'")), 100, lot_pieces=500))
+    assert placed.index.tolist() == list(range(10_000))
+    assert filled.texts.map(tuple).value_counts().to_dict() == {("a b",): 9999, ("a b", "c"): 1}
+    for packed in (placed, filled):
+        assert packed.sequence_id.is_unique and (packed.sequence_id // (1 << 24)).value_counts().max() < 700
+
+
+def test_texts_are_shuffled_once_and_packed_tightly_without_conflicts_whatever_the_partitioning(spark):
+    docs = documents(spark, [prose(seed % 700, 1 + seed % 700 % 90) for seed in range(2100)], list("abcde"))
+    packed, again = (pack_texts(rows, 64, Conflicts(2), lot_pieces=1000) for rows in (docs, docs.repartition(5)))
+    assert packed._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    rows = sorted(packed.collect())
+    assert rows == sorted(again.collect()) and sum(row.n_words for row in rows) > 0.95 * 64 * len(rows)
+    assert all(len(set(row.sources)) <= 2 and len({key % 700 for key in row.doc_ids}) == len(row.texts) for row in rows)
 
 
 def test_sequences_give_back_every_odd_and_very_long_text(spark):
@@ -57,7 +67,7 @@ def test_sequences_give_back_every_odd_and_very_long_text(spark):
     placements = pack_documents(docs, 64)
     assert sorted(row.doc_id for row in placements.where("sequence_id IS NULL AND length = 0").collect()) == [0, 1, 2]
     pieces = defaultdict(list)
-    for row in assemble_sequences(docs, placements).collect():
+    for row in pack_texts(docs, 64).collect():
         assert row.n_words <= 64 and [len(words_of(text)) for text in row.texts] == row.lengths
         for key, start, text in zip(row.doc_ids, row.starts, row.texts, strict=True):
             pieces[key].append((start, text))
