@@ -14,7 +14,7 @@ from foldspar.llm.exact_dedup import drop_exact_duplicates
 from foldspar.llm.jobs import SEQUENCE_CONFLICTS, SEQUENCE_WORDS, plan_source_mix
 from foldspar.llm.minhash import Similarity
 from foldspar.llm.near_dedup import drop_near_duplicates
-from foldspar.llm.packing import assemble_sequences, pack_documents
+from foldspar.llm.packing import pack_texts
 from foldspar.llm.quality import drop_low_quality
 from foldspar.operators.materialize import pin, spread
 from foldspar.session import build_session
@@ -44,7 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every word of every row into sequences, none of which holds two copies of a text."""
-    return assemble_sequences(docs, pack_documents(docs, SEQUENCE_WORDS, SEQUENCE_CONFLICTS))
+    return pack_texts(docs, SEQUENCE_WORDS, SEQUENCE_CONFLICTS)
 
 
 STAGES = [
