@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from foldspar.llm.components import connected_components
 from foldspar.llm.minhash import Similarity, first_reachable
-from foldspar.llm.rows import keep_rows, map_rows, might_match, row_identity, sparse_lookup
+from foldspar.llm.rows import keep_rows, map_rows, might_match, repeated, row_identity, sparse_lookup
 from foldspar.llm.text import whole_text
 from foldspar.operators.joins import lookup
 from foldspar.operators.materialize import pin, release
@@ -93,7 +93,7 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """One unchanged row for each group that :func:`find_near_duplicates` finds."""
-    return keep_rows(docs, find_near_duplicates(docs, similarity, key, text), key, text)
+    return keep_rows(docs, find_near_duplicates(docs, similarity, key, text).where("component_size > 1"), key, text)
 
 
 def _precedence() -> Column:
@@ -101,7 +101,8 @@ def _precedence() -> Column:
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    return lookup(rows, components, ["node"]).withColumn("component", F.coalesce("component", "node"))
+    """No node is hot here: it has at most one row for each band."""
+    return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -127,20 +128,23 @@ def _link(texts: DataFrame, nodes: DataFrame, similarity: Similarity, block: Blo
     members = _neighbourhoods(nodes)
     block = block.for_members(members)
     sizes = pin(members.groupBy("pivot").agg(block.blocks(F.lit(True)).alias("blocks")))
-    own, every = F.array(F.pmod(F.xxhash64("node"), "blocks")), F.expr("sequence(0, blocks - 1)")
-    seat = F.struct("pivot", F.when(F.col("node") == F.col("pivot"), every).otherwise(own).alias("tile"))
+    seat = F.struct("pivot", F.expr("if(node = pivot, 0, pmod(xxhash64(node), blocks)) AS tile"))
     seats = lookup(members, sizes, ["pivot"]).groupBy("node").agg(F.collect_list(seat).alias("seats"))
-    bodies = pin(_with_texts(seats, nodes, texts))
-    tiles = bodies.select("node", "text", F.inline("seats")).withColumn("tile", F.explode("tile"))
-    components = connected_components(_verify(tiles, similarity))
-
-    split = sizes.where("blocks > 1")
-    if not split.isEmpty():
+    seated = pin(_with_texts(seats, nodes, texts))
+    bodies, tiles = seated.drop("seats"), seated.select("node", "text", F.inline("seats"))
+
+    split = pin(sizes.where("blocks > 1"))
+    if split.isEmpty():
+        components = connected_components(_verify(tiles, similarity))
+    else:
+        pivots = sparse_lookup(bodies.withColumn("pivot", F.col("node")), split, ["pivot"], "inner")
+        further_seats = repeated(pivots, "blocks", "tile").where("tile > 0")
+        components = connected_components(_verify(tiles.unionByName(further_seats), similarity))
         undecided = _with_component(lookup(members, split, ["pivot"], "left_semi"), components)
-        tiles = _tiles_across(_may_link_across(undecided, bodies.drop("seats"), similarity), components, block)
-        links = _verify(sparse_lookup(bodies.drop("seats"), tiles, ["node"], "inner"), similarity)
+        across = _tiles_across(_may_link_across(undecided, bodies, similarity), components, block)
+        links = _verify(sparse_lookup(bodies, across, ["node"], "inner"), similarity)
         components = connected_components(components.union(links))
-    release(members, bodies, sizes)
+    release(members, seated, sizes, split)
     return components
 
 
