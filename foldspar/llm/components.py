@@ -1,34 +1,55 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldspar.operators.joins import lookup
 from foldspar.operators.materialize import pin, release
 
+# A node with more neighbours than this is a hub, and they are handled in parts of about this size.
+_NEIGHBOURS_PER_PART = 64
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """From links in two columns, the smallest node that each node reaches, as (node, component).
 
     The smallest node of a component gets no row. The number of steps grows with the logarithm of the largest
-    component. A node's neighbours are only ever aggregated, so one node may be linked to all others.
+    component. A hub's neighbours never meet in one task, so one node may be linked to all others.
     """
-    edges = pin(_downwards(links))
+    ends = links.toDF("a", "b").where("a != b")
+    edges = pin(ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).distinct())
     while not _are_stars(edges):
         both_ways = edges.union(edges.select("other", "node"))
-        least = pin(both_ways.groupBy("node").agg(F.least(F.min("other"), "node").alias("least")))
-        large = pin(_downwards(lookup(both_ways.where("other > node"), least, ["node"]).select("other", "least")))
-        lowest = pin(large.groupBy("node").agg(F.min("other").alias("least")))
-        small = pin(_downwards(lookup(large, lowest, ["node"]).select("other", "least").union(lowest)))
-        release(edges, least, large, lowest)
-        edges = small
+        facts = [F.min("other").alias("hub_least"), F.ceil(F.count("*") / _NEIGHBOURS_PER_PART).alias("parts")]
+        hubs = pin(both_ways.groupBy("node").agg(*facts).where("parts > 1"))
+        shortened = pin(_small_star(_large_star(both_ways, hubs), hubs))
+        release(edges, hubs)
+        edges = shortened
     return edges.withColumnRenamed("other", "component")
 
 
-def _downwards(links: DataFrame) -> DataFrame:
-    """Each link once, from its larger node to the other."""
-    ends = links.toDF("a", "b").where("a != b")
-    return ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).distinct()
+def merge_components(components: DataFrame, links: DataFrame) -> DataFrame:
+    """The result of :func:`connected_components` after further links, whose ends name components."""
+    merged = connected_components(links)
+    moved = lookup(components, merged.toDF("component", "merged"), ["component"])
+    return pin(moved.select("node", F.coalesce("merged", "component").alias("component")).union(merged))
+
+
+def _with_least_of_part(edges: DataFrame, hubs: DataFrame) -> DataFrame:
+    part = Window.partitionBy("node", F.pmod(F.xxhash64("other"), "parts"))
+    return lookup(edges, hubs, ["node"]).withColumn("part_least", F.min("other").over(part))
+
+
+def _large_star(both_ways: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest node around it."""
+    upwards = _with_least_of_part(both_ways, hubs).where("other > node")
+    return upwards.select(F.col("other").alias("node"), F.least("hub_least", "part_least", "node").alias("other"))
+
+
+def _small_star(edges: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them. A hub keeps one link for each part."""
+    larger_end = F.expr("if(other = part_least, node, other) AS node")
+    return _with_least_of_part(edges, hubs).select(larger_end, F.col("part_least").alias("other")).distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

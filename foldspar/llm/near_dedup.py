@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldspar.llm.components import connected_components
+from foldspar.llm.components import connected_components, merge_components
 from foldspar.llm.minhash import Similarity, first_reachable
 from foldspar.llm.rows import keep_rows, map_rows, might_match, repeated, row_identity, sparse_lookup
 from foldspar.llm.text import whole_text
@@ -73,7 +73,7 @@ def find_near_duplicates(
     )
     sketches = pin(_sketch(texts, similarity))
     nodes = pin(_distinct_sets(sketches))
-    components = _link(texts, nodes, similarity, block)
+    components = _link(texts.select(F.struct("id", "text_hash").alias("identity"), "text"), nodes, similarity, block)
 
     labelled = _with_component(nodes.drop("bands"), components)
     groups = labelled.groupBy("component").agg(F.min("first").alias("keeper"), F.sum("n_rows").alias("size"))
@@ -125,52 +125,55 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
 
 def _link(texts: DataFrame, nodes: DataFrame, similarity: Similarity, block: BlockSize) -> DataFrame:
     """The components of the graph of verified links between nodes."""
-    members = _neighbourhoods(nodes)
+    candidates = _candidates(nodes)
+    members = _neighbourhoods(candidates)
     block = block.for_members(members)
-    sizes = pin(members.groupBy("pivot").agg(block.blocks(F.lit(True)).alias("blocks")))
-    seat = F.struct("pivot", F.expr("if(node = pivot, 0, pmod(xxhash64(node), blocks)) AS tile"))
-    seats = lookup(members, sizes, ["pivot"]).groupBy("node").agg(F.collect_list(seat).alias("seats"))
-    seated = pin(_with_texts(seats, nodes, texts))
-    bodies, tiles = seated.drop("seats"), seated.select("node", "text", F.inline("seats"))
-
-    split = pin(sizes.where("blocks > 1"))
+    split = pin(members.groupBy("pivot").agg(block.blocks(F.lit(True)).alias("blocks")).where("blocks > 1"))
+    seated = pin(_with_seats(texts.where(might_match(candidates, ["identity"])), lookup(members, split, ["pivot"])))
+    bodies, tiles = seated.select("node", "text"), seated.select("node", "text", F.inline("seats"))
     if split.isEmpty():
         components = connected_components(_verify(tiles, similarity))
     else:
         pivots = sparse_lookup(bodies.withColumn("pivot", F.col("node")), split, ["pivot"], "inner")
         further_seats = repeated(pivots, "blocks", "tile").where("tile > 0")
         components = connected_components(_verify(tiles.unionByName(further_seats), similarity))
-        undecided = _with_component(lookup(members, split, ["pivot"], "left_semi"), components)
-        across = _tiles_across(_may_link_across(undecided, bodies, similarity), components, block)
-        links = _verify(sparse_lookup(bodies, across, ["node"], "inner"), similarity)
-        components = connected_components(components.union(links))
-    release(members, seated, sizes, split)
+        undecided = _with_component(lookup(members.drop("identity"), split, ["pivot"], "left_semi"), components)
+        across = pin(_tiles_across(_may_link_across(undecided, bodies, similarity), components, block))
+        filled = bodies.where(might_match(across, ["node"])).join(across.hint("merge"), "node")
+        components = merge_components(components, _verify(filled.withColumn("node", F.col("component")), similarity))
+    release(candidates, members, split, seated)
     return components
 
 
-def _with_texts(wanted: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add each node's ``text``. Repeats of a row are merged before the one shuffle that this takes."""
-    identity = F.struct("first.id", "first.text_hash").alias("identity")
-    named = pin(wanted.join(nodes.select("node", identity), "node"))
-    known = texts.select(F.struct("id", "text_hash").alias("identity"), "text").where(might_match(named, ["identity"]))
-    return known.dropDuplicates(["identity"]).join(named.hint("merge"), "identity").drop("identity")
+def _candidates(nodes: DataFrame) -> DataFrame:
+    """A pinned table of the nodes that share a bucket with another, with those ``buckets`` and their total size."""
+    facts = ["node", "n_shingles", "identity"]
+    named = nodes.withColumn("identity", F.struct("first.id", "first.text_hash"))
+    bands = named.select(*facts, F.explode("bands").alias("bucket"))
+    crowds = pin(bands.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1"))
+    company = [F.sum("crowd").alias("company"), F.collect_list("bucket").alias("buckets")]
+    candidates = pin(sparse_lookup(bands, crowds, ["bucket"], "inner").groupBy(*facts).agg(*company))
+    release(crowds)
+    return candidates
 
 
-def _neighbourhoods(nodes: DataFrame) -> DataFrame:
-    """A pinned table of (pivot, node, n_shingles) in which any two nodes that share a bucket share a pivot."""
-    bands = nodes.select("node", F.explode("bands").alias("bucket"))
-    crowds = pin(bands.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1"))
+def _neighbourhoods(candidates: DataFrame) -> DataFrame:
+    """A pinned table of each candidate's pivots, in which any two nodes that share a bucket share a pivot."""
+    seats = candidates.withColumn("bucket", F.explode("buckets"))
     # The original of a group of edited copies lies in the fullest bucket of every band.
-    company = [F.sum("crowd").alias("company"), F.collect_list("bucket").alias("buckets")]
-    candidates = pin(sparse_lookup(bands, crowds, ["bucket"], "inner").groupBy("node").agg(*company))
-    seats = candidates.select("node", "company", F.explode("buckets").alias("bucket"))
     pivots = pin(seats.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("pivot")))
-    pairs = lookup(seats, pivots, ["bucket"]).select("pivot", "node").distinct()
-    members = pin(pairs.join(nodes.select("node", "n_shingles"), "node"))
-    release(crowds, candidates, pivots)
+    members = pin(lookup(seats, pivots, ["bucket"]).select("pivot", "node", "n_shingles", "identity").distinct())
+    release(pivots)
     return members
 
 
+def _with_seats(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Each member's ``text`` with its ``seats`` (pivot, tile). Repeats of a row are merged before the shuffle."""
+    seat = F.struct("pivot", F.expr("if(node = pivot OR blocks IS NULL, 0, pmod(xxhash64(node), blocks)) AS tile"))
+    seats = members.groupBy("identity").agg(F.min("node").alias("node"), F.collect_list(seat).alias("seats"))
+    return texts.dropDuplicates(["identity"]).join(seats.hint("merge"), "identity").drop("identity")
+
+
 def _verify(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare the texts within each (pivot, tile). The links returned span the same components as all true ones."""
 
@@ -199,17 +202,18 @@ def _may_link_across(members: DataFrame, bodies: DataFrame, similarity: Similari
     """
 
     def hash_shingles(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for *member, text in rows:
-            yield *member, similarity.shingle_hashes(text).view(np.int64)
+        for node, text in rows:
+            yield node, similarity.shingle_hashes(text).astype(np.int64)
 
     members = pin(_in_several_components(members))
-    filled = sparse_lookup(bodies, members, ["node"], "inner").select("pivot", "node", "component", "text")
-    hashed = map_rows(filled, hash_shingles, "pivot bigint, node bigint, component bigint, shingle array<bigint>")
+    sets = map_rows(bodies.where(might_match(members, ["node"])), hash_shingles, "node bigint, shingle array<bigint>")
+    hashed = pin(sets.join(members.select("pivot", "node", "component").hint("merge"), "node"))
     shingles = hashed.withColumn("shingle", F.explode("shingle"))
     bridges = shingles.groupBy("pivot", "shingle").agg(F.expr("min(component) < max(component) AS bridges"))
     crossing = lookup(shingles, bridges.where("bridges").drop("bridges"), ["pivot", "shingle"], "left_semi")
     counted = members.join(crossing.groupBy("pivot", "node").agg(F.count("*").alias("shared")), ["pivot", "node"])
     likely = pin(counted.where(f"100 * shared >= {similarity.percent} * n_shingles"))
+    release(members, hashed)
     union = "n_shingles + greatest(smallest - shared, 0)"
     return _in_several_components(likely).where(f"100 * shared >= {similarity.percent} * ({union})")
 
@@ -226,4 +230,5 @@ def _tiles_across(members: DataFrame, components: DataFrame, block: BlockSize) -
     own = "if(loose, pmod(xxhash64(node), n_loose), n_loose + pmod(xxhash64(node), n_blocks - n_loose)) AS own"
     partners = "explode(sequence(0, if(loose, n_blocks, n_loose) - 1)) AS partner"
     paired = lookup(members, sizes.where("n_loose > 0"), ["pivot"], "inner").selectExpr("*", own, partners)
-    return paired.selectExpr("pivot", "node", "least(own, partner) * n_blocks + greatest(own, partner) AS tile")
+    tile = "least(own, partner) * n_blocks + greatest(own, partner) AS tile"
+    return paired.selectExpr("pivot", "node", "component", tile)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from foldspar.llm import near_dedup
-from foldspar.llm.components import connected_components
+from foldspar.llm.components import connected_components, merge_components
 from foldspar.llm.minhash import Similarity
 from foldspar.llm.near_dedup import BlockSize, drop_near_duplicates, find_near_duplicates
 from foldspar.operators.materialize import small_table
@@ -45,6 +45,14 @@ def test_components_of_a_long_shuffled_path_and_a_star(spark):
     assert found == dict.fromkeys(range(1, 100), 0) | dict.fromkeys([*range(201, 260), 999], 200)
 
 
+def test_hubs_are_handled_in_parts_and_later_links_merge_whole_components(spark):
+    links = spark.range(1000).selectExpr("id", "CASE WHEN id < 300 THEN 299 WHEN id < 600 THEN 450 ELSE 600 END")
+    components = connected_components(links)
+    assert dict(components.collect()) == {n: min(n // 300, 2) * 300 for n in range(1000) if n not in (0, 300, 600)}
+    merged = merge_components(components, small_table(spark, [(300, 600)], "a bigint, b bigint"))
+    assert sorted(map(tuple, merged.collect())) == [(n, 300 * (n > 300)) for n in range(1, 1000) if n != 300]
+
+
 def test_the_threshold_is_inclusive(spark):
     words = [f"w{number}" for number in range(104)]
     others = [f"v{number}" for number in range(104)]
