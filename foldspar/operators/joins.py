@@ -45,11 +45,16 @@ def lookup_all(rows: DataFrame, tables: Iterable[KeyedTable], how: str = "left")
         table = table if is_stored(table) else pin(table)
         return (table, keys), fits_broadcast(table)
 
+    def text_keys(entry: KeyedTable) -> int:
+        table, keys = entry
+        return sum(kind == "string" for name, kind in table.dtypes if name in keys)
+
     measured = map_concurrently(rows.sparkSession, measure, tables)
     small = [entry for entry, fits in measured if fits]
-    large = [entry for entry, fits in measured if not fits]
+    large = sorted((entry for entry, fits in measured if not fits), key=text_keys, reverse=True)
 
-    # Shuffled joins go first, so that the columns of the broadcast ones are not shuffled along.
+    # Shuffled joins go first, so that the columns of the broadcast ones are not shuffled along. Those on text lead,
+    # so that a long key which the result does not need is left behind after one shuffle.
     joined = rows
     for (table, keys), hot in zip(large, hot_key_hashes(rows, [keys for _, keys in large]), strict=True):
         joined = _join(joined, table, keys, hot, how)

@@ -31,9 +31,9 @@ def plan_of(rows) -> str:
 def plans_of(spark, tiny_dir, monkeypatch):
     plans, write_table = [], Folder.write_table
 
-    def record(folder, rows, partition_by=()):
+    def record(folder, rows, partition_by=(), **options):
         plans.append(plan_of(rows))
-        return write_table(folder, rows, partition_by)
+        return write_table(folder, rows, partition_by, **options)
 
     def run(name):
         plans.append(plan_of(find_jobs()[name](spark, tiny_dir)))
@@ -56,5 +56,11 @@ def test_scans_read_only_the_needed_columns_and_rows(plans_of):
     assert plan.count("Exchange") == 1
 
 
+def test_long_titles_are_joined_on_first_and_not_carried_through_the_other_joins(spark, tiny_dir, as_if_large):
+    plan = plan_of(find_jobs()["target_encode_out_of_fold"](spark, tiny_dir))
+    *later_joins, first_join = plan.split("SortMergeJoin")
+    assert "episode_title" in first_join and len(later_joins) == 4 and "episode_title" not in "".join(later_joins)
+
+
 def test_the_smallest_values_of_a_group_are_found_before_the_shuffle(plans_of):
     assert re.search(r"WindowGroupLimit .* Partial", plans_of("sticker_deseasonalize"))
