@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField
 
 from foldspar.functions.numeric import quoted
 from foldspar.operators.materialize import fits_broadcast, is_stored, pin
@@ -128,5 +129,8 @@ def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: list[int]
         rows = rows.withColumn(salt, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     # Without a hint, Spark would go by the size of the files and might broadcast a large table after all.
     table = table.hint("broadcast" if hot is None else "merge")
-    same_key = F.expr(" AND ".join(f"{quoted(key)} <=> {twin}" for key, twin in twins.items()))
+    # Null-safe equality doubles the sort keys, and Spark uses its radix sort only for a single one.
+    lone_key = hot == [] and len(keys) == 1
+    equals = "=" if lone_key and StructField(keys[0], LongType(), nullable=False) in rows.schema.fields else "<=>"
+    same_key = F.expr(" AND ".join(f"{quoted(key)} {equals} {twin}" for key, twin in twins.items()))
     return rows.join(table, same_key, how).drop(salt, *twins.values())

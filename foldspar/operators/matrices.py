@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from foldspar.operators.materialize import MAX_LISTED
 
@@ -51,6 +52,36 @@ def affine_map(vector: Column | str, matrix: np.ndarray, offset: np.ndarray | fl
     return multiply(vector)
 
 
+def gather_vectors(cells: DataFrame, width: int) -> DataFrame:
+    """Pivot (key, place, number) cells into one ``vector`` per key, null where a cell is absent, null or NaN.
+
+    A key has at most one cell for each place from 0 to ``width - 1``. The time is linear in the cells, where
+    an aggregate for each place would take ``width`` times as long.
+    """
+    key = cells.schema[0]
+
+    def vectors(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, int]:
+        """The vectors of a batch's keys, and where the cells of its last key start."""
+        keys = batch[0].dictionary_encode(null_encoding="encode")
+        owners, matrix = keys.indices.to_numpy(), np.full((len(keys.dictionary), width), np.nan)
+        matrix[owners, batch[1].to_numpy()] = to_matrix(batch[2])[:, 0]
+        offsets = pa.array(np.arange(len(matrix) + 1, dtype=np.int32) * width)
+        lists = pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel(), from_pandas=True))
+        return pa.record_batch([keys.dictionary, lists], [key.name, "vector"]), int(owners.searchsorted(owners[-1]))
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for batch in filter(len, batches):
+            joined = pa.concat_batches([*unfinished, batch])
+            found, last_start = vectors(joined)
+            unfinished = [joined.slice(last_start)]
+            yield found.slice(0, len(found) - 1)
+        yield from (vectors(batch)[0] for batch in unfinished)
+
+    schema = StructType([key]).add("vector", ArrayType(DoubleType()))
+    return cells.repartition(key.name).sortWithinPartitions(key.name).mapInArrow(gather, schema)
+
+
 def row_groups(keys: pa.Array) -> list[tuple[Hashable, np.ndarray]]:
     """Each distinct key of a batch, null included, with the positions of its rows. A row may list several."""
     if _holds_arrays(keys):
