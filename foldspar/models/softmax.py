@@ -30,7 +30,7 @@ def class_probabilities(scores: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Curvature:
-    """The summed log loss of some rows with its derivatives, at coordinates of shape (classes - 1, 1 + inputs)."""
+    """The summed loss of some rows with its derivatives, at coordinates of shape (classes - 1, 1 + inputs)."""
 
     n: int
     loss: float
@@ -39,6 +39,7 @@ class Curvature:
 
     @classmethod
     def of(cls, matrix: np.ndarray, labels: np.ndarray, coordinates: np.ndarray) -> "Curvature":
+        """The log loss."""
         (free, width), n = coordinates.shape, len(matrix)
         x = np.vstack([np.ones(n), matrix.T])
         basis = contrasts(free + 1)
@@ -52,6 +53,15 @@ class Curvature:
         gradient = (expected - basis.T.take(labels, axis=1)) @ x.T
         return cls(n, loss, gradient.ravel(), hessian.reshape(free * width, free * width))
 
+    @classmethod
+    def of_squared_hinge(cls, matrix: np.ndarray, labels: np.ndarray, coordinates: np.ndarray) -> "Curvature":
+        """The loss of a linear support vector machine, whose margin is the difference of two classes' scores."""
+        (low,), (high,) = contrasts(2)
+        signed = np.vstack([np.ones(len(matrix)), matrix.T]) * np.where(labels, high - low, low - high)
+        slack = np.maximum(1 - coordinates[0] @ signed, 0)
+        support = signed[:, slack > 0]
+        return cls(len(matrix), slack @ slack, -2 * signed @ slack, 2 * support @ support.T)
+
     def __add__(self, other: "Curvature") -> "Curvature":
         return Curvature(
             self.n + other.n, self.loss + other.loss, self.gradient + other.gradient, self.hessian + other.hessian
@@ -65,7 +75,7 @@ def minimise(
     tolerance: float,
     start: Mapping[Hashable, np.ndarray] | None = None,
 ) -> dict[Hashable, np.ndarray]:
-    """Minimise summed log loss + ``penalty`` / 2 * squared weights, for several models in step.
+    """Minimise summed loss + ``penalty`` / 2 * squared weights, for several models in step.
 
     ``shapes`` gives each model's number of classes and of inputs. A model is done when a step is
     expected to gain less than ``tolerance`` per row; that step is still taken. The result has one row
@@ -93,4 +103,4 @@ def minimise(
                 done[key] = contrasts(len(trial) + 1) @ moved
             else:
                 trials[key] = moved
-    raise RuntimeError(f"logistic regression did not settle within {MAX_STEPS} steps")
+    raise RuntimeError(f"the fit did not settle within {MAX_STEPS} steps")

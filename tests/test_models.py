@@ -18,9 +18,10 @@ from foldspar.models.inputs import Inputs
 from foldspar.models.learners import GaussianClassifier, LeastSquares, Logistic
 from foldspar.models.mllib import MllibLearner
 from foldspar.models.ranking import loss_gradients
+from foldspar.models.softmax import Curvature, minimise
 from foldspar.models.stumps import BoostedStumps
 from foldspar.models.validation import Model
-from foldspar.models.wrappers import SubsetScorer, refitting_scorer, select_by_wrappers
+from foldspar.models.wrappers import FAMILIES, SubsetScorer, refitting_scorer, select_by_wrappers
 from foldspar.operators.decomposition import DiscriminantProjection
 from foldspar.operators.encoders import GroupStatistic
 from foldspar.operators.materialize import pin
@@ -239,9 +240,21 @@ def test_wrappers_find_planted_features_among_noise(spark):
     random, names = np.random.default_rng(2), ["slope", "bowl", "noise_1", "noise_2", "noise_3"]
     frame = pd.DataFrame(random.normal(size=(4000, 5)), columns=names).assign(fold=np.arange(4000) % 3)
     frame["y"] = (frame.slope + frame.bowl**2 + random.normal(size=4000) > 1).astype(int)
-    found = select_by_wrappers(pin(spark.createDataFrame(frame).coalesce(2)), names, "y", min_gain=0.01)
+    found = select_by_wrappers(pin(spark.createDataFrame(frame).coalesce(2)), names, "y", 0.01, FAMILIES)
+    assert found.count() == 2 * len(FAMILIES)
     for family, _, features, _ in found.collect():
-        assert features == (["slope"] if family == "logistic" else ["bowl", "slope"])
+        assert features == (["slope"] if family in ("logistic", "linear_svm") else ["bowl", "slope"])
+
+
+def test_the_support_vector_machine_reaches_the_optimum_worked_out_by_hand():
+    # Only the two inner points are within the margin, so 2 (1 - w)² + w² / 4 is minimised, at w = 8 / 9.
+    matrix, labels = np.array([[-5.0], [-1.0], [1.0], [9.0]]), np.array([0, 0, 1, 1])
+
+    def evaluate(trials):
+        return {key: Curvature.of_squared_hinge(matrix, labels, trial) for key, trial in trials.items()}
+
+    low, high = minimise(evaluate, {"only": (2, 1)}, 1.0, 1e-12)["only"]
+    assert high - low == approx([0, 8 / 9], abs=1e-9)
 
 
 @pytest.mark.parametrize("encoded", [False, True], ids=["indicators", "encoded"])
