@@ -16,7 +16,7 @@ from foldspar.llm.minhash import Similarity
 from foldspar.llm.near_dedup import drop_near_duplicates
 from foldspar.llm.packing import pack_texts
 from foldspar.llm.quality import drop_low_quality
-from foldspar.operators.materialize import pin, spread
+from foldspar.operators.materialize import pin, spread, temporary_pins
 from foldspar.session import build_session
 from foldspar.sources.tables import read_table
 from foldspar.sources.workspace import Workspace
@@ -56,13 +56,26 @@ STAGES = [
 ]
 
 
+def _fingerprint(table: DataFrame) -> int | None:
+    """A number that changes when a file of the table is added, removed or rewritten."""
+    stamp = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time) AS stamp"
+    files = table.select(table.metadataColumn("_metadata").alias("_metadata")).selectExpr(stamp).distinct()
+    return files.selectExpr("bit_xor(stamp)").first()[0]
+
+
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the stages on ``documents``, storing each result. With the same ``out_dir`` a rerun resumes."""
+    """Run the stages on ``documents``, storing each result and then freeing the stage's working tables.
+
+    With the same ``out_dir`` a rerun resumes. A stored result is reused only if its input has not changed since.
+    """
     workspace, docs = Workspace(spark, out_dir), read_table(spark, sf_dir, "documents")
+    origin = _fingerprint(docs) if out_dir else None
     if (shared_out := spread(docs)) is not docs:
         docs = pin(shared_out)
     for name, stage in STAGES:
-        docs = workspace.cached(name, partial(stage, spark, docs, sf_dir))
+        with temporary_pins():
+            docs = workspace.cached(name, partial(stage, spark, docs, sf_dir), recipe=origin)
+        origin = [origin, workspace.require(name).folder.name]
     return docs
 
 
