@@ -44,6 +44,19 @@ _NUMBERS = [
         ("phone", r"([2-9](?!00)[0-9]{2}-[0-9]{4})"),
     ]
 ]
+
+# Words for a street, and how an address is laid out around them. Group 2 lies within group 1, and stays as it is.
+_HOUSE, _STREET = r"[1-9][0-9]{0,4}", r"\p{Lu}\p{Ll}{1,30}(?:[ -]\p{Lu}\p{Ll}{1,30}){0,2}"
+_ADDRESSES = [
+    (words.split(), regex.compile(_BEFORE + layout + _AFTER, way=words.split()))
+    for words, layout in [
+        ("Street St Avenue Ave Road Rd Boulevard Blvd Lane", rf"({_HOUSE} {_STREET}) \L<way>"),
+        ("rue avenue boulevard chemin", rf"({_HOUSE},? (\L<way>(?: de la| des?| du)?) {_STREET})"),
+        ("straße strasse gasse allee", rf"({_STREET}(\L<way>) {_HOUSE})"),
+        ("Calle calle Avenida avenida Viale Rua улица ул.", rf"\L<way>(?: de| del)? ({_STREET},? {_HOUSE})"),
+    ]
+]
+
 _DIGIT = regex.compile(r"[0-9]")
 _CAPITALISED = regex.compile(r"\b\p{Lu}(?:\p{L}|[-'’](?=\p{Lu}))++")
 _NEXT_NAMES = regex.compile(rf"(?: ({_CAPITALISED.pattern})){{1,2}}")
@@ -81,13 +94,15 @@ def iban_remainder(account: str) -> int:
 
 def find_mentions(text: str, given_names: Mapping[str, str] = GIVEN_NAMES) -> list[Mention]:
     """All mentions from left to right. Of overlapping ones the first, then the longest, counts."""
-    patterns = [("email", _EMAIL)] * ("@" in text) + (_NUMBERS if _DIGIT.search(text) else [])
+    has_digit = _DIGIT.search(text)
+    patterns = [("email", _EMAIL)] * ("@" in text) + (_NUMBERS if has_digit else [])
     found = [
         Mention(*match.span(), match.span(1), kind, *described)
         for kind, pattern in patterns
         for match in pattern.finditer(text)
         if (described := _value_and_shape(kind, match[1].lower()))
     ]
+    found += _addresses(text) if has_digit else []
     mentions: list[Mention] = []
     for mention in sorted([*found, *_people(text, given_names)], key=lambda own: (own.start, -own.end)):
         if not mentions or mention.start >= mentions[-1].end:
@@ -118,6 +133,23 @@ def _value_and_shape(kind: str, written: str) -> tuple[str, str] | None:
     return compact, " ".join(["digit"] * len(compact))
 
 
+def _addresses(text: str) -> Iterator[Mention]:
+    """House numbers with their streets. Consonants and vowels alternate in the shape, so a surrogate reads well."""
+    for words, pattern in _ADDRESSES:
+        for match in pattern.finditer(text) if any(word in text for word in words) else ():
+            stays, shape = range(*match.span(2)) if pattern.groups > 1 else (), []
+            places = [at for at in range(*match.span(1)) if text[at].isalnum()]
+            for at in places:
+                if at in stays:
+                    shape.append(text[at])
+                elif text[at].isdigit():
+                    shape.append("digit" if "nonzero" in shape else "nonzero")
+                else:
+                    shape.append(f"{script_of(text[at])}-{'vowel' if len(shape) % 2 else 'consonant'}")
+            value = "".join(text[at] for at in places).lower()
+            yield Mention(*match.span(), match.span(1), "address", value, " ".join(shape))
+
+
 def _people(text: str, given_names: Mapping[str, str]) -> Iterator[Mention]:
     """Once a title or a given name shows that a word is part of a name, it is one throughout the text."""
     cues = {word for word in set(_CAPITALISED.findall(text)) if word in _TITLES or word.lower() in given_names}

@@ -18,7 +18,7 @@ from foldspar.llm.rows import map_rows, map_values, sparse_lookup
 from foldspar.llm.surrogates import draw_surrogate, entity_digest, written_like
 from foldspar.llm.text import column, whole_text
 from foldspar.operators.joins import lookup, unused_name
-from foldspar.operators.materialize import pin
+from foldspar.operators.materialize import pin, release
 
 MAX_ATTEMPTS = 64
 
@@ -38,7 +38,7 @@ def replace_personal_data(
 ) -> DataFrame:
     """Rewrite the texts, and add ``entities``: the kind, start and end of each surrogate in the new text.
 
-    E-mail and IP addresses, phone, card, account and social security numbers and names are replaced.
+    Street, e-mail and IP addresses, phone, card, account and social security numbers and names are replaced.
     ``given_names`` maps lower-case names to female or male. A number keeps one surrogate however it is spaced,
     and given and family names are replaced separately, so "Ms. Okafor" still refers to "Maria Okafor".
 
@@ -89,7 +89,10 @@ def _settle(mentions: DataFrame, secret: bytes) -> DataFrame:
         claims = offers.groupBy("offer").agg(F.min(F.struct(*_ENTITY)).alias("winner"))
         winners = pin(claims.join(taken, "offer", "left_anti").select("offer", "winner.*"))
         settled.append(winners.select(*_ENTITY, F.lit(attempt).alias("attempt")))
-        taken, waiting = taken.union(winners.select("offer")), pin(waiting.join(winners, _ENTITY, "left_anti"))
+        losers = pin(waiting.join(winners, _ENTITY, "left_anti"))
+        # The first table of waiting entities also lists the real values, which every attempt must avoid.
+        release(waiting if attempt else None)
+        taken, waiting = taken.union(winners.select("offer")), losers
         if waiting.isEmpty():
             return reduce(DataFrame.union, settled)
     raise RuntimeError(f"no free surrogate of kind {waiting.first().kind} was found in {MAX_ATTEMPTS} draws")

@@ -21,11 +21,15 @@ _SOUNDS = {
 # The symbols of each class that a shape may name. Letters of other scripts are replaced by Latin ones.
 _SYMBOLS = {
     "digit": string.digits,
+    "nonzero": string.digits[1:],
     "hex": string.digits + "abcdef",
     "arabic": "ابتجدرسعفقكلمنهوي",
     "cjk": "山川田中林木森石井本村上下大小高",
     "hebrew": "אבגדהוזחטילמנסעפקרשת",
-} | {script: "".join(sounds) for script, sounds in _SOUNDS.items()}
+    **{script: "".join(sounds) for script, sounds in _SOUNDS.items()},
+    **{f"{script}-consonant": consonants for script, (consonants, _) in _SOUNDS.items()},
+    **{f"{script}-vowel": vowels for script, (_, vowels) in _SOUNDS.items()},
+}
 
 # How a made-up name ends, for a woman and for a man.
 _ENDINGS = {
@@ -79,7 +83,7 @@ def _name(choose: Choose, part: str, script: str, gender: str, attempt: int) ->
 
 def written_like(original: str, kind: str, surrogate: str) -> str:
     """A surrogate with the separators and the capitals of one mention."""
-    if kind in ("card", "iban", "phone", "ssn"):
+    if kind in ("address", "card", "iban", "phone", "ssn"):
         symbols = iter(surrogate)
         surrogate = "".join([next(symbols) if own.isalnum() else own for own in original]) + "".join(symbols)
     if original.isupper():

@@ -22,6 +22,11 @@ EXAMPLES = {
     "4111 1111 1111 1111": ("card", r"4\d{3}( \d{4}){3}"),
     "078-05-1120": ("ssn", r"\d{3}-\d\d-\d{4}"),
     "GB82 WEST 1234 5698 7654 32": ("iban", r"GB\d\d [A-Z]{4}( \d{4}){3} \d\d"),
+    "221 Old Quill Street": ("address", r"[1-9]\d\d [A-Z][a-z]{2} [A-Z][a-z]{4} Street"),
+    "8, rue de la Plume": ("address", r"[1-9], rue de la [A-Z][a-z]{4}"),
+    "Federstraße 12": ("address", r"[A-Z][a-z]{4}straße [1-9]\d"),
+    "Calle del Tintero, 5": ("address", r"Calle del [A-Z][a-z]{6}, [1-9]"),
+    "ул. Перьевая 40": ("address", r"ул\. [А-Я][а-я]{7} [1-9]\d"),
 }
 
 
@@ -58,6 +63,17 @@ def test_one_number_has_one_surrogate_however_it_is_written_and_another_secret_g
     assert rewritten(spark, texts[:1]) != rewritten(spark, texts[:1], b"another")
 
 
+def test_an_address_keeps_its_surrogate_when_abbreviated_and_neighbours_get_others(spark):
+    full, short, next_door = rewritten(spark, ["12 John Quill Street", "12 John Quill St.", "14 John Quill Street"])
+    assert full.removesuffix("Street") == short.removesuffix("St.") != next_door.removesuffix("Street")
+    assert "Quill" not in full + next_door
+
+
+@pytest.mark.parametrize("text", ["on Quill Street", "12 Great Stories", "3.5 Quill Road", "die Straße 12", "2 rue"])
+def test_streets_without_a_house_and_numbers_without_a_street_are_left_alone(text):
+    assert find_mentions(text) == []
+
+
 def test_crowded_formats_stay_distinct_consistent_and_free_of_real_values(spark, as_if_large):
     addresses = [f"1.{a}.{b}.{c}" for a in range(1, 10) for b in range(1, 10) for c in range(1, 10)]
     mailboxes = [f"{a}@{b}.org" for a in range(10) for b in range(10)]
