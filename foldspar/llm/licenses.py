@@ -5,7 +5,7 @@ diagonal: its position in the text less its position in the template. A copy of
 on one diagonal, and words added or lost move the later votes to neighbouring ones, so these are merged. A band
 with enough votes is verified by aligning the text's words with the template's.
 
-Each vote carries the few words around it, so the texts themselves are never shuffled.
+Votes carry no words. Those of a band's whole span are fetched afterwards, from just the blocks of text it covers.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,16 +15,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldspar.llm.license_texts import SEPARATOR, TEMPLATES, WORD, Template
-from foldspar.llm.rows import map_rows, row_identity
+from foldspar.llm.rows import map_rows, might_match, row_identity, sparse_lookup
 from foldspar.llm.text import ascii_lower, let, matches, whole_text, word_count
 from foldspar.operators.joins import lookup
-from foldspar.operators.materialize import small_table
+from foldspar.operators.materialize import pin, release, small_table
 
 # This bounds the table of k-grams that is broadcast.
 MAX_TEMPLATE_WORDS = 1_000_000
 
-# A vote carries this many words on either side. Words further than that from every vote count as changed.
-_MARGIN = 6
 _BLOCK_WORDS = 256
 
 _MATCH = "template int, label string, start bigint, end bigint, score double"
@@ -51,13 +49,15 @@ def scan_licenses(
     widths = [gram_words if length >= gram_words else min(lengths) for length in lengths]
     facts = [(number, own.text, widths[number], lengths[number], own.max_edits) for number, own in enumerate(templates)]
     table = small_table(docs.sparkSession, facts, "template int, text string, k int, length int, max_edits int")
-    places = _grams(table, widths).where("width = k").drop("width", "words", "at")
+    places = _grams(table, widths).where("width = k").drop("width")
 
     texts = docs.select(row_identity(key, text).alias("identity"), whole_text(text).alias("text"))
     votes = _grams(texts, widths).join(F.broadcast(places.withColumnRenamed("position", "offset")), "hash")
-    spans = _verify(_bands(votes), templates)
+    covered = pin(_covered_blocks(_bands(votes)))
+    spans = _verify(_excerpts(covered, texts), templates)
     match = F.struct("start", "end", "template", "label", "score")
-    found = spans.groupBy("identity").agg(F.sort_array(F.collect_set(match)).alias("matches"))
+    found = pin(spans.groupBy("identity").agg(F.sort_array(F.collect_set(match)).alias("matches")))
+    release(covered)
 
     counted = texts.select("identity", word_count(F.col("text"), WORD).alias("n_words"))
     listed = F.coalesce("matches", F.array())
@@ -70,65 +70,91 @@ def scan_licenses(
     )
 
 
-def _grams(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """A row for each k-gram of ``text``: its ``position``, ``width`` and ``hash``, ``at`` a place in ``words``.
-
-    The text is first cut into overlapping blocks, so that no row carries the words of a whole document.
-    """
-    widths, step = sorted(set(widths)), f"(?:{WORD}+{SEPARATOR}*+)"
+def _blocks(texts: DataFrame, overlap: int = 0) -> DataFrame:
+    """A row for each ``block`` of ``text``: a lower-case string of its ``words`` and ``overlap`` of the next one's."""
+    step = f"(?:{WORD}+{SEPARATOR}*+)"
 
     def overlapping(blocks: Column) -> Column:
         def extended(block: Column, number: Column) -> Column:
-            head = F.regexp_extract(F.get(blocks, number + 1), f"{step}{{0,{2 * _MARGIN + widths[-1]}}}+", 0)
+            head = F.regexp_extract(F.get(blocks, number + 1), f"{step}{{0,{overlap}}}+", 0)
             return F.concat_ws("", block, head)
 
         return F.transform(blocks, extended)
 
     carried = texts.drop("text").columns
     blocks = let(matches(ascii_lower(F.col("text")), f"{step}{{1,{_BLOCK_WORDS}}}+"), overlapping)
-    cut = texts.select(*carried, F.posexplode(blocks).alias("block", "words"))
-    words, at = F.col("words"), F.col("at")
-    first = F.when(F.col("block") == 0, 0).otherwise(_MARGIN)
-    last = F.greatest(first, F.least(F.size(words), F.lit(_BLOCK_WORDS + _MARGIN)) - 1)
-    starts = cut.withColumn("words", matches(words, WORD)).withColumn("at", F.explode(F.sequence(first, last)))
+    return texts.select(*carried, F.posexplode(blocks).alias("block", "words"))
+
+
+def _grams(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """A row for each k-gram of ``text``: its ``position``, ``width`` and ``hash``.
+
+    The text is first cut into overlapping blocks, so that no row carries the words of a whole document.
+    """
+    widths, words, at = sorted(set(widths)), F.col("words"), F.col("at")
+    cut = _blocks(texts, widths[-1] - 1).withColumn("words", matches(words, WORD))
+    starts = cut.withColumn("at", F.explode(F.sequence(F.lit(0), F.least(F.size(words), F.lit(_BLOCK_WORDS)) - 1)))
     grams = starts.withColumn("width", F.explode(F.lit(widths))).where(at + F.col("width") <= F.size(words))
     hashes = [F.when(F.col("width") == k, F.xxhash64(*[words[at + shift] for shift in range(k)])) for k in widths]
     position = F.col("block").cast("bigint") * _BLOCK_WORDS + at
-    return grams.withColumns({"position": position, "hash": F.coalesce(*hashes, F.lit(0))}).drop("block")
+    return grams.withColumns({"position": position, "hash": F.coalesce(*hashes, F.lit(0))}).drop("block", "words", "at")
 
 
 def _bands(votes: DataFrame) -> DataFrame:
-    """The excerpts of each run of neighbouring diagonals that has enough votes. No group outgrows one document."""
+    """The ``start`` and ``end`` that a match can reach, for each run of neighbouring diagonals with enough votes."""
     pairing = ["identity", "template", "k", "length", "max_edits"]
-    lead = F.least("at", F.lit(_MARGIN))
-    nearby = F.array_join(F.slice("words", F.col("at") - lead + 1, lead + F.col("k") + _MARGIN), " ")
-    excerpt = F.struct((F.col("position") - lead).alias("start"), nearby.alias("words")).alias("excerpt")
-    ballots = F.collect_set(F.struct("position", excerpt)).alias("votes")
+    ballots = F.size(F.collect_set("position")).alias("votes")
     diagonals = votes.groupBy(*pairing, F.expr("position - offset AS diagonal")).agg(ballots)
     in_order = Window.partitionBy("identity", "template").orderBy("diagonal")
     breaks = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("max_edits")
     numbered = diagonals.withColumn("breaks", breaks).withColumn("band", F.count_if("breaks").over(in_order))
-    bands = numbered.groupBy(*pairing, "band").agg(F.flatten(F.collect_list("votes.excerpt")).alias("excerpts"))
+    bands = numbered.groupBy(*pairing, "band").agg(
+        F.sum("votes").alias("votes"),
+        F.expr("greatest(min(diagonal) - max_edits, 0)").alias("start"),
+        F.expr("max(diagonal) + length + max_edits").alias("end"),
+    )
     # An edit spoils at most k of a template's k-grams.
-    return bands.where("size(excerpts) >= length - k + 1 - k * max_edits").select("identity", "template", "excerpts")
+    return bands.where("votes >= length - k + 1 - k * max_edits").select("identity", "template", "start", "end")
+
 
+def _covered_blocks(bands: DataFrame) -> DataFrame:
+    """A row for each ``block`` of each span to verify.
 
-def _verify(bands: DataFrame, templates: Sequence[Template]) -> DataFrame:
+    Overlapping bands of a template make one span, or each would report its own part of the same match.
+    """
+    pairing = ["identity", "template"]
+    in_order = Window.partitionBy(*pairing).orderBy("end")
+    breaks = F.col("start") >= F.lag("end").over(in_order)
+    numbered = bands.withColumn("breaks", breaks).withColumn("span", F.count_if("breaks").over(in_order))
+    spans = numbered.groupBy(*pairing, "span").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    blocks = F.expr(f"sequence(int(start div {_BLOCK_WORDS}), int((end - 1) div {_BLOCK_WORDS}))")
+    return spans.drop("span").withColumn("block", F.explode(blocks))
+
+
+def _excerpts(covered: DataFrame, texts: DataFrame) -> DataFrame:
+    """All ``words`` of each span, from its ``start``. No group outgrows one document."""
+    blocks = _blocks(texts.where(might_match(covered, ["identity"])))
+    origin = F.col("block").cast("bigint") * _BLOCK_WORDS
+    first, end = F.greatest("start", origin), F.least("end", origin + _BLOCK_WORDS)
+    words = F.slice(matches(F.col("words"), WORD), (first - origin + 1).cast("int"), (end - first).cast("int"))
+    pieces = F.sort_array(F.collect_set(F.struct("block", words.alias("words"))))
+    filled = sparse_lookup(blocks, covered, ["identity", "block"], "inner")
+    return filled.groupBy("identity", "template", "start").agg(F.flatten(pieces["words"]).alias("words"))
+
+
+def _verify(excerpts: DataFrame, templates: Sequence[Template]) -> DataFrame:
     wordings = [(template.label, template.words, template.max_edits) for template in templates]
 
     def verify(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for identity, number, excerpts in rows:
+        for identity, number, origin, words in rows:
             label, wording, max_edits = wordings[number]
-            known = {at: word for own in excerpts for at, word in enumerate(own["words"].split(" "), own["start"])}
-            origin = min(known)
-            words = [known.get(at) for at in range(origin, max(known) + 1)]
             for start, end, edits in align(wording, words, max_edits):
                 yield identity, number, label, origin + start, origin + end, 1 - edits / len(wording)
 
-    return map_rows(bands, verify, f"identity {bands.schema['identity'].dataType.simpleString()}, {_MATCH}")
+    return map_rows(excerpts, verify, f"identity {excerpts.schema['identity'].dataType.simpleString()}, {_MATCH}")
 
 
-def align(wording: Sequence[str], words: Sequence[str | None], max_edits: int) -> Iterator[tuple[int, int, int]]:
+def align(wording: Sequence[str], words: Sequence[str], max_edits: int) -> Iterator[tuple[int, int, int]]:
     """The (start, end, edits) of the spans near the wording, closest first. Only exact ones may overlap."""
     # A cell holds edits * unit + start, so that the cheapest path brings its start along.
     unit, words = len(words) + 1, np.array(words, object)

@@ -1,3 +1,5 @@
+import random
+
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -57,6 +59,40 @@ def test_an_edited_notice_is_one_span_over_neighbouring_diagonals(spark):
     ]
 
 
+def test_words_far_from_every_intact_gram_are_compared_too(spark):
+    # The rewording is made up for the test.
+    notice = """This is free, unencumbered software released to the public domain. Everyone is free to copy, modify,
+        publish, use, compile, sell, or distribute this software"""
+    lengths = [0, 3, *range(225, 263), 510]
+    texts = [f"{prose(n, n)} {notice} {prose(1, n % 3 * 9)}" for n in lengths]
+    assert spans(spark, texts) == [[("unlicense", n, n + 24, 0.88)] for n in lengths]
+
+
+def test_matches_equal_those_from_aligning_whole_texts(spark, as_if_large):
+    # The notices are corrupted at random for the test. The refrain makes bands whose spans overlap.
+    rng, templates = random.Random(0), [*NOTICES, Template("refrain", f"{prose(7, 12)} " * 4, 0.2)]
+
+    def corrupted(template: Template) -> list[str]:
+        words = template.words
+        for _ in range(rng.randint(0, template.max_edits + 2)):
+            place = rng.randrange(len(words))
+            words[place : place + 1] = rng.choice([[], ["other"], ["more", words[place]]])
+        return prose(rng.randrange(99), rng.choice([0, 2, 230])).split() + words
+
+    texts = [[word for _ in range(3) for word in corrupted(template)] for template in templates * 15]
+    expected = [
+        sorted(
+            (start, end, number, own.label, 1 - edits / len(own.words))
+            for number, own in enumerate(templates)
+            for start, end, edits in align(own.words, words, own.max_edits)
+        )
+        for words in texts
+    ]
+    docs = documents(spark, [" ".join(words) for words in texts])
+    found = column_of(scan_licenses(docs.union(docs), templates), "matches", "doc_id")
+    assert found[::2] == found[1::2] == expected
+
+
 def test_votes_alone_do_not_make_a_match(spark):
     runs = [" ".join(MIT.words[start : start + 6]) for start in range(0, len(MIT.words), 6)]
     swapped = [runs[place ^ 1] for place in range(len(runs) // 2 * 2)]
