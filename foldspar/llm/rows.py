@@ -104,7 +104,10 @@ def might_match(table: DataFrame, keys: Sequence[str]) -> Column:
 
 
 def sparse_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """``lookup`` for many or heavy rows of which few have a match. Those that cannot match skip the shuffle."""
+    """``lookup`` for many or heavy rows of which few have a match. Those that cannot match skip the shuffle.
+
+    The keys must have the same types on both sides.
+    """
     table = table if is_stored(table) else pin(table)
     if fits_broadcast(table):
         return lookup(rows, table, keys, how)
@@ -118,7 +121,8 @@ def keep_rows(docs: DataFrame, verdicts: DataFrame, key: str, text: str) -> Data
     tally = verdicts.groupBy("identity").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n"))
     identity = unused_name(docs, "_identity")
     contested = pin(tally.where("NOT kept OR n > 1").select(F.col("identity").alias(identity), "kept"))
-    known = docs.withColumn(identity, row_identity(key, text))
+    # Verdicts may hold the key in a wider type, and equal numbers of different types hash differently.
+    known = docs.withColumn(identity, row_identity(key, text).cast(contested.schema[identity].dataType))
     kept = sparse_lookup(known, contested.select(identity), [identity], "left_anti")
     repeated = contested.where("kept").select(identity)
     if not repeated.isEmpty():

@@ -101,3 +101,11 @@ def test_dropping_leaves_one_unchanged_row_of_repeated_and_keyless_copies(spark,
     assert kept.columns == docs.columns and kept.count() == 5
     expected = {(1, texts[0]), (2, texts[3]), (None, texts[4]), (1, texts[5]), (3, None)}
     assert {row[:2] for row in kept.collect()} == expected
+
+
+def test_copies_with_32_bit_keys_are_dropped_without_broadcasts(spark, as_if_large):
+    texts = [*map(prose, range(40)), *(prose(seed) + " more" for seed in range(40)), prose(0)]
+    docs = documents(spark, texts, ids=[*range(80), 0]).selectExpr("int(doc_id) AS doc_id", "text")
+    kept = drop_near_duplicates(docs)
+    assert kept.dtypes == docs.dtypes
+    assert sorted(kept.collect()) == list(enumerate(texts[:40]))
