@@ -10,12 +10,15 @@ from foldspar.llm.exact_dedup import find_exact_duplicates
 from foldspar.llm.language import LanguageIdentifier
 from foldspar.llm.license_texts import FAMILY_NAMES
 from foldspar.llm.licenses import scan_licenses
+from foldspar.llm.line_dedup import drop_repeated_lines
 from foldspar.llm.minhash import Similarity
 from foldspar.llm.mixing import Mix, plan_mix, repeating_weights
 from foldspar.llm.near_dedup import find_near_duplicates
 from foldspar.llm.packing import Conflicts, pack_documents
 from foldspar.llm.pii import corpus_secret, replace_personal_data
 from foldspar.llm.quality import judge_quality
+from foldspar.llm.resampling import HashedGrams, ImportanceModel, draw_by_importance
+from foldspar.llm.search import Bm25, search
 from foldspar.llm.secret_scan import KNOWN_PATTERNS, RandomnessModel, labelled_samples, scan_secrets
 from foldspar.llm.sharding import ShardTable, write_shards
 from foldspar.llm.text import whole_text, word_count
@@ -128,6 +131,26 @@ def near_duplicates(spark: SparkSession, data_dir: str, *, percent: int = 85) ->
     return found.select("doc_id", "n_shingles", "component_id", "kept", "component_size")
 
 
+def importance_sample(spark: SparkSession, data_dir: str, *, percent: int = 10, seed: int = 2024) -> DataFrame:
+    """Weigh each document by how much its words resemble those of ``benchmark``, and rank the share that is drawn."""
+    docs, words = _documents(spark, data_dir), HashedGrams(shortest=1, longest=1, buckets=10_000)
+    model = ImportanceModel.fit(docs, read_table(spark, data_dir, "benchmark"), words)
+    draws = draw_by_importance(docs, model, percent, min_words=20, seed=seed)
+    return draws.select(F.col("identity.id").alias("doc_id"), "n_features", "weight", "score", "rank")
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses to earlier documents, and a digest of the text that it keeps."""
+    cleaned = drop_repeated_lines(_documents(spark, data_dir).select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(whole_text("text"), 256).alias("kept_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
+    """The documents that best match each item of ``benchmark``, as candidates for leaks of it."""
+    items = read_table(spark, data_dir, "benchmark")
+    return search(_documents(spark, data_dir), items, k, Bm25(k1_tenths=8, b_percent=90))
+
+
 JOBS = (
     document_shards,
     quality_report,
@@ -139,4 +162,7 @@ JOBS = (
     sequence_placements,
     secret_report,
     near_duplicates,
+    importance_sample,
+    repeated_lines,
+    benchmark_matches,
 )

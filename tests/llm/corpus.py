@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ SCHEMA = "doc_id bigint, text string, lang string, source string"
 CLASHING = """
     id kept score size weight target copies budget slot shard digest node bucket identity text_hash words hash
     start length position template n_words entities secrets _salt _key_0 _verdict _identity _row _plan _source a.b
+    rank loss turn key n_features _measures n_lines n_dropped keep _keep line lines piece item query norm terms
 """.split()
 
 ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "a b c\x1cd\x85e", "😀 é ß İ K\x00", "x y x y x y x y\n\nx y"]
@@ -48,6 +50,10 @@ def words_of(text: str | None) -> list[str]:
     return [word.decode() for word in (text or "").encode().split()]
 
 
+def terms_of(text: str | None) -> list[bytes]:
+    return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
+
+
 def shingles_of(text: str | None) -> set[tuple]:
     words = (text or "").encode().lower().split()
     return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1))} if words else set()

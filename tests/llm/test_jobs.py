@@ -22,13 +22,17 @@ STATEMENTS = {
     "license_names": jobs.license_report,
     "mix_targets": jobs.source_mix,
     "exact_duplicates": jobs.exact_duplicates,
+    "importance_sample": jobs.importance_sample,
+    "repeated_lines": jobs.repeated_lines,
+    "benchmark_matches": jobs.benchmark_matches,
 }
 
 
-def run_all(spark, table: pa.Table, folder) -> JobResults:
-    for name in CLASHING:
-        table = table.append_column(name, pa.repeat("mine", table.num_rows))
-    pq.write_table(table, folder / "documents.parquet")
+def run_all(spark, folder, **tables: pa.Table) -> JobResults:
+    for stem, table in tables.items():
+        for name in CLASHING:
+            table = table.append_column(name, pa.repeat("mine", table.num_rows))
+        pq.write_table(table, folder / f"{stem}.parquet")
     return JobResults(spark, [corpus_pipeline.run, *jobs.JOBS], str(folder))
 
 
@@ -37,7 +41,10 @@ def results(spark, small_dir, tmp_path_factory) -> JobResults:
     table = pq.read_table(f"{small_dir}/documents.parquet")
     odd = [{"doc_id": -1 - number, "text": text} for number, text in enumerate(ODD_TEXTS * 2)]
     table = pa.concat_tables([table, pa.Table.from_pylist(odd, table.schema)])
-    return run_all(spark, table, tmp_path_factory.mktemp("corpus"))
+    items = pq.read_table(f"{small_dir}/benchmark.parquet")
+    odd = [{"item_id": -1 - number, "text": text} for number, text in enumerate(ODD_TEXTS)]
+    items = pa.concat_tables([items, pa.Table.from_pylist(odd, items.schema)])
+    return run_all(spark, tmp_path_factory.mktemp("corpus"), documents=table, benchmark=items)
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +52,7 @@ def docs(results):
     return read_frame(results.data_dir, "documents").set_index("doc_id").sort_index().fillna({"text": ""})
 
 
-@pytest.mark.parametrize("job", jobs.JOBS)
+@pytest.mark.parametrize("job", [job for job in jobs.JOBS if job is not jobs.benchmark_matches])
 def test_every_document_is_in_the_result(results, docs, job):
     assert set(results.frame(job).doc_id) == set(docs.index)
 
@@ -117,6 +124,7 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_kept(results, do
 
 
 def test_an_empty_table_gives_empty_results_with_the_usual_columns(spark, results, small_dir, tmp_path):
-    empty = run_all(spark, pq.read_schema(f"{small_dir}/documents.parquet").empty_table(), tmp_path)
+    nothing = pq.read_schema(f"{small_dir}/documents.parquet").empty_table()
+    empty = run_all(spark, tmp_path, documents=nothing, benchmark=pq.read_table(f"{small_dir}/benchmark.parquet"))
     for job in [*jobs.JOBS, corpus_pipeline.run]:
         assert (empty.table(job).num_rows, empty.table(job).column_names) == (0, results.table(job).column_names)
