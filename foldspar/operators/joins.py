@@ -36,12 +36,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return lookup_all(rows, [(table, keys)], how)
 
 
-def lookup_all(rows: DataFrame, tables: Iterable[KeyedTable], how: str = "left") -> DataFrame:
-    """:func:`lookup` in several tables, whose keys must all be columns of ``rows``."""
+def lookup_all(
+    rows: DataFrame, tables: Iterable[KeyedTable], how: str = "left", parts_of: DataFrame | None = None
+) -> DataFrame:
+    """:func:`lookup` in several tables, whose keys must all be columns of ``rows``.
+
+    If they are all ``parts_of`` one stored table, and that is small, they need not be measured one by one.
+    """
+    all_small = parts_of is not None and fits_broadcast(parts_of)
 
     def measure(entry: KeyedTable) -> tuple[KeyedTable, bool]:
         table, keys = entry
-        if not keys:
+        if all_small or not keys:
             return entry, True
         table = table if is_stored(table) else pin(table)
         return (table, keys), fits_broadcast(table)

@@ -23,14 +23,14 @@ _PINNED: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 _TEMPORARY: ContextVar[list[DataFrame]] = ContextVar("temporary_pins")
 
 
-def pin(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def pin(rows: DataFrame, partition_by: Sequence[str] = (), **options: object) -> DataFrame:
     """Compute rows once, into a Parquet table in the shared folder, and return them as read back.
 
     This cuts the lineage in a way that survives lost executors. Unlike ``checkpoint()`` it also
     gives later plans column pruning. The table lasts until it is released or the application ends.
     """
     folder = OwnFolder(shared_folder(rows.sparkSession), "pinned")
-    pinned = folder.write_table(rows, partition_by)
+    pinned = folder.write_table(rows, partition_by, **options)
     folder.remove_on_exit()
     _PINNED[pinned] = folder
     _TEMPORARY.get([]).append(pinned)

@@ -2,21 +2,27 @@
 
 import math
 import pickle
-from collections.abc import Callable, Hashable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from functools import reduce
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from foldspar.operators.materialize import MAX_LISTED
+from foldspar.operators.materialize import MAX_LISTED, pin, release
 
 # No task, nor the application, merges more partial summaries than about this.
 FAN_IN = 64
 
+# Readers take thousands of rows of a file at once, so a file must not hold that many blocks.
+_BLOCKS_PER_FILE = 32
+
+Arrays = dict[str, np.ndarray]
+
 
 def _holds_arrays(values: pa.Array) -> bool:
     return pa.types.is_list(values.type) or pa.types.is_large_list(values.type)
@@ -93,6 +99,23 @@ def row_groups(keys: pa.Array) -> list[tuple[Hashable, np.ndarray]]:
     return list(zip(encoded.dictionary.to_pylist(), positions, strict=False))
 
 
+def memberships(groups: pa.Array, keys: Sequence[Hashable]) -> np.ndarray:
+    """By (key, row), whether a row belongs to the group of that key. A row may list several."""
+    members, found = np.zeros((len(keys), len(groups)), bool), dict(row_groups(groups))
+    for flags, key in zip(members, keys, strict=True):
+        flags[found.get(key, [])] = True
+    return members
+
+
+def uniform_draws(hashes: np.ndarray, *seeds: int) -> np.ndarray:
+    """For each 64-bit hash a number from 0 up to 1. Other seeds give independent numbers."""
+    mixed = hashes.view(np.uint64) ^ np.random.SeedSequence(seeds).generate_state(1, np.uint64)
+    # The shifts and multipliers of the SplitMix64 generator.
+    for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed = (mixed ^ mixed >> shift) * np.uint64(multiplier)
+    return (mixed >> 11) / 2.0**53
+
+
 def _add_summaries(total: dict, more: dict) -> dict:
     for key, summary in more.items():
         total[key] = total[key] + summary if key in total else summary
@@ -101,6 +124,27 @@ def _add_summaries(total: dict, more: dict) -> dict:
     return total
 
 
+def _packed_total(summaries: Iterable[dict], kind: type | None) -> bytes:
+    total = reduce(_add_summaries, summaries, {})
+    return pickle.dumps({key: vars(summary) if kind else summary for key, summary in total.items()})
+
+
+def _unpacked(packed: bytes, kind: type | None) -> dict:
+    return {key: kind(**fields) if kind else fields for key, fields in pickle.loads(packed).items()}
+
+
+def _merged(partials: RDD, kind: type | None) -> dict[Hashable, Any]:
+    """Add up the tasks' packed totals, each the only field of a row."""
+
+    def merge(*rows: tuple[bytes]) -> tuple[bytes]:
+        return (_packed_total((_unpacked(row[0], kind) for row in rows), kind),)
+
+    tasks = partials.getNumPartitions()
+    if tasks <= FAN_IN:
+        return reduce(_add_summaries, (_unpacked(row[0], kind) for row in partials.collect()), {})
+    return _unpacked(partials.treeReduce(merge, math.ceil(math.log(tasks, FAN_IN)))[0], kind)
+
+
 def sum_batches(
     rows: DataFrame, summarise: Callable[[pa.RecordBatch], dict[Hashable, Any]], kind: type | None = None
 ) -> dict[Hashable, Any]:
@@ -111,21 +155,60 @@ def sum_batches(
     costs nothing extra.
     """
 
-    def pack(summaries: dict) -> bytes:
-        return pickle.dumps({key: vars(summary) if kind else summary for key, summary in summaries.items()})
+    def summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"summary": [_packed_total(map(summarise, filter(len, batches)), kind)]})
 
-    def unpack(packed: bytes) -> dict:
-        return {key: kind(**fields) if kind else fields for key, fields in pickle.loads(packed).items()}
+    return _merged(rows.mapInArrow(summarise_partition, "summary binary").rdd, kind)
 
-    def summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = reduce(_add_summaries, (summarise(batch) for batch in batches if batch.num_rows), {})
-        yield pa.record_batch({"summary": [pack(total)]})
 
-    def merge(left: bytes, right: bytes) -> bytes:
-        return pack(_add_summaries(unpack(left), unpack(right)))
+class Blocks:
+    """Batches of rows turned into arrays once, for a learner that then sums over them hundreds of times.
 
-    partials = rows.mapInArrow(summarise_partition, "summary binary").rdd
-    tasks = partials.getNumPartitions()
-    if tasks <= FAN_IN:
-        return reduce(_add_summaries, (unpack(row.summary) for row in partials.collect()), {})
-    return unpack(partials.map(lambda row: row.summary).treeReduce(merge, math.ceil(math.log(tasks, FAN_IN))))
+    The blocks are stored in the shared folder and cached from there, so a lost executor costs only a reread. A pass
+    runs on the cached RDD, because planning a query anew would take longer than a pass over a small table does.
+    Use it in a ``with`` statement, which frees both copies.
+    """
+
+    def __init__(self, rows: DataFrame, to_arrays: Callable[[pa.RecordBatch], Arrays]):
+        self._store(rows, lambda batch: [to_arrays(batch)])
+
+    def __enter__(self) -> "Blocks":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._cached.unpersist()
+        release(self._table)
+
+    def sum(self, summarise: Callable[[Arrays], dict[Hashable, Any]], kind: type | None = None) -> dict[Hashable, Any]:
+        """As :func:`sum_batches`."""
+        return self.sum_partitions(lambda blocks: map(summarise, blocks), kind)
+
+    def sum_partitions(
+        self, summarise: Callable[[Iterator[Arrays]], Iterable[dict[Hashable, Any]]], kind: type | None = None
+    ) -> dict[Hashable, Any]:
+        """As :meth:`sum`, for work that carries something from each block of a task to the next."""
+
+        def summarise_partition(packed: Iterator[bytes]) -> list[tuple[bytes]]:
+            return [(_packed_total(summarise(map(pickle.loads, packed)), kind),)]
+
+        return _merged(self._cached.mapPartitions(summarise_partition), kind)
+
+    def update(self, changes: Callable[[Arrays], Arrays]) -> None:
+        """Replace some arrays of every block."""
+
+        def changed(batch: pa.RecordBatch) -> Iterator[Arrays]:
+            blocks = (pickle.loads(packed.as_buffer()) for packed in batch["block"])
+            return (block | changes(block) for block in blocks)
+
+        table, cached = self._table, self._cached
+        self._store(table, changed)
+        cached.unpersist()
+        release(table)
+
+    def _store(self, rows: DataFrame, blocks_of: Callable[[pa.RecordBatch], Iterable[Arrays]]) -> None:
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                yield from (pa.record_batch({"block": [pickle.dumps(block)]}) for block in blocks_of(batch))
+
+        self._table = pin(rows.mapInArrow(pack, "block binary"), maxRecordsPerFile=_BLOCKS_PER_FILE)
+        self._cached = self._table.rdd.map(lambda row: row.block).persist(StorageLevel.MEMORY_AND_DISK)

@@ -79,3 +79,53 @@ def f_tail(statistic: float, dof_between: float, dof_within: float) -> float:
     a = dof_between / 2
     b = dof_within / 2
     return 1 - incomplete_beta(x, a, b) if x < 0.5 else incomplete_beta(1 - x, b, a)
+
+
+def indicators(frame: pd.DataFrame, fitted: pd.DataFrame, keys) -> dict[tuple, np.ndarray]:
+    """A flag for each row of ``frame``, by (key, *value) for every value that the key has in ``fitted``."""
+
+    def values(rows: pd.DataFrame, columns) -> list[tuple]:
+        return [tuple(None if pd.isna(item) else str(item) for item in row) for row in rows[list(columns)].to_numpy()]
+
+    flags = {}
+    for columns in keys:
+        codes = {value: code for code, value in enumerate(dict.fromkeys(values(fitted, columns)))}
+        own = np.array([codes.get(value, -1) for value in values(frame, columns)])
+        flags |= {("__".join(columns), *value): own == code for value, code in codes.items()}
+    return flags
+
+
+def glm(numbers, flags: dict, labels, family: str, penalty: float, offset=0.0, weight=1.0) -> tuple[np.ndarray, float]:
+    """Intercept and weights by Fisher scoring on the dense design, with only the flags penalised; and mean deviance."""
+    y, offset, weight = np.broadcast_arrays(*(np.asarray(values, float) for values in (labels, offset, weight)))
+    x = np.column_stack([np.ones(len(y)), numbers, *flags.values()])
+    ridge = np.diag([0.0] * (x.shape[1] - len(flags)) + [penalty] * len(flags))
+    scores = np.log(y + 0.5) if family in ("poisson", "gamma") else np.zeros(len(y))
+    for _ in range(2 if family == "gaussian" else 60):
+        mean = scores if family == "gaussian" else 1 / (np.exp(-scores) + (family == "binomial"))
+        slope = {"gaussian": np.ones(len(y)), "binomial": mean * (1 - mean)}.get(family, mean)
+        working = weight * (1 if family == "gamma" else slope)
+        weights = np.linalg.solve((x.T * working) @ x + ridge, (x.T * working) @ (scores - offset + (y - mean) / slope))
+        scores = offset + x @ weights
+    deviance = {
+        "gaussian": lambda: (y - mean) ** 2,
+        "poisson": lambda: 2 * (y * np.log(np.maximum(y, 1e-9) / mean) - y + mean),
+        "gamma": lambda: 2 * (y / mean - 1 - np.log(y / mean)),
+        "binomial": lambda: -2 * np.log(np.where(y, mean, 1 - mean)),
+    }[family]()
+    return weights, np.average(deviance, weights=weight)
+
+
+def support_vector_margins(kernel: np.ndarray, labels: np.ndarray, cost: float) -> np.ndarray:
+    """The exact margins, by optimising pairs of dual weights. The kernel's first rows are those of the labels."""
+    signs, n = 2.0 * labels - 1, len(labels)
+    weights, slopes = np.zeros(n), signs.copy()
+    low, high = np.minimum(0, signs * cost), np.maximum(0, signs * cost)
+    while True:
+        up, down = np.where(weights < high, slopes, -np.inf).argmax(), np.where(weights > low, slopes, np.inf).argmin()
+        if slopes[up] - slopes[down] < 1e-4:
+            return kernel @ weights + (slopes[up] + slopes[down]) / 2
+        bend = max(kernel[up, up] + kernel[down, down] - 2 * kernel[up, down], 1e-12)
+        step = min(high[up] - weights[up], weights[down] - low[down], (slopes[up] - slopes[down]) / bend)
+        weights[[up, down]] += step, -step
+        slopes -= step * (kernel[up] - kernel[down])

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 NEVER_NULL = {
     *("id", "src", "sale_date", "country", "store", "product", "station_id", "day_no", "received_at"),
     *("slide_id", "x", "y", "pixels", "row_id", "task", "model_name", "run_no", "saved_at"),
-    *("file_name", "line_no", "line_text", "country_code"),
+    *("file_name", "line_no", "line_text", "country_code", "event_id"),
 }
 
 # Per table, the values that a third of its rows are given.
@@ -28,11 +28,16 @@ HOT_VALUES = {
     "stored_predictions": {},
     "csv_lines": {},
     "slide_images": {},
+    "weather_archive": {},
+    "events": {"user_id": 7},
 }
 
 # In these tables rows may repeat, but those that agree in these columns must stay exact copies.
 MAY_REPEAT = {
-    "weather_days": ["station_id", "day_no"], "stored_predictions": ["row_id", "task", "model_name", "run_no"]
+    "weather_days": ["station_id", "day_no"],
+    "weather_archive": ["station_id", "day_no"],
+    "stored_predictions": ["row_id", "task", "model_name", "run_no"],
+    "events": ["event_id"],
 }
 
 

@@ -94,6 +94,7 @@ def statement_of(job: Callable) -> Path:
 def run_statement(job: Callable, data_dir: str, name: str | None = None) -> pa.Table:
     """The result of the job's own statement, or of the one beside it that has this name."""
     with duckdb.connect() as database:
+        database.execute("SET TimeZone = 'UTC'")
         for path in Path(data_dir).glob("*.parquet"):
             database.read_parquet(str(path)).create_view(path.stem)
         return pa.table(database.sql(statement_of(job).with_stem(name or job.__name__).read_text(encoding="utf-8")))
