@@ -9,6 +9,7 @@ from foldspar.models.experiment import Experiment, per_fold
 from foldspar.models.imputation import ChainedImpute
 from foldspar.models.inputs import Inputs
 from foldspar.models.learners import LeastSquares
+from foldspar.models.tree_imputation import TreeImpute
 from foldspar.models.validation import Model
 from foldspar.operators.aggregates import describe_groups, keep_most_frequent, value_counts
 from foldspar.operators.association import class_moments, one_way_anova
@@ -119,6 +120,16 @@ def truncated_svd_categories(spark: SparkSession, data_dir: str, out_dir: str |
     return fitted.transform(listings).select("id", *outputs)
 
 
+def impute_engines(listings: DataFrame, imputer: ChainedImpute | TreeImpute, workspace: Workspace) -> DataFrame:
+    """Parse the adverts and fill their engine columns, storing the fitted imputer and its validation errors."""
+    cars = pin(parse_listings(spread(listings)).select("id", *imputer.lineage()["hp"]))
+    fitted = imputer.fit_stored(cars, workspace, "imputer")
+    workspace.write("validation_errors", fitted.state["errors"])
+    check = f"if({imputer.validate['hp']} AND NOT hp_imputed, hp_estimate, null) AS hp_check"
+    flags = ["hp_imputed", "displacement_imputed", "fuel_type_imputed AS fuel_imputed"]
+    return fitted.transform(cars).selectExpr("id", "hp", "displacement", "fuel_type", *flags, check)
+
+
 @job
 def chained_model_impute(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate missing horsepower, displacement and fuel from each other and from model and gearbox.
@@ -126,14 +137,7 @@ def chained_model_impute(spark: SparkSession, data_dir: str, out_dir: str | None
     Every tenth advert stays out of the horsepower models. ``hp_check`` is their last estimate for such an advert
     with known horsepower, and the stored error of each round is measured on the same estimates.
     """
-    workspace = Workspace(spark, out_dir)
-    used = ENGINE_IMPUTER.lineage()["hp"]
-    cars = pin(parse_listings(spread(read_listings(spark, data_dir))).select("id", *used))
-    imputer = ENGINE_IMPUTER.fit_stored(cars, workspace, "imputer")
-    workspace.write("validation_errors", imputer.state["errors"])
-    check = f"if({ENGINE_IMPUTER.validate['hp']} AND NOT hp_imputed, hp_estimate, null) AS hp_check"
-    flags = ["hp_imputed", "displacement_imputed", "fuel_type_imputed AS fuel_imputed"]
-    return imputer.transform(cars).selectExpr("id", "hp", "displacement", "fuel_type", *flags, check)
+    return impute_engines(read_listings(spark, data_dir), ENGINE_IMPUTER, Workspace(spark, out_dir))
 
 
 @job
