@@ -246,6 +246,14 @@ def test_wrappers_find_planted_features_among_noise(spark):
         assert features == (["slope"] if family in ("logistic", "linear_svm") else ["bowl", "slope"])
 
 
+def test_rows_without_a_fold_train_every_wrapper_fit_and_are_never_scored(spark):
+    own = spark.range(200).selectExpr("int(id % 2) AS fold", "sin(id) AS x", "int(sin(id) > 0) AS y")
+    contrary = spark.range(2000).selectExpr("int(null) AS fold", "sin(id) AS x", "int(sin(id) < 0) AS y")
+    trial = [(("logistic",), frozenset("x"))]
+    errors = [SubsetScorer(rows.coalesce(2), ["x"], "y")(trial)[0] for rows in (own, own.union(contrary))]
+    assert errors == approx([0, 1])
+
+
 def test_the_support_vector_machine_reaches_the_optimum_worked_out_by_hand():
     # Only the two inner points are within the margin, so 2 (1 - w)² + w² / 4 is minimised, at w = 8 / 9.
     matrix, labels = np.array([[-5.0], [-1.0], [1.0], [9.0]]), np.array([0, 0, 1, 1])
