@@ -1,16 +1,17 @@
 """The two ends of a file stream: arriving files, and a keyed Parquet table that batches update."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foldspar.operators.joins import lookup
-from foldspar.operators.materialize import temporary_pins
+from foldspar.operators.materialize import collect_bounded, pin, release, temporary_pins
+from foldspar.session import shuffle_partitions
 from foldspar.sources.workspace import Workspace
 
-# After this many batches their changes are folded into one full copy, which keeps reads cheap.
+# A bucket's parts are folded into one before there are more than this, which keeps reads cheap.
 MAX_PARTS = 16
 
 FILES_PER_BATCH = 1000
@@ -21,46 +22,71 @@ def arriving_files(spark: SparkSession, folder: str, schema: str, files_per_batc
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def _is_crowded(bucket: str, parts: Sequence[str]) -> bool:
+    """Buckets have different limits, so that those which every batch changes are not all compacted by the same one."""
+    return len(parts) >= MAX_PARTS - int(bucket) % max(MAX_PARTS // 2, 1)
+
+
 class UpsertTable:
     """A batch writes only the rows that it changes, and a reader takes each key's newest row.
 
+    Keys are hashed into ``buckets``, by default as many as a shuffle has partitions when the first batch comes. Each
+    version's manifest lists, for every bucket, the versions that hold a part of it. Reading some keys opens only their
+    buckets, and a bucket with too many parts is compacted alone, by the next batch that changes it.
+
     A batch counts once its version is finished, together with its id. One that Spark replays after a
     stop is thus either skipped or done from scratch, never applied twice.
     """
 
-    def __init__(self, workspace: Workspace, name: str, keys: Sequence[str], schema: StructType):
+    def __init__(
+        self, workspace: Workspace, name: str, keys: Sequence[str], schema: StructType, buckets: int | None = None
+    ):
         self.workspace = workspace
         self.name = name
         self.keys = list(keys)
         self.schema = schema
+        self.buckets = self._manifest().get("buckets") or buckets or shuffle_partitions(workspace.spark)
 
     def has_batch(self, batch_id: int) -> bool:
-        return self._facts()["batch_id"] >= batch_id
+        return self._manifest()["batch_id"] >= batch_id
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         """Insert or replace rows, at most one per key."""
         if self.has_batch(batch_id):
             return
-        parts = self._facts()["parts"]
-        rows = changed.select(*self.schema.names, F.lit(batch_id).cast("bigint").alias("_batch"))
-        if len(parts) >= MAX_PARTS:
-            parts = []
-            rows = self._newest(rows.union(self._history()))
+        typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
+        rows = fresh = pin(changed.select(*typed, F.lit(batch_id).cast("bigint").alias("_batch")))
+        parts, touched = self._manifest()["parts"], self._buckets_of(fresh)
+        if crowded := [bucket for bucket in touched if _is_crowded(bucket, parts.get(bucket, []))]:
+            rows = self._newest(fresh.union(self._history(crowded)))
+            parts |= dict.fromkeys(crowded, [])
         with self.workspace.new_version(self.name) as version:
-            version.write_table(rows)
-            version.facts.update(batch_id=batch_id, parts=[*parts, version.folder.name])
+            version.write_table(rows.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket"), ["_bucket"])
+            parts |= {bucket: [*parts.get(bucket, []), version.folder.name] for bucket in touched}
+            version.facts.update(batch_id=batch_id, buckets=self.buckets, parts=parts)
+        release(fresh)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those with the given keys."""
-        history = self._history() if keys is None else lookup(self._history(), keys, self.keys, "left_semi")
-        return self._newest(history).drop("_batch")
+        if keys is None:
+            return self._newest(self._history(self._manifest()["parts"])).drop("_batch")
+        return self._newest(lookup(self._history(self._buckets_of(keys)), keys, self.keys, "left_semi")).drop("_batch")
 
-    def _facts(self) -> dict:
+    def _manifest(self) -> dict:
         latest = self.workspace.latest(self.name)
-        return latest.facts if latest else {"batch_id": -1, "parts": []}
+        return latest.facts if latest else {"batch_id": -1, "parts": {}}
+
+    def _bucket(self) -> Column:
+        # Equal numbers of different types hash differently.
+        typed = [F.col(name).cast(self.schema[name].dataType) for name in self.keys]
+        return F.pmod(F.xxhash64(*typed), F.lit(self.buckets))
+
+    def _buckets_of(self, rows: DataFrame) -> list[str]:
+        return [str(row[0]) for row in collect_bounded(rows.select(self._bucket()).distinct(), "buckets", self.buckets)]
 
-    def _history(self) -> DataFrame:
-        paths = [(self.workspace.root / self.name / part).path for part in self._facts()["parts"]]
+    def _history(self, buckets: Iterable[str]) -> DataFrame:
+        root, parts = self.workspace.root / self.name, self._manifest()["parts"]
+        paths = [(root / part / f"_bucket={bucket}").path for bucket in buckets for part in parts.get(bucket, [])]
         schema = StructType(self.schema.fields.copy()).add("_batch", "long")
         return self.workspace.spark.read.schema(schema).parquet(*paths)
 

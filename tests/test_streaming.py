@@ -1,16 +1,21 @@
 """Streams are stopped, fed more files and resumed, and must end where one batch job would."""
 
+import os
+from collections import Counter, defaultdict
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pytest import approx
 
 from foldspar.plans.episodes.streams import follow_podcast_encoder, follow_profile
+from foldspar.plans.events.streams import follow_user_windows
 from foldspar.plans.weather.streams import follow_station_windows
 from foldspar.streaming import upsert
-from tests.support import read_frame, to_frame
+from tests.support import read_frame, settings, to_frame
 
 
 @pytest.fixture
@@ -73,3 +78,65 @@ def test_upserts_survive_compaction_and_replay(make, workspace, monkeypatch):
         table.upsert(batch, number)
     table.upsert(batches[0], 3)
     assert dict(table.read().collect()) == {0: None, 1: "e", 2: "c"}
+
+
+def test_a_batch_reads_writes_and_compacts_only_its_own_buckets(spark, workspace, monkeypatch):
+    def buckets_in(files) -> set[str]:
+        return {Path(file).parent.name for file in files}
+
+    monkeypatch.setattr(upsert, "MAX_PARTS", 2)
+    rows = spark.range(200).selectExpr("id", "0 AS v")
+    upsert.UpsertTable(workspace, "numbers", ["id"], rows.schema, buckets=5).upsert(rows, 0)
+    table = upsert.UpsertTable(workspace, "numbers", ["id"], rows.schema)
+    one_key = spark.range(1).selectExpr("17 AS id")
+    own = buckets_in(table.read(one_key).inputFiles()) & buckets_in(table.read().inputFiles())
+    assert len(own) == 1 and len(buckets_in(table.read().inputFiles())) == 5
+    for batch_id in (1, 2):
+        table.upsert(one_key.selectExpr("id", f"{batch_id} AS v"), batch_id)
+        assert buckets_in(workspace.read("numbers").inputFiles()) == own
+    assert sorted(workspace.read_facts("numbers")["parts"].values()) == [["v1"]] * 4 + [["v3"]]
+    assert dict(table.read().collect()) == dict.fromkeys(range(200), 0) | {17: 2}
+
+
+def test_sliding_windows_close_once_drop_late_rows_and_survive_a_crash(spark, tmp_path, workspace):
+    midnight, random = datetime(2024, 3, 9), np.random.default_rng(3)
+    hours = [[0, 5.5, 6, 6, 31], [29, 30, 2, -40, 50], [47, 20, 70, None], [66, 30, 101, 101]]
+    batches = [[(at, user, random.choice([1.0, 4.0, None])) for at in own for user in (1, 2, None)] for own in hours]
+
+    windows, late, watermark = defaultdict(list), Counter(), -np.inf
+    for batch in batches:
+        known = [row for row in batch if None not in row[:2]]
+        for hour, user, value in known:
+            for start in hour // 6 * 6 - np.arange(0, 24, 6):
+                late[start] += start + 24 <= watermark
+                windows[user, start] += [value] if start + 24 > watermark else []
+        watermark = max(watermark, max(hour for hour, _, _ in known) - 1)
+    closed = {key: values for key, values in windows.items() if values and key[1] + 24 <= watermark}
+
+    def deliver(*numbers: int):
+        for number in numbers:
+            own, users, values = zip(*batches[number], strict=True)
+            times = [None if hour is None else midnight + timedelta(hours=hour) for hour in own]
+            file = tmp_path / "inbox" / f"{number}.parquet"
+            pq.write_table(pa.table({"ts": times, "user_id": users, "value": values}), file)
+            os.utime(file, (number, number))
+        return follow_user_windows(spark, str(file.parent), workspace.root.path, files_per_batch=1)
+
+    def hour_of(start: datetime) -> float:
+        return (start.astimezone(UTC).replace(tzinfo=None) - midnight) / timedelta(hours=1)
+
+    (tmp_path / "inbox").mkdir()
+    with settings(spark, {"spark.sql.session.timeZone": "America/New_York", "spark.sql.shuffle.partitions": "2"}):
+        deliver(0, 1, 2)
+        commits = Path(workspace.root.path, "open_windows", "commits")
+        for record in commits.glob(f"*{max(commits.glob('[0-9]')).name}*"):
+            record.unlink()
+        found = {(row["user_id"], hour_of(row["window_start"])): row for row in deliver(3).toArrow().to_pylist()}
+    assert spark.read.parquet(f"{workspace.root.path}/closed_windows").count() == len(found)
+    assert {key: row["n"] for key, row in found.items()} == {key: len(values) for key, values in closed.items()}
+    for key, values in closed.items():
+        assert found[key]["mean_value"] == (approx(np.mean(list(filter(None, values)))) if any(values) else None)
+    reported = {hour_of(row["window_start"]): row["late"] for row in workspace.read("late_rows").toArrow().to_pylist()}
+    assert +Counter(reported) == +late and late.total() > 20
+    state = spark.read.format("statestore").load(f"{workspace.root.path}/open_windows")
+    assert state.count() == sum(start + 24 > watermark for _, start in windows)
