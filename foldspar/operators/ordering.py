@@ -35,9 +35,9 @@ _ALL = "_all"
 class Scan:
     """A value accumulated along an order, described so that it can be resumed from slab to slab.
 
-    ``accumulate`` is the window aggregate over the rows ``before``, ``after`` or ``all`` around a row, as ``reach``
-    says. ``summarise`` reduces a slab to one value, given its order, and ``resume`` combines a row's result
-    within its slab with the result over the other slabs.
+    ``accumulate`` is the window aggregate over a row and those ``before``, ``after`` or ``all`` around it, or over the
+    ``earlier`` ones alone, as ``reach`` says. ``summarise`` reduces a slab to one value, given its order, and
+    ``resume`` combines a row's result within its slab with the result over the other slabs.
     """
 
     value: ColumnOrName
@@ -64,6 +64,11 @@ def running_sum(value: ColumnOrName) -> Scan:
     return Scan(value, F.sum, _sum_of_slab, lambda own, other: F.coalesce(own + other, own, other), "before")
 
 
+def earlier_sum(value: ColumnOrName) -> Scan:
+    """The sum of the rows before each row, to which its own value is never added; null for the first."""
+    return replace(running_sum(value), reach="earlier")
+
+
 def group_sum(value: ColumnOrName) -> Scan:
     """The sum over each row's whole group."""
     return Scan(value, F.sum, _sum_of_slab, lambda own, whole: F.coalesce(whole, own), "all")
@@ -86,6 +91,7 @@ def _frames(by: Sequence[str], order: Sequence[str], last_row: int) -> dict[str,
     backward = group.orderBy(*map(F.desc, order))
     return {
         "before": forward.rowsBetween(Window.unboundedPreceding, last_row),
+        "earlier": forward.rowsBetween(Window.unboundedPreceding, -1),
         "after": backward.rowsBetween(Window.unboundedPreceding, last_row),
         "all": forward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
     }

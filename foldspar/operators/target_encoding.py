@@ -8,6 +8,7 @@ aggregated once and joined once whatever the number of folds.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
+from itertools import combinations
 from typing import ClassVar, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from foldspar.functions.numeric import all_known, bin_index, quoted, round_even
 from foldspar.operators.binning import quantile_edges
-from foldspar.operators.joins import lookup, lookup_all
+from foldspar.operators.joins import lookup, lookup_all, with_group_stats
 from foldspar.operators.materialize import pin
 from foldspar.operators.ranks import accumulate
 from foldspar.operators.stages import Stage, State
@@ -28,6 +29,7 @@ class Pool(NamedTuple):
     n: Column
     total: Column
     squares: Column | None = None
+    tuning: Column | None = None
 
     @property
     def mean(self) -> Column:
@@ -49,6 +51,10 @@ class Rule(Saveable):
         """False if no subset of a key's rows can encode it differently from an unseen key. It then needs no row."""
         return F.lit(True)
 
+    def tuning(self, key: Pool) -> Column | None:
+        """An aggregate over all keys, for a rule that sets itself from them. It gets it as ``overall.tuning``."""
+        return None
+
     def encode(self, key: Pool, overall: Pool) -> Column:
         raise NotImplementedError
 
@@ -74,6 +80,25 @@ class VarianceRatio(Rule):
         return F.coalesce(weight * key.mean + (1 - weight) * overall.mean, overall.mean)
 
 
+@dataclass(frozen=True)
+class MomentSmoothed(Rule):
+    """:class:`Smoothed` with a strength that needs no search: the variance within keys over that between them.
+
+    Both are estimated by the method of moments (Bühlmann and Straub, 1970). If keys differ no more than chance would
+    make them, or none has two rows, every key gets the overall mean.
+    """
+
+    def tuning(self, key: Pool) -> Column:
+        n, keys = F.sum(key.n), F.count_if(key.n > 0)
+        within = F.try_divide(F.sum(key.scatter), n - keys)
+        explained = F.sum(key.total * key.mean) - F.try_divide(F.sum(key.total) ** 2, n)
+        between = F.try_divide(explained - (keys - 1) * within, n - F.try_divide(F.sum(key.n**2), n))
+        return F.when(between > 0, within / between)
+
+    def encode(self, key: Pool, overall: Pool) -> Column:
+        return Smoothed(overall.tuning).encode(key, overall)
+
+
 @dataclass(frozen=True)
 class Trusted(Rule):
     """The plain mean of keys that repeat with nearly the same target, and null for all others."""
@@ -125,6 +150,10 @@ class FoldSums:
         return f"{self.prefix}{name}{number}"
 
 
+def _tuning_name(left_out: Sequence[int]) -> str:
+    return "_".join(["_tuning", *map(str, left_out)])
+
+
 @dataclass(frozen=True)
 class TargetEncoder(Stage):
     """Add one encoding of the SQL expression ``target`` per entry of ``keys``: its name and its key columns.
@@ -151,10 +180,13 @@ class TargetEncoder(Stage):
         overall = FoldSums("_all_", self.folds, self.rule.sums)
         encodings = self._encodings(per_key, overall)
         totals = pin(labelled.groupBy(*by).agg(*overall.aggregates(self.target, self.fold)))
-        state = {"_unseen": totals.withColumns(per_key.zeros()).select(*by, encodings.alias("_unseen"))}
+        tunings = self._tunings(per_key)
+        unseen = per_key.zeros() | dict.fromkeys(tunings, F.lit(None))
+        state = {"_unseen": totals.withColumns(unseen).select(*by, encodings.alias("_unseen"))}
         for name, keys in self.keys.items():
             usable = labelled if self.rule.null_is_a_value else labelled.where(all_known(*keys))
             sums = usable.groupBy(*by, *keys).agg(*per_key.aggregates(self.target, self.fold))
+            sums = with_group_stats(pin(sums), by, tunings) if tunings else sums
             needed = sums.where(self.rule.matters(per_key.without()))
             state[name] = lookup(needed, totals, by).select(*by, *keys, encodings.alias(f"_encodings_{name}"))
         return state
@@ -171,10 +203,18 @@ class TargetEncoder(Stage):
     def lineage(self) -> dict[str, list[str]]:
         return {name: list(keys) for name, keys in self.keys.items()}
 
+    def _tunings(self, per_key: FoldSums) -> dict[str, Column]:
+        """The rule's tuning for every choice of left-out folds, so that it is cross-fitted like the sums."""
+        if self.rule.tuning(per_key.without()) is None:
+            return {}
+        choices = [folds for size in range(1, 2 + self.nested) for folds in combinations(range(self.folds + 1), size)]
+        return {_tuning_name(folds): self.rule.tuning(per_key.without(*folds)) for folds in choices}
+
     def _encodings(self, per_key: FoldSums, overall: FoldSums) -> Column:
         @cache
         def without(*left_out: int) -> Column:
-            return self.rule.encode(per_key.without(*left_out), overall.without(*left_out))
+            everything = overall.without(*left_out)._replace(tuning=F.col(_tuning_name(left_out)))
+            return self.rule.encode(per_key.without(*left_out), everything)
 
         slots = range(self.folds + 1)
         if self.nested:

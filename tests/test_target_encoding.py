@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -5,7 +7,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from foldspar.operators.encoding_search import EncodingSearch, key_sets, widen
-from foldspar.operators.target_encoding import Smoothed, TargetEncoder, Trusted, VarianceRatio
+from foldspar.operators.target_encoding import MomentSmoothed, Smoothed, TargetEncoder, Trusted, VarianceRatio
 from tests.support import assert_same_values, column_of, to_frame
 
 
@@ -60,6 +62,20 @@ def test_nested_encodings_leave_out_a_second_fold(rows, data):
     assert np.transpose(column_of(encoded, "e")) == approx(np.array(expected))
 
 
+def test_moments_set_the_strength_as_worked_out_by_hand_and_to_infinity_for_alike_keys(make):
+    # Key a has a variance of 2 within its values and of (36 - 2) / 2 between them.
+    table = make("a string, b string, y double", [*"ppqq"], [*"pqqp"], [0.0, 2.0, 6.0, 8.0])
+    encoded = TargetEncoder({"by_a": ["a"], "by_b": ["b"]}, "y", MomentSmoothed()).fit(table).transform(table)
+    assert_same_values(encoded, by_a=4 + np.repeat([-3, 3], 2) * 2 / (2 + 2 / 17), by_b=[4] * 4)
+
+
+def test_a_nested_strength_comes_from_the_remaining_folds_only(rows):
+    encoder = TargetEncoder({"e": ["a"]}, "y + 9 * length(a)", MomentSmoothed())
+    nested = replace(encoder, folds=3, nested=True).fit(rows).transform(rows.where("fold = 0"))
+    alone = encoder.fit(rows.where("fold = 2")).transform(rows.where("fold = 0"))
+    assert [own[1] for own in column_of(nested, "e")] == approx(column_of(alone, "e"))
+
+
 def test_no_label_reaches_its_own_fold(rows):
     def first_fold(labelled):
         fitted = TargetEncoder({"e": ["a"]}, "y", folds=3).fit(labelled)
