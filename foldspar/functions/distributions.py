@@ -1,11 +1,12 @@
 """Distribution functions and p-values, computed by the Commons Math library that ships with Spark."""
 
 import math
+import operator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from foldspar.functions.numeric import ColumnOrName, all_known, column
+from foldspar.functions.numeric import ColumnOrName, all_known, clip, column
 
 # Smaller p-values say nothing that zero does not, and are reported as zero.
 SMALLEST_P_VALUE = 1e-12
@@ -58,3 +59,11 @@ def correlation_p_value(r: ColumnOrName, n: ColumnOrName) -> Column:
     r, n = column(r), column(n)
     tail = _special("Beta", "regularizedBeta", (1 - r) * (1 + r), (n - 2) / 2, F.lit(0.5))
     return F.when(n >= 3, _reported(tail))
+
+
+def kolmogorov_p_value(statistic: ColumnOrName) -> Column:
+    """Upper tail of the limiting distribution of a scaled Kolmogorov-Smirnov distance."""
+    x = column(statistic)
+    terms = F.transform(F.sequence(F.lit(1), F.lit(50)), lambda k: 2 * F.pow(-1.0, k - 1) * F.exp(-2 * (k * x) ** 2))
+    # Below 0.15 the series settles slowly, and the tail differs from 1 by less than 1e-20.
+    return F.when(x < 0.15, 1.0).otherwise(_reported(clip(F.aggregate(terms, F.lit(0.0), operator.add), 0.0, 1.0)))

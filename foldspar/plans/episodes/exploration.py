@@ -1,5 +1,7 @@
 """What the episode table holds, before any model is fitted."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,14 +14,23 @@ from foldspar.operators.encoding_search import key_sets
 from foldspar.operators.joins import with_group_stats
 from foldspar.operators.materialize import pin
 from foldspar.operators.moments import group_least_squares
+from foldspar.operators.ordered_categories import OrderCategories, profile_ordered
 from foldspar.operators.ordering import Ordering, group_sum, running_sum
 from foldspar.operators.ranks import approximate_quantiles
 from foldspar.operators.series import with_neighbor_mean
+from foldspar.operators.stability import stability_index
 from foldspar.plans import job
 from foldspar.plans.episodes import CATEGORIES, INPUTS, NUMERIC, TARGET, read_episodes
 from foldspar.sources.tables import train_rows
 from foldspar.sources.workspace import Workspace
 
+# The category columns that have a natural order, lowest value first.
+ORDERS = {
+    "publication_day": ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"],
+    "publication_time": ["Dawn", "Midday", "Dusk", "Late"],
+    "sentiment": ["Gloomy", "Even", "Upbeat"],
+}
+
 
 @job
 def column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,3 +133,24 @@ def correlations_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate length, host popularity and listening time within each genre, to see whether genres differ."""
     columns = ["length_minutes", "host_popularity", TARGET]
     return correlations(train_rows(read_episodes(spark, data_dir), "genre"), columns, by=["genre"]).where("n > 0")
+
+
+@job
+def ordered_category_profile(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, orders: Mapping[str, Sequence[str]] | None = None
+) -> DataFrame:
+    """Store the episodes with ordered categories, and describe each podcast by those orders instead of the alphabet.
+
+    The profile is of the Parquet files as any later job would open them, and takes the orders from there.
+    """
+    workspace, episodes = Workspace(spark, out_dir), read_episodes(spark, data_dir)
+    workspace.write("episodes", OrderCategories(orders or ORDERS).fit(episodes).transform(episodes))
+    reloaded = spark.read.parquet(workspace.require("episodes").folder.path)
+    return profile_ordered(reloaded.where("podcast_name IS NOT NULL"), ["podcast_name"])
+
+
+@job
+def population_stability(spark: SparkSession, data_dir: str, *, bins: int = 10) -> DataFrame:
+    """How far every input has shifted from the train rows in the test and org rows. Over 0.25 is commonly a lot."""
+    index = stability_index(read_episodes(spark, data_dir), NUMERIC, CATEGORIES, "src", "train", ["test", "org"], bins)
+    return index.withColumnRenamed("src", "other_src")

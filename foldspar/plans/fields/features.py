@@ -10,6 +10,7 @@ from foldspar.operators.categories import Cross
 from foldspar.operators.decomposition import DiscriminantProjection
 from foldspar.operators.distances import distances_to_fitted
 from foldspar.operators.encoders import FrequencyEncoder, OneHotEncoder, OrdinalEncoder
+from foldspar.operators.fitted_samples import compare_with_fitted_sample
 from foldspar.operators.materialize import distinct_values, pin
 from foldspar.operators.reshape import melt
 from foldspar.operators.scalers import Scale
@@ -68,6 +69,15 @@ def distribution_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return distances_to_fitted(train_rows(read_fields(spark, data_dir)), MEASUREMENTS)
 
 
+@job
+def fitted_sample_test(
+    spark: SparkSession, data_dir: str, *, family: str = "poisson", repeats: int = 99, seed: int = 123
+) -> DataFrame:
+    """Set each measurement's frequencies beside those of a sample from its fitted distribution, and test the gap."""
+    fields = train_rows(read_fields(spark, data_dir))
+    return compare_with_fitted_sample(fields, MEASUREMENTS, family, repeats, seed=seed)
+
+
 @job
 def configured_encoding(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the encoders and scalers of ``ENCODING`` on the train rows and apply the stored fit to every source."""
