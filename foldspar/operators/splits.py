@@ -23,7 +23,7 @@ def _draw_sql(keys: Sequence[str], seed: int, purpose: str) -> str:
     return f"shiftrightunsigned(xxhash64({hashed}), 11) / {2**53}D"
 
 
-def _draw(keys: Sequence[str], seed: int, purpose: str) -> Column:
+def uniform_draw(keys: Sequence[str], seed: int, purpose: str) -> Column:
     """A pseudo-random number from 0 up to 1. Draws for different purposes are independent."""
     return F.expr(_draw_sql(keys, seed, purpose))
 
@@ -40,17 +40,17 @@ def modulo_fold(row_id: str | Column, folds: int) -> Column:
 
 def random_fold(keys: Sequence[str], folds: int, seed: int = DEFAULT_SEED) -> Column:
     """A shuffled fold of about equal size. Rows with equal keys share it, so a group key keeps groups whole."""
-    return F.floor(_draw(keys, seed, "fold") * folds).cast("int")
+    return F.floor(uniform_draw(keys, seed, "fold") * folds).cast("int")
 
 
 def in_sample(keys: Sequence[str], fraction: float, seed: int = DEFAULT_SEED) -> Column:
     """Whether a row is in a sample of about this fraction; its negation selects exactly the others."""
-    return _draw(keys, seed, "sample") < fraction
+    return uniform_draw(keys, seed, "sample") < fraction
 
 
 def holdout_flags(keys: Sequence[str], repeats: int, fraction: float, seed: int = DEFAULT_SEED) -> Column:
     """One flag per independent repeat, true for about ``fraction`` of the rows, and of every stratum."""
-    return F.array(*[_draw(keys, seed, f"holdout {repeat}") < fraction for repeat in range(repeats)])
+    return F.array(*[uniform_draw(keys, seed, f"holdout {repeat}") < fraction for repeat in range(repeats)])
 
 
 def cutoff_fold(time: str, cutoff: object) -> Column:
@@ -60,7 +60,7 @@ def cutoff_fold(time: str, cutoff: object) -> Column:
 
 def _shuffled(rows: DataFrame, keys: Sequence[str], strata: Sequence[str], seed: int) -> DataFrame:
     """Number the rows of each stratum in a seeded order, as ``_place``."""
-    drawn = rows.withColumn("_draw", _draw(keys, seed, "order"))
+    drawn = rows.withColumn("_draw", uniform_draw(keys, seed, "order"))
     return Ordering(["_draw", *keys], strata).number(drawn, "_place").drop("_draw")
 
 

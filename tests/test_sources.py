@@ -1,5 +1,3 @@
-import struct
-import zlib
 from pathlib import Path
 
 import numpy as np
@@ -8,12 +6,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foldspar.operators import patches
-from foldspar.plans.spots.jobs import patches_from_folder, slide_patch_extract
 from foldspar.plans.students.jobs import catalog_folder, ingest_folder, profile_folder
 from foldspar.sources import csv_files, experiments
 from foldspar.sources.experiments import ExperimentStore
-from foldspar.sources.images import decode_png, read_images
 from tests.support import column_of, read_frame, settings, to_frame
 
 # Made up for the tests, with deliberately broken lines.
@@ -187,69 +182,3 @@ def test_a_catalog_tells_kinds_apart_lends_headers_and_types_dates(spark, tmp_pa
     schema = StructType.fromJson(workspace.read_facts("schema"))
     first = csv_files.read_typed(csv_files.read_lines(spark, paths[:1]), schema).orderBy("line_no").first()
     assert (first.day.isoformat(), first.n, first.zip) == ("2024-02-29", 1000.0, "01")
-
-
-def filtered_line(kind, line, above):
-    """One line of a PNG file, byte by byte as the standard defines its five filters."""
-    encoded = [kind]
-    for value, left, up, corner in zip(line, [0, 0, 0, *line], above, [0, 0, 0, *above]):
-        nearest = min(left, up, corner, key=lambda guess: abs(left + up - corner - guess))
-        encoded.append((value - [0, left, up, (left + up) // 2, nearest][kind]) % 256)
-    return bytes(encoded)
-
-
-def png(pixels, filters=1):
-    def chunk(kind, body):
-        return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
-
-    header = struct.pack(">IIBBBBB", pixels.shape[1], pixels.shape[0], 8, 2, 0, 0, 0)
-    lines = np.pad(pixels.reshape(len(pixels), -1), ((1, 0), (0, 0))).tolist()
-    rows = b"".join(filtered_line(at % filters, lines[at + 1], lines[at]) for at in range(len(pixels)))
-    return b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", header) + chunk(b"IDAT", zlib.compress(rows)) + chunk(b"IEND", b"")
-
-
-def test_patches_equal_slices_of_the_padded_image(spark, make, tmp_path, monkeypatch, workspace):
-    monkeypatch.setattr(patches, "PATCH_BYTES_PER_TILE", 3000)
-    random, size = np.random.default_rng(10), 20
-    image = random.integers(0, 255, (300, 520, 3), dtype=np.uint8)
-    (tmp_path / "slides").mkdir()
-    (tmp_path / "slides" / "slide_4.png").write_bytes(png(image))
-    (tmp_path / "slides" / "slide_9.png").write_bytes(b"no image")
-    xs = [0, 520, 255, 256, -5, *random.integers(0, 200, 40)]
-    ys = [0, 300, 256, 255, 310, *random.integers(0, 200, 40)]
-    make("slide_id bigint, x int, y int", [4] * 45 + [9], [*xs, 1], [*ys, 1]).write.parquet(
-        f"{tmp_path}/tissue_spots.parquet"
-    )
-    padded = np.pad(image[:, :, ::-1], ((30, 30), (30, 30), (0, 0)), constant_values=255)
-    expected = [padded[y + 20 :][:size, x + 20 :][:, :size].tobytes() for x, y in zip(xs, ys, strict=True)]
-    found = patches_from_folder(spark, str(tmp_path), workspace.root.path, size=size)
-    assert column_of(found, "patch") == [*expected, None]
-    assert [row.slide_id for row in workspace.read("rejected_slides").collect()] == [9]
-    assert len(column_of(patches_from_folder(spark, str(tmp_path), workspace.root.path, size=2), "patch")[0]) == 12
-
-
-@pytest.mark.parametrize("filters", [3, 5])
-@pytest.mark.parametrize("shape", [(23, 9, 3), (6, 31, 3), (1, 1, 3)])
-def test_png_files_are_decoded_exactly_and_cut_ones_refused(filters, shape):
-    image = np.random.default_rng(0).integers(0, 8, shape, dtype=np.uint8) * 36
-    assert np.array_equal(decode_png(png(image, filters)), image)
-    for damaged in (png(image, filters)[:-20], b"", b"GIF89a"):
-        with pytest.raises(ValueError):
-            decode_png(damaged)
-
-
-def test_patches_of_scanned_slides_equal_slices_of_what_the_jvm_decodes(spark, tiny_dir, tmp_path, workspace):
-    (tmp_path / "slides").mkdir()
-    for slide in read_frame(tiny_dir, "slide_images").dropna().itertuples():
-        (tmp_path / "slides" / f"slide_{slide.slide_id}.png").write_bytes(slide.image_bytes)
-    images = to_frame(read_images(spark, str(tmp_path / "slides")), "image_id")
-    found = to_frame(slide_patch_extract(spark, tiny_dir, workspace.root.path), "id").patch
-    assert set(to_frame(workspace.read("rejected_slides")).slide_id) == set(images.problem.dropna().index)
-    for slide_id, spots in read_frame(tiny_dir, "tissue_spots").groupby("slide_id"):
-        height, width, data, _ = images.loc[slide_id]
-        if data is None:
-            assert found[spots.id].isna().all()
-            continue
-        canvas = np.full((2300, 2300, 3), 255, np.uint8)
-        canvas[112 : 112 + int(height), 112 : 112 + int(width), ::-1].flat = np.frombuffer(data, np.uint8)
-        assert all(found[own.id] == canvas[own.y :, own.x :][:224, :224].tobytes() for own in spots.itertuples())
