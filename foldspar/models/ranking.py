@@ -1,134 +1,30 @@
 """A network that learns to order censored outcomes, directly on a pairwise margin loss.
 
-Training is by local descent with averaging (Stich, 2019). In each epoch, every batch of rows moves its own copy
-of the weights by small steps of Adam, and the copies are then averaged. Rows are dealt to batches by a hash, so
-the pairs within a step are a fair sample of all pairs.
+The rows of a step are a random sample, so the pairs among them are a fair sample of all pairs.
 """
 
-from collections.abc import Hashable, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from foldspar.models.inputs import Design
-from foldspar.models.learners import Callback, Designs, Learner, Progress, training_sets
-from foldspar.operators.materialize import pin, release
-from foldspar.operators.matrices import sum_batches
-from foldspar.operators.splits import DEFAULT_SEED
+from foldspar.models.networks import Network
 from foldspar.operators.stages import State
 
-_STEP_ROWS = 256
-_ADAM_DECAYS = (0.9, 0.999)
-
-# The embedding matrix, then a matrix for each layer, whose last row is the bias.
-Weights = list[np.ndarray]
-
-
-def margin_loss(risks: np.ndarray, times: np.ndarray, events: np.ndarray) -> tuple[float, np.ndarray]:
-    """Summed over the events, the mean shortfall of their risk from exceeding later rows' by 1; and its gradient."""
-    later = (events[:, None] == 1) & (times[:, None] < times)
-    shortfalls = 1 - (risks[:, None] - risks)
-    weights = later * (shortfalls > 0) / np.maximum(later.sum(axis=1, keepdims=True), 1)
-    return float((weights * shortfalls).sum()), weights.sum(axis=0) - weights.sum(axis=1)
-
-
-def _activations(weights: Weights, matrix: np.ndarray) -> list[np.ndarray]:
-    layers = [matrix @ weights[0]]
-    for layer in weights[1:]:
-        sums = layers[-1] @ layer[:-1] + layer[-1]
-        layers.append(sums if layer is weights[-1] else np.maximum(sums, 0))
-    return layers
-
-
-def loss_gradients(weights: Weights, matrix: np.ndarray, outcomes: np.ndarray) -> tuple[float, Weights]:
-    """The :func:`margin_loss` of some rows, and its gradient for every matrix of weights."""
-    layers = _activations(weights, matrix)
-    loss, slopes = margin_loss(layers.pop()[:, 0], *outcomes.T)
-    slopes, gradients = slopes[:, None], []
-    for layer in weights[:0:-1]:
-        given = layers.pop()
-        gradients.append(np.vstack([given.T @ slopes, slopes.sum(axis=0)]))
-        slopes = slopes @ layer[:-1].T * (given > 0 if layers else 1)
-    return loss, [matrix.T @ slopes, *reversed(gradients)]
-
 
 @dataclass(frozen=True, kw_only=True)
-class RankingNetwork(Learner):
-    """Its ``label`` is ``array(time, event)``, and its output a risk that is higher for earlier events.
-
-    The ``embedded`` categorical inputs get ``embedding_width`` learned numbers per value. Training ends when an
-    epoch lowers the loss per event by less than ``tolerance``.
-    """
-
-    embedded: Sequence[str] = ()
-    embedding_width: int = 4
-    hidden: Sequence[int] = (128, 64)
-    rate: float = 0.002
-    tolerance: float = 0.004
-    max_epochs: int = 200
+class RankingNetwork(Network):
+    """Its ``label`` is ``array(time, event)``, and its output a risk that is higher for earlier events."""
 
     def describe(self, examples: DataFrame) -> State:
         return {"scalar": True}
 
-    def train_reporting(self, examples: DataFrame, designs: Designs, callback: Callback) -> dict[Hashable, Weights]:
-        draw = F.xxhash64("*")
-        shuffled = pin(examples.withColumn("_draw", draw).hint("rebalance", "_draw").sortWithinPartitions("_draw"))
-        starts = {key: self._start(design) for key, design in designs.items()}
-        models = {key: weights for key, (weights, _) in starts.items()}
-        losses = dict.fromkeys(designs, np.inf)
-        for epoch in range(1, self.max_epochs + 1):
-            sums = self._epoch(shuffled, {key: (designs[key], models[key], starts[key][1]) for key in losses}, epoch)
-            for key, before in list(losses.items()):
-                rows, events, loss = sums[key, "loss"]
-                models[key] = [sums[key, layer] / rows for layer in range(len(models[key]))]
-                losses[key] = loss / max(events, 1)
-                callback(Progress("round", key, epoch))
-                if before - losses[key] < self.tolerance or epoch == self.max_epochs:
-                    del losses[key]
-                    callback(Progress("end", key))
-            if not losses:
-                break
-        release(shuffled)
-        return models
-
     @staticmethod
-    def predict(model: Weights, matrix: np.ndarray) -> np.ndarray:
-        return _activations(model, matrix)[-1]
-
-    def _start(self, design: Design) -> tuple[Weights, np.ndarray]:
-        """Random weights, and which entries of the embedding matrix are learned. Its others pass inputs on."""
-        rng, sources = np.random.default_rng(DEFAULT_SEED), np.array([source for _, source in design.features()])
-        passed = np.eye(len(sources))[:, ~np.isin(sources, self.embedded)]
-        learned = (sources[:, None] == np.array(self.embedded, str)).repeat(self.embedding_width, axis=1)
-        weights = [np.hstack([passed, learned * rng.normal(0, 0.2, learned.shape)])]
-        for inputs, outputs in pairwise([weights[0].shape[1], *self.hidden, 1]):
-            weights.append(np.vstack([rng.normal(0, inputs**-0.5, (inputs, outputs)), np.zeros(outputs)]))
-        return weights, np.hstack([np.zeros_like(passed), learned])
-
-    def _epoch(self, examples: DataFrame, running: dict[Hashable, tuple], epoch: int) -> dict[Hashable, np.ndarray]:
-        """Per model, its rows, events and loss, and the weights that each batch arrived at times the batch's rows."""
-        rate, (fast, slow) = self.rate, _ADAM_DECAYS
-
-        def summarise(batch: pa.RecordBatch) -> dict[Hashable, np.ndarray]:
-            sums = {}
-            for key, matrix, outcomes in training_sets(batch, {key: own[0] for key, own in running.items()}):
-                _, start, learned = running[key]
-                weights, total = [layer.copy() for layer in start], 0.0
-                means, squares = ([np.zeros_like(layer) for layer in start] for _ in range(2))
-                order = np.random.default_rng(epoch).permutation(len(matrix))
-                for step, at in enumerate(np.array_split(order, -(-len(order) // _STEP_ROWS)), 1):
-                    loss, gradients = loss_gradients(weights, matrix[at], outcomes[at])
-                    total, gradients[0] = total + loss, gradients[0] * learned
-                    for layer, mean, square, gradient in zip(weights, means, squares, gradients, strict=True):
-                        mean += (1 - fast) * (gradient - mean)
-                        square += (1 - slow) * (gradient**2 - square)
-                        layer -= rate * mean / (1 - fast**step) / (np.sqrt(square / (1 - slow**step)) + 1e-6)
-                sums[key, "loss"] = np.array([len(matrix), (outcomes[:, 1] == 1).sum(), total])
-                sums |= {(key, number): layer * len(matrix) for number, layer in enumerate(weights)}
-            return sums
-
-        return sum_batches(examples, summarise)
+    def loss(outputs: np.ndarray, labels: np.ndarray) -> tuple[float, int, np.ndarray]:
+        """For each event, the mean shortfall of its risk from exceeding those of later rows by 1."""
+        risks, (times, events) = outputs[:, 0], labels.T
+        later = (events[:, None] == 1) & (times[:, None] < times)
+        shortfalls = 1 - (risks[:, None] - risks)
+        weights = later * (shortfalls > 0) / np.maximum(later.sum(axis=1, keepdims=True), 1)
+        slopes = weights.sum(axis=0) - weights.sum(axis=1)
+        return float((weights * shortfalls).sum()), int((events == 1).sum()), slopes[:, None]

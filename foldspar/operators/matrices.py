@@ -161,16 +161,29 @@ def sum_batches(
     return _merged(rows.mapInArrow(summarise_partition, "summary binary").rdd, kind)
 
 
+def _recut(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of one size, but for the last."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        while sum(map(len, held)) >= size:
+            joined = pa.concat_batches(held)
+            held = [joined.slice(size)]
+            yield joined.slice(0, size)
+    if any(map(len, held)):
+        yield pa.concat_batches(held)
+
+
 class Blocks:
     """Batches of rows turned into arrays once, for a learner that then sums over them hundreds of times.
 
     The blocks are stored in the shared folder and cached from there, so a lost executor costs only a reread. A pass
     runs on the cached RDD, because planning a query anew would take longer than a pass over a small table does.
-    Use it in a ``with`` statement, which frees both copies.
+    Use it in a ``with`` statement, which frees both copies. A block is one of Spark's batches, or ``block_rows`` rows.
     """
 
-    def __init__(self, rows: DataFrame, to_arrays: Callable[[pa.RecordBatch], Arrays]):
-        self._store(rows, lambda batch: [to_arrays(batch)])
+    def __init__(self, rows: DataFrame, to_arrays: Callable[[pa.RecordBatch], Arrays], block_rows: int | None = None):
+        self._store(rows, lambda batches: map(to_arrays, _recut(batches, block_rows) if block_rows else batches))
 
     def __enter__(self) -> "Blocks":
         return self
@@ -196,8 +209,8 @@ class Blocks:
     def update(self, changes: Callable[[Arrays], Arrays]) -> None:
         """Replace some arrays of every block."""
 
-        def changed(batch: pa.RecordBatch) -> Iterator[Arrays]:
-            blocks = (pickle.loads(packed.as_buffer()) for packed in batch["block"])
+        def changed(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
+            blocks = (pickle.loads(packed.as_buffer()) for batch in batches for packed in batch["block"])
             return (block | changes(block) for block in blocks)
 
         table, cached = self._table, self._cached
@@ -205,10 +218,9 @@ class Blocks:
         cached.unpersist()
         release(table)
 
-    def _store(self, rows: DataFrame, blocks_of: Callable[[pa.RecordBatch], Iterable[Arrays]]) -> None:
+    def _store(self, rows: DataFrame, blocks_of: Callable[[Iterator[pa.RecordBatch]], Iterable[Arrays]]) -> None:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in filter(len, batches):
-                yield from (pa.record_batch({"block": [pickle.dumps(block)]}) for block in blocks_of(batch))
+            return (pa.record_batch({"block": [pickle.dumps(block)]}) for block in blocks_of(filter(len, batches)))
 
         self._table = pin(rows.mapInArrow(pack, "block binary"), maxRecordsPerFile=_BLOCKS_PER_FILE)
         self._cached = self._table.rdd.map(lambda row: row.block).persist(StorageLevel.MEMORY_AND_DISK)

@@ -45,6 +45,7 @@ RANKING_MODEL = Model(
         label=f"array({TIME}, {EVENT})",
         output="risk",
         embedded=[f"{name}_text" for name in CATEGORIES if name != "graft_type"],
+        tolerance=0.02,
     ),
     derive=PATIENT_COLUMNS,
 )

@@ -10,7 +10,7 @@ from foldspar.models.diagnostics import store_boosting_report
 from foldspar.models.experiment import Experiment
 from foldspar.models.inputs import Inputs
 from foldspar.models.learners import Logistic
-from foldspar.models.mllib import MllibLearner
+from foldspar.models.networks import NetworkClassifier
 from foldspar.models.validation import Model
 from foldspar.operators import association, metrics, screening
 from foldspar.operators.binning import QuantileBins
@@ -42,22 +42,19 @@ META_MODEL = Model(
 # Any answer may be typed freely, so every category is encoded by its rate of the label.
 _RATES = {f"{name}_rate": [name] for name in CATEGORIES}
 
-# The network stops when its loss has settled to the tolerance; the iterations are only a safeguard.
+# These rows tell when to stop training, so they inform neither a model nor its encodings.
+_STOPS = stopping_rows(["id"])
+
 NETWORK_FOLDS = 3
 NETWORK = Model(
-    MllibLearner(
-        inputs=Inputs([*NUMERIC, *_RATES]),
-        label=LABEL,
-        estimator="MultilayerPerceptronClassifier",
-        layers=[8, 2],
-        params={"maxIter": 1000, "tol": 0.01},
+    NetworkClassifier(
+        inputs=Inputs([*NUMERIC, *_RATES]), label=LABEL, hidden=[16], rate=0.01, decay=0.1, step_rows=64, stop_on=_STOPS
     ),
-    encoders=[TargetEncoder(_RATES, LABEL, Smoothed(20.0), NETWORK_FOLDS)],
+    encoders=[TargetEncoder(_RATES, f"if({_STOPS}, null, {LABEL})", Smoothed(20.0), NETWORK_FOLDS)],
     finish={"probability": "prediction[1]"},
 )
 
 TREE_FOLDS = 5
-_STOPS = stopping_rows(["id"])
 TREES = Model(
     BoostedTrees(
         inputs=Inputs([*NUMERIC, "study_satisfaction", "job_satisfaction", *_RATES], standardise=False, fill=False),

@@ -17,7 +17,6 @@ from foldspar.models.imputation import ChainedImpute
 from foldspar.models.inputs import Inputs
 from foldspar.models.learners import GaussianClassifier, LeastSquares, Logistic
 from foldspar.models.mllib import MllibLearner
-from foldspar.models.ranking import loss_gradients
 from foldspar.models.softmax import Curvature, minimise
 from foldspar.models.stumps import BoostedStumps
 from foldspar.models.validation import Model
@@ -279,16 +278,6 @@ def test_too_many_values_for_indicators_are_refused_and_not_cut(spark):
         LeastSquares(inputs=Inputs([], ["id"]), label="id").fit(spark.range(3000))
 
 
-def test_the_ranking_gradient_equals_finite_differences():
-    random = np.random.default_rng(0)
-    weights = [random.normal(size=shape) for shape in [(3, 4), (5, 6), (7, 2), (3, 1)]]
-    rows = random.normal(size=(30, 3)), np.c_[random.integers(0, 9, 30), random.integers(0, 2, 30)]
-    loss, gradients = loss_gradients(weights, *rows)
-    nudges = [1e-7 * random.normal(size=layer.shape) for layer in weights]
-    moved, _ = loss_gradients([layer + nudge for layer, nudge in zip(weights, nudges)], *rows)
-    assert moved - loss == approx(sum((own * nudge).sum() for own, nudge in zip(gradients, nudges)), rel=1e-3)
-
-
 def test_the_thirtieth_class_is_imputed_from_rows_that_only_another_column_holds_out(spark):
     rows = spark.range(3000).selectExpr("id", "string(id DIV 100) AS model", "double(id) AS hp")
     rows = rows.withColumn("fuel", F.expr("if(id % 10 = 0 AND id < 2950, concat('fuel ', model), null)"))
