@@ -3,7 +3,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from foldspar.operators import encoding_search
+from foldspar.operators import key_pools
 from foldspar.operators.encoding_search import EncodingSearch, key_sets
 from foldspar.operators.matrices import gather_vectors
 from tests.support import settings, to_frame
@@ -17,10 +17,17 @@ def test_vectors_are_whole_when_their_cells_span_batches(spark):
     assert len(found) == 20 and dict(found) == expected
 
 
-@pytest.mark.parametrize("word_values", [1 << 62, 16], ids=["one word", "several words"])
-def test_integer_keys_give_the_predictions_of_grouping_by_the_values(make, as_if_large, monkeypatch, word_values):
-    monkeypatch.setattr(encoding_search, "_WORD_VALUES", word_values)
-    monkeypatch.setattr(encoding_search, "MAX_UNSPLIT_ROWS", word_values // 8)
+LIMITS = {
+    "in arrays": {},
+    "some values hot": {"MAX_ARRAY_CELLS": 10, "MAX_UNSPLIT_ROWS": 18},
+    "all values hot, in several words": {"MAX_ARRAY_CELLS": 0, "MAX_UNSPLIT_ROWS": 2, "_WORD_VALUES": 16},
+}
+
+
+@pytest.mark.parametrize("limits", LIMITS)
+def test_every_way_to_pool_gives_the_results_of_grouping_by_the_values(make, as_if_large, monkeypatch, limits):
+    for name, value in LIMITS[limits].items():
+        monkeypatch.setattr(key_pools, name, value)
     random = np.random.default_rng(0)
     domains = {"a": [None, "", "x", "x y", "1"], "b": [None, 0.0, -0.0, 1.0], "c": [None, *range(8)]}
     values = {name: [own[at] for at in random.integers(len(own), size=150)] for name, own in domains.items()}
@@ -28,7 +35,8 @@ def test_integer_keys_give_the_predictions_of_grouping_by_the_values(make, as_if
     rows = make("a string, b double, c int, y double", *values.values(), frame.y.tolist())
     candidates = key_sets(list(domains), [1, 2, 3])
     search = EncodingSearch(rows, "id", list(domains), "y", F.expr("int(id % 3)"), 3)
-    found = to_frame(search.tune_smoothing(candidates, [2.0])[1], "id")
+    scores, predictions = search.tune_smoothing(candidates, [2.0])
+    errors, found = to_frame(scores, "key_set").rmse, to_frame(predictions, "id")
 
     outside, y = frame.fold.to_numpy()[:, None] != frame.fold.to_numpy(), frame.y.to_numpy()
     overall = outside @ y / outside.sum(axis=1)
@@ -36,3 +44,4 @@ def test_integer_keys_give_the_predictions_of_grouping_by_the_values(make, as_if
         group = frame.groupby(list(keys), dropna=False).ngroup().to_numpy()
         alike = outside & (group[:, None] == group)
         assert found[name].to_numpy() == pytest.approx((alike @ y + 2 * overall) / (alike.sum(axis=1) + 2))
+        assert errors[name] == pytest.approx(((found[name] - y) ** 2).groupby(frame.fold).mean().pow(0.5).mean())
