@@ -1,4 +1,4 @@
-"""Finding personal data in a text: addresses and numbers by their format, and people by titles and given names."""
+"""Finding personal data in a text: addresses and numbers by their format, and people by titles and by a model."""
 
 import ipaddress
 import unicodedata
@@ -7,6 +7,8 @@ from typing import NamedTuple
 
 import regex
 
+from foldspar.llm.names import CAPITALISED, LINK, NameModel
+
 # Common given names by script and gender. They reveal people, and also serve as their first surrogates.
 NAMES = {
     ("latin", "female"): "alice anna camille carmen claire elena emily emma jane julia laura lucia maria marie mary "
@@ -58,8 +60,12 @@ _ADDRESSES = [
 ]
 
 _DIGIT = regex.compile(r"[0-9]")
-_CAPITALISED = regex.compile(r"\b\p{Lu}(?:\p{L}|[-'’](?=\p{Lu}))++")
-_NEXT_NAMES = regex.compile(rf"(?: ({_CAPITALISED.pattern})){{1,2}}")
+_NEXT_NAMES = regex.compile(rf"(?:{LINK}({CAPITALISED.pattern})){{1,2}}")
+_INITIALS_BEFORE = regex.compile(r"(?r)\b(?:(\p{Lu})\. ?){1,3}")
+
+# Endings that tell the gender of a name that is in no list.
+_FEMALE_ENDING = regex.compile(r"(?:a|ie|ine|elle|ette|ko|[аяαηάή]|ου)$")
+_MALE_ENDING = regex.compile(r"(?:[bdfgkmoprv]|us|os|as|[бвгдйклмнрстς])$")
 
 
 class Mention(NamedTuple):
@@ -82,6 +88,17 @@ def script_of(letter: str) -> str:
     return unicodedata.name(letter, "latin").split()[0].lower()
 
 
+def letter_class(letter: str) -> str:
+    """A letter's script and where its block of Unicode starts, from which its alphabet can be listed."""
+    return f"{script_of(letter)}:{ord(letter) & ~0x7F:x}"
+
+
+def _symbol_class(symbol: str) -> str:
+    if symbol.isalpha() or "VOWEL SIGN" in unicodedata.name(symbol, ""):
+        return letter_class(symbol) + ("" if symbol.isalpha() else ":sign")
+    return "digit" if symbol.isdigit() else symbol
+
+
 def luhn_remainder(digits: str) -> int:
     """0 for a valid card number."""
     return sum(sum(divmod(int(digit) << place % 2, 10)) for place, digit in enumerate(reversed(digits))) % 10
@@ -92,7 +109,7 @@ def iban_remainder(account: str) -> int:
     return int("".join(str(int(symbol, 36)) for symbol in account[4:] + account[:4])) % 97
 
 
-def find_mentions(text: str, given_names: Mapping[str, str] = GIVEN_NAMES) -> list[Mention]:
+def find_mentions(text: str, model: NameModel, given_names: Mapping[str, str] = GIVEN_NAMES) -> list[Mention]:
     """All mentions from left to right. Of overlapping ones the first, then the longest, counts."""
     has_digit = _DIGIT.search(text)
     patterns = [("email", _EMAIL)] * ("@" in text) + (_NUMBERS if has_digit else [])
@@ -104,7 +121,7 @@ def find_mentions(text: str, given_names: Mapping[str, str] = GIVEN_NAMES) -> li
     ]
     found += _addresses(text) if has_digit else []
     mentions: list[Mention] = []
-    for mention in sorted([*found, *_people(text, given_names)], key=lambda own: (own.start, -own.end)):
+    for mention in sorted([*found, *_people(text, model, given_names)], key=lambda own: (own.start, -own.end)):
         if not mentions or mention.start >= mentions[-1].end:
             mentions.append(mention)
     return mentions
@@ -114,7 +131,7 @@ def _value_and_shape(kind: str, written: str) -> tuple[str, str] | None:
     """None if a checksum or a closer look shows that the match is something else."""
     compact = "".join(filter(str.isalnum, written))
     if kind == "email":
-        return written, " ".join("digit" if c.isdigit() else script_of(c) if c.isalpha() else c for c in written)
+        return written, " ".join(map(_symbol_class, written))
     if kind == "ipv4":
         return written, _DIGIT.sub("9", written)
     if kind == "ipv6":
@@ -124,7 +141,7 @@ def _value_and_shape(kind: str, written: str) -> tuple[str, str] | None:
             return None
         return written, " ".join("hex" if symbol.isalnum() else symbol for symbol in written)
     if kind == "iban":
-        shape = " ".join([*compact[:2], *("digit" if symbol.isdigit() else "latin" for symbol in compact[2:])])
+        shape = " ".join([*compact[:2], *map(_symbol_class, compact[2:])])
         return (compact, shape) if iban_remainder(compact) == 1 else None
     if kind == "card":
         # A mistyped number of the usual length is still private. The first digit only tells the network.
@@ -145,29 +162,47 @@ def _addresses(text: str) -> Iterator[Mention]:
                 elif text[at].isdigit():
                     shape.append("digit" if "nonzero" in shape else "nonzero")
                 else:
-                    shape.append(f"{script_of(text[at])}-{'vowel' if len(shape) % 2 else 'consonant'}")
+                    shape.append(f"{letter_class(text[at].lower()[0])}:{'vowel' if len(shape) % 2 else 'consonant'}")
             value = "".join(text[at] for at in places).lower()
             yield Mention(*match.span(), match.span(1), "address", value, " ".join(shape))
 
 
-def _people(text: str, given_names: Mapping[str, str]) -> Iterator[Mention]:
-    """Once a title or a given name shows that a word is part of a name, it is one throughout the text."""
-    cues = {word for word in set(_CAPITALISED.findall(text)) if word in _TITLES or word.lower() in given_names}
-    words = list(_CAPITALISED.finditer(text)) if cues else []
-    roles: dict[str, str] = {}
-    for cue in (word for word in words if word[0] in cues):
+def _whole_names(text: str, model: NameModel, given_names: Mapping[str, str]) -> list[tuple[list[str], str]]:
+    """The words of each name in lower case, with the gender of the title before it."""
+    following, titled = dict(model.names_in(text)), {}
+    cues = {word for word in set(CAPITALISED.findall(text)) if word in _TITLES or word.lower() in given_names}
+    for cue in (word for word in CAPITALISED.finditer(text) if word[0] in cues) if cues else ():
         is_title = cue[0] in _TITLES
-        following = _NEXT_NAMES.match(text, cue.end() + (is_title and text.startswith(".", cue.end())))
-        names = [name.lower() for name in following.captures(1) if name not in _TITLES] if following else []
-        if not names or names[0] == cue[0].lower():
-            continue
-        names = names if is_title else [cue[0].lower(), names[0]]
-        gender = given_names.get(names[0]) or _TITLES[cue[0]]
+        after = _NEXT_NAMES.match(text, cue.end() + (is_title and text.startswith(".", cue.end())))
+        if after and after.captures(1)[0] not in (cue[0], *_TITLES):
+            starts = after.starts(1) if is_title else [cue.start(), after.starts(1)[0]]
+            following |= zip(starts, starts[1:])
+            titled |= {starts[0]: _TITLES[cue[0]]} if is_title else {}
+
+    def words_from(start: int | None) -> Iterator[str]:
+        while start is not None and (word := CAPITALISED.match(text, start)[0]) not in _TITLES:
+            yield word.lower()
+            start = following.get(start)
+
+    firsts = sorted(following.keys() - following.values() | titled.keys())
+    return [(words, titled.get(start, "unknown")) for start in firsts if (words := list(words_from(start)))]
+
+
+def _people(text: str, model: NameModel, given_names: Mapping[str, str]) -> Iterator[Mention]:
+    """Once a word has been seen as part of a name, it is one throughout the text, and so are initials before it."""
+    roles: dict[str, str] = {}
+    for names, title_gender in _whole_names(text, model, given_names):
         for name in names:
             is_family = name == names[-1] and name not in given_names
+            by_ending = "female" if _FEMALE_ENDING.search(name) else "male" if _MALE_ENDING.search(name) else None
+            gender = given_names.get(name) or by_ending or title_gender
             # Family names in Latin script have no gender, so a couple keeps a common one.
-            own = "unknown" if is_family and script_of(name[0]) == "latin" else given_names.get(name, gender)
-            roles.setdefault(name, f"{'family' if is_family else 'given'} {script_of(name[0])} {own}")
-    for word in words:
+            gender = "unknown" if is_family and script_of(name[0]) == "latin" else gender
+            roles.setdefault(name, f"{'family' if is_family else 'given'} {letter_class(name[0])} {gender}")
+    for word in CAPITALISED.finditer(text) if roles else ():
         if role := roles.get(word[0].lower()):
             yield Mention(*word.span(), word.span(), "name", word[0].lower(), role)
+            initials = _INITIALS_BEFORE.match(text, endpos=word.start())
+            for span in initials.spans(1) if initials else ():
+                letter = text[span[0]].lower()[0]
+                yield Mention(*span, span, "initial", letter, letter_class(letter))

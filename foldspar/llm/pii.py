@@ -1,28 +1,26 @@
 """Replace personal data by keyed surrogates of the same kind, gender, script and format.
 
-Throughout the corpus, one entity always gets the same surrogate, different entities get different ones, and no
-surrogate is a value found in the corpus. Spark checks this over all entities and has the losers of a collision
-draw again. As a first draw can be repeated anywhere, only the redraws are joined back to the texts. The
-intermediate tables hold keyed digests, never the values.
+Throughout the corpus, one entity always gets the same surrogate and different entities get different ones; see
+:mod:`foldspar.llm.collisions`. Texts are searched once. What is found is stored as spans and keyed digests, never as
+the values themselves, and only the texts that have a span are rewritten.
 """
 
 import hashlib
 from collections.abc import Iterator, Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldspar.llm.collisions import ENTITY, settle_surrogates
 from foldspar.llm.entities import GIVEN_NAMES, find_mentions
+from foldspar.llm.names import NameModel, default_model
 from foldspar.llm.rows import map_rows, map_values, sparse_lookup
-from foldspar.llm.surrogates import draw_surrogate, entity_digest, written_like
+from foldspar.llm.surrogates import entity_digest, written_like
 from foldspar.llm.text import column, whole_text
 from foldspar.operators.joins import lookup, unused_name
 from foldspar.operators.materialize import pin, release
 
-MAX_ATTEMPTS = 64
-
-_ENTITY = ["kind", "shape", "entity"]
+_SPAN = ["start", "end", "left", "right"]
 _REWRITTEN = "struct<text: string, entities: array<struct<kind: string, start: int, end: int>>>"
 
 
@@ -34,65 +32,50 @@ def corpus_secret(docs: DataFrame, text: str = "text") -> bytes:
 
 
 def replace_personal_data(
-    docs: DataFrame, secret: bytes, given_names: Mapping[str, str] = GIVEN_NAMES, text: str = "text"
+    docs: DataFrame,
+    secret: bytes,
+    given_names: Mapping[str, str] = GIVEN_NAMES,
+    text: str = "text",
+    model: NameModel | None = None,
 ) -> DataFrame:
     """Rewrite the texts, and add ``entities``: the kind, start and end of each surrogate in the new text.
 
     Street, e-mail and IP addresses, phone, card, account and social security numbers and names are replaced.
-    ``given_names`` maps lower-case names to female or male. A number keeps one surrogate however it is spaced,
-    and given and family names are replaced separately, so "Ms. Okafor" still refers to "Maria Okafor".
+    Names are found by titles, by the ``model``, and by ``given_names``, which maps lower-case names to female or male.
+    A number keeps one surrogate however it is spaced, and given names, initials and family names are replaced
+    separately, so "Ms. Okafor" still refers to "Maria Okafor".
 
     A text without personal data, be it null or empty, is unchanged and has no entities. Repeated rows are
     rewritten alike. The result depends only on the secret and the set of texts.
     """
+    model = model or default_model()
 
-    def digests(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for text_hash, body in rows:
-            for kind, shape, value in {(own.kind, own.shape, own.value) for own in find_mentions(body, given_names)}:
-                yield text_hash, kind, shape, entity_digest(secret, kind, value)
+    def find(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for fingerprint, body in rows:
+            for start, end, inner, kind, value, shape in find_mentions(body, model, given_names):
+                yield fingerprint, start, end, *inner, kind, shape, entity_digest(secret, kind, value)
 
-    def rewrite(body: str | None, redraws: list[dict] | None) -> dict:
-        attempts = {(redraw["shape"], redraw["entity"]): redraw["attempt"] for redraw in redraws or []}
+    def rewrite(body: str | None, spans: list[dict] | None) -> dict:
         parts, entities, done, shift = [], [], 0, 0
-        for start, end, (left, right), kind, value, shape in find_mentions(body or "", given_names):
-            entity = entity_digest(secret, kind, value)
-            drawn = draw_surrogate(kind, shape, entity, attempts.get((shape, entity), 0))
-            parts += [body[done:left], written_like(body[left:right], kind, drawn)]
+        for start, end, left, right, kind, surrogate in map(dict.values, spans or []):
+            parts += [body[done:left], written_like(body[left:right], kind, surrogate)]
             growth = len(parts[-1]) - (right - left)
             entities.append({"kind": kind, "start": start + shift, "end": end + shift + growth})
             done, shift = right, shift + growth
-        return {"text": "".join([*parts, body[done:]]) if parts else body, "entities": entities}
-
-    text_hash, redraws, result = (unused_name(docs, name) for name in ("_text_hash", "_redraws", "_result"))
-    hashed = docs.withColumn(text_hash, F.xxhash64(whole_text(text)))
-    schema = f"{text_hash} bigint, kind string, shape string, entity binary"
-    mentions = pin(map_rows(hashed.select(text_hash, whole_text(text)), digests, schema))
-
-    redrawn = lookup(mentions, _settle(mentions, secret).where("attempt > 0"), _ENTITY, "inner")
-    by_text = redrawn.groupBy(text_hash).agg(F.collect_set(F.struct("shape", "entity", "attempt")).alias(redraws))
-    outcome = map_values(rewrite, _REWRITTEN)(column(text).cast("string"), redraws)
-    rewritten = sparse_lookup(hashed, by_text, [text_hash]).withColumn(result, outcome)
-    fields = {text: F.col(result)["text"], "entities": F.col(result)["entities"]}
-    return rewritten.withColumns(fields).drop(text_hash, redraws, result)
-
-
-def _settle(mentions: DataFrame, secret: bytes) -> DataFrame:
-    """For every entity, the first ``attempt`` at which it draws a value that is neither real nor another's."""
-
-    def offer(kind: str, shape: str, entity: bytes, attempt: int) -> bytes:
-        return entity_digest(secret, kind, draw_surrogate(kind, shape, entity, attempt))
-
-    waiting = pin(mentions.select(_ENTITY).distinct())
-    taken, settled = waiting.selectExpr("entity AS offer"), []
-    for attempt in range(MAX_ATTEMPTS):
-        offers = waiting.withColumn("offer", map_values(offer, "binary")(*_ENTITY, F.lit(attempt)))
-        claims = offers.groupBy("offer").agg(F.min(F.struct(*_ENTITY)).alias("winner"))
-        winners = pin(claims.join(taken, "offer", "left_anti").select("offer", "winner.*"))
-        settled.append(winners.select(*_ENTITY, F.lit(attempt).alias("attempt")))
-        losers = pin(waiting.join(winners, _ENTITY, "left_anti"))
-        # The first table of waiting entities also lists the real values, which every attempt must avoid.
-        release(waiting if attempt else None)
-        taken, waiting = taken.union(winners.select("offer")), losers
-        if waiting.isEmpty():
-            return reduce(DataFrame.union, settled)
-    raise RuntimeError(f"no free surrogate of kind {waiting.first().kind} was found in {MAX_ATTEMPTS} draws")
+        return {"text": body and "".join([*parts, body[done:]]), "entities": entities}
+
+    key, spans, result = (unused_name(docs, name) for name in ("_fingerprint", "_spans", "_result"))
+    fingerprint = F.struct(F.xxhash64(whole_text(text)).alias("a"), F.xxhash64(F.lit(1), whole_text(text)).alias("b"))
+    keyed, body = docs.withColumn(key, fingerprint), column(text).cast("string")
+    layout = [f"{key} struct<a: bigint, b: bigint>", *(f"{name} int" for name in _SPAN), "kind string, shape string"]
+    mentions = pin(map_rows(keyed.select(key, whole_text(text)), find, ", ".join([*layout, "entity binary"])))
+
+    surrogates = settle_surrogates(mentions, secret)
+    listed = F.sort_array(F.collect_set(F.struct(*_SPAN, "kind", "surrogate"))).alias(spans)
+    by_text = pin(lookup(mentions, surrogates, ENTITY).groupBy(key).agg(listed))
+    release(mentions, surrogates)
+
+    outcome = map_values(rewrite, _REWRITTEN)(F.when(F.isnotnull(spans), body), spans)
+    rewritten = sparse_lookup(keyed, by_text, [key]).withColumn(result, outcome)
+    fields = {text: F.coalesce(F.col(result)["text"], body), "entities": F.col(result)["entities"]}
+    return rewritten.withColumns(fields).drop(key, spans, result)

@@ -1,15 +1,12 @@
-"""Drawing a made-up value of an entity's kind and shape from a keyed digest of the entity."""
+"""Made-up values of an entity's kind and shape. Those of a format are numbered, so that they can be dealt out."""
 
 import hashlib
 import hmac
-import itertools
 import string
+import unicodedata
 from collections.abc import Callable, Sequence
 
-from foldspar.llm.entities import NAMES, iban_remainder, luhn_remainder
-
-# After this many collisions a surrogate grows by one symbol or syllable, so that no format runs out of values.
-_DRAWS_PER_WIDTH = 4
+from foldspar.llm.entities import NAMES, iban_remainder, luhn_remainder, script_of
 
 # Consonants and vowels, for names that can be pronounced.
 _SOUNDS = {
@@ -18,19 +15,18 @@ _SOUNDS = {
     "greek": ("βγδκλμνπρτφχ", "αειο"),
 }
 
-# The symbols of each class that a shape may name. Letters of other scripts are replaced by Latin ones.
-_SYMBOLS = {
-    "digit": string.digits,
-    "nonzero": string.digits[1:],
-    "hex": string.digits + "abcdef",
-    "arabic": "ابتجدرسعفقكلمنهوي",
-    "cjk": "山川田中林木森石井本村上下大小高",
-    "hebrew": "אבגדהוזחטילמנסעפקרשת",
-    **{script: "".join(sounds) for script, sounds in _SOUNDS.items()},
-    **{f"{script}-consonant": consonants for script, (consonants, _) in _SOUNDS.items()},
-    **{f"{script}-vowel": vowels for script, (_, vowels) in _SOUNDS.items()},
+# Where a script's block of Unicode also holds letters of other times and languages, those in everyday use.
+_ALPHABETS = {
+    "latin": string.ascii_lowercase,
+    "cyrillic": "абвгдежзийклмнопрстуфхцчшщъыьэюя",
+    "greek": "αβγδεζηθικλμνξοπρστυφχψω",
 }
 
+_SYMBOLS = {"digit": string.digits, "nonzero": string.digits[1:], "hex": string.digits + "abcdef"}
+
+# Names in other scripts are this many letters.
+_NAME_LETTERS = 6
+
 # How a made-up name ends, for a woman and for a man.
 _ENDINGS = {
     ("given", "latin"): ("na", "ro"),
@@ -50,21 +46,52 @@ def entity_digest(secret: bytes, kind: str, value: str) -> bytes:
 
 
 def draw_surrogate(kind: str, shape: str, entity: bytes, attempt: int) -> str:
-    """The value offered to an entity at this attempt. It follows from the arguments alone."""
-    seeds = (hashlib.sha256(entity + f"{shape}:{attempt}:{step}".encode()).digest() for step in itertools.count())
+    """The value offered to an entity at this attempt. A given name is first offered a real one of its gender."""
+    number = int.from_bytes(hashlib.shake_256(entity + f"{shape}:{attempt}".encode()).digest(16 + len(shape)))
+    if kind == "name" and attempt == 0:
+        part, letters, gender = shape.split()
+        if part == "given" and (listed := NAMES.get((letters.partition(":")[0], gender), "").split()):
+            return listed[number % len(listed)]
+    return numbered_value(kind, shape, number)[0]
 
-    def choose(options: Sequence) -> object:
-        return options[int.from_bytes(next(seeds)) % len(options)]
 
-    growth = attempt // _DRAWS_PER_WIDTH
+def numbered_value(kind: str, shape: str, number: int, growth: int = 0) -> tuple[str, int]:
+    """A value of a format that has ``growth`` more symbols or syllables, and after how many numbers values repeat."""
+    size = 1
+
+    def choose(options: Sequence) -> object:
+        nonlocal size
+        size *= len(options)
+        return options[number % size * len(options) // size]
+
+    return _value(choose, kind, shape, growth), size
+
+
+def _symbols(name: str) -> str:
+    """The members of a class that a shape names. An alphabet is listed from Unicode when it is first needed."""
+    if name not in _SYMBOLS:
+        script, block, *role = name.split(":")
+        nearby = [chr(code) for code in range(max(int(block, 16) - 128, 0), int(block, 16) + 128)]
+        own = [symbol for symbol in nearby if script_of(symbol) == script and not unicodedata.decomposition(symbol)]
+        if role == ["sign"]:
+            found = [symbol for symbol in own if "VOWEL SIGN" in unicodedata.name(symbol, "")]
+        elif script in _SOUNDS and role:
+            found = _SOUNDS[script][role == ["vowel"]]
+        else:
+            found = _ALPHABETS.get(script) or [symbol for symbol in own if unicodedata.category(symbol) in ("Ll", "Lo")]
+        _SYMBOLS[name] = "".join(found) if len(found) > 1 else string.ascii_lowercase
+    return _SYMBOLS[name]
+
+
+def _value(choose: Choose, kind: str, shape: str, growth: int) -> str:
     if kind == "name":
-        return _name(choose, *shape.split(), attempt)
+        return _name(choose, *shape.split(), growth)
     if kind == "ipv4":
-        by_width = {1: range(1, 10), 2: range(10, 100), 3: range(100, 255)}
+        by_width = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
         return ".".join(str(choose(range(256) if growth else by_width[len(part)])) for part in shape.split("."))
     classes = shape.split()
-    classes += [next((name for name in reversed(classes) if len(name) > 1), "latin")] * growth
-    value = "".join(name if len(name) == 1 else choose(_SYMBOLS.get(name, _SYMBOLS["latin"])) for name in classes)
+    classes += [next((name for name in reversed(classes) if len(name) > 1), "digit")] * growth
+    value = "".join(name if len(name) == 1 else choose(_symbols(name)) for name in classes)
     if kind == "card":
         return value[:-1] + str(-luhn_remainder(value[:-1] + "0") % 10)
     if kind == "iban":
@@ -72,12 +99,12 @@ def draw_surrogate(kind: str, shape: str, entity: bytes, attempt: int) -> str:
     return value
 
 
-def _name(choose: Choose, part: str, script: str, gender: str, attempt: int) -> str:
-    script = script if script in _SOUNDS else "latin"
+def _name(choose: Choose, part: str, letters: str, gender: str, growth: int) -> str:
+    script = letters.partition(":")[0]
+    if script not in _SOUNDS:
+        return "".join(choose(_symbols(letters)) for _ in range(_NAME_LETTERS + growth))
     gender = gender if gender in ("female", "male") else choose(["female", "male"])
-    if part == "given" and attempt == 0:
-        return choose(NAMES[script, gender].split())
-    stem = "".join(choose(sounds) for _ in range(2 + attempt // 2) for sounds in _SOUNDS[script])
+    stem = "".join(choose(sounds) for _ in range(2 + growth) for sounds in _SOUNDS[script])
     return stem + _ENDINGS[part, script][gender == "male"]
 
 

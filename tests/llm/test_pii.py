@@ -5,8 +5,12 @@ import re
 
 import pytest
 
+from foldspar.llm.collisions import RANDOM_DRAWS, settle_surrogates
 from foldspar.llm.entities import GIVEN_NAMES, find_mentions, iban_remainder, luhn_remainder, script_of
+from foldspar.llm.names import default_model
 from foldspar.llm.pii import corpus_secret, replace_personal_data
+from foldspar.llm.surrogates import draw_surrogate, entity_digest
+from foldspar.operators.materialize import small_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import column_of
 
@@ -71,24 +75,53 @@ def test_an_address_keeps_its_surrogate_when_abbreviated_and_neighbours_get_othe
 
 @pytest.mark.parametrize("text", ["on Quill Street", "12 Great Stories", "3.5 Quill Road", "die Straße 12", "2 rue"])
 def test_streets_without_a_house_and_numbers_without_a_street_are_left_alone(text):
-    assert find_mentions(text) == []
+    assert find_mentions(text, default_model()) == []
 
 
-def test_crowded_formats_stay_distinct_consistent_and_free_of_real_values(spark, as_if_large):
-    addresses = [f"1.{a}.{b}.{c}" for a in range(1, 10) for b in range(1, 10) for c in range(1, 10)]
+def test_crowded_formats_stay_distinct_consistent_in_format_and_free_of_real_values_unless_full(spark, as_if_large):
+    addresses = [f"{a}.{b}.{c}.{d}" for a in range(1, 5) for b in range(10) for c in range(10) for d in range(10)]
     mailboxes = [f"{a}@{b}.org" for a in range(10) for b in range(10)]
     people = [f"{name.capitalize()} Quill" for name in GIVEN_NAMES]
-    values = addresses + mailboxes + people
+    values = [*addresses, *mailboxes, *people, "_@_.org"]
     found = rewritten(spark, values * 2)
     assert found[: len(values)] == found[len(values) :]
-    assert len(set(found)) == len(values) and not set(found) & set(values)
+    assert len(set(found)) == len(values) and set(found) & set(values) == set(mailboxes)
+    assert all(new != old for new, old in zip(found, values))
+    assert [re.sub(r"\d", "9", new) for new in found[:4100]] == ["9.9.9.9"] * 4000 + ["9@9.org"] * 100
+    assert re.fullmatch(r"_@_\d\.org", found[-1])
+
+
+def test_collisions_are_settled_as_a_sequential_loop_settles_them(spark):
+    entities = sorted(("phone", "digit digit digit", entity_digest(SECRET, "phone", f"{n:03}")) for n in range(250))
+    taken, expected = {entity for _, _, entity in entities}, {}
+    for attempt in range(RANDOM_DRAWS):
+        for own in entities:
+            offer = entity_digest(SECRET, "phone", drawn := draw_surrogate(*own, attempt))
+            if own not in expected and offer not in taken:
+                expected[own] = drawn
+                taken.add(offer)
+    settled = settle_surrogates(small_table(spark, entities, "kind string, shape string, entity binary"), SECRET)
+    found = {row[:3]: row.surrogate for row in settled.collect()}
+    assert expected.items() < found.items() and len(set(found.values())) == 250
+    assert all(250 <= int(value) < 1000 for value in found.values())
+
+
+def test_initials_unlisted_names_and_other_scripts_are_replaced_in_their_own_script(spark):
+    texts = ["Mary J. Quillon and Peter van Dolk", "Sarah Tessica Marker met Prina Sharda"]
+    texts += ["Dr. Արամ Գրչյան", "कलम@किताब.org"]
+    first, second, armenian, devanagari = rewritten(spark, texts)
+    assert re.fullmatch(r"[A-Z]\w+ [A-IK-Z]\. [A-Z]\w+ and [A-Z]\w+ van [A-Z]\w+", first)
+    assert set(f"{first} {second} {armenian}".split()) & set(" ".join(texts).split()) == {"and", "van", "met", "Dr."}
+    assert set(map(script_of, "".join(armenian.split()[1:]))) == {"armenian"} and armenian.istitle()
+    assert devanagari != texts[3] and list(map(script_of, devanagari)) == list(map(script_of, texts[3]))
+    assert list(map(str.isalpha, devanagari)) == list(map(str.isalpha, texts[3]))
 
 
 @pytest.mark.parametrize(
     "text", ["version 2.0.1.4.7 of 2024-05-17", "500-1000 at 12:30:45", "Maria went home", "1.2.3.456", "a@b", "Dr. who"]
 )
 def test_look_alikes_are_left_alone(text):
-    assert find_mentions(text) == []
+    assert find_mentions(text, default_model()) == []
 
 
 def test_clean_odd_and_very_long_rows_pass_with_their_other_columns(spark):
