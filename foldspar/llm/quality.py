@@ -4,7 +4,7 @@ The table is compiled into one expression of built-in functions, so that judging
 with no shuffle and no Python. Most default rules follow Rae et al. (2021).
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, fields
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +20,7 @@ COUNTS = {
     "n_symbols": "characters of #*$%&|<>",
     "n_capitals": "upper-case letters",
     "n_letter_words": "words with a letter",
-    "n_stop_words": "stop words, in lower case or capitalised",
+    "n_stop_words": "stop words of any listed language, in lower case or capitalised; null in another language",
     "n_repeat_words": "words in a window of three that occurs twice or more, its first occurrence included",
     "n_lines": "lines with a word",
     "n_dup_lines": "such lines that equal an earlier one",
@@ -30,19 +30,19 @@ COUNTS = {
     "n_ellipsis_lines": "lines that end with an ellipsis",
 }
 
-# The commonest function words of English, French, German, Spanish, Italian, Portuguese, Dutch and Russian.
-STOP_WORDS = frozenset(
-    """
-    the be to of and that have with a in is it for was on as
-    le la les de des du et un une en que est pour dans
-    der die das und in den von zu mit sich ist nicht ein
-    el la los las de del y que en se por con para
-    il di che e per non
-    o os do da em não
-    het een van dat
-    и в не на что с
-    """.split()
-)
+StopWords = Mapping[str, Collection[str]]
+
+# The commonest function words of each language, by its ISO 639-1 code.
+STOP_WORDS = {
+    "en": "the be to of and that have with a in is it for was on as".split(),
+    "fr": "le la les de des du et un une en que est pour dans".split(),
+    "de": "der die das und in den von zu mit sich ist nicht ein".split(),
+    "es": "el la los las de del y que en se por con para".split(),
+    "it": "il di che e per non".split(),
+    "pt": "o os do da em não".split(),
+    "nl": "het een van dat".split(),
+    "ru": "и в не на что с".split(),
+}
 
 _SYMBOL = r"[#*$%&|<>]"
 _WORD_WITHOUT_LETTER = r"\s[^\s\p{L}]++(?!\S)"
@@ -93,49 +93,60 @@ def read_rules(table: DataFrame) -> list[Rule]:
 
 
 def judge_quality(
-    docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, stop_words: Collection[str] = STOP_WORDS, text: str = "text"
+    docs: DataFrame,
+    rules: Sequence[Rule] = DEFAULT_RULES,
+    stop_words: StopWords = STOP_WORDS,
+    text: str = "text",
+    lang: str = "lang",
 ) -> DataFrame:
     """Add the ``COUNTS``, the names of the broken rules as ``failed_rules``, and ``kept`` if there are none.
 
     Every row is judged alone and whole, in time near its length. A null or empty text has all counts 0,
-    and is too short by default. No default rule rejects a text for being long.
+    and is too short by default. No default rule rejects a text for being long. Rules on stop words are skipped
+    for a row whose ``lang`` has no list. They apply where it is null or the table has no such column.
     """
     verdict = unused_name(docs, "_verdict")
-    judged = docs.withColumn(verdict, _verdict(whole_text(text), rules, stop_words))
+    judged = docs.withColumn(verdict, _verdict(docs, rules, stop_words, text, lang))
     counts, failed = F.col(verdict)["counts"], F.col(verdict)["failed"]
     results = {name: counts[name] for name in COUNTS} | {"failed_rules": failed, "kept": F.size(failed) == 0}
     return judged.withColumns(results).drop(verdict)
 
 
 def drop_low_quality(
-    docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, stop_words: Collection[str] = STOP_WORDS, text: str = "text"
+    docs: DataFrame,
+    rules: Sequence[Rule] = DEFAULT_RULES,
+    stop_words: StopWords = STOP_WORDS,
+    text: str = "text",
+    lang: str = "lang",
 ) -> DataFrame:
     """The rows that :func:`judge_quality` keeps, unchanged. A repeated row that passes stays repeated."""
-    return docs.where(F.size(_verdict(whole_text(text), rules, stop_words)["failed"]) == 0)
+    return docs.where(F.size(_verdict(docs, rules, stop_words, text, lang)["failed"]) == 0)
 
 
-def _verdict(text: Column, rules: Sequence[Rule], stop_words: Collection[str]) -> Column:
+def _verdict(docs: DataFrame, rules: Sequence[Rule], stop_words: StopWords, text: str, lang: str) -> Column:
     def apply_rules(counts: Column) -> Column:
         names = F.array(*[F.when(rule.broken(counts), rule.name) for rule in rules]).cast("array<string>")
         return F.struct(counts.alias("counts"), F.array_compact(names).alias("failed"))
 
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    parts = F.struct(matches(text, WORD).alias("words"), lines.alias("lines"))
-    return let(let(parts, lambda part: _counts(text, part["words"], part["lines"], stop_words)), apply_rules)
+    body, language = whole_text(text), whole_text(lang) if lang in docs.columns else F.lit("")
+    is_listed = F.regexp_extract(F.lower(language), "^[a-z]*", 0).isin("", *stop_words)
+    lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(WORD))
+    parts = F.struct(matches(body, WORD).alias("words"), lines.alias("lines"))
+    return let(let(parts, lambda part: _counts(body, part["words"], part["lines"], stop_words, is_listed)), apply_rules)
 
 
-def _counts(text: Column, words: Column, lines: Column, stop_words: Collection[str]) -> Column:
+def _counts(text: Column, words: Column, lines: Column, stop_words: StopWords, is_listed: Column) -> Column:
     def total_length(pieces: Column) -> Column:
         return F.length(F.array_join(pieces, ""))
 
-    spellings = sorted({spelling for word in stop_words for spelling in (word.lower(), word.capitalize())})
+    spellings = sorted({case(word) for own in stop_words.values() for word in own for case in (str.lower, str.title)})
     counts = {
         "n_words": F.size(words),
         "word_chars": total_length(words),
         "n_symbols": F.size(matches(text, _SYMBOL)),
         "n_capitals": total_length(matches(text, r"\p{Lu}+")),
         "n_letter_words": F.size(words) - F.size(matches(F.concat(F.lit(" "), text), _WORD_WITHOUT_LETTER)),
-        "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
+        "n_stop_words": F.when(is_listed, F.size(F.filter(words, lambda word: word.isin(spellings)))),
         "n_repeat_words": F.when(F.size(words) > _WINDOW_WORDS, _repeated_words(words)).otherwise(0),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),

@@ -75,3 +75,11 @@ def test_filtering_leaves_rows_unchanged_and_needs_no_shuffle_or_python(spark, w
     assert sorted((row.kept, row["_verdict"]) for row in judged.collect()) == [(False, "mine")] + [(True, "mine")] * 3
     plan = judged._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in ("Exchange", "Generate", "Python", "Arrow"))
+
+
+def test_the_stop_word_rule_is_skipped_for_a_language_without_a_list(spark):
+    text = " ".join(word for word in prose(0, 120).split() if len(word) > 3)
+    docs = small_table(spark, [(lang, text) for lang in ("fi", "tr", "en", "pt-BR", None)], "lang string, text string")
+    assert [row.lang for row in drop_low_quality(docs).collect()] == ["fi", "tr"]
+    assert drop_low_quality(docs.drop("lang")).isEmpty()
+    assert drop_low_quality(docs.where("lang = 'fi'"), stop_words={"fi": ["ja", "on"]}).isEmpty()
