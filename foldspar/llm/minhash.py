@@ -4,6 +4,7 @@ Circulant MinHash (Li and Li, 2022) needs two permutations for a signature of an
 the shingles once. Coordinate k is the least value that the second, shifted circularly by k, gives them.
 """
 
+import hashlib
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -56,6 +57,11 @@ class Similarity:
         differs = 1 - (self.percent / 100) ** self.band_rows
         return math.ceil(math.log(self.max_miss, differs)) if differs else 1
 
+    @staticmethod
+    def digest(text: bytes) -> bytes:
+        """The SHA-256 of a text's words. Texts that differ only in case and white space share it."""
+        return hashlib.sha256(b" ".join(_words(text))).digest()
+
     def shingle_hashes(self, text: bytes) -> np.ndarray:
         """The distinct 64-bit hashes of a text's shingles, sorted."""
         words = np.fromiter(map(xxhash.xxh3_64_intdigest, _words(text)), np.uint64)

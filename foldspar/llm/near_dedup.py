@@ -2,7 +2,7 @@
 
 No list of candidate pairs is ever made, and no bucket is capped:
 
-1. Documents with the same set of shingles become one node.
+1. Documents with the same sequence of words become one node.
 2. Each band bucket elects its most typical node as pivot. All buckets of one pivot form a neighbourhood, so
    two candidates meet about once, however many bands they share.
 3. A neighbourhood is cut into blocks of bounded size, each joined by the pivot. A task verifies a block
@@ -18,7 +18,6 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,7 +71,7 @@ def find_near_duplicates(
         whole_text(text).cast("binary").alias("text"),
     )
     sketches = pin(_sketch(texts, similarity))
-    nodes = pin(_distinct_sets(sketches))
+    nodes = pin(_distinct_texts(sketches))
     components = _link(texts.select(F.struct("id", "text_hash").alias("identity"), "text"), nodes, similarity, block)
 
     labelled = _with_component(nodes.drop("bands"), components)
@@ -110,14 +109,14 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
         for key, text_hash, text in rows:
             hashes = similarity.shingle_hashes(text)
             bands = similarity.band_keys(hashes) if len(hashes) else None
-            yield key, text_hash, len(hashes), xxhash.xxh3_128_digest(hashes), bands
+            yield key, text_hash, len(hashes), similarity.digest(text), bands
 
     schema = "id bigint, text_hash bigint, n_shingles bigint, digest binary, bands array<bigint>"
     return map_rows(texts, sketch, schema)
 
 
-def _distinct_sets(sketches: DataFrame) -> DataFrame:
-    """A node for each non-empty set. The numbers are arbitrary, so the result must be pinned before it is used."""
+def _distinct_texts(sketches: DataFrame) -> DataFrame:
+    """A node for each sequence of words. The numbers are arbitrary, so the result must be pinned before it is used."""
     sets = sketches.where("n_shingles > 0").groupBy("digest", "n_shingles")
     facts = [F.min(_precedence()).alias("first"), F.count("*").alias("n_rows"), F.first("bands").alias("bands")]
     return sets.agg(*facts).withColumn("node", F.monotonically_increasing_id())

@@ -53,6 +53,15 @@ def test_hubs_are_handled_in_parts_and_later_links_merge_whole_components(spark)
     assert sorted(map(tuple, merged.collect())) == [(n, 300 * (n > 300)) for n in range(1, 1000) if n != 300]
 
 
+def test_equal_hashes_alone_link_nothing_and_equal_sets_in_another_order_do(spark):
+    class Colliding(Similarity):
+        def shingle_hashes(self, text: bytes) -> np.ndarray:
+            return np.arange(6, dtype=np.uint64)
+
+    texts = ["a b c d e f a b c d", "b c d e f a b c d e", "u v w x y z u v w x"]
+    assert column_of(find_near_duplicates(documents(spark, texts), Colliding()), "component_id", "doc_id") == [0, 0, 2]
+
+
 def test_the_threshold_is_inclusive(spark):
     words = [f"w{number}" for number in range(104)]
     others = [f"v{number}" for number in range(104)]
