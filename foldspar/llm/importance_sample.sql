@@ -41,7 +41,7 @@ WITH RECURSIVE texts AS (
            coalesce(floor(sum(gain) / count(gain)), 0)::BIGINT AS weight,
            (('0x' || sha256('2024:' || doc_id)[:8])::BIGINT + 0.5::DOUBLE) / 4294967296 AS uniform,
            weight + floor(-1000 * ln(-ln(uniform)))::BIGINT AS score
-    FROM documents LEFT JOIN features USING (doc_id) LEFT JOIN gains USING (bucket)
+    FROM (SELECT doc_id FROM documents) LEFT JOIN features USING (doc_id) LEFT JOIN gains USING (bucket)
     GROUP BY doc_id
 ), drawn AS (
     SELECT doc_id, row_number() OVER (ORDER BY score DESC, doc_id) AS rank

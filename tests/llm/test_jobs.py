@@ -1,12 +1,20 @@
+import hashlib
+import re
 from collections import Counter
+from itertools import cycle
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 
 import corpus_pipeline
 from foldspar.llm import jobs
-from tests.llm.corpus import CLASHING, ODD_TEXTS, components_by_all_pairs, words_of
+from foldspar.llm.language import LanguageIdentifier
+from foldspar.llm.subwords import subwords
+from foldspar.sources.tables import read_table
+from tests.llm.corpus import CLASHING, ODD_TEXTS, components_by_all_pairs, prose, terms_of, words_of
 from tests.support import (
     AS_IF_LARGE,
     JobResults,
@@ -17,6 +25,11 @@ from tests.support import (
     settings,
 )
 
+VERY_LONG = prose(0, 60_000)
+
+# Credentials made up for the test, with near misses among them.
+SECRETS = f"😀 Token = '{'ab12' * 7}' passwd:short API_KEY=AKIA{'X7' * 8}, AKIA123 {'f' * 23} CC-BY, cc by MIT License"
+
 STATEMENTS = {
     "quality_counts": jobs.quality_report,
     "license_names": jobs.license_report,
@@ -39,7 +52,7 @@ def run_all(spark, folder, **tables: pa.Table) -> JobResults:
 @pytest.fixture(scope="module")
 def results(spark, small_dir, tmp_path_factory) -> JobResults:
     table = pq.read_table(f"{small_dir}/documents.parquet")
-    odd = [{"doc_id": -1 - number, "text": text} for number, text in enumerate(ODD_TEXTS * 2)]
+    odd = [{"doc_id": -1 - number, "text": text} for number, text in enumerate([*ODD_TEXTS * 2, VERY_LONG, SECRETS])]
     table = pa.concat_tables([table, pa.Table.from_pylist(odd, table.schema)])
     items = pq.read_table(f"{small_dir}/benchmark.parquet")
     odd = [{"item_id": -1 - number, "text": text} for number, text in enumerate(ODD_TEXTS)]
@@ -98,7 +111,72 @@ def test_held_out_languages_are_recognised(results, docs):
 
 def test_only_texts_with_a_key_have_secrets(results, docs):
     found = results.frame(jobs.secret_report, "doc_id")
-    assert found.spans.str.contains("random").tolist() == docs.text.str.contains("[0-9a-fA-F]{40}").tolist()
+    flagged, keyed = found.spans.str.contains("random"), docs.text.str.contains("[0-9a-fA-F]{40}")
+    assert (flagged == keyed)[docs.text != SECRETS].all()
+
+
+def test_known_secrets_equal_those_of_plain_patterns(results, docs):
+    patterns = {
+        "assign": (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
+        "access": ("(AKIA[A-Z0-9]+)", 20),
+        "hex": ("([0-9a-f]+)", 24),
+    }
+    for row, text in zip(results.frame(jobs.secret_report, "doc_id").itertuples(), docs.text, strict=True):
+        matches = ((kind, match, least) for kind, (own, least) in patterns.items() for match in re.finditer(own, text))
+        spans = sorted(((kind, *m.span()) for kind, m, least in matches if len(m[1]) >= least), key=lambda own: own[1])
+        assert [row.n_assign, row.n_access, row.n_hex] == [sum(own[0] == kind for own in spans) for kind in patterns]
+        assert row.base_sha256 == hashlib.sha256(",".join(f"{k}:{a}:{b}" for k, a, b in spans).encode()).hexdigest()
+
+
+def test_license_names_stand_where_a_plain_scan_finds_them(results, docs):
+    names = [terms_of(name) for name in ("gnu general public license", "apache license", "cc by", "mit license")]
+    for row, text in zip(results.table(jobs.license_report).sort_by("doc_id").to_pylist(), docs.text, strict=True):
+        words = terms_of(text)
+        starts = [at for name in names for at in range(len(words)) if words[at : at + len(name)] == name]
+        expected = len(words), len(starts), min(starts, default=None), max(starts, default=None)
+        assert (row["n_words"], row["n_base"], row["first_word"], row["last_word"]) == expected
+
+
+def test_shards_equal_those_of_a_table_filled_in_plain_turns(results, docs):
+    slots, owners, wishes = 65_537, {}, {}
+    for name in (f"shard-{number:05}" for number in range(64)):
+        digest = hashlib.sha256(name.encode()).digest()
+        wishes[name] = [int.from_bytes(digest[:8]) % slots, int.from_bytes(digest[8:16]) % (slots - 1) + 1]
+    for _, (name, wish) in zip(range(slots), cycle(wishes.items())):
+        while wish[0] in owners:
+            wish[0] = sum(wish) % slots
+        owners[wish[0]] = name
+    hashes = [int.from_bytes(xxhash.xxh64_digest(str(doc_id).encode(), 42), signed=True) for doc_id in docs.index]
+    assert results.frame(jobs.document_shards, "doc_id").shard.tolist() == [owners[own % slots] for own in hashes]
+
+
+def test_placements_equal_a_plain_best_fit_of_the_longest_pieces_first(results, docs):
+    placed = results.frame(jobs.sequence_placements).fillna({"source": ""})
+    assert placed.groupby("doc_id").length.sum().tolist() == [len(words_of(text)) for text in docs.text]
+    pieces, bins = placed.query("length > 0").itertuples(), []
+    for piece in sorted(pieces, key=lambda own: (-own.length, own.doc_id, own.start)):
+        options = [
+            (number, filled)
+            for number, held in enumerate(bins)
+            if (filled := sum(own.length for own in held)) + piece.length <= 2048
+            and len({own.source for own in [*held, piece]}) <= 4
+            and piece.cluster not in {own.cluster for own in held}
+        ]
+        number, offset = max(options, key=lambda option: option[1], default=(len(bins), 0))
+        assert (piece.sequence_id, piece.offset) == (number, offset)
+        bins += [] if options else [[]]
+        bins[number].append(piece)
+
+
+def test_languages_equal_scoring_each_whole_text_at_once(spark, results, docs):
+    table = read_table(spark, results.data_dir, "documents")
+    identifier = LanguageIdentifier.fit(table.where("crc32(string(doc_id)) % 4 != 2"))
+    model, found = identifier.classifier, results.frame(jobs.document_languages, "doc_id").query("lang_pred != 'und'")
+    for row in found.itertuples():
+        buckets = subwords(docs.text[row.Index], model.bits)
+        logits = model.embeddings[buckets].sum(axis=0, dtype=float) @ model.weights
+        odds = np.exp((logits - logits.max()) * model.sharpness / (len(buckets) + model.half_length))
+        assert (row.lang_pred, row.score) == (identifier.languages[odds.argmax()], pytest.approx(1 / odds.sum(), 1e-3))
 
 
 def test_near_duplicates_equal_those_from_all_pairs(results, docs):
