@@ -1,6 +1,6 @@
 """Operators that prepare text corpora for training language models.
 
-They filter, scan, deduplicate, mix, pack and shard documents. Nothing else in the library depends on them.
+They filter, scan, deduplicate, search, sample, mix, pack and shard documents. The rest of the library needs none.
 
 Unless an operator says otherwise, a null text counts as empty, a table without rows gives a result
 without rows, and a column that the operator adds replaces an input column of the same name. Other input

@@ -118,7 +118,8 @@ def test_initials_unlisted_names_and_other_scripts_are_replaced_in_their_own_scr
 
 
 @pytest.mark.parametrize(
-    "text", ["version 2.0.1.4.7 of 2024-05-17", "500-1000 at 12:30:45", "Maria went home", "1.2.3.456", "a@b", "Dr. who"]
+    "text",
+    ["version 2.0.1.4.7 of 2024-05-17", "500-1000 at 12:30:45", "Maria went home", "1.2.3.456", "a@b", "Dr. who"],
 )
 def test_look_alikes_are_left_alone(text):
     assert find_mentions(text, default_model()) == []

@@ -10,8 +10,10 @@ def test_the_examples_run(spark, tiny_dir, workspace):
     names = {"spark": spark, "docs": docs, "workspace": workspace, "secret": b"made up for the test"}
     parts = {"first_crawl": "doc_id < 100", "withdrawn": "doc_id < 10", "second_crawl": "doc_id >= 100"}
     names |= {name: docs.where(condition) for name, condition in parts.items()}
+    names["benchmark"] = read_table(spark, tiny_dir, "benchmark")
     readme = Path(llm.__file__).with_name("README.md").read_text(encoding="utf-8")
     for example in re.findall(r"```python\n(.*?)```", readme, re.DOTALL):
         exec(example, names)
     assert {len(set(row.sources)) for row in names["sequences"].collect()} == {1}
     assert 80 < names["fresh"].count() < 100
+    assert names["hits"].count() == 3 * names["benchmark"].count()
