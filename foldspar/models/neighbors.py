@@ -1,8 +1,9 @@
 """Exact nearest neighbours among any number of points, without comparing all pairs.
 
 A k-d tree cuts the space into cells of a few thousand candidates. A query first searches its own cell, which
-bounds how far its neighbours can be, and then only the other cells within that reach. The tree comes from a
-bounded sample; it decides how much work is done, never what is found.
+bounds how far its neighbours can be, and then only the other cells within that reach. The top of the tree
+comes from a bounded sample, and tasks split its cells further, each from its own sample, as deep as the data needs.
+The tree decides how much work is done, never what is found.
 """
 
 from collections.abc import Iterator
@@ -10,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldspar.operators.joins import lookup
@@ -21,9 +22,11 @@ from foldspar.operators.splits import in_sample
 # Squared distances that agree to this many decimals are tied, and the smaller id is nearer.
 DISTANCE_DECIMALS = 9
 
-_MAX_LEVELS = 16
+# The levels that are fitted, and held in memory, together.
+_MAX_LEVELS = 14
 _SAMPLED_PER_CELL = 32
 _QUERIES_AT_ONCE = 128
+_POINTS_PER_TASK = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -47,22 +50,76 @@ class _Cells:
             parts |= {children[0]: points[points[:, axis] <= cut], children[1]: points[points[:, axis] > cut]}
         return cls(low, high, levels)
 
-    def near(self, point: str, reach: Column) -> Column:
-        """The cells within a squared distance of each point; for a null reach, only the one that holds it."""
-
-        @F.arrow_udf("array<bigint>")
-        def cells(points: pa.Array, reaches: pa.Array) -> pa.Array:
-            x, limit = to_matrix(points), to_matrix(reaches)[:, 0] + 10.0**-DISTANCE_DECIMALS
-            owners, nodes = np.arange(len(x)), np.ones(len(x), np.int64)
-            for _ in range(self.levels):
-                owners, nodes = owners.repeat(2), (2 * nodes[:, None] + [0, 1]).ravel()
-                below, above = self.low[nodes] - x[owners], x[owners] - self.high[nodes]
-                gaps = (np.maximum(np.maximum(below, above), 0) ** 2).sum(axis=1)
-                wanted = (gaps <= limit[owners]) | ((below < 0) & (above <= 0)).all(axis=1)
-                owners, nodes = owners[wanted], nodes[wanted]
-            return pa.ListArray.from_arrays(owners.searchsorted(np.arange(len(x) + 1)).astype(np.int32), nodes)
-
-        return cells(point, reach.cast("double"))
+    def near(self, x: np.ndarray, reaches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a point and a cell, from 0, within its squared reach; for a reach of NaN, only its own cell."""
+        owners, nodes, limit = np.arange(len(x)), np.ones(len(x), np.int64), reaches + 10.0**-DISTANCE_DECIMALS
+        for _ in range(self.levels):
+            owners, nodes = owners.repeat(2), (2 * nodes[:, None] + [0, 1]).ravel()
+            below, above = self.low[nodes] - x[owners], x[owners] - self.high[nodes]
+            gaps = (np.maximum(np.maximum(below, above), 0) ** 2).sum(axis=1)
+            wanted = (gaps <= limit[owners]) | ((below < 0) & (above <= 0)).all(axis=1)
+            owners, nodes = owners[wanted], nodes[wanted]
+        return owners, nodes - (1 << self.levels)
+
+    def descend(self, rows: pa.RecordBatch) -> pa.RecordBatch:
+        """Each row once for every cell that it is :meth:`near`, whose number is appended to the row's ``cell``."""
+        owners, cells = self.near(to_matrix(rows["point"]), to_matrix(rows["reach"])[:, 0])
+        deeper = rows["cell"].to_numpy()[owners] << self.levels | cells
+        return rows.take(owners).drop_columns("cell").append_column("cell", pa.array(deeper))
+
+
+class _Tree:
+    """A k-d tree of any depth. Only its top travels with the tasks; each tier below is a table of subtrees by cell."""
+
+    def __init__(self, points: DataFrame, count: int, levels: int):
+        def sample(depth: int) -> DataFrame:
+            share = (_SAMPLED_PER_CELL << depth) / max(count, 1)
+            return points.where(in_sample(["space", "id"], share)).select("point")
+
+        top = min(levels, _MAX_LEVELS)
+        self.top, self.tiers = _Cells.fit(to_matrix(sample(top).toArrow()["point"].combine_chunks()), top), []
+        for above in range(top, levels, _MAX_LEVELS):
+            own = min(levels - above, _MAX_LEVELS)
+            subtrees = pin(_fit_subtrees(self.locate(sample(above + own)), own))
+            self.tiers.append((subtrees, own, (count >> above) // _POINTS_PER_TASK + 1))
+
+    def locate(self, rows: DataFrame) -> DataFrame:
+        """Add the ``cell`` of each row's point. A row with a ``reach`` is repeated for every cell within it."""
+        top, given = self.top, rows if "reach" in rows.columns else rows.withColumn("reach", F.lit(np.nan))
+        located = given.withColumn("cell", F.lit(0).cast("bigint"))
+        located = located.mapInArrow(lambda batches: map(top.descend, batches), located.schema)
+        for tier in self.tiers:
+            located = _descend_tier(located, *tier)
+        return located.select(*rows.columns, "cell")
+
+
+def _fit_subtrees(sample: DataFrame, levels: int) -> DataFrame:
+    def fit(points: pa.Table) -> pa.Table:
+        cells = _Cells.fit(to_matrix(points["point"].combine_chunks()), levels)
+        return pa.table({"cell": points["cell"][:1], "boxes": [np.array([cells.low, cells.high]).tobytes()]})
+
+    return sample.groupBy("cell").applyInArrow(fit, "cell bigint, boxes binary")
+
+
+def _descend_tier(rows: DataFrame, subtrees: DataFrame, levels: int, pieces: int) -> DataFrame:
+    """Deal each cell's rows into pieces that are led by a copy of its subtree. Without one it stays a single cell."""
+
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, cells = None, None
+        for cell, part in ((cell, batch.take(at)) for batch in batches for cell, at in row_groups(batch["cell"])):
+            if part["boxes"][0].is_valid:
+                boxes = np.frombuffer(part["boxes"][0].as_py()).reshape(2, 2 << levels, -1)
+                current, cells = cell, _Cells(*boxes, levels)
+            points = part.filter(part["boxes"].is_null()).drop_columns("boxes")
+            if len(points) and cell == current:
+                yield cells.descend(points)
+            elif len(points):
+                yield points.drop_columns("cell").append_column("cell", pa.repeat(cell << levels, len(points)))
+
+    leaders = subtrees.withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(pieces - 1))))
+    both = rows.withColumn("piece", F.pmod(F.hash("point"), F.lit(pieces))).unionByName(leaders, True)
+    in_order = both.repartition("cell", "piece").sortWithinPartitions("cell", F.isnull("boxes")).drop("piece")
+    return in_order.mapInArrow(descend, rows.schema)
 
 
 def nearest_means(candidates: DataFrame, queries: DataFrame, k: int, cell_rows: int = 1024) -> DataFrame:
@@ -79,12 +136,9 @@ def nearest_means(candidates: DataFrame, queries: DataFrame, k: int, cell_rows:
     useful = candidates.select("space", "point", "id", F.col("value").cast("double"), place.alias("place"))
     useful = pin(useful.where(F.col("place") <= k).drop("place"))
     count, spaces = useful.agg(F.count("*"), F.count_distinct("space")).first()
-    levels = min((count // max(spaces, 1) // max(cell_rows, 4 * k)).bit_length(), _MAX_LEVELS)
-    sample = useful.where(in_sample(["space", "id"], (_SAMPLED_PER_CELL << levels) / max(count, 1))).select("point")
-    cells = _Cells.fit(to_matrix(sample.toArrow()["point"].combine_chunks()), levels)
+    tree = _Tree(useful, count, (count // max(spaces, 1) // max(cell_rows, 4 * k)).bit_length())
 
-    home = cells.near("point", F.lit(None))[0]
-    located = pin(useful.withColumn("cell", home))
+    located = pin(tree.locate(useful))
     sizes = pin(located.groupBy("space", "cell").agg(F.ceil(F.count("*") / (2 * cell_rows)).alias("blocks")))
     blocked = lookup(located, sizes, ["space", "cell"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
 
@@ -92,13 +146,13 @@ def nearest_means(candidates: DataFrame, queries: DataFrame, k: int, cell_rows:
         sized = lookup(asking, sizes, ["space", "cell"], "inner")
         return _compare(blocked, sized.withColumn("block", F.expr("explode(sequence(0, blocks - 1))")), k)
 
-    numbered = queries.select("space", "point").distinct().withColumn("query", F.monotonically_increasing_id())
-    asked = pin(numbered.withColumn("cell", home))
+    homes = tree.locate(queries.select("space", "point").distinct())
+    asked = pin(homes.withColumn("query", F.monotonically_increasing_id()))
     first = pin(_nearest(search(asked.withColumn("reach", F.lit(np.inf))), k))
     reaches = first.groupBy("query").agg(F.when(F.count("*") == k, F.max("rounded")).alias("reach"))
     bounded = asked.join(reaches, "query", "left").fillna(np.inf, "reach")
-    others = F.explode_outer(F.array_remove(cells.near("point", F.col("reach")), F.col("cell")))
-    found = _nearest(first.union(search(bounded.withColumn("cell", others))), k)
+    others = tree.locate(bounded.withColumnRenamed("cell", "home")).where("cell != home")
+    found = _nearest(first.union(search(others)), k)
 
     answers = found.groupBy("query").agg(F.avg("value").alias("mean"), F.sqrt(F.max("squared")).alias("radius"))
     return lookup(queries, asked.join(answers, "query").drop("query", "cell"), ["space", "point"])

@@ -1,8 +1,9 @@
 import numpy as np
 import pytest
 
+from foldspar.models import neighbors
 from foldspar.models.neighbors import nearest_means
-from tests.support import assert_same_values
+from tests.support import assert_same_values, to_frame
 
 
 @pytest.mark.parametrize("k", [1, 7])
@@ -23,3 +24,22 @@ def test_means_equal_those_from_all_distances_with_ties_copies_and_scarce_candid
     candidates = make("space int, point array<double>, value double", spaces, points.tolist(), values)
     found = nearest_means(candidates, make("space int, point array<double>", asked_in, asked.tolist()), k, cell_rows=8)
     assert_same_values(found, mean=np.array(expected)[:, 0], radius=np.array(expected)[:, 1])
+
+
+def test_comparisons_stay_few_when_the_tree_is_deeper_than_what_is_held_at_once(make, monkeypatch):
+    compared, compare = [], neighbors._compare
+
+    def counting(candidates, queries, k):
+        tile = ["space", "cell", "block"]
+        compared.append(len(to_frame(candidates.select(tile)).merge(to_frame(queries.select(tile)))))
+        return compare(candidates, queries, k)
+
+    monkeypatch.setattr(neighbors, "_MAX_LEVELS", 3)
+    monkeypatch.setattr(neighbors, "_POINTS_PER_TASK", 300)
+    monkeypatch.setattr(neighbors, "_compare", counting)
+    random = np.random.default_rng(5)
+    points, asked, values = random.random((4000, 2)), random.random((100, 2)), random.normal(size=4000)
+    candidates = make("space int, point array<double>, value double", [0] * 4000, points.tolist(), values)
+    found = nearest_means(candidates, make("space int, point array<double>", [0] * 100, asked.tolist()), 3, 16)
+    assert_same_values(found, mean=values[((asked[:, None] - points) ** 2).sum(axis=2).argsort()[:, :3]].mean(axis=1))
+    assert sum(compared) / 100 < 60
