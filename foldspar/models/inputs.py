@@ -31,8 +31,9 @@ class Inputs(Saveable):
     ``numeric`` nulls take the training mean unless ``fill`` is off, and the columns are standardised unless that
     is off. ``categorical`` columns get an indicator for every training value, so they are for short, fixed lists
     such as weekdays; over ``MAX_INDICATORS`` values raise an error. A column whose values grow with the data goes
-    through a ``TargetEncoder``, which keeps them all in a table. ``interactions`` gives a categorical column's
-    values their own slopes on some numeric columns. ``vectors`` are array columns, used as they are.
+    through a ``TargetEncoder``, or to ``LeafwiseTrees`` or ``GeneralisedLinear``, which keep them all in a table.
+    ``interactions`` gives a categorical column's values their own slopes on some numeric columns. ``vectors`` are array
+    columns, used as they are.
     """
 
     numeric: Sequence[str] = ()
@@ -82,7 +83,7 @@ class Inputs(Saveable):
             for key, name, value in sorted(collect_bounded(distinct, "indicator columns", _MAX_STATISTICS), key=repr):
                 found[key, name].append(value)
                 if len(found[key, name]) > MAX_INDICATORS:
-                    raise ValueError(f"{name} has over {MAX_INDICATORS} values; use a TargetEncoder for it")
+                    raise ValueError(f"{name} has over {MAX_INDICATORS} values; use a TargetEncoder or a sparse model")
         return found
 
 

@@ -19,7 +19,8 @@ WITH keyed AS (
     GROUP BY fold, name
 ), encoded AS (
     SELECT id, fold, name,
-           overall + coalesce(if(between_keys > 0, (mean - overall) * n / (n + within_keys / between_keys), 0), 0) AS value
+           if(between_keys > 0, n / (n + within_keys / between_keys), 0) AS trust,
+           overall + coalesce(trust * (mean - overall), 0) AS value
     FROM keyed LEFT JOIN keys USING (fold, name, key) LEFT JOIN moments USING (fold, name)
 )
 SELECT id, nullif(fold, -1)::INTEGER AS fold,

@@ -20,7 +20,7 @@ from foldspar.models.mllib import MllibLearner
 from foldspar.models.softmax import Curvature, minimise
 from foldspar.models.stumps import BoostedStumps
 from foldspar.models.validation import Model
-from foldspar.models.wrappers import FAMILIES, SubsetScorer, refitting_scorer, select_by_wrappers
+from foldspar.models.wrappers import FAMILIES, PROBABILITY_STEPS, SubsetScorer, refitting_scorer, select_by_wrappers
 from foldspar.operators.decomposition import DiscriminantProjection
 from foldspar.operators.encoders import GroupStatistic
 from foldspar.operators.materialize import pin
@@ -250,7 +250,7 @@ def test_rows_without_a_fold_train_every_wrapper_fit_and_are_never_scored(spark)
     contrary = spark.range(2000).selectExpr("int(null) AS fold", "sin(id) AS x", "int(sin(id) < 0) AS y")
     trial = [(("logistic",), frozenset("x"))]
     errors = [SubsetScorer(rows.coalesce(2), ["x"], "y")(trial)[0] for rows in (own, own.union(contrary))]
-    assert errors == approx([0, 1])
+    assert errors == approx([0, 1], abs=1 / PROBABILITY_STEPS)
 
 
 def test_the_support_vector_machine_reaches_the_optimum_worked_out_by_hand():

@@ -1,6 +1,5 @@
 from pathlib import Path
 
-import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql.types import StructType
 from foldspar.plans.students.jobs import catalog_folder, ingest_folder, profile_folder
 from foldspar.sources import csv_files, experiments
 from foldspar.sources.experiments import ExperimentStore
-from tests.support import column_of, read_frame, settings, to_frame
+from tests.support import settings
 
 # Made up for the tests, with deliberately broken lines.
 FAMILY = {
