@@ -15,6 +15,7 @@ from foldspar.sources.workspace import Workspace
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2000
+PASSAGE_CHARS = 20_000
 
 _CALIBRATE_EVERY = 5
 _OVERSAMPLING = 2
@@ -37,14 +38,21 @@ class LanguageIdentifier:
         training: Training = Training(),
         text: str = "text",
         label: str = "lang",
+        passage_chars: int = PASSAGE_CHARS,
     ) -> "LanguageIdentifier":
-        """Learn from whole texts of ``sample_chars`` in all, plus at most one more text for each language.
+        """Learn from texts of ``sample_chars`` in all, plus at most ``passage_chars`` for each language.
 
         The languages share that bound evenly, and their texts are chosen by a hash of their content. One text in
         five is kept back to calibrate the score, and to find from which score on a share of ``precision`` of the
-        predictions is right. Rows without a label or a letter are ignored, and copies count once.
+        predictions is right. Rows without a label or a letter are ignored, and copies count once. A text longer than
+        ``passage_chars`` is cut into passages, each of which is drawn like a text of its own.
         """
-        usable = labelled.select(column(label).cast("string").alias("lang"), whole_text(text).alias("text"))
+        if min(sample_chars, passage_chars) < 1:
+            raise ValueError("sample_chars and passage_chars must be positive")
+        body = whole_text(text)
+        cut = F.regexp_extract_all(body, F.lit(f"(?s).{{1,{passage_chars}}}"), 0)
+        passages = F.when(F.octet_length(body) > passage_chars, cut).otherwise(F.array(body))
+        usable = labelled.select(column(label).cast("string").alias("lang"), F.explode_outer(passages).alias("text"))
         sample = _sample(usable.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")), sample_chars)
         languages = tuple(sorted({language for language, _, _ in sample}))
         learn, check = [], []

@@ -64,6 +64,16 @@ def test_the_sample_is_bounded_and_ignores_order_and_copies(labelled):
     assert language._sample(rows.union(rows).repartition(5), 9000) == sample
 
 
+def test_very_long_texts_do_not_stretch_the_sample(spark, monkeypatch):
+    rows = small_table(spark, [(sentence(lang, 0, 60_000), lang) for lang in SYLLABLES], "text string, lang string")
+    draw, drawn = language._sample, []
+    monkeypatch.setattr(language, "_sample", lambda *given: drawn.extend(draw(*given)) or drawn)
+    fitted = LanguageIdentifier.fit(rows, sample_chars=60_000, passage_chars=500)
+    assert 60_000 <= sum(len(text) for _, _, text in drawn) <= 60_000 + 3 * 500
+    docs = documents(spark, [sentence(lang, 1, 40) for lang in SYLLABLES])
+    assert column_of(fitted.predict(docs), "lang_pred", "doc_id") == list(SYLLABLES)
+
+
 def test_a_saved_model_predicts_the_same(spark, identifier, workspace):
     identifier.save(workspace)
     docs = documents(spark, ["kalo mi", "шла"])
