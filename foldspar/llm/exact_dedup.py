@@ -22,8 +22,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldspar.llm.bloom import likely_matches
 from foldspar.llm.cuckoo import CuckooFilter
-from foldspar.llm.rows import keep_rows, map_rows, might_match, row_identity
+from foldspar.llm.rows import keep_rows, map_rows, row_identity
 from foldspar.llm.text import ascii_lower, column, whole_text, without_white_space
 from foldspar.operators.joins import lookup
 from foldspar.operators.materialize import pin, small_table
@@ -225,7 +226,7 @@ class DigestIndex:
 
     def _compare_contents(self, hits: DataFrame) -> None:
         """Gather the contents under each digest that was hit, and raise if they are not all identical."""
-        gathered = self.contents.where(might_match(hits, ["digest"])).groupBy("digest")
+        gathered = likely_matches(self.contents, hits, ["digest"]).groupBy("digest")
         differing = gathered.agg(F.expr("min(content) != max(content) AS differ")).where("differ")
         if digest := differing.agg(F.min("digest")).first()[0]:
             raise ValueError(f"different contents share the digest {digest.hex()}; the index is damaged")

@@ -14,8 +14,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from foldspar.llm.bloom import likely_matches
 from foldspar.llm.license_texts import SEPARATOR, TEMPLATES, WORD, Template
-from foldspar.llm.rows import map_rows, might_match, row_identity, sparse_lookup
+from foldspar.llm.rows import map_rows, row_identity, sparse_lookup
 from foldspar.llm.text import ascii_lower, let, matches, whole_text, word_count
 from foldspar.operators.joins import lookup
 from foldspar.operators.materialize import pin, release, small_table
@@ -133,7 +134,7 @@ def _covered_blocks(bands: DataFrame) -> DataFrame:
 
 def _excerpts(covered: DataFrame, texts: DataFrame) -> DataFrame:
     """All ``words`` of each span, from its ``start``. No group outgrows one document."""
-    blocks = _blocks(texts.where(might_match(covered, ["identity"])))
+    blocks = _blocks(likely_matches(texts, covered, ["identity"]))
     origin = F.col("block").cast("bigint") * _BLOCK_WORDS
     first, end = F.greatest("start", origin), F.least("end", origin + _BLOCK_WORDS)
     words = F.slice(matches(F.col("words"), WORD), (first - origin + 1).cast("int"), (end - first).cast("int"))

@@ -21,9 +21,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foldspar.llm.bloom import likely_matches
 from foldspar.llm.components import connected_components, merge_components
 from foldspar.llm.minhash import Similarity, first_reachable
-from foldspar.llm.rows import keep_rows, map_rows, might_match, repeated, row_identity, sparse_lookup
+from foldspar.llm.rows import keep_rows, map_rows, repeated, row_identity, sparse_lookup
 from foldspar.llm.text import whole_text
 from foldspar.operators.joins import lookup
 from foldspar.operators.materialize import pin, release
@@ -128,7 +129,7 @@ def _link(texts: DataFrame, nodes: DataFrame, similarity: Similarity, block: Blo
     members = _neighbourhoods(candidates)
     block = block.for_members(members)
     split = pin(members.groupBy("pivot").agg(block.blocks(F.lit(True)).alias("blocks")).where("blocks > 1"))
-    seated = pin(_with_seats(texts.where(might_match(candidates, ["identity"])), lookup(members, split, ["pivot"])))
+    seated = pin(_with_seats(likely_matches(texts, candidates, ["identity"]), lookup(members, split, ["pivot"])))
     bodies, tiles = seated.select("node", "text"), seated.select("node", "text", F.inline("seats"))
     if split.isEmpty():
         components = connected_components(_verify(tiles, similarity))
@@ -138,7 +139,7 @@ def _link(texts: DataFrame, nodes: DataFrame, similarity: Similarity, block: Blo
         components = connected_components(_verify(tiles.unionByName(further_seats), similarity))
         undecided = _with_component(lookup(members.drop("identity"), split, ["pivot"], "left_semi"), components)
         across = pin(_tiles_across(_may_link_across(undecided, bodies, similarity), components, block))
-        filled = bodies.where(might_match(across, ["node"])).join(across.hint("merge"), "node")
+        filled = likely_matches(bodies, across, ["node"]).join(across.hint("merge"), "node")
         components = merge_components(components, _verify(filled.withColumn("node", F.col("component")), similarity))
     release(candidates, members, split, seated)
     return components
@@ -205,7 +206,7 @@ def _may_link_across(members: DataFrame, bodies: DataFrame, similarity: Similari
             yield node, similarity.shingle_hashes(text).astype(np.int64)
 
     members = pin(_in_several_components(members))
-    sets = map_rows(bodies.where(might_match(members, ["node"])), hash_shingles, "node bigint, shingle array<bigint>")
+    sets = map_rows(likely_matches(bodies, members, ["node"]), hash_shingles, "node bigint, shingle array<bigint>")
     hashed = pin(sets.join(members.select("pivot", "node", "component").hint("merge"), "node"))
     shingles = hashed.withColumn("shingle", F.explode("shingle"))
     bridges = shingles.groupBy("pivot", "shingle").agg(F.expr("min(component) < max(component) AS bridges"))

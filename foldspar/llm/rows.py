@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
-from foldspar.functions.numeric import quoted
+from foldspar.llm.bloom import likely_matches, split_by_match
 from foldspar.llm.text import column, whole_text
 from foldspar.operators.joins import lookup, unused_name
 from foldspar.operators.materialize import fits_broadcast, is_stored, pin
@@ -21,9 +21,6 @@ _BYTES_AT_ONCE = 2 << 20
 
 _REPEATS_AT_ONCE = 4096
 
-# A Bloom filter has one 64-bit word for every four keys, and at most this many: 16 MB.
-MAX_FILTER_WORDS = 1 << 21
-
 
 def _tuples(columns: Sequence[pa.Array]) -> Iterator[tuple]:
     for start in range(0, len(columns[0]), _ROWS_AT_ONCE):
@@ -86,23 +83,6 @@ def row_identity(key: str, text: str) -> Column:
     return F.struct(column(key).alias("id"), F.xxhash64(whole_text(text)).alias("text_hash"))
 
 
-def might_match(table: DataFrame, keys: Sequence[str]) -> Column:
-    """A Bloom filter of a stored table's keys, as a condition on rows whose keys have the same names and types.
-
-    It holds for every row with a match and for few others, or for all rows if the filter would be too large.
-    """
-    size = table.count() // 4 + 1
-    if size > MAX_FILTER_WORDS:
-        return F.lit(True)
-    hashed = f"xxhash64({', '.join(map(quoted, keys))})"
-    word = F.expr(f"int(pmod({hashed}, {size}))")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (40, 46, 52, 58)))
-    marks = table.sparkSession.range(size).selectExpr("id", "0L AS bits").union(table.select(word, bits))
-    words = marks.groupBy("id").agg(F.bit_or("bits").alias("bits"))
-    bloom = pin(words.agg(F.sort_array(F.collect_list(F.struct("id", "bits")))["bits"].alias("words")))
-    return bloom.scalar()[word].bitwiseAND(bits) == bits
-
-
 def sparse_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """``lookup`` for many or heavy rows of which few have a match. Those that cannot match skip the shuffle.
 
@@ -111,9 +91,10 @@ def sparse_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: s
     table = table if is_stored(table) else pin(table)
     if fits_broadcast(table):
         return lookup(rows, table, keys, how)
-    passes = might_match(table, keys)
-    joined = lookup(rows.where(passes), table, keys, how)
-    return joined if how in ("inner", "left_semi") else joined.unionByName(rows.where(~passes), True)
+    if how in ("inner", "left_semi"):
+        return lookup(likely_matches(rows, table, keys), table, keys, how)
+    likely, others = split_by_match(rows, table, keys)
+    return lookup(likely, table, keys, how).unionByName(others, True)
 
 
 def keep_rows(docs: DataFrame, verdicts: DataFrame, key: str, text: str) -> DataFrame:
