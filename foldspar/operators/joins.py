@@ -26,18 +26,23 @@ def unused_name(rows: DataFrame, wanted: str) -> str:
     return wanted
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", skewed: bool = True) -> DataFrame:
     """Join ``rows`` to ``table`` on equal keys, where null equals null.
 
     The table is broadcast if its measured size allows. Otherwise both sides are shuffled, with the rows
     of hot keys spread over all tasks. Without keys the table must have at most one row, which every
-    row gets. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    row gets. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Finding hot keys computes
+    ``rows`` once more, so turn ``skewed`` off where every key is known to have few rows.
     """
-    return lookup_all(rows, [(table, keys)], how)
+    return lookup_all(rows, [(table, keys)], how, skewed=skewed)
 
 
 def lookup_all(
-    rows: DataFrame, tables: Iterable[KeyedTable], how: str = "left", parts_of: DataFrame | None = None
+    rows: DataFrame,
+    tables: Iterable[KeyedTable],
+    how: str = "left",
+    parts_of: DataFrame | None = None,
+    skewed: bool = True,
 ) -> DataFrame:
     """:func:`lookup` in several tables, whose keys must all be columns of ``rows``.
 
@@ -63,7 +68,8 @@ def lookup_all(
     # Shuffled joins go first, so that the columns of the broadcast ones are not shuffled along. Those on text lead,
     # so that a long key which the result does not need is left behind after one shuffle.
     joined = rows
-    for (table, keys), hot in zip(large, hot_key_hashes(rows, [keys for _, keys in large]), strict=True):
+    hashes = hot_key_hashes(rows, [keys for _, keys in large]) if skewed else [[] for _ in large]
+    for (table, keys), hot in zip(large, hashes, strict=True):
         joined = _join(joined, table, keys, hot, how)
     for table, keys in small:
         joined = _join(joined, table, keys, None, how) if keys else _attach_single_row(joined, table)
@@ -92,10 +98,10 @@ def with_group_stats(rows: DataFrame, by: Sequence[str], stats: Mapping[str, Col
     return lookup(rows, rows.groupBy(*by).agg(*[stat.alias(name) for name, stat in stats.items()]), by)
 
 
-def merge_columns(preferred: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def merge_columns(preferred: DataFrame, rows: DataFrame, keys: Sequence[str], skewed: bool = True) -> DataFrame:
     """All of ``rows``, taking every column that ``preferred`` also has from there."""
     shadowed = [name for name in preferred.columns if name not in keys]
-    return lookup(rows.drop(*shadowed), preferred, keys)
+    return lookup(rows.drop(*shadowed), preferred, keys, skewed=skewed)
 
 
 def align(tables: Sequence[DataFrame], keys: Sequence[str] | None = None, how: str = "full") -> DataFrame:

@@ -96,5 +96,5 @@ def aligned_prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
     tables += [first.where(F.col("model_name") == name).selectExpr("id", f"prediction AS {name}") for name in STACKED]
     aligned = align([table.withColumn(f"_in_{at}", F.lit(1)) for at, table in enumerate(tables)])
     sources = add_all(F.zeroifnull(f"_in_{at}") for at in range(len(tables))).alias("sources")
-    updated = merge_columns(latest_side_by_side(spark, data_dir, TABLE, STACKED), aligned, ["id"])
+    updated = merge_columns(latest_side_by_side(spark, data_dir, TABLE, STACKED), aligned, ["id"], skewed=False)
     return updated.select("id", sources, "src", "calories", *STACKED)

@@ -70,7 +70,8 @@ class UpsertTable:
         """The current rows, or only those with the given keys."""
         if keys is None:
             return self._newest(self._history(self._manifest()["parts"])).drop("_batch")
-        return self._newest(lookup(self._history(self._buckets_of(keys)), keys, self.keys, "left_semi")).drop("_batch")
+        versions = lookup(self._history(self._buckets_of(keys)), keys, self.keys, "left_semi", skewed=False)
+        return self._newest(versions).drop("_batch")
 
     def _manifest(self) -> dict:
         latest = self.workspace.latest(self.name)

@@ -42,7 +42,7 @@ def maintain_day_windows(
     def merge_batch(batch: DataFrame) -> DataFrame:
         days = pin(batch.dropDuplicates([*keys, "seen"]))
         stored = table.read(days.select(*keys).distinct())
-        checked = lookup(days, stored.select(*keys, F.col("seen").alias("_counted")), keys)
+        checked = lookup(days, stored.select(*keys, F.col("seen").alias("_counted")), keys, skewed=False)
         new = checked.where("coalesce(_counted, 0) & seen = 0").drop("_counted")
         # The new days' bits are not set yet, so summing them sets them.
         return new.unionByName(stored).groupBy(*keys).agg(*[F.sum(name).alias(name) for name in parts])

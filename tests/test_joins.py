@@ -36,6 +36,15 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, as_if_large):
     assert max(row[1] for row in loads) < 16_000
 
 
+@pytest.mark.parametrize(("skewed", "passes"), [(True, 2), (False, 1)])
+def test_rows_are_computed_only_once_if_no_key_can_be_hot(spark, as_if_large, skewed, passes):
+    seen = spark.sparkContext.accumulator(0)
+    rows = spark.range(0, 500, 1, 2).mapInArrow(lambda batches: (seen.add(len(b)) or b for b in batches), "id bigint")
+    joined = lookup(rows, spark.range(0, 500, 2).selectExpr("id", "-id AS v"), ["id"], skewed=skewed)
+    assert dict(joined.collect()) == {key: None if key % 2 else -key for key in range(500)}
+    assert seen.value == 500 * passes
+
+
 def test_a_table_over_the_threshold_is_not_broadcast(spark):
     table = pin(spark.range(50_000).selectExpr("xxhash64(id) AS k"))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
