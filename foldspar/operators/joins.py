@@ -76,6 +76,20 @@ def lookup_all(
     return joined
 
 
+def lookup_counted(rows: DataFrame, table: DataFrame, keys: Sequence[str], count: str, how: str = "left") -> DataFrame:
+    """:func:`lookup` in an aggregate of ``rows``, whose column ``count`` has each key's rows and is not joined.
+
+    Hot keys are read off that column, so ``rows`` are computed only once. A key that the table lacks must be rare.
+    """
+    table, hot = table if is_stored(table) else pin(table), None
+    if not fits_broadcast(table):
+        half_share = (table.agg(F.sum(count)).first()[0] or 0) / (2 * shuffle_partitions(rows.sparkSession))
+        heavy = table.where(F.col(count) > max(half_share, _LEAST_SAMPLED_ROWS / _SAMPLE_FRACTION))
+        hashes = heavy.select(F.xxhash64(*map(quoted, keys)), count).orderBy(F.desc(count))
+        hot = [row[0] for row in hashes.take(_MAX_SALTED_KEYS)]
+    return _join(rows, table.drop(count), keys, hot, how)
+
+
 def hot_key_hashes(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[list[int]]:
     """For each key set, the hashes of the keys with over half a task's share of the rows. One sample serves all."""
     if not key_sets:

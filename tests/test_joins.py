@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from foldspar.operators import matrices
-from foldspar.operators.joins import align, hot_key_hashes, lookup, merge_columns, with_group_stats
+from foldspar.operators.joins import align, hot_key_hashes, lookup, lookup_counted, merge_columns, with_group_stats
 from foldspar.operators.materialize import collect_bounded, fits_broadcast, is_stored, pin, release, temporary_pins
 from foldspar.operators.moments import moments
 from foldspar.sources.folders import Folder, shared_folder
@@ -45,6 +45,14 @@ def test_rows_are_computed_only_once_if_no_key_can_be_hot(spark, as_if_large, sk
     assert seen.value == 500 * passes
 
 
+def test_known_counts_split_a_hot_key_without_another_pass_over_the_rows(spark, as_if_large):
+    seen, rows = spark.sparkContext.accumulator(0), spark.range(0, 48_000, 1, 8).selectExpr("if(id % 2 = 0, 7, id) k")
+    watched = rows.mapInArrow(lambda batches: (seen.add(len(b)) or b for b in batches), "k bigint")
+    joined = lookup_counted(watched, rows.groupBy("k").agg(F.count("*").alias("n"), F.max("k").alias("v")), ["k"], "n")
+    loads = [row[1] for row in joined.groupBy(F.spark_partition_id()).agg(F.expr("count_if(k = v)")).collect()]
+    assert sum(loads) == seen.value == 48_000 and max(loads) < 16_000 and joined.columns == ["k", "v"]
+
+
 def test_a_table_over_the_threshold_is_not_broadcast(spark):
     table = pin(spark.range(50_000).selectExpr("xxhash64(id) AS k"))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
