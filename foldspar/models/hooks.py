@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldspar.functions.numeric import clip
-from foldspar.models.validation import SPLIT, Hook
+from foldspar.models.validation import FINAL, FOLD, SPLIT, Hook
 from foldspar.operators.aggregates import keep_group_minimum
 from foldspar.operators.joins import lookup
 from foldspar.operators.materialize import pin
@@ -39,3 +39,11 @@ def keep_smallest_of_duplicates(inputs: Sequence[str], target: str) -> Hook:
 def add_survival_targets(time: str, event: str) -> Hook:
     """Add ``survival`` and ``hazard`` at each row's time, from curves fitted on its training set alone."""
     return lambda rows: lookup(rows, pin(survival_curve(rows, time, event, [SPLIT])), [SPLIT, time])
+
+
+def only_earlier_folds(rows: DataFrame) -> DataFrame:
+    """For folds in order of time: train each split on the folds before its own, and the final model on all.
+
+    A model's target encoders are fitted before any hook and would still see later folds, so give it none.
+    """
+    return rows.where(f"{FOLD} IS NULL OR {FOLD} < {SPLIT} OR {SPLIT} = {FINAL}")

@@ -58,6 +58,18 @@ def cutoff_fold(time: str, cutoff: object) -> Column:
     return F.when(F.col(time) >= F.lit(cutoff), 0)
 
 
+def with_time_folds(rows: DataFrame, time: str, folds: int, name: str = "fold") -> DataFrame:
+    """Cut the distinct times into ``folds + 1`` periods in a row, and number all but the first from 0.
+
+    The first period takes the spare times. Its fold is null, which always trains, and so is that of a null time. With
+    too few times there are no folds. The hook ``only_earlier_folds`` keeps a model from learning of its future.
+    """
+    times = pin(rows.select(time).dropna().distinct())
+    size, spare = divmod(times.count(), folds + 1)
+    fold = F.expr(f"int(if(_place > {size + spare}, (_place - {size + spare} - 1) DIV {max(size, 1)}, null))")
+    return lookup(rows, Ordering([time]).number(times, "_place").select(time, fold.alias(name)), [time])
+
+
 def _shuffled(rows: DataFrame, keys: Sequence[str], strata: Sequence[str], seed: int) -> DataFrame:
     """Number the rows of each stratum in a seeded order, as ``_place``."""
     drawn = rows.withColumn("_draw", uniform_draw(keys, seed, "order"))
