@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from foldspar.functions.numeric import ColumnOrName, all_known, clip, column
 from foldspar.functions.vectors import reciprocal_rank, top_labels
-from foldspar.operators.joins import lookup
+from foldspar.operators.joins import lookup, with_group_stats
+from foldspar.operators.materialize import pin
 from foldspar.operators.ordering import Ordering
 from foldspar.operators.ranks import distribution, within_quantiles
 from foldspar.operators.reshape import melt
@@ -19,6 +20,9 @@ SMALLEST_PROBABILITY = 1e-15
 _AUC = """try_divide(
     sum(pos * (n_upto - pos_upto - (n - pos) / 2)), double(sum(pos)) * sum(n - pos)) AS auc"""
 
+_MCC = """coalesce(try_divide(
+    double(tp) * tn - double(fp) * fn, sqrt(double(tp + fp) * (tp + fn) * (tn + fp) * (tn + fn))), 0) AS mcc"""
+
 
 def _surprise(probability: Column) -> Column:
     return -F.log(clip(probability, SMALLEST_PROBABILITY, 1.0))
@@ -55,11 +59,29 @@ def binary_report(
         F.try_divide(F.sum(positives * _surprise(p) + negatives * _surprise(1 - p)), F.sum("n")).alias("log_loss"),
         F.expr(_AUC),
     )
-    mcc = "try_divide(double(tp) * tn - double(fp) * fn, sqrt(double(tp + fp) * (tp + fn) * (tn + fp) * (tn + fn)))"
-    rates = [F.expr("(tp + tn) / (tp + fp + fn + tn) AS accuracy"), F.expr(f"coalesce({mcc}, 0) AS mcc")]
+    rates = [F.expr("(tp + tn) / (tp + fp + fn + tn) AS accuracy"), F.expr(_MCC)]
     return counts.select(*by, "tp", "fp", "fn", "tn", *rates, "log_loss", "auc")
 
 
+def threshold_curve(rows: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:
+    """The exact ROC and precision-recall curves: what it gives to call positive all scores from each ``threshold`` up.
+
+    One row per distinct score, with the confusion counts, ``recall``, ``false_alarms``, ``precision`` and ``mcc``. Each
+    carries its group's ``average_precision``, and ``is_best`` marks the highest threshold with the greatest ``mcc``.
+    """
+    called = {"tp": F.expr("pos_total - pos_upto + pos"), "n_called": F.expr("n_total - n_upto + n")}
+    counts = ["tp", "n_called - tp AS fp", "pos_total - tp AS fn", "n_total - n_called - pos_total + tp AS tn"]
+    rates = ["try_divide(tp, tp + fn) AS recall", "try_divide(fp, fp + tn) AS false_alarms"]
+    values = _score_distribution(rows, score, label, by).withColumns(called)
+    points = values.select(*by, F.col(score).alias("threshold"), *map(F.expr, counts), "pos")
+    curve = pin(points.selectExpr("*", *rates, "tp / (tp + fp) AS precision", _MCC))
+    overall = {
+        "average_precision": F.expr("try_divide(sum(pos * precision), sum(pos))"),
+        "_best": F.expr("max_by(threshold, struct(round(mcc, 12), threshold))"),
+    }
+    return with_group_stats(curve, by, overall).withColumn("is_best", F.expr("threshold = _best")).drop("pos", "_best")
+
+
 def confusion_report(
     rows: DataFrame, scores: str, label: str, classes: Sequence[str], by: Sequence[str], k: int = 3
 ) -> DataFrame:

@@ -94,6 +94,12 @@ def binary_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.binary_report(_predictions(spark, data_dir), "prediction", LABEL, ["model_name"])
 
 
+@job
+def classifier_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every point of each stored classifier's ROC and precision-recall curves, and the threshold that suits it best."""
+    return metrics.threshold_curve(_predictions(spark, data_dir), "prediction", LABEL, ["model_name"])
+
+
 @job
 def prefix_ensemble_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The AUC of averaging the best one, two and more stored classifiers, to see where adding stops helping."""
