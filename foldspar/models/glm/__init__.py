@@ -1,5 +1,5 @@
 """Ridge, logistic, Poisson and gamma regression on sparse designs with any number of indicators.
 
 ``families`` has the losses, ``solver`` minimises them without forming the design or its Gram matrix, and ``learner``
-connects that to tables.
+connects that to tables. ``private`` takes from the solver the ridge effects that concern one block of rows only.
 """
