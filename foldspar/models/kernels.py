@@ -6,8 +6,11 @@ quadratic kernel on a few inputs. The hinge loss of all rows is then minimised b
 rounded less and less, and a logistic curve turns margins into probabilities (Platt, 1999).
 """
 
+import math
+from collections import Counter
 from collections.abc import Callable, Hashable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +49,10 @@ class Kernel(Saveable):
         squares = (rows**2).sum(axis=1)
         return self.of(squares, 2 * squares, rows.shape[1])
 
+    def monomials(self, landmarks: np.ndarray) -> dict[tuple[int, ...], np.ndarray] | None:
+        """The similarities to the landmarks as coefficients of products of columns, if there are fewer of those."""
+        return None
+
 
 @dataclass(frozen=True)
 class Polynomial(Kernel):
@@ -58,6 +65,16 @@ class Polynomial(Kernel):
     def of(self, products: np.ndarray, squares: np.ndarray, width: int) -> np.ndarray:
         return (self.offset + (self.gamma or 1 / width) * products) ** self.degree
 
+    def monomials(self, landmarks: np.ndarray) -> dict[tuple[int, ...], np.ndarray] | None:
+        (count, width), degree = landmarks.shape, int(self.degree)
+        if degree != self.degree or degree < 0 or math.comb(width + degree, degree) > count:
+            return None
+        factors, found = np.c_[(self.gamma or 1 / width) * landmarks, np.full(count, self.offset)], {}
+        for term in combinations_with_replacement(range(width + 1), degree):
+            orders = math.factorial(degree) / math.prod(map(math.factorial, Counter(term).values()))
+            found[tuple(at for at in term if at < width)] = orders * factors[:, list(term)].prod(axis=1)
+        return found
+
 
 @dataclass(frozen=True)
 class Radial(Kernel):
@@ -80,6 +97,11 @@ class Nystroem(Saveable):
     landmarks: np.ndarray
     whitening: np.ndarray
 
+    def __post_init__(self) -> None:
+        """Note the kernel's monomials, if it has few, and what each adds to each feature."""
+        found = self.kernel.monomials(self.landmarks)
+        object.__setattr__(self, "_expanded", found and (list(found), np.array(list(found.values())) @ self.whitening))
+
     @classmethod
     def on(cls, kernel: Kernel, landmarks: np.ndarray) -> "Nystroem":
         spreads, axes = np.linalg.eigh(kernel.between(landmarks, landmarks))
@@ -87,7 +109,14 @@ class Nystroem(Saveable):
         return cls(kernel, landmarks, axes[:, kept] / np.sqrt(spreads[kept]))
 
     def features(self, matrix: np.ndarray) -> np.ndarray:
-        return self.kernel.between(matrix, self.landmarks) @ self.whitening
+        if self._expanded is None:
+            return self.kernel.between(matrix, self.landmarks) @ self.whitening
+        (terms, mixing), columns = self._expanded, np.ascontiguousarray(matrix.T)
+        products = np.ones((len(terms), len(matrix)))
+        for product, term in zip(products, terms, strict=True):
+            for at in term:
+                product *= columns[at]
+        return (mixing.T @ products).T
 
 
 @dataclass(frozen=True)
@@ -114,7 +143,7 @@ def rounded_hinge(rounding: float) -> Loss:
         signs = 2 * labels - 1
         slack = 1 - signs * scores
         root = np.hypot(slack, rounding)
-        return (slack + root) / 2, -signs * (1 + slack / root) / 2, rounding**2 / root**3 / 2
+        return (slack + root) / 2, -signs * (1 + slack / root) / 2, (rounding / root) ** 2 / root / 2
 
     return loss
 
@@ -135,7 +164,8 @@ def _softened_log_loss(negatives: int, positives: int) -> Loss:
 
 def _training_sets(block: Arrays, slots: Mapping[int, object]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     for slot in slots:
-        yield slot, block["matrices"][slot, block["members"][slot]], block["labels"][block["members"][slot]]
+        members = block["members"][slot]
+        yield slot, block["matrices"][slot].compress(members, axis=0), block["labels"].compress(members)
 
 
 def _fit_linear(
@@ -153,7 +183,9 @@ def _fit_linear(
             for slot, matrix, labels in _training_sets(block, trials):
                 x = np.vstack([np.ones(len(matrix)), maps[slot].features(matrix).T])
                 values, slopes, bends = losses[slot](trials[slot][0] @ x, labels)
-                sums[slot] = Curvature(len(labels), values.sum(), x @ slopes, (x * bends) @ x.T)
+                gradient = x @ slopes
+                x *= np.sqrt(bends)
+                sums[slot] = Curvature(len(labels), values.sum(), gradient, x @ x.T)
             return sums
 
         return blocks.sum(summarise, Curvature)
