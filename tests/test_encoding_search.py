@@ -3,7 +3,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from foldspar.operators import key_pools
+from foldspar.operators import encoding_search, key_pools
 from foldspar.operators.encoding_search import EncodingSearch, key_sets
 from foldspar.operators.matrices import gather_vectors
 from tests.support import settings, to_frame
@@ -45,3 +45,19 @@ def test_every_way_to_pool_gives_the_results_of_grouping_by_the_values(make, as_
         alike = outside & (group[:, None] == group)
         assert found[name].to_numpy() == pytest.approx((alike @ y + 2 * overall) / (alike.sum(axis=1) + 2))
         assert errors[name] == pytest.approx(((found[name] - y) ** 2).groupby(frame.fold).mean().pow(0.5).mean())
+
+
+def test_a_greedy_selection_gathers_each_row_s_encodings_without_a_join(spark, monkeypatch):
+    plans, summarise = [], encoding_search.moments_by
+
+    def watched(rows, *given):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return summarise(rows, *given)
+
+    rows = spark.range(600).selectExpr("id", "id % 50 AS a", "id % 7 AS b", "id % 7 + sin(id) AS y")
+    search = EncodingSearch(rows, "id", ["a", "b"], "y", F.expr("nullif(int(id % 3), 2)"), 2)
+    expected = to_frame(search.select_greedily(key_sets("ab", [1, 2])))
+    monkeypatch.setattr(key_pools, "MAX_ARRAY_CELLS", 0)
+    monkeypatch.setattr(encoding_search, "moments_by", watched)
+    pd.testing.assert_frame_equal(to_frame(search.select_greedily(key_sets("ab", [1, 2]))), expected)
+    assert len(plans) == 1 and "Join" not in plans[0]
