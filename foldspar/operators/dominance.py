@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from foldspar.operators.joins import with_group_stats
 from foldspar.operators.materialize import pin
 
-# A task holds one slab in memory. Slabs are made smaller than the most, to use idle cores, down to the least.
+# A task holds one slab in memory. Slabs grow beyond the least only as far as they must to keep the summed points, one
+# for each pair of slabs, a small share of all.
 MAX_SLAB_ROWS = 1_000_000
 MIN_SLAB_ROWS = 150_000
+_ITEMS_PER_SUMMED_POINT = 64
 
 # At equal y, items sort by kind. Points are the odd kinds.
 _LOWER_SLABS = -1
@@ -43,7 +45,8 @@ def sum_right_and_below(
 
     size = items.count()
     cores = items.sparkSession.sparkContext.defaultParallelism
-    slabs = max(math.ceil(size / MAX_SLAB_ROWS), min(size // MIN_SLAB_ROWS, cores), 1)
+    slab_rows = max(MIN_SLAB_ROWS, math.isqrt(_ITEMS_PER_SUMMED_POINT * size))
+    slabs = max(math.ceil(size / MAX_SLAB_ROWS), size // slab_rows, 1)
     count_in_slab = _slab_counter(list(by), list(weights))
     if slabs == 1:
         placed = items.repartition(cores, *by) if by else items.repartition(1)

@@ -77,3 +77,13 @@ def test_rows_censored_before_a_horizon_have_no_label(make):
     rows = make("time double, event int", [1, 1, 2, 2, 3], [1, 0, 1, 0, 0])
     assert column_of(rows.withColumn("y", survival.happened_before("time", "event", 2.0)), "y") == [1, None, 0, 0, 0]
     assert survival.event_horizons(rows.where("event = 0"), "time", "event", [50]) == {}
+
+
+def test_slabs_stay_small_when_there_are_more_of_them_than_cores(spark, monkeypatch):
+    pinned, pin, slabs = [], dominance.pin, 2 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(dominance, "pin", lambda table: pinned.append(pin(table)) or pinned[-1])
+    monkeypatch.setattr(dominance, "MIN_SLAB_ROWS", 64 * slabs)
+    points = spark.range(64 * slabs * slabs).selectExpr("double(id) AS x", "double(id % 2) AS y", "1D AS n")
+    queries = spark.sql("SELECT -1D AS x, 1D AS y, false AS inclusive")
+    assert dominance.sum_right_and_below(points, queries, ["n"]).collect()[0].n == 32 * slabs * slabs
+    assert pinned[0].select("_x_slab").distinct().count() == slabs
