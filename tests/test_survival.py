@@ -87,3 +87,19 @@ def test_slabs_stay_small_when_there_are_more_of_them_than_cores(spark, monkeypa
     queries = spark.sql("SELECT -1D AS x, 1D AS y, false AS inclusive")
     assert dominance.sum_right_and_below(points, queries, ["n"]).collect()[0].n == 32 * slabs * slabs
     assert pinned[0].select("_x_slab").distinct().count() == slabs
+
+
+@pytest.fixture
+def first_slabs(monkeypatch):
+    """Counts the slabs of the first cut, made with no least size on a cluster of one core."""
+    pinned, pin = [], dominance.pin
+    monkeypatch.setattr(dominance, "pin", lambda table: pinned.append(pin(table)) or pinned[-1])
+    monkeypatch.setattr(dominance, "MIN_SLAB_ROWS", 1)
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 1)
+    return lambda: pinned[0].select("_x_slab").distinct().count()
+
+
+def test_concordance_is_exact_in_more_slabs_than_cores(spark, first_slabs):
+    rows = spark.range(200).selectExpr("id AS time", "1 AS event", "-id AS risk")
+    [found] = survival.concordance(rows, "time", "event", "risk").collect()
+    assert tuple(found) == (19_900, 19_900, 0, 1) and first_slabs() == 3
