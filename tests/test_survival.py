@@ -103,3 +103,10 @@ def test_concordance_is_exact_in_more_slabs_than_cores(spark, first_slabs):
     rows = spark.range(200).selectExpr("id AS time", "1 AS event", "-id AS risk")
     [found] = survival.concordance(rows, "time", "event", "risk").collect()
     assert tuple(found) == (19_900, 19_900, 0, 1) and first_slabs() == 3
+
+
+def test_the_ranking_loss_is_exact_in_more_slabs_than_cores(spark, first_slabs):
+    rows = spark.range(200).selectExpr("id AS time", "1 AS event", "id AS risk")
+    [found] = survival.margin_ranking_loss(rows, "time", "event", "risk").collect()
+    loss = sum(1 + (later + 1) / 2 for later in range(1, 200)) / 200
+    assert tuple(found) == approx((200, 19_900, loss)) and first_slabs() == 3
