@@ -25,8 +25,15 @@ DISTANCE_DECIMALS = 9
 # The levels that are fitted, and held in memory, together.
 _MAX_LEVELS = 14
 _SAMPLED_PER_CELL = 32
-_QUERIES_AT_ONCE = 128
+_QUERIES_AT_ONCE = 64
+_QUERIES_PER_BATCH = 1024
 _POINTS_PER_TASK = 1 << 20
+_MERGED_NEIGHBORS = 1 << 16
+
+# A squared distance from inner products is off by far less than this share of the two points' squared lengths.
+_PRODUCT_ERROR = 1e-12
+
+_FOUND = "query bigint, reach double, id array<bigint>, value array<double>, squared array<double>"
 
 
 @dataclass(frozen=True)
@@ -148,32 +155,69 @@ def nearest_means(candidates: DataFrame, queries: DataFrame, k: int, cell_rows:
 
     homes = tree.locate(queries.select("space", "point").distinct())
     asked = pin(homes.withColumn("query", F.monotonically_increasing_id()))
-    first = pin(_nearest(search(asked.withColumn("reach", F.lit(np.inf))), k))
-    reaches = first.groupBy("query").agg(F.when(F.count("*") == k, F.max("rounded")).alias("reach"))
+    first = pin(search(asked.withColumn("reach", F.lit(np.inf))))
+    reaches = first.groupBy("query").agg(F.min("reach").alias("reach"))
     bounded = asked.join(reaches, "query", "left").fillna(np.inf, "reach")
     others = tree.locate(bounded.withColumnRenamed("cell", "home")).where("cell != home")
-    found = _nearest(first.union(search(others)), k)
 
-    answers = found.groupBy("query").agg(F.avg("value").alias("mean"), F.sqrt(F.max("squared")).alias("radius"))
+    found = first.union(search(others)).drop("reach")
+    lots = found.withColumn("lot", F.expr(f"query DIV {_MERGED_NEIGHBORS // k + 1}"))
+    answers = lots.groupBy("lot").applyInArrow(lambda lot: _answers(lot, k), "query bigint, mean double, radius double")
     return lookup(queries, asked.join(answers, "query").drop("query", "cell"), ["space", "point"])
 
 
-def _nearest(pairs: DataFrame, k: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("query").orderBy("rounded", "id"))
-    return pairs.withColumn("place", place).where(F.col("place") <= k).drop("place")
+def _nearest(queries: np.ndarray, squared: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """The positions of each query's k nearest pairs, query by query and the nearest first."""
+    order = np.lexsort((ids, squared.round(DISTANCE_DECIMALS), queries))
+    return order[np.arange(len(order)) - queries[order].searchsorted(queries[order]) < k]
+
+
+def _answers(found: pa.Table, k: int) -> pa.Table:
+    """From all that some queries have found in any block, the mean and the radius of each."""
+    [lists] = found.combine_chunks().to_batches()
+    pairs = {name: lists[name].flatten() for name in ("id", "value", "squared")}
+    pairs["query"] = lists["query"].take(lists["id"].value_parent_indices())
+    kept = pa.table(pairs).take(_nearest(*[pairs[name].to_numpy() for name in ("query", "squared", "id")], k))
+    own = kept.group_by("query", use_threads=False).aggregate([("value", "mean"), ("squared", "last")])
+    return pa.table({"query": own["query"], "mean": own["value_mean"], "radius": np.sqrt(own["squared_last"])})
+
+
+def _close_pairs(asked: np.ndarray, reaches: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a query and a point that include each query's k nearest within its reach, and hardly any others.
+
+    A matrix product rules the rest out, with room for its own error and for the rounding that decides ties.
+    """
+    asked, points = asked - points[0], points - points[0]
+    own, theirs = (asked**2).sum(axis=1), (points**2).sum(axis=1)
+    slack = 2 * 10.0**-DISTANCE_DECIMALS + _PRODUCT_ERROR * (own + theirs.max())
+    left, right, found = np.c_[asked, own, np.ones(len(own))], np.c_[-2 * points, np.ones(len(points)), theirs].T, []
+    for start in range(0, len(asked), _QUERIES_AT_ONCE):
+        part = slice(start, start + _QUERIES_AT_ONCE)
+        rough, limits = left[part] @ right, reaches[part]
+        if len(points) > k and np.isinf(limits).any():
+            limits = np.minimum(limits, np.partition(rough, k - 1)[:, k - 1])
+        found.append(start * len(points) + np.flatnonzero(~(rough > (limits + slack[part])[:, None])))
+    return np.divmod(np.concatenate(found), len(points))
 
 
 def _compare(candidates: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """For each query and block, its k nearest there that are within its reach. A task holds one block at a time."""
+    """For each query and block, the list of its k nearest there within its reach, and if they are k a new reach.
+
+    A task holds one block at a time.
+    """
 
-    def matches(block: pa.RecordBatch, points: np.ndarray, asking: pa.RecordBatch) -> pa.RecordBatch:
-        squared = sum((own[:, None] - theirs) ** 2 for own, theirs in zip(to_matrix(asking["point"]).T, points))
-        rounded, last = squared.round(DISTANCE_DECIMALS), min(k, len(block)) - 1
-        limits = np.minimum(np.partition(rounded, last)[:, last], asking["reach"].to_numpy())
-        pairs = np.nonzero(rounded <= limits[:, None])
-        found = {name: block[name].take(pairs[1]) for name in ("id", "value")}
-        distances = {"squared": squared[pairs], "rounded": rounded[pairs]}
-        return pa.record_batch({"query": asking["query"].take(pairs[0])} | found | distances)
+    def matches(block: pa.RecordBatch, asking: pa.RecordBatch) -> pa.RecordBatch:
+        asked, points, reaches = to_matrix(asking["point"]), to_matrix(block["point"]), asking["reach"].to_numpy()
+        owners, near = _close_pairs(asked, reaches, points, k)
+        squared = sum((own[owners] - theirs[near]) ** 2 for own, theirs in zip(asked.T, points.T, strict=True))
+        kept = np.flatnonzero(squared.round(DISTANCE_DECIMALS) <= reaches[owners])
+        kept = kept[_nearest(owners[kept], squared[kept], block["id"].to_numpy()[near[kept]], k)]
+        served, counts = np.unique(owners[kept], return_counts=True)
+        ends, squared = np.r_[0, counts.cumsum()].astype(np.int32), squared[kept]
+        reach = np.where(counts == k, squared[ends[1:] - 1].round(DISTANCE_DECIMALS), np.inf)
+        found = {name: block[name].take(near[kept]) for name in ("id", "value")} | {"squared": pa.array(squared)}
+        lists = {name: pa.ListArray.from_arrays(ends, values) for name, values in found.items()}
+        return pa.record_batch({"query": asking["query"].take(served), "reach": reach} | lists)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, held = None, []
@@ -182,11 +226,10 @@ def _compare(candidates: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                 rows = batch.take(at)
                 current, held = tile, [*(held if tile == current else []), rows.filter(rows["query"].is_null())]
                 block, asking = pa.concat_batches(held), rows.filter(rows["query"].is_valid())
-                points = to_matrix(block["point"]).T.copy()
-                for start in range(0, len(asking) if len(block) else 0, _QUERIES_AT_ONCE):
-                    yield matches(block, points, asking.slice(start, _QUERIES_AT_ONCE))
+                for start in range(0, len(asking) if len(block) else 0, _QUERIES_PER_BATCH):
+                    yield matches(block, asking.slice(start, _QUERIES_PER_BATCH))
 
     both = candidates.unionByName(queries, allowMissingColumns=True)
     tiles = both.selectExpr("concat_ws(' ', space, cell, block) AS tile", "point", "id", "value", "query", "reach")
     in_order = tiles.repartition("tile").sortWithinPartitions("tile", F.asc_nulls_first("query"))
-    return in_order.mapInArrow(compare, "query bigint, id bigint, value double, squared double, rounded double")
+    return in_order.mapInArrow(compare, _FOUND)

@@ -43,3 +43,14 @@ def test_comparisons_stay_few_when_the_tree_is_deeper_than_what_is_held_at_once(
     found = nearest_means(candidates, make("space int, point array<double>", [0] * 100, asked.tolist()), 3, 16)
     assert_same_values(found, mean=values[((asked[:, None] - points) ** 2).sum(axis=2).argsort()[:, :3]].mean(axis=1))
     assert sum(compared) / 100 < 60
+
+
+@pytest.mark.parametrize("reach", [np.inf, 0.05])
+def test_products_rule_out_most_pairs_and_no_tied_one_even_far_from_the_origin(reach):
+    random = np.random.default_rng(6)
+    points, asked = (1e6 + random.integers(0, 30, (count, 3)) / 7 for count in (1000, 200))
+    rounded = ((asked[:, None] - points) ** 2).sum(axis=2).round(9)
+    needed = rounded <= np.minimum(np.sort(rounded)[:, 4:5], reach)
+    kept = np.zeros_like(needed)
+    kept[neighbors._close_pairs(asked, np.full(200, reach), points, 5)] = True
+    assert needed.any() and kept[needed].all() and kept.mean() < 0.01
