@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
+from foldspar.operators import target_encoding
 from foldspar.operators.encoding_search import EncodingSearch, key_sets, widen
 from foldspar.operators.target_encoding import MomentSmoothed, Smoothed, TargetEncoder, Trusted, VarianceRatio
 from tests.support import assert_same_values, column_of, to_frame
@@ -110,3 +111,14 @@ def test_a_search_tells_apart_keys_whose_values_only_join_to_the_same_text(make)
 
 def test_widening_adds_one_column_in_table_order():
     assert list(widen({"b": ["b"], "a__c": ["a", "c"]}, ["a", "b", "c"])) == ["a__b", "b", "b__c", "a__c", "a__b__c"]
+
+
+@pytest.mark.parametrize("rule", [Smoothed(4.0), VarianceRatio()])
+def test_a_key_with_many_values_keeps_sums_and_gives_the_same_nested_encodings(rows, monkeypatch, rule):
+    encoder = TargetEncoder({"few": ["a"], "many": ["b", "c"]}, "y", rule, folds=3, nested=True)
+    rows = rows.coalesce(1).withColumn("fold", F.expr("if(id % 10 = 0, null, fold)"))
+    expected = encoder.fit(rows.where("id < 200")).transform(rows).orderBy("id").collect()
+    monkeypatch.setattr(target_encoding, "MAX_TABULATED_VALUES", 10)
+    fitted = encoder.fit(rows.where("id < 200"))
+    assert [fitted.state[name].columns[-1] for name in encoder.keys] == ["_encodings_few", "_sums_many"]
+    assert fitted.transform(rows).orderBy("id").collect() == expected
