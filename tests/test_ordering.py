@@ -126,3 +126,11 @@ def test_trend_and_seasonality(rows, timeline, data):
     expected = [len(means), np.corrcoef(means, means.index)[0, 1], len(pairs), pairs.rank().corr().iloc[0, 1]]
     assert found.loc["hot"].tolist() == approx(expected)
     assert found.loc["one"].fillna(-1).tolist() == [0, -1, 0, -1]
+
+
+def test_whole_groups_get_more_tasks_with_more_rows_in_one_shuffle(rows, data, monkeypatch):
+    monkeypatch.setattr(ordering, "_ROWS_PER_TASK", 80)
+    sized = Ordering(["t"], ["g"]).sized_for(rows)
+    found = sized.scan(sized.number(rows, "n"), {"sum": running_sum("n")})
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert found.rdd.getNumPartitions() == len(data) // 80
