@@ -5,8 +5,9 @@ are divided, and a leaf's histogram is exactly its parent's less its sibling's.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +21,9 @@ BinMatrix = np.ndarray | Mapping[int, np.ndarray]
 # Up to this many cells for each value are counted in a plain array; beyond that, sorting is cheaper.
 _CELLS_PER_VALUE = 16
 
+# The leaves of a tree with up to this many are the bits of a word.
+_MAX_MASKED_LEAVES = 64
+
 
 @dataclass(frozen=True)
 class Histogram:
@@ -66,6 +70,35 @@ def leaf_rows(forks: Sequence[Fork], bins: BinMatrix, rows: np.ndarray) -> dict[
     return members
 
 
+def _leaf_masks(forks: Sequence[Fork]) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+    """A tree's leaves, and for each bin of each feature that it tests, the bits of those that the bin can reach."""
+    leaves = sorted(set(range(2 * len(forks) + 1)) - {fork.node for fork in forks})
+    every = (1 << len(leaves)) - 1
+    word = np.min_scalar_type(every).type
+    below, masks = {leaf: word(1 << bit) for bit, leaf in enumerate(leaves)}, {}
+    for k, (node, feature, left_bins) in reversed(list(enumerate(forks, 1))):
+        below[node] = below[2 * k - 1] | below[2 * k]
+        goes_left = np.unpackbits(np.frombuffer(left_bins, np.uint8), bitorder="little")
+        masks[feature] = masks.get(feature, every) & np.where(goes_left, ~below[2 * k], ~below[2 * k - 1])
+    return np.array(leaves), masks
+
+
+def leaves_of(forks: Sequence[Fork], bins_of: Callable[[int], np.ndarray], count: int) -> np.ndarray:
+    """The leaf of each of some rows, given their bins by feature: the only one that all those bins can reach."""
+    if not 0 < len(forks) < _MAX_MASKED_LEAVES:
+        found, bins = np.zeros(count, np.intp), {fork.feature: bins_of(fork.feature) for fork in forks}
+        for leaf, at in leaf_rows(forks, bins, np.arange(count)).items():
+            found[at] = leaf
+        return found
+    leaves, masks = _leaf_masks(forks)
+    reached = np.bitwise_and.reduce([mask.take(bins_of(feature)) for feature, mask in masks.items()])
+    return leaves.take(np.bitwise_count(reached - 1).astype(np.intp))
+
+
+def _bins_of(bins: BinMatrix, rows: np.ndarray) -> Callable[[int], np.ndarray]:
+    return cache(lambda feature: bins[feature].take(rows).astype(np.intp))
+
+
 class Tree(NamedTuple):
     """Forks in the order in which they were made, and what a leaf adds to the scores, by (node, output)."""
 
@@ -75,11 +108,11 @@ class Tree(NamedTuple):
 
 def add_trees(scores: np.ndarray, trees: Sequence[Tree], bins: BinMatrix, rows: np.ndarray) -> np.ndarray:
     """A copy of the scores, by (output, row), with the trees added for the given rows."""
-    scores, leaves = scores.copy(), np.zeros(scores.shape[1], np.intp)
+    scores, own, bins_of = scores.copy(), scores.take(rows, axis=1), _bins_of(bins, rows)
     for forks, values in trees:
-        for leaf, at in leaf_rows(forks, bins, rows).items():
-            leaves[at] = leaf
-        scores[:, rows] += values[leaves[rows]].T
+        own += values.T.take(leaves_of(forks, bins_of, len(rows)), axis=1)
+    for output, values in zip(scores, own, strict=True):
+        output[rows] = values
     return scores
 
 
@@ -98,13 +131,14 @@ class Question(NamedTuple):
         sizes = list(self.sizes.values())
         if not self.leaves:
             return [Histogram.of(np.ravel_multi_index([bins[f][rows] for f in self.sizes], sizes), terms[:, rows])]
-        members, starts = leaf_rows(self.forks, bins, rows), np.cumsum([0, *sizes])
+        bins_of = _bins_of(bins, rows)
+        reached, starts = leaves_of(self.forks, bins_of, len(rows)), np.cumsum([0, *sizes])
 
         def side_by_side(at: np.ndarray) -> Histogram:
-            cells = np.concatenate([bins[feature][at] + start for feature, start in zip(self.sizes, starts)])
-            return Histogram.of(cells, np.tile(terms[:, at], len(sizes)))
+            cells = np.concatenate([bins_of(feature)[at] + start for feature, start in zip(self.sizes, starts)])
+            return Histogram.of(cells, np.tile(terms[:, rows[at]], len(sizes)))
 
-        return [side_by_side(members[leaf]) for leaf in self.leaves]
+        return [side_by_side(np.flatnonzero(reached == leaf)) for leaf in self.leaves]
 
 
 class Grid(NamedTuple):

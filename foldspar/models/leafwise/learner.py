@@ -32,6 +32,9 @@ from foldspar.session import run_concurrently
 # Tasks add the newer trees to the stored scores in every pass. After so many additions it pays to store them again.
 _REPLAYS_PER_REFRESH = 400
 
+# Every block's histograms are set up and merged on their own, which must cost little beside counting its rows.
+_BLOCK_ROWS = 1 << 16
+
 # Residuals stay far within this many times the range of the labels.
 _RESIDUAL_RANGES = 4
 
@@ -192,7 +195,7 @@ class LeafwiseTrees(Learner):
             }
 
         needed = [BINNED, "_group", "double(_label) AS _label", "_stops", "_row_hash"]
-        with Blocks(bins.prepare(examples).selectExpr(*needed), to_arrays) as blocks:
+        with Blocks(bins.prepare(examples).selectExpr(*needed), to_arrays, _BLOCK_ROWS) as blocks:
             bases = self._bases(blocks, [row.low for row in labels], [run.grid for run in runs])
             blocks.update(lambda block: {"scores": bases[:, :, None].repeat(len(block["labels"]), axis=2)})
             _run_together(blocks, runs, [self._boost(run, bins, callback) for run in runs])
