@@ -44,9 +44,8 @@ class OrderedTargetEncoder(Stage):
         overall = keys.groupBy(*by).agg(F.expr("try_divide(sum(_total), sum(_earlier)) AS _mean"))
 
         repeated = labelled.withColumn("order_no", F.explode(F.sequence(F.lit(1), F.lit(self.orders))))
-        drawn = repeated.withColumn("_draw", self._draw())
         sums = {"_earlier": earlier_sum(F.lit(1)), "_total": earlier_sum("_y")}
-        scanned = Ordering(["_draw", self.row_id], [*groups, "order_no"]).scan(drawn, sums)
+        scanned = Ordering([self._draw(), self.row_id], [*groups, "order_no"]).scan(repeated, sums)
         return {"keys": keys, "overall": overall, "rows": scanned.select(*by, self.row_id, "order_no", *sums)}
 
     def apply(self, rows: DataFrame, state: State, by: list[str]) -> DataFrame:
@@ -66,8 +65,7 @@ class OrderedTargetEncoder(Stage):
 
         Each of the ``later`` rows is listed once, in order 0 and without a place.
         """
-        drawn = state["rows"].withColumn("_draw", self._draw())
-        placed = Ordering(["_draw", self.row_id], ["order_no"]).number(drawn, "place")
+        placed = Ordering([self._draw(), self.row_id], ["order_no"]).number(state["rows"], "place")
         last = lookup(later.select(self.row_id, *self.keys), state["keys"], self.keys).withColumn("order_no", F.lit(0))
         every = lookup(placed.unionByName(last, allowMissingColumns=True), state["overall"], [])
         earlier = F.coalesce("_earlier", F.lit(0)).alias("earlier")

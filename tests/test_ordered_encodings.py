@@ -65,3 +65,11 @@ def test_an_order_must_be_declared_and_list_each_value_once(make):
         OrderCategories({"grade": ["low", "low"]})
     with pytest.raises(ValueError, match="no declared order"):
         category_code(make("grade string", ["low"]), "grade")
+
+
+def test_the_draws_of_an_order_are_never_stored(spark, data, monkeypatch):
+    stored, pin = [], ordering.pin
+    monkeypatch.setattr(ordering, "pin", lambda table: stored.extend(table.columns) or pin(table))
+    rows = spark.createDataFrame(data)
+    ENCODER.explain(ENCODER.fit(rows).state, rows.limit(0))
+    assert set(stored) == {"g", "id", "_y", "order_no", "_slab", "_all", "_earlier", "_total", "place"}
