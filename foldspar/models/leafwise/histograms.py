@@ -135,8 +135,10 @@ class Question(NamedTuple):
         reached, starts = leaves_of(self.forks, bins_of, len(rows)), np.cumsum([0, *sizes])
 
         def side_by_side(at: np.ndarray) -> Histogram:
-            cells = np.concatenate([bins_of(feature)[at] + start for feature, start in zip(self.sizes, starts)])
-            return Histogram.of(cells, np.tile(terms[:, rows[at]], len(sizes)))
+            own = terms.take(rows[at], axis=1)
+            parts = [Histogram.of(bins_of(feature)[at], own) for feature in self.sizes]
+            cells = np.concatenate([part.cells + start for part, start in zip(parts, starts)])
+            return Histogram(cells, np.hstack([part.sums for part in parts]))
 
         return [side_by_side(np.flatnonzero(reached == leaf)) for leaf in self.leaves]
 
