@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from foldspar.functions.numeric import quoted
 from foldspar.operators.joins import with_group_stats
 from foldspar.operators.materialize import pin
 
@@ -51,10 +52,12 @@ def sum_right_and_below(
     if slabs == 1:
         placed = items.repartition(cores, *by) if by else items.repartition(1)
     else:
-        along_x = items.repartitionByRange(slabs, *by, "_turn", F.pmod("_kind", F.lit(2)), "y")
+        # Ranges never part equal keys, so the many items that may lie at one place are told apart by all columns.
+        tie_break = F.xxhash64(*map(quoted, items.columns))
+        along_x = items.repartitionByRange(slabs, *by, "_turn", F.pmod("_kind", F.lit(2)), "y", tie_break)
         along_x = along_x.withColumn("_x_slab", F.spark_partition_id())
         counted = pin(along_x.mapInArrow(count_in_slab, along_x.schema))
-        along_y = counted.repartitionByRange(slabs, *by, "y", "_kind", "x")
+        along_y = counted.repartitionByRange(slabs, *by, "y", "_kind", "x", tie_break)
         along_y = pin(along_y.withColumn("_y_slab", F.spark_partition_id()))
         placed = along_y.unionByName(_lower_slabs(along_y, weights, by), allowMissingColumns=True)
         placed = placed.withColumn("_turn", F.col("_x_slab").cast("double")).repartitionById(slabs, "_y_slab")

@@ -110,3 +110,19 @@ def test_the_ranking_loss_is_exact_in_more_slabs_than_cores(spark, first_slabs):
     [found] = survival.margin_ranking_loss(rows, "time", "event", "risk").collect()
     loss = sum(1 + (later + 1) / 2 for later in range(1, 200)) / 200
     assert tuple(found) == approx((200, 19_900, loss)) and first_slabs() == 3
+
+
+@pytest.fixture
+def largest_slabs(monkeypatch):
+    """The items in the largest slab of each cut, where slabs are meant to have 500."""
+    pinned, pin = [], dominance.pin
+    monkeypatch.setattr(dominance, "pin", lambda table: pinned.append(pin(table)) or pinned[-1])
+    monkeypatch.setattr(dominance, "MAX_SLAB_ROWS", 500)
+    return lambda: [to_frame(pinned[1])[cut].value_counts().max() for cut in ("_x_slab", "_y_slab")]
+
+
+def test_concordance_shares_the_events_of_one_time_among_slabs(spark, largest_slabs):
+    rows = spark.range(2000).selectExpr("if(id < 1500, 1, 2) AS time", "int(id < 1500) AS event", "id % 1500 AS risk")
+    [found] = survival.concordance(rows, "time", "event", "risk").collect()
+    assert found[:3] == (750_000, sum(1499 - risk for risk in range(500)), 500)
+    assert max(largest_slabs()) < 750
