@@ -126,3 +126,11 @@ def test_concordance_shares_the_events_of_one_time_among_slabs(spark, largest_sl
     [found] = survival.concordance(rows, "time", "event", "risk").collect()
     assert found[:3] == (750_000, sum(1499 - risk for risk in range(500)), 500)
     assert max(largest_slabs()) < 750
+
+
+def test_the_ranking_loss_shares_the_events_of_one_time_among_slabs(spark, largest_slabs):
+    rows = spark.range(2000).selectExpr("if(id < 1500, 1, 2) AS time", "int(id < 1500) AS event", "sin(id) AS risk")
+    comparable, gap = pairs_of(to_frame(rows))
+    [found] = survival.margin_ranking_loss(rows, "time", "event", "risk").collect()
+    assert tuple(found) == (1500, 750_000, approx(np.maximum(0, 1 - gap)[comparable].mean()))
+    assert max(largest_slabs()) < 750
